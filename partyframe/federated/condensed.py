@@ -1,0 +1,108 @@
+"""Condensing samples, so that least-squares training reads them once however many rounds and models follow.
+
+If a party's matrix is ``X = QR`` with orthonormal ``Q``, then ``XᵀX = RᵀR``. The few rows of ``R`` therefore give the
+same gradient and the same squared error as all rows of ``X``, at any weights. Even noise carries over: independent
+normal noise on the rows of ``X`` turns under ``Qᵀ`` into independent normal noise on the rows of ``R``. ``R`` is
+computed as a tall-and-skinny QR (Demmel et al., SIAM J. Sci. Comput. 2012): each task factors the rows it reads, and
+only the factors are shuffled, stacked and factored again. A party's size does not matter.
+
+A *block* is one row with a group's keys, ``width``, ``num_samples`` and ``cells``, the matrix flattened by rows.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from partyframe.arrow import BUFFER_BYTES, buffered, group_rows
+
+# A group with no more samples than this keeps them as they are: factoring would cost more than it saves.
+SMALL_GROUP = 64
+# Factoring costs about ``width`` operations per number read. Beyond this, scanning once per round is cheaper.
+MAX_WORTHWHILE_WIDTH = 256
+
+
+def condense(samples: DataFrame, keys: Sequence[str] = ("party_id",), labelled: bool = False) -> DataFrame:
+    """One block per group and width of usable samples. With ``labelled``, the label is the matrix's last column."""
+    cells = F.array_append("features", F.col("label")) if labelled else F.col("features")
+    blocks = samples.select(
+        *keys,
+        (F.array_size("features") + int(labelled)).alias("width"),
+        F.lit(1).cast("bigint").alias("num_samples"),
+        cells.cast("array<double>").alias("cells"),
+    )
+    return merge_blocks(blocks, keys)
+
+
+def merge_blocks(
+    blocks: DataFrame, keys: Sequence[str], counts: Sequence[str] = ("num_samples",), buffer_bytes: int = BUFFER_BYTES
+) -> DataFrame:
+    """Pool the blocks that agree in ``keys`` and width into one, adding up their ``counts``."""
+    group = [*keys, "width"]
+    blocks = blocks.select(*group, *counts, "cells")
+    merge = partial(_merge_partition, group, counts, buffer_bytes)
+    partial_blocks = blocks.mapInArrow(merge, blocks.schema)
+    return partial_blocks.repartition(*group).sortWithinPartitions(*group).mapInArrow(merge, blocks.schema)
+
+
+def as_samples(blocks: DataFrame, labelled: bool = False) -> DataFrame:
+    """Unfold the parties' blocks into a short sample table that the least-squares rule treats like the original.
+
+    Its column ``stands_for`` adds up to each party's true number of samples.
+    """
+    width = F.col("width")
+    rows = F.transform(F.sequence(F.lit(1), F.array_size("cells"), width), lambda start: F.slice("cells", start, width))
+    # Sorting numbers the rows the same way however the input was partitioned, which keeps seeded noise repeatable.
+    unfolded = blocks.select("party_id", "num_samples", F.posexplode(F.sort_array(rows)).alias("sample_id", "features"))
+    if labelled:
+        unfolded = unfolded.withColumns(
+            {"label": F.element_at("features", -1), "features": F.slice("features", 1, F.array_size("features") - 1)}
+        )
+    stands_for = F.when(F.col("sample_id") == 0, F.col("num_samples")).otherwise(0)
+    return unfolded.withColumn("stands_for", stands_for).drop("num_samples")
+
+
+def sample_count(samples: DataFrame) -> Column:
+    """Aggregate: the true number of samples in a group of raw or condensed ``samples``."""
+    return F.sum("stands_for") if "stands_for" in samples.columns else F.count("*")
+
+
+def _merge_partition(
+    group: Sequence[str], counts: Sequence[str], buffer_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Merge in bounded memory. If the input is sorted by group, each group comes out exactly once."""
+    held = []
+    for batch in buffered(batches, buffer_bytes):
+        merged = _merge_batch(pa.concat_batches([*held, batch]), group, counts)
+        held = [merged]
+        if merged.nbytes > buffer_bytes:
+            yield merged.slice(0, merged.num_rows - 1)
+            held = [merged.slice(merged.num_rows - 1)]
+    yield from held
+
+
+def _merge_batch(batch: pa.RecordBatch, group: Sequence[str], counts: Sequence[str]) -> pa.RecordBatch:
+    rows, offsets = group_rows(batch, group)
+    firsts = offsets[:-1]
+    merged = {name: rows[name].take(firsts) for name in group}
+    merged |= {name: np.add.reduceat(rows[name].to_numpy(), firsts) for name in counts}
+
+    values = rows["cells"].values.to_numpy()
+    spans = pairwise(rows["cells"].offsets.to_numpy()[offsets])
+    merged["cells"] = [
+        _factor(values[start:stop].reshape(-1, width)).ravel() if size > SMALL_GROUP else values[start:stop]
+        for (start, stop), width, size in zip(spans, merged["width"].to_numpy(), merged["num_samples"])
+    ]
+    return pa.RecordBatch.from_pydict(merged, batch.schema)
+
+
+def _factor(matrix: np.ndarray) -> np.ndarray:
+    """The triangular factor with a non-negative diagonal, which does not depend on the order of the rows."""
+    if len(matrix) <= matrix.shape[1]:
+        return matrix
+    factor = np.linalg.qr(matrix, mode="r")
+    return factor * np.where(factor.diagonal() < 0, -1.0, 1.0)[:, None]
