@@ -80,11 +80,7 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: int | None = None) -> DataFrame:
         """Insert ``rows``, one per key, in place of stored rows with the same key. Null is a key like any other."""
-        versions = self.versions()
-        if not versions or len(self._load(versions[-1]).folders) < MAX_UPSERT_FOLDERS:
-            return self._write(rows, version, keep=True, keys=keys)
-        both = rows.withColumn("_age", F.lit(0)).unionByName(self.read().withColumn("_age", F.lit(1)))
-        return self._write(first_per_key(both, keys, ["_age"]).drop("_age"), version, keep=False, keys=keys)
+        return self._write(rows, version, keep=True, keys=keys)
 
     def folders(self) -> list[str]:
         """The folders of the current version. All other data folders are old versions or unfinished writes."""
@@ -108,12 +104,17 @@ class StoredTable:
             raise ValueError(f"cannot write version {version} of {self.location} after version {latest}")
         else:
             kept = self._folders_to_extend(latest, rows.schema) if keep and versions else []
-            folder = f"{_COMMIT_COLUMN}={version:010d}-{uuid.uuid4().hex[:8]}"
-            rows.write.partitionBy(*partition_by).parquet(filesystem.join(self.location, folder))
-            commit = _Commit(rows.schema.jsonValue(), [*kept, folder], list(keys))
+            if keys and len(kept) >= MAX_UPSERT_FOLDERS:
+                kept = [self._write_folder(self.read(), latest)]
+            commit = _Commit(rows.schema.jsonValue(), [*kept, self._write_folder(rows, version, partition_by)], [*keys])
             filesystem.create_text(self.spark, self._commit_path(version), json.dumps(asdict(commit)))
         return self._scan(commit, commit.folders[-1:]).select(*rows.columns)
 
+    def _write_folder(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> str:
+        folder = f"{_COMMIT_COLUMN}={version:010d}-{uuid.uuid4().hex[:8]}"
+        rows.write.partitionBy(*partition_by).parquet(filesystem.join(self.location, folder))
+        return folder
+
     def _folders_to_extend(self, version: int, schema: StructType) -> list[str]:
         commit = self._load(version)
         stored = StructType.fromJson(commit.schema)

@@ -1,9 +1,11 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from partyframe.storage import filesystem
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -46,3 +48,23 @@ def any_dir(request):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A block in which a job dies after writing a version of the named table, just before committing it."""
+
+    @contextmanager
+    def block(table, version):
+        create_text = filesystem.create_text
+
+        def create_or_stop(spark, path, text):
+            if path.endswith(f"/{table}/_commits/{version:010d}.json"):
+                raise RuntimeError("stopped for the test")
+            create_text(spark, path, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(filesystem, "create_text", create_or_stop)
+            yield
+
+    return block

@@ -6,6 +6,7 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -37,6 +38,28 @@ def read_rows(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
+def usable_rows(data_dir, labelled=False):
+    """The samples with a party, five finite features and, if asked for, a finite label."""
+
+    def finite(values):
+        return all(value is not None and math.isfinite(value) for value in values)
+
+    rows = [row for row in read_rows(data_dir, "party_samples") if row["party_id"] is not None]
+    rows = [row for row in rows if len(row["features"] or []) == 5 and finite(row["features"])]
+    return [row for row in rows if finite([row["label"]])] if labelled else rows
+
+
+def sample_table(spark, matrices, labelled=False):
+    """Samples from one matrix per party; with ``labelled``, its last column is the label."""
+    rows = [(party, [float(x) for x in row]) for party, matrix in matrices.items() for row in matrix]
+    columns = {
+        "sample_id": range(len(rows)),
+        "party_id": [party for party, _ in rows],
+        "features": [row[:-1] if labelled else row for _, row in rows],
+    }
+    return spark.createDataFrame(pa.table(columns | ({"label": [row[-1] for _, row in rows]} if labelled else {})))
+
+
 def plan_of(frame):
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as printed:
