@@ -13,6 +13,7 @@ from partyframe.errors import EmptyInputError
 from partyframe.functions import vectors
 from partyframe.functions.integers import exact_sum, narrow
 from partyframe.operators.joins import join_lookup
+from partyframe.operators.skew import join_salted
 
 ROUND = ["run_id", "round_no"]
 # A distance below this share of the average's norm is rounding error, and is reported as 0.
@@ -83,17 +84,18 @@ def strategy_gap(updates: DataFrame) -> DataFrame:
 
 def divergence(updates: DataFrame) -> DataFrame:
     """Add to each usable update its ``distance`` from, and ``cosine`` with, its round's weighted average."""
-    usable = usable_updates(updates)
+    gradient, average = F.col("gradient"), F.col("average")
     averages = (
-        _element_means(usable, {"mean": mean_value(F.col("num_samples"))})
+        _element_means(usable_updates(updates), {"mean": mean_value(F.col("num_samples"))})
         .groupBy(*ROUND)
         .agg(vectors.assemble(F.col("pos"), F.col("mean")).alias("average"))
+        .withColumn("average_norm", vectors.norm(average))
     )
-    gradient, average = F.col("gradient"), F.col("average")
-    return join_lookup(usable, averages, ROUND).select(
+    compared = usable_updates(join_salted(updates, averages, ROUND, spread_by="update_id"))
+    return compared.withColumn("distance", vectors.distance(gradient, average)).select(
         *updates.columns,
-        _unless_negligible(vectors.distance(gradient, average), vectors.norm(average)).alias("distance"),
-        vectors.cosine(gradient, average).alias("cosine"),
+        _unless_negligible(F.col("distance"), F.col("average_norm")).alias("distance"),
+        F.try_divide(vectors.dot(gradient, average), vectors.norm(gradient) * F.col("average_norm")).alias("cosine"),
     )
 
 

@@ -2,20 +2,39 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import Self
+from functools import partial, reduce
+from typing import Any, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from partyframe.arrow import from_records
 from partyframe.errors import EmptyInputError
-from partyframe.federated import condensed
+from partyframe.federated.blocks import condense, pack, to_matrix
 from partyframe.federated.descent import FIXED_ROUNDS, Round, Schedule, descend
-from partyframe.federated.local import NO_NOISE, LocalRule, Noise, least_squares
+from partyframe.federated.rules import LocalData, LocalRule, LocalUpdate, least_squares
 from partyframe.functions import vectors
 from partyframe.storage.workspace import materialize
 
+Weights = Sequence[float] | np.ndarray
+Store = Callable[[DataFrame], DataFrame]
+
+# Condensing costs about ``width`` operations per number read. Beyond this, one pass per round is cheaper.
+MAX_CONDENSED_WIDTH = 256
+
+_UPDATE_SCHEMA = pa.schema(
+    {
+        "candidate": pa.int32(),
+        "party_id": pa.string(),
+        "gradient": pa.list_(pa.float64()),
+        "loss": pa.float64(),
+        "num_samples": pa.int64(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class Average:
@@ -23,7 +42,6 @@ class Average:
 
     gradients: np.ndarray
     losses: np.ndarray
-    num_parties: int
     total_samples: int
 
 
@@ -31,15 +49,31 @@ class Average:
 class Coordinator:
     """Asks the parties for updates and averages them. It sees their gradients, losses and counts, never their rows.
 
+    Make one with :meth:`for_least_squares` or :meth:`for_rule`, from usable samples of one width. Both read the samples
+    once and ``store`` them as blocks, from which every round, and every retried task, starts.
+
     Attributes:
-        samples: The parties' usable samples, all of one width.
+        blocks: The stored blocks, each with the number of its ``stream`` of noise.
         rule: What each party computes on them.
+        is_condensed: Whether each party has exactly one block.
         weighted: Whether a party counts by its number of samples, or all count equally.
+        seed: Makes the rule's random numbers repeatable.
     """
 
-    samples: DataFrame
+    blocks: DataFrame
     rule: LocalRule
+    labelled: bool
+    is_condensed: bool
     weighted: bool = True
+    seed: int = 0
+
+    @classmethod
+    def for_rule(
+        cls, samples: DataFrame, rule: LocalRule, labelled: bool = False, store: Store = materialize, **settings: Any
+    ) -> Self:
+        """A coordinator for any rule. Each round is one pass over the packed samples."""
+        blocks = store(pack(samples, labelled).withColumn("stream", F.monotonically_increasing_id()))
+        return cls(blocks, rule, labelled, is_condensed=False, **settings)
 
     @classmethod
     def for_least_squares(
@@ -47,46 +81,40 @@ class Coordinator:
         samples: DataFrame,
         width: int,
         labelled: bool = False,
-        noise: Noise = NO_NOISE,
-        weighted: bool = True,
-        store: Callable[[DataFrame], DataFrame] = materialize,
+        noise: float = 0.0,
+        store: Store = materialize,
+        **settings: Any,
     ) -> Self:
-        """A coordinator for the built-in rule. If it pays, the parties first condense their samples and ``store`` them."""
-        if width <= condensed.MAX_WORTHWHILE_WIDTH:
-            samples = store(condensed.as_samples(condensed.condense(samples, labelled=labelled), labelled))
-        return cls(samples, least_squares(labelled, noise), weighted)
-
-    def updates(self, weights: Sequence[float] | np.ndarray, round_no: int = 1) -> DataFrame:
-        """Every party's update at one weight vector, or at each row of a matrix of them."""
-        return self.rule(self.samples, np.atleast_2d(weights), round_no)
+        """A coordinator for the built-in rule. Unless the model is very wide, a round reads one small block per party."""
+        if width > MAX_CONDENSED_WIDTH:
+            return cls.for_rule(samples, least_squares(noise), labelled, store, **settings)
+        blocks = store(condense(samples, [width], labelled=labelled).withColumn("stream", F.xxhash64("party_id")))
+        return cls(blocks, least_squares(noise), labelled, is_condensed=True, **settings)
+
+    def updates(self, weights: Weights, round_no: int = 1) -> DataFrame:
+        """Every party's ``gradient``, ``loss`` and ``num_samples`` at the weights.
+
+        A matrix of weights holds one ``candidate`` per row. All candidates share one pass over the blocks.
+        """
+        candidates = np.atleast_2d(np.asarray(weights, dtype=float))
+        answer = partial(_answer_blocks, self.rule, self.labelled, candidates, [self.seed % 2**64, round_no])
+        per_block = self.blocks.mapInArrow(
+            lambda batches: from_records(answer(batches), _UPDATE_SCHEMA), from_arrow_schema(_UPDATE_SCHEMA)
+        )
+        if self.is_condensed:
+            return per_block
+        return _average(per_block, ["candidate", "party_id"], candidates.shape[1], weighted=True)
 
-    def ask(self, weights: Sequence[float] | np.ndarray, round_no: int = 1) -> Average:
+    def ask(self, weights: Weights, round_no: int = 1) -> Average:
         """Average the parties' :meth:`updates`."""
-        share = F.col("num_samples") if self.weighted else F.lit(1)
-        totals = (
-            self.updates(weights, round_no)
-            .groupBy("candidate")
-            .agg(
-                vectors.weighted_sum(F.col("gradient"), share, np.shape(weights)[-1]).alias("gradient"),
-                F.sum(F.col("loss") * share).alias("loss"),
-                F.sum(share).alias("shares"),
-                F.count("*").alias("num_parties"),
-                F.sum("num_samples").alias("total_samples"),
-            )
-        )
-        rows = sorted(totals.collect(), key=lambda row: row.candidate)
+        averages = _average(self.updates(weights, round_no), ["candidate"], np.shape(weights)[-1], self.weighted)
+        rows = sorted(averages.collect(), key=lambda row: row.candidate)
         if not rows:
             raise EmptyInputError("there are no usable samples to train on")
-        return Average(
-            gradients=np.array([row.gradient for row in rows]) / rows[0].shares,
-            losses=np.array([row.loss for row in rows], dtype=float) / rows[0].shares,
-            num_parties=rows[0].num_parties,
-            total_samples=rows[0].total_samples,
-        )
+        losses = np.array([row.loss for row in rows], dtype=float)
+        return Average(np.array([row.gradient for row in rows]), losses, rows[0].num_samples)
 
-    def rounds(
-        self, start: Sequence[float] | np.ndarray, schedule: Schedule = FIXED_ROUNDS, rounds_done: int = 0
-    ) -> Iterator[Round]:
+    def rounds(self, start: Weights, schedule: Schedule = FIXED_ROUNDS, rounds_done: int = 0) -> Iterator[Round]:
         """Train, yielding each round as it finishes. A matrix of starts trains several models in the same passes."""
 
         def gradient_at(weights: np.ndarray, round_no: int) -> np.ndarray:
@@ -94,7 +122,7 @@ class Coordinator:
 
         return descend(gradient_at, start, schedule, rounds_done)
 
-    def train(self, start: Sequence[float] | np.ndarray, schedule: Schedule = FIXED_ROUNDS) -> np.ndarray:
+    def train(self, start: Weights, schedule: Schedule = FIXED_ROUNDS) -> np.ndarray:
         """The weights after the last round. ``start`` is not changed, and zero rounds return a copy of it."""
         weights = np.array(start, dtype=float)
         for finished in self.rounds(start, schedule):
@@ -103,14 +131,15 @@ class Coordinator:
 
     def party_sizes(self) -> DataFrame:
         """Each party's ``num_samples``."""
-        return self.samples.groupBy("party_id").agg(condensed.sample_count(self.samples).alias("num_samples"))
+        sizes = self.blocks.select("party_id", "num_samples")
+        return sizes if self.is_condensed else sizes.groupBy("party_id").agg(F.sum("num_samples").alias("num_samples"))
 
     def census(self) -> DataFrame:
         """One row with ``num_parties`` and ``total_samples``; none if there are no samples."""
         counts = self.party_sizes().agg(F.count("*").alias("num_parties"), F.sum("num_samples").alias("total_samples"))
         return counts.where(F.col("num_parties") > 0)
 
-    def contributions(self, start: Sequence[float], rounds: Sequence[Round]) -> DataFrame:
+    def contributions(self, start: Weights, rounds: Sequence[Round]) -> DataFrame:
         """For finished rounds, each party's ``num_samples`` and ``gradient_norm``, and the ``weight_norm`` after."""
         if not rounds:
             raise ValueError("a report needs at least one round")
@@ -126,3 +155,28 @@ class Coordinator:
             for weights, finished in zip(asked_at, rounds)
         ]
         return reduce(lambda earlier, later: earlier.unionByName(later), reports)
+
+
+def _answer_blocks(
+    rule: LocalRule, labelled: bool, candidates: np.ndarray, seeds: list[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[dict[str, Any]]:
+    for batch in batches:
+        for block, cells in zip(batch.drop_columns("cells").to_pylist(), batch["cells"]):
+            matrix = to_matrix(cells, block["width"])
+            features, labels = (matrix[:, :-1], matrix[:, -1]) if labelled else (matrix, None)
+            random = np.random.default_rng([*seeds, block["stream"] % 2**64])
+            for candidate, weights in enumerate(candidates):
+                update = LocalUpdate(*rule(LocalData(features, labels, block["num_samples"], random), weights))
+                if len(update.gradient) != len(weights):
+                    raise ValueError(f"the rule gave {len(update.gradient)} gradient elements for {len(weights)} weights")
+                if update.num_samples > 0:
+                    yield {"candidate": candidate, "party_id": block["party_id"], **update._asdict()}
+
+
+def _average(updates: DataFrame, keys: Sequence[str], width: int, weighted: bool) -> DataFrame:
+    share = F.col("num_samples") if weighted else F.lit(1)
+    return updates.groupBy(*keys).agg(
+        vectors.divide(vectors.weighted_sum(F.col("gradient"), share, width), F.sum(share)).alias("gradient"),
+        (F.sum(F.col("loss") * share) / F.sum(share)).alias("loss"),
+        F.sum("num_samples").alias("num_samples"),
+    )

@@ -1,7 +1,7 @@
 """Fitting the shared model to labels, and judging how well it serves each party."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partyframe.arrow import to_vectors
-from partyframe.federated.condensed import condense, merge_blocks
+from partyframe.federated.blocks import condense, merge_blocks, to_matrix
 from partyframe.federated.coordinator import Coordinator
-from partyframe.federated.local import least_squares
+from partyframe.federated.rules import least_squares
 from partyframe.functions import vectors
+from partyframe.operators.joins import join_lookup
 from partyframe.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ def minimize(
 
     Training ends when the next step promises less than ``tolerance`` of the loss, or the loss reaches ``target_loss``.
     """
-    axes = _standardized_axes(coordinator.samples, width)
+    axes = _standardized_axes(coordinator, width)
     weights, step, reach = np.zeros(width), np.zeros(width), _PROBE
     losses = []
     for round_no in range(1, max_rounds + 1):
@@ -80,7 +81,7 @@ def prediction_errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def local_versus_shared(samples: DataFrame, min_samples: int = MIN_PARTY_SAMPLES) -> DataFrame:
+def local_versus_shared(samples: DataFrame, width: int, min_samples: int = MIN_PARTY_SAMPLES) -> DataFrame:
     """Compare, on each party's rows, the best model for all parties with the best model for that party alone.
 
     ``samples`` are usable, labelled and of one width. Parties below ``min_samples`` help to fit the shared model but
@@ -88,36 +89,31 @@ def local_versus_shared(samples: DataFrame, min_samples: int = MIN_PARTY_SAMPLES
     """
 
     @F.arrow_udf("array<double>")
-    def best_weights(cells: pa.Array, widths: pa.Array) -> pa.Array:
-        matrices = (values.reshape(-1, width) for values, width in zip(to_vectors(cells), widths.to_pylist()))
+    def best_weights(cells: pa.Array) -> pa.Array:
+        matrices = (to_matrix(block, width + 1) for block in cells)
         return pa.array([_solve(matrix[:, :-1], matrix[:, -1]) for matrix in matrices], pa.list_(pa.float64()))
 
     @F.arrow_udf("double")
     def squared_error(cells: pa.Array, models: pa.Array) -> pa.Array:
-        misses = (
-            values.reshape(-1, len(weights) + 1) @ np.append(weights, -1.0)
-            for values, weights in zip(to_vectors(cells), to_vectors(models))
-        )
+        pairs = zip(cells, to_vectors(models))
+        misses = (to_matrix(block, width + 1) @ np.append(weights, -1.0) for block, weights in pairs)
         return pa.array([miss @ miss for miss in misses], pa.float64())
 
-    blocks = materialize(condense(samples, labelled=True))
-    shared = merge_blocks(blocks, []).select("width", best_weights("cells", "width").alias("shared"))
-    return (
-        blocks.where(F.col("num_samples") >= min_samples)
-        .join(shared, "width")
-        .select(
-            "party_id",
-            "num_samples",
-            (squared_error("cells", "shared") / F.col("num_samples")).alias("shared_mse"),
-            (squared_error("cells", best_weights("cells", "width")) / F.col("num_samples")).alias("local_mse"),
-        )
+    blocks = materialize(condense(samples, [width], labelled=True), "blocks")
+    shared = merge_blocks(blocks, []).select("width", best_weights("cells").alias("shared"))
+    return join_lookup(blocks.where(F.col("num_samples") >= min_samples), shared, ["width"]).select(
+        "party_id",
+        "num_samples",
+        (squared_error("cells", "shared") / F.col("num_samples")).alias("shared_mse"),
+        (squared_error("cells", best_weights("cells")) / F.col("num_samples")).alias("local_mse"),
     )
 
 
-def _standardized_axes(samples: DataFrame, width: int) -> np.ndarray:
+def _standardized_axes(coordinator: Coordinator, width: int) -> np.ndarray:
     """Rows of weights whose predictions are uncorrelated and have mean square 1; fewer if features are redundant."""
-    # The least-squares gradients at the unit vectors are the features' second moments.
-    moments = Coordinator(samples, least_squares()).ask(np.eye(width)).gradients
+    # Without labels, the least-squares gradients at the unit vectors are the features' second moments.
+    unlabelled = replace(coordinator, rule=lambda data, weights: least_squares()(data._replace(labels=None), weights))
+    moments = unlabelled.ask(np.eye(width)).gradients
     scales = np.sqrt(moments.diagonal())
     scales[scales == 0] = 1.0
     spreads, directions = np.linalg.eigh(moments / np.outer(scales, scales))

@@ -1,129 +1,35 @@
-"""What a party computes on its own usable samples: predictions, and the update that it sends to the coordinator."""
+"""Predictions and gradients at fixed weights, in one pass over usable samples that stays in the JVM."""
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
-from typing import Any, NamedTuple
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from partyframe.arrow import as_struct, buffered, from_records, group_rows
-from partyframe.federated.condensed import sample_count
 from partyframe.functions import randomness, vectors
 from partyframe.operators.sampling import SAMPLE_FRACTION, mark_drawn
 
-NOISE_STD = 0.1
-UPDATE_SCHEMA = "candidate int, party_id string, gradient array<double>, loss double, num_samples bigint"
 
-# A local rule maps the samples, a matrix with one candidate weight vector per row, and the round's number to a frame of
-# UPDATE_SCHEMA with one row per candidate and party. All candidates share one pass over the samples.
-LocalRule = Callable[[DataFrame, np.ndarray, int], DataFrame]
+def predict(samples: DataFrame, weights: Sequence[float], noise: float = 0.0, seed: int | None = None) -> DataFrame:
+    """Add ``prediction``: features dot weights, plus normal noise of deviation ``noise``. Works on streams too."""
+    prediction = vectors.dot_constant(F.col("features"), weights)
+    if noise:
+        prediction += randomness.normal(randomness.seed_or_random(seed), F.col("party_id"), F.col("sample_id")) * noise
+    return samples.withColumn("prediction", prediction)
 
 
-@dataclass(frozen=True)
-class Noise:
-    """Normal noise on predictions. A deviation of 0 turns it off, and the seed makes it repeatable."""
-
-    std: float = NOISE_STD
-    seed: int = 0
-
-    def add_to(self, prediction: Column, *occasion: Column) -> Column:
-        """Add a draw that is independent for every sample and ``occasion``."""
-        if not self.std:
-            return prediction
-        return prediction + randomness.normal(self.seed, F.col("party_id"), F.col("sample_id"), *occasion) * self.std
-
-
-NO_NOISE = Noise(std=0.0)
-
-
-class LocalUpdate(NamedTuple):
-    """What a caller's own rule says of some samples: their mean gradient, their number and, optionally, mean loss."""
-
-    gradient: np.ndarray
-    num_samples: int
-    loss: float | None = None
-
-
-def predict(samples: DataFrame, weights: Sequence[float], noise: Noise = NO_NOISE) -> DataFrame:
-    """Add ``prediction``: features dot weights, plus noise. Works on streams too."""
-    forward = vectors.dot(F.col("features"), vectors.literal(weights), len(weights))
-    return samples.withColumn("prediction", noise.add_to(forward))
-
-
-def local_gradients(samples: DataFrame, weights: Sequence[float], noise: Noise = NO_NOISE) -> DataFrame:
+def local_gradients(
+    samples: DataFrame, weights: Sequence[float], noise: float = 0.0, seed: int | None = None
+) -> DataFrame:
     """Each party's ``gradient``, its mean of features times prediction, and ``num_samples``. Works on streams too."""
-    return least_squares(noise=noise)(samples, np.array([weights]), 1).select("party_id", "gradient", "num_samples")
-
-
-def least_squares(labelled: bool = False, noise: Noise = NO_NOISE) -> LocalRule:
-    """The built-in rule: the loss is half the squared residual, and the gradient is features times residual.
-
-    The residual is the prediction minus the label or, without labels, the prediction itself. The rule accepts raw and
-    condensed samples alike.
-    """
-
-    def rule(samples: DataFrame, candidates: np.ndarray, round_no: int) -> DataFrame:
-        width = candidates.shape[1]
-        features, residual = F.col("features"), F.col("residual")
-        prediction = noise.add_to(vectors.dot(features, F.col("weights"), width), F.lit(round_no), F.col("candidate"))
-        sums = (
-            samples.select("*", F.posexplode(F.array(*map(vectors.literal, candidates))).alias("candidate", "weights"))
-            .withColumn("residual", prediction - F.col("label") if labelled else prediction)
-            .groupBy("candidate", "party_id")
-            .agg(
-                vectors.weighted_sum(features, residual, width).alias("gradient"),
-                F.sum(residual * residual * 0.5).alias("loss"),
-                sample_count(samples).alias("num_samples"),
-            )
+    sums = (
+        predict(samples, weights, noise, seed)
+        .groupBy("party_id")
+        .agg(
+            vectors.weighted_sum(F.col("features"), F.col("prediction"), len(weights)).alias("gradient"),
+            F.count("*").alias("num_samples"),
         )
-        return _sums_to_means(sums)
-
-    return rule
-
-
-def numpy_rule(function: Callable[[np.ndarray, np.ndarray | None, np.ndarray], LocalUpdate]) -> LocalRule:
-    """Make a local rule of a caller's ``function(features, labels, weights)``; labels are ``None`` if there are none.
-
-    The function is called on pieces of a party's matrix, in whichever task reads them, and the answers are averaged
-    by their counts. It must therefore be a mean over rows, as the gradient of any per-sample loss is.
-    """
-
-    def rule(samples: DataFrame, candidates: np.ndarray, round_no: int) -> DataFrame:
-        width, labelled = candidates.shape[1], "label" in samples.columns
-        schema = to_arrow_schema(as_struct(UPDATE_SCHEMA))
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-            for batch in buffered(batches):
-                rows, offsets = group_rows(batch, ["party_id"])
-                features = rows["features"].values.to_numpy().reshape(-1, width)
-                labels = rows["label"].to_numpy(zero_copy_only=False) if labelled else None
-                for start, stop in pairwise(offsets):
-                    party_id = rows["party_id"][start].as_py()
-                    for candidate, weights in enumerate(candidates):
-                        update = function(features[start:stop], labels[start:stop] if labelled else None, weights)
-                        yield {"candidate": candidate, "party_id": party_id, **LocalUpdate(*update)._asdict()}
-
-        pieces = samples.select("party_id", "features", *(["label"] if labelled else [])).mapInArrow(
-            lambda batches: from_records(answer(batches), schema), UPDATE_SCHEMA
-        )
-        size = F.col("num_samples")
-        sums = (
-            pieces.where(size > 0)
-            .groupBy("candidate", "party_id")
-            .agg(
-                vectors.weighted_sum(F.col("gradient"), size, width).alias("gradient"),
-                F.sum(F.col("loss") * size).alias("loss"),
-                F.sum(size).alias("num_samples"),
-            )
-        )
-        return _sums_to_means(sums)
-
-    return rule
+    )
+    return sums.withColumn("gradient", vectors.divide(F.col("gradient"), F.col("num_samples")))
 
 
 def sampled_gradient(
@@ -145,8 +51,3 @@ def sampled_gradient(
         .select("*", F.posexplode("sums").alias("pos", "sum"))
         .select("pos", "total_samples", "num_drawn", F.try_divide("sum", "num_drawn").alias("approx_gradient"))
     )
-
-
-def _sums_to_means(sums: DataFrame) -> DataFrame:
-    size = F.col("num_samples")
-    return sums.withColumns({"gradient": F.transform("gradient", lambda x: x / size), "loss": F.col("loss") / size})

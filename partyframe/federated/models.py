@@ -5,7 +5,7 @@ where its row is, and the cost is one pass over the samples plus a little per mo
 """
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from partyframe.arrow import to_vectors
-from partyframe.federated.condensed import condense, merge_blocks
+from partyframe.federated.blocks import condense, merge_blocks, to_matrix
 from partyframe.federated.descent import FIXED_ROUNDS, Round, Schedule, descend
-from partyframe.federated.local import NO_NOISE, Noise
+from partyframe.federated.rules import LocalData, least_squares
 from partyframe.federated.samples import MODEL_WIDTH, usable_samples
 from partyframe.functions import vectors
 from partyframe.operators.joins import join_lookup
@@ -67,11 +67,12 @@ def gradients_at_start(models: DataFrame, samples: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def gradient(weights: pa.Array, cells: pa.Array, sizes: pa.Array) -> pa.Array:
-        each = zip(to_vectors(weights), to_vectors(cells), sizes.to_pylist())
-        return pa.array([_gradient(*model) for model in each], pa.list_(pa.float64()))
+        rule = least_squares()
+        gradients = [rule(data, start).gradient for start, data in _with_data(weights, cells, sizes)]
+        return pa.array(gradients, pa.list_(pa.float64()))
 
-    blocks = condense(_samples_for(models, samples))
-    return blocks.join(models, "width").withColumn("gradient", gradient("weights", "cells", "num_samples")).drop("cells")
+    pairs = _condense_for(models, samples, ["party_id"]).join(models, "width")
+    return pairs.withColumn("gradient", gradient("weights", "cells", "num_samples")).drop("cells")
 
 
 def train_on_all_parties(models: DataFrame, samples: DataFrame) -> DataFrame:
@@ -79,8 +80,7 @@ def train_on_all_parties(models: DataFrame, samples: DataFrame) -> DataFrame:
 
     ``weights`` become the final ones and ``total_samples`` is added. Models without samples are left out.
     """
-    pooled = condense(_samples_for(models, samples), keys=[])
-    return _train(join_lookup(models, pooled, ["width"]))
+    return _train(join_lookup(models, _condense_for(models, samples, keys=[]), ["width"]))
 
 
 def train_on_rosters(runs: DataFrame, samples: DataFrame) -> DataFrame:
@@ -89,13 +89,15 @@ def train_on_rosters(runs: DataFrame, samples: DataFrame) -> DataFrame:
     A party on thousands of rosters is read once, and sends each of them a block rather than its samples.
     """
     seats = runs.select("run_id", "width", F.explode(F.array_distinct("roster")).alias("party_id"))
-    blocks = condense(_samples_for(runs, samples)).withColumn("num_parties", F.lit(1).cast("bigint"))
+    blocks = _condense_for(runs, samples, ["party_id"]).withColumn("num_parties", F.lit(1).cast("bigint"))
     seated = join_lookup(seats, blocks, ["party_id", "width"])
     pooled = merge_blocks(seated, ["run_id"], counts=["num_samples", "num_parties"])
     return _train(runs.join(pooled, ["run_id", "width"]))
 
 
-def training_history(models: DataFrame, pooled: DataFrame, schedule: Schedule, noise: Noise = NO_NOISE) -> DataFrame:
+def training_history(
+    models: DataFrame, pooled: DataFrame, schedule: Schedule, noise: float = 0.0, seed: int = 0
+) -> DataFrame:
     """Train every model by one ``schedule``; one row per ``model_id`` and round that was run.
 
     ``pooled`` holds one block per width. A row has ``round_no``, the ``weights`` kept, the step's length ``change``,
@@ -107,9 +109,9 @@ def training_history(models: DataFrame, pooled: DataFrame, schedule: Schedule, n
     @F.arrow_udf(history_type)
     def history(model_ids: pa.Array, starts: pa.Array, cells: pa.Array, sizes: pa.Array) -> pa.Array:
         histories = []
-        for model_id, *model in zip(model_ids.to_pylist(), to_vectors(starts), to_vectors(cells), sizes.to_pylist()):
-            random = np.random.default_rng([noise.seed % 2**64, model_id % 2**64])
-            histories.append([vars(finished) for finished in _rounds(*model, schedule, noise.std, random)])
+        for model_id, (start, data) in zip(model_ids.to_pylist(), _with_data(starts, cells, sizes)):
+            seeded = data._replace(random=np.random.default_rng([seed % 2**64, model_id % 2**64]))
+            histories.append([vars(finished) for finished in _rounds(start, seeded, schedule, noise)])
         return pa.array(histories, arrow_type)
 
     trained = join_lookup(models, pooled, ["width"]).select(
@@ -119,44 +121,32 @@ def training_history(models: DataFrame, pooled: DataFrame, schedule: Schedule, n
     return trained.select("model_id", F.inline("history")).withColumn("is_last", is_last)
 
 
-def _samples_for(models: DataFrame, samples: DataFrame) -> DataFrame:
-    """The usable samples whose width some model has."""
+def _condense_for(models: DataFrame, samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Condense the usable samples whose width some model has."""
     # Distinct widths are few: n of them take at least n * n / 2 weights to state.
     widths = [row.width for row in models.select("width").distinct().collect()]
-    return usable_samples(samples.where(F.array_size("features").isin(widths)), width=None)
+    return condense(usable_samples(samples, width=None), widths, keys)
 
 
 def _train(models: DataFrame) -> DataFrame:
     @F.arrow_udf("array<double>")
-    def final_weights(starts: pa.Array, cells: pa.Array, sizes: pa.Array, rounds: pa.Array, rates: pa.Array) -> pa.Array:
-        finals = []
-        schedules = map(Schedule, rounds.to_pylist(), rates.to_pylist())
-        for start, *rest in zip(to_vectors(starts), to_vectors(cells), sizes.to_pylist(), schedules):
-            last = deque(_rounds(start, *rest), maxlen=1)
+    def train(starts: pa.Array, cells: pa.Array, sizes: pa.Array, rounds: pa.Array, rates: pa.Array) -> pa.Array:
+        finals, schedules = [], map(Schedule, rounds.to_pylist(), rates.to_pylist())
+        for (start, data), schedule in zip(_with_data(starts, cells, sizes), schedules):
+            last = deque(_rounds(start, data, schedule), maxlen=1)
             finals.append(last[0].weights if last else start)
         return pa.array(finals, pa.list_(pa.float64()))
 
-    trained = final_weights("weights", "cells", "num_samples", "num_rounds", "learning_rate")
+    trained = train("weights", "cells", "num_samples", "num_rounds", "learning_rate")
     return models.withColumn("weights", trained).withColumnRenamed("num_samples", "total_samples").drop("cells")
 
 
-def _rounds(
-    start: np.ndarray,
-    cells: np.ndarray,
-    size: int,
-    schedule: Schedule,
-    noise_std: float = 0.0,
-    random: np.random.Generator | None = None,
-) -> Iterator[Round]:
-    """Train on a pooled block, whose gradient equals the sample-weighted average of its parties' gradients."""
-
-    def gradient_at(weights: np.ndarray, round_no: int) -> np.ndarray:
-        noise = random.normal(0.0, noise_std, len(cells) // len(weights)) if noise_std else 0.0
-        return _gradient(weights, cells, size, noise)
+def _with_data(weights: pa.Array, cells: pa.Array, sizes: pa.Array) -> Iterator[tuple[np.ndarray, LocalData]]:
+    for vector, block, size in zip(to_vectors(weights), cells, sizes.to_pylist()):
+        yield vector, LocalData(to_matrix(block, len(vector)), None, size)
 
-    return descend(gradient_at, start, schedule)
 
-
-def _gradient(weights: np.ndarray, cells: np.ndarray, size: int, noise: np.ndarray | float = 0.0) -> np.ndarray:
-    matrix = cells.reshape(-1, len(weights))
-    return (matrix @ weights + noise) @ matrix / size
+def _rounds(start: np.ndarray, pooled: LocalData, schedule: Schedule, noise: float = 0.0) -> Iterator[Round]:
+    """Train on a pooled block, whose gradient equals the sample-weighted average of its parties' gradients."""
+    rule = least_squares(noise)
+    return descend(lambda weights, round_no: rule(pooled, weights).gradient, start, schedule)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from partyframe.arrow import to_numpy
 from partyframe.errors import TooLargeError
-from partyframe.federated.averaging import ROUND, gradient_elements, round_shapes, usable_updates
+from partyframe.federated.averaging import ROUND, gradient_elements, ragged_rounds, usable_updates
 from partyframe.operators.joins import join_lookup
 from partyframe.operators.running import RANGE, running, with_ranges
+from partyframe.operators.skew import hot_keys, separate
+from partyframe.storage.workspace import materialize
 
 # The most gradient elements of one round that are brought together in one task.
 MAX_ROUND_VALUES = 1_000_000
@@ -40,15 +42,15 @@ def reduce_rounds(
     such a round is refused. Rounds whose gradients differ in length give no rows.
     """
     usable = usable_updates(updates).select(*ROUND, "update_id", "party_id", "gradient", "num_samples")
-    even = round_shapes(usable).where(F.col("min_length") == F.col("max_length"))
-    fits = F.col("num_updates") * F.col("max_length") <= max_values
-
-    reduced = _apply_rule(join_lookup(usable, even.where(fits), ROUND, "left_semi"), rule)
-    if even.where(~fits).isEmpty():
-        return reduced
+    large = hot_keys(usable, ROUND, max_values, size=F.array_size("gradient"))
+    if large is None:
+        return _apply_rule(usable, rule)
     if large_rounds is None:
         raise TooLargeError(f"a round has more than {max_values} gradient elements; pass large_rounds to handle it")
-    return reduced.unionByName(large_rounds(join_lookup(usable, even.where(~fits), ROUND, "left_semi")))
+    ordinary, crowded = separate(usable, large)
+    crowded = materialize(crowded, "large-rounds")
+    even = join_lookup(crowded, materialize(ragged_rounds(crowded), "ragged-rounds"), ROUND, "left_anti")
+    return _apply_rule(ordinary, rule).unionByName(large_rounds(even))
 
 
 def median_rule(updates: RoundUpdates) -> np.ndarray:
@@ -84,9 +86,13 @@ def _apply_rule(usable: DataFrame, rule: Callable[[RoundUpdates], np.ndarray]) -
             ]
             yield batch.drop_columns("updates").append_column("result", pa.array(results, pa.list_(pa.float64())))
 
-    update = F.struct("update_id", "party_id", "gradient", "num_samples")
-    rounds = usable.groupBy(*ROUND).agg(
-        F.count("*").alias("num_updates"), F.sort_array(F.collect_list(update)).alias("updates")
+    update, length = F.struct("update_id", "party_id", "gradient", "num_samples"), F.array_size("gradient")
+    rounds = (
+        usable.repartition(*ROUND)
+        .groupBy(*ROUND)
+        .agg(F.sort_array(F.collect_list(update)).alias("updates"), (F.min(length) == F.max(length)).alias("is_even"))
+        .where("is_even")
+        .select(*ROUND, F.size("updates").cast("bigint").alias("num_updates"), "updates")
     )
-    schema = rounds.drop("updates").withColumn("result", F.lit(None).cast("array<double>")).schema
-    return rounds.mapInArrow(apply, schema).select(*ROUND, F.posexplode("result").alias("pos", "gradient"), "num_updates")
+    results = rounds.mapInArrow(apply, "run_id bigint, round_no int, num_updates bigint, result array<double>")
+    return results.select(*ROUND, F.posexplode("result").alias("pos", "gradient"), "num_updates")

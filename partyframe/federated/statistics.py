@@ -5,11 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partyframe.operators.aggregates import task_bundle
 from partyframe.operators.joins import join_lookup
 
 PERCENTILES = (1, 25, 50, 75, 99)
-# An estimate's rank is off by at most the party's size divided by this.
-QUANTILE_ACCURACY = 1000
+# With this many values kept at the top level of a KLL sketch, ranks are off by less than 0.2% of the party's size.
+SKETCH_SIZE = 1600
 
 
 def local_statistics(samples: DataFrame, width: int) -> DataFrame:
@@ -23,7 +24,7 @@ def local_statistics(samples: DataFrame, width: int) -> DataFrame:
             F.max(value).alias("max_value"),
         )
 
-    return _per_party_and_feature(samples, width, describe).select("party_id", "pos", "num_samples", "summary.*")
+    return _per_feature(samples, ["party_id"], width, describe).select("party_id", "pos", "num_samples", "summary.*")
 
 
 def combine_statistics(local: DataFrame) -> DataFrame:
@@ -46,20 +47,28 @@ def combine_statistics(local: DataFrame) -> DataFrame:
 
 
 def feature_quantiles(
-    samples: DataFrame, width: int, percentiles: Sequence[int] = PERCENTILES, accuracy: int = QUANTILE_ACCURACY
+    samples: DataFrame, width: int, percentiles: Sequence[int] = PERCENTILES, sketch_size: int = SKETCH_SIZE
 ) -> DataFrame:
-    """Per party, ``pos`` and ``pct``: an ``estimate`` that is one of the party's own values, from mergeable sketches."""
-    fractions = [pct / 100 for pct in percentiles]
-    sketched = _per_party_and_feature(samples, width, lambda value: F.percentile_approx(value, fractions, accuracy))
-    estimates = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "summary")).alias("pct", "estimate")
-    return sketched.select("*", estimates).select("party_id", "pos", "pct", "num_samples", "estimate")
+    """Per party, ``pos`` and ``pct``: an ``estimate`` that is one of the party's own values.
+
+    It comes from a randomized, mergeable sketch (Karnin, Lang and Liberty, FOCS 2016), and is exact for small parties.
+    """
+    bundled = samples.select("party_id", "features", task_bundle().alias("bundle"))
+    sketches = (
+        _per_feature(bundled, ["party_id", "bundle"], width, lambda value: F.kll_sketch_agg_double(value, sketch_size))
+        .groupBy("party_id", "pos")
+        .agg(F.sum("num_samples").alias("num_samples"), F.kll_merge_agg_double("summary", sketch_size).alias("sketch"))
+    )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percentiles]))
+    by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), estimates)).alias("pct", "estimate")
+    return sketches.select("*", by_percentile).select("party_id", "pos", "pct", "num_samples", "estimate")
 
 
-def _per_party_and_feature(samples: DataFrame, width: int, aggregate: Callable[[Column], Column]) -> DataFrame:
+def _per_feature(samples: DataFrame, keys: Sequence[str], width: int, aggregate: Callable[[Column], Column]) -> DataFrame:
     """Aggregate all features side by side and explode the results, which is cheaper than exploding the samples."""
     summaries = F.array(*(aggregate(F.get("features", pos)) for pos in range(width)))
     return (
-        samples.groupBy("party_id")
+        samples.groupBy(*keys)
         .agg(F.count("*").alias("num_samples"), summaries.alias("summaries"))
-        .select("party_id", "num_samples", F.posexplode("summaries").alias("pos", "summary"))
+        .select(*keys, "num_samples", F.posexplode("summaries").alias("pos", "summary"))
     )

@@ -1,7 +1,7 @@
 """Linear algebra on ``array<double>`` columns."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
 
@@ -49,11 +49,17 @@ def element_sum(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x)
 
 
-def dot(left: Column, right: Column, width: int | None = None) -> Column:
-    """Dot product. Vectors of different lengths raise an error; stating the ``width`` gives faster code."""
-    if width is None or not 0 < width <= UNROLLED_WIDTH:
-        return _if_aligned(left, right, element_sum(F.zip_with(left, right, lambda x, y: x * y)))
-    return _if_aligned(left, right, reduce(add, (F.get(left, i) * F.get(right, i) for i in range(width))), width)
+def dot(left: Column, right: Column) -> Column:
+    """Dot product. Vectors of different lengths raise an error."""
+    return _if_length(left, F.array_size(right), element_sum(F.zip_with(left, right, lambda x, y: x * y)))
+
+
+def dot_constant(vector: Column, weights: Sequence[float]) -> Column:
+    """:func:`dot` with a constant vector."""
+    if not 0 < len(weights) <= UNROLLED_WIDTH:
+        return dot(vector, literal(weights))
+    terms = (F.get(vector, i) * float(weight) for i, weight in enumerate(weights))
+    return _if_length(vector, len(weights), reduce(add, terms))
 
 
 def scale(vector: Column, factor: Column | float) -> Column:
@@ -61,9 +67,14 @@ def scale(vector: Column, factor: Column | float) -> Column:
     return F.transform(vector, lambda x: x * factor)
 
 
+def divide(vector: Column, divisor: Column | float) -> Column:
+    """Every element divided by ``divisor``."""
+    return F.transform(vector, lambda x: x / divisor)
+
+
 def add_scaled(vector: Column, other: Column, factor: Column | float) -> Column:
     """``vector + factor * other``. Vectors of different lengths raise an error."""
-    return _if_aligned(vector, other, F.zip_with(vector, other, lambda x, y: x + y * factor))
+    return _if_length(vector, F.array_size(other), F.zip_with(vector, other, lambda x, y: x + y * factor))
 
 
 def norm(vector: Column) -> Column:
@@ -76,11 +87,6 @@ def distance(left: Column, right: Column) -> Column:
     return norm(add_scaled(left, right, -1.0))
 
 
-def cosine(left: Column, right: Column) -> Column:
-    """Cosine of the angle between two vectors; null if either has norm 0."""
-    return F.try_divide(dot(left, right), norm(left) * norm(right))
-
-
 def weighted_sum(vector: Column, weight: Column, width: int) -> Column:
     """Aggregate: the sum of ``weight * vector`` over vectors of one width, combined before the shuffle."""
     if width <= UNROLLED_WIDTH:
@@ -94,9 +100,6 @@ def assemble(pos: Column, value: Column) -> Column:
     return F.sort_array(F.collect_list(element))["value"]
 
 
-def _if_aligned(left: Column, right: Column, result: Column, width: int | None = None) -> Column:
+def _if_length(vector: Column, length: Column | int, result: Column) -> Column:
     """Guard against Spark's habit of padding the shorter vector with nulls."""
-    misfit = F.array_size(left) != F.array_size(right)
-    if width is not None:
-        misfit = misfit | (F.array_size(left) != width)
-    return F.when(misfit, F.raise_error("vectors differ in length")).otherwise(result)
+    return F.when(F.array_size(vector) != length, F.raise_error("vectors differ in length")).otherwise(result)

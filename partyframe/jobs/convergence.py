@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.errors import EmptyInputError
-from partyframe.federated.condensed import condense
+from partyframe.federated.blocks import condense
 from partyframe.federated.descent import UNTIL_CONVERGED, Schedule
-from partyframe.federated.local import NOISE_STD, Noise
 from partyframe.federated.models import training_history
+from partyframe.federated.rules import NOISE_STD
 from partyframe.federated.samples import MODEL_WIDTH, SAMPLE_COLUMNS, usable_samples
 from partyframe.functions import vectors
 from partyframe.functions.randomness import normal_vector
@@ -44,7 +44,7 @@ def run(
 
     starts = _starts(spark, specs, width, seed).withColumn("width", F.lit(width))
     schedule = Schedule(max_rounds, rate, threshold)
-    history = training_history(starts, condense(usable, keys=[]), schedule, Noise(noise, seed))
+    history = training_history(starts, condense(usable, [width], keys=[]), schedule, noise, seed)
     round_log = StoredTable(spark, output, "round_log").replace(
         history.withColumn("weight_norm", vectors.norm(F.col("weights")))
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from partyframe.errors import EmptyInputError
 from partyframe.federated.coordinator import Coordinator
 from partyframe.federated.fitting import Fit, minimize, prediction_errors
-from partyframe.federated.local import LocalRule, predict
+from partyframe.federated.local import predict
+from partyframe.federated.rules import LocalRule
 from partyframe.federated.samples import MODEL_WIDTH, SAMPLE_COLUMNS, usable_samples
 from partyframe.functions import vectors
 from partyframe.sources.tables import read_checked
@@ -25,11 +26,14 @@ def run_regression(spark: SparkSession, samples: str, output: str, width: int =
 
 
 def run_custom(
-    spark: SparkSession, samples: str, output: str, rule: LocalRule, width: int = MODEL_WIDTH, target_loss: float = 0.0
+    spark: SparkSession, samples: str, output: str, rule: LocalRule, width: int = MODEL_WIDTH, **stopping: float
 ) -> DataFrame:
-    """Learn the weights with the least loss under a caller's own rule; replaces and returns the table ``model``."""
-    coordinator = Coordinator(usable_samples(_read(spark, samples, ["label"]), width, labelled=True), rule)
-    return _store(spark, minimize(coordinator, width, target_loss=target_loss), output)
+    """Learn the weights with the least loss under a caller's own rule; ``stopping`` goes to ``minimize``.
+
+    Replaces and returns the table ``model``.
+    """
+    labelled = usable_samples(_read(spark, samples, ["label"]), width, labelled=True)
+    return _store(spark, minimize(Coordinator.for_rule(labelled, rule, labelled=True), width, **stopping), output)
 
 
 def run_holdout(spark: SparkSession, samples: str, output: str, cutoff: str, width: int = MODEL_WIDTH) -> DataFrame:

@@ -1,7 +1,7 @@
 """Train shared models in fixed rounds that survive a stop.
 
 An output folder holds one training. Every stage is committed once, so running the job on it again skips what is done:
-it goes on after the last finished round, without reading the samples again if they were condensed.
+it goes on after the last finished round, from the stored blocks rather than from the samples.
 """
 
 import json
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from partyframe.errors import EmptyInputError
 from partyframe.federated.coordinator import Coordinator
 from partyframe.federated.descent import FIXED_ROUNDS, Schedule
-from partyframe.federated.local import NOISE_STD, Noise
+from partyframe.federated.rules import NOISE_STD
 from partyframe.federated.samples import MODEL_WIDTH, SAMPLE_COLUMNS, rejected_samples, usable_samples
 from partyframe.functions import vectors
 from partyframe.sources.local import from_items
@@ -43,7 +43,7 @@ def run(
     It starts from ``start`` or, without one, from ``width`` zeros.
     """
     starts = {"given": start} if len(start) else {"zero": [0.0] * width}
-    return train(spark, samples, output, starts, Schedule(rounds, rate), Noise(noise, seed), not plain_mean)
+    return train(spark, samples, output, starts, Schedule(rounds, rate), noise, seed, not plain_mean)
 
 
 def train(
@@ -51,8 +51,9 @@ def train(
     samples: str,
     output: str,
     starts: Mapping[str, Sequence[float]],
-    schedule: Schedule,
-    noise: Noise,
+    schedule: Schedule = FIXED_ROUNDS,
+    noise: float = NOISE_STD,
+    seed: int = 0,
     weighted: bool = True,
 ) -> DataFrame:
     """Train one model from each of the named, equally wide ``starts``, all in the same passes.
@@ -71,7 +72,8 @@ def train(
         "samples": [filesystem.qualify(spark, samples), rows.count()],
         "starts": dict(zip(starts, weights.tolist())),
         "learning_rate": schedule.learning_rate,
-        "noise": vars(noise),
+        "noise": noise,
+        "seed": seed,
         "weighted": weighted,
     }
     _claim_folder(spark, output, json.dumps(settings))
@@ -81,7 +83,7 @@ def train(
 
     store_once("rejected", rejected_samples(rows, width))
     coordinator = Coordinator.for_least_squares(
-        usable, width, noise=noise, weighted=weighted, store=lambda table: store_once("condensed", table)
+        usable, width, noise=noise, store=lambda blocks: store_once("blocks", blocks), weighted=weighted, seed=seed
     )
     store_once("shapes", coordinator.party_sizes().withColumn("dim", F.lit(width)))
 
@@ -117,7 +119,7 @@ def report_rounds(
     Replaces and returns the table ``contributions``.
     """
     usable = usable_samples(read_checked(spark, samples, "party_samples", SAMPLE_COLUMNS), len(start))
-    coordinator = Coordinator.for_least_squares(usable, len(start), noise=Noise(noise, seed))
+    coordinator = Coordinator.for_least_squares(usable, len(start), noise=noise, seed=seed)
     report = coordinator.contributions(start, list(coordinator.rounds(start, Schedule(rounds, rate))))
     return StoredTable(spark, output, "contributions").replace(report)
 

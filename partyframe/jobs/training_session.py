@@ -1,6 +1,7 @@
 """A whole joint-training session from one command, as a first look at a new federation."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from partyframe.federated.coordinator import Coordinator
 from partyframe.federated.descent import FIXED_ROUNDS, UNTIL_CONVERGED, Round, Schedule
-from partyframe.federated.local import NOISE_STD, Noise, least_squares
+from partyframe.federated.rules import NOISE_STD
 from partyframe.federated.samples import MODEL_WIDTH, SAMPLE_COLUMNS, usable_samples
 from partyframe.operators.joins import concat_tagged
 from partyframe.sources.local import from_items
@@ -28,11 +29,11 @@ def run(
     ``models`` and ``report``, which has one ``value`` per stage, round, party and ``metric`` and is returned.
     """
     usable = usable_samples(read_checked(spark, samples, "party_samples", SAMPLE_COLUMNS), width)
-    federation = Coordinator.for_least_squares(usable, width)
+    federation = Coordinator.for_least_squares(usable, width, noise=noise)
     random, zeros = np.random.default_rng(seed), np.zeros(width)
 
     def with_fresh_noise(weighted: bool = True) -> Coordinator:
-        return Coordinator(federation.samples, least_squares(noise=Noise(noise, int(random.integers(2**63)))), weighted)
+        return replace(federation, seed=int(random.integers(2**63)), weighted=weighted)
 
     fixed = list(with_fresh_noise().rounds(zeros, FIXED_ROUNDS))
     analyst = with_fresh_noise()

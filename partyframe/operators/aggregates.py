@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -10,6 +10,7 @@ from partyframe.functions.integers import exact_mean, exact_sum, narrow
 
 # 2**14 registers give a relative standard error of 0.8% in at most 16 KB per sketch.
 SKETCH_PRECISION = 14
+TASKS_PER_BUNDLE = 512
 
 
 def group_aggregate(
@@ -44,11 +45,26 @@ def unique_values(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(column).distinct()
 
 
+def task_bundle() -> Column:
+    """A further grouping key for sketches, which are then merged a second time without it.
+
+    Every task that reads a key's rows sends a sketch of some kilobytes. With a million tasks, merging them all in one
+    place would be the slowest step of the job.
+    """
+    return F.floor(F.spark_partition_id() / TASKS_PER_BUNDLE)
+
+
 def distinct_sketches(rows: DataFrame, key: str, column: str, precision: int = SKETCH_PRECISION) -> DataFrame:
     """Per key: ``num_rows`` and a HyperLogLog ``sketch`` of the column's non-null values."""
     # The sketch would skip empty strings, so it is given hashes.
     hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return rows.groupBy(key).agg(F.count("*").alias("num_rows"), F.hll_sketch_agg(hashed, precision).alias("sketch"))
+    return (
+        rows.select(key, task_bundle().alias("bundle"), hashed.alias("hashed"))
+        .groupBy(key, "bundle")
+        .agg(F.count("*").alias("num_rows"), F.hll_sketch_agg("hashed", precision).alias("sketch"))
+        .groupBy(key)
+        .agg(F.sum("num_rows").alias("num_rows"), F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def estimate_distinct(sketches: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from partyframe.functions.integers import exact_sum, narrow, widen
 from partyframe.operators.ordering import first_per_key
 from partyframe.operators.running import RANGE, position_blocks, running, with_ranges
+from partyframe.operators.skew import HOT_ROWS, hot_keys, separate
 
 COUNTER = ["counter_id"]
 CALL = ["counter_id", "seq"]
@@ -67,27 +68,35 @@ def resume_counters(wanted: DataFrame, states: DataFrame, counters: DataFrame) -
     return listed.join(states, "counter_id", "left").withColumn("exact_value", start).drop("initial_value")
 
 
-def answer_on_arrival(calls: DataFrame, states: DataFrame, partitions: int | None = None) -> DataFrame:
+def answer_on_arrival(calls: DataFrame, states: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Answer calls in the order they arrived, as a live counter has to.
 
     A call is ``applied`` only if its ``seq`` is above that of every earlier arrival, so retries and overtaken calls
     change nothing. ``exact_value`` is the counter's value just after the call arrived. ``states`` holds the
     ``exact_value`` and ``last_seq`` from which each counter goes on.
     """
-    ranged = with_ranges(calls, [*COUNTER, *ARRIVAL], partitions)
-    blocks = [F.col(RANGE)]
+    # A counter's state acts as a call without a time, which therefore arrives first, and adds the whole value.
+    openings = states.select("counter_id", F.col("last_seq").alias("seq"), F.col("exact_value").alias("amount"))
+    arrivals = calls.select(*CALL, *ARRIVAL, widen(call_amount()).alias("amount"))
+    arrivals = arrivals.unionByName(openings, allowMissingColumns=True)
 
-    last_seqs = states.select("counter_id", F.col("last_seq").alias("seq"))
+    hot = hot_keys(calls, COUNTER, hot_rows)
+    if hot is None:
+        return _answer(arrivals, blocks=[])
+    ordinary, crowded = separate(arrivals, hot)
+    ranged = with_ranges(crowded, [*COUNTER, *ARRIVAL])
+    return _answer(ordinary, blocks=[]).unionByName(_answer(ranged, blocks=[F.col(RANGE)]))
+
+
+def _answer(arrivals: DataFrame, blocks: list[Column]) -> DataFrame:
     judged = (
-        running(ranged, F.max, "seq", COUNTER, ARRIVAL, blocks, last_seqs)
+        running(arrivals, F.max, "seq", COUNTER, ARRIVAL, blocks)
         .withColumn("applied", F.col("before").isNull() | (F.col("seq") > F.col("before")))
-        .withColumn("amount", widen(F.when(F.col("applied"), call_amount()).otherwise(0)))
+        .withColumn("amount", F.when(F.col("applied"), F.col("amount")).otherwise(0))
         .drop("before")
     )
-
-    values = states.select("counter_id", F.col("exact_value").alias("amount"))
-    summed = running(judged, F.sum, "amount", COUNTER, ARRIVAL, blocks, values)
-    return summed.select(*calls.columns, "applied", _value_after().alias("exact_value"))
+    answers = running(judged, F.sum, "amount", COUNTER, ARRIVAL, blocks).where(F.col("call_id").isNotNull())
+    return answers.select("call_id", *CALL, "applied", _value_after().alias("exact_value"))
 
 
 def _value_after() -> Column:

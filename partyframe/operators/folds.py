@@ -15,8 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from partyframe.arrow import as_struct, from_records, to_records
-from partyframe.operators.joins import join_lookup
+from partyframe.operators.ordering import Order
 from partyframe.operators.running import RANGE, with_ranges
+from partyframe.operators.skew import HOT_ROWS, hot_keys, separate
+from partyframe.session import parallelism
 
 Row = Mapping[str, Any]
 State = Any
@@ -58,31 +60,31 @@ class Fold:
 
 
 def fold_by_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold, partitions: int | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """One row per key, with its final state. ``order`` must have no ties within a key.
 
     Rows stream through the rule and are never held per key. An arbitrary rule has to see a key's rows one after
-    another, so give it a :class:`Shortcut` if a key can be hot: the table is then cut into even ranges, and a key
-    that spans several is folded in all of them at once.
+    another, so give it a :class:`Shortcut` if a key can be hot: the keys with more than ``hot_rows`` rows are then cut
+    into stretches that all cores fold at once.
     """
 
     def fold_whole(run: Iterator[Row]) -> Iterator[Row]:
         first = next(run)
         yield fold.finish(reduce(fold.step, chain([first], run), fold.start(first)))
 
-    if fold.shortcut is None:
-        return _map_runs(rows.repartition(*keys), keys, order, fold_whole, fold.schema)
+    def one_task_per_key(ordinary: DataFrame) -> DataFrame:
+        return _map_runs(ordinary.repartition(*keys), keys, order, fold_whole, fold.schema)
 
-    ranged = with_ranges(rows, [*keys, *order], partitions)
-    # At most one key crosses each boundary between ranges, which bounds this broadcast and the one that follows it.
-    spans = ranged.groupBy(*keys).agg((F.min(RANGE) < F.max(RANGE)).alias("_is_split"))
-    split_keys = F.broadcast(spans.where("_is_split").select(*keys))
-    whole = _map_runs(join_lookup(ranged, split_keys, keys, "left_anti"), keys, order, fold_whole, fold.schema)
-    return whole.unionByName(_fold_split(join_lookup(ranged, split_keys, keys, "left_semi"), keys, order, fold))
+    hot = hot_keys(rows, keys, hot_rows) if fold.shortcut else None
+    if hot is None:
+        return one_task_per_key(rows)
+    ordinary, crowded = separate(rows, hot)
+    return one_task_per_key(ordinary).unionByName(_fold_in_stretches(crowded, keys, order, fold))
 
 
-def _fold_split(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold) -> DataFrame:
+def _fold_in_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold) -> DataFrame:
+    """Summarize all stretches, skip through the summaries to each stretch's entry state, fold, and merge."""
     shortcut, stretch = fold.shortcut, [*keys, RANGE]
 
     def summarize(run: Iterator[Row]) -> Iterator[Row]:
@@ -96,22 +98,25 @@ def _fold_split(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold
             yield {RANGE: each[RANGE], "_entry": dumps(state)}
 
     def fold_stretch(run: Iterator[Row]) -> Iterator[Row]:
-        first = next(run)
-        yield {"_exit": dumps(reduce(fold.step, chain([first], run), loads(first["_entry"])))}
+        entry = loads(next(run)["_entry"])
+        yield {"_exit": dumps(reduce(fold.step, run, entry))}
 
     def merge(run: Iterator[Row]) -> Iterator[Row]:
         yield fold.finish(reduce(shortcut.merge, (loads(each["_exit"]) for each in run)))
 
-    summaries = _map_runs(rows, stretch, order, summarize, "_start binary, _summary binary")
+    ranged, tasks = with_ranges(rows, [*keys, *order]), parallelism(rows.sparkSession)
+    summaries = _map_runs(ranged, stretch, order, summarize, "_start binary, _summary binary")
     entries = _map_runs(summaries.repartition(*keys), keys, [RANGE], skip_ahead, f"{RANGE} int, _entry binary")
-    exits = _map_runs(join_lookup(rows, F.broadcast(entries), stretch), stretch, order, fold_stretch, "_exit binary")
+    # Each entry state goes in front of its stretch as one more row.
+    entered = ranged.unionByName(entries, allowMissingColumns=True).repartitionById(tasks, RANGE)
+    exits = _map_runs(entered, stretch, [F.isnull("_entry"), *order], fold_stretch, "_exit binary")
     return _map_runs(exits.repartition(*keys), keys, [RANGE], merge, fold.schema)
 
 
 def _map_runs(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Order,
     function: Callable[[Iterator[Row]], Iterable[Row]],
     schema: StructType | str,
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from partyframe.session import parallelism
 from partyframe.storage.workspace import checkpoint
 
 Aggregate = Callable[[str], Column]
@@ -24,13 +25,13 @@ def position_blocks(position: str) -> list[Column]:
     return [F.shiftright(F.col(position).cast("bigint"), bits) for bits in _POSITION_SHIFTS]
 
 
-def with_ranges(rows: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+def with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Blocks for any order: cut the rows into even ranges, one per partition, numbered in the column ``RANGE``.
 
     Spark picks the boundaries from a random sample, so the result is checkpointed to make all readers, and all
     retried tasks, see the same ones.
     """
-    ranged = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+    ranged = rows.repartitionByRange(parallelism(rows.sparkSession), *order)
     return checkpoint(ranged.withColumn(RANGE, F.spark_partition_id()))
 
 
@@ -53,9 +54,8 @@ def running(
         starts: At most one row per key, with ``keys`` and the ``value`` that comes before the key's first row.
     """
     names = [f"_block_{level}" for level in range(len(blocks))]
-    return _running(rows.withColumns(dict(zip(names, blocks))), aggregate, value, keys, order, names, starts).drop(
-        *names
-    )
+    labelled = rows.withColumns(dict(zip(names, blocks)))
+    return _running(labelled, aggregate, value, keys, order, names, starts).drop(*names)
 
 
 def _running(

@@ -15,7 +15,7 @@ from partyframe.plans.shared import SEED, by_position
 from partyframe.sources import generated
 from partyframe.sources.local import from_arrow, from_items, from_numpy, from_pandas, to_local
 from partyframe.sources.tables import load_table
-from partyframe.storage.party_store import read_all_parties, write_by_party
+from partyframe.storage.party_store import write_by_party
 from partyframe.storage.tables import StoredTable
 from partyframe.storage.workspace import materialize, working_folder
 
@@ -70,16 +70,12 @@ def uniform_random_column(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_samples_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is read back for each party after storing the samples in one folder per party."""
     table = StoredTable(spark, working_folder(spark, "party-store"))
-    write_by_party(load_table(spark, data_dir, "party_samples"), table)
-    return (
-        read_all_parties(table)
-        .groupBy("party_id")
-        .agg(
-            F.count("*").alias("num_rows"),
-            F.min("sample_id").alias("min_sample_id"),
-            F.max("sample_id").alias("max_sample_id"),
-            F.sum(F.coalesce(F.array_size("features"), F.lit(0))).alias("num_values"),
-        )
+    stored = write_by_party(load_table(spark, data_dir, "party_samples"), table)
+    return stored.groupBy("party_id").agg(
+        F.count("*").alias("num_rows"),
+        F.min("sample_id").alias("min_sample_id"),
+        F.max("sample_id").alias("max_sample_id"),
+        F.sum(F.coalesce(F.array_size("features"), F.lit(0))).alias("num_values"),
     )
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from partyframe.errors import EmptyInputError
 from partyframe.federated import samples as sample_checks
 from partyframe.federated.coordinator import Coordinator
-from partyframe.federated.descent import FIXED_ROUNDS
 from partyframe.federated.fitting import local_versus_shared
-from partyframe.federated.local import LocalUpdate, Noise, numpy_rule, predict, sampled_gradient
+from partyframe.federated.local import predict, sampled_gradient
 from partyframe.federated.models import gradients_at_start, starting_models
+from partyframe.federated.rules import NOISE_STD, LocalData, LocalUpdate
 from partyframe.federated.samples import MODEL_WIDTH, usable_samples
 from partyframe.federated.statistics import feature_quantiles
 from partyframe.functions import vectors
@@ -43,7 +43,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def noisy_linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forward pass, with its noise, on every usable sample."""
-    predicted = predict(_usable(spark, data_dir), WARM_WEIGHTS, Noise(seed=SEED))
+    predicted = predict(_usable(spark, data_dir), WARM_WEIGHTS, NOISE_STD, SEED)
     return predicted.select("sample_id", "party_id", "prediction")
 
 
@@ -63,7 +63,7 @@ def federated_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models after three noisy rounds from a zero and a warm start, as the training job stores them."""
     starts = {"zero": [0.0] * MODEL_WIDTH, "warm": WARM_WEIGHTS}
     output = working_folder(spark, "training")
-    models = training.train(spark, _samples_path(data_dir), output, starts, FIXED_ROUNDS, Noise(seed=SEED))
+    models = training.train(spark, _samples_path(data_dir), output, starts, seed=SEED)
     return _weight_rows(models.select("start_kind", "weights", "weight_norm", "num_parties", "total_samples"))
 
 
@@ -132,23 +132,24 @@ def federated_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFra
 
 def party_local_versus_shared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's error under the shared model and under one learned from its data alone."""
-    return local_versus_shared(usable_samples(load_table(spark, data_dir, "party_samples"), labelled=True))
+    labelled = usable_samples(load_table(spark, data_dir, "party_samples"), labelled=True)
+    return local_versus_shared(labelled, MODEL_WIDTH)
 
 
-def logistic_update(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> LocalUpdate:
+def logistic_update(data: LocalData, weights: np.ndarray) -> LocalUpdate:
     """An example of a caller's own rule: logistic regression on whether the label is above zero."""
-    signs = np.where(labels > 0, 1.0, -1.0)
-    margins = signs * (features @ weights)
-    losses = np.logaddexp(0.0, -margins)
+    signs = (data.labels > 0) * 2.0 - 1.0
+    margins = signs * (data.features @ weights)
+    losses = np.log1p(np.exp(-np.abs(margins))) - np.minimum(margins, 0.0)
     chance_of_miss = -np.expm1(-losses)
-    return LocalUpdate(-(signs * chance_of_miss) @ features / len(labels), len(labels), losses.mean())
+    return LocalUpdate(-(signs * chance_of_miss) @ data.features / len(signs), len(signs), losses.mean())
 
 
 def federated_custom_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared weights of a yes-or-no classifier, and their log loss."""
-    output, rule = working_folder(spark, "classifier"), numpy_rule(logistic_update)
+    samples, output = _samples_path(data_dir), working_folder(spark, "classifier")
     try:
-        model = supervised.run_custom(spark, _samples_path(data_dir), output, rule, target_loss=LOW_LOG_LOSS)
+        model = supervised.run_custom(spark, samples, output, logistic_update, target_loss=LOW_LOG_LOSS)
     except EmptyInputError:
         return empty_frame(spark, "pos int, weight double, total_samples bigint, log_loss double")
     return _weight_rows(model.select("weights", "total_samples", F.col("loss").alias("log_loss")))

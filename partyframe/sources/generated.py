@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from partyframe.arrow import as_struct, buffered, from_records, repeat_row, to_records
-from partyframe.functions.randomness import normal_vector
 from partyframe.session import parallelism
 
 DEFAULT_PARTY_WIDTH = 10
@@ -20,6 +21,7 @@ DEFAULT_PARTY_SIZE = 1000
 RANGE_ROWS_PER_TASK = 10_000_000
 MIN_SLICE_ROWS = 10_000
 MAX_SLICES = 100_000
+VALUES_PER_DRAW = 10_000
 
 
 def range_rows(spark: SparkSession, count: int) -> DataFrame:
@@ -69,21 +71,34 @@ def from_generator(
 def generate_samples(parties: DataFrame, seed: int = 0) -> DataFrame:
     """A standard normal matrix for each party: ``num_samples`` rows (null: 1000) of ``dim`` features (null: 10).
 
-    Each number is computed from the seed, the party's id and its place in the matrix, so reruns agree.
+    The matrix is drawn in slices, each from a generator seeded by ``seed``, the party's id and the slice's place. Reruns
+    and retried tasks therefore agree, and a large party is drawn by many tasks.
     """
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in chain.from_iterable(map(to_records, batches)):
+            random, dim = np.random.default_rng([seed % 2**64, piece["stream"] % 2**64, piece["_start"]]), piece["dim"]
+            step = max(1, VALUES_PER_DRAW // dim)
+            for first in range(piece["_start"], piece["_stop"], step):
+                values = random.standard_normal(min(step, piece["_stop"] - first) * dim)
+                row = {"party_id": [piece["party_id"]], "first": [first], "dim": [dim], "values": [values]}
+                yield pa.record_batch(row)
+
     shapes = parties.select(
         "party_id",
+        F.xxhash64("party_id").alias("stream"),
         F.coalesce("num_samples", F.lit(DEFAULT_PARTY_SIZE)).alias("num_samples"),
-        F.coalesce("dim", F.lit(DEFAULT_PARTY_WIDTH)).cast("int").alias("dim"),
+        F.coalesce("dim", F.lit(DEFAULT_PARTY_WIDTH)).alias("dim"),
     ).where(F.col("dim") > 0)
-    rows = _slices(shapes, "num_samples").select(
+    # Numbers cross from Python in long runs, which is much cheaper than row by row, and are cut into rows in the JVM.
+    runs = _slices(shapes, "num_samples").mapInArrow(draw, "party_id string, first long, dim long, values array<double>")
+    dim, row = F.col("dim").cast("int"), F.col("row")
+    return runs.withColumn("row", F.explode(F.sequence(F.lit(0), (F.size("values") / dim).cast("int") - 1))).select(
         "party_id",
-        F.xxhash64("party_id").alias("stream"),
-        F.explode(F.sequence("_start", F.col("_stop") - 1)).alias("sample_no"),
-        "dim",
+        (F.col("first") + row).alias("sample_no"),
+        dim.alias("dim"),
+        F.slice("values", row * dim + 1, dim).alias("features"),
     )
-    features = normal_vector(F.col("dim"), seed, F.col("stream"), F.col("sample_no"))
-    return rows.select("party_id", "sample_no", "dim", features.alias("features"))
 
 
 def _slices(rows: DataFrame, length: str) -> DataFrame:

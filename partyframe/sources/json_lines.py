@@ -48,16 +48,18 @@ def parse_json(lines: DataFrame, schema: StructType | str) -> DataFrame:
     )
     is_object = line.rlike(r"\A\s*\{") & F.try_variant_get("_json", "$[1]", "bigint").eqNullSafe(mark)
 
-    error, values = F.when(~is_object, "not one JSON object"), {}
-    for field in schema:
-        path, type_name = f"$[0]['{field.name}']", field.dataType.simpleString()
-        values[field.name] = F.when(_fits(path, field.dataType), F.try_variant_get("_json", path, type_name))
-        raw = F.try_variant_get("_json", path, "variant")
-        misfit = F.col(field.name).isNull() & raw.isNotNull() & ~F.is_variant_null(raw)
-        error = error.when(misfit, f"{field.name} is not a {type_name}")
-
+    raws, kinds, values, error = {}, {}, {}, F.when(~is_object, "not one JSON object")
+    for place, field in enumerate(schema):
+        raw, kind = f"_raw_{place}", f"_kind_{place}"
+        raws[raw] = F.try_variant_get("_json", f"$[0]['{field.name}']", "variant")
+        kinds[kind] = F.schema_of_variant(raw)
+        values[field.name] = F.when(_fits(F.col(kind), field.dataType), F.col(raw).try_cast(field.dataType))
+        misfit = F.isnull(field.name) & (F.col(kind) != "VOID")
+        error = error.when(misfit, f"{field.name} is not a {field.dataType.simpleString()}")
+
+    checked = parsed.withColumns(raws).withColumns(kinds).withColumns(values).withColumn("error", error)
     fields = (F.when(F.isnull("error"), F.col(name)).alias(name) for name in values)
-    return parsed.withColumns(values).withColumn("error", error).select(*carried, *fields, line.alias("record"), "error")
+    return checked.select(*carried, *fields, line.alias("record"), "error")
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:
@@ -83,9 +85,8 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     return fields.select("field_name", inferred.alias("inferred_type"), "num_present", "num_null")
 
 
-def _fits(path: str, declared: DataType) -> Column:
-    """Whether the value at ``path`` is of a JSON kind that may be read as the declared type."""
-    found = F.schema_of_variant(F.try_variant_get("_json", path, "variant"))
+def _fits(found: Column, declared: DataType) -> Column:
+    """Whether a value in which Spark ``found`` this type may be read as the declared one."""
     if isinstance(declared, IntegralType):
         return found == "BIGINT"
     if isinstance(declared, NumericType):

@@ -8,18 +8,13 @@ from partyframe.storage.tables import StoredTable
 _FOLDER = "party_folder"
 
 
-def write_by_party(rows: DataFrame, table: StoredTable, party: str = "party_id") -> None:
-    """Replace ``table`` with ``rows``, separated by party.
+def write_by_party(rows: DataFrame, table: StoredTable, party: str = "party_id") -> DataFrame:
+    """Replace ``table`` with ``rows``, separated by party, and return all of the stored copy.
 
     Rebalancing gives a small party one file and spreads a large one over many tasks.
     """
     tagged = rows.withColumn(_FOLDER, _folder_name(F.col(party)))
-    table.replace(tagged.hint("rebalance", _FOLDER), partition_by=[_FOLDER])
-
-
-def read_all_parties(table: StoredTable) -> DataFrame:
-    """Every stored row."""
-    return table.read().drop(_FOLDER)
+    return table.replace(tagged.hint("rebalance", _FOLDER), partition_by=[_FOLDER]).drop(_FOLDER)
 
 
 def read_party(table: StoredTable, party_id: str | None) -> DataFrame:

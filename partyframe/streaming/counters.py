@@ -40,8 +40,7 @@ def answer_batch(calls: DataFrame, counters: DataFrame, output: str, batch_id: i
     called = calls.select("counter_id").distinct()
     before = resume_counters(called, state.read(before=batch_id, or_empty=_STATE_SCHEMA), counters)
 
-    answers = answer_on_arrival(calls, before).select("call_id", "counter_id", "seq", "applied", "exact_value")
-    stored = StoredTable(spark, output, "answers").append(answers, batch_id)
+    stored = StoredTable(spark, output, "answers").append(answer_on_arrival(calls, before), batch_id)
     after = (
         stored.where("applied")
         .groupBy("counter_id")

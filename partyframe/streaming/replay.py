@@ -24,7 +24,7 @@ def watch_folder(
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = DEFAULT_LOADS) -> DataFrame:
-    """An input table as a stream of about that many batches, for jobs to which arrival order does not matter.
+    """An input table as a stream of at least that many batches, for jobs to which arrival order does not matter.
 
     The table is read in place, unless it has too few files to make up the batches.
     """
@@ -33,7 +33,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = D
         folder = working_folder(spark, "inbox")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder, mode="append")
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return watch_folder(spark, folder, SCHEMAS[name], math.ceil(len(rows.inputFiles()) / batches))
+    return watch_folder(spark, folder, SCHEMAS[name], max(1, len(rows.inputFiles()) // batches))
 
 
 def replay_in_order(

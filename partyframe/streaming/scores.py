@@ -1,20 +1,22 @@
 """Scores as they arrive: preparation, statistics per party, and daily pass rates."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from partyframe.operators.aggregates import group_aggregate
-from partyframe.operators.scores import daily_pass_rates, prepare_scores
+from partyframe.functions.integers import exact_sum
+from partyframe.operators.scores import SCORE_COLUMNS, daily_pass_rates, prepare_scores
+from partyframe.storage.tables import StoredTable
 from partyframe.streaming import sinks
 
+_STATISTICS_SCHEMA = (
+    "party string, num_scores bigint, total decimal(38,0), mean_score double, max_score bigint, min_score bigint"
+)
+
 
 def start_preparation(scores: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append the prepared scores to a table."""
-    return sinks.append_rows(prepare_scores(scores.select("row_id", "party", "name", "score")), output, interval)
+    return sinks.append_rows(prepare_scores(scores.select(*SCORE_COLUMNS)), output, interval)
 
 
 def read_prepared(spark: SparkSession, output: str) -> DataFrame:
@@ -26,17 +28,20 @@ def read_prepared(spark: SparkSession, output: str) -> DataFrame:
 def start_party_statistics(scores: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep each party's count, mean, maximum and minimum current, counting a redelivered ``row_id`` once.
 
-    A row may be redelivered at any later time, so the state store keeps every ``row_id``, spread evenly by its hash.
+    A row may be redelivered at any later time, so every counted row has to be remembered. They are kept in the Parquet
+    table ``counted``, at a few bytes each, rather than in the state store on the executors' disks. A batch reads only
+    the part of that table that its own range of ids can match.
     """
-    rows = scores.select("row_id", "party", "score")
-    first_deliveries = rows.mapInArrow(_drop_nearby_copies, rows.schema).dropDuplicates(["row_id"])
-    return sinks.upsert_changes(group_aggregate(first_deliveries, ["party"]), ["party"], output, interval)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _add_to_statistics(_first_deliveries(batch, output, batch_id), output, batch_id)
+
+    return sinks.for_each_batch(scores.select("row_id", "party", "score"), handle, output, interval)
 
 
 def read_party_statistics(spark: SparkSession, output: str) -> DataFrame:
     """The current table of :func:`start_party_statistics`."""
-    schema = "party string, num_scores bigint, mean_score double, max_score bigint, min_score bigint"
-    return sinks.upserted_rows(spark, output, schema)
+    return StoredTable(spark, output, "statistics").read(or_empty=_STATISTICS_SCHEMA).drop("total")
 
 
 def start_pass_rates(scores: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -50,7 +55,32 @@ def read_pass_rates(spark: SparkSession, output: str) -> DataFrame:
     return sinks.upserted_rows(spark, output, schema)
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication has no map-side phase, so a storm of one row's copies would all reach one task."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["row_id"].to_numpy(), return_index=True)[1])
+def _first_deliveries(batch: DataFrame, output: str, batch_id: int) -> DataFrame:
+    counted = StoredTable(batch.sparkSession, output, "counted")
+    lowest, highest = batch.agg(F.min("row_id"), F.max("row_id")).first()
+    earlier = counted.read(before=batch_id, or_empty=batch.schema).where(F.col("row_id").between(lowest, highest))
+    return counted.append(batch.dropDuplicates(["row_id"]).join(earlier, "row_id", "left_anti"), batch_id)
+
+
+def _add_to_statistics(rows: DataFrame, output: str, batch_id: int) -> None:
+    statistics = StoredTable(rows.sparkSession, output, "statistics")
+    added = rows.groupBy("party").agg(
+        F.count("score").alias("num_scores"),
+        exact_sum(F.col("score")).alias("total"),
+        F.max("score").alias("max_score"),
+        F.min("score").alias("min_score"),
+        F.lit(True).alias("is_changed"),
+    )
+    merged = (
+        added.unionByName(statistics.read(before=batch_id, or_empty=_STATISTICS_SCHEMA), allowMissingColumns=True)
+        .groupBy("party")
+        .agg(
+            F.sum("num_scores").alias("num_scores"),
+            F.sum("total").alias("total"),
+            F.try_divide(F.sum("total").cast("double"), F.sum("num_scores")).alias("mean_score"),
+            F.max("max_score").alias("max_score"),
+            F.min("min_score").alias("min_score"),
+            F.bool_or("is_changed").alias("is_changed"),
+        )
+    )
+    statistics.upsert(merged.where("is_changed").drop("is_changed"), ["party"], batch_id)

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # The history of past queries would otherwise fill the default heap.
         .config("spark.sql.ui.retainedExecutions", "10")
         # A zone with a clock change inside the tables' period, so that no result can lean on UTC.

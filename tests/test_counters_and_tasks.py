@@ -51,7 +51,7 @@ def test_live_answers_are_the_same_when_counters_are_split_over_tasks(spark, awk
     states = load_table(spark, awkward_dir, "counters").selectExpr(
         "counter_id", "CAST(initial_value AS decimal(38, 0)) AS exact_value", "bigint(NULL) AS last_seq"
     )
-    answers = answer_on_arrival(load_table(spark, awkward_dir, "counter_calls"), states, partitions=40).selectExpr(
+    answers = answer_on_arrival(load_table(spark, awkward_dir, "counter_calls"), states, hot_rows=25).selectExpr(
         "call_id", "counter_id", "seq", "applied", "TRY_CAST(exact_value AS bigint) AS counter_value"
     )
     assert_matches_sql(answers, streams_sql.ANSWERS_ON_ARRIVAL, awkward_dir)

@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 
 from partyframe.federated.coordinator import Coordinator
-from partyframe.federated.fitting import minimize
-from partyframe.federated.local import LocalUpdate, numpy_rule
+from partyframe.federated.fitting import local_versus_shared, minimize
+from partyframe.federated.rules import LocalUpdate
 from partyframe.jobs import supervised
 from partyframe.plans import training as queries
 from partyframe.plans.training import LOW_LOG_LOSS, logistic_update
@@ -88,6 +88,16 @@ def test_local_and_shared_errors_are_exact(spark, any_dir):
     assert_same_rows(queries.party_local_versus_shared(spark, any_dir), expected)
 
 
+def test_the_error_of_a_nearly_perfect_fit_is_not_lost_in_rounding(spark):
+    random = np.random.default_rng(0)
+    features = random.normal(size=(200, 2))
+    labels = {"close": features @ [3, 4] + random.normal(0, 1e-9, 200), "loose": random.normal(size=200)}
+    samples = sample_table(spark, {party: np.column_stack([features, y]) for party, y in labels.items()}, labelled=True)
+    errors = {row.party_id: row.local_mse for row in local_versus_shared(samples, 2).collect()}
+    exact = {party: mse(features, y, best_weights(features, y)) for party, y in labels.items()}
+    assert errors == pytest.approx(exact, rel=1e-4, abs=0)
+
+
 def test_the_classifier_reaches_the_least_log_loss(spark, any_dir):
     features, labels = arrays(usable_rows(any_dir, labelled=True))
     best = np.zeros(5)
@@ -109,12 +119,12 @@ def test_the_classifier_copes_with_hard_samples(spark, case):
         labels += random.logistic(size=300)
         features[0], labels[0] = [1e5, 0], 1
     samples = sample_table(spark, {"P": np.column_stack([features, labels])}, labelled=True).coalesce(1)
-    fit = minimize(Coordinator(samples, numpy_rule(logistic_update)), 2, target_loss=LOW_LOG_LOSS)
+    fit = minimize(Coordinator.for_rule(samples, logistic_update, labelled=True), 2, target_loss=LOW_LOG_LOSS)
     bound = LOW_LOG_LOSS if case == "separable" else log_loss(features, labels, truth)
     assert log_loss(features, labels, fit.weights) <= bound
 
 
 def test_minimising_needs_a_loss(spark):
-    rule = numpy_rule(lambda features, labels, weights: LocalUpdate(weights, len(features)))
+    samples = sample_table(spark, {"P": [[1.0]]})
     with pytest.raises(ValueError, match="finite loss"):
-        minimize(Coordinator(sample_table(spark, {"P": [[1.0]]}), rule), 1)
+        minimize(Coordinator.for_rule(samples, lambda data, weights: LocalUpdate(weights, data.num_samples)), 1)

@@ -34,19 +34,19 @@ def test_vector_arithmetic(spark):
         vectors.element_sum(a),
         vectors.norm(a),
         vectors.dot(a, b),
-        vectors.dot(a, b, width=2),
+        vectors.dot_constant(a, [1, -2]),
         vectors.add_scaled(a, b, -0.5),
         vectors.distance(a, b),
-        vectors.cosine(a, vectors.filled(0, 2)),
+        vectors.divide(a, 2),
         vectors.filled(1, 3),
     )
-    assert_same_rows(row, [(7.0, 5.0, -5.0, -5.0, [2.5, 5.0], math.sqrt(40), None, [1.0, 1.0, 1.0])])
+    assert_same_rows(row, [(7.0, 5.0, -5.0, -5.0, [2.5, 5.0], math.sqrt(40), [1.5, 2.0], [1.0, 1.0, 1.0])])
 
 
-@pytest.mark.parametrize("width", [None, 2, 3])
+@pytest.mark.parametrize("width", [0, 1, 3, vectors.UNROLLED_WIDTH + 1])
 def test_vectors_of_different_lengths_are_an_error(spark, width):
     with pytest.raises(PySparkException, match="differ in length"):
-        value_of(spark, vectors.dot(vectors.literal([1, 2]), vectors.literal([1, 2, 3]), width))
+        value_of(spark, vectors.dot_constant(vectors.literal([1, 2]), [1.0] * width))
 
 
 def test_only_present_vectors_of_finite_numbers_are_finite(spark):

@@ -40,7 +40,17 @@ def test_prepared_rows_are_appended_once_across_restarts(spark, awkward_dir, out
     assert_matches_sql(scores.read_prepared(spark, output), scores_sql.PREPARED_SCORES, awkward_dir)
 
 
-def test_party_statistics_resume_from_a_batch_that_was_stored_but_not_acknowledged(spark, awkward_dir, output, monkeypatch):
+def test_party_statistics_resume_between_their_two_commits(spark, awkward_dir, output, stop_at_commit):
+    stream = replay_table(spark, awkward_dir, "party_scores", batches=4)
+    with stop_at_commit("statistics", 1):
+        scores.start_party_statistics(stream, output).awaitTermination()
+    scores.start_party_statistics(stream, output).awaitTermination()
+    assert StoredTable(spark, output, "statistics").versions() == [0, 1, 2, 3]
+    statistics = scores.read_party_statistics(spark, output)
+    assert_matches_sql(statistics, streams_sql.DEDUPLICATED_PARTY_STATISTICS, awkward_dir)
+
+
+def test_pass_rates_resume_from_a_batch_that_was_stored_but_not_acknowledged(spark, awkward_dir, output, monkeypatch):
     stream, upsert = replay_table(spark, awkward_dir, "party_scores", batches=4), StoredTable.upsert
 
     def upsert_then_stop(table, rows, keys, version):
@@ -49,14 +59,8 @@ def test_party_statistics_resume_from_a_batch_that_was_stored_but_not_acknowledg
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(StoredTable, "upsert", upsert_then_stop)
-        scores.start_party_statistics(stream, output).awaitTermination()
-    scores.start_party_statistics(stream, output).awaitTermination()
-    assert StoredTable(spark, output, "rows").versions() == [0, 1, 2, 3]
-    assert_matches_sql(scores.read_party_statistics(spark, output), streams_sql.DEDUPLICATED_PARTY_STATISTICS, awkward_dir)
-
-
-def test_pass_rates_resume(spark, awkward_dir, output, replay_with_stop):
-    replay_with_stop("party_scores", "row_id", lambda stream: scores.start_pass_rates(stream, output), "rows")
+        scores.start_pass_rates(stream, output).awaitTermination()
+    scores.start_pass_rates(stream, output).awaitTermination()
     assert_matches_sql(scores.read_pass_rates(spark, output), streams_sql.DAILY_PASS_RATES, awkward_dir)
 
 

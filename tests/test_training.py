@@ -1,15 +1,17 @@
 import math
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from partyframe.errors import EmptyInputError
-from partyframe.federated import condensed
-from partyframe.federated.coordinator import Coordinator
+from partyframe.federated import blocks
+from partyframe.federated.coordinator import MAX_CONDENSED_WIDTH, Coordinator
 from partyframe.federated.descent import UNTIL_CONVERGED, Schedule, descend
-from partyframe.federated.local import LocalUpdate, Noise, least_squares, local_gradients, numpy_rule
+from partyframe.federated.local import local_gradients
+from partyframe.federated.rules import LocalUpdate, least_squares
 from partyframe.jobs import convergence, training
 from partyframe.plans import training as queries
 from partyframe.sources.tables import table_path
@@ -39,18 +41,18 @@ def test_local_gradients_by_hand(spark):
 
 def test_rounds_by_hand(spark):
     samples, start = sample_table(spark, SMALL_PARTIES), np.array([1.0, 2.0])
-    coordinator = Coordinator(samples, least_squares())
+    coordinator = Coordinator.for_least_squares(samples, 2)
     path = np.array([finished.weights for finished in coordinator.rounds(start)])
     assert path == pytest.approx(np.array([[0.84, 1.74], [0.7044, 1.5144], [0.589584, 1.318584]]))
-    assert Coordinator(samples, least_squares(), weighted=False).ask(start).gradients[0] == pytest.approx([17 / 12, 17 / 6])
+    assert replace(coordinator, weighted=False).ask(start).gradients[0] == pytest.approx([17 / 12, 17 / 6])
     assert coordinator.train(start, Schedule(rounds=0)).tolist() == start.tolist() == [1.0, 2.0]
 
 
 def test_a_rule_without_a_loss_can_train_in_fixed_rounds(spark):
-    def pull_to_mean(features, labels, weights):
-        return LocalUpdate(weights - features.mean(axis=0), len(features))
+    def pull_to_mean(data, weights):
+        return LocalUpdate(weights - data.features.mean(axis=0), data.num_samples)
 
-    coordinator = Coordinator(sample_table(spark, SMALL_PARTIES), numpy_rule(pull_to_mean))
+    coordinator = Coordinator.for_rule(sample_table(spark, SMALL_PARTIES), pull_to_mean)
     assert coordinator.train([9, 9], Schedule(rounds=1, learning_rate=1.0)) == pytest.approx([0.8, 0.8])
 
 
@@ -62,46 +64,50 @@ def test_the_stop_test_skips_round_one_and_drops_the_last_step(start, rounds, ke
     assert (last.round_no, last.weights[0], last.converged) == (rounds, pytest.approx(kept), converged)
 
 
-@pytest.mark.parametrize("width", [3, 20, condensed.MAX_WORTHWHILE_WIDTH + 1])
-def test_condensed_samples_give_the_same_updates_as_raw_ones(spark, width):
+@pytest.mark.parametrize("width", [3, blocks.MAX_SUMMED_WIDTH - 1, blocks.MAX_SUMMED_WIDTH, MAX_CONDENSED_WIDTH + 1])
+def test_blocks_give_the_same_updates_as_the_rows(spark, width):
     random = np.random.default_rng(width)
-    parties = {"hot": random.normal(2, 3, (400, width + 1)), "tiny": random.normal(size=(2, width + 1))}
+    parties = {"hot": random.normal(2, 3, (900, width + 1)), "tiny": random.normal(size=(2, width + 1))}
     parties["flat"] = np.ones((100, width + 1))
-    samples, weights = sample_table(spark, parties, labelled=True).repartition(5), random.normal(size=(2, width))
-    raw = Coordinator(samples, least_squares(labelled=True)).updates(weights).collect()
-    assert_same_rows(Coordinator.for_least_squares(samples, width, labelled=True).updates(weights), raw)
+    samples, candidates = sample_table(spark, parties, labelled=True).repartition(5), random.normal(size=(2, width))
+    expected = []
+    for candidate, weights in enumerate(candidates):
+        for party, rows in parties.items():
+            misses = rows @ [*weights, -1]
+            gradient = (rows[:, :-1] * misses[:, None]).mean(axis=0)
+            expected.append((candidate, party, gradient.tolist(), float(np.mean(misses**2) / 2), len(rows)))
+    assert_same_rows(Coordinator.for_least_squares(samples, width, labelled=True).updates(candidates), expected)
 
 
 def test_merging_in_a_tiny_buffer_gives_each_group_once(spark):
     random = np.random.default_rng(0)
     parties = {f"party-{number}": random.normal(size=(5 + 20 * number, 2)) for number in range(12)}
-    samples = sample_table(spark, parties).orderBy(F.rand(0)).repartition(4)
-    blocks = samples.selectExpr("party_id", "2 AS width", "1L AS num_samples", "features AS cells")
+    packed = blocks.pack(sample_table(spark, parties).repartition(9)).orderBy(F.rand(0)).repartition(4)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        merged = condensed.merge_blocks(blocks, ["party_id"], buffer_bytes=200).collect()
+        merged = blocks.merge_blocks(packed, ["party_id"], buffer_bytes=200).collect()
     assert sorted(block.party_id for block in merged) == sorted(parties)
     for block in merged:
-        factor, matrix = np.reshape(block.cells, (-1, 2)), parties[block.party_id]
+        factor, matrix = np.frombuffer(block.cells).reshape(2, 2), parties[block.party_id]
         assert block.num_samples == len(matrix)
-        assert len(factor) <= condensed.SMALL_GROUP
         assert factor.T @ factor == pytest.approx(matrix.T @ matrix)
 
 
 def test_noise_on_condensed_rows_spreads_gradients_like_noise_on_every_row(spark):
     matrix = np.random.default_rng(0).normal(size=(300, 2)) @ [[1, 1], [0, 2]]
-    samples, noise = sample_table(spark, {"P": matrix}), Noise(std=0.1, seed=5)
-    expected = 0.1**2 * matrix.T @ matrix / len(matrix) ** 2
-    for coordinator in Coordinator(samples, least_squares(noise=noise)), Coordinator.for_least_squares(samples, 2, noise=noise):
+    samples, expected = sample_table(spark, {"P": matrix}), 0.1**2 * matrix.T @ matrix / len(matrix) ** 2
+    every_row = Coordinator.for_rule(samples, least_squares(noise=0.1))
+    for coordinator in (every_row, Coordinator.for_least_squares(samples, 2, noise=0.1)):
         draws = coordinator.ask(np.zeros((2000, 2))).gradients
         assert draws.T @ draws / len(draws) == pytest.approx(expected, rel=0.2)
 
 
-def test_seeded_noise_is_fresh_each_round_and_ignores_partitioning(spark):
-    samples = sample_table(spark, {"P": np.random.default_rng(0).normal(size=(500, 3))})
-    one, many = (Coordinator.for_least_squares(samples.repartition(n), 3, noise=Noise(seed=1)) for n in (1, 6))
-    first = one.ask(np.zeros(3), round_no=1).gradients
-    assert many.ask(np.zeros(3), round_no=1).gradients == pytest.approx(first)
-    assert many.ask(np.zeros(3), round_no=2).gradients != pytest.approx(first)
+@pytest.mark.parametrize("width", [3, blocks.MAX_SUMMED_WIDTH + 1])
+def test_seeded_noise_is_fresh_each_round_and_ignores_partitioning(spark, width):
+    samples = sample_table(spark, {"P": np.random.default_rng(0).normal(size=(500, width))})
+    one, many = (Coordinator.for_least_squares(samples.repartition(n), width, noise=0.1, seed=1) for n in (1, 6))
+    first = one.ask(np.zeros(width), round_no=1).gradients
+    assert many.ask(np.zeros(width), round_no=1).gradients == pytest.approx(first)
+    assert many.ask(np.zeros(width), round_no=2).gradients != pytest.approx(first)
 
 
 def test_noisy_training_stays_near_the_noise_free_result(spark, any_dir):

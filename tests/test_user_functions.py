@@ -82,14 +82,14 @@ def test_models_too_large_to_share_are_joined(spark, awkward_dir):
 def test_a_fold_sees_each_key_in_order(spark, shortcut):
     rows = spark.range(26).selectExpr("nullif(id % 2, 0) AS key", "id", "char(97 + id) AS letter").orderBy(F.rand(1))
     spell = Fold(lambda first: ">", lambda text, row: text + row["letter"], lambda text: {"t": text}, "t string", shortcut)
-    folded = fold_by_key(rows, ["key"], ["id"], spell, partitions=5)
+    folded = fold_by_key(rows, ["key"], ["id"], spell, hot_rows=5)
     assert_same_rows(folded, [(None, ">acegikmoqsuwy"), (1, ">bdfhjlnprtvxz")])
 
 
 def test_floored_balances_are_the_same_when_counters_are_split_over_tasks(spark, awkward_dir):
     calls = counted_calls(load_table(spark, awkward_dir, "counter_calls"))
     calls = calls.join(load_table(spark, awkward_dir, "counters"), "counter_id", "left")
-    folded = fold_by_key(calls, ["counter_id"], ["seq"], FLOORED_BALANCE, partitions=40)
+    folded = fold_by_key(calls, ["counter_id"], ["seq"], FLOORED_BALANCE, hot_rows=20)
     assert_matches_sql(folded, user_functions_sql.FLOORED_BALANCES, awkward_dir)
 
 
