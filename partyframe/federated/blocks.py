@@ -4,10 +4,10 @@ A *block* is one row with a group's keys, ``width``, ``num_samples`` and ``cells
 the samples are labelled, the label is the matrix's last column.
 
 *Packed* blocks hold the samples themselves and suit any rule. *Condensed* blocks suit least squares, and are tiny: in
-place of a party's matrix ``X`` they hold a matrix ``R`` of about ``width`` rows with ``RᵀR = XᵀX``. At any weights, ``R``
-gives the same gradient and squared error as ``X``, so the samples are read once however many rounds and models follow.
-Even noise carries over: with independent normal noise ``e`` on every row, ``Xᵀe`` and ``Rᵀe`` are both normal with
-covariance proportional to ``XᵀX``.
+place of a party's matrix ``X`` they hold a matrix ``R`` of at most ``width`` rows with ``RᵀR = XᵀX``. At any weights,
+``R`` gives the same gradient and squared error as ``X``, so the samples are read once however many rounds and models
+follow. Even noise carries over: with independent normal noise ``e`` on every row, ``Xᵀe`` and ``Rᵀe`` have the same
+normal distribution.
 
 Both forms are built within the tasks that read the samples, so a party's size does not matter.
 """
@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from partyframe.arrow import BUFFER_BYTES, as_struct, buffered, group_rows, to_vectors
 from partyframe.operators.joins import join_lookup
+from partyframe.session import parallelism
 from partyframe.storage.workspace import materialize
 
 Batches = Iterable[pa.RecordBatch]
@@ -122,7 +123,9 @@ def _condense_by_qr(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _finish_merge(blocks: DataFrame, keys: Sequence[str], merge: Callable[[Batches], Batches]) -> DataFrame:
-    return blocks.repartition(*keys, "width").sortWithinPartitions(*keys, "width").mapInArrow(merge, blocks.schema)
+    # Blocks are few bytes but much work, so their number of tasks is not left to adaptive execution.
+    gathered = blocks.repartition(parallelism(blocks.sparkSession), *keys) if keys else blocks.repartition("width")
+    return gathered.sortWithinPartitions(*keys, "width").mapInArrow(merge, blocks.schema)
 
 
 def _map_packed(rows: DataFrame, keys: Sequence[str], then: Callable[[Batches], Batches]) -> DataFrame:

@@ -85,7 +85,7 @@ class Coordinator:
         store: Store = materialize,
         **settings: Any,
     ) -> Self:
-        """A coordinator for the built-in rule. Unless the model is very wide, a round reads one small block per party."""
+        """A coordinator for the built-in rule. Unless the model is very wide, a round reads one block per party."""
         if width > MAX_CONDENSED_WIDTH:
             return cls.for_rule(samples, least_squares(noise), labelled, store, **settings)
         blocks = store(condense(samples, [width], labelled=labelled).withColumn("stream", F.xxhash64("party_id")))
@@ -168,7 +168,7 @@ def _answer_blocks(
             for candidate, weights in enumerate(candidates):
                 update = LocalUpdate(*rule(LocalData(features, labels, block["num_samples"], random), weights))
                 if len(update.gradient) != len(weights):
-                    raise ValueError(f"the rule gave {len(update.gradient)} gradient elements for {len(weights)} weights")
+                    raise ValueError(f"the rule's gradient has {len(update.gradient)} elements, not {len(weights)}")
                 if update.num_samples > 0:
                     yield {"candidate": candidate, "party_id": block["party_id"], **update._asdict()}
 

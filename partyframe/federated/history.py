@@ -57,7 +57,10 @@ def advance(models: DataFrame, rounds: DataFrame) -> DataFrame:
         .groupBy("run_id", "pos")
         .agg(F.max_by("weight", "round_no").alias("weight"), F.max("round_no").alias("round_no"))
         .groupBy("run_id")
-        .agg(vectors.assemble(F.col("pos"), F.col("weight")).alias("weights"), F.max("round_no").alias("rounds_applied"))
+        .agg(
+            vectors.assemble(F.col("pos"), F.col("weight")).alias("weights"),
+            F.max("round_no").alias("rounds_applied"),
+        )
     )
 
 

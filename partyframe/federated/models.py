@@ -27,7 +27,7 @@ _HISTORY_TYPE = "array<struct<round_no: int, weights: array<double>, change: dou
 
 
 def with_defaults(specs: DataFrame) -> DataFrame:
-    """Fill in the settings of model specifications or training runs: ``weights`` are the initial ones or ``dim`` zeros."""
+    """Fill in the settings of model specifications or runs. ``weights`` are the initial ones or ``dim`` zeros."""
     return specs.withColumns(
         {
             "weights": F.coalesce("initial_weights", vectors.filled(0.0, F.coalesce("dim", F.lit(MODEL_WIDTH)))),
@@ -54,7 +54,7 @@ def serving_model(specs: DataFrame, width: int) -> Row | None:
 
 
 def predict_by_width(samples: DataFrame, serving: DataFrame) -> DataFrame:
-    """Add ``model_id`` and ``prediction`` from :func:`serving_models`; null for unusable features or without a model."""
+    """Add ``model_id`` and ``prediction`` from :func:`serving_models`; null unless a model fits the features."""
     features = F.col("features")
     sized = samples.withColumn("width", F.when(vectors.all_finite(features), F.array_size(features)))
     return join_lookup(sized, serving, ["width"], "left").select(
@@ -63,7 +63,7 @@ def predict_by_width(samples: DataFrame, serving: DataFrame) -> DataFrame:
 
 
 def gradients_at_start(models: DataFrame, samples: DataFrame) -> DataFrame:
-    """For each of the :func:`starting_models` and each party with samples of its width: ``gradient``, ``num_samples``."""
+    """``gradient`` and ``num_samples`` for each of the :func:`starting_models` and each party of its width."""
 
     @F.arrow_udf("array<double>")
     def gradient(weights: pa.Array, cells: pa.Array, sizes: pa.Array) -> pa.Array:

@@ -64,7 +64,9 @@ def feature_quantiles(
     return sketches.select("*", by_percentile).select("party_id", "pos", "pct", "num_samples", "estimate")
 
 
-def _per_feature(samples: DataFrame, keys: Sequence[str], width: int, aggregate: Callable[[Column], Column]) -> DataFrame:
+def _per_feature(
+    samples: DataFrame, keys: Sequence[str], width: int, aggregate: Callable[[Column], Column]
+) -> DataFrame:
     """Aggregate all features side by side and explode the results, which is cheaper than exploding the samples."""
     summaries = F.array(*(aggregate(F.get("features", pos)) for pos in range(width)))
     return (

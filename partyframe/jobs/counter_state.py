@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from partyframe.functions.integers import exact_sum, narrow
 from partyframe.operators.counters import ARRIVAL, CALL, COUNTER, call_amount, counted_calls, resume_counters
+from partyframe.operators.joins import join_history
 from partyframe.sources.tables import read_checked
 from partyframe.storage.tables import StoredTable
 
@@ -61,5 +62,5 @@ def _unseen(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
     """The arrivals that the ledger lacks. One that should have beaten a call in it is an error, not a retry."""
     arrival, counted = F.struct(*ARRIVAL), F.col("counted")
     out_of_order = F.raise_error("a load holds an earlier copy of a counted call; apply loads in order of received_at")
-    matched = arrivals.join(ledger.select(*CALL, arrival.alias("counted")), CALL, "left")
+    matched = join_history(arrivals, ledger.select(*CALL, arrival.alias("counted")), CALL, "left")
     return matched.where(F.when(arrival < counted, out_of_order).otherwise(counted.isNull())).drop("counted")

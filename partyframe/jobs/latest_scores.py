@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partyframe.operators.joins import join_history
 from partyframe.operators.ordering import first_per_key
 from partyframe.sources.tables import read_checked
 from partyframe.storage.tables import StoredTable
@@ -32,7 +33,7 @@ def apply_load(scores: DataFrame, output: str, load_no: int | None = None) -> No
     recency = F.struct("scored_at", "row_id")
     newest = first_per_key(scores.where(is_keyed), _KEY, [F.desc_nulls_last("scored_at"), F.desc("row_id")])
     stored = latest.read(or_empty=scores.schema).select(*_KEY, recency.alias("stored"))
-    winners = newest.join(stored, _KEY, "left").where(F.col("stored").isNull() | (recency > F.col("stored")))
+    winners = join_history(newest, stored, _KEY, "left").where(F.isnull("stored") | (recency > F.col("stored")))
     latest.upsert(winners.drop("stored"), _KEY, load_no)
 
 

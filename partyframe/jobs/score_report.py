@@ -31,6 +31,7 @@ def run(
     per_party = StoredTable(spark, output, "per_party").replace(statistics)
     StoredTable(spark, output, "parties").replace(per_party.select("party"))
     StoredTable(spark, output, "top_rows").replace(top_k(rows.dropna(subset="score"), best_first(), top))
-    totals = mark_drawn(rows, fraction, seed).agg(F.count("*").alias("num_rows"), F.count_if("drawn").alias("num_sampled"))
+    marked = mark_drawn(rows, fraction, seed)
+    totals = marked.agg(F.count("*").alias("num_rows"), F.count_if("drawn").alias("num_sampled"))
     StoredTable(spark, output, "totals").replace(totals)
     return per_party

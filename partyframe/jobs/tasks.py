@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partyframe.operators.joins import join_history
 from partyframe.operators.tasks import arithmetic_results, array_results, array_totals
 from partyframe.sources.tables import read_checked
 from partyframe.storage.tables import StoredTable
@@ -19,7 +20,7 @@ def run_arithmetic(spark: SparkSession, tasks: str, output: str) -> DataFrame:
     """
     answers = arithmetic_results(read_checked(spark, tasks, "task_calls", ["task_id", "func", "a", "b"]))
     results = StoredTable(spark, output, "results")
-    results.append(answers.join(results.read(or_empty=answers.schema), "task_id", "left_anti"))
+    results.append(join_history(answers, results.read(or_empty=answers.schema), ["task_id"], "left_anti"))
     return results.read()
 
 

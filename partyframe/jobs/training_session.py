@@ -17,6 +17,7 @@ from partyframe.sources.tables import read_checked
 from partyframe.storage.tables import StoredTable
 
 ANALYSIS = Schedule(rounds=2)
+_REPORT_COLUMNS = ["stage", "round_no", "party_id", "metric", "value"]
 
 
 def run(
@@ -52,14 +53,13 @@ def run(
         "convergence": _round_table(spark, converging),
     }
     report = concat_tagged({stage: _as_metrics(table) for stage, table in stages.items()}, "stage")
-    return StoredTable(spark, output, "report").replace(report.select("stage", "round_no", "party_id", "metric", "value"))
+    return StoredTable(spark, output, "report").replace(report.select(*_REPORT_COLUMNS))
 
 
 def _round_table(spark: SparkSession, rounds: Sequence[Round]) -> DataFrame:
     names = ("round_no", "weight_norm", "change", "converged")
-    return from_items(spark, [{name: getattr(finished, name) for name in names} for finished in rounds]).withColumn(
-        "round_no", F.col("round_no").cast("int")
-    )
+    records = [{name: getattr(finished, name) for name in names} for finished in rounds]
+    return from_items(spark, records).withColumn("round_no", F.col("round_no").cast("int"))
 
 
 def _as_metrics(table: DataFrame) -> DataFrame:

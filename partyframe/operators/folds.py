@@ -19,6 +19,7 @@ from partyframe.operators.ordering import Order
 from partyframe.operators.running import RANGE, with_ranges
 from partyframe.operators.skew import HOT_ROWS, hot_keys, separate
 from partyframe.session import parallelism
+from partyframe.storage.workspace import materialize
 
 Row = Mapping[str, Any]
 State = Any
@@ -76,7 +77,10 @@ def fold_by_key(
     def one_task_per_key(ordinary: DataFrame) -> DataFrame:
         return _map_runs(ordinary.repartition(*keys), keys, order, fold_whole, fold.schema)
 
-    hot = hot_keys(rows, keys, hot_rows) if fold.shortcut else None
+    if fold.shortcut is None:
+        return one_task_per_key(rows)
+    rows = materialize(rows, "fold-input")
+    hot = hot_keys(rows, keys, hot_rows)
     if hot is None:
         return one_task_per_key(rows)
     ordinary, crowded = separate(rows, hot)

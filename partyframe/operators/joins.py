@@ -24,6 +24,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def join_history(rows: DataFrame, history: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a load to what earlier loads have stored, on keys that are unique on both sides.
+
+    A history only grows, and its ids compress so well that Spark would take it for small. It is never broadcast.
+    """
+    return rows.join(history.hint("merge"), list(keys), how)
+
+
 def concat_tagged(inputs: Mapping[str, DataFrame], tag: str = "party") -> DataFrame:
     """Stack tables by column name, keeping repeats, with each input's name in the column ``tag``.
 

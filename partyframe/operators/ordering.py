@@ -29,9 +29,8 @@ def top_k_per_key(rows: DataFrame, keys: Sequence[str], order: Order, k: int, pl
     For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000) Spark applies the limit before the shuffle
     as well, so a hot key sends at most ``k`` rows from each input partition.
     """
-    return rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(
-        F.col(place) <= k
-    )
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(place) <= k)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

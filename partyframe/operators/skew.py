@@ -13,7 +13,9 @@ HOT_ROWS = 50_000
 MAX_BROADCAST_KEYS = 100_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], limit: int = HOT_ROWS, size: Column | None = None) -> DataFrame | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], limit: int = HOT_ROWS, size: Column | None = None
+) -> DataFrame | None:
     """The keys with more than ``limit`` rows, or whose rows' ``size`` adds up to more; ``None`` if there are none.
 
     Runs one aggregation. If the keys are few they are fetched and broadcast; otherwise they stay a distributed table.
@@ -34,7 +36,7 @@ def separate(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
 def join_salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, limit: int = HOT_ROWS
 ) -> DataFrame:
-    """An inner ``join_lookup`` for costly work per row, where a key is hot long before adaptive execution would split it.
+    """An inner ``join_lookup`` for rows so costly that a key is hot long before adaptive execution would split it.
 
     The rows of each hot key are dealt out to all cores by the column ``spread_by``, and its lookup row goes to each.
     """

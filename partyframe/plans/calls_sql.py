@@ -5,7 +5,7 @@ SELECT DISTINCT task_id, func, TRY_CAST(exact AS BIGINT) AS result,
        CASE WHEN exact IS NULL THEN 'missing_argument' WHEN result IS NULL THEN 'overflow' ELSE 'ok' END AS status
 FROM (
     SELECT *, CASE func WHEN 'add' THEN a::HUGEINT + b WHEN 'square' THEN a::HUGEINT * a
-                        ELSE a::HUGEINT * a * CASE WHEN abs(a::HUGEINT) < 1::HUGEINT << 32 THEN 2 ELSE 1 END END AS exact
+                        ELSE 2 * CASE WHEN a IS NOT NULL THEN least(a::HUGEINT * a, 1::HUGEINT << 64) END END AS exact
     FROM task_calls WHERE func IN ('add', 'square', 'double_square')
 )
 """

@@ -57,7 +57,8 @@ def range_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_party_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """A synthetic stand-in for each registered party's samples, as large as what it delivered."""
-    parties = with_delivered_counts(load_table(spark, data_dir, "parties"), load_table(spark, data_dir, "party_samples"))
+    registry = load_table(spark, data_dir, "parties")
+    parties = with_delivered_counts(registry, load_table(spark, data_dir, "party_samples"))
     return generated.generate_samples(parties.withColumn("num_samples", F.col("delivered_samples")), SEED)
 
 

@@ -83,7 +83,8 @@ def read_paths_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_binary_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time, size and digest of every delivered file."""
-    return describe_files(load_table(spark, data_dir, "party_files")).select("path", "modified_at", "num_bytes", "sha256")
+    described = describe_files(load_table(spark, data_dir, "party_files"))
+    return described.select("path", "modified_at", "num_bytes", "sha256")
 
 
 def infer_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:

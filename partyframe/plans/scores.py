@@ -44,10 +44,9 @@ def prepared_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_prepared_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's prepared scores beside those of all parties; both summaries read one stored copy."""
     stored = materialize(prepare_scores(load_scores(spark, data_dir)), "prepared")
-    overall = group_aggregate(stored, [], statistics=("rows", "mean")).first()
-    return group_aggregate(stored, ["party"], statistics=("rows", "mean")).withColumns(
-        {"overall_rows": F.lit(overall.num_rows).cast("bigint"), "overall_mean": F.lit(overall.mean_score).cast("double")}
-    )
+    overall = group_aggregate(stored, [], statistics=("rows", "mean")).toDF("overall_rows", "overall_mean")
+    per_party = group_aggregate(stored, ["party"], statistics=("rows", "mean"))
+    return per_party.withColumn("all", overall.select(F.struct("*")).scalar()).select(*per_party.columns, "all.*")
 
 
 def catalog_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,10 +123,12 @@ ROUND_AUDIT = f"""
 {ROSTER_STEPS},
 planned AS (SELECT run_id, roster, unnest(range(1, num_rounds + 1))::INT AS round_no FROM runs),
 reports AS (
-    SELECT run_id, round_no, list(party_id) AS reported, max(received_at) AS latest FROM counted GROUP BY run_id, round_no
+    SELECT run_id, round_no, list(party_id) AS reported, max(received_at) AS latest
+    FROM counted GROUP BY run_id, round_no
 )
 SELECT run_id, round_no, len(roster) AS expected_parties, coalesce(len(reported), 0) AS reported_parties,
-       list_sort(list_filter(roster, lambda party: NOT list_contains(coalesce(reported, []), party))) AS missing_parties,
+       list_sort(list_filter(roster, lambda party: NOT list_contains(coalesce(reported, []), party)))
+           AS missing_parties,
        CASE WHEN len(reported) = len(roster) THEN latest END AS completed_at
 FROM planned LEFT JOIN reports USING (run_id, round_no)
 """

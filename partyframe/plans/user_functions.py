@@ -108,12 +108,14 @@ def score_with_shared_models(samples: DataFrame, specs: DataFrame, max_weights:
     if (serving.agg(F.sum("width")).first()[0] or 0) > max_weights:
         return predict_by_width(samples, serving).drop("features")
     models = {row.width: (row.model_id, np.array(row.weights)) for row in serving.collect()}
-    return map_with_shared(samples, score_samples, models, "sample_id bigint, model_id bigint, prediction double", "arrow")
+    schema = "sample_id bigint, model_id bigint, prediction double"
+    return map_with_shared(samples, score_samples, models, schema, "arrow")
 
 
 def user_map_shared_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's prediction by the stored model of its width."""
-    return score_with_shared_models(load_table(spark, data_dir, "party_samples"), load_table(spark, data_dir, "model_specs"))
+    samples, specs = load_table(spark, data_dir, "party_samples"), load_table(spark, data_dir, "model_specs")
+    return score_with_shared_models(samples, specs)
 
 
 def doubled_ids(count: int, start: int = 0, stop: int | None = None) -> Iterator[dict[str, int]]:

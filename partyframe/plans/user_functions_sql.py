@@ -34,7 +34,8 @@ SELECT party, row_number() OVER (PARTITION BY party) - 1 AS id, 2 * id AS double
 # A balance is floored whenever the unfloored running sum reaches a new low below zero, and ends that much higher.
 FLOORED_BALANCES = f"""
 WITH sums AS (
-    SELECT *, CASE WHEN method = 'increment' THEN start + sum(amount) OVER (PARTITION BY counter_id ORDER BY seq) END AS level
+    SELECT *, CASE WHEN method = 'increment'
+                   THEN start + sum(amount) OVER (PARTITION BY counter_id ORDER BY seq) END AS level
     FROM ({COUNTED_CALLS})
 ),
 lows AS (

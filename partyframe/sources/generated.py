@@ -71,8 +71,8 @@ def from_generator(
 def generate_samples(parties: DataFrame, seed: int = 0) -> DataFrame:
     """A standard normal matrix for each party: ``num_samples`` rows (null: 1000) of ``dim`` features (null: 10).
 
-    The matrix is drawn in slices, each from a generator seeded by ``seed``, the party's id and the slice's place. Reruns
-    and retried tasks therefore agree, and a large party is drawn by many tasks.
+    The matrix is drawn in slices, each from a generator seeded by ``seed``, the party's id and the slice's place.
+    Reruns and retried tasks therefore agree, and a large party is drawn by many tasks.
     """
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +91,8 @@ def generate_samples(parties: DataFrame, seed: int = 0) -> DataFrame:
         F.coalesce("dim", F.lit(DEFAULT_PARTY_WIDTH)).alias("dim"),
     ).where(F.col("dim") > 0)
     # Numbers cross from Python in long runs, which is much cheaper than row by row, and are cut into rows in the JVM.
-    runs = _slices(shapes, "num_samples").mapInArrow(draw, "party_id string, first long, dim long, values array<double>")
+    run_schema = "party_id string, first bigint, dim bigint, values array<double>"
+    runs = _slices(shapes, "num_samples").mapInArrow(draw, run_schema)
     dim, row = F.col("dim").cast("int"), F.col("row")
     return runs.withColumn("row", F.explode(F.sequence(F.lit(0), (F.size("values") / dim).cast("int") - 1))).select(
         "party_id",

@@ -95,8 +95,8 @@ def _restore(method: int, residuals: list[int], above: list[int]) -> list[int]:
         if method == _AVERAGE:
             predicted = (left + up) >> 1
         else:
-            off_left, off_up, off_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-            predicted = left if off_left <= off_up and off_left <= off_corner else up if off_up <= off_corner else corner
+            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+            predicted = left if to_left <= to_up and to_left <= to_corner else up if to_up <= to_corner else corner
         left, corner = (residual + predicted) & 0xFF, up
         samples.append(left)
     return samples

@@ -26,7 +26,7 @@ def parse_tar_shards(files: DataFrame) -> DataFrame:
 
 
 def describe_samples(samples: DataFrame) -> DataFrame:
-    """Replace ``members`` by their sorted ``extensions``, total ``num_bytes`` and the ``sha256`` of all in that order."""
+    """Replace ``members`` by their sorted ``extensions``, and the ``num_bytes`` and ``sha256`` of all in turn."""
     members = F.sort_array(F.map_entries("members"))
     content = F.aggregate(members, F.lit(b""), lambda joined, member: F.concat(joined, member["value"]))
     return samples.withColumns(

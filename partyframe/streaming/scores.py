@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partyframe.functions.integers import exact_sum
+from partyframe.operators.joins import join_history
 from partyframe.operators.scores import SCORE_COLUMNS, daily_pass_rates, prepare_scores
 from partyframe.storage.tables import StoredTable
 from partyframe.streaming import sinks
@@ -59,7 +60,7 @@ def _first_deliveries(batch: DataFrame, output: str, batch_id: int) -> DataFrame
     counted = StoredTable(batch.sparkSession, output, "counted")
     lowest, highest = batch.agg(F.min("row_id"), F.max("row_id")).first()
     earlier = counted.read(before=batch_id, or_empty=batch.schema).where(F.col("row_id").between(lowest, highest))
-    return counted.append(batch.dropDuplicates(["row_id"]).join(earlier, "row_id", "left_anti"), batch_id)
+    return counted.append(join_history(batch.dropDuplicates(["row_id"]), earlier, ["row_id"], "left_anti"), batch_id)
 
 
 def _add_to_statistics(rows: DataFrame, output: str, batch_id: int) -> None:

@@ -21,7 +21,8 @@ _STATE_STORE_SETTINGS = {
 
 def append_rows(stream: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append a stateless stream to a Parquet table."""
-    return _start(stream.writeStream.format("parquet").option("path", filesystem.join(output, "rows")), output, interval)
+    writer = stream.writeStream.format("parquet").option("path", filesystem.join(output, "rows"))
+    return _start(writer, output, interval)
 
 
 def appended_rows(spark: SparkSession, output: str, schema: StructType | str) -> DataFrame:

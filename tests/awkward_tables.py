@@ -6,7 +6,7 @@ range, and one key holds a third of each large table.
 
 import math
 import random
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +52,7 @@ class _Maker(random.Random):
 
     def time(self):
         # Half past two on 9 March does not exist in the session's time zone.
-        return datetime(2025, 3, 9, 2, 30) + timedelta(days=self.choice([0, 0, 1, 7, 14, 15, 20]), hours=self.randrange(2))
+        return datetime(2025, 3, self.choice([9, 9, 10, 16, 23, 24, 29]), 2 + self.randrange(2), 30)
 
     def vector(self, width, share=0.85):
         values = [self.gauss(0, 1) for _ in range(width)]
@@ -181,7 +181,7 @@ class _Maker(random.Random):
             for no, width in enumerate([5, 5, 5, 4, 5])
         )
         whole = {
-            "scores/a/first day.csv": b'\xef\xbb\xbfparty,name,score\r\na,"x,\r\n""y""",85\n\n,,\na,b\na,b,+1\na, b ,-0',
+            "scores/a/day 1.csv": b'\xef\xbb\xbfparty,name,score\r\na,"x,\r\n""y""",85\n\n,,\na,b\na,b,+1\na, b ,-0',
             "scores/a/resent/1.csv": b"party,name,score\na,b,9223372036854775808\na,b,-9223372036854775808\n",
             "scores/a/1.jsonl": b'{"name": "", "score": 90, "w": 1}\r\n \n[1]\n{"score": 64.0, "w": 0.5}\n{} x\n{}',
             "scores/a/1.parquet": parquet_file(score=pa.array([80, None, 79], pa.int32()), party=["z", "", None]),

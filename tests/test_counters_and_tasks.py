@@ -41,7 +41,7 @@ def test_each_call_returns_the_value_after_it(spark, start, deltas, values):
 
 @pytest.mark.parametrize("aggregate", [F.sum, F.max])
 def test_a_blockwise_running_aggregate_equals_a_plain_window(spark, aggregate):
-    rows = spark.range(-1500, 1500).selectExpr("id % 2 AS key", "id * id * id * id * id AS at", "xxhash64(id) % 99 AS v")
+    rows = spark.range(-1500, 1500).selectExpr("id % 2 AS key", "id * id * id * id * id AS at", "hash(id) % 99 AS v")
     earlier = Window.partitionBy("key").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumn("before", aggregate("v").over(earlier)).collect()
     assert_same_rows(running(rows, aggregate, "v", ["key"], ["at"], position_blocks("at")), expected)
@@ -88,7 +88,8 @@ def test_a_load_out_of_order_is_an_error_rather_than_a_wrong_value(spark, output
 def test_a_rerun_adds_only_new_tasks(spark, tmp_path, output):
     first = [(1, "add", 10, 20), (1, "add", 10, 20), (2, "square", INT64_MAX), (3, "add", 1, None)]
     tasks.run_arithmetic(spark, write_table(tmp_path, "task_calls", first), output)
-    results = tasks.run_arithmetic(spark, write_table(tmp_path, "task_calls", [*first, (4, "double_square", -3)]), output)
+    second = [*first, (4, "double_square", -3)]
+    results = tasks.run_arithmetic(spark, write_table(tmp_path, "task_calls", second), output)
     assert_same_rows(
         results.drop("func"), [(1, 30, "ok"), (2, None, "overflow"), (3, None, "missing_argument"), (4, 18, "ok")]
     )

@@ -47,7 +47,8 @@ def delivered(data_dir, suffix):
 def csv_records(content):
     records = [record for record in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")) if record]
     for record in records[1:]:
-        if len(record) == 3 and re.fullmatch("(-?[0-9]+)?", record[2]) and INT64_MIN <= int(record[2] or 0) <= INT64_MAX:
+        is_well_formed = len(record) == 3 and re.fullmatch("(-?[0-9]+)?", record[2])
+        if is_well_formed and INT64_MIN <= int(record[2] or 0) <= INT64_MAX:
             yield record[0] or None, record[1] or None, int(record[2]) if record[2] else None, True
         else:
             yield INVALID
@@ -162,7 +163,8 @@ def test_bad_csv_records_say_why_and_spoil_no_others(spark):
 def test_json_lines_must_be_exactly_one_well_typed_object(spark):
     good = ['{"score": -0, "Name": 5}', ' {"name": "\\u00e9\\n", "x": {"score": "a"}}\r', f'{{"score": {INT64_MIN}}}']
     bad = ['{"score": 1}{}', '{"score": 1},2', '{"score": 1}]', '{"score": 1e2}', '{"score": "77"}', '{"score": true}']
-    bad += [f'{{"score": {INT64_MAX + 1}}}', '{"name": 5}', '{"name": []}', '{"x": NaN}', "{'x': 1}", "null", "[{}]", "{"]
+    bad += [f'{{"score": {INT64_MAX + 1}}}', '{"name": 5}', '{"name": []}', '{"x": NaN}', "{'x': 1}"]
+    bad += ["null", "[{}]", "{"]
     parsed = parse_json(spark.createDataFrame(zip([*good, *bad, "", " \t"]), "line string"), RECORD_SCHEMA)
     assert_same_rows(intact(parsed), [(None, None, 0), (None, "\xe9\n", None), (None, None, INT64_MIN)])
     assert_same_rows(parsed.where("error IS NOT NULL").drop("error"), [(None, None, None, line) for line in bad])
@@ -170,7 +172,8 @@ def test_json_lines_must_be_exactly_one_well_typed_object(spark):
 
 def test_other_declared_types(spark):
     schema = "ratio double, ok boolean, small tinyint"
-    lines = spark.createDataFrame(zip(['{"ratio": 1, "ok": true, "small": 7}', '{"small": 300}', '{"ok": 1}']), ["line"])
+    objects = ['{"ratio": 1, "ok": true, "small": 7}', '{"small": 300}', '{"ok": 1}']
+    lines = spark.createDataFrame(zip(objects), ["line"])
     assert_same_rows(intact(parse_json(lines, schema)), [(1.0, True, 7)])
     text = files_of(spark, {"f": b"h\n0.5,true,7\n0.5,true,300\nx,true,1"})
     assert_same_rows(intact(parse_csv(text, schema)), [("f", 0.5, True, 7)])
@@ -268,15 +271,18 @@ def test_gradients_from_shards(spark, tmp_path):
     matrix = np.random.default_rng(0).normal(size=(9, 5)).astype(np.float32).astype(float)
     records = [framed(example(party_id=[b"p"], features=row)) for row in matrix.tolist()]
     unusable = [example(features=[1.0] * 5), example(party_id=[b"p"], features=[1.0, 2.0, 3.0, 4.0, math.inf])]
-    shards = {"1.tfrecord": b"".join(records[:4]) + b"cut", "2.tfrecord": b"".join([*map(framed, unusable), *records[4:]])}
+    shards = {
+        "1.tfrecord": b"".join(records[:4]) + b"cut",
+        "2.tfrecord": b"".join([*map(framed, unusable), *records[4:]]),
+    }
     gradient = matrix.T @ (matrix @ np.arange(1, 6)) / 9
     expected = [("p", pos, value, 9) for pos, value in enumerate(gradient.tolist())]
     assert_same_rows(queries.record_shard_gradients(spark, as_table(tmp_path, shards)), expected)
 
 
 def test_tar_members_are_gathered_by_key_up_to_the_first_damage(spark):
-    whole = tar_file([("v1.2/a.txt", b"old"), ("b.x.y", b""), ("v1.2/a.txt", b"new"), ("v1.2/plain", b"?"), ("d.d", None)])
-    second_header, last_data = 1024, 2048
+    members = [("v1.2/a.txt", b"old"), ("b.x.y", b""), ("v1.2/a.txt", b"new"), ("v1.2/plain", b"?"), ("d.d", None)]
+    whole, second_header, last_data = tar_file(members), 1024, 2048
     contents = {
         "whole": whole,
         "cut": whole[: last_data + 2],

@@ -39,7 +39,9 @@ def test_regression_reaches_the_least_squared_error(spark, any_dir):
     assert_same_rows(queries.federated_regression_fit(spark, any_dir), expected, rel=1e-6)
 
 
-@pytest.mark.parametrize("case", ["wild scales", "redundant", "nearly redundant", "exact and huge", "two rows", "zeros"])
+@pytest.mark.parametrize(
+    "case", ["wild scales", "redundant", "nearly redundant", "exact and huge", "two rows", "zeros"]
+)
 def test_regression_copes_with_hard_features(spark, case):
     random = np.random.default_rng(0)
     base = random.normal(size=(200, 3))
@@ -69,8 +71,8 @@ def test_held_out_predictions_come_from_the_earlier_samples_alone(spark, any_dir
 
 
 def test_without_training_rows_predictions_are_zero_and_errors_are_reported(spark, tmp_path, output):
-    later = datetime(2025, 3, 25)
-    samples = write_table(tmp_path, "party_samples", [(1, "a", [1.0] * 5, 3.0, later), (2, "a", [1.0] * 5, None, later)])
+    rows = [(number, "a", [1.0] * 5, label, datetime(2025, 3, 25)) for number, label in enumerate([3.0, None])]
+    samples = write_table(tmp_path, "party_samples", rows)
     assert_same_rows(supervised.run_holdout(spark, samples, output, "2025-03-24").select("prediction"), [(0.0,)] * 2)
     assert_same_rows(StoredTable(spark, output, "errors").read(), [("a", 2, 1, 9.0)])
 

@@ -43,7 +43,9 @@ def test_a_folder_gives_the_same_files_as_the_table_including_empty_ones(spark,
     assert_same_rows(list_folder(spark, landing), table.select("path").collect())
 
 
-@pytest.mark.parametrize("selectors", [queries.SELECTORS, ["logs/a/", "logs/", "images/a/1.png", "absent/"], ["absent/*"]])
+@pytest.mark.parametrize(
+    "selectors", [queries.SELECTORS, ["logs/a/", "logs/", "images/a/1.png", "absent/"], ["absent/*"]]
+)
 def test_selectors_choose_the_same_files_in_a_folder(spark, landing, table, selectors):
     assert_same_rows(read_folder(spark, landing, selectors), select_files(table, selectors).collect())
 

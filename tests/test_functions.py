@@ -75,7 +75,8 @@ def test_keyed_draws_are_independent_standard_normals(spark):
 
 def test_keyed_draws_depend_on_the_seed_and_not_on_partitioning(spark):
     def draws(seed, partitions):
-        return dict(spark.range(50).repartition(partitions).select("id", randomness.uniform(seed, F.col("id"))).collect())
+        rows = spark.range(50).repartition(partitions)
+        return dict(rows.select("id", randomness.uniform(seed, rows.id)).collect())
 
     assert draws(1, 1) == draws(1, 7) != draws(2, 7)
 
@@ -90,7 +91,6 @@ def test_a_nested_record_lists_all_its_leaves(spark):
     attrs = [("k", "old"), None, (None, "lost"), ("j", None), ("k", "new")]
     rows = spark.createDataFrame([(([1, None], attrs, 42),), (None,)], schema)
     rows = rows.select(rows.r.withField("attrs", entries_to_map(rows.r.attrs)).alias("r"))
-    assert_same_rows(
-        rows.select(F.inline(leaves(rows.r, rows.schema["r"].dataType))),
-        [("numbers", "0", "1"), ("numbers", "1", None), ("attrs", "k", "new"), ("attrs", "j", None), ("scalar", "", "42")],
-    )
+    expected = [("numbers", "0", "1"), ("numbers", "1", None), ("attrs", "k", "new"), ("attrs", "j", None)]
+    found = rows.select(F.inline(leaves(rows.r, rows.schema["r"].dataType)))
+    assert_same_rows(found, [*expected, ("scalar", "", "42")])

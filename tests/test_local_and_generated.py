@@ -57,7 +57,8 @@ def test_any_generator_runs_once_per_call(spark):
 
 
 def test_a_long_generator_is_cut_into_slices_for_many_tasks(spark):
-    rows = from_generator(from_items(spark, [{"n": 45_001}]), doubled_ids, ["n"], "id bigint, doubled bigint", length="n")
+    calls = from_items(spark, [{"n": 45_001}])
+    rows = from_generator(calls, doubled_ids, ["n"], "id bigint, doubled bigint", length="n")
     tagged = rows.withColumn("task", F.spark_partition_id()).toArrow()
     assert sorted(tagged["doubled"].to_pylist()) == list(range(0, 90_002, 2))
     assert max(Counter(tagged["task"].to_pylist()).values()) <= 20_000

@@ -122,7 +122,8 @@ def test_distinct_name_estimates(spark, any_dir):
 
 def test_repeats_and_partitioning_do_not_change_a_distinct_estimate(spark):
     def estimates(copies, partitions):
-        rows = spark.range(0, 30_000 * copies, 1, partitions).selectExpr("id % 2 AS party", "string(id % 30000) AS name")
+        numbers = spark.range(0, 30_000 * copies, 1, partitions)
+        rows = numbers.selectExpr("id % 2 AS party", "string(id % 30000) AS name")
         return estimate_distinct(distinct_sketches(rows, "party", "name"), "party").drop("num_rows").collect()
 
     assert_same_rows(estimates(1, 1), estimates(3, 7))

@@ -65,14 +65,16 @@ def test_pass_rates_resume_from_a_batch_that_was_stored_but_not_acknowledged(spa
 
 
 def test_gradients_resume(spark, awkward_dir, output, replay_with_stop):
-    replay_with_stop("party_samples", "sample_id", lambda rows: samples.start_gradients(rows, WARM_WEIGHTS, output), "rows")
+    start = partial(samples.start_gradients, weights=WARM_WEIGHTS, output=output)
+    replay_with_stop("party_samples", "sample_id", start, "rows")
     gradients = by_position(samples.read_gradients(spark, output), "gradient")
     assert_matches_sql(gradients, streams_sql.PARTY_GRADIENTS, awkward_dir)
 
 
 def test_counters_resume_between_their_two_commits(spark, awkward_dir, output, replay_with_stop):
     listed = partial(load_table, spark, awkward_dir, "counters")
-    replay_with_stop("counter_calls", "received_at", lambda calls: counters.start_counters(calls, listed, output), "state")
+    start = partial(counters.start_counters, read_counters=listed, output=output)
+    replay_with_stop("counter_calls", "received_at", start, "state")
     assert_matches_sql(counters.read_answers(spark, output), streams_sql.ANSWERS_ON_ARRIVAL, awkward_dir)
 
 
@@ -94,7 +96,7 @@ def test_a_running_coordinator_holds_a_round_until_the_one_before_it_finishes(sp
     query = rounds.start_models(stream, lambda: runs, output, interval="100 milliseconds")
 
     def model_after(*messages):
-        rows = [(update_id, 1, round_no, party, [slope], 1, None, None) for update_id, round_no, party, slope in messages]
+        rows = [(number, 1, round_no, party, [slope], 1, None, None) for number, round_no, party, slope in messages]
         spark.createDataFrame(rows, SCHEMAS["gradient_updates"]).coalesce(1).write.parquet(str(inbox), mode="append")
         query.processAllAvailable()
         return rounds.read_models(runs, output).select("weights", "rounds_applied")

@@ -63,7 +63,8 @@ def test_setup_runs_once_per_partition(spark):
         return {"id": batch["id"] + context["offset"], "batch": [context["batches"]]}
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
-        rows = map_with_shared(spark.range(0, 4, 1, 2), number_batches, {"offset": 10}, "id long, batch int", setup=setup)
+        two_partitions = spark.range(0, 4, 1, 2)
+        rows = map_with_shared(two_partitions, number_batches, {"offset": 10}, "id long, batch int", setup=setup)
         assert_same_rows(rows, [(10, 1), (11, 2), (12, 1), (13, 2)])
 
 
@@ -81,7 +82,13 @@ def test_models_too_large_to_share_are_joined(spark, awkward_dir):
 @pytest.mark.parametrize("shortcut", [None, Shortcut(lambda rows: None, lambda text, _: "", lambda a, b: a + b)])
 def test_a_fold_sees_each_key_in_order(spark, shortcut):
     rows = spark.range(26).selectExpr("nullif(id % 2, 0) AS key", "id", "char(97 + id) AS letter").orderBy(F.rand(1))
-    spell = Fold(lambda first: ">", lambda text, row: text + row["letter"], lambda text: {"t": text}, "t string", shortcut)
+    spell = Fold(
+        start=lambda first: ">",
+        step=lambda text, row: text + row["letter"],
+        finish=lambda text: {"text": text},
+        schema="text string",
+        shortcut=shortcut,
+    )
     folded = fold_by_key(rows, ["key"], ["id"], spell, hot_rows=5)
     assert_same_rows(folded, [(None, ">acegikmoqsuwy"), (1, ">bdfhjlnprtvxz")])
 
