@@ -17,6 +17,7 @@ from partyframe.jobs import (
     feature_statistics,
     file_import,
     latest_scores,
+    layouts,
     model_tables,
     score_ingest,
     score_preparation,
@@ -33,13 +34,19 @@ from partyframe.storage.tables import read_stored
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "ingest-scores": score_ingest.run,
     "import-files": file_import.run,
+    "import-lines": file_import.run_lines,
+    "infer-schema": file_import.run_schema_inference,
+    "list-files": file_import.run_inventory,
     "prepare-scores": score_preparation.run,
     "report-scores": score_report.run,
+    "sort-scores": layouts.sort_scores,
+    "publish-scores": layouts.publish_scores,
     "merge-latest-scores": latest_scores.run,
     "run-tasks": tasks.run_arithmetic,
     "run-array-tasks": tasks.run_arrays,
     "replay-counters": counter_replay.run,
     "merge-counter-calls": counter_state.run,
+    "shard-samples": layouts.shard_samples,
     "describe-features": feature_statistics.run,
     "train": training.run,
     "report-rounds": training.report_rounds,

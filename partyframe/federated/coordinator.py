@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Any, Self
 
 import numpy as np
@@ -17,6 +17,7 @@ from partyframe.federated.blocks import condense, pack, to_matrix
 from partyframe.federated.descent import FIXED_ROUNDS, Round, Schedule, descend
 from partyframe.federated.rules import LocalData, LocalRule, LocalUpdate, least_squares
 from partyframe.functions import vectors
+from partyframe.operators.joins import concat
 from partyframe.storage.workspace import materialize
 
 Weights = Sequence[float] | np.ndarray
@@ -154,7 +155,7 @@ class Coordinator:
             )
             for weights, finished in zip(asked_at, rounds)
         ]
-        return reduce(lambda earlier, later: earlier.unionByName(later), reports)
+        return concat(reports)
 
 
 def _answer_blocks(

@@ -1,4 +1,4 @@
-"""Decode delivered files of one format into a table, with a report of what is damaged."""
+"""Turn the files in a landing folder into tables: decoded by format, as lines, as a schema or as an inventory."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.jobs.score_ingest import RECORD_SCHEMA
-from partyframe.operators.joins import concat_tagged
+from partyframe.operators.joins import concat, concat_tagged
 from partyframe.sources.csv_files import parse_csv
 from partyframe.sources.decoding import damage, intact
-from partyframe.sources.files import read_folder, with_suffix
+from partyframe.sources.files import describe_files, read_folder, with_suffix
 from partyframe.sources.images import parse_images
-from partyframe.sources.json_lines import json_lines, parse_json
+from partyframe.sources.json_lines import infer_schema, json_lines, parse_json
 from partyframe.sources.parquet_files import parse_parquet
 from partyframe.sources.record_shards import SAMPLE_SCHEMA, parse_record_shards
 from partyframe.sources.tar_shards import parse_tar_shards
+from partyframe.sources.text import scan_lines
 from partyframe.storage.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,22 @@ def run(
     return store_decoded(decode(read_folder(spark, landing, selectors), extension, schema), output)
 
 
+def run_lines(spark: SparkSession, landing: str, output: str, suffix: str = ".txt") -> DataFrame:
+    """Store the text files below a landing folder as one row per line."""
+    return StoredTable(spark, output).replace(with_suffix(scan_lines(spark, landing), suffix))
+
+
+def run_schema_inference(spark: SparkSession, landing: str, output: str, suffix: str = ".jsonl") -> DataFrame:
+    """Store the fields and types of the JSON lines below a landing folder."""
+    lines = with_suffix(scan_lines(spark, landing, line_feed_only=True), suffix)
+    return StoredTable(spark, output).replace(infer_schema(lines))
+
+
+def run_inventory(spark: SparkSession, landing: str, output: str, selectors: Sequence[str] = ()) -> DataFrame:
+    """Store the time, size and digest of the files below a landing folder, or of those that selectors choose."""
+    return StoredTable(spark, output).replace(describe_files(read_folder(spark, landing, selectors)).drop("content"))
+
+
 def decode(files: DataFrame, extension: str, schema: str | None = None) -> DataFrame:
     """Apply the reader for ``extension`` to the files that have it."""
     if extension not in READERS:
@@ -63,14 +80,14 @@ def store_decoded(decoded: DataFrame, output: str) -> DataFrame:
 
 def delivery_health(files: DataFrame) -> DataFrame:
     """Per sender and ``extension``: files delivered, files with any damage, and the good and bad records in them."""
-    per_format = []
+    files, outcomes = files.select("party_id", "path", "content"), {}
     for extension in READERS:
-        delivered = with_suffix(files, f".{extension}").select("party_id", "path")
-        records = decode(files.select("party_id", "path", "content").withColumnRenamed("party_id", "sender"), extension)
-        outcomes = records.select(F.col("sender").alias("party_id"), "path", F.col("error").isNull().alias("is_good"))
-        per_format.append((extension, outcomes.unionByName(delivered, allowMissingColumns=True)))
+        # Records may have a party_id of their own, so the sender travels under another name.
+        records = decode(files.withColumnRenamed("party_id", "sender"), extension)
+        judged = records.select(F.col("sender").alias("party_id"), "path", F.isnull("error").alias("is_good"))
+        outcomes[extension] = concat([judged, with_suffix(files, f".{extension}").drop("content")])
     per_file = (
-        concat_tagged(dict(per_format), "extension")
+        concat_tagged(outcomes, "extension")
         .groupBy("party_id", "extension", "path")
         .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
     )

@@ -4,40 +4,53 @@ A load stores its good records, its quarantined ones and the list of its files i
 therefore leaves each file either wholly loaded or untouched, and the next run takes up the untouched ones.
 """
 
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyframe.sources.csv_files import parse_csv
-from partyframe.sources.files import list_folder, read_listed, with_suffix
+from partyframe.operators.joins import concat
+from partyframe.sources.csv_files import parse_csv, scan_csv
+from partyframe.sources.files import larger_than, list_folder, read_listed, with_suffix
 from partyframe.sources.json_lines import json_lines, parse_json
-from partyframe.sources.parquet_files import parse_parquet
+from partyframe.sources.local import from_items
+from partyframe.sources.parquet_files import parse_parquet, scan_parquet
+from partyframe.sources.text import scan_lines
 from partyframe.storage.tables import StoredTable
 
 RECORD_SCHEMA = "party string, name string, score bigint"
 FILES_PER_LOAD = 100_000
-
+LARGE_FILE_BYTES = 32 << 20
 SUFFIXES = (".csv", ".jsonl", ".parquet")
 _TARGET_SCHEMA = f"path string, {RECORD_SCHEMA}, record string, error string, outcome string"
 
 
-def run(spark: SparkSession, landing: str, target: str, files_per_load: int = FILES_PER_LOAD) -> DataFrame:
+def run(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    files_per_load: int = FILES_PER_LOAD,
+    large_file_bytes: int = LARGE_FILE_BYTES,
+) -> DataFrame:
     """Load the score files below a landing folder that are not loaded yet.
 
-    Files loaded before are not opened. Returns all good records of the target table.
+    Files loaded before are not opened, and large ones are streamed rather than read whole. Returns all good records of
+    the target table.
     """
     waiting = _not_loaded(list_folder(spark, landing), target).toLocalIterator()
     for paths in batched((row.path for row in waiting), files_per_load):
-        _load(read_listed(spark, landing, paths), target)
+        large = larger_than(spark, landing, paths, large_file_bytes)
+        small = read_listed(spark, landing, [path for path in paths if path not in large])
+        records = [*_parse_whole(small), *_scan_large(spark, landing, sorted(large))]
+        _commit(records, from_items(spark, [{"path": path} for path in paths]), target)
     return read_scores(spark, target)
 
 
 def load_new(files: DataFrame, target: str) -> None:
     """Load the score files that are not loaded yet from a table of ``path`` and ``content``."""
     waiting = _not_loaded(files, target)
-    if not waiting.isEmpty():
-        _load(waiting, target)
+    _commit(list(_parse_whole(waiting)), waiting, target)
 
 
 def read_scores(spark: SparkSession, target: str) -> DataFrame:
@@ -50,17 +63,29 @@ def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     return _read(spark, target, "quarantined").select("path", F.col("error").alias("reason"), "record")
 
 
-def _load(files: DataFrame, target: str) -> None:
+def _parse_whole(files: DataFrame) -> Iterator[DataFrame]:
     files = files.select("path", "content")
-    records = (
-        parse_csv(with_suffix(files, ".csv"), RECORD_SCHEMA)
-        .unionByName(parse_json(json_lines(with_suffix(files, ".jsonl")), RECORD_SCHEMA))
-        .unionByName(parse_parquet(with_suffix(files, ".parquet"), RECORD_SCHEMA), allowMissingColumns=True)
-    )
+    yield parse_csv(with_suffix(files, ".csv"), RECORD_SCHEMA)
+    yield parse_json(json_lines(with_suffix(files, ".jsonl")), RECORD_SCHEMA)
+    yield parse_parquet(with_suffix(files, ".parquet"), RECORD_SCHEMA)
+
+
+def _scan_large(spark: SparkSession, landing: str, paths: Sequence[str]) -> Iterator[DataFrame]:
+    csv, jsonl, parquet = ([path for path in paths if path.endswith(suffix)] for suffix in SUFFIXES)
+    if csv:
+        yield scan_csv(spark, landing, csv, RECORD_SCHEMA)
+    if jsonl:
+        yield parse_json(scan_lines(spark, landing, jsonl, line_feed_only=True), RECORD_SCHEMA)
+    if parquet:
+        yield scan_parquet(spark, landing, parquet, RECORD_SCHEMA)
+
+
+def _commit(records: Sequence[DataFrame], files: DataFrame, target: str) -> None:
     is_bad = F.col("error").isNotNull()
-    outcomes = records.withColumns(
+    judged = concat(records).withColumns(
         {"record": F.when(is_bad, F.col("record")), "outcome": F.when(is_bad, "quarantined").otherwise("good")}
-    ).unionByName(files.select("path", F.lit("loaded").alias("outcome")), allowMissingColumns=True)
+    )
+    outcomes = concat([judged, files.select("path", F.lit("loaded").alias("outcome"))])
     StoredTable(files.sparkSession, target).append(outcomes, partition_by=["outcome"])
 
 

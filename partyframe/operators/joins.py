@@ -32,12 +32,13 @@ def join_history(rows: DataFrame, history: DataFrame, keys: Sequence[str], how:
     return rows.join(history.hint("merge"), list(keys), how)
 
 
-def concat_tagged(inputs: Mapping[str, DataFrame], tag: str = "party") -> DataFrame:
-    """Stack tables by column name, keeping repeats, with each input's name in the column ``tag``.
-
-    A column that an input lacks is null in its rows.
-    """
-    if not inputs:
+def concat(tables: Sequence[DataFrame]) -> DataFrame:
+    """Stack tables by column name, keeping repeats. A column that a table lacks is null in its rows."""
+    if not tables:
         raise ValueError("there are no tables to stack")
-    tagged = [rows.drop(tag).select(F.lit(name).alias(tag), "*") for name, rows in inputs.items()]
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tagged)
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
+def concat_tagged(tables: Mapping[str, DataFrame], tag: str = "party") -> DataFrame:
+    """:func:`concat`, with each table's name in the column ``tag``."""
+    return concat([rows.drop(tag).select(F.lit(name).alias(tag), "*") for name, rows in tables.items()])

@@ -18,6 +18,8 @@ RANGE = "_range"
 # Dropping this many low bits of a unique 64-bit position gives nested blocks, from coarse to fine. Whatever the
 # positions are, a window then holds at most 2**16 rows or 2**24 block totals.
 _POSITION_SHIFTS = (40, 16)
+# Blocks reach their window's task by hash, which is even only if there are several for each task.
+_RANGES_PER_TASK = 4
 
 
 def position_blocks(position: str) -> list[Column]:
@@ -31,7 +33,7 @@ def with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Spark picks the boundaries from a random sample, so the result is checkpointed to make all readers, and all
     retried tasks, see the same ones.
     """
-    ranged = rows.repartitionByRange(parallelism(rows.sparkSession), *order)
+    ranged = rows.repartitionByRange(_RANGES_PER_TASK * parallelism(rows.sparkSession), *order)
     return checkpoint(ranged.withColumn(RANGE, F.spark_partition_id()))
 
 

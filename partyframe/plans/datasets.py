@@ -1,50 +1,18 @@
-"""Queries that generate tables, lift local data into Spark, or store tables in a special layout."""
+"""Queries that generate tables, or store them in a special layout."""
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyframe.federated.samples import MODEL_WIDTH, with_delivered_counts
-from partyframe.functions import vectors
+from partyframe.federated.samples import with_delivered_counts
 from partyframe.functions.records import entries_to_map, leaves
-from partyframe.operators.joins import concat_tagged
+from partyframe.jobs import layouts
 from partyframe.operators.sampling import with_uniform
-from partyframe.plans.shared import SEED, by_position
+from partyframe.plans.shared import SEED
 from partyframe.sources import generated
-from partyframe.sources.local import from_arrow, from_items, from_numpy, from_pandas, to_local
-from partyframe.sources.tables import load_table
-from partyframe.storage.party_store import write_by_party
-from partyframe.storage.tables import StoredTable
+from partyframe.sources.tables import load_table, table_path
 from partyframe.storage.workspace import materialize, working_folder
 
 
-def local_records_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry, handed over as Python records without a schema, beside each party's number of samples."""
-    registry = to_local(load_table(spark, data_dir, "parties"))
-    records = [{name: value for name, value in row.items() if value is not None} for row in registry.to_pylist()]
-    parties = from_items(spark, records, columns=registry.column_names)
-    # A column that no record has comes back as text.
-    sized = parties.withColumns({name: F.col(name).cast("bigint") for name in ("num_samples", "dim")})
-    return with_delivered_counts(sized, load_table(spark, data_dir, "party_samples"))
-
-
-def lift_local_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored five-wide weights, handed over as a data frame, a matrix and an Arrow table."""
-    specs = load_table(spark, data_dir, "model_specs").where(vectors.is_usable(F.col("initial_weights"), MODEL_WIDTH))
-    models = to_local(specs.select("model_id", "initial_weights")).sort_by("model_id")
-    matrix = np.array(models["initial_weights"].to_pylist(), dtype=float).reshape(-1, MODEL_WIDTH)
-    columns = {f"w{pos}": matrix[:, pos] for pos in range(MODEL_WIDTH)}
-    packed = F.array(*columns).alias("data")
-    lifted = {
-        "frame": from_pandas(spark, pd.DataFrame(columns), "row_no").select("row_no", packed),
-        "matrix": from_numpy(spark, matrix, "row_no"),
-        "columnar": from_arrow(spark, pa.table(columns), "row_no").select("row_no", packed),
-    }
-    return by_position(concat_tagged(lifted, "source"), "data", "weight")
-
-
 def range_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many consecutive integers as there are samples."""
     return generated.range_rows(spark, load_table(spark, data_dir, "party_samples").count())
@@ -70,8 +38,7 @@ def uniform_random_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_samples_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is read back for each party after storing the samples in one folder per party."""
-    table = StoredTable(spark, working_folder(spark, "party-store"))
-    stored = write_by_party(load_table(spark, data_dir, "party_samples"), table)
+    stored = layouts.shard_samples(spark, table_path(data_dir, "party_samples"), working_folder(spark, "party-store"))
     return stored.groupBy("party_id").agg(
         F.count("*").alias("num_rows"),
         F.min("sample_id").alias("min_sample_id"),

@@ -1,21 +1,6 @@
 """The results of :mod:`partyframe.plans.datasets` in DuckDB's SQL."""
 
-from partyframe.plans.shared_sql import all_finite, elements
-
-REGISTRY_WITH_DELIVERIES = """
-SELECT party_id, sector, num_samples, dim::BIGINT AS dim,
-       (SELECT count(*) FROM party_samples s WHERE s.party_id = p.party_id) AS delivered_samples
-FROM parties p
-"""
-
-LIFTED_WEIGHTS = f"""
-WITH models AS (
-    SELECT row_number() OVER (ORDER BY model_id) - 1 AS row_no, initial_weights FROM model_specs
-    WHERE len(initial_weights) = 5 AND {all_finite("initial_weights")}
-)
-SELECT unnest(['frame', 'matrix', 'columnar']) AS source, *
-FROM (SELECT row_no, {elements("initial_weights", "weight")} FROM models)
-"""
+from partyframe.plans.shared_sql import elements
 
 SAMPLE_RANGE = "SELECT row_number() OVER () - 1 AS id FROM party_samples"
 

@@ -3,29 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyframe.jobs import latest_scores, score_preparation, score_report
+from partyframe.jobs import latest_scores, layouts, score_preparation, score_report
 from partyframe.operators.aggregates import distinct_sketches, estimate_distinct, group_aggregate, unique_values
 from partyframe.operators.joins import join_registry
 from partyframe.operators.loads import cut_into_loads
 from partyframe.operators.ordering import top_k, top_k_per_key
 from partyframe.operators.overlap import name_overlap
 from partyframe.operators.sampling import random_sample, sampled_means
-from partyframe.operators.scores import SCORE_COLUMNS, best_first, prepare_scores, sector_statistics
+from partyframe.operators.scores import (
+    HIGH_SCORE,
+    SCORE_COLUMNS,
+    add_features,
+    best_first,
+    prepare_scores,
+    scale_column,
+    sector_statistics,
+)
 from partyframe.plans.shared import SEED
-from partyframe.sources.catalog import publish_table, read_catalog_table
 from partyframe.sources.tables import load_table, table_path
-from partyframe.storage.sorted_store import read_sorted, write_sorted
-from partyframe.storage.tables import StoredTable
 from partyframe.storage.workspace import materialize, working_folder
 
-CATALOG_NAME = "partyframe.party_scores"
-
 
 def load_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores without their times."""
     return load_table(spark, data_dir, "party_scores").select(*SCORE_COLUMNS)
 
 
+def score_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the score table has."""
+    return group_aggregate(load_scores(spark, data_dir), [], statistics=["rows"])
+
+
+def doubled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score doubled."""
+    return scale_column(load_scores(spark, data_dir))
+
+
+def scores_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw score with its square and a 0-or-1 pass flag."""
+    return add_features(load_scores(spark, data_dir))
+
+
+def scores_with_boolean_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw score with its square and a boolean pass flag."""
+    return add_features(load_scores(spark, data_dir), flag_type="boolean")
+
+
+def high_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows with a raw score of at least 80."""
+    return load_scores(spark, data_dir).where(F.col("score") >= HIGH_SCORE)
+
+
 def score_preparation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The doubled scores of at least 80, with their features, as the preparation job stores them."""
     return score_preparation.run(spark, table_path(data_dir, "party_scores"), working_folder(spark, "prepared"))
@@ -51,9 +79,8 @@ def materialize_prepared_scores(spark: SparkSession, data_dir: str) -> DataFrame
 
 def catalog_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores, published in the catalog and read back by name."""
-    scores = load_table(spark, data_dir, "party_scores").select(*SCORE_COLUMNS, "scored_at")
-    publish_table(scores, CATALOG_NAME, working_folder(spark, "warehouse"))
-    return read_catalog_table(spark, CATALOG_NAME)
+    published = layouts.publish_scores(spark, table_path(data_dir, "party_scores"), working_folder(spark, "warehouse"))
+    return published.select(*SCORE_COLUMNS, "scored_at")
 
 
 def join_scores_to_parties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +101,7 @@ def distinct_parties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scores, stored from highest to lowest, each with its place."""
-    table = StoredTable(spark, working_folder(spark, "sorted"))
-    write_sorted(load_scores(spark, data_dir), best_first(), table)
-    return read_sorted(table)
+    return layouts.sort_scores(spark, table_path(data_dir, "party_scores"), working_folder(spark, "sorted"))
 
 
 def top_five_scores(spark: SparkSession, data_dir: str) -> DataFrame:

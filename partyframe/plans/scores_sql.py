@@ -1,5 +1,18 @@
 """The results of :mod:`partyframe.plans.scores` in DuckDB's SQL."""
 
+ROW_COUNT = "SELECT count(*) AS num_rows FROM party_scores"
+
+HIGH_SCORES = "SELECT row_id, party, name, score FROM party_scores WHERE score >= 80"
+
+FEATURES_WITH_BOOLEAN_FLAG = """
+SELECT row_id, party, name, score, TRY_CAST(score::HUGEINT * score AS BIGINT) AS score_squared, score >= 60 AS passed
+FROM party_scores
+"""
+
+FEATURES_WITH_NUMERIC_FLAG = f"SELECT * REPLACE (passed::TINYINT AS passed) FROM ({FEATURES_WITH_BOOLEAN_FLAG})"
+
+DOUBLED_SCORES = "SELECT row_id, party, name, TRY_CAST(score::HUGEINT * 2 AS BIGINT) AS score FROM party_scores"
+
 PREPARED_SCORES = """
 SELECT row_id, party, name, doubled AS score, squared AS score_squared, (doubled >= 60)::TINYINT AS passed
 FROM (

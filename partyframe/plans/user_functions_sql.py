@@ -6,17 +6,6 @@ from partyframe.plans.updates_sql import even_round_cells
 
 EXACT_SUMS = "SELECT task_id, a, b, (a::HUGEINT + b)::DECIMAL(20, 0) AS result FROM task_calls WHERE func = 'add'"
 
-HIGH_SCORES = "SELECT row_id, party, name, score FROM party_scores WHERE score >= 80"
-
-FEATURES_WITH_BOOLEAN_FLAG = """
-SELECT row_id, party, name, score, TRY_CAST(score::HUGEINT * score AS BIGINT) AS score_squared, score >= 60 AS passed
-FROM party_scores
-"""
-
-FEATURES_WITH_NUMERIC_FLAG = f"SELECT * REPLACE (passed::TINYINT AS passed) FROM ({FEATURES_WITH_BOOLEAN_FLAG})"
-
-DOUBLED_SCORES = "SELECT row_id, party, name, TRY_CAST(score::HUGEINT * 2 AS BIGINT) AS score FROM party_scores"
-
 PREDICTIONS_BY_WIDTH = f"""
 WITH models AS (
     SELECT model_id, initial_weights, len(initial_weights) AS width FROM model_specs

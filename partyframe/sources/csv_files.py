@@ -4,11 +4,14 @@ Spark's CSV source cannot read files that are held in a column, and it is lenien
 it accepts padded and signed numbers, and rewrites line ends inside quotes. Three patterns do the job in the JVM.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from partyframe.arrow import as_struct
+from partyframe.sources.files import scan_listed
 from partyframe.sources.text import as_text
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -24,7 +27,6 @@ def parse_csv(files: DataFrame, schema: StructType | str) -> DataFrame:
     Empty lines are skipped and empty fields are null. A record with the wrong number of fields, broken quoting or a
     value that does not fit its type has an ``error`` and null fields. An integer is an optional minus, then digits.
     """
-    schema = as_struct(schema)
     carried = files.drop("content").columns
     all_records = F.array_remove(F.regexp_extract_all(as_text(F.col("content")), F.lit(_RECORD)), "")
     records = (
@@ -32,7 +34,32 @@ def parse_csv(files: DataFrame, schema: StructType | str) -> DataFrame:
         .where(F.col("_place") > 0)
         .withColumn("_texts", _split(F.col("record")))
     )
+    return _check(records, as_struct(schema))
+
+
+def scan_csv(spark: SparkSession, root: str, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """:func:`parse_csv` for files below ``root`` that are too large to hold in memory.
+
+    Spark's reader streams each file through one task, as quoted line breaks leave no safe place to split it. Quoting is
+    not checked, and ``record`` is put together again from the fields.
+    """
+    schema = as_struct(schema)
+    names = [f"_field_{place}" for place in range(len(schema))]
+    reader = spark.read.format("csv").schema(", ".join(f"{name} string" for name in [*names, "_misfit"]))
+    # Splitting at line feeds alone keeps line ends inside quotes as they are, but leaves a CR on the last field.
+    reader = reader.options(header=True, multiLine=True, escape='"', lineSep="\n", columnNameOfCorruptRecord="_misfit")
+    texts = F.array(*names[:-1], F.regexp_replace(names[-1], r"\r\z", ""))
+    records = scan_listed(spark, reader, root, paths).select(
+        "path",
+        F.coalesce(F.regexp_replace("_misfit", r"\r?\n?\z", ""), F.array_join(texts, ",", "")).alias("record"),
+        F.when(F.isnull("_misfit"), texts).otherwise(F.array()).alias("_texts"),
+    )
+    return _check(records.where(F.col("record") != ""), schema)
+
 
+def _check(records: DataFrame, schema: StructType) -> DataFrame:
+    """Convert each record's ``_texts`` to the declared fields, or say why not."""
+    carried = records.drop("record", "_texts", "_place").columns
     texts = {field.name: F.nullif(F.get("_texts", place), F.lit("")) for place, field in enumerate(schema)}
     error = F.when(F.col("_texts").isNull(), "broken quoting").when(
         F.array_size("_texts") != len(schema), f"not {len(schema)} fields"

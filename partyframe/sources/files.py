@@ -4,7 +4,7 @@ A selector is either a folder, written with a final slash, which chooses everyth
 match the whole path and in which ``*`` stands for any characters but a slash.
 
 When a folder is read, Spark's rules apply: names that begin with ``_`` or ``.`` are skipped, and a file may hold up
-to 2 GB. Larger files are for ``tables.read_paths`` and ``text.read_lines``, which split them.
+to 2 GB. Large files are for the ``scan_*`` function of their format, which never holds a whole file.
 """
 
 import re
@@ -13,7 +13,7 @@ from functools import reduce
 from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.storage import filesystem
@@ -50,39 +50,52 @@ def read_folder(spark: SparkSession, root: str, selectors: Sequence[str] = ()) -
     A selector may also be a full URI, for instance of another bucket; files outside ``root`` keep their URI as path.
     Only the folders that a selector can reach are listed, and a file that a filter on ``path`` excludes is not opened.
     """
-    root = folder_uri(spark, root)
+    root = _folder_uri(spark, root)
     absolute = [_absolute(spark, root, selector) for selector in selectors] or [root]
     folders = {selector.partition("*")[0].rpartition("/")[0] + "/" for selector in absolute}
     outermost = [folder for folder in folders if not any(folder.startswith(other) for other in folders - {folder})]
     present = sorted(folder for folder in outermost if folder == root or filesystem.exists(spark, folder))
     files = _read_whole(spark, present).where(_is_selected(F.col("path"), absolute))
-    return files.withColumn("path", relative_path(F.col("path"), root))
+    return files.withColumn("path", _relative_path(F.col("path"), root))
 
 
 def list_folder(spark: SparkSession, root: str) -> DataFrame:
     """The ``path`` of every file below ``root``, relative to it. No file is opened."""
-    root = folder_uri(spark, root)
-    return _listing(_scan(spark, [root])).withColumn("path", relative_path(F.col("path"), root))
+    root = _folder_uri(spark, root)
+    return _listing(_scan(spark, [root])).withColumn("path", _relative_path(F.col("path"), root))
 
 
 def read_listed(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """Just the given files, named as :func:`list_folder` names them."""
-    root = folder_uri(spark, root)
-    return _read_whole(spark, [root + path for path in paths]).withColumn("path", relative_path(F.col("path"), root))
+    root = _folder_uri(spark, root)
+    return _read_whole(spark, [root + path for path in paths]).withColumn("path", _relative_path(F.col("path"), root))
 
 
-def folder_uri(spark: SparkSession, folder: str) -> str:
+def scan_listed(spark: SparkSession, reader: DataFrameReader, root: str, paths: Sequence[str]) -> DataFrame:
+    """Run one of Spark's own readers on the given files or folders below ``root``, adding each row's ``path``."""
+    root = _folder_uri(spark, root)
+    scan = reader.load([filesystem.escape_wildcards(root + path) for path in paths], recursiveFileLookup=True)
+    return scan.withColumn("path", _relative_path(_decoded_uri(F.col("_metadata.file_path")), root))
+
+
+def larger_than(spark: SparkSession, root: str, paths: Sequence[str], num_bytes: int) -> set[str]:
+    """Those of the given files that hold more than ``num_bytes``. No file is opened."""
+    sized = scan_listed(spark, spark.read.format("binaryFile"), root, paths)
+    return {row.path for row in sized.where(F.col("length") > num_bytes).select("path").collect()}
+
+
+def _folder_uri(spark: SparkSession, folder: str) -> str:
     """A folder's absolute form, with a final slash."""
     return filesystem.qualify(spark, folder).rstrip("/") + "/"
 
 
-def decoded_uri(uri: Column) -> Column:
+def _decoded_uri(uri: Column) -> Column:
     """Undo the percent-encoding with which Spark reports file locations."""
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(decoded, r"\A([^/]+):///", "$1:/")
 
 
-def relative_path(path: Column, root: str) -> Column:
+def _relative_path(path: Column, root: str) -> Column:
     """A path without the folder ``root``, if it lies in it."""
     return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
 
@@ -90,7 +103,7 @@ def relative_path(path: Column, root: str) -> Column:
 def _absolute(spark: SparkSession, root: str, selector: str) -> str:
     if not _URI.match(selector):
         return root + selector
-    return folder_uri(spark, selector) if selector.endswith("/") else filesystem.qualify(spark, selector)
+    return _folder_uri(spark, selector) if selector.endswith("/") else filesystem.qualify(spark, selector)
 
 
 def _is_selected(path: Column, selectors: Sequence[str]) -> Column:
@@ -108,13 +121,13 @@ def _scan(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
 
 def _listing(scan: DataFrame) -> DataFrame:
     uris = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    return uris.select(decoded_uri(F.col("uri")).alias("path"))
+    return uris.select(_decoded_uri(F.col("uri")).alias("path"))
 
 
 def _read_whole(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     scan = _scan(spark, locations)
     files = scan.select(
-        decoded_uri(F.col("_metadata.file_path")).alias("path"),
+        _decoded_uri(F.col("_metadata.file_path")).alias("path"),
         F.unix_millis("modificationTime").alias("millis"),
         "content",
     )

@@ -1,14 +1,16 @@
 """Delivered Parquet files whose schemas drift, read as one table."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partyframe.arrow import ROWS_PER_BATCH, from_records
 from partyframe.sources.decoding import decode_files
+from partyframe.sources.files import scan_listed
 
 
 def parse_parquet(files: DataFrame, schema: StructType | str) -> DataFrame:
@@ -20,6 +22,20 @@ def parse_parquet(files: DataFrame, schema: StructType | str) -> DataFrame:
     return decode_files(files, _decode, schema)
 
 
+def scan_parquet(spark: SparkSession, root: str, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """:func:`parse_parquet` for large files below ``root``, which Spark's own reader splits by row group.
+
+    A file that is cut short or has no rows gives an ``error``. Damage in the middle of a file stops the job, because
+    other tasks may already have read the rest of it.
+    """
+    tolerant = spark.read.format("parquet").schema(schema).option("ignoreCorruptFiles", True)
+    readable = {row.path for row in scan_listed(spark, tolerant, root, paths).select("path").distinct().collect()}
+    unreadable = pa.table({"path": pa.array(sorted(set(paths) - readable), pa.string())})
+    errors = spark.createDataFrame(unreadable).withColumn("error", F.lit("unreadable Parquet: no footer or no rows"))
+    records = scan_listed(spark, spark.read.format("parquet").schema(schema), root, sorted(readable))
+    return records.unionByName(errors, allowMissingColumns=True)
+
+
 def _decode(content: bytes, schema: pa.Schema) -> Iterable[pa.RecordBatch]:
     try:
         file = pq.ParquetFile(pa.BufferReader(content))

@@ -55,6 +55,8 @@ def _regular_members(content: bytes) -> Iterator[tuple[str, bytes]]:
         return
     with tarfile.open(fileobj=io.BytesIO(content), mode="r:", encoding="utf-8", errors="replace") as shard:
         for member in shard:
+            if not 0 <= member.size <= len(content):
+                raise tarfile.ReadError(f"{member.name} claims {member.size} bytes")
             if member.isreg():
                 yield member.name, shard.extractfile(member).read()
         # tarfile takes a damaged header for the end of the archive, which really is marked by zeros.

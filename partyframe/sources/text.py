@@ -4,11 +4,12 @@ A leading byte order mark is dropped and each invalid byte sequence becomes U+FF
 a line end at the end of a file starts no new line.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyframe.sources.files import decoded_uri, folder_uri, relative_path, with_suffix
-from partyframe.storage.filesystem import escape_wildcards
+from partyframe.sources.files import scan_listed
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n)?"
@@ -27,9 +28,7 @@ def split_lines(files: DataFrame, line_feed_only: bool = False) -> DataFrame:
     return files.withColumn("line", F.explode(lines)).drop("content")
 
 
-def read_lines(spark: SparkSession, root: str, suffix: str = "", line_feed_only: bool = False) -> DataFrame:
-    """The same ``path`` and ``line`` straight from a folder. Files may be of any size, as they are split over tasks."""
-    root = folder_uri(spark, root)
-    scan = spark.read.text(escape_wildcards(root), recursiveFileLookup=True, lineSep="\n" if line_feed_only else None)
-    path = relative_path(decoded_uri(F.col("_metadata.file_path")), root)
-    return with_suffix(scan.select(path.alias("path"), F.make_valid_utf8("value").alias("line")), suffix)
+def scan_lines(spark: SparkSession, root: str, paths: Sequence[str] = ("",), line_feed_only: bool = False) -> DataFrame:
+    """The same ``path`` and ``line`` from the files below ``root``, or the given ones, split over tasks if large."""
+    reader = spark.read.format("text").options(**({"lineSep": "\n"} if line_feed_only else {}))
+    return scan_listed(spark, reader, root, paths).select("path", F.make_valid_utf8("value").alias("line"))

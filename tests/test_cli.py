@@ -35,7 +35,8 @@ def test_every_command_runs_and_prints_rows(spark, awkward_dir, tmp_path, output
     values |= {option: [str(tmp_path / option)] for option in ("output", "inbox", "landing", "table", "target")}
     values |= {"extension": ["csv"], "load_no": ["0"], "cutoff": ["2025-03-24"], "weights": ["1", "-2", "0.5"]}
     (tmp_path / "landing").mkdir()
-    (tmp_path / "landing" / "1.csv").write_text("party,name,score\na,x,1\n")
+    for name, text in {"1.csv": "party,name,score\na,x,1\n", "1.jsonl": '{"score": 1}', "1.txt": "line"}.items():
+        (tmp_path / "landing" / name).write_text(text)
     if command == "show":
         StoredTable(spark, str(tmp_path / "table")).replace(spark.range(1))
     if command in STREAMED_TABLES:

@@ -2,15 +2,17 @@
 
 import os
 from datetime import UTC
+from random import Random
 
 import pytest
 
 from partyframe.jobs import file_import, score_ingest
 from partyframe.plans import files as queries
+from partyframe.sources.csv_files import parse_csv, scan_csv
 from partyframe.sources.files import list_folder, read_folder, select_files, with_suffix
 from partyframe.sources.json_lines import json_lines
 from partyframe.sources.tables import load_table, read_paths
-from partyframe.sources.text import read_lines
+from partyframe.sources.text import scan_lines
 from tests.support import assert_same_rows, read_rows
 
 ODD_NAME = "scores/100% [sure]/a+b {1}%20\xe9.csv"
@@ -57,9 +59,29 @@ def test_a_selector_may_be_a_uri_outside_the_folder(spark, landing, tmp_path):
 
 
 def test_split_files_give_the_same_lines_as_whole_ones(spark, awkward_dir, landing, table):
-    assert_same_rows(read_lines(spark, landing, ".txt"), queries.read_text_lines(spark, awkward_dir).collect())
+    logs = with_suffix(scan_lines(spark, landing), ".txt")
+    assert_same_rows(logs, queries.read_text_lines(spark, awkward_dir).collect())
     whole = json_lines(with_suffix(table, ".jsonl")).select("path", "line")
-    assert_same_rows(read_lines(spark, landing, ".jsonl", line_feed_only=True), whole.collect())
+    assert_same_rows(with_suffix(scan_lines(spark, landing, line_feed_only=True), ".jsonl"), whole.collect())
+
+
+def test_streamed_csv_equals_csv_read_whole(spark, tmp_path):
+    random = Random(0)
+    fields = ["", "a", " b ", "7", "-0", "#", "\\", '""', '"x,y"', '"q""\\"', '"l\r\n\nm"', '"12"', "\U0001f331"]
+    for number in range(60):
+        records = [",".join(random.choices(fields, k=random.choice([0, 2, 3, 3, 3, 4]))) for _ in range(20)]
+        text = "".join(random.choice(["\n", "\r\n"]) + record for record in records)
+        deliver(tmp_path, f"{number}.csv", (random.choice(["", "\ufeff"]) + "party,name,score" + text).encode())
+    whole = parse_csv(read_folder(spark, str(tmp_path)), score_ingest.RECORD_SCHEMA).drop("modified_at", "record")
+    assert_same_rows(scan_csv(spark, str(tmp_path), [""], score_ingest.RECORD_SCHEMA).drop("record"), whole.collect())
+
+
+def test_ingest_gives_the_same_table_when_files_count_as_large(spark, landing, tmp_path):
+    whole, streamed = str(tmp_path / "whole"), str(tmp_path / "streamed")
+    expected = score_ingest.run(spark, landing, whole).collect()
+    assert_same_rows(score_ingest.run(spark, landing, streamed, large_file_bytes=0), expected)
+    quarantined = [score_ingest.read_quarantine(spark, target).select("path") for target in (whole, streamed)]
+    assert_same_rows(quarantined[0], quarantined[1].collect())
 
 
 @pytest.mark.parametrize("extension", file_import.READERS)

@@ -23,6 +23,11 @@ from partyframe.plans import (
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
+    scores.score_row_count: scores_sql.ROW_COUNT,
+    scores.doubled_scores: scores_sql.DOUBLED_SCORES,
+    scores.scores_with_features: scores_sql.FEATURES_WITH_NUMERIC_FLAG,
+    scores.scores_with_boolean_features: scores_sql.FEATURES_WITH_BOOLEAN_FLAG,
+    scores.high_scores: scores_sql.HIGH_SCORES,
     scores.score_preparation_job: scores_sql.PREPARED_SCORES,
     scores.score_report_job: scores_sql.PARTY_REPORT,
     scores.prepared_score_summary: scores_sql.PREPARED_SUMMARY,
@@ -40,17 +45,15 @@ STATEMENTS = {
     scores.latest_score_upsert: scores_sql.LATEST_SCORES,
     files.read_paths_by_pattern: files_sql.SELECTED_FILES,
     files.read_binary_files: files_sql.FILE_DIGESTS,
-    datasets.local_records_lookup: datasets_sql.REGISTRY_WITH_DELIVERIES,
-    datasets.lift_local_frames: datasets_sql.LIFTED_WEIGHTS,
     datasets.range_rows: datasets_sql.SAMPLE_RANGE,
     datasets.range_tensors: datasets_sql.SCORE_TENSORS,
     datasets.shard_samples_by_party: datasets_sql.PARTY_STORE_CONTENTS,
     datasets.nested_record_store: datasets_sql.RECORD_LEAVES,
     user_functions.user_row_map: user_functions_sql.EXACT_SUMS,
-    user_functions.user_row_filter: user_functions_sql.HIGH_SCORES,
-    user_functions.user_batch_map_arrays: user_functions_sql.FEATURES_WITH_NUMERIC_FLAG,
-    user_functions.user_batch_map_frames: user_functions_sql.FEATURES_WITH_BOOLEAN_FLAG,
-    user_functions.user_batch_map_columnar: user_functions_sql.DOUBLED_SCORES,
+    user_functions.user_row_filter: scores_sql.HIGH_SCORES,
+    user_functions.user_batch_map_arrays: scores_sql.FEATURES_WITH_NUMERIC_FLAG,
+    user_functions.user_batch_map_frames: scores_sql.FEATURES_WITH_BOOLEAN_FLAG,
+    user_functions.user_batch_map_columnar: scores_sql.DOUBLED_SCORES,
     user_functions.user_map_shared_models: user_functions_sql.PREDICTIONS_BY_WIDTH,
     user_functions.generator_rows: user_functions_sql.GENERATED_RECORDS,
     user_functions.user_fold_by_counter: user_functions_sql.FLOORED_BALANCES,
