@@ -45,26 +45,26 @@ def pack(samples: DataFrame, labelled: bool = False) -> DataFrame:
 def condense(
     samples: DataFrame, widths: Collection[int], keys: Sequence[str] = ("party_id",), labelled: bool = False
 ) -> DataFrame:
-    """One condensed block per group of usable samples and each of the ``widths`` that it has."""
-    narrow = [width for width in widths if width + labelled <= MAX_SUMMED_WIDTH]
-    wide = [width for width in widths if width not in narrow]
-
-    def rows_of(chosen: list[int]) -> DataFrame:
-        return _matrix_rows(samples.where(F.array_size("features").isin(chosen)), keys, labelled)
-
-    if not narrow:
-        return _condense_by_qr(rows_of(wide), keys)
-    blocks = _condense_by_sums(rows_of(narrow), keys, max(narrow) + labelled)
-    if labelled:
-        # The error of a nearly perfect fit drowns in the rounding of the sums. Such groups are condensed again by QR.
-        blocks = materialize(blocks, "moments")
-        unresolved = blocks.where(~F.col("is_resolved")).select(*keys, "width")
-        if not unresolved.isEmpty():
-            sized = rows_of(narrow).withColumn("width", F.array_size("row"))
-            again = _condense_by_qr(join_lookup(sized, unresolved, [*keys, "width"], "left_semi").drop("width"), keys)
-            blocks = blocks.where("is_resolved").unionByName(again, allowMissingColumns=True)
-    blocks = blocks.drop("is_resolved")
-    return blocks.unionByName(_condense_by_qr(rows_of(wide), keys)) if wide else blocks
+    """One condensed block per group of usable samples and each of the ``widths`` that it has.
+
+    Sums of products are the fast way. A QR factorization takes over for groups that are too wide for them, and for
+    labelled groups whose fit is so nearly perfect that its error would drown in their rounding.
+    """
+    rows = _matrix_rows(samples.where(F.array_size("features").isin(list(widths))), keys, labelled)
+    summable = [width + labelled for width in widths if width + labelled <= MAX_SUMMED_WIDTH]
+    if not summable:
+        return _condense_by_qr(rows, keys)
+    summed = _condense_by_sums(rows, keys, max(summable))
+    if len(summable) == len(widths) and not labelled:
+        return summed.drop("is_precise")
+
+    summed = materialize(summed, "moments")
+    is_done = F.col("is_precise") if labelled else F.col("cells").isNotNull()
+    done, left_over = summed.where(is_done).drop("is_precise"), summed.where(~is_done)
+    if left_over.isEmpty():
+        return done
+    again = join_lookup(rows.withColumn("width", F.array_size("row")), left_over, [*keys, "width"], "left_semi")
+    return done.unionByName(_condense_by_qr(again.drop("width"), keys))
 
 
 def merge_blocks(
@@ -87,12 +87,12 @@ def _matrix_rows(samples: DataFrame, keys: Sequence[str], labelled: bool) -> Dat
 
 
 def _condense_by_sums(rows: DataFrame, keys: Sequence[str], max_width: int) -> DataFrame:
-    """Sum up ``XᵀX`` in the JVM and take its square root."""
+    """Sum up ``XᵀX`` in the JVM and take its square root. Groups wider than ``max_width`` get null ``cells``."""
 
-    @F.arrow_udf("cells binary, is_resolved boolean")
+    @F.arrow_udf("cells binary, is_precise boolean")
     def square_roots(triangles: pa.Array, widths: pa.Array, sizes: pa.Array) -> pa.Array:
         roots = map(_square_root, to_vectors(triangles), widths.to_pylist(), sizes.to_pylist())
-        return pa.array(list(roots), pa.struct({"cells": pa.binary(), "is_resolved": pa.bool_()}))
+        return pa.array(list(roots), pa.struct({"cells": pa.binary(), "is_precise": pa.bool_()}))
 
     # The lower triangle, row by row, so that a narrower group's entries come first and the rest are null.
     sums = ", ".join(f"sum(get(row, {i}) * get(row, {j}))" for i, j in zip(*np.tril_indices(max_width)))
@@ -104,7 +104,9 @@ def _condense_by_sums(rows: DataFrame, keys: Sequence[str], max_width: int) -> D
     )
 
 
-def _square_root(triangle: np.ndarray, width: int, size: int) -> tuple[bytes, bool]:
+def _square_root(triangle: np.ndarray, width: int, size: int) -> tuple[bytes | None, bool]:
+    if len(triangle) < width * (width + 1) // 2:
+        return None, False
     moments, lower = np.empty((width, width)), np.tril_indices(width)
     moments[lower] = moments.T[lower] = triangle[: len(lower[0])]
     if not np.isfinite(moments).all():

@@ -118,7 +118,10 @@ def _standardized_axes(coordinator: Coordinator, width: int) -> np.ndarray:
     scales[scales == 0] = 1.0
     spreads, directions = np.linalg.eigh(moments / np.outer(scales, scales))
     kept = spreads > _FLAT * spreads.max()
-    return (directions[:, kept] / np.sqrt(spreads[kept])).T / scales
+    axes = (directions[:, kept] / np.sqrt(spreads[kept])).T / scales
+    # Taking out the directions that change no prediction picks, of equally good weights, the shortest.
+    idle, _ = np.linalg.qr(directions[:, ~kept] / scales[:, None])
+    return axes - axes @ idle @ idle.T
 
 
 def _newton_step(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:

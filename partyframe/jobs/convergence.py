@@ -42,7 +42,7 @@ def run(
     if usable.isEmpty():
         raise EmptyInputError(f"{samples} has no usable samples of width {width}")
 
-    starts = _starts(spark, specs, width, seed).withColumn("width", F.lit(width))
+    starts = _starts(spark, specs, width, seed).withColumn("width", F.array_size("weights"))
     schedule = Schedule(max_rounds, rate, threshold)
     history = training_history(starts, condense(usable, [width], keys=[]), schedule, noise, seed)
     round_log = StoredTable(spark, output, "round_log").replace(

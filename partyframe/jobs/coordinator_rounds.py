@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from partyframe.federated.averaging import ROUND
 from partyframe.federated.rosters import audit_rounds, complete_rounds, counted_updates, rejected_updates, valid_updates
 from partyframe.sources.tables import read_checked
-from partyframe.storage.tables import StoredTable
+from partyframe.storage.tables import StoredTable, replace_tables
 
 _UPDATE_COLUMNS = ["update_id", *ROUND, "party_id", "gradient", "num_samples", "received_at"]
 
@@ -19,11 +19,9 @@ def run(spark: SparkSession, updates: str, runs: str, output: str) -> DataFrame:
     """
     update_rows = read_checked(spark, updates, "gradient_updates", _UPDATE_COLUMNS)
     run_rows = read_checked(spark, runs, "training_runs", ["run_id", "dim", "num_rounds", "roster"])
-    StoredTable(spark, output, "quarantine").replace(rejected_updates(update_rows, run_rows))
-
     counted = counted_updates(valid_updates(update_rows, run_rows))
     waiting = audit_rounds(counted, run_rows, unplanned=True).where(F.size("missing_parties") > 0)
-    StoredTable(spark, output, "waiting").replace(waiting.drop("completed_at"))
+    replace_tables(output, quarantine=rejected_updates(update_rows, run_rows), waiting=waiting.drop("completed_at"))
 
     rounds, complete = StoredTable(spark, output, "rounds"), complete_rounds(counted)
     rounds.upsert(complete.join(rounds.read(or_empty=complete.schema), [*ROUND, "fingerprint"], "left_anti"), ROUND)

@@ -13,7 +13,7 @@ from partyframe.operators.scores import (
     prepare_scores,
 )
 from partyframe.sources.tables import read_checked
-from partyframe.storage.tables import StoredTable
+from partyframe.storage.tables import replace_tables
 
 log = logging.getLogger(__name__)
 
@@ -32,5 +32,5 @@ def run(
     """
     rows = read_checked(spark, scores, "party_scores", SCORE_COLUMNS)
     log.info("%s has %d rows of %s", scores, rows.count(), rows.schema.simpleString())
-    StoredTable(spark, output, "overflowing").replace(overflowing_scores(rows, factor))
-    return StoredTable(spark, output, "prepared").replace(prepare_scores(rows, factor, pass_mark, minimum))
+    prepared = prepare_scores(rows, factor, pass_mark, minimum)
+    return replace_tables(output, prepared=prepared, overflowing=overflowing_scores(rows, factor))["prepared"]

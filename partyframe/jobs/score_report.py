@@ -8,7 +8,7 @@ from partyframe.operators.ordering import top_k
 from partyframe.operators.sampling import SAMPLE_FRACTION, mark_drawn
 from partyframe.operators.scores import SCORE_COLUMNS, best_first
 from partyframe.sources.tables import read_checked
-from partyframe.storage.tables import StoredTable
+from partyframe.storage.tables import replace_tables
 
 TOP_ROWS = 5
 
@@ -27,11 +27,12 @@ def run(
     ``totals`` (the row count and the size of a random sample).
     """
     rows = read_checked(spark, scores, "party_scores", SCORE_COLUMNS)
-    statistics = group_aggregate(rows, ["party"], statistics=("rows", "count", "mean", "max", "min"))
-    per_party = StoredTable(spark, output, "per_party").replace(statistics)
-    StoredTable(spark, output, "parties").replace(per_party.select("party"))
-    StoredTable(spark, output, "top_rows").replace(top_k(rows.dropna(subset="score"), best_first(), top))
-    marked = mark_drawn(rows, fraction, seed)
-    totals = marked.agg(F.count("*").alias("num_rows"), F.count_if("drawn").alias("num_sampled"))
-    StoredTable(spark, output, "totals").replace(totals)
-    return per_party
+    counts = [F.count("*").alias("num_rows"), F.count_if("drawn").alias("num_sampled")]
+    stored = replace_tables(
+        output,
+        per_party=group_aggregate(rows, ["party"], statistics=("rows", "count", "mean", "max", "min")),
+        top_rows=top_k(rows.dropna(subset="score"), best_first(), top),
+        totals=mark_drawn(rows, fraction, seed).agg(*counts),
+    )
+    replace_tables(output, parties=stored["per_party"].select("party"))
+    return stored["per_party"]

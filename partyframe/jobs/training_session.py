@@ -14,7 +14,7 @@ from partyframe.federated.samples import MODEL_WIDTH, SAMPLE_COLUMNS, usable_sam
 from partyframe.operators.joins import concat_tagged
 from partyframe.sources.local import from_items
 from partyframe.sources.tables import read_checked
-from partyframe.storage.tables import StoredTable
+from partyframe.storage.tables import replace_tables
 
 ANALYSIS = Schedule(rounds=2)
 _REPORT_COLUMNS = ["stage", "round_no", "party_id", "metric", "value"]
@@ -43,8 +43,6 @@ def run(
     converging = list(with_fresh_noise().rounds(random.standard_normal(width), UNTIL_CONVERGED))
 
     finals = [{"stage": "fixed_rounds", **vars(fixed[-1])}, {"stage": "convergence", **vars(converging[-1])}]
-    StoredTable(spark, output, "models").replace(from_items(spark, finals))
-
     stages = {
         "party_shapes": federation.party_sizes().withColumn("dim", F.lit(width)),
         "fixed_rounds": _round_table(spark, fixed).drop("converged"),
@@ -53,7 +51,7 @@ def run(
         "convergence": _round_table(spark, converging),
     }
     report = concat_tagged({stage: _as_metrics(table) for stage, table in stages.items()}, "stage")
-    return StoredTable(spark, output, "report").replace(report.select(*_REPORT_COLUMNS))
+    return replace_tables(output, models=from_items(spark, finals), report=report.select(*_REPORT_COLUMNS))["report"]
 
 
 def _round_table(spark: SparkSession, rounds: Sequence[Round]) -> DataFrame:

@@ -73,10 +73,11 @@ def _multiply_block(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
         tiles[column] = cells["tile"].to_numpy()
         wanted &= tiles[:, None] != tiles
     a, b = np.nonzero(wanted)
+    ids = parties.dictionary.cast(pa.string())
     return pa.table(
         {
-            "party_a": parties.dictionary.take(a),
-            "party_b": parties.dictionary.take(b),
+            "party_a": ids.take(a),
+            "party_b": ids.take(b),
             "shared_names": shared[a, b].astype(np.int64),
             "total_a": totals[a, b],
             "total_b": totals[b, a],

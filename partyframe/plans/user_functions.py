@@ -17,7 +17,7 @@ from partyframe.functions.integers import INT64_MAX
 from partyframe.operators.counters import COUNTER, DEFAULT_DELTA, counted_calls
 from partyframe.operators.folds import Fold, Row, Shortcut, fold_by_key
 from partyframe.operators.joins import join_lookup
-from partyframe.operators.scores import HIGH_SCORE, PASS_MARK
+from partyframe.operators.scores import HIGH_SCORE, PASS_MARK, SCORE_COLUMNS
 from partyframe.operators.user_functions import filter_rows, map_batches, map_rows, map_with_shared
 from partyframe.plans.scores import load_scores
 from partyframe.sources.generated import from_generator
@@ -48,7 +48,7 @@ def is_high_score(row: Row) -> bool:
 
 def user_row_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows with a raw score of at least 80."""
-    return filter_rows(load_scores(spark, data_dir), is_high_score)
+    return filter_rows(load_table(spark, data_dir, "party_scores"), is_high_score).select(*SCORE_COLUMNS)
 
 
 def features_of_arrays(batch: dict[str, np.ndarray]) -> dict[str, np.ndarray]:

@@ -15,7 +15,8 @@ DEFAULT_SETTINGS = {
 
 def get_session(name: str, master: str | None = None) -> SparkSession:
     """Return the running session, or start one. ``master`` defaults to what ``spark-submit`` was given."""
-    builder = SparkSession.builder.appName(name)
+    # Spark then removes its checkpoints once they are unused, which a stream would otherwise pile up.
+    builder = SparkSession.builder.appName(name).config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in _unset(spark, DEFAULT_SETTINGS).items():
         spark.conf.set(key, value)

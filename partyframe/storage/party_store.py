@@ -17,11 +17,12 @@ def write_by_party(rows: DataFrame, table: StoredTable, party: str = "party_id")
     return table.replace(tagged.hint("rebalance", _FOLDER), partition_by=[_FOLDER]).drop(_FOLDER)
 
 
-def read_party(table: StoredTable, party_id: str | None) -> DataFrame:
+def read_party(table: StoredTable, party_id: str | None, party: str = "party_id") -> DataFrame:
     """One party's rows. Only that party's files are opened."""
-    return table.read().where(F.col(_FOLDER) == _folder_name(F.lit(party_id).cast("string"))).drop(_FOLDER)
+    wanted = F.lit(party_id).cast("string")
+    return table.read().where((F.col(_FOLDER) == _folder_name(wanted)) & F.col(party).eqNullSafe(wanted)).drop(_FOLDER)
 
 
 def _folder_name(party_id: Column) -> Column:
     """Ids make poor folder names: Spark would merge null with empty, and some stores ignore case or limit length."""
-    return F.coalesce(F.sha2(party_id, 256), F.lit("unnamed"))
+    return F.xxhash64(party_id)

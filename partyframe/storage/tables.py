@@ -12,8 +12,10 @@ writer at a time.
 import json
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -134,6 +136,16 @@ class StoredTable:
         return filesystem.join(self.location, "_commits", f"{version:010d}.json")
 
 
+def replace_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Replace the named tables in a folder side by side, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = {}
+        for name, rows in tables.items():
+            replace = inheritable_thread_target(rows.sparkSession)(StoredTable(rows.sparkSession, output, name).replace)
+            writes[name] = pool.submit(replace, rows)
+        return {name: write.result() for name, write in writes.items()}
+
+
 def read_stored(spark: SparkSession, table: str) -> DataFrame:
     """Read the current version of a table that a job has stored."""
     return StoredTable(spark, table).read()

@@ -17,9 +17,11 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # The history of past queries would otherwise fill the default heap.
-        .config("spark.sql.ui.retainedExecutions", "10")
+        # A join that loses its key would otherwise quietly become a cross join.
+        .config("spark.sql.crossJoin.enabled", "false")
         # A zone with a clock change inside the tables' period, so that no result can lean on UTC.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

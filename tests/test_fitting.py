@@ -60,6 +60,12 @@ def test_regression_copes_with_hard_features(spark, case):
     assert len(fit.losses) <= 8
 
 
+def test_of_equally_good_weights_the_shortest_are_chosen(spark):
+    rows = np.array([[1.0, 20.0, 0.5, 3.0], [2.0, -10.0, 0.1, 1.0]])
+    fit = minimize(Coordinator.for_least_squares(sample_table(spark, {"P": rows}, labelled=True), 3, labelled=True), 3)
+    assert fit.weights == pytest.approx(np.linalg.pinv(rows[:, :-1]) @ rows[:, -1])
+
+
 def test_held_out_predictions_come_from_the_earlier_samples_alone(spark, any_dir):
     def is_later(row):
         return (row["collected_at"] or datetime.min) >= datetime(2025, 3, 24)
