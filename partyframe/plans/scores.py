@@ -1,5 +1,7 @@
 """Queries over the parties' scores."""
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,8 +80,9 @@ def materialize_prepared_scores(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def catalog_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores, published in the catalog and read back by name."""
-    published = layouts.publish_scores(spark, table_path(data_dir, "party_scores"), working_folder(spark, "warehouse"))
+    """The scores, published in the catalog and read back by name. Each data folder has a table of its own."""
+    name, warehouse = f"partyframe.scores_{zlib.crc32(str(data_dir).encode()):08x}", working_folder(spark, "warehouse")
+    published = layouts.publish_scores(spark, table_path(data_dir, "party_scores"), warehouse, name)
     return published.select(*SCORE_COLUMNS, "scored_at")
 
 

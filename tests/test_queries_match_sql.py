@@ -1,5 +1,7 @@
 """Every query whose result SQL can state agrees with DuckDB, on ordinary tables and on awkward ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from partyframe.plans import (
@@ -93,14 +95,23 @@ STATEMENTS = {
     streams.stream_local_gradients: streams_sql.PARTY_GRADIENTS,
     streams.stream_sample_predictions: streams_sql.SAMPLE_PREDICTIONS,
 }
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
-@each_query
-def test_on_ordinary_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir):
+    """The selected comparisons, run several at a time: each is a chain of tiny jobs that leaves most cores idle."""
+
+    def compare(query, tables):
+        folder = {"ordinary": data_dir, "awkward": awkward_dir}[tables]
+        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(each["query"], each["tables"]): pool.submit(compare, **each) for each in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+@pytest.mark.parametrize("tables", ["ordinary", "awkward"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
