@@ -1,12 +1,13 @@
 """The command line: ``python -m partyframe COMMAND --option ...``. A command's options are its job's parameters."""
 
 import argparse
+import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from partyframe.errors import EmptyInputError, SchemaMismatchError, TableNotFoundError, TooLargeError
 from partyframe.jobs import (
@@ -31,6 +32,13 @@ from partyframe.jobs import (
 from partyframe.session import get_session
 from partyframe.storage.tables import read_stored
 
+
+def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
+    """Run one of the ready-made queries in partyframe.plans."""
+    module, _, name = query.partition(".")
+    return getattr(importlib.import_module(f"partyframe.plans.{module}"), name)(spark, data_dir)
+
+
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "ingest-scores": score_ingest.run,
     "import-files": file_import.run,
@@ -64,9 +72,56 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "stream-coordinate": streams.coordinate,
     "stream-gradients": streams.local_gradients,
     "stream-predict": streams.predict,
+    "query": run_query,
     "show": read_stored,
 }
 
+# A parameter means the same in every job that has it.
+OPTION_HELP = {
+    "calls": "Parquet location of the counter calls",
+    "chunks": "Parquet location of the shared arrays' chunks",
+    "counters": "Parquet location of the counters",
+    "cutoff": "samples collected from this time on are held out",
+    "data_dir": "folder that holds the input tables as NAME.parquet",
+    "extension": f"format to read: {', '.join(file_import.READERS)}",
+    "factor": "what each score is multiplied by",
+    "files_per_load": "files per commit",
+    "fraction": "share of the rows to sample",
+    "inbox": "folder into which Parquet files are delivered",
+    "interval": "keep running, with a batch this often, such as '1 minute'",
+    "landing": "folder into which the parties deliver files",
+    "large_file_bytes": "larger files are streamed rather than read whole",
+    "load_no": "number of this load; one that was applied before is skipped",
+    "max_rounds": "most rounds to run",
+    "minimum": "lowest scaled score that is kept",
+    "name": "catalog name, as database.table",
+    "noise": "deviation of the normal noise on predictions; 0 turns it off",
+    "objects": "Parquet location of the shared objects",
+    "output": "folder for the results",
+    "pass_mark": "lowest scaled score that passes",
+    "plain_mean": "let every party count equally, whatever its size",
+    "query": "module and function, such as scores.top_five_scores",
+    "rate": "learning rate",
+    "rounds": "rounds to run",
+    "runs": "Parquet location of the training runs",
+    "samples": "Parquet location of the parties' samples",
+    "schema": "the records' columns, such as 'name string, score bigint'",
+    "scores": "Parquet location of the parties' scores",
+    "seed": "makes the random numbers repeatable",
+    "selectors": "patterns with *, or folders ending in /, that choose the files",
+    "specs": "Parquet location of the model specifications",
+    "start": "starting weights",
+    "suffix": "ending of the file names to read",
+    "table": "location of a stored table",
+    "target": "location of the table to add to",
+    "tasks": "Parquet location of the task calls",
+    "threshold": "a step shorter than this ends the training",
+    "top": "number of best rows to list",
+    "updates": "Parquet location of the gradient updates",
+    "weights": "the model's weights",
+    "width": "number of features",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
@@ -101,14 +156,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
     if kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=OPTION_HELP[parameter.name])
         return
     required = parameter.default is parameter.empty
+    default = None if required else parameter.default
     command.add_argument(
         flag,
         type=(get_args(kind) or [kind])[0],
         nargs="+" if get_origin(kind) is Sequence else None,
         required=required,
-        default=None if required else parameter.default,
-        help=None if required or parameter.default in (None, ()) else "default: %(default)s",
+        default=default,
+        help=OPTION_HELP[parameter.name] + ("" if default in (None, ()) else " (default: %(default)s)"),
     )

@@ -2,7 +2,7 @@
 
 import struct
 from collections.abc import Iterator, Mapping
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FractionalType, IntegralType, StringType, StructType
 
 from partyframe.arrow import as_struct
+from partyframe.sources.crc32c import crc32c
 from partyframe.sources.decoding import decode_files, record_decoder
 
 try:
@@ -46,7 +47,6 @@ message_type { name: "Example" field { name: "features" number: 1 type: TYPE_MES
 
 # A record is its length, the length's checksum, its bytes, and their checksum. Checksums are masked CRC-32C.
 _HEADER_BYTES, _CHECKSUM_BYTES = 12, 4
-_CASTAGNOLI_POLYNOMIAL = 0x82F63B78
 _CHECKSUM_MASK = 0xA282EAD8
 
 
@@ -107,13 +107,13 @@ def _example_type() -> type:
 
 
 def _payloads(content: bytes) -> Iterator[bytes]:
-    offset = 0
+    offset, checksum_of_length = 0, cache(_checksum)
     while offset < len(content):
         start = offset + _HEADER_BYTES
         if start > len(content):
             raise ValueError("cut short")
         length, length_checksum = struct.unpack_from("<QI", content, offset)
-        if _checksum(content[offset : offset + 8]) != length_checksum:
+        if checksum_of_length(content[offset : offset + 8]) != length_checksum:
             raise ValueError("wrong length checksum")
         payload, offset = content[start : start + length], start + length + _CHECKSUM_BYTES
         if offset > len(content):
@@ -123,18 +123,6 @@ def _payloads(content: bytes) -> Iterator[bytes]:
         yield payload
 
 
-def _crc_of_byte(value: int) -> int:
-    for _ in range(8):
-        value = (value >> 1) ^ (_CASTAGNOLI_POLYNOMIAL if value & 1 else 0)
-    return value
-
-
-_CRC_TABLE = [_crc_of_byte(value) for value in range(256)]
-
-
 def _checksum(data: bytes) -> int:
-    crc, table = 0xFFFFFFFF, _CRC_TABLE
-    for byte in data:
-        crc = table[(crc & 0xFF) ^ byte] ^ (crc >> 8)
-    crc ^= 0xFFFFFFFF
+    crc = crc32c(data)
     return (((crc >> 15) | (crc << 17)) + _CHECKSUM_MASK) & 0xFFFFFFFF

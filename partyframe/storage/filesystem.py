@@ -32,7 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
-    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+    if not system.exists(location):
+        return []
+    # Joined in the JVM, because fetching the entries one by one is slow for a table with thousands of commits.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+    return [path.rpartition("/")[2] for path in listing.splitlines()]
 
 
 def modified_millis(spark: SparkSession, path: str) -> int:

@@ -66,10 +66,10 @@ def example(**features):
 def framed(payload):
     """One TFRecord record."""
     length = struct.pack("<Q", len(payload))
-    return length + _masked(crc32c(length)) + payload + _masked(crc32c(payload))
+    return length + _masked(bitwise_crc32c(length)) + payload + _masked(bitwise_crc32c(payload))
 
 
-def crc32c(data):
+def bitwise_crc32c(data):
     crc = 0xFFFFFFFF
     for byte in data:
         crc ^= byte

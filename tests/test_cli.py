@@ -34,6 +34,7 @@ def test_every_command_runs_and_prints_rows(spark, awkward_dir, tmp_path, output
     values = {option: [table_path(awkward_dir, name)] for option, name in INPUT_TABLES.items()}
     values |= {option: [str(tmp_path / option)] for option in ("output", "inbox", "landing", "table", "target")}
     values |= {"extension": ["csv"], "load_no": ["0"], "cutoff": ["2025-03-24"], "weights": ["1", "-2", "0.5"]}
+    values |= {"query": ["scores.top_five_scores"], "data_dir": [awkward_dir]}
     (tmp_path / "landing").mkdir()
     for name, text in {"1.csv": "party,name,score\na,x,1\n", "1.jsonl": '{"score": 1}', "1.txt": "line"}.items():
         (tmp_path / "landing" / name).write_text(text)

@@ -9,6 +9,7 @@ import re
 import tarfile
 from collections import Counter, defaultdict
 from contextlib import suppress
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +18,18 @@ import pytest
 
 from partyframe.jobs.score_ingest import RECORD_SCHEMA
 from partyframe.plans import files as queries
+from partyframe.sources.crc32c import crc32c
 from partyframe.sources.csv_files import parse_csv
 from partyframe.sources.decoding import damage, intact
+from partyframe.sources.files import with_suffix
 from partyframe.sources.images import parse_images
 from partyframe.sources.json_lines import infer_schema, parse_json
 from partyframe.sources.parquet_files import parse_parquet
 from partyframe.sources.record_shards import parse_record_shards
+from partyframe.sources.tables import load_table
 from partyframe.sources.tar_shards import parse_tar_shards
 from tests.awkward_tables import write_table
-from tests.file_builders import crc32c, example, framed, parquet_file, png_file, tar_file
+from tests.file_builders import bitwise_crc32c, example, framed, parquet_file, png_file, tar_file
 from tests.support import INT64_MAX, INT64_MIN, assert_same_rows, read_rows
 
 INVALID = (None, None, None, False)
@@ -221,6 +225,21 @@ def test_images_survive_a_round_trip_through_every_filter(spark, tmp_path):
     assert_same_rows(queries.read_images(spark, as_table(tmp_path, contents)), expected)
 
 
+def test_delivered_images_agree_with_the_jvm_decoder(spark, data_dir, tmp_path):
+    contents = {f"{number}.png": file["content"] for number, file in enumerate(delivered(data_dir, ".png"))}
+    decoded = intact(parse_images(files_of(spark, contents))).collect()
+    assert len(decoded) > 0.8 * len(contents)
+    for image in decoded:
+        (tmp_path / image.path).write_bytes(contents[image.path])
+    expected = []
+    for (image,) in spark.read.format("image").load(str(tmp_path)).collect():
+        blue_first = np.frombuffer(image.data, np.uint8).reshape(-1, image.nChannels)
+        pixels = blue_first if image.nChannels == 1 else blue_first[:, [2, 1, 0, 3][: image.nChannels]]
+        shape = (image.width, image.height, image.nChannels)
+        expected.append((image.origin.rpartition("/")[2], *shape, pixels.tobytes(), int(pixels.sum())))
+    assert_same_rows(decoded, expected)
+
+
 def test_every_damaged_image_is_reported(spark):
     pixels = np.zeros((2, 2, 3), np.uint8)
     whole = png_file(pixels)
@@ -232,8 +251,13 @@ def test_every_damaged_image_is_reported(spark):
     assert_same_rows(intact(parsed), [("whole", 2, 2, 3, bytes(12), 0)])
 
 
-def test_record_shards_survive_a_round_trip(spark, tmp_path):
+def test_the_fast_checksum_equals_the_bitwise_one_at_every_length():
     assert crc32c(b"123456789") == 0xE3069283
+    data = np.random.default_rng(0).bytes(800)
+    assert all(crc32c(data[:length]) == bitwise_crc32c(data[:length]) for length in range(800))
+
+
+def test_record_shards_survive_a_round_trip(spark, tmp_path):
     records = [
         example(features=[0.5, math.nan], party_id=["\xe9".encode(), b"second"], sample_no=[INT64_MIN, 2], other=[1]),
         example(sample_no=[1.0], party_id=[7], features=[]),
@@ -254,6 +278,18 @@ def test_record_shards_survive_a_round_trip(spark, tmp_path):
     )
 
 
+def test_delivered_shards_encode_back_to_their_own_bytes(spark, data_dir):
+    rest = {file["path"]: file["content"] for file in delivered(data_dir, ".tfrecord")}
+    for row in sorted(queries.read_record_shards(spark, data_dir).collect(), key=lambda row: row[:2]):
+        fields = {"sample_no": [row.sample_no], "party_id": [(row.party_id or "").encode()], "features": row.features}
+        present = [(name, values) for name, values in fields.items() if row[name] is not None]
+        encodings = tuple(framed(example(**dict(order))) for order in permutations(present))
+        assert rest[row.path].startswith(encodings)
+        rest[row.path] = rest[row.path][len(encodings[0]) :]
+    files = with_suffix(load_table(spark, data_dir, "party_files"), ".tfrecord").select("path", "content")
+    assert {row.path for row in damage(parse_record_shards(files)).collect()} == {path for path in rest if rest[path]}
+
+
 @pytest.mark.parametrize("intact_records", [1, 40])
 def test_a_shard_is_read_up_to_its_first_damaged_record(spark, intact_records):
     record = framed(example(sample_no=[1], tags=[b"a", b"b"]))
