@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partyframe.operators.joins import join_lookup
-from partyframe.session import parallelism
 
 # A key with more rows than this is not left to a single task.
 HOT_ROWS = 50_000
@@ -18,10 +17,11 @@ def hot_keys(
 ) -> DataFrame | None:
     """The keys with more than ``limit`` rows, or whose rows' ``size`` adds up to more; ``None`` if there are none.
 
-    Runs one aggregation. If the keys are few they are fetched and broadcast; otherwise they stay a distributed table.
+    ``_pieces`` says into how many pieces each has to be cut to get below the limit. Finding them takes one aggregation.
+    If they are few they are fetched and broadcast; otherwise they stay a distributed table.
     """
-    sizes = rows.groupBy(*keys).agg((F.count("*") if size is None else F.sum(size)).alias("_size"))
-    hot = sizes.where(F.col("_size") > limit).select(*keys)
+    total = F.count("*") if size is None else F.sum(size)
+    hot = rows.groupBy(*keys).agg(F.ceil(total / limit).alias("_pieces")).where(F.col("_pieces") > 1)
     fetched = hot.limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if fetched.num_rows > MAX_BROADCAST_KEYS:
         return hot
@@ -30,7 +30,8 @@ def hot_keys(
 
 def separate(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose keys are not among the :func:`hot_keys`, and those whose keys are."""
-    return join_lookup(rows, hot, hot.columns, "left_anti"), join_lookup(rows, hot, hot.columns, "left_semi")
+    keys = hot.drop("_pieces").columns
+    return join_lookup(rows, hot, keys, "left_anti"), join_lookup(rows, hot, keys, "left_semi")
 
 
 def join_salted(
@@ -38,13 +39,15 @@ def join_salted(
 ) -> DataFrame:
     """An inner ``join_lookup`` for rows so costly that a key is hot long before adaptive execution would split it.
 
-    The rows of each hot key are dealt out to all cores by the column ``spread_by``, and its lookup row goes to each.
+    The rows of each hot key are cut into pieces by the column ``spread_by``, and its lookup row is copied to each.
     """
     hot = hot_keys(rows, keys, limit)
     if hot is None:
         return join_lookup(rows, lookup, keys)
-    hot = hot.withColumn("_salts", F.lit(parallelism(rows.sparkSession)))
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = join_lookup(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copied = join_lookup(lookup, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_lookup(salted, copied, [*keys, "_salt"]).drop("_salt", "_salts")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_lookup(side, hot, keys, "left").fillna(1, ["_pieces"]).withColumn("_salt", salt).drop("_pieces")
+
+    pieces = salted(rows, F.pmod(F.hash(spread_by), F.col("_pieces")))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    return join_lookup(pieces, copies, [*keys, "_salt"]).drop("_salt")

@@ -93,7 +93,7 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, skewed):
 
 def test_hot_keys_are_broadcast_only_while_they_are_few(spark, skewed, monkeypatch):
     assert hot_keys(skewed, ["key"], limit=50_000) is None
-    assert_same_rows(hot_keys(skewed, ["key"], limit=1000), [(0,)])
+    assert_same_rows(hot_keys(skewed, ["key"], limit=1000), [(0, 50)])
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 10)
     with settings(spark, NO_BROADCAST_OR_COALESCING):
         ordinary, crowded = separate(skewed, hot_keys(skewed, ["key"], limit=1))
