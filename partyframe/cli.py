@@ -9,7 +9,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partyframe.errors import EmptyInputError, SchemaMismatchError, TableNotFoundError, TooLargeError
+from partyframe.errors import TableNotFoundError
 from partyframe.jobs import (
     convergence,
     coordinator_rounds,
@@ -147,7 +147,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("partyframe").setLevel(logging.INFO)
     try:
         result = COMMANDS[command](get_session(f"partyframe {command}", master), **options)
-    except (EmptyInputError, SchemaMismatchError, TableNotFoundError, TooLargeError) as problem:
+    except (ValueError, TableNotFoundError) as problem:
         parser.exit(1, f"{command}: {problem}\n")
     if preview:
         result.show(preview, truncate=60)

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from partyframe.arrow import from_records
 from partyframe.errors import EmptyInputError
 from partyframe.federated.blocks import condense, pack, to_matrix
-from partyframe.federated.descent import FIXED_ROUNDS, Round, Schedule, descend
+from partyframe.federated.descent import FIXED_ROUNDS, Round, Schedule, descend, final_weights
 from partyframe.federated.rules import LocalData, LocalRule, LocalUpdate, least_squares
 from partyframe.functions import vectors
 from partyframe.operators.joins import concat
@@ -125,10 +125,7 @@ class Coordinator:
 
     def train(self, start: Weights, schedule: Schedule = FIXED_ROUNDS) -> np.ndarray:
         """The weights after the last round. ``start`` is not changed, and zero rounds return a copy of it."""
-        weights = np.array(start, dtype=float)
-        for finished in self.rounds(start, schedule):
-            weights = finished.weights
-        return weights
+        return final_weights(start, self.rounds(start, schedule))
 
     def party_sizes(self) -> DataFrame:
         """Each party's ``num_samples``."""
@@ -166,12 +163,13 @@ def _answer_blocks(
             matrix = to_matrix(cells, block["width"])
             features, labels = (matrix[:, :-1], matrix[:, -1]) if labelled else (matrix, None)
             random = np.random.default_rng([*seeds, block["stream"] % 2**64])
+            data = LocalData(features, labels, block["num_samples"], random, block["party_id"])
             for candidate, weights in enumerate(candidates):
-                update = LocalUpdate(*rule(LocalData(features, labels, block["num_samples"], random), weights))
+                update = LocalUpdate(*rule(data, weights))
                 if len(update.gradient) != len(weights):
                     raise ValueError(f"the rule's gradient has {len(update.gradient)} elements, not {len(weights)}")
                 if update.num_samples > 0:
-                    yield {"candidate": candidate, "party_id": block["party_id"], **update._asdict()}
+                    yield {"candidate": candidate, "party_id": data.party_id, **update._asdict()}
 
 
 def _average(updates: DataFrame, keys: Sequence[str], width: int, weighted: bool) -> DataFrame:

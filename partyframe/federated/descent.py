@@ -1,6 +1,6 @@
 """Gradient descent with an optional stop test, wherever the gradients come from."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,3 +51,11 @@ def descend(
             return
         weights = weights - step
         yield Round(round_no, weights, change, converged=False)
+
+
+def final_weights(start: np.ndarray, rounds: Iterable[Round]) -> np.ndarray:
+    """Run ``rounds`` to their end and return the weights kept: a copy of ``start`` if there are no rounds."""
+    weights = np.array(start, dtype=float)
+    for finished in rounds:
+        weights = finished.weights
+    return weights

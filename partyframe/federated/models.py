@@ -4,7 +4,6 @@ The samples are condensed once per party and width. A model then needs only one
 where its row is, and the cost is one pass over the samples plus a little per model.
 """
 
-from collections import deque
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql.types import DataType
 
 from partyframe.arrow import to_vectors
 from partyframe.federated.blocks import condense, merge_blocks, to_matrix
-from partyframe.federated.descent import FIXED_ROUNDS, Round, Schedule, descend
+from partyframe.federated.descent import FIXED_ROUNDS, Round, Schedule, descend, final_weights
 from partyframe.federated.rules import LocalData, least_squares
 from partyframe.federated.samples import MODEL_WIDTH, usable_samples
 from partyframe.functions import vectors
@@ -131,10 +130,8 @@ def _condense_for(models: DataFrame, samples: DataFrame, keys: Sequence[str]) ->
 def _train(models: DataFrame) -> DataFrame:
     @F.arrow_udf("array<double>")
     def train(starts: pa.Array, cells: pa.Array, sizes: pa.Array, rounds: pa.Array, rates: pa.Array) -> pa.Array:
-        finals, schedules = [], map(Schedule, rounds.to_pylist(), rates.to_pylist())
-        for (start, data), schedule in zip(_with_data(starts, cells, sizes), schedules):
-            last = deque(_rounds(start, data, schedule), maxlen=1)
-            finals.append(last[0].weights if last else start)
+        each = zip(_with_data(starts, cells, sizes), map(Schedule, rounds.to_pylist(), rates.to_pylist()))
+        finals = [final_weights(start, _rounds(start, data, schedule)) for (start, data), schedule in each]
         return pa.array(finals, pa.list_(pa.float64()))
 
     trained = train("weights", "cells", "num_samples", "num_rounds", "learning_rate")

@@ -1,8 +1,8 @@
 """Combining a round's gradients by a caller's own rule."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partyframe.arrow import to_numpy
-from partyframe.errors import TooLargeError
+from partyframe.errors import EmptyInputError, TooLargeError
 from partyframe.federated.averaging import ROUND, gradient_elements, ragged_rounds, usable_updates
+from partyframe.federated.coordinator import Coordinator
+from partyframe.federated.descent import FIXED_ROUNDS, Schedule, descend, final_weights
 from partyframe.operators.joins import join_lookup
 from partyframe.operators.running import RANGE, running, with_ranges
 from partyframe.operators.skew import hot_keys, separate
@@ -29,9 +31,12 @@ class RoundUpdates(NamedTuple):
     num_samples: np.ndarray
 
 
+RoundRule = Callable[[RoundUpdates], np.ndarray]
+
+
 def reduce_rounds(
     updates: DataFrame,
-    rule: Callable[[RoundUpdates], np.ndarray],
+    rule: RoundRule,
     large_rounds: Callable[[DataFrame], DataFrame] | None = None,
     max_values: int = MAX_ROUND_VALUES,
 ) -> DataFrame:
@@ -53,6 +58,22 @@ def reduce_rounds(
     return _apply_rule(ordinary, rule).unionByName(large_rounds(even))
 
 
+def train_with_reducer(
+    coordinator: Coordinator, start: Sequence[float], rule: RoundRule, schedule: Schedule = FIXED_ROUNDS, **options: Any
+) -> np.ndarray:
+    """Train with ``rule`` in place of the coordinator's average; ``options`` go to :func:`reduce_rounds`."""
+
+    def gradient_at(weights: np.ndarray, round_no: int) -> np.ndarray:
+        as_logged = {"run_id": F.lit(0).cast("bigint"), "round_no": F.lit(round_no), "update_id": F.col("party_id")}
+        reduced = reduce_rounds(coordinator.updates(weights, round_no).withColumns(as_logged), rule, **options)
+        elements = sorted(reduced.select("pos", "gradient").collect())
+        if not elements:
+            raise EmptyInputError(f"round {round_no} has no usable gradients")
+        return np.array([element.gradient for element in elements])
+
+    return final_weights(start, descend(gradient_at, start, schedule))
+
+
 def median_rule(updates: RoundUpdates) -> np.ndarray:
     """The median of each element, which a few wild gradients cannot drag away."""
     return np.median(updates.gradients, axis=0)
@@ -74,7 +95,7 @@ def distributed_median(updates: DataFrame) -> DataFrame:
     )
 
 
-def _apply_rule(usable: DataFrame, rule: Callable[[RoundUpdates], np.ndarray]) -> DataFrame:
+def _apply_rule(usable: DataFrame, rule: RoundRule) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, party_ids, gradients, sizes = batch["updates"].values.flatten()

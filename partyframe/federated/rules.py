@@ -12,12 +12,14 @@ class LocalData(NamedTuple):
     """One block of a party's samples.
 
     ``num_samples`` is the number of rows, unless the block is condensed. ``random`` is fresh in every round.
+    ``party_id`` lets a rule treat parties differently; it is ``None`` for a block that pools several.
     """
 
     features: np.ndarray
     labels: np.ndarray | None
     num_samples: int
     random: np.random.Generator | None = None
+    party_id: str | None = None
 
 
 class LocalUpdate(NamedTuple):

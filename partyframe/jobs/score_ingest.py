@@ -7,6 +7,7 @@ therefore leaves each file either wholly loaded or untouched, and the next run t
 from collections.abc import Iterator, Sequence
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from partyframe.operators.joins import concat
 from partyframe.sources.csv_files import parse_csv, scan_csv
 from partyframe.sources.files import larger_than, list_folder, read_listed, with_suffix
 from partyframe.sources.json_lines import json_lines, parse_json
-from partyframe.sources.local import from_items
+from partyframe.sources.local import from_arrow
 from partyframe.sources.parquet_files import parse_parquet, scan_parquet
 from partyframe.sources.text import scan_lines
 from partyframe.storage.tables import StoredTable
@@ -43,7 +44,7 @@ def run(
         large = larger_than(spark, landing, paths, large_file_bytes)
         small = read_listed(spark, landing, [path for path in paths if path not in large])
         records = [*_parse_whole(small), *_scan_large(spark, landing, sorted(large))]
-        _commit(records, from_items(spark, [{"path": path} for path in paths]), target)
+        _commit(records, from_arrow(spark, pa.table({"path": paths})), target)
     return read_scores(spark, target)
 
 

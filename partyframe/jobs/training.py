@@ -9,6 +9,7 @@ import logging
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from partyframe.federated.descent import FIXED_ROUNDS, Schedule
 from partyframe.federated.rules import NOISE_STD
 from partyframe.federated.samples import MODEL_WIDTH, SAMPLE_COLUMNS, rejected_samples, usable_samples
 from partyframe.functions import vectors
-from partyframe.sources.local import from_items
+from partyframe.sources.local import from_arrow
 from partyframe.sources.tables import read_checked
 from partyframe.storage import filesystem
 from partyframe.storage.tables import StoredTable
@@ -95,8 +96,8 @@ def train(
         weights = np.array([saved[name] for name in starts])
     for finished in coordinator.rounds(weights, schedule, rounds_done):
         weights = finished.weights
-        models = [{"start_kind": name, "weights": row} for name, row in zip(starts, weights)]
-        progress.replace(from_items(spark, models), version=finished.round_no)
+        models = pa.table({"start_kind": list(starts), "weights": list(weights)})
+        progress.replace(from_arrow(spark, models), version=finished.round_no)
         log.info("round %d: weight norms %s", finished.round_no, np.linalg.norm(weights, axis=1))
 
     by_name = F.map_from_arrays(F.lit(list(starts)), F.array(*map(vectors.literal, weights)))

@@ -1,5 +1,8 @@
 """Queries that describe the parties' samples and train models on them."""
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from partyframe.federated.coordinator import Coordinator
 from partyframe.federated.fitting import local_versus_shared
 from partyframe.federated.local import predict, sampled_gradient
 from partyframe.federated.models import gradients_at_start, starting_models
+from partyframe.federated.reducers import distributed_median, median_rule, train_with_reducer
 from partyframe.federated.rules import NOISE_STD, LocalData, LocalUpdate
 from partyframe.federated.samples import MODEL_WIDTH, usable_samples
 from partyframe.federated.statistics import feature_quantiles
@@ -106,6 +110,13 @@ def federated_train_plain_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trained(coordinator, np.array(WARM_WEIGHTS)).drop("total_samples")
 
 
+def federated_train_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model after three rounds that step by the median of the parties' gradients, which no one party can skew."""
+    coordinator = Coordinator.for_least_squares(_usable(spark, data_dir), MODEL_WIDTH)
+    train = partial(train_with_reducer, rule=median_rule, large_rounds=distributed_median)
+    return _trained(coordinator, np.array(WARM_WEIGHTS), train).drop("total_samples")
+
+
 def federated_train_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model after three rounds on the embeddings, with each label as a party."""
     samples = load_table(spark, data_dir, "embeddings").select(
@@ -167,9 +178,9 @@ def _weight_rows(models: DataFrame) -> DataFrame:
     return by_position(models, "weights", "weight")
 
 
-def _trained(coordinator: Coordinator, start: np.ndarray) -> DataFrame:
+def _trained(coordinator: Coordinator, start: np.ndarray, train: Callable = Coordinator.train) -> DataFrame:
     try:
-        weights = coordinator.train(start)
+        weights = train(coordinator, start)
     except EmptyInputError:
         weights = []
     return _weight_rows(coordinator.census().select(vectors.literal(weights).alias("weights"), "*"))

@@ -10,6 +10,8 @@ from partyframe.plans.shared_sql import (
     start_weights,
 )
 
+_WEIGHTED_MEAN = "sum(gradient * num_samples) / sum(num_samples)::DOUBLE"
+
 
 def _party_gradients(models: str, belongs: str = "true") -> str:
     """Per model, party and position: the gradient on the table ``samples``, straight from the rows."""
@@ -23,7 +25,7 @@ def _party_gradients(models: str, belongs: str = "true") -> str:
     """
 
 
-def _training(models: str, samples: str, share: str = "num_samples", belongs: str = "true") -> str:
+def _training(models: str, samples: str, combined: str = _WEIGHTED_MEAN, belongs: str = "true") -> str:
     """Common table expressions up to ``history``, every model's weights after each round from 0, and ``trained``."""
     active = "(SELECT * FROM history JOIN settings USING (model_id) WHERE round_no < num_rounds)"
     return f"""
@@ -39,7 +41,7 @@ def _training(models: str, samples: str, share: str = "num_samples", belongs: st
         UNION ALL
         SELECT model_id, round_no + 1, list(weights[pos + 1] - rate * mean ORDER BY pos)
         FROM (
-            SELECT model_id, pos, sum(gradient * {share}) / sum({share})::DOUBLE AS mean
+            SELECT model_id, pos, {combined} AS mean
             FROM ({_party_gradients(active, belongs)}) GROUP BY model_id, pos
         ) JOIN {active} USING (model_id)
         GROUP BY model_id, round_no
@@ -118,7 +120,12 @@ SELECT model_id AS run_id, pos, weight, num_parties, total_samples FROM trained
 """
 
 PLAIN_MEAN_MODEL = f"""
-{_training(_one_model(WARM_WEIGHTS, 3), USABLE_SAMPLES, share="1")} SELECT pos, weight, num_parties FROM trained
+{_training(_one_model(WARM_WEIGHTS, 3), USABLE_SAMPLES, "avg(gradient)")} SELECT pos, weight, num_parties FROM trained
+"""
+
+MEDIAN_MODEL = f"""
+{_training(_one_model(WARM_WEIGHTS, 3), USABLE_SAMPLES, "median(gradient)")}
+SELECT pos, weight, num_parties FROM trained
 """
 
 EMBEDDING_MODEL = f"""

@@ -85,6 +85,7 @@ STATEMENTS = {
     training.federated_train_specs: training_sql.TRAINED_SPECS,
     training.federated_train_rosters: training_sql.TRAINED_RUNS,
     training.federated_train_plain_mean: training_sql.PLAIN_MEAN_MODEL,
+    training.federated_train_median: training_sql.MEDIAN_MODEL,
     training.federated_train_wide: training_sql.EMBEDDING_MODEL,
     streams.stream_score_preparation: scores_sql.PREPARED_SCORES,
     streams.stream_party_score_stats: streams_sql.DEDUPLICATED_PARTY_STATISTICS,

@@ -40,6 +40,15 @@ def test_prepared_rows_are_appended_once_across_restarts(spark, awkward_dir, out
     assert_matches_sql(scores.read_prepared(spark, output), scores_sql.PREPARED_SCORES, awkward_dir)
 
 
+def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path, output):
+    load_table(spark, awkward_dir, "party_scores").repartition(7).write.parquet(str(tmp_path / "party_scores.parquet"))
+    query = scores.start_preparation(replay_table(spark, str(tmp_path), "party_scores"), output)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 3
+    assert str(tmp_path) in query.lastProgress.sources[0].description
+    assert_matches_sql(scores.read_prepared(spark, output), scores_sql.PREPARED_SCORES, awkward_dir)
+
+
 def test_party_statistics_resume_between_their_two_commits(spark, awkward_dir, output, stop_at_commit):
     stream = replay_table(spark, awkward_dir, "party_scores", batches=4)
     with stop_at_commit("statistics", 1):

@@ -56,6 +56,14 @@ def test_a_rule_without_a_loss_can_train_in_fixed_rounds(spark):
     assert coordinator.train([9, 9], Schedule(rounds=1, learning_rate=1.0)) == pytest.approx([0.8, 0.8])
 
 
+def test_parties_may_follow_different_rules_or_abstain(spark):
+    def only_q(data, weights):
+        return least_squares()(data, weights) if data.party_id == "Q" else LocalUpdate(weights, 0)
+
+    answer = Coordinator.for_rule(sample_table(spark, SMALL_PARTIES), only_q).ask([1, 2])
+    assert (answer.gradients[0].tolist(), answer.total_samples) == (pytest.approx([7 / 3, 5 / 3]), 3)
+
+
 @pytest.mark.parametrize(
     ("start", "rounds", "kept", "converged"), [(1, 8, 0.0016384, True), (0, 2, 0, True), (100, 10, 0.01048576, False)]
 )
@@ -110,6 +118,17 @@ def test_seeded_noise_is_fresh_each_round_and_ignores_partitioning(spark, width)
     assert many.ask(np.zeros(width), round_no=2).gradients != pytest.approx(first)
 
 
+def test_a_run_far_wider_than_its_few_samples(spark, tmp_path):
+    random = np.random.default_rng(0)
+    matrix, start = random.normal(size=(3, 2048)), random.normal(size=2048)
+    samples = [(number, "ab"[number % 2], row) for number, row in enumerate([*matrix.tolist(), [2.0]])]
+    write_table(tmp_path, "party_samples", samples)
+    runs = [(1, None, 2048, 3, 1e-3, start.tolist(), ["a", "b"]), (2, None, 1, 1, 0.1, [1.0], ["a", "b"])]
+    write_table(tmp_path, "training_runs", runs)
+    wide = [(1, pos, weight, 2, 3) for pos, weight in enumerate(noise_free(matrix, start, rate=1e-3).tolist())]
+    assert_same_rows(queries.federated_train_rosters(spark, str(tmp_path)), [*wide, (2, 0, 0.6, 1, 1)])
+
+
 def test_noisy_training_stays_near_the_noise_free_result(spark, any_dir):
     parties = matrices(any_dir)
     pooled = np.vstack(list(parties.values()))
