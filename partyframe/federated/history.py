@@ -1,13 +1,20 @@
 """Applying complete rounds to their runs' models, in order."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.federated.averaging import ROUND
+from partyframe.federated.averaging import ROUND, gradient_elements
 from partyframe.federated.descent import UNTIL_CONVERGED
 from partyframe.federated.models import with_defaults
 from partyframe.functions import vectors
 from partyframe.operators.joins import join_lookup
+from partyframe.operators.running import running
+
+# The most numbers, planned rounds times width, that one run may put through a single task.
+MAX_RUN_VALUES = 200_000
+ROUNDS_PER_BLOCK = 1024
 
 
 def run_models(runs: DataFrame) -> DataFrame:
@@ -23,53 +30,47 @@ def first_step(models: DataFrame, rounds: DataFrame) -> DataFrame:
     return models.join(first, "run_id").select(*models.columns, stepped.alias("new_weights"))
 
 
-def trajectories(models: DataFrame, rounds: DataFrame) -> DataFrame:
+def round_blocks(runs: DataFrame) -> list[Column]:
+    """The blocks in which :func:`trajectories` should spread each run over tasks; none unless some run is very long."""
+    long_runs = with_defaults(runs).where(F.col("num_rounds").cast("bigint") * F.col("dim") > MAX_RUN_VALUES)
+    return [] if long_runs.isEmpty() else [F.floor(F.col("round_no") / ROUNDS_PER_BLOCK)]
+
+
+def trajectories(models: DataFrame, rounds: DataFrame, blocks: Sequence[Column]) -> DataFrame:
     """Per run, further applied round and ``pos``: the ``step`` subtracted and the ``weight`` after it.
 
     Rounds apply from the model's ``rounds_applied`` up to its ``num_rounds``, stopping before the first that is not
-    complete. A window holds one number per planned round of one run, however many updates there were.
+    complete. ``blocks`` come from :func:`round_blocks`.
     """
-    done = F.col("rounds_applied")
-    due = join_lookup(rounds.select(*ROUND, "gradient"), models, ["run_id"]).where(
-        (F.col("round_no") > done) & (F.col("round_no") <= F.col("num_rounds"))
-    )
-    steps = due.select("*", F.posexplode_outer("gradient").alias("pos", "slope")).select(
-        *ROUND,
-        "pos",
-        "rounds_applied",
-        F.get("weights", F.col("pos")).alias("start"),
-        (F.col("learning_rate") * F.col("slope")).alias("step"),
-    )
-    so_far = Window.partitionBy("run_id", "pos").orderBy("round_no").rowsBetween(Window.unboundedPreceding, 0)
+    round_no, done = F.col("round_no"), F.col("rounds_applied")
+    joined = join_lookup(rounds.select(*ROUND, "gradient"), models, ["run_id"])
+    due = joined.where((round_no > done) & (round_no <= F.col("num_rounds"))).withColumn("one", F.lit(1))
+    counted = running(due, F.sum, "one", ["run_id"], ["round_no"], blocks)
+    unbroken = counted.where(round_no - 1 == done + F.coalesce("before", F.lit(0)))
+
     # Folding the start into the first term subtracts the steps one at a time, as a live coordinator would.
-    term = F.when(F.col("round_no") - 1 == done, F.col("start")).otherwise(0.0) - F.col("step")
-    return (
-        steps.withColumns({"weight": F.sum(term).over(so_far), "_count": F.count("*").over(so_far)})
-        .where(F.col("round_no") == done + F.col("_count"))
-        .select(*ROUND, "pos", "step", "weight")
-    )
+    step = F.col("learning_rate") * F.col("value")
+    start = F.when(round_no - 1 == done, F.get("weights", F.col("pos"))).otherwise(0.0)
+    terms = gradient_elements(unbroken).select(*ROUND, "pos", step.alias("step"), (start - step).alias("term"))
+    summed = running(terms, F.sum, "term", ["run_id", "pos"], ["round_no"], blocks)
+    return summed.select(*ROUND, "pos", "step", (F.coalesce("before", F.lit(0.0)) + F.col("term")).alias("weight"))
 
 
-def advance(models: DataFrame, rounds: DataFrame) -> DataFrame:
-    """``weights`` and ``rounds_applied`` of the models to which at least one further round applies."""
-    return (
-        trajectories(models, rounds)
-        .groupBy("run_id", "pos")
-        .agg(F.max_by("weight", "round_no").alias("weight"), F.max("round_no").alias("round_no"))
-        .groupBy("run_id")
-        .agg(
-            vectors.assemble(F.col("pos"), F.col("weight")).alias("weights"),
-            F.max("round_no").alias("rounds_applied"),
-        )
+def latest_models(steps: DataFrame) -> DataFrame:
+    """From :func:`trajectories`: the ``weights`` and ``rounds_applied`` of each model that moved."""
+    last = steps.groupBy("run_id", "pos").agg(
+        F.max_by("weight", "round_no").alias("weight"), F.max("round_no").alias("round_no")
+    )
+    return last.groupBy("run_id").agg(
+        vectors.assemble(F.col("pos"), F.col("weight")).alias("weights"), F.max("round_no").alias("rounds_applied")
     )
 
 
-def training_curves(models: DataFrame, rounds: DataFrame, threshold: float = UNTIL_CONVERGED.threshold) -> DataFrame:
-    """Per applied round: ``weight_norm``, ``weight_change``, and whether the stop test would have fired."""
+def training_curves(steps: DataFrame, threshold: float = UNTIL_CONVERGED.threshold) -> DataFrame:
+    """From :func:`trajectories`, per round: ``weight_norm``, ``weight_change`` and whether the stop test was met."""
     weight, step = F.col("weight"), F.col("step")
     norms = (
-        trajectories(models, rounds)
-        .groupBy(*ROUND)
+        steps.groupBy(*ROUND)
         .agg(F.sqrt(F.sum(weight * weight)).alias("weight_norm"), F.sqrt(F.sum(step * step)).alias("weight_change"))
         .withColumns({name: F.coalesce(name, F.lit(0.0)) for name in ("weight_norm", "weight_change")})
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from partyframe.federated import averaging
 from partyframe.federated.averaging import ROUND
-from partyframe.federated.history import first_step, run_models, training_curves
+from partyframe.federated.history import first_step, round_blocks, run_models, training_curves, trajectories
 from partyframe.federated.rosters import audit_rounds, complete_rounds, counted_updates, rejected_updates, valid_updates
 from partyframe.functions import vectors
 from partyframe.jobs import coordinator_rounds
@@ -80,8 +80,8 @@ def gradient_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's training curve, rebuilt from its logged gradients."""
-    models = run_models(load_table(spark, data_dir, "training_runs"))
-    return training_curves(models, complete_rounds(_counted(spark, data_dir)))
+    runs, rounds = load_table(spark, data_dir, "training_runs"), complete_rounds(_counted(spark, data_dir))
+    return training_curves(trajectories(run_models(runs), rounds, round_blocks(runs)))
 
 
 def round_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:

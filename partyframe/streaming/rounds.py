@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partyframe.federated.averaging import ROUND
-from partyframe.federated.history import advance, run_models
+from partyframe.federated.history import latest_models, round_blocks, run_models, trajectories
 from partyframe.federated.rosters import complete_rounds, counted_updates, valid_updates
 from partyframe.storage.tables import StoredTable
 from partyframe.streaming.sinks import for_each_batch
@@ -85,4 +85,5 @@ def read_models(runs: DataFrame, output: str, before: int | None = None) -> Data
 def _apply_rounds(closed: DataFrame, runs: DataFrame, output: str, batch_id: int) -> None:
     spark = closed.sparkSession
     touched = read_models(runs, output, batch_id).join(closed.select("run_id").distinct(), "run_id", "left_semi")
-    StoredTable(spark, output, "models").upsert(advance(touched, read_finished(spark, output)), ["run_id"], batch_id)
+    steps = trajectories(touched, read_finished(spark, output), round_blocks(runs))
+    StoredTable(spark, output, "models").upsert(latest_models(steps), ["run_id"], batch_id)

@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from partyframe.federated.history import round_blocks, run_models, trajectories
 from partyframe.operators import skew
 from partyframe.operators.counters import answer_on_arrival, replay_calls
 from partyframe.operators.joins import join_history, join_lookup
 from partyframe.operators.skew import hot_keys, join_salted, separate
 from partyframe.plans import calls, files, scores, training, updates
 from partyframe.sources.local import empty_frame
+from partyframe.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, plan_of, settings
 
 NO_BROADCAST_OR_COALESCING = {
@@ -121,3 +123,13 @@ def test_one_counter_is_replayed_and_answered_by_many_tasks(spark):
         assert largest_share(answered) < 0.3
         assert replayed.where("counter_value = call_id + 1").count() == 60_000
         assert answered.where("exact_value = call_id + 1").count() == 60_000
+
+
+def test_one_very_long_run_is_replayed_by_many_tasks(spark):
+    runs = spark.createDataFrame([(1, None, 1, 2**31 - 1, 0.5, [7.0], None)], SCHEMAS["training_runs"])
+    numbers = spark.range(1, 60_000).where("id != 50001")
+    rounds = numbers.selectExpr("1L AS run_id", "int(id) AS round_no", "array(2D) AS gradient")
+    with settings(spark, NO_BROADCAST_OR_COALESCING):
+        steps = trajectories(run_models(runs), rounds, round_blocks(runs))
+        assert largest_share(steps) < 0.3
+        assert tuple(steps.selectExpr("count(*)", "bool_and(weight = 7 - round_no)").first()) == (50_000, True)
