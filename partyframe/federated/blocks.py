@@ -60,9 +60,10 @@ def condense(
 
     summed = materialize(summed, "moments")
     is_done = F.col("is_precise") if labelled else F.col("cells").isNotNull()
-    done, left_over = summed.where(is_done).drop("is_precise"), summed.where(~is_done)
-    if left_over.isEmpty():
-        return done
+    # Groups too small to judge are not worth a second pass of their own: the others' error dwarfs their rounding.
+    if summed.agg(F.bool_and(is_done)).first()[0]:
+        return summed.drop("is_precise")
+    done, left_over = summed.where(is_done).drop("is_precise"), summed.where(~is_done.eqNullSafe(True))
     again = join_lookup(rows.withColumn("width", F.array_size("row")), left_over, [*keys, "width"], "left_semi")
     return done.unionByName(_condense_by_qr(again.drop("width"), keys))
 
@@ -104,7 +105,8 @@ def _condense_by_sums(rows: DataFrame, keys: Sequence[str], max_width: int) -> D
     )
 
 
-def _square_root(triangle: np.ndarray, width: int, size: int) -> tuple[bytes | None, bool]:
+def _square_root(triangle: np.ndarray, width: int, size: int) -> tuple[bytes | None, bool | None]:
+    """The root, and whether it is precise; ``None`` for that if the samples are so few that they may fit by chance."""
     if len(triangle) < width * (width + 1) // 2:
         return None, False
     moments, lower = np.empty((width, width)), np.tril_indices(width)
@@ -115,7 +117,7 @@ def _square_root(triangle: np.ndarray, width: int, size: int) -> tuple[bytes | N
     products = np.outer(scales, scales)
     spreads, directions = np.linalg.eigh(np.divide(moments, products, out=np.eye(width), where=products > 0))
     root = (directions * np.sqrt(spreads.clip(min=0))) @ directions.T * scales
-    return root.tobytes(), bool(size < width or spreads[0] > _RESOLUTION)
+    return root.tobytes(), bool(spreads[0] > _RESOLUTION) if size >= 2 * width else None
 
 
 def _condense_by_qr(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -23,6 +23,8 @@ MIN_PARTY_SAMPLES = 20
 _FLAT = 1e-14
 # Distance between the weights at which gradients are compared, relative to the typical residual.
 _PROBE = 1e-5
+# A loss that has shrunk by this factor is a perfect fit plus rounding error.
+_PERFECT = 1e-24
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Fit:
 
 
 def minimize(
-    coordinator: Coordinator, width: int, max_rounds: int = 100, tolerance: float = 1e-7, target_loss: float = 0.0
+    coordinator: Coordinator, width: int, max_rounds: int = 100, tolerance: float = 1e-7, target_loss: float = -np.inf
 ) -> Fit:
     """Minimise the loss of the coordinator's rule, from zero weights, by Newton's method.
 
@@ -63,10 +65,11 @@ def minimize(
             weights, gradient = trial, answer.gradients[0]
             curvature = (answer.gradients[1:] - gradient) @ axes.T / reach
             step = _newton_step(curvature, axes @ gradient) @ axes
-            reach = _PROBE * np.sqrt(abs(losses[0]))
+            reach = _PROBE * np.sqrt(abs(losses[0]) or 1.0)
         else:
             step = step / 4
-        if losses[-1] <= target_loss or -gradient @ step <= tolerance * abs(losses[-1]):
+        is_low_enough = losses[-1] <= target_loss or abs(losses[-1]) <= _PERFECT * abs(losses[0])
+        if is_low_enough or -gradient @ step <= tolerance * abs(losses[-1]):
             break
     else:
         log.warning("the loss was still falling after %d rounds", max_rounds)

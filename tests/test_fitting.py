@@ -51,7 +51,7 @@ def test_regression_copes_with_hard_features(spark, case):
         "redundant": (base[:, [0, 0, 2]] * [1, 3, 0], labels),
         "nearly redundant": (base @ [[1, 1, 0], [0, 1e-5, 0], [0, 0, 1]], labels),
         "exact and huge": (base, base @ [1e6, 2e6, 3e6]),
-        "two rows": (base[:2], labels[:2]),
+        "two rows": (base[:2] + 1e4, labels[:2] * 1e6),
         "zeros": (base * 0, labels),
     }[case]
     samples = sample_table(spark, {"P": np.column_stack([features, labels])}, labelled=True)

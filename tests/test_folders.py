@@ -13,7 +13,7 @@ from partyframe.sources.files import list_folder, read_folder, select_files, wit
 from partyframe.sources.json_lines import json_lines
 from partyframe.sources.tables import load_table, read_paths
 from partyframe.sources.text import scan_lines
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, read_rows, settings
 
 ODD_NAME = "scores/100% [sure]/a+b {1}%20\xe9.csv"
 
@@ -52,6 +52,14 @@ def test_selectors_choose_the_same_files_in_a_folder(spark, landing, table, sele
     assert_same_rows(read_folder(spark, landing, selectors), select_files(table, selectors).collect())
 
 
+def test_files_that_a_filter_excludes_are_not_opened(spark, tmp_path):
+    deliver(tmp_path, "a/small.csv", b"x")
+    deliver(tmp_path, "a/large.bin", bytes(100))
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        assert [row.content for row in with_suffix(read_folder(spark, str(tmp_path)), ".csv").collect()] == [b"x"]
+        assert [row.content for row in read_folder(spark, str(tmp_path), ["*/*.csv"]).collect()] == [b"x"]
+
+
 def test_a_selector_may_be_a_uri_outside_the_folder(spark, landing, tmp_path):
     deliver(tmp_path, "other/x.bin", b"x")
     chosen = read_folder(spark, landing, [f"file://{tmp_path}/*/*.bin", "images/a/1.png"])
