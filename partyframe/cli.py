@@ -56,6 +56,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "merge-counter-calls": counter_state.run,
     "shard-samples": layouts.shard_samples,
     "describe-features": feature_statistics.run,
+    "estimate-quantiles": feature_statistics.run_quantiles,
     "train": training.run,
     "report-rounds": training.report_rounds,
     "converge": convergence.run,
@@ -99,6 +100,7 @@ OPTION_HELP = {
     "objects": "Parquet location of the shared objects",
     "output": "folder for the results",
     "pass_mark": "lowest scaled score that passes",
+    "percentiles": "which percentiles to estimate",
     "plain_mean": "let every party count equally, whatever its size",
     "query": "module and function, such as scores.top_five_scores",
     "rate": "learning rate",

@@ -1,9 +1,12 @@
 """Describe the features of all parties from the parties' own summaries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from partyframe.federated.samples import MODEL_WIDTH, SAMPLE_COLUMNS, usable_samples
-from partyframe.federated.statistics import combine_statistics, local_statistics
+from partyframe.federated.statistics import PERCENTILES, combine_statistics, feature_quantiles, local_statistics
+from partyframe.session import SKETCH_SETTINGS, default_settings
 from partyframe.sources.tables import read_checked
 from partyframe.storage.tables import StoredTable
 
@@ -16,3 +19,15 @@ def run(spark: SparkSession, samples: str, output: str, width: int = MODEL_WIDTH
     usable = usable_samples(read_checked(spark, samples, "party_samples", SAMPLE_COLUMNS), width)
     local = StoredTable(spark, output, "local").replace(local_statistics(usable, width))
     return StoredTable(spark, output, "overall").replace(combine_statistics(local))
+
+
+def run_quantiles(
+    spark: SparkSession, samples: str, output: str, width: int = MODEL_WIDTH, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
+    """Estimate each party's quantiles of every feature, to compare their distributions without a sort.
+
+    Replaces and returns the table ``quantiles``.
+    """
+    usable = usable_samples(read_checked(spark, samples, "party_samples", SAMPLE_COLUMNS), width)
+    with default_settings(spark, SKETCH_SETTINGS):
+        return StoredTable(spark, output, "quantiles").replace(feature_quantiles(usable, width, percentiles))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partyframe.federated.averaging import ROUND
 from partyframe.federated.models import serving_model
-from partyframe.federated.samples import MODEL_WIDTH
+from partyframe.federated.samples import MODEL_WIDTH, SAMPLE_COLUMNS
+from partyframe.operators.scores import SCORE_COLUMNS
 from partyframe.plans.shared import WARM_WEIGHTS, by_position
 from partyframe.sources.local import empty_frame
 from partyframe.sources.tables import load_table
@@ -18,14 +19,15 @@ from partyframe.streaming.replay import replay_in_order, replay_table
 def stream_score_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared scores."""
     output = working_folder(spark, "prepared-stream")
-    scores.start_preparation(replay_table(spark, data_dir, "party_scores"), output).awaitTermination()
+    scores.start_preparation(replay_table(spark, data_dir, "party_scores", SCORE_COLUMNS), output).awaitTermination()
     return scores.read_prepared(spark, output)
 
 
 def stream_party_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's score statistics, with redelivered rows counted once."""
     output = working_folder(spark, "party-statistics")
-    scores.start_party_statistics(replay_table(spark, data_dir, "party_scores"), output).awaitTermination()
+    stream = replay_table(spark, data_dir, "party_scores", ["row_id", "party", "score"])
+    scores.start_party_statistics(stream, output).awaitTermination()
     return scores.read_party_statistics(spark, output)
 
 
@@ -64,7 +66,8 @@ def stream_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_local_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's local gradient on all of its samples."""
     output = working_folder(spark, "live-gradients")
-    samples.start_gradients(replay_table(spark, data_dir, "party_samples"), WARM_WEIGHTS, output).awaitTermination()
+    stream = replay_table(spark, data_dir, "party_samples", ["party_id", "features"])
+    samples.start_gradients(stream, WARM_WEIGHTS, output).awaitTermination()
     return by_position(samples.read_gradients(spark, output), "gradient")
 
 
@@ -73,7 +76,8 @@ def stream_sample_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     model = serving_model(load_table(spark, data_dir, "model_specs"), MODEL_WIDTH)
     if model is None:
         return empty_frame(spark, samples.PREDICTION_SCHEMA)
-    output, stream = working_folder(spark, "live-predictions"), replay_table(spark, data_dir, "party_samples")
+    output = working_folder(spark, "live-predictions")
+    stream = replay_table(spark, data_dir, "party_samples", SAMPLE_COLUMNS)
     samples.start_predictions(stream, model.model_id, model.weights, output).awaitTermination()
     return samples.read_predictions(spark, output)
 

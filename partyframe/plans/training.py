@@ -16,7 +16,6 @@ from partyframe.federated.models import gradients_at_start, starting_models
 from partyframe.federated.reducers import distributed_median, median_rule, train_with_reducer
 from partyframe.federated.rules import NOISE_STD, LocalData, LocalUpdate
 from partyframe.federated.samples import MODEL_WIDTH, usable_samples
-from partyframe.federated.statistics import feature_quantiles
 from partyframe.functions import vectors
 from partyframe.jobs import convergence, feature_statistics, model_tables, supervised, training, training_session
 from partyframe.plans.shared import SEED, WARM_WEIGHTS, by_position
@@ -42,7 +41,7 @@ def federated_feature_statistics(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five quantiles of every feature for each party."""
-    return feature_quantiles(_usable(spark, data_dir), MODEL_WIDTH)
+    return feature_statistics.run_quantiles(spark, _samples_path(data_dir), working_folder(spark, "quantiles"))
 
 
 def noisy_linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Sketches are kept per party. Beyond Spark's default of 128 groups, it would fall back to sorting every input row.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024"}
 # Applied only where the cluster's own configuration is silent. No result depends on them.
-DEFAULT_SETTINGS = {
-    # Sketches are kept per party; Spark's default of 128 groups would fall back to sorting every input row.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.sql.session.timeZone": "UTC",
-}
+DEFAULT_SETTINGS = {**SKETCH_SETTINGS, "spark.sql.session.timeZone": "UTC"}
 
 
 def get_session(name: str, master: str | None = None) -> SparkSession:

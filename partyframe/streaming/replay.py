@@ -1,14 +1,14 @@
 """Reading folders as streams, and replaying a stored table through a streaming job, as for a backfill."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from partyframe.operators.loads import DEFAULT_LOADS, cut_into_loads
-from partyframe.sources.tables import SCHEMAS, load_table, table_path
+from partyframe.sources.tables import load_table, table_path
 from partyframe.storage.workspace import working_folder
 
 # By default Spark ignores a file that is a week older than the newest it has seen. Late files must count.
@@ -23,17 +23,19 @@ def watch_folder(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = DEFAULT_LOADS) -> DataFrame:
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), batches: int = DEFAULT_LOADS
+) -> DataFrame:
     """An input table as a stream of at least that many batches, for jobs to which arrival order does not matter.
 
-    The table is read in place, unless it has too few files to make up the batches.
+    The table is read in place, unless it has too few files to make up the batches; then its ``columns`` are copied.
     """
-    rows, folder = load_table(spark, data_dir, name), table_path(data_dir, name)
+    rows, folder = load_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
     if len(rows.inputFiles()) < batches:
         folder = working_folder(spark, "inbox")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder, mode="append")
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return watch_folder(spark, folder, SCHEMAS[name], max(1, len(rows.inputFiles()) // batches))
+    return watch_folder(spark, folder, rows.schema, max(1, len(rows.inputFiles()) // batches))
 
 
 def replay_in_order(

@@ -6,19 +6,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from partyframe.federated.history import round_blocks, run_models, trajectories
+from partyframe.federated.samples import usable_samples
+from partyframe.federated.statistics import feature_quantiles
 from partyframe.operators import skew
 from partyframe.operators.counters import answer_on_arrival, replay_calls
 from partyframe.operators.joins import join_history, join_lookup
 from partyframe.operators.skew import hot_keys, join_salted, separate
 from partyframe.plans import calls, files, scores, training, updates
 from partyframe.sources.local import empty_frame
-from partyframe.sources.tables import SCHEMAS
+from partyframe.sources.tables import SCHEMAS, load_table
 from tests.support import assert_same_rows, plan_of, settings
 
 NO_BROADCAST_OR_COALESCING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+
+
+def unstored_quantiles(spark, data_dir):
+    return feature_quantiles(usable_samples(load_table(spark, data_dir, "party_samples")), width=5)
+
+
 NATIVE_QUERIES = [
     scores.prepared_score_summary,
     scores.sector_score_statistics,
@@ -32,7 +40,7 @@ NATIVE_QUERIES = [
     updates.model_history_replay,
     updates.round_completeness_audit,
     training.noisy_linear_predictions,
-    training.approx_feature_quantiles,
+    unstored_quantiles,
 ]
 
 
