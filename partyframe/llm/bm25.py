@@ -26,7 +26,7 @@ class InvertedIndex(NamedTuple):
     """Posting lists, one after the other, with the largest weight of each list and of each block in it.
 
     Entries are numbered below ``end``. A posting's key is its list's number times ``end + 1`` plus its entry, so one
-    binary search moves any cursor. Each list closes with a weightless posting of the entry ``end`` in a block of its own.
+    binary search moves any cursor. Each list closes with a weightless posting of ``end``, in a block of its own.
     """
 
     end: int
@@ -52,10 +52,9 @@ class InvertedIndex(NamedTuple):
         blocks = np.flatnonzero((places % BLOCK_POSTINGS == 0) | (keys % (end + 1) == end))
         may_be_term = np.zeros(16 << len(distinct).bit_length(), bool)
         may_be_term[distinct & (len(may_be_term) - 1)] = True
-        largest = np.maximum.reduceat
-        return cls(
-            end, distinct, may_be_term, largest(weights, starts), keys, weights, largest(keys, blocks), largest(weights, blocks)
-        )
+        list_maxima, block_maxima = np.maximum.reduceat(weights, starts), np.maximum.reduceat(weights, blocks)
+        block_last_keys = np.maximum.reduceat(keys, blocks)
+        return cls(end, distinct, may_be_term, list_maxima, keys, weights, block_last_keys, block_maxima)
 
     def find_lists(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of those ``terms`` that have a posting list, and the numbers of their lists."""
@@ -65,7 +64,7 @@ class InvertedIndex(NamedTuple):
         return places[is_term], lists[is_term]
 
     def search(self, queries: np.ndarray, lists: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
-        """Every query, entry and score that reaches ``threshold``, for queries given as pairs of a number and a list."""
+        """Every query, entry and score that reaches ``threshold``. Query ``queries[i]`` asks for list ``lists[i]``."""
         stride, found = self.end + 1, []
         pairs = np.sort(queries * len(self.terms) + lists)
         queries, lists = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(self.terms))

@@ -42,7 +42,7 @@ def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def smallest_reachable(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
-    """For each of the nodes 0 to ``size - 1``, the smallest that it reaches by links between ``first`` and ``second``."""
+    """For each node below ``size``, the smallest that it reaches by links between ``first`` and ``second``."""
     roots = np.arange(size)
     while len(first):
         np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
@@ -70,4 +70,4 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Move each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return join_lookup(links, smallest, ["node"]).select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    return join_lookup(links, smallest, ["node"]).select(moved, "smallest").toDF("node", "root").distinct()

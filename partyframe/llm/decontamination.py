@@ -39,7 +39,7 @@ class LeakRule:
     """When an item counts as leaked.
 
     Attributes:
-        min_score: Retrieve a piece of an item if a passage gets this share of the BM25 score that the piece itself gets.
+        min_score: Retrieve a piece of an item if a passage gets this share of the score that the piece itself gets.
         run_words: A word overlaps if it is in a run of this many words that the item and the document share.
         min_overlap: An item has leaked if this share of its question and this share of its answer overlap,
         min_lone_overlap: or this share of either of them alone,

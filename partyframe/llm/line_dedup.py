@@ -49,9 +49,9 @@ class BlockRule:
 def dedup_lines(docs: DataFrame, rule: BlockRule = BlockRule(), count: str = "removed_lines") -> DataFrame:
     """All rows and columns of ``docs``, with copied blocks cut from ``text`` and their lines counted in ``count``.
 
-    Earlier means a smaller ``doc_id``. The first holder keeps a block, and repeats within one document stay. Blank lines
-    go with the line above them, so an exact copy becomes empty. Null and empty texts and rows without an id are left as
-    they are. Repeated rows are one document and get the same result; other rows with one id are ordered by a hash.
+    Earlier means a smaller ``doc_id``. The first holder keeps a block, and repeats within one document stay. Blank
+    lines go with the line above them, so an exact copy becomes empty. Null and empty texts and rows without an id are
+    left as they are. Repeated rows are one document and get the same result; other rows with one id go by a hash.
     """
     key, lines = unused_name(docs, "_key"), unused_name(docs, "_lines")
     cuts = materialize(copied_lines(docs, rule).toDF(key, lines), "cuts")

@@ -185,15 +185,15 @@ def _search_segment(visit: dict, width: int, prefix: int, k: int) -> pa.RecordBa
 
 
 def _rerank(query: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest ``k`` candidates and their distances, from as deep as a doubling still brings a nearer one."""
+    """The nearest ``k`` candidates and their distances, from as deep as a doubling still changes the nearest 2k."""
     best, scores = candidates[:0], np.empty(0)
     start, stop = 0, _FIRST_RERANKED_PER_NEIGHBOUR * k
     while start < len(candidates):
         gaps = vectors[candidates[start:stop]] - query
         rows = np.concatenate([best, candidates[start:stop]])
         distances = np.concatenate([scores, np.sqrt(np.square(gaps).sum(axis=1))])
-        order = np.lexsort((rows, distances))[:k]
+        order = np.lexsort((rows, distances))[: 2 * k]
         if order.max() < len(best):
             break
         best, scores, start, stop = rows[order], distances[order], stop, 2 * stop
-    return best, scores
+    return best[:k], scores[:k]

@@ -30,7 +30,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the best score and overlaps among them."""
     leaks = find_leaks(_documents(spark, data_dir), load_corpus_table(spark, data_dir, "benchmark"))
     best = [F.max(name).alias(name) for name in ("score", "question_overlap", "answer_overlap")]
-    found = leaks.groupBy("doc_id").agg(F.lit(True).alias("contaminated"), F.count_distinct("item_id").alias("n_items"), *best)
+    items = F.size(F.collect_set(F.struct("item_id"))).cast("bigint")
+    found = leaks.groupBy("doc_id").agg(F.lit(True).alias("contaminated"), items.alias("n_items"), *best)
     ids = load_corpus_table(spark, data_dir, "documents").select("doc_id")
     return join_lookup(ids, found, ["doc_id"], "left").fillna({"contaminated": False, "n_items": 0})
 

@@ -1,6 +1,7 @@
 """Finding credentials in texts, also under any nesting of URL, Unicode, base64 and compressed encodings."""
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -69,19 +70,20 @@ def scan(text: bytes, max_decoded_bytes: int = MAX_DECODED_BYTES) -> list[Secret
         return []
     starts_character = np.frombuffer(text, np.uint8) & 0xC0 != 0x80
     characters = np.cumulative_sum(starts_character, dtype=np.int32, include_initial=True).item
-    return [Secret(KINDS[kind], characters(start), characters(end), found[start, kind, end]) for start, kind, end in sorted(found)]
+    in_order = sorted(found.items())
+    return [Secret(KINDS[kind], characters(start), characters(end), layers) for (start, kind, end), layers in in_order]
 
 
 def _findings(text: bytes, max_decoded_bytes: int) -> Iterator[tuple[str, Span, list[str]]]:
     """Unwrap and rescan layers, depth first, until none is left that has not been seen.
 
     The worklist holds, for each layer on the current path, the decodings of it that are still to be tried. A layer with
-    the bytes and the origin of an earlier one is a cycle, or another order of the same steps, and is not entered.
+    the bytes and origin of one that lay no deeper is a cycle, or another order of the same steps, and is not entered.
     """
     work_left = 2 * max_decoded_bytes + _WORK_PER_BYTE * len(text)
     worklist = [iter([Decoded("text", text, lambda start, end: (start, end))])]
     path: list[Decoded] = []
-    seen = set()
+    depth_seen = {}
     while worklist:
         layer = next(worklist[-1], None)
         if layer is None:
@@ -95,9 +97,10 @@ def _findings(text: bytes, max_decoded_bytes: int) -> Iterator[tuple[str, Span,
             yield UNSCANNED, (0, len(text)), []
             return
         origin = _in_text(path, (0, len(layer.data)))
-        if (identity := (origin, hashlib.sha256(layer.data).digest())) in seen:
+        identity = origin, hashlib.sha256(layer.data).digest()
+        if depth_seen.get(identity, math.inf) <= len(path):
             continue
-        seen.add(identity)
+        depth_seen[identity] = len(path)
         layers = [step.encoding for step in path[1:]]
         if layer.is_cut:
             yield UNSCANNED, origin, layers

@@ -8,7 +8,6 @@ shard's boundary is still too far off. Only counts reach the application, and th
 import json
 from bisect import bisect_right
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -25,6 +24,7 @@ _KEY_BITS = _TEXT_BITS + _ID_BITS
 _PROBE_BITS = 8
 PIECE_BYTES = 256 << 20
 MAX_PIECES = 1 << 15
+_ROUTE = "struct<low: bigint, piece: int, shard: int, first_slot: bigint>"
 
 
 class _Range(NamedTuple):
@@ -36,8 +36,7 @@ class _Range(NamedTuple):
     rows: int
 
 
-@dataclass(frozen=True)
-class _Route:
+class _Route(NamedTuple):
     """Where a range's documents go. A piece is the part of a shard that one task sorts and writes."""
 
     low: int
@@ -69,15 +68,14 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.002) -> Dat
         coarse = _too_coarse(ranges, shards, tolerance, tasks)
 
     # The table of routes has at most 2**_PROBE_BITS rows for each shard and piece in each round, whatever the corpus.
-    key, route = unused_name(docs, "_key"), unused_name(docs, "_route")
-    listed = F.lit(json.dumps([asdict(entry) for entry in _routes(ranges, shards, tasks)]))
-    parsed = F.from_json(listed, "array<struct<low: bigint, piece: int, shard: int, first_slot: bigint>>")
-    routes = spark.range(1, numPartitions=1).select(F.explode(parsed).alias(route))
-    pieces = routes.agg(F.max(F.col(route).piece)).first()[0] or 0
-
-    piece = unused_name(docs, "_piece")
-    routed = docs.withColumn(key, _sort_key()).join(F.broadcast(routes), _range_of(key, refined) == F.col(route).low)
-    exchanged = routed.withColumn(piece, F.col(route).piece).repartitionById(pieces + 1, piece)
+    routes = _routes(ranges, shards, tasks)
+    key, route, piece = (unused_name(docs, name) for name in ("_key", "_route", "_piece"))
+    listed = F.from_json(F.lit(json.dumps([entry._asdict() for entry in routes])), f"array<{_ROUTE}>")
+    table = spark.range(1, numPartitions=1).select(F.explode(listed).alias(route))
+
+    routed = docs.withColumn(key, _sort_key()).join(F.broadcast(table), _range_of(key, refined) == F.col(route).low)
+    pieces = 1 + max((entry.piece for entry in routes), default=0)
+    exchanged = routed.withColumn(piece, F.col(route).piece).repartitionById(pieces, piece)
     place = F.row_number().over(Window.partitionBy(piece).orderBy(key, "doc_id", "text"))
     added = {"size": size, "shard": F.col(route).shard, "slot": F.col(route).first_slot + place - 1}
     return exchanged.withColumns(added).drop(key, route, piece)
@@ -148,5 +146,5 @@ def _routes(ranges: Sequence[_Range], shards: int, tasks: int) -> list[_Route]:
 
 def _range_of(key: str, refined: Sequence[Sequence[_Range]]) -> Column:
     """The lowest key of the final range that holds a key, given the ranges that each round cut."""
-    finest_first = reversed(refined)
-    return F.coalesce(*(F.when(_lies_in(key, cut), _rounded_down(key, cut[0].bits - _PROBE_BITS)) for cut in finest_first))
+    by_round = [F.when(_lies_in(key, cut), _rounded_down(key, cut[0].bits - _PROBE_BITS)) for cut in refined]
+    return F.coalesce(*reversed(by_round))

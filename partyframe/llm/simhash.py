@@ -94,7 +94,7 @@ def close_links(nodes: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SI
     """Links that connect the distinct fingerprints in ``node`` exactly as all pairs within ``radius`` bits would.
 
     A cell holds the fingerprints with the same population counts. A crowded one is cut into tiles of about
-    ``tile_size``, so a large family of near copies is compared by many tasks, and yields a link per member, not per pair.
+    ``tile_size``, so many tasks compare a large family of near copies, and it yields links per member, not per pair.
     """
     widths = _part_widths(nodes.count(), radius, tile_size)
     base = max(widths) + radius + 1

@@ -116,7 +116,7 @@ class Template:
         page, scope = _Page(), {}
         self._opening(scope, page if first == 0 else _Page())
         for place, message in enumerate(messages, first):
-            loop = {"index0": place, "index": place + 1, "first": not place, "last": place + 1 == total, "length": total}
+            loop = dict(index0=place, index=place + 1, first=place == 0, last=place + 1 == total, length=total)
             self._turn(scope | {self._message: message, "loop": loop}, page)
         if first + len(messages) == total:
             self._closing(scope, page)
@@ -168,7 +168,7 @@ class Template:
         """Fold each statement, and join neighbouring constant outputs into one."""
         folded = []
         statements = chain.from_iterable(map(self._fold_statement, block))
-        for is_fixed, run in groupby(statements, lambda each: isinstance(each, Output) and isinstance(each.value, Constant)):
+        for is_fixed, run in groupby(statements, _is_fixed_text):
             if not is_fixed:
                 folded += run
             elif text := "".join(_text(output.value.value) for output in run):
@@ -217,6 +217,10 @@ class Template:
         return steps[0] if len(steps) == 1 else run
 
 
+def _is_fixed_text(statement: Statement) -> bool:
+    return isinstance(statement, Output) and isinstance(statement.value, Constant)
+
+
 def _writing(compute: Callable[[Scope], Any]) -> Callable[[Scope, _Page], None]:
     def write(scope: Scope, page: _Page) -> None:
         text = _text(compute(scope))

@@ -5,7 +5,7 @@ beside it. The statements are ``if``, ``elif`` and ``else``; ``set name = expres
 ``generation``, whose content is marked for the loss. Blocks close with ``endif``, ``endfor`` and ``endgeneration``.
 
 Expressions have strings, integers, ``true``, ``false``, ``none``, lists, names, ``a.key``, ``a[key]``, ``a | filter``,
-``%``, ``+``, ``-``, ``~``, comparisons, ``in``, ``not``, ``and``, ``or``, ``a if test else b`` and calls of the filters.
+``%``, ``+``, ``-``, ``~``, comparisons, ``in``, ``not``, ``and``, ``or``, ``a if test else b`` and calls of filters.
 """
 
 import ast
