@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from partyframe.llm.corpus import over_texts
+from partyframe.llm.corpus import over_texts, slices_of
 from partyframe.llm.vocabulary import Vocabulary, WordSplitter
 
 REPLAY_BYTES = 6 << 20
+_DECODED_AT_ONCE = 1 << 20
 _NO_TOKEN = -1
 
 
@@ -44,11 +45,11 @@ def decode(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Co
     @F.arrow_udf("binary")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array(table.value, pa.binary())
-        for batch in batches:
-            flat = batch.flatten().fill_null(_NO_TOKEN).to_numpy()
+        for block in slices_of(batches, pc.list_value_length, _DECODED_AT_ONCE):
+            flat = block.flatten().fill_null(_NO_TOKEN).to_numpy()
             pieces = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-            offsets = _offsets(pc.list_value_length(batch).fill_null(0).to_numpy())
-            yield pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=batch.is_null()), b"")
+            offsets = _offsets(pc.list_value_length(block).fill_null(0).to_numpy())
+            yield pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=block.is_null()), b"")
 
     return decode_ids(ids)
 

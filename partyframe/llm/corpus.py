@@ -41,12 +41,20 @@ def over_texts(
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return work(block for batch in batches for block in _blocks(batch, block_bytes))
+        return work(slices_of(batches, pc.binary_length, block_bytes))
 
     run.__name__ = work.__name__
     return F.arrow_udf(run, returns)(F.coalesce(text, F.lit("")))
 
 
+def slices_of(batches: Iterator[pa.Array], size: Callable[[pa.Array], pa.Array], limit: int) -> Iterator[pa.Array]:
+    """Cut arrays into slices whose values' ``size`` adds up to less than ``limit``, apart from that of the first."""
+    for batch in batches:
+        ends = np.cumsum(size(batch).fill_null(0).to_numpy(), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // limit)) + 1
+        yield from (batch[start:stop] for start, stop in pairwise([0, *cuts, len(batch)]) if start < stop)
+
+
 def spans_to_indexes(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges from each of ``starts`` over ``lengths`` places, one after the other."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
@@ -71,9 +79,3 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     while wanted in taken:
         wanted += "_"
     return wanted
-
-
-def _blocks(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // limit)) + 1
-    return (texts[start:stop] for start, stop in pairwise([0, *cuts, len(texts)]) if start < stop)

@@ -71,6 +71,14 @@ def test_either_method_takes_either_kind_of_vocabulary(by_merges, by_ranks, ids_
     assert [sum(lengths[word] for word in words_of(text)) for text in texts] == [len(ids_by_ranks(t)) for t in texts]
 
 
+def test_random_mixtures_of_signs_spaces_and_special_strings(by_merges, by_ranks, ids_by_merges, ids_by_ranks):
+    random, pieces = Random(0), [*"'s's'tdl  \n\t\r.<|>_7é\xa0\x1f漢", "re", "ll", "<|endoftext|>"]
+    texts = ["".join(random.choices(pieces, k=number % 25)) for number in range(20_000)]
+    for vocabulary, expected in ((by_merges, ids_by_merges), (by_ranks, ids_by_ranks)):
+        assert Encoder(vocabulary).encode(texts).to_pylist() == list(map(expected, texts))
+        assert Encoder(vocabulary).encode(["", ""]).to_pylist() == [[], []]
+
+
 def test_every_character_is_split_as_the_libraries_do(by_merges, by_ranks, ids_by_merges, ids_by_ranks):
     planes = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)]
     texts = ["".join(f"{chr(point)}'s" for point in planes[start : start + 64]) for start in range(0, len(planes), 64)]
