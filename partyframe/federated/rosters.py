@@ -14,6 +14,9 @@ from partyframe.functions import vectors
 from partyframe.functions.integers import exact_sum, narrow
 from partyframe.operators.joins import join_lookup
 from partyframe.operators.ordering import first_per_key
+from partyframe.session import parallelism
+
+_STRETCH = 1 << 16
 
 
 def valid_updates(updates: DataFrame, runs: DataFrame) -> DataFrame:
@@ -24,11 +27,21 @@ def valid_updates(updates: DataFrame, runs: DataFrame) -> DataFrame:
 
 def rejected_updates(updates: DataFrame, runs: DataFrame) -> DataFrame:
     """The updates that are not valid, each with the first ``reason`` that applies."""
-    seated = join_lookup(updates, _seats(runs), ["run_id", "party_id"], "left")
-    invalid = seated.withColumn("reason", _flaw()).where(F.col("reason").isNotNull())
+    return with_reasons(_judged(updates, runs), runs)
+
+
+def counted_or_flawed(updates: DataFrame, runs: DataFrame) -> DataFrame:
+    """From one pass: the :func:`counted_updates`, and all that are not valid, which alone have a ``flaw``."""
+    judged = _judged(updates, runs).withColumn("_flawed_id", F.when(F.col("flaw").isNotNull(), F.col("update_id")))
+    return first_per_key(judged, [*ROUND, "party_id", "_flawed_id"], ["update_id"]).drop("_flawed_id")
+
+
+def with_reasons(judged: DataFrame, runs: DataFrame) -> DataFrame:
+    """The :func:`rejected_updates` among those of :func:`counted_or_flawed`."""
     known = runs.select("run_id", F.lit(True).alias("_is_known"))
-    reason = F.when(F.col("_is_known"), F.col("reason")).otherwise("unknown_run")
-    return join_lookup(invalid, known, ["run_id"], "left").select(*updates.columns, reason.alias("reason"))
+    flawed = join_lookup(judged.where(F.col("flaw").isNotNull()), known, ["run_id"], "left")
+    reason = F.when(F.col("_is_known"), F.col("flaw")).otherwise("unknown_run")
+    return flawed.withColumn("reason", reason).drop("flaw", "expected_parties", "_is_known")
 
 
 def counted_updates(valid: DataFrame) -> DataFrame:
@@ -67,12 +80,10 @@ def audit_rounds(counted: DataFrame, runs: DataFrame, unplanned: bool = False) -
 
     ``completed_at`` is when the last counted update of a complete round was received, and null for any other round.
     """
-    last_round = F.coalesce("num_rounds", F.lit(FIXED_ROUNDS.rounds))
-    planned = runs.where(last_round > 0).select("run_id", F.explode(F.sequence(F.lit(1), last_round)).alias("round_no"))
     reports = counted.groupBy(*ROUND).agg(
         F.collect_list("party_id").alias("reported"), F.max("received_at").alias("last_received_at")
     )
-    rounds = planned.join(reports, ROUND, "full" if unplanned else "left")
+    rounds = _planned_rounds(runs).join(reports, ROUND, "full" if unplanned else "left")
 
     reported = F.coalesce("reported", F.array())
     missing = F.sort_array(F.array_except("parties", reported))
@@ -85,6 +96,20 @@ def audit_rounds(counted: DataFrame, runs: DataFrame, unplanned: bool = False) -
     )
 
 
+def _planned_rounds(runs: DataFrame) -> DataFrame:
+    """A row for each round of each run. Those of a very long run are made in stretches, by many tasks."""
+    first, last = F.col("first"), F.coalesce("num_rounds", F.lit(FIXED_ROUNDS.rounds))
+    stretches = runs.where(last > 0).withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_STRETCH))))
+    numbers = F.sequence(first, first + F.least(last - first, F.lit(_STRETCH - 1)))
+    dealt = stretches.repartition(parallelism(runs.sparkSession), "run_id", "first")
+    return dealt.select("run_id", F.explode(numbers).alias("round_no"))
+
+
+def _judged(updates: DataFrame, runs: DataFrame) -> DataFrame:
+    seated = join_lookup(updates, _seats(runs), ["run_id", "party_id"], "left")
+    return seated.select(*updates.columns, "expected_parties", _flaw().alias("flaw"))
+
+
 def _parties() -> Column:
     return F.array_distinct(F.array_compact(F.coalesce("roster", F.array())))
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.federated.averaging import ROUND
-from partyframe.federated.rosters import audit_rounds, complete_rounds, counted_updates, rejected_updates, valid_updates
+from partyframe.federated.rosters import audit_rounds, complete_rounds, counted_or_flawed, with_reasons
+from partyframe.operators.joins import join_history
 from partyframe.sources.tables import read_checked
-from partyframe.storage.tables import StoredTable, replace_tables
+from partyframe.storage.tables import StoredTable, side_by_side
+from partyframe.storage.workspace import materialize
 
 _UPDATE_COLUMNS = ["update_id", *ROUND, "party_id", "gradient", "num_samples", "received_at"]
 
@@ -19,10 +21,14 @@ def run(spark: SparkSession, updates: str, runs: str, output: str) -> DataFrame:
     """
     update_rows = read_checked(spark, updates, "gradient_updates", _UPDATE_COLUMNS)
     run_rows = read_checked(spark, runs, "training_runs", ["run_id", "dim", "num_rounds", "roster"])
-    counted = counted_updates(valid_updates(update_rows, run_rows))
+    judged = materialize(counted_or_flawed(update_rows, run_rows), "updates")
+    counted = judged.where(F.isnull("flaw"))
     waiting = audit_rounds(counted, run_rows, unplanned=True).where(F.size("missing_parties") > 0)
-    replace_tables(output, quarantine=rejected_updates(update_rows, run_rows), waiting=waiting.drop("completed_at"))
 
     rounds, complete = StoredTable(spark, output, "rounds"), complete_rounds(counted)
-    rounds.upsert(complete.join(rounds.read(or_empty=complete.schema), [*ROUND, "fingerprint"], "left_anti"), ROUND)
+    with side_by_side(spark, 2) as start:
+        start(StoredTable(spark, output, "quarantine").replace, with_reasons(judged, run_rows))
+        start(StoredTable(spark, output, "waiting").replace, waiting.drop("completed_at"))
+        earlier = rounds.read(or_empty=complete.schema, matching=counted.select(*ROUND))
+        rounds.upsert(join_history(complete, earlier, [*ROUND, "fingerprint"], "left_anti"), ROUND)
     return rounds.read()

@@ -39,11 +39,13 @@ def apply_load(calls: DataFrame, counters: DataFrame, output: str, load_no: int)
         raise ValueError(f"load {min(unfinished)} was interrupted; apply it again before load {load_no}")
 
     arrivals = counted_calls(calls).select(*CALL, *ARRIVAL, call_amount().alias("amount"))
-    fresh = ledger.append(_unseen(arrivals, ledger.read(before=load_no, or_empty=arrivals.schema)), load_no)
+    earlier = ledger.read(load_no, arrivals.schema, matching=calls.select(*CALL))
+    fresh = ledger.append(_unseen(arrivals, earlier), load_no, order=CALL)
     changes = fresh.groupBy("counter_id").agg(
         exact_sum(F.col("amount")).alias("added"), F.max("seq").alias("seq"), F.max("received_at").alias("received_at")
     )
-    changed = resume_counters(changes, values.read(or_empty=_VALUE_SCHEMA), counters).select(
+    before = values.read(or_empty=_VALUE_SCHEMA, matching=fresh.select("counter_id"))
+    changed = resume_counters(changes, before, counters).select(
         "counter_id",
         (F.col("exact_value") + F.col("added")).alias("exact_value"),
         F.greatest("last_seq", "seq").alias("last_seq"),

@@ -32,7 +32,8 @@ def apply_load(scores: DataFrame, output: str, load_no: int | None = None) -> No
     latest = StoredTable(spark, output, "latest")
     recency = F.struct("scored_at", "row_id")
     newest = first_per_key(scores.where(is_keyed), _KEY, [F.desc_nulls_last("scored_at"), F.desc("row_id")])
-    stored = latest.read(or_empty=scores.schema).select(*_KEY, recency.alias("stored"))
+    earlier = latest.read(or_empty=scores.schema, matching=scores.where(is_keyed).select(*_KEY))
+    stored = earlier.select(*_KEY, recency.alias("stored"))
     winners = join_history(newest, stored, _KEY, "left").where(F.isnull("stored") | (recency > F.col("stored")))
     latest.upsert(winners.drop("stored"), _KEY, load_no)
 

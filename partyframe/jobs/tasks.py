@@ -2,10 +2,10 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from partyframe.operators.joins import join_history
+from partyframe.operators.joins import join_history, join_lookup
 from partyframe.operators.tasks import arithmetic_results, array_results, array_totals
 from partyframe.sources.tables import read_checked
 from partyframe.storage.tables import StoredTable
@@ -18,26 +18,30 @@ def run_arithmetic(spark: SparkSession, tasks: str, output: str) -> DataFrame:
 
     Adds the tasks that have no result yet to the table ``results``, and returns that table.
     """
-    answers = arithmetic_results(read_checked(spark, tasks, "task_calls", ["task_id", "func", "a", "b"]))
-    results = StoredTable(spark, output, "results")
-    results.append(join_history(answers, results.read(or_empty=answers.schema), ["task_id"], "left_anti"))
+    calls = read_checked(spark, tasks, "task_calls", ["task_id", "func", "a", "b"])
+    answers, results = arithmetic_results(calls), StoredTable(spark, output, "results")
+    earlier = results.read(or_empty=answers.schema, matching=calls.select("task_id"))
+    results.append(join_history(answers, earlier, ["task_id"], "left_anti"), order=["task_id"])
     return results.read()
 
 
 def run_arrays(spark: SparkSession, tasks: str, objects: str, chunks: str, output: str) -> DataFrame:
     """Answer the tasks on shared arrays.
 
-    Upserts them into the table ``results``, which is returned, so a task whose object turns up later is corrected by
-    the next run. Replaces the table ``unknown_objects`` with the tasks that name an unlisted object.
+    Upserts new and changed answers into the table ``results``, which is returned, so a task whose object turns up later
+    is corrected by the next run. Replaces the table ``unknown_objects`` with the tasks that name an unlisted object.
     """
     totals = array_totals(
         read_checked(spark, objects, "shared_objects", ["object_id"]), read_checked(spark, chunks, "array_chunks")
     )
     calls = read_checked(spark, tasks, "task_calls", ["task_id", "func", "object_id", "multiplier"])
-    results = StoredTable(spark, output, "results")
-    answered = results.upsert(array_results(calls, totals), ["task_id"])
-
-    unknown = answered.where(~F.col("is_known") & F.col("object_id").isNotNull()).select("task_id", "object_id")
-    if count := StoredTable(spark, output, "unknown_objects").replace(unknown).count():
-        log.warning("%d tasks name an unknown object", count)
-    return results.read().drop("is_known")
+    answers, results = array_results(calls, totals), StoredTable(spark, output, "results")
+    earlier = results.read(or_empty=answers.schema, matching=calls.select("task_id"))
+    results.upsert(join_lookup(answers, earlier.hint("merge"), answers.columns, "left_anti"), ["task_id"])
+
+    stored, written = results.read(), Observation()
+    unknown = stored.where(~F.col("is_known") & F.col("object_id").isNotNull()).select("task_id", "object_id")
+    StoredTable(spark, output, "unknown_objects").replace(unknown.observe(written, F.count("*").alias("tasks")))
+    if written.get["tasks"]:
+        log.warning("%d tasks name an unknown object", written.get["tasks"])
+    return stored.drop("is_known")

@@ -3,9 +3,12 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_RESTRICTING_KEYS = 500_000
+
 
 def join_registry(rows: DataFrame, parties: DataFrame, party: str = "party", how: str = "inner") -> DataFrame:
     """Add each row's registry entry. Spark broadcasts the registry if it finds it small, and splits hot keys if not."""
@@ -32,6 +35,24 @@ def join_history(rows: DataFrame, history: DataFrame, keys: Sequence[str], how:
     return rows.join(history.hint("merge"), list(keys), how)
 
 
+def restrict(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large ``history`` that agree with some row of ``keys``, which hold no nulls, in all its columns.
+
+    The range of the keys reaches the scan, which skips files and row groups outside it. Up to ``MAX_RESTRICTING_KEYS``
+    keys are broadcast, so no other row of the history is shuffled. More are joined by a shuffle.
+    """
+    distinct = keys.distinct()
+    fetched = distinct.limit(MAX_RESTRICTING_KEYS + 1).toArrow()
+    if fetched.num_rows <= MAX_RESTRICTING_KEYS:
+        extremes = [pc.min_max(column).as_py() for column in fetched.columns]
+        distinct = F.broadcast(keys.sparkSession.createDataFrame(fetched, distinct.schema))
+    else:
+        extremes = keys.agg(*(F.struct(F.min(c).alias("min"), F.max(c).alias("max")) for c in keys.columns)).first()
+    for name, extreme in zip(keys.columns, extremes):
+        history = history.where(F.col(name).between(extreme["min"], extreme["max"]))
+    return history.join(distinct, keys.columns, "left_semi").select(*history.columns)
+
+
 def concat(tables: Sequence[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that a table lacks is null in its rows."""
     if not tables:

@@ -16,8 +16,8 @@ Aggregate = Callable[[str], Column]
 
 RANGE = "_range"
 # Dropping this many low bits of a unique 64-bit position gives nested blocks, from coarse to fine. Whatever the
-# positions are, a window then holds at most 2**16 rows or 2**24 block totals.
-_POSITION_SHIFTS = (40, 16)
+# positions are, a window then holds at most 2**16 rows or block totals.
+_POSITION_SHIFTS = (48, 32, 16)
 # Blocks reach their window's task by hash, which is even only if there are several for each task.
 _RANGES_PER_TASK = 4
 

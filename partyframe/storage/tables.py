@@ -11,9 +11,10 @@ writer at a time.
 
 import json
 import uuid
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,30 +22,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partyframe.errors import SchemaMismatchError, TableNotFoundError
+from partyframe.operators.joins import restrict
 from partyframe.operators.ordering import first_per_key
 from partyframe.sources.local import empty_frame
 from partyframe.storage import filesystem
 
 # An upsert stores only the changed rows. When this many folders are live, the next upsert merges them into one.
 MAX_UPSERT_FOLDERS = 16
+# This many appended folders are merged into one, and as many of those in turn. A row is thus rewritten a few times at
+# most, and a table has few folders after any number of loads.
+MERGED_APPENDS = 16
 _COMMIT_COLUMN = "table_commit"
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """One version of a table. Its own folder is the last of ``folders``."""
+    """One version of a table. Its own folder comes last, and ``merges`` says how often each was merged."""
 
     schema: dict
     folders: list[str]
     keys: list[str]
+    merges: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
     """A table at a location, with numbered versions.
 
     A write takes the next free ``version`` unless the caller gives one, such as a load or micro-batch number. Writing
-    a version that is already stored changes nothing, which makes a retried load safe. Each write returns the rows
-    that its version stored, read from their files.
+    a version that is already stored changes nothing, which makes a retried load safe. Adding no rows takes no
+    version unless the caller gives one. Each write returns the rows that it stored, read from their files.
     """
 
     def __init__(self, spark: SparkSession, location: str, *names: str) -> None:
@@ -56,10 +62,13 @@ class StoredTable:
         names = filesystem.list_names(self.spark, filesystem.join(self.location, "_commits"))
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
-    def read(self, before: int | None = None, or_empty: StructType | str | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, or_empty: StructType | str | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
         """The current rows, or the rows as they were before version ``before`` was written.
 
-        If there were none yet, return an empty frame with the schema ``or_empty``, or raise without one.
+        If there were none yet, return an empty frame with the schema ``or_empty``, or raise without one. ``matching``
+        holds some key columns of a load, and limits the rows to its keys before any of them is shuffled.
         """
         versions = [version for version in self.versions() if before is None or version < before]
         if not versions:
@@ -68,6 +77,8 @@ class StoredTable:
             return empty_frame(self.spark, or_empty)
         commit = self._load(versions[-1])
         rows = self._scan(commit, commit.folders)
+        if matching is not None:
+            rows = restrict(rows, matching)
         if commit.keys and len(commit.folders) > 1:
             rows = first_per_key(rows, commit.keys, [F.desc(_COMMIT_COLUMN)])
         return rows.select(*StructType.fromJson(commit.schema).names)
@@ -76,13 +87,15 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         return self._write(rows, version, keep=False, partition_by=partition_by)
 
-    def append(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to the table."""
-        return self._write(rows, version, keep=True, partition_by=partition_by)
+    def append(
+        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add ``rows`` to the table. Merged folders are sorted by ``order``, so that reads by it can skip files."""
+        return self._write(rows, version, keep=True, partition_by=partition_by, order=order)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: int | None = None) -> DataFrame:
         """Insert ``rows``, one per key, in place of stored rows with the same key. Null is a key like any other."""
-        return self._write(rows, version, keep=True, keys=keys)
+        return self._write(rows, version, keep=True, keys=keys, order=keys)
 
     def folders(self) -> list[str]:
         """The folders of the current version. All other data folders are old versions or unfinished writes."""
@@ -96,33 +109,53 @@ class StoredTable:
         keep: bool,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        order: Sequence[str] = (),
     ) -> DataFrame:
         versions = self.versions()
-        latest = max(versions, default=-1)
+        latest, needs_rows = max(versions, default=-1), keep and versions and version is None
         version = latest + 1 if version is None else version
         if version in versions:
             commit = self._load(version)
-        elif version < latest:
+            return self._scan(commit, commit.folders[-1:]).select(*rows.columns)
+        if version < latest:
             raise ValueError(f"cannot write version {version} of {self.location} after version {latest}")
-        else:
-            kept = self._folders_to_extend(latest, rows.schema) if keep and versions else []
-            if keys and len(kept) >= MAX_UPSERT_FOLDERS:
-                kept = [self._write_folder(self.read(), latest)]
-            commit = _Commit(rows.schema.jsonValue(), [*kept, self._write_folder(rows, version, partition_by)], [*keys])
+
+        own = _Commit(rows.schema.jsonValue(), [], [*keys])
+        earlier = self._commit_to_extend(latest, rows.schema) if keep and versions else own
+        folder = self._write_folder(rows, version, partition_by)
+        stored = self._scan(own, [folder]).select(*rows.columns)
+        if not (needs_rows and stored.isEmpty()):
+            merges = self._compact(earlier, latest, partition_by, order)
+            commit = _Commit(own.schema, [*merges, folder], own.keys, merges)
             filesystem.create_text(self.spark, self._commit_path(version), json.dumps(asdict(commit)))
-        return self._scan(commit, commit.folders[-1:]).select(*rows.columns)
+        return stored
 
     def _write_folder(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> str:
         folder = f"{_COMMIT_COLUMN}={version:010d}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*partition_by).parquet(filesystem.join(self.location, folder))
         return folder
 
-    def _folders_to_extend(self, version: int, schema: StructType) -> list[str]:
+    def _compact(self, commit: _Commit, version: int, partition_by: Sequence[str], order: Sequence[str]) -> dict:
+        """Merge a version's folders if that is due. Returns those that hold its rows, with their numbers of merges."""
+        merges = {folder: commit.merges.get(folder, 0) for folder in commit.folders}
+        due = commit.folders if commit.keys else commit.folders[-MERGED_APPENDS:]
+        if commit.keys and len(due) >= MAX_UPSERT_FOLDERS:
+            rows = self.read()
+        elif not commit.keys and len(due) == MERGED_APPENDS and merges[due[0]] == merges[due[-1]]:
+            rows = self._scan(commit, due).drop(_COMMIT_COLUMN)
+        else:
+            return merges
+        arranged = rows.orderBy(*partition_by, *order) if order else rows.hint("rebalance", *partition_by)
+        merged = {self._write_folder(arranged, version, partition_by): merges[due[0]] + 1}
+        merges = {folder: count for folder, count in merges.items() if folder not in due} | merged
+        return self._compact(_Commit(commit.schema, [*merges], commit.keys, merges), version, partition_by, order)
+
+    def _commit_to_extend(self, version: int, schema: StructType) -> _Commit:
         commit = self._load(version)
         stored = StructType.fromJson(commit.schema)
-        if {field.simpleString() for field in stored} != {field.simpleString() for field in schema}:
+        if {column.simpleString() for column in stored} != {column.simpleString() for column in schema}:
             raise SchemaMismatchError(f"{self.location} holds {stored.simpleString()}, not {schema.simpleString()}")
-        return commit.folders
+        return commit
 
     def _scan(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add(_COMMIT_COLUMN, "string")
@@ -136,14 +169,27 @@ class StoredTable:
         return filesystem.join(self.location, "_commits", f"{version:010d}.json")
 
 
+@contextmanager
+def side_by_side(spark: SparkSession, threads: int) -> Iterator[Callable[..., Future]]:
+    """A block with a function that starts a write and does not wait for it. The block ends when all have succeeded."""
+    started = []
+
+    def start(write: Callable[..., DataFrame], *arguments: object) -> Future:
+        started.append(pool.submit(inheritable_thread_target(spark)(write), *arguments))
+        return started[-1]
+
+    with ThreadPoolExecutor(threads) as pool:
+        yield start
+    for write in started:
+        write.result()
+
+
 def replace_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Replace the named tables in a folder side by side, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {}
-        for name, rows in tables.items():
-            replace = inheritable_thread_target(rows.sparkSession)(StoredTable(rows.sparkSession, output, name).replace)
-            writes[name] = pool.submit(replace, rows)
-        return {name: write.result() for name, write in writes.items()}
+    spark = next(iter(tables.values())).sparkSession
+    with side_by_side(spark, len(tables)) as start:
+        writes = {name: start(StoredTable(spark, output, name).replace, rows) for name, rows in tables.items()}
+    return {name: write.result() for name, write in writes.items()}
 
 
 def read_stored(spark: SparkSession, table: str) -> DataFrame:

@@ -38,7 +38,7 @@ def answer_batch(calls: DataFrame, counters: DataFrame, output: str, batch_id: i
     spark = calls.sparkSession
     state = StoredTable(spark, output, "state")
     called = calls.select("counter_id").distinct()
-    before = resume_counters(called, state.read(before=batch_id, or_empty=_STATE_SCHEMA), counters)
+    before = resume_counters(called, state.read(batch_id, _STATE_SCHEMA, matching=called), counters)
 
     stored = StoredTable(spark, output, "answers").append(answer_on_arrival(calls, before), batch_id)
     after = (

@@ -1,7 +1,8 @@
 """A live coordinator: closes each round when its last party reports, and keeps the runs' models current.
 
-Its state lies in tables that anyone can inspect: ``pending`` (the counted updates of recent and open rounds),
-``finished`` and ``models``. A batch reads them as they were before it, so handling it again changes nothing.
+Its state lies in tables that anyone can inspect: ``accepted`` (the updates that came while their round was open),
+``finished`` and ``models``. A batch reads only its own rounds and runs from them, as they were before it, so its cost
+does not grow with their history and handling it again changes nothing.
 """
 
 import logging
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from partyframe.federated.averaging import ROUND
 from partyframe.federated.history import latest_models, round_blocks, run_models, trajectories
 from partyframe.federated.rosters import complete_rounds, counted_updates, valid_updates
+from partyframe.operators.joins import join_history, restrict
 from partyframe.storage.tables import StoredTable
 from partyframe.streaming.sinks import for_each_batch
 
@@ -56,11 +58,12 @@ def start_models(
 def close_rounds(updates: DataFrame, runs: DataFrame, output: str, batch_id: int) -> DataFrame:
     """Add one batch of updates to the open rounds; store and return the rounds that this completes."""
     spark = updates.sparkSession
-    pending, finished = StoredTable(spark, output, "pending"), StoredTable(spark, output, "finished")
-    valid = valid_updates(updates.select(*UPDATE_COLUMNS), runs)
-    counted = counted_updates(valid.unionByName(pending.read(before=batch_id, or_empty=valid.schema)))
-    still_open = counted.join(finished.read(before=batch_id, or_empty=_FINISHED_SCHEMA), ROUND, "left_anti")
-    closed = finished.append(complete_rounds(pending.replace(still_open, batch_id)), batch_id)
+    accepted, finished = StoredTable(spark, output, "accepted"), StoredTable(spark, output, "finished")
+    arrived = counted_updates(valid_updates(updates.select(*UPDATE_COLUMNS), runs))
+    done = finished.read(batch_id, _FINISHED_SCHEMA, matching=updates.select(*ROUND))
+    fresh = accepted.append(join_history(arrived, done, ROUND, "left_anti"), batch_id, order=ROUND)
+    earlier = accepted.read(batch_id, fresh.schema, matching=fresh.select(*ROUND))
+    closed = finished.append(complete_rounds(counted_updates(fresh.unionByName(earlier))), batch_id, order=ROUND)
     log.info("batch %d finished %d rounds", batch_id, closed.count())
     return closed
 
@@ -70,20 +73,24 @@ def read_finished(spark: SparkSession, output: str) -> DataFrame:
     return StoredTable(spark, output, "finished").read(or_empty=_FINISHED_SCHEMA)
 
 
-def read_models(runs: DataFrame, output: str, before: int | None = None) -> DataFrame:
+def read_models(runs: DataFrame, output: str) -> DataFrame:
     """Every run's current model. A run to which no round has applied yet is at its start."""
-    stored = StoredTable(runs.sparkSession, output, "models").read(before, or_empty=_MODEL_SCHEMA)
+    return _resumed(runs, StoredTable(runs.sparkSession, output, "models").read(or_empty=_MODEL_SCHEMA))
+
+
+def _resumed(runs: DataFrame, stored: DataFrame) -> DataFrame:
     progress = stored.select("run_id", F.struct("weights", "rounds_applied").alias("progress"))
     return (
-        run_models(runs)
-        .join(progress, "run_id", "left")
+        join_history(run_models(runs), progress, ["run_id"], "left")
         .withColumns({name: F.coalesce(f"progress.{name}", name) for name in ("weights", "rounds_applied")})
         .drop("progress")
     )
 
 
 def _apply_rounds(closed: DataFrame, runs: DataFrame, output: str, batch_id: int) -> None:
-    spark = closed.sparkSession
-    touched = read_models(runs, output, batch_id).join(closed.select("run_id").distinct(), "run_id", "left_semi")
-    steps = trajectories(touched, read_finished(spark, output), round_blocks(runs))
-    StoredTable(spark, output, "models").upsert(latest_models(steps), ["run_id"], batch_id)
+    models, finished = (StoredTable(closed.sparkSession, output, name) for name in ("models", "finished"))
+    touched = closed.select("run_id")
+    runs = restrict(runs, touched)
+    before = _resumed(runs, models.read(batch_id, _MODEL_SCHEMA, matching=touched))
+    steps = trajectories(before, finished.read(matching=touched), round_blocks(runs))
+    models.upsert(latest_models(steps), ["run_id"], batch_id)

@@ -58,9 +58,9 @@ def read_pass_rates(spark: SparkSession, output: str) -> DataFrame:
 
 def _first_deliveries(batch: DataFrame, output: str, batch_id: int) -> DataFrame:
     counted = StoredTable(batch.sparkSession, output, "counted")
-    lowest, highest = batch.agg(F.min("row_id"), F.max("row_id")).first()
-    earlier = counted.read(before=batch_id, or_empty=batch.schema).where(F.col("row_id").between(lowest, highest))
-    return counted.append(join_history(batch.dropDuplicates(["row_id"]), earlier, ["row_id"], "left_anti"), batch_id)
+    earlier = counted.read(batch_id, batch.schema, matching=batch.select("row_id"))
+    fresh = join_history(batch.dropDuplicates(["row_id"]), earlier, ["row_id"], "left_anti")
+    return counted.append(fresh, batch_id, order=["row_id"])
 
 
 def _add_to_statistics(rows: DataFrame, output: str, batch_id: int) -> None:

@@ -107,3 +107,6 @@ def test_tasks_on_an_unknown_array_are_reported_and_answered_once_it_is_there(sp
     assert_same_rows(run(7), [(1, 4.5, None), (2, None, None), (3, None, None)])
     assert_same_rows(StoredTable(spark, output, "unknown_objects").read(), [(2, 8)])
     assert_same_rows(run(7, 8), [(1, 4.5, None), (2, None, 2), (3, None, None)])
+    results = StoredTable(spark, output, "results")
+    assert run(7, 8).count() == 3 and results.versions() == [0, 1]
+    assert spark.read.parquet(results.folders()[-1]).count() == 1
