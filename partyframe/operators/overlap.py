@@ -9,14 +9,19 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.functions.integers import exact_mean
+from partyframe.functions.integers import exact_sum
 
 PARTIES_PER_TILE = 256
 ROWS_PER_BLOCK = 50_000
-_PAIR_TOTALS = "party_a string, party_b string, shared_names bigint, total_a double, total_b double"
+# A mean is summed in three parts, the first two of them exactly, so that huge means cancel and leave the small ones.
+_PARTS = ("high", "low", "fraction")
+_LOW_BITS = 32
+_PAIR_TOTALS = "party_a string, party_b string, shared_names bigint, " + ", ".join(
+    f"{part}_{side} double" for part in _PARTS for side in "ab"
+)
 
 
 def name_overlap(
@@ -35,7 +40,8 @@ def name_overlap(
     # Parties are hashed into tiles and names into bands. A block is one band of two tiles.
     cells = (
         scores.groupBy("name", "party")
-        .agg(exact_mean(F.col("score")).alias("score"))
+        .agg(exact_sum(F.col("score")).alias("total"), F.count("*").alias("size"))
+        .select("name", "party", *_parts_of_mean())
         .withColumn("tile", F.pmod(F.xxhash64("party"), F.lit(num_tiles)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(num_tiles - 1))))
         .withColumns(
@@ -49,11 +55,22 @@ def name_overlap(
     totals = cells.drop("partner").groupBy("low_tile", "high_tile", "band").applyInArrow(_multiply_block, _PAIR_TOTALS)
     return totals.groupBy("party_a", "party_b").agg(
         F.sum("shared_names").alias("shared_names"),
-        (F.sum("total_a") / F.sum("shared_names")).alias("mean_score_a"),
-        (F.sum("total_b") / F.sum("shared_names")).alias("mean_score_b"),
+        *((_sum_of_parts(side) / F.sum("shared_names")).alias(f"mean_score_{side}") for side in "ab"),
     )
 
 
+def _parts_of_mean() -> list[Column]:
+    whole, remainder = F.expr("total div size"), (F.col("total") % F.col("size")).cast("double")
+    parts = F.shiftright(whole, _LOW_BITS), whole.bitwiseAND(2**_LOW_BITS - 1), remainder / F.col("size")
+    return [part.alias(name) for part, name in zip(parts, _PARTS)]
+
+
+def _sum_of_parts(side: str) -> Column:
+    high, low, fraction = (F.col(f"{part}_{side}") for part in _PARTS)
+    whole = exact_sum(high) * 2**_LOW_BITS + exact_sum(low)
+    return whole.cast("double") + F.sum(fraction)
+
+
 def _multiply_block(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
     low_tile, high_tile, _ = key
     cells = cells.sort_by("party")
@@ -63,8 +80,8 @@ def _multiply_block(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
 
     holds = np.zeros((len(names.dictionary), len(parties.dictionary)))
     scores = np.zeros_like(holds)
-    holds[row, column], scores[row, column] = 1.0, cells["score"].to_numpy()
-    shared, totals = holds.T @ holds, scores.T @ holds
+    holds[row, column] = 1.0
+    shared = holds.T @ holds
 
     wanted = np.triu(shared > 0, k=1)
     if low_tile != high_tile:
@@ -74,12 +91,9 @@ def _multiply_block(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
         wanted &= tiles[:, None] != tiles
     a, b = np.nonzero(wanted)
     ids = parties.dictionary.cast(pa.string())
-    return pa.table(
-        {
-            "party_a": ids.take(a),
-            "party_b": ids.take(b),
-            "shared_names": shared[a, b].astype(np.int64),
-            "total_a": totals[a, b],
-            "total_b": totals[b, a],
-        }
-    )
+    pairs = {"party_a": ids.take(a), "party_b": ids.take(b), "shared_names": shared[a, b].astype(np.int64)}
+    for part in _PARTS:
+        scores[row, column] = cells[part].to_numpy()
+        totals = scores.T @ holds if scores.any() else np.zeros_like(shared)
+        pairs |= {f"{part}_a": totals[a, b], f"{part}_b": totals[b, a]}
+    return pa.table(pairs)

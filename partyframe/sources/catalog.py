@@ -12,8 +12,8 @@ from partyframe.storage.tables import StoredTable
 def publish_table(rows: DataFrame, name: str, warehouse: str) -> None:
     """Store ``rows`` under the folder ``warehouse``, then create the named table or point it at the new files.
 
-    Readers see the old rows until the new ones are complete. A managed table is refused, because replacing it would
-    delete files that belong to someone else.
+    Readers see the old rows until the new ones are complete. Only when the columns change is the name missing for a
+    moment. A managed table is refused, because replacing it would delete files that belong to someone else.
     """
     spark = rows.sparkSession
     if not re.fullmatch(r"\w+\.\w+", name, re.ASCII):
@@ -26,8 +26,11 @@ def publish_table(rows: DataFrame, name: str, warehouse: str) -> None:
     stored = StoredTable(spark, database_folder, table)
     stored.replace(rows)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{folder}}", folder=database_folder)
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
-    spark.catalog.createTable(name, stored.folders()[0], "parquet", rows.schema)
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == rows.dtypes:
+        spark.sql(f"ALTER TABLE `{database}`.`{table}` SET LOCATION {{folder}}", folder=stored.folders()[0])
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+        spark.catalog.createTable(name, stored.folders()[0], "parquet", rows.schema)
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:

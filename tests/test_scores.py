@@ -71,6 +71,14 @@ def test_overlap_is_the_same_however_the_matrix_is_cut(spark, awkward_dir):
     assert_matches_sql(overlap, scores_sql.NAME_OVERLAP, awkward_dir)
 
 
+@pytest.mark.parametrize("rows_per_block", [1, 100])
+def test_huge_means_cancel_exactly_in_an_overlap(spark, rows_per_block):
+    given = [("a", "x", 2**62 + 1), ("a", "y", 90), ("a", "z", -(2**62)), ("a", "z", -(2**62) - 2)]
+    given += [("b", "x", -INT64_MAX - 1), ("b", "y", INT64_MAX), ("b", "z", -1), ("b", "z", -2)]
+    overlap = name_overlap(spark.createDataFrame(given, ["party", "name", "score"]), rows_per_block=rows_per_block)
+    assert_same_rows(overlap, [("a", "b", 3, 30.0, -2.5 / 3)])
+
+
 def test_the_sample_is_a_fair_tenth_of_the_rows(spark, any_dir):
     everything = Counter(tuple(row[name] for name in SCORE_COLUMNS) for row in read_rows(any_dir, "party_scores"))
     drawn = Counter(map(tuple, scores.sample_scores(spark, any_dir).collect()))
