@@ -12,6 +12,7 @@ normal distribution.
 Both forms are built within the tasks that read the samples, so a party's size does not matter.
 """
 
+import math
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
@@ -22,18 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from partyframe.arrow import BUFFER_BYTES, as_struct, buffered, group_rows, to_vectors
-from partyframe.operators.joins import join_lookup
+from partyframe.arrow import BUFFER_BYTES, as_struct, buffered, group_rows
 from partyframe.session import parallelism
-from partyframe.storage.workspace import materialize
 
 Batches = Iterable[pa.RecordBatch]
 
 PACKED_BLOCK_BYTES = 256 << 10
-# Up to this width the distinct entries of XᵀX fit into one generated aggregate, which is four times as fast as Arrow.
-MAX_SUMMED_WIDTH = 12
-# Sums of products cannot resolve a direction in which the standardized samples vary less than this.
-_RESOLUTION = 1e-10
+# The most tasks whose factors of one group meet in one task. A larger cluster merges them in several levels.
+FAN_IN = 64
 _BLOCK_SCHEMA = "width int, num_samples bigint, cells binary"
 
 
@@ -47,25 +44,12 @@ def condense(
 ) -> DataFrame:
     """One condensed block per group of usable samples and each of the ``widths`` that it has.
 
-    Sums of products are the fast way. A QR factorization takes over for groups that are too wide for them, and for
-    labelled groups whose fit is so nearly perfect that its error would drown in their rounding.
+    This is a tall-and-skinny QR factorization (Demmel et al., SIAM J. Sci. Comput. 2012): each task factors its rows,
+    and the factors are factored in turn. Unlike sums of products, it keeps the precision of the samples themselves.
     """
     rows = _matrix_rows(samples.where(F.array_size("features").isin(list(widths))), keys, labelled)
-    summable = [width + labelled for width in widths if width + labelled <= MAX_SUMMED_WIDTH]
-    if not summable:
-        return _condense_by_qr(rows, keys)
-    summed = _condense_by_sums(rows, keys, max(summable))
-    if len(summable) == len(widths) and not labelled:
-        return summed.drop("is_precise")
-
-    summed = materialize(summed, "moments")
-    is_done = F.col("is_precise") if labelled else F.col("cells").isNotNull()
-    # Groups too small to judge are not worth a second pass of their own: the others' error dwarfs their rounding.
-    if summed.agg(F.bool_and(is_done)).first()[0]:
-        return summed.drop("is_precise")
-    done, left_over = summed.where(is_done).drop("is_precise"), summed.where(~is_done.eqNullSafe(True))
-    again = join_lookup(rows.withColumn("width", F.array_size("row")), left_over, [*keys, "width"], "left_semi")
-    return done.unionByName(_condense_by_qr(again.drop("width"), keys))
+    merge = partial(_merge_partition, keys, ["num_samples"], BUFFER_BYTES)
+    return _finish_merge(_map_packed(rows, keys, merge), keys, merge)
 
 
 def merge_blocks(
@@ -87,49 +71,17 @@ def _matrix_rows(samples: DataFrame, keys: Sequence[str], labelled: bool) -> Dat
     return samples.select(*keys, (F.concat(features, F.array("label")) if labelled else features).alias("row"))
 
 
-def _condense_by_sums(rows: DataFrame, keys: Sequence[str], max_width: int) -> DataFrame:
-    """Sum up ``XᵀX`` in the JVM and take its square root. Groups wider than ``max_width`` get null ``cells``."""
-
-    @F.arrow_udf("cells binary, is_precise boolean")
-    def square_roots(triangles: pa.Array, widths: pa.Array, sizes: pa.Array) -> pa.Array:
-        roots = map(_square_root, to_vectors(triangles), widths.to_pylist(), sizes.to_pylist())
-        return pa.array(list(roots), pa.struct({"cells": pa.binary(), "is_precise": pa.bool_()}))
-
-    # The lower triangle, row by row, so that a narrower group's entries come first and the rest are null.
-    sums = ", ".join(f"sum(get(row, {i}) * get(row, {j}))" for i, j in zip(*np.tril_indices(max_width)))
-    return (
-        rows.groupBy(*keys, F.array_size("row").alias("width"))
-        .agg(F.count("*").alias("num_samples"), F.expr(f"array({sums})").alias("triangle"))
-        .withColumn("root", square_roots("triangle", "width", "num_samples"))
-        .select(*keys, "width", "num_samples", "root.*")
-    )
-
-
-def _square_root(triangle: np.ndarray, width: int, size: int) -> tuple[bytes | None, bool | None]:
-    """The root, and whether it is precise; ``None`` for that if the samples are so few that they may fit by chance."""
-    if len(triangle) < width * (width + 1) // 2:
-        return None, False
-    moments, lower = np.empty((width, width)), np.tril_indices(width)
-    moments[lower] = moments.T[lower] = triangle[: len(lower[0])]
-    if not np.isfinite(moments).all():
-        return np.full_like(moments, np.nan).tobytes(), False
-    scales = np.sqrt(moments.diagonal())
-    products = np.outer(scales, scales)
-    spreads, directions = np.linalg.eigh(np.divide(moments, products, out=np.eye(width), where=products > 0))
-    root = (directions * np.sqrt(spreads.clip(min=0))) @ directions.T * scales
-    return root.tobytes(), bool(spreads[0] > _RESOLUTION) if size >= 2 * width else None
-
-
-def _condense_by_qr(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Tall-and-skinny QR (Demmel et al., SIAM J. Sci. Comput. 2012): factor in each task, then factor the factors."""
-    merge = partial(_merge_partition, keys, ["num_samples"], BUFFER_BYTES)
-    return _finish_merge(_map_packed(rows, keys, merge), keys, merge)
-
-
 def _finish_merge(blocks: DataFrame, keys: Sequence[str], merge: Callable[[Batches], Batches]) -> DataFrame:
+    """Merge the tasks' factors as a tree, so that a group which every task holds is not left to one of them."""
     # Blocks are few bytes but much work, so their number of tasks is not left to adaptive execution.
-    gathered = blocks.repartition(parallelism(blocks.sparkSession), *keys) if keys else blocks.repartition("width")
-    return gathered.sortWithinPartitions(*keys, "width").mapInArrow(merge, blocks.schema)
+    tasks = branches = parallelism(blocks.sparkSession)
+    while True:
+        branches = math.ceil(branches / FAN_IN)
+        branch = [F.pmod(F.xxhash64("cells"), F.lit(branches))] if branches > 1 else []
+        gathered = blocks.repartition(tasks, *keys, "width", *branch).sortWithinPartitions(*keys, "width")
+        blocks = gathered.mapInArrow(merge, blocks.schema)
+        if not branch:
+            return blocks
 
 
 def _map_packed(rows: DataFrame, keys: Sequence[str], then: Callable[[Batches], Batches]) -> DataFrame:

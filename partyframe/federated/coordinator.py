@@ -15,6 +15,7 @@ from partyframe.arrow import from_records
 from partyframe.errors import EmptyInputError
 from partyframe.federated.blocks import condense, pack, to_matrix
 from partyframe.federated.descent import FIXED_ROUNDS, Round, Schedule, descend, final_weights
+from partyframe.federated.reducers import RoundRule, combine
 from partyframe.federated.rules import LocalData, LocalRule, LocalUpdate, least_squares
 from partyframe.functions import vectors
 from partyframe.operators.joins import concat
@@ -59,6 +60,7 @@ class Coordinator:
         is_condensed: Whether each party has exactly one block.
         weighted: Whether a party counts by its number of samples, or all count equally.
         seed: Makes the rule's random numbers repeatable.
+        reducer: A caller's own way to combine the parties' gradients in training, in place of their average.
     """
 
     blocks: DataFrame
@@ -67,6 +69,7 @@ class Coordinator:
     is_condensed: bool
     weighted: bool = True
     seed: int = 0
+    reducer: RoundRule | None = None
 
     @classmethod
     def for_rule(
@@ -119,7 +122,10 @@ class Coordinator:
         """Train, yielding each round as it finishes. A matrix of starts trains several models in the same passes."""
 
         def gradient_at(weights: np.ndarray, round_no: int) -> np.ndarray:
-            return self.ask(weights, round_no).gradients.reshape(weights.shape)
+            if self.reducer is None:
+                return self.ask(weights, round_no).gradients.reshape(weights.shape)
+            candidates = len(np.atleast_2d(weights))
+            return combine(self.updates(weights, round_no), self.reducer, candidates).reshape(weights.shape)
 
         return descend(gradient_at, start, schedule, rounds_done)
 

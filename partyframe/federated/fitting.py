@@ -5,12 +5,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from numpy.linalg import norm
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partyframe.arrow import to_vectors
 from partyframe.federated.blocks import condense, merge_blocks, to_matrix
-from partyframe.federated.coordinator import Coordinator
+from partyframe.federated.coordinator import Average, Coordinator
 from partyframe.federated.rules import least_squares
 from partyframe.functions import vectors
 from partyframe.operators.joins import join_lookup
@@ -19,61 +20,81 @@ from partyframe.storage.workspace import materialize
 log = logging.getLogger(__name__)
 
 MIN_PARTY_SAMPLES = 20
-# Directions whose curvature is below this share of the largest are rounding error, not signal.
-_FLAT = 1e-14
-# Distance between the weights at which gradients are compared, relative to the typical residual.
-_PROBE = 1e-5
-# A loss that has shrunk by this factor is a perfect fit plus rounding error.
-_PERFECT = 1e-24
+# A mix of features whose size is below this share of theirs is their rounding error, not signal.
+_ROUNDING = 1e-14
+# Second moments, and differences of gradients, show a direction only down to these shares of the strongest.
+_MOMENT_RESOLUTION, _CURVATURE_RESOLUTION = 1e-12, 1e-8
+# Distance between the weights at which gradients are compared, relative to the expected step.
+_PROBE = 1e-7
+_QUICKLY = 1e-2
+_MAX_CANCELLING = 100
+# Relative changes of a sum, and of a weight, that are lost in rounding.
+_NEGLIGIBLE, _LAST_DIGIT = 1e-13, 4e-16
 
 
 @dataclass(frozen=True)
 class Fit:
-    """Fitted weights, with the mean loss of the weights kept after each round."""
+    """Fitted weights, the mean loss of those kept after each round, and whether the stop test was met."""
 
     weights: np.ndarray
     losses: list[float]
     total_samples: int
+    converged: bool
 
 
 def minimize(
-    coordinator: Coordinator, width: int, max_rounds: int = 100, tolerance: float = 1e-7, target_loss: float = -np.inf
+    coordinator: Coordinator,
+    width: int,
+    max_rounds: int = 200,
+    tolerance: float = 1e-9,
+    target_loss: float = -np.inf,
+    linear: bool = False,
 ) -> Fit:
     """Minimise the loss of the coordinator's rule, from zero weights, by Newton's method.
 
     Each round asks for gradients at the weights and at ``width`` points beside them, all in one pass over the samples,
     and takes the curvature from their differences. Parties still send only gradients, losses and counts. There is no
-    learning rate to tune, the features' scales do not matter, and it takes a handful of passes where plain descent
-    takes hundreds. Meant for models of up to a few hundred weights.
+    learning rate to tune, and it takes a handful of passes where plain descent takes hundreds. Meant for models of up
+    to a few hundred weights. A rule without a loss has to be the gradient of a convex one; its losses are NaN.
 
-    Training ends when the next step promises less than ``tolerance`` of the loss, or the loss reaches ``target_loss``.
+    A ``linear`` rule sees the weights only through the predictions, as least squares does. The parties then work in
+    coordinates in which all directions are equally strong, so neither offsets nor far outliers cost any precision.
+
+    Training ends when the steps shrink quickly and the next one promises less than ``tolerance`` of the loss, or of
+    the first one's promise if there is no loss. It also ends when the loss reaches ``target_loss``.
     """
-    axes = _standardized_axes(coordinator, width)
-    weights, step, reach = np.zeros(width), np.zeros(width), _PROBE
-    losses = []
+    linear = linear or coordinator.is_condensed
+    axes = _standardized_axes(coordinator, width) if linear else np.eye(width)
+    weights, step, reach = np.zeros(width), np.zeros(len(axes)), np.sqrt(_PROBE)
+    losses, lengths = [], []
     for round_no in range(1, max_rounds + 1):
-        trial = weights + step
-        answer = coordinator.ask(np.vstack([trial, trial + reach * axes]), round_no)
-        loss = float(answer.losses[0])
-        if not losses and not np.isfinite(loss):
-            raise ValueError("the local rule must report a finite loss")
-        improved = not losses or loss < losses[-1]
-        losses.append(loss if improved else losses[-1])
+        trial = weights + step @ axes
+        answer = _ask_around(coordinator, trial, axes * reach, linear, round_no)
+        loss, gradients = float(answer.losses[0]), answer.gradients / reach
+        if not losses and not np.isfinite(gradients).all():
+            raise ValueError("the local rule must give finite gradients near zero weights")
+        is_better = not losses or _is_descent(losses[-1], loss, -lengths[-1] * norm(step), gradients[0] @ step)
+        losses.append(loss if is_better else losses[-1])
         log.info("round %d: loss %.6g", round_no, losses[-1])
 
-        if improved:
-            weights, gradient = trial, answer.gradients[0]
-            curvature = (answer.gradients[1:] - gradient) @ axes.T / reach
-            step = _newton_step(curvature, axes @ gradient) @ axes
-            reach = _PROBE * np.sqrt(abs(losses[0]) or 1.0)
+        if is_better:
+            # Along the new axes the curvature is 1, so Newton's step is minus the gradient.
+            stretch = _inverse_root((gradients[1:] - gradients[0]) / reach)
+            weights, axes, step = trial, stretch @ axes, -stretch @ gradients[0]
+            lengths.append(norm(step))
         else:
             step = step / 4
-        is_low_enough = losses[-1] <= target_loss or abs(losses[-1]) <= _PERFECT * abs(losses[0])
-        if is_low_enough or -gradient @ step <= tolerance * abs(losses[-1]):
+        reach = max(_PROBE * norm(step), _NEGLIGIBLE * lengths[0])
+
+        # A far outlier can keep the steps short for many rounds, but only near the minimum do they shrink quickly.
+        promise = norm(step) ** 2 / ((lengths[0] ** 2 if np.isnan(loss) else abs(losses[-1])) or 1.0)
+        is_settled = promise <= tolerance and lengths[-1] <= _QUICKLY * lengths[-2:][0]
+        is_stuck = np.allclose(weights + step @ axes, weights, rtol=_LAST_DIGIT, atol=0)
+        if converged := bool(is_settled or is_stuck or losses[-1] <= target_loss):
             break
     else:
         log.warning("the loss was still falling after %d rounds", max_rounds)
-    return Fit(weights, losses, answer.total_samples)
+    return Fit(weights, losses, answer.total_samples, converged)
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:
@@ -112,27 +133,74 @@ def local_versus_shared(samples: DataFrame, width: int, min_samples: int = MIN_P
     )
 
 
+def _along(coordinator: Coordinator, axes: np.ndarray) -> Coordinator:
+    """A coordinator whose parties take as features their predictions by each of the ``axes``."""
+    rule = coordinator.rule
+    return replace(coordinator, rule=lambda data, shares: rule(data._replace(features=data.features @ axes.T), shares))
+
+
+def _ask_around(
+    coordinator: Coordinator, weights: np.ndarray, moves: np.ndarray, linear: bool, round_no: int
+) -> Average:
+    """The averages at the weights and after each of the ``moves``, with their gradients along those moves."""
+    if not linear:
+        answer = coordinator.ask(np.vstack([weights, weights + moves]), round_no)
+        return replace(answer, gradients=answer.gradients @ moves.T)
+    shares = np.eye(len(moves) + 1)
+    shares[:, 0] = 1
+    answer = _along(coordinator, np.vstack([weights, moves])).ask(shares, round_no)
+    return replace(answer, gradients=answer.gradients[:, 1:])
+
+
 def _standardized_axes(coordinator: Coordinator, width: int) -> np.ndarray:
-    """Rows of weights whose predictions are uncorrelated and have mean square 1; fewer if features are redundant."""
+    """Rows of weights whose predictions are uncorrelated and have mean square 1; fewer if features are redundant.
+
+    Second moments square the spread between strong and weak directions, so one look cannot tell a weak one from none.
+    Weak axes are stretched and the parties asked again, until each is plain to see or is rounding error.
+    """
     # Without labels, the least-squares gradients at the unit vectors are the features' second moments.
     unlabelled = replace(coordinator, rule=lambda data, weights: least_squares()(data._replace(labels=None), weights))
-    moments = unlabelled.ask(np.eye(width)).gradients
-    scales = np.sqrt(moments.diagonal())
-    scales[scales == 0] = 1.0
-    spreads, directions = np.linalg.eigh(moments / np.outer(scales, scales))
-    kept = spreads > _FLAT * spreads.max()
-    axes = (directions[:, kept] / np.sqrt(spreads[kept])).T / scales
-    # Taking out the directions that change no prediction picks, of equally good weights, the shortest.
-    idle, _ = np.linalg.qr(directions[:, ~kept] / scales[:, None])
-    return axes - axes @ idle @ idle.T
-
 
-def _newton_step(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-    """The step to the lowest point of the local quadratic. Taking curvatures by their size keeps it downhill."""
-    strengths, directions = np.linalg.eigh((curvature + curvature.T) / 2)
+    def moments_along(axes: np.ndarray) -> np.ndarray:
+        return _along(unlabelled, axes).ask(np.eye(len(axes))).gradients
+
+    units = np.ones(width)
+    moments = moments_along(np.diag(units))
+    if not np.isfinite(moments).all():
+        units[~np.isfinite(moments.diagonal())] = 1e-200
+        moments = moments_along(np.diag(units))
+    sizes = np.sqrt(moments.diagonal())
+    sizes[sizes == 0] = 1.0
+    axes, moments, idle = np.diag(units / sizes), moments / sizes / sizes[:, None], np.empty((0, width))
+    while True:
+        spreads, directions = np.linalg.eigh(moments)
+        axes = (directions / np.sqrt(spreads.clip(min=_MOMENT_RESOLUTION))).T @ axes
+        is_idle = norm(axes * sizes / units, axis=1) > 1 / _ROUNDING
+        axes, idle = axes[~is_idle], np.vstack([idle, axes[is_idle]])
+        if (spreads[~is_idle] > np.sqrt(_MOMENT_RESOLUTION)).all():
+            break
+        moments = moments_along(axes)
+    # Taking out the directions that change no prediction picks, of equally good weights, the shortest. That is not done
+    # if it would make the predictions small differences of large terms.
+    basis, _ = np.linalg.qr(idle.T)
+    shortest = axes - axes @ basis @ basis.T
+    cancelling = norm(shortest * sizes / units, axis=1) / norm(axes * sizes / units, axis=1)
+    return shortest if (cancelling < _MAX_CANCELLING).all() else axes
+
+
+def _inverse_root(curvature: np.ndarray) -> np.ndarray:
+    """What makes a curvature 1 in every direction. Taking curvatures by their size keeps the steps downhill."""
+    strengths, directions = np.linalg.eigh(np.nan_to_num((curvature + curvature.T) / 2))
     strengths = np.abs(strengths)
-    strengths = np.maximum(strengths, _FLAT * strengths.max()) if strengths.any() else np.ones_like(strengths)
-    return -directions @ (directions.T @ gradient / strengths)
+    floor = _CURVATURE_RESOLUTION * strengths.max() if strengths.any() else 1.0
+    return directions / np.sqrt(strengths.clip(min=floor)) @ directions.T
+
+
+def _is_descent(loss_before: float, loss: float, slope_before: float, slope: float) -> bool:
+    """Whether a step went downhill. Where the losses cannot show that, the slopes at its two ends decide."""
+    if np.isnan(loss_before) or abs(loss - loss_before) <= _NEGLIGIBLE * abs(loss_before):
+        return slope < -slope_before / 2
+    return loss < loss_before
 
 
 def _solve(features: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -16,12 +16,16 @@ from pyspark.sql.types import DataType
 from partyframe.arrow import to_vectors
 from partyframe.federated.blocks import condense, merge_blocks, to_matrix
 from partyframe.federated.descent import FIXED_ROUNDS, Round, Schedule, descend, final_weights
+from partyframe.federated.exchange import seats_of, train_by_exchange
 from partyframe.federated.rules import LocalData, least_squares
 from partyframe.federated.samples import MODEL_WIDTH, usable_samples
 from partyframe.functions import vectors
 from partyframe.operators.joins import join_lookup
 from partyframe.operators.ordering import first_per_key
+from partyframe.storage.workspace import materialize
 
+# Up to this width, a block has 32 KB at most.
+MAX_POOLED_WIDTH = 64
 _HISTORY_TYPE = "array<struct<round_no: int, weights: array<double>, change: double, converged: boolean>>"
 
 
@@ -85,13 +89,19 @@ def train_on_all_parties(models: DataFrame, samples: DataFrame) -> DataFrame:
 def train_on_rosters(runs: DataFrame, samples: DataFrame) -> DataFrame:
     """Like :func:`train_on_all_parties`, but each run uses only the parties on its ``roster``; adds ``num_parties``.
 
-    A party on thousands of rosters is read once, and sends each of them a block rather than its samples.
+    A party on thousands of rosters is read once. A narrow run gets a copy of each party's small block and trains in one
+    place. A wide run's blocks stay where they are, and only weights and gradients move, round by round.
     """
-    seats = runs.select("run_id", "width", F.explode(F.array_distinct("roster")).alias("party_id"))
-    blocks = _condense_for(runs, samples, ["party_id"]).withColumn("num_parties", F.lit(1).cast("bigint"))
-    seated = join_lookup(seats, blocks, ["party_id", "width"])
-    pooled = merge_blocks(seated, ["run_id"], counts=["num_samples", "num_parties"])
-    return _train(runs.join(pooled, ["run_id", "width"]))
+    widths = _widths(runs)
+    blocks = condense(usable_samples(samples, width=None), widths)
+    if max(widths, default=0) <= MAX_POOLED_WIDTH:
+        return _train_pooled(runs, blocks)
+    blocks = materialize(blocks, "blocks")
+    if blocks.where(F.col("width") > MAX_POOLED_WIDTH).isEmpty():
+        return _train_pooled(runs, blocks)
+    # A block has up to ``width`` rows, and a round moves two rows' worth.
+    is_wide = (F.col("width") > MAX_POOLED_WIDTH) & (F.col("num_rounds") < F.col("width") / 2)
+    return _train_pooled(runs.where(~is_wide), blocks).unionByName(train_by_exchange(runs.where(is_wide), blocks))
 
 
 def training_history(
@@ -120,11 +130,20 @@ def training_history(
     return trained.select("model_id", F.inline("history")).withColumn("is_last", is_last)
 
 
+def _widths(models: DataFrame) -> list[int]:
+    # Distinct widths are few: n of them take at least n * n / 2 weights to state.
+    return [row.width for row in models.select("width").distinct().collect()]
+
+
 def _condense_for(models: DataFrame, samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Condense the usable samples whose width some model has."""
-    # Distinct widths are few: n of them take at least n * n / 2 weights to state.
-    widths = [row.width for row in models.select("width").distinct().collect()]
-    return condense(usable_samples(samples, width=None), widths, keys)
+    return condense(usable_samples(samples, width=None), _widths(models), keys)
+
+
+def _train_pooled(runs: DataFrame, blocks: DataFrame) -> DataFrame:
+    seated = join_lookup(seats_of(runs), blocks, ["party_id", "width"]).withColumn("num_parties", F.lit(1).cast("long"))
+    pooled = merge_blocks(seated, ["run_id"], counts=["num_samples", "num_parties"])
+    return _train(runs.join(pooled, ["run_id", "width"]))
 
 
 def _train(models: DataFrame) -> DataFrame:

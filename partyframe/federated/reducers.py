@@ -1,8 +1,9 @@
 """Combining a round's gradients by a caller's own rule."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,16 +12,17 @@ from pyspark.sql import functions as F
 
 from partyframe.arrow import to_numpy
 from partyframe.errors import EmptyInputError, TooLargeError
-from partyframe.federated.averaging import ROUND, gradient_elements, ragged_rounds, usable_updates
-from partyframe.federated.coordinator import Coordinator
-from partyframe.federated.descent import FIXED_ROUNDS, Schedule, descend, final_weights
-from partyframe.operators.joins import join_lookup
+from partyframe.federated.averaging import ROUND, gradient_elements, usable_updates
+from partyframe.operators.joins import concat, join_lookup
 from partyframe.operators.running import RANGE, running, with_ranges
 from partyframe.operators.skew import hot_keys, separate
 from partyframe.storage.workspace import materialize
 
-# The most gradient elements of one round that are brought together in one task.
+# A round with more gradient elements than this gets tasks of its own, and several if its rule allows.
 MAX_ROUND_VALUES = 1_000_000
+# What one task can hold: 512 MB of gradient elements, or their worth in ids and counts.
+MAX_TASK_VALUES = 64_000_000
+_VALUES_PER_HEADING = 4
 
 
 class RoundUpdates(NamedTuple):
@@ -34,53 +36,63 @@ class RoundUpdates(NamedTuple):
 RoundRule = Callable[[RoundUpdates], np.ndarray]
 
 
+@dataclass(frozen=True)
+class ElementWise:
+    """A round rule whose result at each position depends on no other position, so that it can be run on slices.
+
+    ``as_frames`` may state the same rule in DataFrame operations, for a round of which not one position fits a task.
+    """
+
+    rule: RoundRule
+    as_frames: Callable[[DataFrame], DataFrame] | None = None
+
+    def __call__(self, updates: RoundUpdates) -> np.ndarray:
+        return self.rule(updates)
+
+
 def reduce_rounds(
-    updates: DataFrame,
-    rule: RoundRule,
-    large_rounds: Callable[[DataFrame], DataFrame] | None = None,
-    max_values: int = MAX_ROUND_VALUES,
+    updates: DataFrame, rule: RoundRule, max_values: int = MAX_ROUND_VALUES, task_values: int = MAX_TASK_VALUES
 ) -> DataFrame:
     """Per round and ``pos``: the ``gradient`` that ``rule`` makes of the round's usable updates, and ``num_updates``.
 
-    A rule needs its whole round in memory. The updates of rounds with more than ``max_values`` elements go instead to
-    ``large_rounds``, the same rule written as DataFrame operations, such as :func:`distributed_median`. Without it,
-    such a round is refused. Rounds whose gradients differ in length give no rows.
+    An :class:`ElementWise` rule sees a round of more than ``max_values`` elements in slices of positions, in parallel.
+    Any other rule sees every round whole. Only what is beyond ``task_values`` even so is refused. Rounds whose
+    gradients differ in length give no rows.
     """
     usable = usable_updates(updates).select(*ROUND, "update_id", "party_id", "gradient", "num_samples")
-    large = hot_keys(usable, ROUND, max_values, size=F.array_size("gradient"))
+    length = F.array_size("gradient")
+    large = hot_keys(usable, ROUND, max_values, size=length)
     if large is None:
         return _apply_rule(usable, rule)
-    if large_rounds is None:
-        raise TooLargeError(f"a round has more than {max_values} gradient elements; pass large_rounds to handle it")
     ordinary, crowded = separate(usable, large)
-    crowded = materialize(crowded, "large-rounds")
-    even = join_lookup(crowded, materialize(ragged_rounds(crowded), "ragged-rounds"), ROUND, "left_anti")
-    return _apply_rule(ordinary, rule).unionByName(large_rounds(even))
-
 
-def train_with_reducer(
-    coordinator: Coordinator, start: Sequence[float], rule: RoundRule, schedule: Schedule = FIXED_ROUNDS, **options: Any
-) -> np.ndarray:
-    """Train with ``rule`` in place of the coordinator's average; ``options`` go to :func:`reduce_rounds`."""
+    size, width = F.col("size"), F.col("width")
+    span = F.greatest(F.floor(max_values / size), F.lit(1)).cast("int") if isinstance(rule, ElementWise) else width
+    shapes = crowded.groupBy(*ROUND).agg(F.count("*"), F.max(length), F.min(length))
+    even = shapes.toDF(*ROUND, "size", "width", "shortest").where(width == F.col("shortest"))
+    fits = size * (span + _VALUES_PER_HEADING) <= task_values
+    plans = materialize(even.select(*ROUND, span.alias("span"), fits.alias("fits")), "large-rounds")
+    planned = join_lookup(crowded, plans, ROUND)
 
-    def gradient_at(weights: np.ndarray, round_no: int) -> np.ndarray:
-        as_logged = {"run_id": F.lit(0).cast("bigint"), "round_no": F.lit(round_no), "update_id": F.col("party_id")}
-        reduced = reduce_rounds(coordinator.updates(weights, round_no).withColumns(as_logged), rule, **options)
-        elements = sorted(reduced.select("pos", "gradient").collect())
-        if not elements:
-            raise EmptyInputError(f"round {round_no} has no usable gradients")
-        return np.array([element.gradient for element in elements])
+    results = [_apply_rule(ordinary, rule), _apply_to_slices(planned.where("fits"), rule)]
+    if not plans.where(~F.col("fits")).isEmpty():
+        if not (isinstance(rule, ElementWise) and rule.as_frames):
+            raise TooLargeError(f"the rule would need more than {task_values} numbers of one round in memory")
+        results.append(rule.as_frames(planned.where(~F.col("fits")).drop("span", "fits")))
+    return concat(results)
 
-    return final_weights(start, descend(gradient_at, start, schedule))
 
-
-def median_rule(updates: RoundUpdates) -> np.ndarray:
-    """The median of each element, which a few wild gradients cannot drag away."""
-    return np.median(updates.gradients, axis=0)
+def combine(updates: DataFrame, rule: RoundRule, candidates: int) -> np.ndarray:
+    """What ``rule`` makes of a coordinator's updates: one row for each candidate."""
+    as_logged = {"run_id": F.col("candidate").cast("bigint"), "round_no": F.lit(1), "update_id": F.col("party_id")}
+    elements = sorted(reduce_rounds(materialize(updates.withColumns(as_logged), "updates"), rule).collect())
+    if len({element.run_id for element in elements}) < candidates:
+        raise EmptyInputError("the round has no usable gradients")
+    return np.array([element.gradient for element in elements]).reshape(candidates, -1)
 
 
 def distributed_median(updates: DataFrame) -> DataFrame:
-    """:func:`median_rule` for rounds of any size: rank each element's values across tasks, and take the middle."""
+    """The median for any number of updates: rank each element's values across tasks, and take the middle."""
     element, order = [*ROUND, "pos"], ["value", "update_id"]
     values = with_ranges(gradient_elements(updates).select(*element, *order), [*element, *order])
     ranked = running(values.withColumn("one", F.lit(1)), F.sum, "one", element, order, [F.col(RANGE)])
@@ -95,6 +107,38 @@ def distributed_median(updates: DataFrame) -> DataFrame:
     )
 
 
+def _median(updates: RoundUpdates) -> np.ndarray:
+    return np.median(updates.gradients, axis=0)
+
+
+def _trimmed_mean(updates: RoundUpdates) -> np.ndarray:
+    cut = len(updates.gradients) // 10
+    return np.sort(updates.gradients, axis=0)[cut : len(updates.gradients) - cut].mean(axis=0)
+
+
+# Two rules that a few wild gradients cannot drag away. The second drops the highest and the lowest tenth.
+MEDIAN = ElementWise(_median, as_frames=distributed_median)
+TRIMMED_MEAN = ElementWise(_trimmed_mean)
+
+
+def _apply_to_slices(planned: DataFrame, rule: RoundRule) -> DataFrame:
+    def apply(key: tuple[pa.Scalar, ...], updates: pa.Table) -> pa.Table:
+        updates = updates.sort_by("update_id")
+        party_ids, gradients, sizes = (updates[name].combine_chunks() for name in ("party_id", "part", "num_samples"))
+        matrix = gradients.flatten().to_numpy().reshape(len(updates), -1)
+        result = pa.array(rule(RoundUpdates(to_numpy(party_ids), matrix, sizes.to_numpy())), pa.float64())
+        run_id, round_no, first = key
+        constants = {"run_id": run_id, "round_no": round_no, "num_updates": len(updates)}
+        columns = {name: pa.repeat(value, len(result)) for name, value in constants.items()}
+        return pa.table(columns | {"pos": first.as_py() + np.arange(len(result), dtype=np.int32), "gradient": result})
+
+    firsts = F.sequence(F.lit(0), F.array_size("gradient") - 1, "span")
+    sliced = planned.withColumn("first", F.explode(firsts))
+    sliced = sliced.withColumn("part", F.slice("gradient", F.col("first") + 1, "span")).drop("gradient")
+    schema = "run_id bigint, round_no int, pos int, gradient double, num_updates bigint"
+    return sliced.groupBy(*ROUND, "first").applyInArrow(apply, schema)
+
+
 def _apply_rule(usable: DataFrame, rule: RoundRule) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

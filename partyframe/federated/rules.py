@@ -1,6 +1,6 @@
 """Local rules: how a party turns its data and the current weights into an update for the coordinator."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -51,3 +51,8 @@ def least_squares(noise: float = 0.0) -> LocalRule:
         return LocalUpdate(residuals @ data.features / size, size, residuals @ residuals / (2 * size))
 
     return rule
+
+
+def by_party(rules: Mapping[str, LocalRule], default: LocalRule) -> LocalRule:
+    """Let each party follow its own rule, and those that have none the ``default``."""
+    return lambda data, weights: rules.get(data.party_id, default)(data, weights)

@@ -26,14 +26,14 @@ def run_regression(spark: SparkSession, samples: str, output: str, width: int =
 
 
 def run_custom(
-    spark: SparkSession, samples: str, output: str, rule: LocalRule, width: int = MODEL_WIDTH, **stopping: float
+    spark: SparkSession, samples: str, output: str, rule: LocalRule, width: int = MODEL_WIDTH, **options: float
 ) -> DataFrame:
-    """Learn the weights with the least loss under a caller's own rule; ``stopping`` goes to ``minimize``.
+    """Learn the weights with the least loss under a caller's own rule; ``options`` go to ``minimize``.
 
-    Replaces and returns the table ``model``.
+    Replaces and returns the table ``model``, in which ``converged`` is false if the rounds ran out first.
     """
     labelled = usable_samples(_read(spark, samples, ["label"]), width, labelled=True)
-    return _store(spark, minimize(Coordinator.for_rule(labelled, rule, labelled=True), width, **stopping), output)
+    return _store(spark, minimize(Coordinator.for_rule(labelled, rule, labelled=True), width, **options), output)
 
 
 def run_holdout(spark: SparkSession, samples: str, output: str, cutoff: str, width: int = MODEL_WIDTH) -> DataFrame:
@@ -47,7 +47,7 @@ def run_holdout(spark: SparkSession, samples: str, output: str, cutoff: str, wid
     try:
         fit = _fit_least_squares(rows.where(F.col("collected_at").isNull() | ~is_later), width)
     except EmptyInputError:
-        fit = Fit(np.zeros(width), losses=[], total_samples=0)
+        fit = Fit(np.zeros(width), losses=[], total_samples=0, converged=True)
     weights = _store(spark, fit, output).first().weights
 
     predicted = predict(usable_samples(rows.where(is_later), width), weights)
@@ -74,5 +74,6 @@ def _store(spark: SparkSession, fit: Fit, output: str) -> DataFrame:
         F.lit(fit.total_samples).cast("bigint").alias("total_samples"),
         F.try_element_at(losses, F.lit(-1)).alias("loss"),
         losses.alias("loss_by_round"),
+        F.lit(fit.converged).alias("converged"),
     )
     return StoredTable(spark, output, "model").replace(model)

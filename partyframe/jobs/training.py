@@ -7,6 +7,7 @@ it goes on after the last finished round, from the stored blocks rather than fro
 import json
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 from partyframe.errors import EmptyInputError
 from partyframe.federated.coordinator import Coordinator
 from partyframe.federated.descent import FIXED_ROUNDS, Schedule
-from partyframe.federated.rules import NOISE_STD
+from partyframe.federated.reducers import ElementWise, RoundRule
+from partyframe.federated.rules import NOISE_STD, LocalRule
 from partyframe.federated.samples import MODEL_WIDTH, SAMPLE_COLUMNS, rejected_samples, usable_samples
 from partyframe.functions import vectors
 from partyframe.sources.local import from_arrow
 from partyframe.sources.tables import read_checked
 from partyframe.storage import filesystem
-from partyframe.storage.tables import StoredTable
+from partyframe.storage.tables import StoredTable, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -56,11 +58,14 @@ def train(
     noise: float = NOISE_STD,
     seed: int = 0,
     weighted: bool = True,
+    rule: LocalRule | None = None,
+    reducer: RoundRule | None = None,
 ) -> DataFrame:
     """Train one model from each of the named, equally wide ``starts``, all in the same passes.
 
-    Stores the tables ``rejected`` (unusable samples with a reason), ``shapes``, ``progress`` (one version per round)
-    and ``model``, which is returned.
+    A caller's own ``rule`` takes the place of noisy least squares, and a ``reducer`` that of the average. Stores the
+    tables ``rejected`` (unusable samples with a reason), ``shapes``, ``progress`` (each round's weights) and ``model``,
+    which is returned. Other settings, rules of other names or changed sample files are refused on resuming.
     """
     weights = np.array(list(starts.values()), dtype=float)
     width = weights.shape[1]
@@ -69,42 +74,45 @@ def train(
     if usable.isEmpty():
         raise EmptyInputError(f"{samples} has no usable samples of width {width}")
 
+    num_rows, digest = _count_and_digest(rows)
     settings = {
-        "samples": [filesystem.qualify(spark, samples), rows.count()],
+        "samples": [filesystem.qualify(spark, samples), num_rows, digest],
         "starts": dict(zip(starts, weights.tolist())),
         "learning_rate": schedule.learning_rate,
         "noise": noise,
         "seed": seed,
         "weighted": weighted,
+        "rules": [_name_of(rule), _name_of(reducer)],
     }
     _claim_folder(spark, output, json.dumps(settings))
 
     def store_once(name: str, table: DataFrame) -> DataFrame:
         return StoredTable(spark, output, name).replace(table, version=0)
 
-    store_once("rejected", rejected_samples(rows, width))
-    coordinator = Coordinator.for_least_squares(
-        usable, width, noise=noise, store=lambda blocks: store_once("blocks", blocks), weighted=weighted, seed=seed
-    )
-    store_once("shapes", coordinator.party_sizes().withColumn("dim", F.lit(width)))
+    def store_side_tables() -> None:
+        shapes = store_once("shapes", coordinator.party_sizes().withColumn("dim", F.lit(width)))
+        all_are_used = shapes.agg(F.sum("num_samples")).first()[0] == num_rows
+        store_once("rejected", rejected_samples(rows.limit(0) if all_are_used else rows, width))
 
-    progress = StoredTable(spark, output, "progress")
-    rounds_done = max((done for done in progress.versions() if done <= schedule.rounds), default=0)
-    if rounds_done:
-        log.info("resuming after round %d", rounds_done)
-        saved = dict(progress.read(before=rounds_done + 1).collect())
-        weights = np.array([saved[name] for name in starts])
-    for finished in coordinator.rounds(weights, schedule, rounds_done):
-        weights = finished.weights
-        models = pa.table({"start_kind": list(starts), "weights": list(weights)})
-        progress.replace(from_arrow(spark, models), version=finished.round_no)
-        log.info("round %d: weight norms %s", finished.round_no, np.linalg.norm(weights, axis=1))
+    options = {"store": partial(store_once, "blocks"), "weighted": weighted, "seed": seed, "reducer": reducer}
+    if rule is None:
+        coordinator = Coordinator.for_least_squares(usable, width, noise=noise, **options)
+    else:
+        coordinator = Coordinator.for_rule(usable, rule, **options)
+    with side_by_side(spark, 1) as start:
+        start(store_side_tables)
+        weights = _run_rounds(coordinator, StoredTable(spark, output, "progress"), list(starts), weights, schedule)
 
     by_name = F.map_from_arrays(F.lit(list(starts)), F.array(*map(vectors.literal, weights)))
     model = coordinator.census().select(F.explode(by_name).alias("start_kind", "weights"), "*")
     return StoredTable(spark, output, "model").replace(model.withColumn("weight_norm", vectors.norm(F.col("weights"))))
 
 
+def read_progress(spark: SparkSession, output: str) -> DataFrame:
+    """The ``weights`` of each ``start_kind`` after each finished ``round_no`` of a training."""
+    return StoredTable(spark, output, "progress").read()
+
+
 def report_rounds(
     spark: SparkSession,
     samples: str,
@@ -125,6 +133,38 @@ def report_rounds(
     return StoredTable(spark, output, "contributions").replace(report)
 
 
+def _run_rounds(
+    coordinator: Coordinator, progress: StoredTable, names: Sequence[str], weights: np.ndarray, schedule: Schedule
+) -> np.ndarray:
+    """Go on after the last stored round. Each round is one version of ``progress``, written while the next one runs."""
+    rounds_done = max((done for done in progress.versions() if done <= schedule.rounds), default=0)
+    if rounds_done:
+        log.info("resuming after round %d", rounds_done)
+        saved = dict(progress.read().where(F.col("round_no") == rounds_done).select("start_kind", "weights").collect())
+        weights = np.array([saved[name] for name in names])
+    with side_by_side(progress.spark, 1) as start:
+        writing = None
+        for finished in coordinator.rounds(weights, schedule, rounds_done):
+            weights = finished.weights
+            log.info("round %d: weight norms %s", finished.round_no, np.linalg.norm(weights, axis=1))
+            models = from_arrow(progress.spark, pa.table({"start_kind": names, "weights": list(weights)})).coalesce(1)
+            if writing:
+                writing.result()
+            writing = start(progress.append, models.withColumn("round_no", F.lit(finished.round_no)), finished.round_no)
+    return weights
+
+
+def _count_and_digest(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and a hash of the names, sizes and times of their files. No column is read."""
+    per_file = rows.groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").count()
+    return tuple(per_file.agg(F.sum("count"), F.bit_xor(F.xxhash64(*per_file.columns))).first())
+
+
+def _name_of(rule: LocalRule | RoundRule | None) -> str:
+    function = rule.rule if isinstance(rule, ElementWise) else rule
+    return getattr(function, "__qualname__", type(function).__qualname__)
+
+
 def _claim_folder(spark: SparkSession, output: str, settings: str) -> None:
     """Record the settings, or make sure that they are those of the training being resumed."""
     path = filesystem.join(output, "settings.json")

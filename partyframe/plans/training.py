@@ -1,8 +1,5 @@
 """Queries that describe the parties' samples and train models on them."""
 
-from collections.abc import Callable
-from functools import partial
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +10,13 @@ from partyframe.federated.coordinator import Coordinator
 from partyframe.federated.fitting import local_versus_shared
 from partyframe.federated.local import predict, sampled_gradient
 from partyframe.federated.models import gradients_at_start, starting_models
-from partyframe.federated.reducers import distributed_median, median_rule, train_with_reducer
-from partyframe.federated.rules import NOISE_STD, LocalData, LocalUpdate
+from partyframe.federated.reducers import MEDIAN, TRIMMED_MEAN
+from partyframe.federated.rules import NOISE_STD, LocalData, LocalUpdate, by_party, least_squares
 from partyframe.federated.samples import MODEL_WIDTH, usable_samples
 from partyframe.functions import vectors
 from partyframe.jobs import convergence, feature_statistics, model_tables, supervised, training, training_session
 from partyframe.plans.shared import SEED, WARM_WEIGHTS, by_position
-from partyframe.sources.local import empty_frame
+from partyframe.sources.local import empty_frame, to_local
 from partyframe.sources.tables import load_table, table_path
 from partyframe.storage.workspace import working_folder
 
@@ -111,9 +108,28 @@ def federated_train_plain_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def federated_train_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model after three rounds that step by the median of the parties' gradients, which no one party can skew."""
-    coordinator = Coordinator.for_least_squares(_usable(spark, data_dir), MODEL_WIDTH)
-    train = partial(train_with_reducer, rule=median_rule, large_rounds=distributed_median)
-    return _trained(coordinator, np.array(WARM_WEIGHTS), train).drop("total_samples")
+    samples, output = _samples_path(data_dir), working_folder(spark, "median-training")
+    try:
+        model = training.train(spark, samples, output, {"warm": WARM_WEIGHTS}, noise=0.0, reducer=MEDIAN)
+    except EmptyInputError:
+        return empty_frame(spark, "pos int, weight double, num_parties bigint")
+    return _weight_rows(model.select("weights", "num_parties"))
+
+
+def clipped_update(data: LocalData, weights: np.ndarray) -> LocalUpdate:
+    """An example of one party's own rule: no sample's prediction counts beyond -1 or 1."""
+    predictions = (data.features @ weights).clip(-1, 1)
+    return LocalUpdate(predictions @ data.features / data.num_samples, data.num_samples)
+
+
+def federated_custom_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights stored after each of three rounds with a trimmed mean, in which clinics clip predictions."""
+    clinics = to_local(load_table(spark, data_dir, "parties").where(F.col("sector") == "clinic").select("party_id"))
+    rule = by_party(dict.fromkeys(clinics["party_id"].to_pylist(), clipped_update), default=least_squares())
+    samples, output = _samples_path(data_dir), working_folder(spark, "custom-training")
+    model = training.train(spark, samples, output, {"warm": WARM_WEIGHTS}, rule=rule, reducer=TRIMMED_MEAN)
+    rounds = training.read_progress(spark, output).join(model.drop("weights"), "start_kind")
+    return _weight_rows(rounds.select("round_no", "weights", "num_parties", "total_samples"))
 
 
 def federated_train_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +175,7 @@ def federated_custom_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     """The shared weights of a yes-or-no classifier, and their log loss."""
     samples, output = _samples_path(data_dir), working_folder(spark, "classifier")
     try:
-        model = supervised.run_custom(spark, samples, output, logistic_update, target_loss=LOW_LOG_LOSS)
+        model = supervised.run_custom(spark, samples, output, logistic_update, linear=True, target_loss=LOW_LOG_LOSS)
     except EmptyInputError:
         return empty_frame(spark, "pos int, weight double, total_samples bigint, log_loss double")
     return _weight_rows(model.select("weights", "total_samples", F.col("loss").alias("log_loss")))
@@ -177,9 +193,9 @@ def _weight_rows(models: DataFrame) -> DataFrame:
     return by_position(models, "weights", "weight")
 
 
-def _trained(coordinator: Coordinator, start: np.ndarray, train: Callable = Coordinator.train) -> DataFrame:
+def _trained(coordinator: Coordinator, start: np.ndarray) -> DataFrame:
     try:
-        weights = train(coordinator, start)
+        weights = coordinator.train(start)
     except EmptyInputError:
         weights = []
     return _weight_rows(coordinator.census().select(vectors.literal(weights).alias("weights"), "*"))

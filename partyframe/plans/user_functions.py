@@ -1,7 +1,7 @@
 """Queries that run a caller's own Python. The functions that they pass in double as examples of each interface."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyframe.federated.models import predict_by_width, serving_models
-from partyframe.federated.reducers import distributed_median, median_rule, reduce_rounds
+from partyframe.federated.models import serving_models
+from partyframe.federated.reducers import MEDIAN, reduce_rounds
 from partyframe.functions.integers import INT64_MAX
 from partyframe.operators.counters import COUNTER, DEFAULT_DELTA, counted_calls
 from partyframe.operators.folds import Fold, Row, Shortcut, fold_by_key
@@ -102,14 +102,32 @@ def score_samples(models: Mapping[int, tuple[int, np.ndarray]], samples: pa.Tabl
     return pa.table({"sample_id": samples["sample_id"], "model_id": model_ids, "prediction": predictions})
 
 
-def score_with_shared_models(samples: DataFrame, specs: DataFrame, max_weights: int = MAX_SHARED_WEIGHTS) -> DataFrame:
-    """Score each sample with the stored model of its width, sharing the models if they are small enough."""
+def score_with_shared_models(
+    samples: DataFrame,
+    specs: DataFrame,
+    function: Callable[[Mapping[int, tuple[int, np.ndarray]], pa.Table], pa.Table] = score_samples,
+    max_weights: int = MAX_SHARED_WEIGHTS,
+) -> DataFrame:
+    """Call ``function`` with the stored models by width and each batch of samples.
+
+    Models that are small enough are shared with every executor. Otherwise each batch comes with those of its widths.
+    """
     samples, serving = samples.select("sample_id", "features"), serving_models(specs)
-    if (serving.agg(F.sum("width")).first()[0] or 0) > max_weights:
-        return predict_by_width(samples, serving).drop("features")
-    models = {row.width: (row.model_id, np.array(row.weights)) for row in serving.collect()}
     schema = "sample_id bigint, model_id bigint, prediction double"
-    return map_with_shared(samples, score_samples, models, schema, "arrow")
+    if (serving.agg(F.sum("width")).first()[0] or 0) <= max_weights:
+        return map_with_shared(samples, function, _by_width(serving.toArrow()), schema, "arrow")
+
+    def with_joined_models(batch: pa.Table) -> pa.Table:
+        return function(_by_width(batch), batch.select(["sample_id", "features"]))
+
+    joined = join_lookup(samples.withColumn("width", F.array_size("features")), serving, ["width"], "left")
+    return map_batches(joined, with_joined_models, schema, "arrow")
+
+
+def _by_width(rows: pa.Table) -> dict[int, tuple[int, np.ndarray]]:
+    models = rows.select(["width", "model_id", "weights"]).drop_null()
+    once_each = models.take(np.unique(models["width"].to_numpy(), return_index=True)[1])
+    return {model["width"]: (model["model_id"], np.array(model["weights"])) for model in once_each.to_pylist()}
 
 
 def user_map_shared_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,4 +210,4 @@ def user_fold_by_counter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_round_reducer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The element-wise median of each round's gradients."""
-    return reduce_rounds(load_table(spark, data_dir, "gradient_updates"), median_rule, distributed_median)
+    return reduce_rounds(load_table(spark, data_dir, "gradient_updates"), MEDIAN)

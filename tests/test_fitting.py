@@ -6,7 +6,7 @@ import pytest
 
 from partyframe.federated.coordinator import Coordinator
 from partyframe.federated.fitting import local_versus_shared, minimize
-from partyframe.federated.rules import LocalUpdate
+from partyframe.federated.rules import LocalData, LocalUpdate
 from partyframe.jobs import supervised
 from partyframe.plans import training as queries
 from partyframe.plans.training import LOW_LOG_LOSS, logistic_update
@@ -132,7 +132,32 @@ def test_the_classifier_copes_with_hard_samples(spark, case):
     assert log_loss(features, labels, fit.weights) <= bound
 
 
-def test_minimising_needs_a_loss(spark):
-    samples = sample_table(spark, {"P": [[1.0]]})
-    with pytest.raises(ValueError, match="finite loss"):
-        minimize(Coordinator.for_rule(samples, lambda data, weights: LocalUpdate(weights, data.num_samples)), 1)
+@pytest.mark.parametrize("case", ["start and end times", "one huge row"])
+def test_weak_directions_beside_huge_features_are_fitted(spark, case):
+    random, truth = np.random.default_rng(0), np.array([1, -1, 0.5, 0.5, 0.5])
+    features = random.normal(size=(2000, 5))
+    labels = features @ truth + random.normal(0, 0.1, 2000)
+    if case == "one huge row":
+        features[0] *= 1e9
+        labels[0] = features[0] @ truth
+    else:
+        features[:, :2] += 1.7e9
+    samples = sample_table(spark, {"P": np.column_stack([features, labels])}, labelled=True).coalesce(1)
+    regression = minimize(Coordinator.for_least_squares(samples, 5, labelled=True), 5)
+    assert 2 * regression.losses[-1] == pytest.approx(mse(features, labels, regression.weights), rel=1e-5)
+    assert regression.converged and mse(features, labels, regression.weights) <= mse(features, labels, truth)
+    classifier = minimize(Coordinator.for_rule(samples, logistic_update, labelled=True), 5, linear=True)
+    assert classifier.converged
+    assert log_loss(features, labels, classifier.weights) <= log_loss(features, labels, 18 * truth) < 0.05
+
+
+def test_a_rule_without_a_loss_trains_and_an_unfinished_fit_says_so(spark, tmp_path, output):
+    def penalised(data, weights):
+        return LocalUpdate(logistic_update(data, weights).gradient + weights / 10, data.num_samples)
+
+    rows = np.random.default_rng(0).normal(size=(50, 3))
+    samples = write_table(tmp_path, "party_samples", [(n, "a", row[:2], row[2]) for n, row in enumerate(rows.tolist())])
+    model = supervised.run_custom(spark, samples, output, penalised, 2).first()
+    left_over = penalised(LocalData(rows[:, :2], rows[:, 2], 50), np.array(model.weights)).gradient
+    assert model.converged and np.abs(left_over).max() < 1e-5
+    assert not supervised.run_custom(spark, samples, output, penalised, 2, max_rounds=1).first().converged

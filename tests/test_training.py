@@ -7,14 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from partyframe.errors import EmptyInputError
-from partyframe.federated import blocks
+from partyframe.federated import blocks, exchange
 from partyframe.federated.coordinator import MAX_CONDENSED_WIDTH, Coordinator
 from partyframe.federated.descent import UNTIL_CONVERGED, Schedule, descend
 from partyframe.federated.local import local_gradients
+from partyframe.federated.models import gradients_at_start, starting_models, train_on_rosters
+from partyframe.federated.reducers import MEDIAN, TRIMMED_MEAN
 from partyframe.federated.rules import LocalUpdate, least_squares
 from partyframe.jobs import convergence, training
 from partyframe.plans import training as queries
-from partyframe.sources.tables import table_path
+from partyframe.sources.tables import SCHEMAS, table_path
 from partyframe.storage.tables import StoredTable
 from tests.awkward_tables import write_table
 from tests.support import assert_same_rows, read_rows, sample_table, settings, usable_rows
@@ -72,7 +74,7 @@ def test_the_stop_test_skips_round_one_and_drops_the_last_step(start, rounds, ke
     assert (last.round_no, last.weights[0], last.converged) == (rounds, pytest.approx(kept), converged)
 
 
-@pytest.mark.parametrize("width", [3, blocks.MAX_SUMMED_WIDTH - 1, blocks.MAX_SUMMED_WIDTH, MAX_CONDENSED_WIDTH + 1])
+@pytest.mark.parametrize("width", [3, 11, 12, MAX_CONDENSED_WIDTH + 1])
 def test_blocks_give_the_same_updates_as_the_rows(spark, width):
     random = np.random.default_rng(width)
     parties = {"hot": random.normal(2, 3, (900, width + 1)), "tiny": random.normal(size=(2, width + 1))}
@@ -87,7 +89,23 @@ def test_blocks_give_the_same_updates_as_the_rows(spark, width):
     assert_same_rows(Coordinator.for_least_squares(samples, width, labelled=True).updates(candidates), expected)
 
 
-def test_merging_in_a_tiny_buffer_gives_each_group_once(spark):
+@pytest.mark.parametrize("width", [5, 12, 13])
+def test_gradients_keep_their_precision_on_offset_and_huge_features(spark, width):
+    offset, huge = np.random.default_rng(width).normal(size=(2, 40, width))
+    offset[:, :2] += 1.7e9
+    huge[0, 0] = 1e160
+    start = np.array([1.0, -1.0, *[0.5] * (width - 2)])
+    specs = spark.createDataFrame([(1, None, 1, 0.1, start.tolist()), (2, width, 1, 0.1, None)], SCHEMAS["model_specs"])
+    rows = gradients_at_start(starting_models(specs), sample_table(spark, {"offset": offset, "huge": huge})).collect()
+    found = {(row.model_id, row.party_id): row.gradient for row in rows}
+    exact = offset.astype(np.longdouble)
+    terms = (exact * (exact @ start)[:, None]).astype(float)
+    assert (np.abs(found[1, "offset"] - terms.mean(axis=0)) <= 1e-6 * np.abs(terms).mean(axis=0)).all()
+    assert found[2, "huge"] == found[2, "offset"] == [0.0] * width
+
+
+def test_merging_in_a_tiny_buffer_and_a_deep_tree_gives_each_group_once(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
     random = np.random.default_rng(0)
     parties = {f"party-{number}": random.normal(size=(5 + 20 * number, 2)) for number in range(12)}
     packed = blocks.pack(sample_table(spark, parties).repartition(9)).orderBy(F.rand(0)).repartition(4)
@@ -109,7 +127,7 @@ def test_noise_on_condensed_rows_spreads_gradients_like_noise_on_every_row(spark
         assert draws.T @ draws / len(draws) == pytest.approx(expected, rel=0.2)
 
 
-@pytest.mark.parametrize("width", [3, blocks.MAX_SUMMED_WIDTH + 1])
+@pytest.mark.parametrize("width", [3, 13])
 def test_seeded_noise_is_fresh_each_round_and_ignores_partitioning(spark, width):
     samples = sample_table(spark, {"P": np.random.default_rng(0).normal(size=(500, width))})
     one, many = (Coordinator.for_least_squares(samples.repartition(n), width, noise=0.1, seed=1) for n in (1, 6))
@@ -129,6 +147,28 @@ def test_a_run_far_wider_than_its_few_samples(spark, tmp_path):
     assert_same_rows(queries.federated_train_rosters(spark, str(tmp_path)), [*wide, (2, 0, 0.6, 1, 1)])
 
 
+def test_wide_runs_that_share_large_parties_move_no_block_per_seat(spark, monkeypatch):
+    width, random = 300, np.random.default_rng(0)
+    monkeypatch.setattr(exchange, "WEIGHTS_PER_TILE", 8 * width)
+    parties = {name: random.normal(size=(size, width)) for name, size in (("a", 1200), ("b", 400), ("c", 2))}
+    starts, rosters = random.normal(size=(20, width)), [["a", "b", "a"], ["a", "c", "absent"], ["b"], ["absent"]]
+    rows = [(n, None, width, n % 3, 0.1, start.tolist(), rosters[n % 4]) for n, start in enumerate(starts)]
+    runs = starting_models(spark.createDataFrame(rows, SCHEMAS["training_runs"]))
+
+    def merge_nothing(seated, *arguments, **options):
+        assert seated.isEmpty()
+        return blocks.merge_blocks(seated, *arguments, **options)
+
+    monkeypatch.setattr("partyframe.federated.models.merge_blocks", merge_nothing)
+    expected = []
+    for number, start in enumerate(starts):
+        if seated := [parties[name] for name in sorted(parties.keys() & rosters[number % 4])]:
+            pooled = np.vstack(seated)
+            expected.append((number, noise_free(pooled, start, number % 3).tolist(), len(seated), len(pooled)))
+    trained = train_on_rosters(runs, sample_table(spark, parties))
+    assert_same_rows(trained.select("run_id", "weights", "num_parties", "total_samples"), expected)
+
+
 def test_noisy_training_stays_near_the_noise_free_result(spark, any_dir):
     parties = matrices(any_dir)
     pooled = np.vstack(list(parties.values()))
@@ -157,6 +197,38 @@ def test_training_resumes_after_its_last_finished_round(spark, awkward_dir, tmp_
     assert len(reasons) + len(usable_rows(awkward_dir)) == len(read_rows(awkward_dir, "party_samples"))
 
 
+def test_changed_samples_are_refused_although_they_are_as_many(spark, tmp_path, output):
+    training.run(spark, write_table(tmp_path, "party_samples", [(1, "a", [1.0])]), output, rounds=1, width=1)
+    assert StoredTable(spark, output, "rejected").read().isEmpty()
+    with pytest.raises(ValueError, match="other samples or settings"):
+        training.run(spark, write_table(tmp_path, "party_samples", [(1, "a", [2.0])]), output, rounds=1, width=1)
+
+
+def test_training_by_a_callers_own_rules(spark, any_dir):
+    clinics = {row["party_id"] for row in read_rows(any_dir, "parties") if row["sector"] == "clinic"}
+    parties, weights, expected = matrices(any_dir), WARM, []
+    for round_no in (1, 2, 3):
+        limits = {party: 1 if party in clinics else np.inf for party in parties}
+        gradients = [(x @ weights).clip(-limits[party], limits[party]) @ x / len(x) for party, x in parties.items()]
+        cut = len(parties) // 10
+        weights = weights - 0.1 * np.sort(gradients, axis=0)[cut : len(parties) - cut].mean(axis=0)
+        sizes = len(parties), sum(map(len, parties.values()))
+        expected += [(round_no, pos, weight, *sizes) for pos, weight in enumerate(weights.tolist())]
+    assert_same_rows(queries.federated_custom_training_job(spark, any_dir), expected)
+
+
+def test_training_by_a_callers_own_rules_resumes(spark, awkward_dir, tmp_path, output, stop_at_commit):
+    def train(folder, reducer=MEDIAN):
+        samples, starts = table_path(awkward_dir, "party_samples"), {"warm": WARM, "cold": -WARM}
+        return training.train(spark, samples, folder, starts, Schedule(2), rule=queries.clipped_update, reducer=reducer)
+
+    with stop_at_commit("progress", 2):
+        train(output)
+    with pytest.raises(ValueError, match="other samples or settings"):
+        train(output, TRIMMED_MEAN)
+    assert_same_rows(train(output), train(str(tmp_path / "uninterrupted")).collect())
+
+
 @pytest.mark.parametrize("job", [training.run, convergence.run])
 def test_training_refuses_an_input_without_usable_samples(spark, tmp_path, output, job):
     with pytest.raises(EmptyInputError):

@@ -3,16 +3,17 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from partyframe.errors import TooLargeError
-from partyframe.federated.reducers import distributed_median, median_rule, reduce_rounds
+from partyframe.federated.reducers import MEDIAN, TRIMMED_MEAN, reduce_rounds
 from partyframe.operators.counters import counted_calls
 from partyframe.operators.folds import Fold, Shortcut, fold_by_key
 from partyframe.operators.user_functions import filter_rows, map_batches, map_rows, map_with_shared
 from partyframe.plans import updates_sql, user_functions_sql
-from partyframe.plans.user_functions import FLOORED_BALANCE, score_with_shared_models
+from partyframe.plans.user_functions import FLOORED_BALANCE, score_samples, score_with_shared_models
 from partyframe.sources.tables import load_table
 from tests.support import INT64_MAX, assert_matches_sql, assert_same_rows, settings
 
@@ -79,6 +80,17 @@ def test_models_too_large_to_share_are_joined(spark, awkward_dir):
     assert_matches_sql(joined, user_functions_sql.PREDICTIONS_BY_WIDTH, awkward_dir)
 
 
+def test_the_callers_function_runs_whether_models_are_shared_or_joined(spark, awkward_dir):
+    def with_squared_weights(models, batch):
+        return score_samples({width: (model_id, weights**2) for width, (model_id, weights) in models.items()}, batch)
+
+    samples, specs = (load_table(spark, awkward_dir, name) for name in ("party_samples", "model_specs"))
+    squared = specs.withColumn("initial_weights", F.transform("initial_weights", lambda weight: weight * weight))
+    expected = score_with_shared_models(samples, squared).collect()
+    for limit in (0, 10**6):
+        assert_same_rows(score_with_shared_models(samples, specs, with_squared_weights, limit), expected)
+
+
 @pytest.mark.parametrize("shortcut", [None, Shortcut(lambda rows: None, lambda text, _: "", lambda a, b: a + b)])
 def test_a_fold_sees_each_key_in_order(spark, shortcut):
     rows = spark.range(26).selectExpr("nullif(id % 2, 0) AS key", "id", "char(97 + id) AS letter").orderBy(F.rand(1))
@@ -109,10 +121,21 @@ def test_a_round_rule_gets_parties_gradients_and_counts(spark, awkward_dir):
     assert_matches_sql(reduced, updates_sql.WEIGHTED_MEANS, awkward_dir)
 
 
-def test_large_rounds_take_the_distributed_way_or_are_refused(spark, awkward_dir):
-    updates = load_table(spark, awkward_dir, "gradient_updates")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        medians = reduce_rounds(updates, median_rule, distributed_median, max_values=8)
-        assert_matches_sql(medians, user_functions_sql.ROUND_MEDIANS, awkward_dir)
+@pytest.mark.parametrize("task_values", [30, 10**6])
+def test_medians_are_the_same_in_slices_and_beyond_what_a_task_holds(spark, awkward_dir, task_values):
+    medians = reduce_rounds(load_table(spark, awkward_dir, "gradient_updates"), MEDIAN, 8, task_values)
+    assert_matches_sql(medians, user_functions_sql.ROUND_MEDIANS, awkward_dir)
+
+
+def test_a_large_round_is_reduced_by_the_callers_own_rule(spark):
+    def longest(updates):
+        return updates.gradients[np.linalg.norm(updates.gradients, axis=1).argmax()]
+
+    gradients = np.random.default_rng(0).normal(size=(500, 2048))
+    updates = spark.createDataFrame(pa.table({"update_id": range(500), "gradient": list(gradients)}))
+    updates = updates.selectExpr("*", "1L AS run_id", "1 AS round_no", "'p' AS party_id", "1L AS num_samples")
+    trimmed, whole = np.sort(gradients, axis=0)[50:450].mean(axis=0), gradients[(gradients**2).sum(axis=1).argmax()]
+    for rule, expected in ((TRIMMED_MEAN, trimmed), (longest, whole)):
+        assert_same_rows(reduce_rounds(updates, rule), [(1, 1, *each, 500) for each in enumerate(expected.tolist())])
     with pytest.raises(TooLargeError):
-        reduce_rounds(updates, median_rule, max_values=8)
+        reduce_rounds(updates, longest, task_values=10**6)
