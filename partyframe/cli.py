@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partyframe.errors import TableNotFoundError
 from partyframe.jobs import (
+    bulk_import,
     convergence,
     coordinator_rounds,
     counter_replay,
@@ -20,6 +21,7 @@ from partyframe.jobs import (
     latest_scores,
     layouts,
     model_tables,
+    sample_ingest,
     score_ingest,
     score_preparation,
     score_report,
@@ -41,6 +43,8 @@ def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "ingest-scores": score_ingest.run,
+    "ingest-samples": sample_ingest.run,
+    "import-table": bulk_import.run,
     "import-files": file_import.run,
     "import-lines": file_import.run_lines,
     "infer-schema": file_import.run_schema_inference,
@@ -81,17 +85,19 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 OPTION_HELP = {
     "calls": "Parquet location of the counter calls",
     "chunks": "Parquet location of the shared arrays' chunks",
+    "columns": "the columns to keep; all by default",
+    "condition": "the rows to keep, in SQL, such as 'score >= 80'",
     "counters": "Parquet location of the counters",
     "cutoff": "samples collected from this time on are held out",
     "data_dir": "folder that holds the input tables as NAME.parquet",
     "extension": f"format to read: {', '.join(file_import.READERS)}",
     "factor": "what each score is multiplied by",
+    "file_format": f"format of the files: {', '.join(bulk_import.SUFFIXES)}",
     "files_per_load": "files per commit",
     "fraction": "share of the rows to sample",
     "inbox": "folder into which Parquet files are delivered",
     "interval": "keep running, with a batch this often, such as '1 minute'",
     "landing": "folder into which the parties deliver files",
-    "large_file_bytes": "larger files are streamed rather than read whole",
     "load_no": "number of this load; one that was applied before is skipped",
     "max_rounds": "most rounds to run",
     "minimum": "lowest scaled score that is kept",
@@ -99,8 +105,10 @@ OPTION_HELP = {
     "noise": "deviation of the normal noise on predictions; 0 turns it off",
     "objects": "Parquet location of the shared objects",
     "output": "folder for the results",
+    "parties": "Parquet location of the registry of parties",
     "pass_mark": "lowest scaled score that passes",
     "percentiles": "which percentiles to estimate",
+    "piece_bytes": "several tasks share a larger JSON-lines or Parquet file",
     "plain_mean": "let every party count equally, whatever its size",
     "query": "module and function, such as scores.top_five_scores",
     "rate": "learning rate",
@@ -111,6 +119,7 @@ OPTION_HELP = {
     "scores": "Parquet location of the parties' scores",
     "seed": "makes the random numbers repeatable",
     "selectors": "patterns with *, or folders ending in /, that choose the files",
+    "sources": "files, folders or patterns with *",
     "specs": "Parquet location of the model specifications",
     "start": "starting weights",
     "suffix": "ending of the file names to read",
@@ -149,7 +158,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("partyframe").setLevel(logging.INFO)
     try:
         result = COMMANDS[command](get_session(f"partyframe {command}", master), **options)
-    except (ValueError, TableNotFoundError) as problem:
+    except (ValueError, TableNotFoundError, FileNotFoundError) as problem:
         parser.exit(1, f"{command}: {problem}\n")
     if preview:
         result.show(preview, truncate=60)

@@ -1,22 +1,26 @@
 """Turn the files in a landing folder into tables: decoded by format, as lines, as a schema or as an inventory."""
 
+import codecs
 import logging
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.jobs.score_ingest import RECORD_SCHEMA
-from partyframe.operators.joins import concat, concat_tagged
 from partyframe.sources.csv_files import parse_csv
-from partyframe.sources.decoding import damage, intact
-from partyframe.sources.files import describe_files, read_folder, with_suffix
-from partyframe.sources.images import parse_images
+from partyframe.sources.decoding import READ_BYTES, damage, describe_files, intact, record_decoder
+from partyframe.sources.deliveries import RECORD_SUFFIXES, parse_deliveries
+from partyframe.sources.files import has_suffix, list_folder, with_suffix
+from partyframe.sources.images import UNSUPPORTED, parse_images, read_image
 from partyframe.sources.json_lines import infer_schema, json_lines, parse_json
 from partyframe.sources.parquet_files import parse_parquet
-from partyframe.sources.record_shards import SAMPLE_SCHEMA, parse_record_shards
-from partyframe.sources.tar_shards import parse_tar_shards
-from partyframe.sources.text import scan_lines
+from partyframe.sources.record_shards import SAMPLE_SCHEMA, parse_record_shards, read_examples
+from partyframe.sources.tar_shards import parse_tar_shards, read_samples
+from partyframe.sources.text import split_lines
 from partyframe.storage.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -44,23 +48,23 @@ def run(
 
     Replaces the table at ``output``, in which damage shows as rows with an ``error``, and returns the intact rows.
     """
-    return store_decoded(decode(read_folder(spark, landing, selectors), extension, schema), output)
+    return store_decoded(decode(list_folder(spark, landing, selectors), extension, schema), output)
 
 
 def run_lines(spark: SparkSession, landing: str, output: str, suffix: str = ".txt") -> DataFrame:
     """Store the text files below a landing folder as one row per line."""
-    return StoredTable(spark, output).replace(with_suffix(scan_lines(spark, landing), suffix))
+    return StoredTable(spark, output).replace(split_lines(with_suffix(list_folder(spark, landing), suffix)))
 
 
 def run_schema_inference(spark: SparkSession, landing: str, output: str, suffix: str = ".jsonl") -> DataFrame:
     """Store the fields and types of the JSON lines below a landing folder."""
-    lines = with_suffix(scan_lines(spark, landing, line_feed_only=True), suffix)
+    lines = json_lines(with_suffix(list_folder(spark, landing), suffix))
     return StoredTable(spark, output).replace(infer_schema(lines))
 
 
 def run_inventory(spark: SparkSession, landing: str, output: str, selectors: Sequence[str] = ()) -> DataFrame:
     """Store the time, size and digest of the files below a landing folder, or of those that selectors choose."""
-    return StoredTable(spark, output).replace(describe_files(read_folder(spark, landing, selectors)).drop("content"))
+    return StoredTable(spark, output).replace(describe_files(list_folder(spark, landing, selectors)))
 
 
 def decode(files: DataFrame, extension: str, schema: str | None = None) -> DataFrame:
@@ -79,21 +83,32 @@ def store_decoded(decoded: DataFrame, output: str) -> DataFrame:
 
 
 def delivery_health(files: DataFrame) -> DataFrame:
-    """Per sender and ``extension``: files delivered, files with any damage, and the good and bad records in them."""
-    files, outcomes = files.select("party_id", "path", "content"), {}
-    for extension in READERS:
-        # Records may have a party_id of their own, so the sender travels under another name.
-        records = decode(files.withColumnRenamed("party_id", "sender"), extension)
-        judged = records.select(F.col("sender").alias("party_id"), "path", F.isnull("error").alias("is_good"))
-        outcomes[extension] = concat([judged, with_suffix(files, f".{extension}").drop("content")])
-    per_file = (
-        concat_tagged(outcomes, "extension")
-        .groupBy("party_id", "extension", "path")
-        .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
+    """Per sender and ``extension``, from one scan: all files, those with damage, and the good records and errors.
+
+    A log is one record, and damaged if it is not UTF-8. ``unsupported_files`` are those that no reader here can judge:
+    blobs, unfinished uploads, and sound images of another kind.
+    """
+    readers = {".png": read_image, ".tar": read_samples, ".tfrecord": partial(read_examples, {}), ".txt": _check_log}
+    others = {suffix: record_decoder(reader) for suffix, reader in readers.items()}
+    rows = parse_deliveries(files.drop("modified_at"), RECORD_SCHEMA, others=others)
+    is_unsupported = F.col("error").startswith(UNSUPPORTED) | ~has_suffix(*RECORD_SUFFIXES, *others)
+    per_file = rows.groupBy("party_id", "path").agg(
+        F.count_if(~F.col("is_file") & F.isnull("error")).alias("good"),
+        F.count_if(~is_unsupported).alias("bad"),
+        F.bool_or(is_unsupported).alias("is_unsupported"),
     )
-    return per_file.groupBy("party_id", "extension").agg(
+    return per_file.groupBy("party_id", F.regexp_extract("path", r"\.([^./]*)\z", 1).alias("extension")).agg(
         F.count("*").alias("num_files"),
         F.count_if(F.col("bad") > 0).alias("damaged_files"),
+        F.count_if("is_unsupported").alias("unsupported_files"),
         F.sum("good").alias("good_records"),
         F.sum("bad").alias("num_errors"),
     )
+
+
+def _check_log(file: pa.NativeFile) -> Iterator[dict[str, str]]:
+    try:
+        deque(codecs.iterdecode(iter(partial(file.read, READ_BYTES), b""), "utf-8"), maxlen=0)
+        yield {}
+    except UnicodeDecodeError:
+        yield {"error": "invalid UTF-8"}

@@ -4,54 +4,40 @@ A load stores its good records, its quarantined ones and the list of its files i
 therefore leaves each file either wholly loaded or untouched, and the next run takes up the untouched ones.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyframe.operators.joins import concat
-from partyframe.sources.csv_files import parse_csv, scan_csv
-from partyframe.sources.files import larger_than, list_folder, read_listed, with_suffix
-from partyframe.sources.json_lines import json_lines, parse_json
-from partyframe.sources.local import from_arrow
-from partyframe.sources.parquet_files import parse_parquet, scan_parquet
-from partyframe.sources.text import scan_lines
+from partyframe.sources.decoding import PIECE_BYTES
+from partyframe.sources.deliveries import RECORD_SUFFIXES, parse_deliveries, without_paths
+from partyframe.sources.files import list_folder, with_suffix
+from partyframe.storage.sorted_store import read_sorted, write_sorted
 from partyframe.storage.tables import StoredTable
+from partyframe.storage.workspace import working_folder
 
 RECORD_SCHEMA = "party string, name string, score bigint"
 FILES_PER_LOAD = 100_000
-LARGE_FILE_BYTES = 32 << 20
-SUFFIXES = (".csv", ".jsonl", ".parquet")
 _TARGET_SCHEMA = f"path string, {RECORD_SCHEMA}, record string, error string, outcome string"
 
 
 def run(
-    spark: SparkSession,
-    landing: str,
-    target: str,
-    files_per_load: int = FILES_PER_LOAD,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    spark: SparkSession, landing: str, target: str, files_per_load: int = FILES_PER_LOAD, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
     """Load the score files below a landing folder that are not loaded yet.
 
-    Files loaded before are not opened, and large ones are streamed rather than read whole. Returns all good records of
-    the target table.
+    Files loaded before are not opened. The others are streamed, whatever their names and sizes. Returns all good
+    records of the target table.
     """
-    waiting = _not_loaded(list_folder(spark, landing), target).toLocalIterator()
-    for paths in batched((row.path for row in waiting), files_per_load):
-        large = larger_than(spark, landing, paths, large_file_bytes)
-        small = read_listed(spark, landing, [path for path in paths if path not in large])
-        records = [*_parse_whole(small), *_scan_large(spark, landing, sorted(large))]
-        _commit(records, from_arrow(spark, pa.table({"path": paths})), target)
+    waiting = _not_loaded(list_folder(spark, landing).drop("modified_at"), target)
+    for load in _in_loads(waiting, files_per_load):
+        _load(load, target, piece_bytes)
     return read_scores(spark, target)
 
 
 def load_new(files: DataFrame, target: str) -> None:
     """Load the score files that are not loaded yet from a table of ``path`` and ``content``."""
-    waiting = _not_loaded(files, target)
-    _commit(list(_parse_whole(waiting)), waiting, target)
+    _load(_not_loaded(files.select("path", "content"), target), target)
 
 
 def read_scores(spark: SparkSession, target: str) -> DataFrame:
@@ -64,35 +50,27 @@ def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     return _read(spark, target, "quarantined").select("path", F.col("error").alias("reason"), "record")
 
 
-def _parse_whole(files: DataFrame) -> Iterator[DataFrame]:
-    files = files.select("path", "content")
-    yield parse_csv(with_suffix(files, ".csv"), RECORD_SCHEMA)
-    yield parse_json(json_lines(with_suffix(files, ".jsonl")), RECORD_SCHEMA)
-    yield parse_parquet(with_suffix(files, ".parquet"), RECORD_SCHEMA)
+def _in_loads(files: DataFrame, files_per_load: int) -> Iterator[DataFrame]:
+    queue = StoredTable(files.sparkSession, working_folder(files.sparkSession, "waiting"))
+    write_sorted(files, ["path"], queue)
+    placed = read_sorted(queue)
+    for first in range(1, queue.read().count() + 1, files_per_load):
+        yield placed.where(F.col("place").between(first, first + files_per_load - 1)).drop("place")
 
 
-def _scan_large(spark: SparkSession, landing: str, paths: Sequence[str]) -> Iterator[DataFrame]:
-    csv, jsonl, parquet = ([path for path in paths if path.endswith(suffix)] for suffix in SUFFIXES)
-    if csv:
-        yield scan_csv(spark, landing, csv, RECORD_SCHEMA)
-    if jsonl:
-        yield parse_json(scan_lines(spark, landing, jsonl, line_feed_only=True), RECORD_SCHEMA)
-    if parquet:
-        yield scan_parquet(spark, landing, parquet, RECORD_SCHEMA)
-
-
-def _commit(records: Sequence[DataFrame], files: DataFrame, target: str) -> None:
+def _load(files: DataFrame, target: str, piece_bytes: int = PIECE_BYTES) -> None:
     is_bad = F.col("error").isNotNull()
-    judged = concat(records).withColumns(
-        {"record": F.when(is_bad, F.col("record")), "outcome": F.when(is_bad, "quarantined").otherwise("good")}
-    )
-    outcomes = concat([judged, files.select("path", F.lit("loaded").alias("outcome"))])
-    StoredTable(files.sparkSession, target).append(outcomes, partition_by=["outcome"])
+    outcome = F.when(F.col("is_file"), "loaded").when(is_bad, "quarantined").otherwise("good")
+    rows = parse_deliveries(files, RECORD_SCHEMA, piece_bytes)
+    judged = rows.withColumns({"record": F.when(is_bad, F.col("record")), "outcome": outcome}).drop("is_file")
+    StoredTable(files.sparkSession, target).append(judged, partition_by=["outcome"])
 
 
 def _not_loaded(files: DataFrame, target: str) -> DataFrame:
-    loaded = _read(files.sparkSession, target, "loaded").select("path")
-    return with_suffix(files, *SUFFIXES).join(loaded, "path", "left_anti")
+    spark, files = files.sparkSession, with_suffix(files, *RECORD_SUFFIXES)
+    if not StoredTable(spark, target).versions():
+        return files
+    return without_paths(files, _read(spark, target, "loaded").select("path"))
 
 
 def _read(spark: SparkSession, target: str, outcome: str) -> DataFrame:

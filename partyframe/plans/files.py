@@ -1,18 +1,21 @@
-"""Queries over the files that parties delivered. Each reader takes ``sources.files.read_folder`` just as well."""
+"""Queries over the files that parties delivered. Each reader takes ``sources.files.list_folder`` just as well."""
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.federated.local import local_gradients
 from partyframe.federated.samples import usable_samples
-from partyframe.jobs import score_ingest
+from partyframe.jobs import sample_ingest, score_ingest
 from partyframe.jobs.file_import import decode, delivery_health, store_decoded
 from partyframe.operators.joins import concat_tagged
 from partyframe.operators.scores import HIGH_SCORE
 from partyframe.plans.shared import WARM_WEIGHTS, by_position
-from partyframe.sources.decoding import intact
-from partyframe.sources.files import describe_files, select_files, with_suffix
+from partyframe.sources.decoding import describe_files, intact
+from partyframe.sources.deliveries import RECORD_SUFFIXES
+from partyframe.sources.files import select_files, with_suffix
 from partyframe.sources.json_lines import infer_schema, json_lines
+from partyframe.sources.parquet_files import parse_parquet
 from partyframe.sources.tables import load_table, spread
 from partyframe.sources.tar_shards import describe_samples
 from partyframe.sources.text import split_lines
@@ -24,10 +27,17 @@ SELECTORS = ("scores/*/*.csv", "*/*/resent/*", "logs/")
 def score_file_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of all delivered score files, as the ingest job stores them."""
     target = working_folder(spark, "ingested")
-    score_ingest.load_new(_files_to_decode(spark, data_dir, *score_ingest.SUFFIXES), target)
+    score_ingest.load_new(_files_to_decode(spark, data_dir, *RECORD_SUFFIXES), target)
     return score_ingest.read_scores(spark, target)
 
 
+def sample_shard_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples in all delivered shards that have their registered party's width, as the ingest job stores them."""
+    shards, target = _files_to_decode(spark, data_dir, *sample_ingest.SUFFIXES), working_folder(spark, "samples")
+    sample_ingest.load_new(shards, load_table(spark, data_dir, "parties"), target)
+    return sample_ingest.read_samples(spark, target).drop("sample_id")
+
+
 def read_csv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the CSV score files, marked as valid or not."""
     return _marked(spark, data_dir, "csv").select("path", "party", "name", "score", "is_valid")
@@ -47,8 +57,8 @@ def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_parquet_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high scores in the delivered Parquet files. Unreadable files are reported."""
-    records = decode(_files_to_decode(spark, data_dir, ".parquet"), "parquet")
-    wanted = records.where((F.col("score") >= HIGH_SCORE) | F.col("error").isNotNull())
+    files = _files_to_decode(spark, data_dir, ".parquet")
+    wanted = parse_parquet(files, score_ingest.RECORD_SCHEMA, where=pc.field("score") >= HIGH_SCORE)
     return store_decoded(wanted, working_folder(spark, "parquet-scores"))
 
 

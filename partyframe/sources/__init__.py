@@ -1,6 +1,6 @@
 """Getting data in: declared tables, delivered files, local data and generated rows.
 
-The readers of delivered files share one shape. They take a frame of files, with ``path`` and ``content``, that comes
-from a table or from ``files.read_folder``. They keep its other columns, and add the decoded fields and ``error``, which
-is null for a good record and otherwise says what is wrong.
+The readers of delivered files share one shape. They take a frame of files: a table of ``path`` and ``content``, or
+a listing from ``files.list_folder``. They keep its other columns, and add the decoded fields and ``error``, which is
+null for a good record and otherwise says what is wrong.
 """

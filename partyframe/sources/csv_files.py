@@ -4,21 +4,28 @@ Spark's CSV source cannot read files that are held in a column, and it is lenien
 it accepts padded and signed numbers, and rewrites line ends inside quotes. Three patterns do the job in the JVM.
 """
 
-from collections.abc import Sequence
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from partyframe.arrow import as_struct
-from partyframe.sources.files import scan_listed
-from partyframe.sources.text import as_text
+from partyframe.sources.decoding import READ_BYTES, Source
+from partyframe.sources.text import as_text, in_chunks
+
+# A quote that is not closed within this many bytes is a stray one.
+MAX_RECORD_BYTES = 256 << 20
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 # When cutting a file into records, a stray quote counts as an ordinary character, so that it spoils one record only.
 _ANY_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n)?"
 _FIELD_AND_COMMA = rf'({_QUOTED}|[^,"]*+),'
+_CLOSED_FIELD = rf'(?:(?={_QUOTED})|(?!")){_ANY_FIELD}'
+_WHOLE_RECORDS = re.compile(rf"(?:{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\r?\n)*+".encode())
 
 
 def parse_csv(files: DataFrame, schema: StructType | str) -> DataFrame:
@@ -26,53 +33,49 @@ def parse_csv(files: DataFrame, schema: StructType | str) -> DataFrame:
 
     Empty lines are skipped and empty fields are null. A record with the wrong number of fields, broken quoting or a
     value that does not fit its type has an ``error`` and null fields. An integer is an optional minus, then digits.
+    One task streams a whole file, as quoted line breaks leave no safe place to start in the middle.
     """
-    carried = files.drop("content").columns
-    all_records = F.array_remove(F.regexp_extract_all(as_text(F.col("content")), F.lit(_RECORD)), "")
-    records = (
-        files.select(*carried, F.posexplode(all_records).alias("_place", "record"))
-        .where(F.col("_place") > 0)
-        .withColumn("_texts", _split(F.col("record")))
-    )
-    return _check(records, as_struct(schema))
-
-
-def scan_csv(spark: SparkSession, root: str, paths: Sequence[str], schema: StructType | str) -> DataFrame:
-    """:func:`parse_csv` for files below ``root`` that are too large to hold in memory.
-
-    Spark's reader streams each file through one task, as quoted line breaks leave no safe place to split it. Quoting is
-    not checked, and ``record`` is put together again from the fields.
-    """
-    schema = as_struct(schema)
-    names = [f"_field_{place}" for place in range(len(schema))]
-    reader = spark.read.format("csv").schema(", ".join(f"{name} string" for name in [*names, "_misfit"]))
-    # Splitting at line feeds alone keeps line ends inside quotes as they are, but leaves a CR on the last field.
-    reader = reader.options(header=True, multiLine=True, escape='"', lineSep="\n", columnNameOfCorruptRecord="_misfit")
-    texts = F.array(*names[:-1], F.regexp_replace(names[-1], r"\r\z", ""))
-    records = scan_listed(spark, reader, root, paths).select(
-        "path",
-        F.coalesce(F.regexp_replace("_misfit", r"\r?\n?\z", ""), F.array_join(texts, ",", "")).alias("record"),
-        F.when(F.isnull("_misfit"), texts).otherwise(F.array()).alias("_texts"),
-    )
-    return _check(records.where(F.col("record") != ""), schema)
-
-
-def _check(records: DataFrame, schema: StructType) -> DataFrame:
-    """Convert each record's ``_texts`` to the declared fields, or say why not."""
-    carried = records.drop("record", "_texts", "_place").columns
-    texts = {field.name: F.nullif(F.get("_texts", place), F.lit("")) for place, field in enumerate(schema)}
+    schema, chunks = as_struct(schema), in_chunks(files, csv_chunks)
+    carried = chunks.drop("content").columns
+    records = chunks.select(*carried, F.explode(csv_records(F.col("content"))).alias("record"))
+    checked = check_csv(records, F.col("record"), schema, "_checked").select(*carried, "record", "_checked.*")
+    return checked.select(*carried, *schema.names, "record", "error")
+
+
+def csv_records(content: Column) -> Column:
+    """The text of each record after the header."""
+    without_header = F.regexp_replace(as_text(content), rf"\A(?:\r?\n)*+{_RECORD}", "")
+    return F.array_remove(F.regexp_extract_all(without_header, F.lit(_RECORD)), "")
+
+
+def csv_chunks(source: Source, size: int = READ_BYTES) -> Iterator[bytes]:
+    """Cut a file between records. A chunk after the header gets a header of its own, for the parser to skip."""
+    file, header = source.file, BOM_UTF8
+    held = file.read(max(size, len(BOM_UTF8))).removeprefix(BOM_UTF8)
+    while more := file.read(max(size, len(held))):
+        end = _WHOLE_RECORDS.match(held).end() if b'"' in held else held.rfind(b"\n") + 1
+        if not end and len(held) > MAX_RECORD_BYTES:
+            end = held.find(b"\n") + 1
+        if end:
+            yield header + held[:end]
+            header = header if re.fullmatch(rb"(?:\r?\n)*+", held[:end]) else b"header\n"
+        held = held[end:] + more
+    yield header + held
+
+
+def check_csv(rows: DataFrame, record: Column, schema: StructType, name: str) -> DataFrame:
+    """Add the struct ``name`` with the declared fields of each ``record``, or the ``error`` that it has."""
+    texts = [F.nullif(F.get("_texts", place), F.lit("")) for place in range(len(schema))]
+    values = {f"_value_{place}": _convert(texts[place], field.dataType) for place, field in enumerate(schema)}
     error = F.when(F.col("_texts").isNull(), "broken quoting").when(
         F.array_size("_texts") != len(schema), f"not {len(schema)} fields"
     )
-    for field in schema:
-        misfit = texts[field.name].isNotNull() & F.col(field.name).isNull()
-        error = error.when(misfit, f"{field.name} is not a {field.dataType.simpleString()}")
-
-    return (
-        records.withColumns({field.name: _convert(texts[field.name], field.dataType) for field in schema})
-        .withColumn("error", error)
-        .select(*carried, *(F.when(F.isnull("error"), F.col(name)).alias(name) for name in texts), "record", "error")
-    )
+    for field, text, value in zip(schema, texts, values):
+        error = error.when(text.isNotNull() & F.isnull(value), f"{field.name} is not a {field.dataType.simpleString()}")
+
+    checked = rows.withColumn("_texts", _split(record)).withColumns(values).withColumn("_error", error)
+    fields = (F.when(F.isnull("_error"), F.col(value)).alias(field) for field, value in zip(schema.names, values))
+    return checked.select(*rows.columns, F.struct(*fields, F.col("_error").alias("error")).alias(name))
 
 
 def _split(record: Column) -> Column:

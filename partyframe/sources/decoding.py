@@ -1,7 +1,8 @@
-"""Decoding binary files in parallel, one file at a time within each task."""
+"""Decoding files in parallel. Each task streams one file, or one piece of a large file, at a time."""
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,32 +11,83 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from partyframe.arrow import as_struct, buffered, from_records, repeat_row
+from partyframe.session import parallelism
+from partyframe.sources.files import SOURCE_COLUMNS, Stores, has_suffix
 
-Decoder = Callable[[bytes, pa.Schema], Iterable[pa.RecordBatch]]
+PIECE_BYTES = 64 << 20
+READ_BYTES = 1 << 20
+
+
+class Source(NamedTuple):
+    """An open file, and which of its ``pieces`` is to be read."""
+
+    path: str | None
+    file: pa.NativeFile
+    piece: int
+    pieces: int
+
+
+Decoder = Callable[[Source, pa.Schema], Iterable[pa.RecordBatch]]
 
 
 def decode_files(files: DataFrame, decoder: Decoder, schema: StructType | str) -> DataFrame:
-    """Replace each file's ``content`` by the rows that ``decoder`` makes of it.
+    """Replace each file by the rows that ``decoder`` makes of it.
 
     The decoder is handed ``schema`` with the column ``error`` added, and reports damage as a row with an error.
     """
     decoded = StructType([*as_struct(schema)]).add("error", "string")
-    arrow_schema = to_arrow_schema(decoded)
+    arrow_schema, carried = to_arrow_schema(decoded), files.drop(*SOURCE_COLUMNS).schema
+    names = carried.names
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = Stores()
         for batch in batches:
-            carried = batch.drop_columns("content")
-            for index, content in enumerate(batch["content"]):
-                for rows in decoder(content.as_py(), arrow_schema):
-                    yield repeat_row(carried, index, beside=rows)
+            beside = batch.select(names)
+            given = {name: batch[name] for name in ("path", *SOURCE_COLUMNS) if name in batch.schema.names}
+            for index in range(batch.num_rows):
+                row = {name: column[index].as_py() for name, column in given.items()}
+                with stores.open(row["location"]) if "location" in row else pa.BufferReader(row["content"]) as file:
+                    source = Source(row.get("path"), file, row.get("piece", 0), row.get("pieces", 1))
+                    yield from (repeat_row(beside, index, rows) for rows in decoder(source, arrow_schema))
+
+    # A listing is few bytes but much work, so its number of tasks is not left to adaptive execution.
+    files = files.repartition(parallelism(files.sparkSession)) if is_listing(files) else files
+    return files.mapInArrow(lambda batches: buffered(decode(batches)), StructType([*carried, *decoded]))
+
 
-    output = StructType([*files.drop("content").schema, *decoded])
-    return files.mapInArrow(lambda batches: buffered(decode(batches)), output)
+def is_listing(files: DataFrame) -> bool:
+    """Whether the files lie in a folder rather than in a column."""
+    return "location" in files.columns
 
 
-def record_decoder(decode: Callable[[bytes], Iterable[Mapping[str, Any]]]) -> Decoder:
+def in_pieces(files: DataFrame, piece_bytes: int, *suffixes: str) -> DataFrame:
+    """Give a listed file, if it has one of the ``suffixes``, a row for each piece that a task should read of it."""
+    if not is_listing(files):
+        return files
+    needed = F.when(has_suffix(*suffixes or [""]), F.ceil(F.col("file_bytes") / max(piece_bytes, 1)))
+    counted = files.withColumn("pieces", F.greatest(needed, F.lit(1)))
+    return counted.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+
+
+def record_decoder(decode: Callable[[pa.NativeFile], Iterable[Mapping[str, Any]]]) -> Decoder:
     """Make a decoder of a function that yields one mapping per row."""
-    return lambda content, schema: from_records(decode(content), schema)
+    return lambda source, schema: from_records(decode(source.file), schema)
+
+
+def describe_files(files: DataFrame) -> DataFrame:
+    """Add ``num_bytes``, ``num_line_feeds`` and ``sha256`` of the raw content."""
+    if is_listing(files):
+        schema = "num_bytes bigint, num_line_feeds bigint, sha256 string"
+        return decode_files(files, record_decoder(_describe), schema).drop("error")
+    size = F.octet_length("content").cast("bigint")
+    without_line_feeds = F.replace(F.col("content").cast("string"), F.lit("\n"))
+    return files.withColumns(
+        {
+            "num_bytes": size,
+            "num_line_feeds": size - F.octet_length(without_line_feeds),
+            "sha256": F.sha2("content", 256),
+        }
+    )
 
 
 def intact(decoded: DataFrame) -> DataFrame:
@@ -46,3 +98,11 @@ def intact(decoded: DataFrame) -> DataFrame:
 def damage(decoded: DataFrame) -> DataFrame:
     """``path`` and ``error`` of the rows of any reader that have an error."""
     return decoded.where(F.col("error").isNotNull()).select("path", "error")
+
+
+def _describe(file: pa.NativeFile) -> Iterator[dict[str, Any]]:
+    digest, line_feeds = hashlib.sha256(), 0
+    while data := file.read(READ_BYTES):
+        digest.update(data)
+        line_feeds += data.count(b"\n")
+    yield {"num_bytes": file.tell(), "num_line_feeds": line_feeds, "sha256": digest.hexdigest()}

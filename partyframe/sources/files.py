@@ -1,29 +1,47 @@
-"""Delivered files as a table of ``path``, ``modified_at`` and ``content``, and ways to choose among them.
+"""Delivered files, and ways to choose among them.
+
+A frame of files has a ``path`` and either the ``content`` or, from :func:`list_folder`, the ``location`` from which a
+task streams it. Every reader takes both, and parses them with the same code whatever a file's name or size.
 
 A selector is either a folder, written with a final slash, which chooses everything below it, or a pattern that has to
 match the whole path and in which ``*`` stands for any characters but a slash.
 
-When a folder is read, Spark's rules apply: names that begin with ``_`` or ``.`` are skipped, and a file may hold up
-to 2 GB. Large files are for the ``scan_*`` function of their format, which never holds a whole file.
+Folders are read through Arrow's file systems, because Spark's skip names that begin with ``_`` or ``.``, fail on a
+colon, and give no row for an empty file.
 """
 
 import re
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import cache, partial, reduce
 from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partyframe.arrow import from_records
+from partyframe.session import parallelism
 from partyframe.storage import filesystem
+from partyframe.storage.workspace import materialize
+
+# The columns that say where a file's bytes are. A reader carries all other columns along.
+SOURCE_COLUMNS = ("content", "location", "file_bytes", "piece", "pieces")
 
-_URI = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:/")
+_URI = re.compile(r"(?P<store>[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)(?P<path>/.*)", re.DOTALL)
+_ENTRY = "location string, is_folder boolean, file_bytes bigint, millis bigint"
+# The folders down to this depth are dealt out anew, so that the deliveries of different parties are listed in parallel.
+_DEALT_LEVELS = 2
 
 
 def with_suffix(files: DataFrame, *suffixes: str) -> DataFrame:
     """The files whose path ends in one of the ``suffixes``. Case matters, and an unfinished ``.csv.tmp`` is no CSV."""
-    return files.where(reduce(or_, map(F.col("path").endswith, suffixes)))
+    return files.where(has_suffix(*suffixes))
+
+
+def has_suffix(*suffixes: str) -> Column:
+    """The test of :func:`with_suffix`."""
+    return reduce(or_, map(F.col("path").endswith, suffixes))
 
 
 def select_files(files: DataFrame, selectors: Sequence[str]) -> DataFrame:
@@ -31,57 +49,83 @@ def select_files(files: DataFrame, selectors: Sequence[str]) -> DataFrame:
     return files.where(_is_selected(F.col("path"), selectors))
 
 
-def describe_files(files: DataFrame) -> DataFrame:
-    """Add ``num_bytes``, ``num_line_feeds`` and ``sha256`` of the raw content."""
-    size = F.octet_length("content").cast("bigint")
-    without_line_feeds = F.replace(F.col("content").cast("string"), F.lit("\n"))
-    return files.withColumns(
-        {
-            "num_bytes": size,
-            "num_line_feeds": size - F.octet_length(without_line_feeds),
-            "sha256": F.sha2("content", 256),
-        }
-    )
-
-
-def read_folder(spark: SparkSession, root: str, selectors: Sequence[str] = ()) -> DataFrame:
-    """The files below ``root`` at any depth, or those that the ``selectors`` choose, with paths relative to it.
+def list_folder(spark: SparkSession, root: str, selectors: Sequence[str] = ()) -> DataFrame:
+    """``path``, ``modified_at``, ``location`` and ``file_bytes`` of all files below ``root``, or of those selected.
 
-    A selector may also be a full URI, for instance of another bucket; files outside ``root`` keep their URI as path.
-    Only the folders that a selector can reach are listed, and a file that a filter on ``path`` excludes is not opened.
+    Paths are relative to ``root``. A selector may also be a full URI, for instance of another bucket; files outside
+    ``root`` keep their URI as path. Tasks list only the folders that a selector can reach, and no file is opened.
     """
     root = _folder_uri(spark, root)
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(f"there is no folder {root}")
     absolute = [_absolute(spark, root, selector) for selector in selectors] or [root]
     folders = {selector.partition("*")[0].rpartition("/")[0] + "/" for selector in absolute}
     outermost = [folder for folder in folders if not any(folder.startswith(other) for other in folders - {folder})]
-    present = sorted(folder for folder in outermost if folder == root or filesystem.exists(spark, folder))
-    files = _read_whole(spark, present).where(_is_selected(F.col("path"), absolute))
-    return files.withColumn("path", _relative_path(F.col("path"), root))
 
+    entries = spark.createDataFrame(pa.table({"location": outermost, "is_folder": [True] * len(outermost)}))
+    for _ in range(_DEALT_LEVELS):
+        entries = entries.mapInArrow(partial(_open_folders, False), _ENTRY).repartition(parallelism(spark))
+    entries = entries.mapInArrow(partial(_open_folders, True), _ENTRY)
 
-def list_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path`` of every file below ``root``, relative to it. No file is opened."""
-    root = _folder_uri(spark, root)
-    return _listing(_scan(spark, [root])).withColumn("path", _relative_path(F.col("path"), root))
-
-
-def read_listed(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
-    """Just the given files, named as :func:`list_folder` names them."""
-    root = _folder_uri(spark, root)
-    return _read_whole(spark, [root + path for path in paths]).withColumn("path", _relative_path(F.col("path"), root))
+    location = F.col("location")
+    path = F.when(location.startswith(root), F.substr(location, F.lit(len(root) + 1))).otherwise(location)
+    in_utc = F.timestamp_add("MILLISECOND", F.col("millis"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    files = entries.where(~F.col("is_folder") & _is_selected(location, absolute))
+    return materialize(files.select(path.alias("path"), in_utc.alias("modified_at"), location, "file_bytes"), "files")
 
 
-def scan_listed(spark: SparkSession, reader: DataFrameReader, root: str, paths: Sequence[str]) -> DataFrame:
-    """Run one of Spark's own readers on the given files or folders below ``root``, adding each row's ``path``."""
-    root = _folder_uri(spark, root)
-    scan = reader.load([filesystem.escape_wildcards(root + path) for path in paths], recursiveFileLookup=True)
-    return scan.withColumn("path", _relative_path(_decoded_uri(F.col("_metadata.file_path")), root))
+def read_folder(spark: SparkSession, root: str, selectors: Sequence[str] = ()) -> DataFrame:
+    """:func:`list_folder` as ``path``, ``modified_at`` and ``content``, which Spark limits to 2 GB a value.
 
+    A file that a filter on the other two excludes is not opened.
+    """
 
-def larger_than(spark: SparkSession, root: str, paths: Sequence[str], num_bytes: int) -> set[str]:
-    """Those of the given files that hold more than ``num_bytes``. No file is opened."""
-    sized = scan_listed(spark, spark.read.format("binaryFile"), root, paths)
-    return {row.path for row in sized.where(F.col("length") > num_bytes).select("path").collect()}
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        stores = Stores()
+        for location in (location for batch in batches for location in batch.to_pylist()):
+            with stores.open(location) as file:
+                yield pa.array([file.read()])
+
+    files = list_folder(spark, root, selectors).repartition(parallelism(spark))
+    return files.select("path", "modified_at", read("location").alias("content"))
+
+
+class Stores:
+    """Inside a task: reaches files by their location, with one connection to each store."""
+
+    def __init__(self) -> None:
+        self._connect = cache(lambda store: fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", store) + "/"))
+
+    def open(self, location: str) -> pa.NativeFile:
+        """A file that can be read from any position."""
+        store, path = _URI.match(location).groups()
+        system, top = self._connect(store)
+        return system.open_input_file(top.rstrip("/") + path)
+
+    def list(self, folder: str, recursive: bool) -> Iterator[dict]:
+        """What lies in a folder; nothing if it is not one."""
+        store, path = _URI.match(folder).groups()
+        system, top = self._connect(store)
+        top = top.rstrip("/")
+        if system.get_file_info(top + path).type != fs.FileType.Directory:
+            return
+        for entry in system.get_file_info(fs.FileSelector(top + path, recursive=recursive)):
+            if entry.type in (fs.FileType.File, fs.FileType.Directory):
+                yield {
+                    "location": store + entry.path.removeprefix(top),
+                    "is_folder": not entry.is_file,
+                    "file_bytes": entry.size,
+                    "millis": (entry.mtime_ns or 0) // 1_000_000,
+                }
+
+
+def _open_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by what lies in it."""
+    stores, entries = Stores(), (entry for batch in batches for entry in batch.to_pylist())
+    found = (stores.list(entry["location"], recursive) if entry["is_folder"] else [entry] for entry in entries)
+    fields = {"location": pa.string(), "is_folder": pa.bool_(), "file_bytes": pa.int64(), "millis": pa.int64()}
+    return from_records((entry for some in found for entry in some), pa.schema(fields))
 
 
 def _folder_uri(spark: SparkSession, folder: str) -> str:
@@ -89,17 +133,6 @@ def _folder_uri(spark: SparkSession, folder: str) -> str:
     return filesystem.qualify(spark, folder).rstrip("/") + "/"
 
 
-def _decoded_uri(uri: Column) -> Column:
-    """Undo the percent-encoding with which Spark reports file locations."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"\A([^/]+):///", "$1:/")
-
-
-def _relative_path(path: Column, root: str) -> Column:
-    """A path without the folder ``root``, if it lies in it."""
-    return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
-
-
 def _absolute(spark: SparkSession, root: str, selector: str) -> str:
     if not _URI.match(selector):
         return root + selector
@@ -112,29 +145,3 @@ def _is_selected(path: Column, selectors: Sequence[str]) -> Column:
         for selector in selectors
     ]
     return path.rlike(rf"(?s)\A(?:{'|'.join(patterns)})\z")
-
-
-def _scan(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load([filesystem.escape_wildcards(location) for location in locations])
-
-
-def _listing(scan: DataFrame) -> DataFrame:
-    uris = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    return uris.select(_decoded_uri(F.col("uri")).alias("path"))
-
-
-def _read_whole(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    scan = _scan(spark, locations)
-    files = scan.select(
-        _decoded_uri(F.col("_metadata.file_path")).alias("path"),
-        F.unix_millis("modificationTime").alias("millis"),
-        "content",
-    )
-    # Spark lists empty files but gives no row for them, so they are what its listing has and its scan lacks.
-    paths = _listing(scan).join(files, "path", "left_anti").toArrow()["path"]
-    millis = pa.array([filesystem.modified_millis(spark, path) for path in paths.to_pylist()], pa.int64())
-    empty = spark.createDataFrame(pa.table({"path": paths, "millis": millis})).withColumn("content", F.lit(b""))
-
-    in_utc = F.timestamp_add("MILLISECOND", F.col("millis"), F.lit("1970-01-01").cast("timestamp_ntz"))
-    return files.unionByName(empty).select("path", in_utc.alias("modified_at"), "content")

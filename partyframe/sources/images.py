@@ -6,11 +6,13 @@ from collections.abc import Iterator
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from partyframe.sources.decoding import decode_files, record_decoder
 
 IMAGE_SCHEMA = "width int, height int, channels int, pixels binary, pixel_sum bigint"
+UNSUPPORTED = "unsupported"
 
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Samples per pixel of the PNG colour types gray, RGB, gray with alpha, and RGBA.
@@ -22,14 +24,18 @@ _MAX_CELL_BYTES = 2**31 - 1
 def parse_images(files: DataFrame) -> DataFrame:
     """One row per file. ``pixels`` holds the stored samples row by row from the top, in R, G, B, A order.
 
-    A file that is damaged, or is not an 8-bit image without palette or interlacing, has an ``error`` instead.
+    A damaged file has an ``error`` instead. So has one that is not an 8-bit image without palette or interlacing; that
+    error begins with ``UNSUPPORTED``.
     """
-    return decode_files(files, record_decoder(_decode), IMAGE_SCHEMA)
+    return decode_files(files, record_decoder(read_image), IMAGE_SCHEMA)
 
 
-def _decode(content: bytes) -> Iterator[dict[str, Any]]:
+def read_image(file: pa.NativeFile) -> Iterator[dict[str, Any]]:
+    """The row of one file."""
     try:
-        pixels = _read_png(content)
+        pixels = _read_png(file.read())
+    except NotImplementedError as kind:
+        yield {"error": f"{UNSUPPORTED} PNG: {kind}"}
     except (ValueError, struct.error, zlib.error) as problem:
         yield {"error": f"unreadable PNG: {problem}"}
     else:
@@ -43,11 +49,13 @@ def _read_png(content: bytes) -> np.ndarray:
         raise ValueError("no header")
     width, height, depth, colour, *methods = struct.unpack(">IIBBBBB", chunks[0][1])
     if depth != 8 or colour not in _CHANNELS or any(methods):
-        raise ValueError("unsupported kind of image")
+        raise NotImplementedError("it has a palette, interlacing or another depth than 8 bits")
     channels = _CHANNELS[colour]
     size = height * (1 + width * channels)
-    if not width or not 0 < size <= _MAX_CELL_BYTES:
-        raise ValueError("unsupported size")
+    if not width or not height:
+        raise ValueError("no pixels")
+    if size > _MAX_CELL_BYTES:
+        raise NotImplementedError("it has more than 2 GB of pixels")
 
     inflater = zlib.decompressobj()
     data = inflater.decompress(b"".join(body for kind, body in chunks if kind == b"IDAT"), size + 1)
@@ -73,30 +81,41 @@ def _chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
 
 def _unfilter(lines: np.ndarray, channels: int) -> np.ndarray:
     """Undo the prediction that the first byte of each line names."""
-    pixels = lines[:, 1:].reshape(len(lines), -1, channels).copy()
+    methods, pixels = lines[:, 0], lines[:, 1:].reshape(len(lines), -1, channels).copy()
+    if methods.max() > _PAETH:
+        raise ValueError("unknown filter")
+    if methods.max() >= _AVERAGE:
+        return _unfilter_by_diagonals(methods, pixels)
     above = np.zeros_like(pixels[0])
-    for method, line in zip(lines[:, 0].tolist(), pixels):
+    for method, line in zip(methods.tolist(), pixels):
         if method == _SUB:
             np.cumsum(line, axis=0, dtype=np.uint8, out=line)
         elif method == _UP:
             line += above
-        elif method in (_AVERAGE, _PAETH):
-            line.T[:] = [_restore(method, *samples) for samples in zip(line.T.tolist(), above.T.tolist())]
-        elif method != _NONE:
-            raise ValueError("unknown filter")
         above = line
     return pixels
 
 
-def _restore(method: int, residuals: list[int], above: list[int]) -> list[int]:
-    """One channel of a line in which each sample is predicted from its finished neighbours."""
-    samples, left, corner = [], 0, 0
-    for residual, up in zip(residuals, above):
-        if method == _AVERAGE:
-            predicted = (left + up) >> 1
-        else:
-            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-            predicted = left if to_left <= to_up and to_left <= to_corner else up if to_up <= to_corner else corner
-        left, corner = (residual + predicted) & 0xFF, up
-        samples.append(left)
-    return samples
+def _unfilter_by_diagonals(methods: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    """A pixel depends only on those left of and above it, so a whole anti-diagonal can be restored at once."""
+    height, width, channels = residuals.shape
+    framed = np.zeros((channels, height + 1, width + 1), np.uint8)
+    framed[:, 1:, 1:] = residuals.transpose(2, 0, 1)
+    flat = framed.reshape(channels, -1)
+    others = {method: methods == method for method in set(methods.tolist()) - {_PAETH}}
+    # The last two diagonals, by row. Places beside the image stay zero.
+    last, earlier = np.zeros((2, channels, height + 1), np.int16)
+    for diagonal in range(height + width - 1):
+        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        left, up, corner = last[:, top + 1 : bottom + 1], last[:, top:bottom], earlier[:, top:bottom]
+        down, across = up - corner, left - corner
+        to_left, to_up = np.abs(down), np.abs(across)
+        step = down + (across - down) * (to_left <= to_up)
+        predicted = corner + step * (np.minimum(to_left, to_up) <= np.abs(down + across))
+        for method, is_used in others.items():
+            simpler = (left + up) >> 1 if method == _AVERAGE else (0, left, up)[method]
+            np.copyto(predicted, simpler, where=is_used[top:bottom])
+        samples = flat[:, (top + 1) * width + diagonal + 2 : (bottom + 1) * width + diagonal + 2 : width]
+        samples[:] = earlier[:, top + 1 : bottom + 1] = (predicted + samples) & 0xFF
+        last, earlier = earlier, last
+    return framed[:, 1:, 1:].transpose(1, 2, 0)

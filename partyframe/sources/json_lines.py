@@ -1,8 +1,10 @@
 """JSON lines: checked against a declared schema, or examined to find one."""
 
 import json
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from typing import NoReturn
 
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StringType, StructType
 
 from partyframe.arrow import as_struct, from_records, to_numpy
+from partyframe.sources.decoding import PIECE_BYTES
 from partyframe.sources.text import split_lines
 
 _KINDS = {
@@ -22,44 +25,68 @@ _KINDS = {
     list: "array",
     dict: "object",
 }
+# JSON's tokens: strings (s), other values (v), and any other character, which is structure or a mistake.
+_TOKEN = re.compile(
+    r'(?P<s>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")'
+    r"|(?P<v>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null)|[^ \t\r\n]"
+)
+_CONTAINER = re.compile(r"\{(?:s:[sv](?:,s:[sv])*+)?\}|\[(?:[sv](?:,[sv])*+)?\]")
 
 
-def json_lines(files: DataFrame) -> DataFrame:
+def json_lines(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Cut files into lines at line feeds alone: a carriage return is white space to JSON."""
-    return split_lines(files, line_feed_only=True)
+    return split_lines(files, True, piece_bytes)
+
+
+def is_filled(line: Column) -> Column:
+    """Whether a line holds more than white space."""
+    return line.rlike(r"(?U)\S")
 
 
 def parse_json(lines: DataFrame, schema: StructType | str) -> DataFrame:
     """One row per ``line`` that is not blank, with its raw text in ``record``.
 
-    A line has to be one object. Declared fields that are null or absent give null, and other fields are ignored.
-    Values are not converted between JSON's kinds, so neither ``64.0`` nor ``"77"`` is an integer. A line that breaks
-    a rule has an ``error`` and null fields.
+    A line has to be one object. Declared fields that are null or absent give null, and other fields are ignored,
+    however long or deep. Values are not converted between JSON's kinds, so neither ``64.0`` nor ``"77"`` is an integer.
+    A line that breaks a rule has an ``error`` and null fields.
     """
-    schema = as_struct(schema)
-    carried = lines.drop("line").columns
-    line = F.col("line")
-
-    # Spark's parser stops after the first value and ignores what follows. The line is therefore parsed as the start
-    # of a list that ends in the line's own hash: only if that comes second was the line exactly one value.
-    mark = F.xxhash64(line)
-    parsed = lines.where(line.rlike(r"(?U)\S")).withColumn(
-        "_json", F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), mark.cast("string"), F.lit("]")))
-    )
-    is_object = line.rlike(r"\A\s*\{") & F.try_variant_get("_json", "$[1]", "bigint").eqNullSafe(mark)
+    schema, carried = as_struct(schema), lines.drop("line").columns
+    checked = check_json(lines.where(is_filled(F.col("line"))), F.col("line"), schema, "_checked")
+    checked = checked.select(*carried, F.col("line").alias("record"), "_checked.*")
+    return checked.select(*carried, *schema.names, "record", "error")
 
-    raws, kinds, values, error = {}, {}, {}, F.when(~is_object, "not one JSON object")
+
+def check_json(rows: DataFrame, line: Column, schema: StructType, name: str) -> DataFrame:
+    """Add the struct ``name`` with the declared fields of each ``line``, or the ``error`` that it has.
+
+    Spark's parser also refuses sound lines: for a very long number or string, deep nesting or a repeated key. Only the
+    lines that it refuses go to a parser without limits, which cuts the sound ones down to what Spark can read.
+    """
+    is_text = {field.name: isinstance(field.dataType, StringType) for field in schema}
+
+    @F.arrow_udf("line string, texts map<string, string>")
+    def cut_down(refused: pa.Array) -> pa.Array:
+        kind = pa.struct({"line": pa.string(), "texts": pa.map_(pa.string(), pa.string())})
+        return pa.array([text and _cut_down(text, is_text) for text in to_numpy(refused)], kind)
+
+    first_try = rows.withColumn("_list", _parse_marked(line)).withColumn("_object", _marked_object("_list", line))
+    cut = first_try.withColumn("_cut", cut_down(F.when(F.isnull("_object") & line.contains("}"), line)))
+    parsed = cut.withColumn("_object", F.coalesce("_object", F.try_parse_json(F.col("_cut.line"))))
+
+    raws, kinds, values, error = {}, {}, {}, F.when(F.isnull("_object"), "not one JSON object")
     for place, field in enumerate(schema):
-        raw, kind = f"_raw_{place}", f"_kind_{place}"
-        raws[raw] = F.try_variant_get("_json", f"$[0]['{field.name}']", "variant")
+        raw, kind, value = f"_raw_{place}", f"_kind_{place}", f"_value_{place}"
+        raws[raw] = F.try_variant_get("_object", f"$['{field.name}']", "variant")
         kinds[kind] = F.schema_of_variant(raw)
-        values[field.name] = F.when(_fits(F.col(kind), field.dataType), F.col(raw).try_cast(field.dataType))
-        misfit = F.isnull(field.name) & (F.col(kind) != "VOID")
+        values[value] = F.when(_fits(F.col(kind), field.dataType), F.col(raw).try_cast(field.dataType))
+        if is_text[field.name]:
+            values[value] = F.coalesce(values[value], F.try_element_at("_cut.texts", F.lit(field.name)))
+        misfit = F.isnull(value) & (F.col(kind) != "VOID")
         error = error.when(misfit, f"{field.name} is not a {field.dataType.simpleString()}")
 
-    checked = parsed.withColumns(raws).withColumns(kinds).withColumns(values).withColumn("error", error)
-    fields = (F.when(F.isnull("error"), F.col(name)).alias(name) for name in values)
-    return checked.select(*carried, *fields, line.alias("record"), "error")
+    checked = parsed.withColumns(raws).withColumns(kinds).withColumns(values).withColumn("_error", error)
+    fields = (F.when(F.isnull("_error"), F.col(value)).alias(field) for field, value in zip(schema.names, values))
+    return checked.select(*rows.columns, F.struct(*fields, F.col("_error").alias("error")).alias(name))
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:
@@ -85,6 +112,42 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     return fields.select("field_name", inferred.alias("inferred_type"), "num_present", "num_null")
 
 
+def _parse_marked(line: Column) -> Column:
+    """Spark's parser ignores what follows the first value, so a line is parsed in a list that ends in its own hash."""
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]")))
+
+
+def _marked_object(parsed: str, line: Column) -> Column:
+    """The object that a line is. Only if its hash comes second in the list was the line exactly one value."""
+    is_object = line.rlike(r"\A\s*\{") & (F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(line))
+    return F.when(is_object, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def _cut_down(line: str, is_text: Mapping[str, bool]) -> tuple[str, dict[str, bytes]] | None:
+    """If a line is one object: an object of its declared fields, apart from the strings, which are given decoded."""
+    shapes, marks = [[]], []
+    for token in _TOKEN.finditer(line):
+        kind = token.lastgroup or token[0]
+        if not token.lastgroup and kind not in "{}[],:":
+            return None
+        if kind in "{[":
+            shapes.append([])
+        shapes[-1].append(kind)
+        if len(shapes) == 2 and not token.lastgroup:
+            marks.append(token.start())
+        if kind in "}]":
+            if not _CONTAINER.fullmatch("".join(shapes.pop())):
+                return None
+            shapes[-1].append("v")
+    if shapes != [["v"]] or not marks or line[marks[0]] != "{":
+        return None
+    parts = [line[start + 1 : stop].strip() for start, stop in pairwise(marks)]
+    members = {name: raw for name, raw in zip(map(json.loads, parts[:-1:2]), parts[1::2]) if name in is_text}
+    texts = {name: json.loads(raw) for name, raw in members.items() if is_text[name] and raw.startswith('"')}
+    others = ",".join(f"{json.dumps(name)}:{raw}" for name, raw in members.items() if name not in texts)
+    return f"{{{others}}}", {name: text.encode(errors="replace") for name, text in texts.items()}
+
+
 def _fits(found: Column, declared: DataType) -> Column:
     """Whether a value in which Spark ``found`` this type may be read as the declared one."""
     if isinstance(declared, IntegralType):
@@ -98,7 +161,7 @@ def _fits(found: Column, declared: DataType) -> Column:
 
 def _tally_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count values by field and kind. Spark's parser refuses repeated fields and blurs long integers with floats."""
-    decoder = json.JSONDecoder(parse_int=lambda digits: 0, parse_constant=_refuse_constant)
+    decoder = json.JSONDecoder(parse_int=lambda digits: 0, parse_constant=refuse_constant)
     schema = pa.schema({"field_name": pa.string(), "kind": pa.string(), "objects": pa.int64()})
     for batch in batches:
         tally = Counter()
@@ -116,5 +179,6 @@ def _tally_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from from_records(counts, schema)
 
 
-def _refuse_constant(name: str) -> NoReturn:
+def refuse_constant(name: str) -> NoReturn:
+    """Makes Python's parser refuse ``NaN`` and ``Infinity``."""
     raise ValueError(f"{name} is not JSON")

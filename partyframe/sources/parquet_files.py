@@ -1,49 +1,76 @@
 """Delivered Parquet files whose schemas drift, read as one table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from partyframe.arrow import ROWS_PER_BATCH, from_records
-from partyframe.sources.decoding import decode_files
-from partyframe.sources.files import scan_listed
+from partyframe.arrow import BUFFER_BYTES, ROWS_PER_BATCH, from_records
+from partyframe.sources.decoding import PIECE_BYTES, READ_BYTES, Source, decode_files, in_pieces, is_listing
+from partyframe.sources.files import with_suffix
 
+_DAMAGE = (pa.ArrowException, OSError, KeyError, UnicodeError)
 
-def parse_parquet(files: DataFrame, schema: StructType | str) -> DataFrame:
+
+def parse_parquet(
+    files: DataFrame, schema: StructType | str, where: pc.Expression | None = None, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """One row per record, with the declared columns taken by exact name and converted where that loses nothing.
 
-    A missing column is null and other columns are not read. A file that cannot be read to its end gives one row with
-    an ``error`` and none of its records.
+    A missing column is null, other columns are not read, and records that fail ``where`` never leave the decoder. A
+    file that cannot be read to its end gives one row with an ``error`` and none of its records. Several tasks share the
+    row groups of a listed file of more than ``piece_bytes``.
     """
-    return decode_files(files, _decode, schema)
+    pieces = unsplit_damaged(in_pieces(files, piece_bytes, ".parquet"), schema)
+    return decode_files(pieces, partial(decode_parquet, where=where), schema)
 
 
-def scan_parquet(spark: SparkSession, root: str, paths: Sequence[str], schema: StructType | str) -> DataFrame:
-    """:func:`parse_parquet` for large files below ``root``, which Spark's own reader splits by row group.
+def unsplit_damaged(pieces: DataFrame, schema: StructType | str) -> DataFrame:
+    """Try the pieces of all split Parquet files, and leave a file whole if any of them is damaged.
 
-    A file that is cut short or has no rows gives an ``error``. Damage in the middle of a file stops the job, because
-    other tasks may already have read the rest of it.
+    Otherwise one task would hand on records of a file that another finds unreadable.
     """
-    tolerant = spark.read.format("parquet").schema(schema).option("ignoreCorruptFiles", True)
-    readable = {row.path for row in scan_listed(spark, tolerant, root, paths).select("path").distinct().collect()}
-    unreadable = pa.table({"path": pa.array(sorted(set(paths) - readable), pa.string())})
-    errors = spark.createDataFrame(unreadable).withColumn("error", F.lit("unreadable Parquet: no footer or no rows"))
-    records = scan_listed(spark, spark.read.format("parquet").schema(schema), root, sorted(readable))
-    return records.unionByName(errors, allowMissingColumns=True)
+    if not is_listing(pieces):
+        return pieces
+
+    def try_piece(source: Source, arrow_schema: pa.Schema) -> Iterable[pa.RecordBatch]:
+        return [batch for batch in _read_through(source, arrow_schema) or [] if batch["error"].null_count == 0]
+
+    tried = decode_files(with_suffix(pieces, ".parquet").where(F.col("pieces") > 1), try_piece, schema)
+    marked = pieces.join(tried.select("path", F.lit(1).alias("_whole")).distinct(), "path", "left")
+    rejoined = marked.withColumn("pieces", F.coalesce("_whole", "pieces")).drop("_whole")
+    return rejoined.where(F.col("piece") < F.col("pieces"))
+
 
+def decode_parquet(source: Source, schema: pa.Schema, where: pc.Expression | None = None) -> Iterable[pa.RecordBatch]:
+    """The decoder of :func:`parse_parquet`."""
+    held = _read_through(source, schema, where) if source.pieces == 1 else None
+    return _batches(source, schema, where) if held is None else held
 
-def _decode(content: bytes, schema: pa.Schema) -> Iterable[pa.RecordBatch]:
+
+def _read_through(source: Source, schema: pa.Schema, where: pc.Expression | None = None) -> list[pa.RecordBatch] | None:
+    """All records, or the error; ``None`` if they are sound but too many to hold, and have to be read again."""
+    held, size = [], 0
     try:
-        file = pq.ParquetFile(pa.BufferReader(content))
-        present = [name for name in schema.names if name != "error" and name in file.schema_arrow.names]
-        stored = file.read(present, use_threads=False)
+        for batch in _batches(source, schema, where):
+            size += batch.nbytes
+            held = [*held, batch] if size <= BUFFER_BYTES else None
+    except _DAMAGE as problem:
+        return list(from_records([{"error": f"unreadable Parquet: {problem}"}], schema))
+    return held
+
+
+def _batches(source: Source, schema: pa.Schema, where: pc.Expression | None) -> Iterator[pa.RecordBatch]:
+    file = pq.ParquetFile(source.file, buffer_size=READ_BYTES)
+    present = [name for name in schema.names if name != "error" and name in file.schema_arrow.names]
+    groups = range(source.piece, file.num_row_groups, source.pieces)
+    for stored in file.iter_batches(ROWS_PER_BATCH, groups, present, use_threads=False) if groups else ():
         stored.validate(full=True)
-        absent = pa.nulls(file.metadata.num_rows)
-        table = pa.table({name: stored[name] if name in present else absent for name in schema.names}).cast(schema)
-    except (pa.ArrowException, OSError, KeyError, UnicodeError) as problem:
-        return from_records([{"error": f"unreadable Parquet: {problem}"}], schema)
-    return table.to_batches(ROWS_PER_BATCH)
+        columns = {name: stored[name] if name in present else pa.nulls(len(stored)) for name in schema.names}
+        batch = pa.record_batch(columns).cast(schema)
+        yield from [batch] if where is None else pa.table(batch).filter(where).to_batches()

@@ -5,13 +5,14 @@ from collections.abc import Iterator, Mapping
 from functools import cache, partial
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FractionalType, IntegralType, StringType, StructType
 
 from partyframe.arrow import as_struct
 from partyframe.sources.crc32c import crc32c
-from partyframe.sources.decoding import decode_files, record_decoder
+from partyframe.sources.decoding import READ_BYTES, decode_files, record_decoder
 
 try:
     from google.protobuf import descriptor_pb2, descriptor_pool, message_factory, text_format
@@ -62,7 +63,7 @@ def parse_record_shards(files: DataFrame, schema: StructType | str = SAMPLE_SCHE
     schema = as_struct(schema)
     wanted = {field.name: _stored_form(field.dataType) for field in schema}
     columns = [f"`{name}` {f'array<{kind}>' if is_list else kind}" for name, (kind, is_list) in wanted.items()]
-    rows = decode_files(files, record_decoder(partial(_decode, wanted)), ", ".join(["record_no bigint", *columns]))
+    rows = decode_files(files, record_decoder(partial(read_examples, wanted)), ", ".join(["record_no bigint", *columns]))
 
     converted = {}
     for field in schema:
@@ -82,10 +83,11 @@ def _stored_form(declared: DataType) -> tuple[str, bool]:
     return "float" if isinstance(element, FractionalType) else "binary", is_list
 
 
-def _decode(wanted: Mapping[str, tuple[str, bool]], content: bytes) -> Iterator[dict[str, Any]]:
+def read_examples(wanted: Mapping[str, tuple[str, bool]], file: pa.NativeFile) -> Iterator[dict[str, Any]]:
+    """The rows of one shard. ``wanted`` gives each feature's kind of list, and whether all its values are taken."""
     example_type, record_no = _example_type(), 0
     try:
-        for payload in _payloads(content):
+        for payload in _payloads(file):
             features = example_type.FromString(payload).features.feature
             row = {"record_no": record_no}
             for name, (kind, is_list) in wanted.items():
@@ -106,19 +108,21 @@ def _example_type() -> type:
     return message_factory.GetMessageClass(pool.FindMessageTypeByName("partyframe.Example"))
 
 
-def _payloads(content: bytes) -> Iterator[bytes]:
-    offset, checksum_of_length = 0, cache(_checksum)
-    while offset < len(content):
-        start = offset + _HEADER_BYTES
-        if start > len(content):
+def _payloads(file: pa.NativeFile) -> Iterator[bytes]:
+    remaining, checksum_of_length = file.size(), cache(_checksum)
+    stream = pa.BufferedInputStream(file, min(READ_BYTES, remaining + 1))
+    while remaining:
+        header = stream.read(_HEADER_BYTES)
+        if len(header) < _HEADER_BYTES:
             raise ValueError("cut short")
-        length, length_checksum = struct.unpack_from("<QI", content, offset)
-        if checksum_of_length(content[offset : offset + 8]) != length_checksum:
+        length, length_checksum = struct.unpack("<QI", header)
+        if checksum_of_length(header[:8]) != length_checksum:
             raise ValueError("wrong length checksum")
-        payload, offset = content[start : start + length], start + length + _CHECKSUM_BYTES
-        if offset > len(content):
+        remaining -= _HEADER_BYTES + length + _CHECKSUM_BYTES
+        if remaining < 0:
             raise ValueError("cut short")
-        if _checksum(payload) != int.from_bytes(content[offset - _CHECKSUM_BYTES : offset], "little"):
+        payload = stream.read(length)
+        if _checksum(payload) != int.from_bytes(stream.read(_CHECKSUM_BYTES), "little"):
             raise ValueError("wrong data checksum")
         yield payload
 

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partyframe.arrow import as_struct
 from partyframe.errors import SchemaMismatchError
 from partyframe.storage import filesystem
+from partyframe.storage.tables import StoredTable
 
 SCHEMAS = {
     "parties": "party_id string, sector string, num_samples bigint, dim int",
@@ -65,11 +67,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_checked(spark: SparkSession, path: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read Parquet as the table ``name``, or some of its ``columns``, after checking that it has them.
 
-    Spark alone would fill a missing column with nulls, and a job would go on to store an empty result.
+    Spark alone would fill a missing column with nulls, and a job would go on to store an empty result. ``path`` may
+    also be a table that another job has stored.
     """
     declared = as_struct(SCHEMAS[name])
     wanted = StructType([declared[column] for column in columns or declared.names])
-    stored = dict(spark.read.parquet(path).dtypes)
+    table = StoredTable(spark, path)
+    is_stored = bool(table.versions())
+    rows = table.read() if is_stored else spark.read.parquet(path)
+    stored = dict(rows.dtypes)
     problems = []
     for field in wanted:
         found, expected = stored.get(field.name), field.dataType.simpleString()
@@ -77,6 +83,8 @@ def read_checked(spark: SparkSession, path: str, name: str, columns: Sequence[st
             problems.append(f"{field.name} should be {expected} but is {found or 'missing'}")
     if problems:
         raise SchemaMismatchError(f"{path} is not a {name} table: {'; '.join(problems)}")
+    if is_stored:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in wanted))
     return spark.read.schema(wanted).parquet(path)
 
 

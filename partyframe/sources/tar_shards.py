@@ -1,16 +1,18 @@
 """Tar shards in which the members ``KEY.EXTENSION`` that share a key make up one sample."""
 
-import io
 import re
 import tarfile
 from collections import defaultdict
-from collections.abc import Iterator
-from typing import Any
+from collections.abc import Callable, Container, Iterator
+from functools import partial
+from typing import IO, Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.sources.decoding import decode_files, record_decoder
+from partyframe.arrow import from_records
+from partyframe.sources.decoding import READ_BYTES, Source, decode_files
 
 # A name is split at the first dot after its last slash.
 _MEMBER_NAME = re.compile(r"(?P<key>(?:.*/)?[^./]*)\.(?P<extension>[^/]*)", re.DOTALL)
@@ -22,7 +24,7 @@ def parse_tar_shards(files: DataFrame) -> DataFrame:
     A sample never spans shards, so nothing is shuffled. Only regular members with an extension count, and of a name
     that comes twice the last wins. A shard is read up to its first damaged member, which gives a row with an ``error``.
     """
-    return decode_files(files, record_decoder(_decode), "sample_key string, members map<string, binary>")
+    return decode_files(files, _decode, "sample_key string, members map<string, binary>")
 
 
 def describe_samples(samples: DataFrame) -> DataFrame:
@@ -38,27 +40,46 @@ def describe_samples(samples: DataFrame) -> DataFrame:
     ).drop("members")
 
 
-def _decode(content: bytes) -> Iterator[dict[str, Any]]:
+def read_samples(file: pa.NativeFile, extensions: Container[str] | None = None) -> Iterator[dict[str, Any]]:
+    """The rows of one shard, from all members or from those with the given extensions.
+
+    The headers are read first and then one sample's members at a time, so a shard may be of any size.
+    """
     samples = defaultdict(dict)
     try:
-        for name, data in _regular_members(content):
-            if parts := _MEMBER_NAME.fullmatch(name):
-                samples[parts["key"]][parts["extension"]] = data
+        for name, opener in _regular_members(file):
+            parts = _MEMBER_NAME.fullmatch(name)
+            if parts and (extensions is None or parts["extension"] in extensions):
+                samples[parts["key"]][parts["extension"]] = opener
     except (tarfile.TarError, ValueError, OverflowError) as problem:
         yield {"error": f"damaged tar: {problem}"}
     for key, members in samples.items():
-        yield {"sample_key": key, "members": members}
+        yield {"sample_key": key, "members": {extension: opener().read() for extension, opener in members.items()}}
+
+
+def _decode(source: Source, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for sample in read_samples(source.file):
+        held.append(sample)
+        size += sum(map(len, sample.get("members", {}).values()))
+        if size >= READ_BYTES:
+            yield from from_records(held, schema)
+            held, size = [], 0
+    yield from from_records(held, schema)
 
 
-def _regular_members(content: bytes) -> Iterator[tuple[str, bytes]]:
-    if not content:
+def _regular_members(file: pa.NativeFile) -> Iterator[tuple[str, Callable[[], IO[bytes]]]]:
+    size = file.size()
+    if not size:
         return
-    with tarfile.open(fileobj=io.BytesIO(content), mode="r:", encoding="utf-8", errors="replace") as shard:
-        for member in shard:
-            if not 0 <= member.size <= len(content):
-                raise tarfile.ReadError(f"{member.name} claims {member.size} bytes")
-            if member.isreg():
-                yield member.name, shard.extractfile(member).read()
-        # tarfile takes a damaged header for the end of the archive, which really is marked by zeros.
-        if any(content[shard.offset : shard.offset + tarfile.BLOCKSIZE]):
-            raise tarfile.ReadError(f"bad header at byte {shard.offset}")
+    shard = tarfile.open(fileobj=file, mode="r:", encoding="utf-8", errors="replace")
+    for member in shard:
+        if not 0 <= member.size <= size - member.offset_data:
+            raise tarfile.ReadError(f"{member.name} is cut short")
+        if member.isreg():
+            yield member.name, partial(shard.extractfile, member)
+        if shard.offset > size:
+            raise tarfile.ReadError("unexpected end of data")
+    # tarfile takes a damaged header for the end of the archive, which really is marked by zeros.
+    if any(file.read_at(tarfile.BLOCKSIZE, shard.offset)):
+        raise tarfile.ReadError(f"bad header at byte {shard.offset}")

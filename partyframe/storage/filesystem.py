@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

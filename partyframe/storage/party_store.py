@@ -9,12 +9,13 @@ _FOLDER = "party_folder"
 
 
 def write_by_party(rows: DataFrame, table: StoredTable, party: str = "party_id") -> DataFrame:
-    """Replace ``table`` with ``rows``, separated by party, and return all of the stored copy.
+    """Replace ``table`` with ``rows``, separated by party, and return all of the stored copy."""
+    return table.replace(_by_party(rows, party), partition_by=[_FOLDER]).drop(_FOLDER)
 
-    Rebalancing gives a small party one file and spreads a large one over many tasks.
-    """
-    tagged = rows.withColumn(_FOLDER, _folder_name(F.col(party)))
-    return table.replace(tagged.hint("rebalance", _FOLDER), partition_by=[_FOLDER]).drop(_FOLDER)
+
+def append_by_party(rows: DataFrame, table: StoredTable, version: int | None = None, party: str = "party_id") -> None:
+    """Add ``rows`` to ``table``, separated by party."""
+    table.append(_by_party(rows, party), version, partition_by=[_FOLDER])
 
 
 def read_party(table: StoredTable, party_id: str | None, party: str = "party_id") -> DataFrame:
@@ -23,6 +24,11 @@ def read_party(table: StoredTable, party_id: str | None, party: str = "party_id"
     return table.read().where((F.col(_FOLDER) == _folder_name(wanted)) & F.col(party).eqNullSafe(wanted)).drop(_FOLDER)
 
 
+def _by_party(rows: DataFrame, party: str) -> DataFrame:
+    """Rebalancing gives a small party one file and spreads a large one over many tasks."""
+    return rows.withColumn(_FOLDER, _folder_name(F.col(party))).hint("rebalance", _FOLDER)
+
+
 def _folder_name(party_id: Column) -> Column:
     """Ids make poor folder names: Spark would merge null with empty, and some stores ignore case or limit length."""
     return F.xxhash64(party_id)

@@ -174,6 +174,17 @@ def test_json_lines_must_be_exactly_one_well_typed_object(spark):
     assert_same_rows(parsed.where("error IS NOT NULL").drop("error"), [(None, None, None, line) for line in bad])
 
 
+def test_no_size_or_depth_makes_a_sound_json_line_bad(spark):
+    extras = ["9" * 5000, "[" * 50_000 + "]" * 50_000, f'"{"x" * 21_000_000}"', '{"a": [{}, ":,"], "a": -1.5e3}']
+    good = [f' {{"name": "\\u00e9,", "x": {extra}, "score": 7, "party": null}}' for extra in extras]
+    endings = [",}", "]", "}}", "} {}", ', "score": "7"}', ', "y": v}', ', "y": 01}']
+    bad = [f'{{"x": {extras[0]}{ending}' for ending in endings]
+    lines = [*good, f'{{"party": {extras[2]}}}', *bad]
+    parsed = parse_json(spark.createDataFrame(pa.table({"line": lines})), RECORD_SCHEMA)
+    expected = [*[(None, "\xe9,", 7, True)] * 4, (21_000_000, None, None, True), *[INVALID] * len(bad)]
+    assert_same_rows(parsed.selectExpr("length(party)", "name", "score", "error IS NULL"), expected)
+
+
 def test_other_declared_types(spark):
     schema = "ratio double, ok boolean, small tinyint"
     objects = ['{"ratio": 1, "ok": true, "small": 7}', '{"small": 300}', '{"ok": 1}']
@@ -339,9 +350,24 @@ def test_tar_members_are_gathered_by_key_up_to_the_first_damage(spark):
     assert {row.path for row in damage(parsed).collect()} == {"cut", "header"}
 
 
-def test_delivery_health_counts_files_and_records(spark, tmp_path):
+def test_delivery_health_counts_every_file_and_keeps_unsupported_apart_from_damaged(spark, tmp_path):
     contents = {"1.csv": b"h\na,b,1\na,b\na", "2.csv": b"", "1.tfrecord": framed(b"") * 2, "1.png": b"", "1.bin": b""}
+    contents |= {"2.png": png_file(np.zeros((1, 2, 1), np.uint8), depth=16), "1.txt": b"\xc3", "2.txt": b"ok"}
+    contents |= {"1.jsonl": b'{}\n \n{"score": ""}', "1.tar": tar_file([("a.x", b"")]), "3.csv.tmp": b"", "a.b/c": b""}
     assert_same_rows(
-        queries.delivery_health_report(spark, as_table(tmp_path, contents)),
-        [("sender", "csv", 2, 1, 1, 2), ("sender", "tfrecord", 1, 0, 2, 0), ("sender", "png", 1, 1, 0, 1)],
+        queries.delivery_health_report(spark, as_table(tmp_path, contents)).drop("party_id"),
+        [
+            ("csv", 2, 1, 0, 1, 2),
+            ("jsonl", 1, 1, 0, 1, 1),
+            ("tfrecord", 1, 0, 0, 2, 0),
+            ("tar", 1, 0, 0, 1, 0),
+            ("png", 2, 1, 1, 0, 1),
+            ("txt", 2, 1, 0, 1, 1),
+            *((extension, 1, 0, 1, 0, 0) for extension in ("bin", "tmp", "")),
+        ],
     )
+
+
+def test_delivery_health_adds_up_to_all_files(spark, any_dir):
+    report = queries.delivery_health_report(spark, any_dir).collect()
+    assert sum(row.num_files for row in report) == len(read_rows(any_dir, "party_files"))

@@ -1,19 +1,30 @@
 """Reading delivered files from real folders, and loading them incrementally."""
 
+import io
+import json
+import math
 import os
 from datetime import UTC
+from functools import partial
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from partyframe.jobs import file_import, score_ingest
+from partyframe.jobs import bulk_import, file_import, sample_ingest, score_ingest, training
 from partyframe.plans import files as queries
-from partyframe.sources.csv_files import parse_csv, scan_csv
+from partyframe.sources.csv_files import csv_chunks, parse_csv
+from partyframe.sources.decoding import describe_files
 from partyframe.sources.files import list_folder, read_folder, select_files, with_suffix
 from partyframe.sources.json_lines import json_lines
 from partyframe.sources.tables import load_table, read_paths
-from partyframe.sources.text import scan_lines
-from tests.support import assert_same_rows, read_rows, settings
+from partyframe.sources.text import in_chunks, line_chunks, split_lines
+from partyframe.storage.party_store import read_party
+from partyframe.storage.tables import StoredTable
+from tests.awkward_tables import write_table
+from tests.file_builders import example, framed, parquet_file, tar_file
+from tests.support import assert_same_rows, plan_of, read_rows
 
 ODD_NAME = "scores/100% [sure]/a+b {1}%20\xe9.csv"
 
@@ -42,7 +53,8 @@ def landing(awkward_dir, tmp_path_factory):
 
 def test_a_folder_gives_the_same_files_as_the_table_including_empty_ones(spark, landing, table):
     assert_same_rows(read_folder(spark, landing), table.collect())
-    assert_same_rows(list_folder(spark, landing), table.select("path").collect())
+    inventory = describe_files(list_folder(spark, landing))
+    assert_same_rows(inventory, describe_files(table).drop("content").collect())
 
 
 @pytest.mark.parametrize(
@@ -54,10 +66,10 @@ def test_selectors_choose_the_same_files_in_a_folder(spark, landing, table, sele
 
 def test_files_that_a_filter_excludes_are_not_opened(spark, tmp_path):
     deliver(tmp_path, "a/small.csv", b"x")
-    deliver(tmp_path, "a/large.bin", bytes(100))
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
-        assert [row.content for row in with_suffix(read_folder(spark, str(tmp_path)), ".csv").collect()] == [b"x"]
-        assert [row.content for row in read_folder(spark, str(tmp_path), ["*/*.csv"]).collect()] == [b"x"]
+    gone = deliver(tmp_path, "a/gone.bin", b"y")
+    files = read_folder(spark, str(tmp_path))
+    gone.unlink()
+    assert [row.content for row in with_suffix(files, ".csv").collect()] == [b"x"]
 
 
 def test_a_selector_may_be_a_uri_outside_the_folder(spark, landing, tmp_path):
@@ -67,28 +79,77 @@ def test_a_selector_may_be_a_uri_outside_the_folder(spark, landing, tmp_path):
 
 
 def test_split_files_give_the_same_lines_as_whole_ones(spark, awkward_dir, landing, table):
-    logs = with_suffix(scan_lines(spark, landing), ".txt")
-    assert_same_rows(logs, queries.read_text_lines(spark, awkward_dir).collect())
-    whole = json_lines(with_suffix(table, ".jsonl")).select("path", "line")
-    assert_same_rows(with_suffix(scan_lines(spark, landing, line_feed_only=True), ".jsonl"), whole.collect())
+    logs = split_lines(with_suffix(list_folder(spark, landing), ".txt"), piece_bytes=50)
+    assert_same_rows(logs.drop("modified_at"), queries.read_text_lines(spark, awkward_dir).collect())
+    whole = json_lines(with_suffix(table, ".jsonl"))
+    assert_same_rows(json_lines(with_suffix(list_folder(spark, landing), ".jsonl"), 50), whole.collect())
+
+
+@pytest.mark.parametrize("line_feed_only", [False, True])
+def test_random_text_gives_the_same_lines_in_pieces_and_chunks(spark, tmp_path, line_feed_only):
+    random, parts = Random(0), [b"a", b"\r", b"\n", b"\r\n", "\ufeff".encode(), b"\xc3"]
+    for number in range(60):
+        deliver(tmp_path, f"{number}.txt", b"".join(random.choices(parts, k=number)))
+    files, whole = list_folder(spark, str(tmp_path)), split_lines(read_folder(spark, str(tmp_path)), line_feed_only)
+    chunks = in_chunks(files, partial(line_chunks, line_feed_only=line_feed_only, size=3))
+    for lines in (split_lines(files, line_feed_only, piece_bytes=2), split_lines(chunks, line_feed_only)):
+        assert_same_rows(lines, whole.collect())
 
 
 def test_streamed_csv_equals_csv_read_whole(spark, tmp_path):
     random = Random(0)
     fields = ["", "a", " b ", "7", "-0", "#", "\\", '""', '"x,y"', '"q""\\"', '"l\r\n\nm"', '"12"', "\U0001f331"]
-    for number in range(60):
-        records = [",".join(random.choices(fields, k=random.choice([0, 2, 3, 3, 3, 4]))) for _ in range(20)]
+    for number in range(120):
+        used = fields if number % 2 else [*fields, '"stray', 'in"side', "\r", "\ufeff"]
+        records = [",".join(random.choices(used, k=random.choice([0, 2, 3, 3, 3, 4]))) for _ in range(20)]
         text = "".join(random.choice(["\n", "\r\n"]) + record for record in records)
-        deliver(tmp_path, f"{number}.csv", (random.choice(["", "\ufeff"]) + "party,name,score" + text).encode())
-    whole = parse_csv(read_folder(spark, str(tmp_path)), score_ingest.RECORD_SCHEMA).drop("modified_at", "record")
-    assert_same_rows(scan_csv(spark, str(tmp_path), [""], score_ingest.RECORD_SCHEMA).drop("record"), whole.collect())
-
-
-def test_ingest_gives_the_same_table_when_files_count_as_large(spark, landing, tmp_path):
-    whole, streamed = str(tmp_path / "whole"), str(tmp_path / "streamed")
-    expected = score_ingest.run(spark, landing, whole).collect()
-    assert_same_rows(score_ingest.run(spark, landing, streamed, large_file_bytes=0), expected)
-    quarantined = [score_ingest.read_quarantine(spark, target).select("path") for target in (whole, streamed)]
+        start = random.choice(["", "\ufeff", "\n\r\n" * 9])
+        deliver(tmp_path, f"{number}.csv", (start + "party,name,score" + text).encode())
+    chunks = in_chunks(list_folder(spark, str(tmp_path)), partial(csv_chunks, size=8))
+    whole = parse_csv(read_folder(spark, str(tmp_path)), score_ingest.RECORD_SCHEMA)
+    assert chunks.count() > 600
+    assert_same_rows(parse_csv(chunks, score_ingest.RECORD_SCHEMA), whole.collect())
+
+
+def in_row_groups(scores):
+    sink = io.BytesIO()
+    pq.write_table(pa.table({"score": scores}), sink, row_group_size=1)
+    return sink.getvalue()
+
+
+@pytest.mark.parametrize("piece_bytes", [20, 10**6])
+def test_neither_a_files_size_nor_its_name_changes_what_is_ingested(spark, tmp_path, output, piece_bytes):
+    # The damage is made up for the test: the second of three row groups loses its first bytes.
+    whole = in_row_groups([1, 2, 3])
+    place = pq.read_metadata(pa.BufferReader(whole)).row_group(1).column(0).dictionary_page_offset
+    names = ["_acme/a.csv", "x/_b.csv", "x/.c.csv", "x/y/z/2025-03-04T10:00.csv"]
+    contents = {
+        "whole.parquet": whole,
+        "damaged.parquet": whole[:place] + b"\xff" * 8 + whole[place + 8 :],
+        "other case.parquet": parquet_file(Score=[90]),
+        "no rows.parquet": parquet_file(score=pa.array([], pa.int64())),
+        "quote.csv": b'h\n,"x,4\n,,5\n,,6\n',
+        "lines.jsonl": b'{"score": 7}\n{"score"\n\n{"score": 8}',
+        **dict.fromkeys(names, b"h\n,,9"),
+    }
+    for path, content in contents.items():
+        deliver(tmp_path / "landing", path, content)
+    loaded = score_ingest.run(spark, str(tmp_path / "landing"), output, piece_bytes=piece_bytes)
+    good = {"whole.parquet": [1, 2, 3], "other case.parquet": [None], "quote.csv": [5, 6], "lines.jsonl": [7, 8]}
+    good |= dict.fromkeys(names, [9])
+    assert_same_rows(loaded.select("path", "score"), [(path, score) for path in good for score in good[path]])
+    quarantined = score_ingest.read_quarantine(spark, output).select("path")
+    assert_same_rows(quarantined, zip(["damaged.parquet", "quote.csv", "lines.jsonl"]))
+
+
+def test_ingest_from_a_table_loads_each_path_once_and_equals_that_from_a_folder(spark, landing, table, tmp_path):
+    from_table, from_folder = str(tmp_path / "table"), str(tmp_path / "folder")
+    for files in (with_suffix(table, ".csv"), table, table):
+        score_ingest.load_new(files, from_table)
+    assert StoredTable(spark, from_table).versions() == [0, 1]
+    expected = score_ingest.read_scores(spark, from_table).collect()
+    assert_same_rows(score_ingest.run(spark, landing, from_folder, piece_bytes=100), expected)
+    quarantined = [score_ingest.read_quarantine(spark, target).drop("reason") for target in (from_table, from_folder)]
     assert_same_rows(quarantined[0], quarantined[1].collect())
 
 
@@ -132,3 +193,67 @@ def test_ingest_resumes_after_a_stop_between_writing_and_committing(spark, tmp_p
         score_ingest.run(spark, str(tmp_path / "landing"), output, files_per_load=1)
     assert score_ingest.read_scores(spark, output).count() == 1
     assert_same_rows(score_ingest.run(spark, str(tmp_path / "landing"), output).select("score"), [(0,), (1,), (2,)])
+
+
+@pytest.mark.parametrize("schema", [None, "name string, score bigint"])
+def test_bulk_import_takes_files_folders_and_patterns_of_any_name(spark, tmp_path, output, schema):
+    contents = {
+        "parquet": parquet_file(name=['a,"b"\r\n', "low"], score=[2**62 + 1, 1]),
+        "jsonl": b'{"name": "a,\\"b\\"\\r\\n", "score": %d}\n{"score": 1}' % (2**62 + 1),
+        "csv": b'name,score\r\n"a,""b""\r\n",%d\r\nlow,1\r\n' % (2**62 + 1),
+    }
+    for file_format, content in contents.items():
+        for path in (f"folder/_x/a.{file_format}", f"folder/_b.{file_format}", "day-1/c.dat", "lone", "unasked"):
+            deliver(tmp_path / file_format, path, content)
+        deliver(tmp_path / file_format, "folder/_SUCCESS", b"")
+        sources = [str(tmp_path / file_format / name) for name in ("folder", "day-*/*.dat", "lone")]
+        imported = bulk_import.run(spark, sources, file_format, output, ["score", "name"], "score > 1", schema)
+    assert_same_rows(imported, [(file_format, 2**62 + 1, 'a,"b"\r\n') for file_format in contents] * 4)
+
+
+def test_bulk_import_leaves_unwanted_parquet_unread_and_stops_at_a_bad_record(spark, tmp_path, output):
+    file = str(deliver(tmp_path, "a.parquet", parquet_file(name=["a"], score=[1], other=[2])))
+    plan = plan_of(bulk_import.read_files(spark, [file], "parquet").where("score >= 80").select("name"))
+    assert "GreaterThanOrEqual(score,80)" in plan and "struct<name:string,score:bigint>" in plan
+    with pytest.raises(Exception, match="b.csv: not 2 fields"):
+        bulk_import.run(spark, [str(deliver(tmp_path, "b.csv", b"name,score\na,1\nb"))], "csv", output)
+    assert not StoredTable(spark, output).versions()
+
+
+def test_shards_become_samples_that_training_takes(spark, tmp_path, output, stop_at_commit):
+    # The bad samples and the cut are made up for the test.
+    landing = tmp_path / "landing"
+    parties = write_table(tmp_path, "parties", [("a", None, None, 2), ("b", None, None, None)])
+    records = [("a", [1.0, 2.0]), ("b", [0.5] * 10), ("a", [1.0]), ("A", [1.0, 2.0]), ("a", [1.0, math.inf])]
+    examples = [framed(example(party_id=[party.encode()], features=features)) for party, features in records]
+    members = [(f"d/{n}.json", json.dumps({"party_id": p, "features": f}).encode()) for n, (p, f) in enumerate(records)]
+    members += [("5.json", b'{"party_id": "a", "features": [true, 1]}'), ("6.x.json", members[0][1])]
+    members += [("d/0.json", b'{"party_id": "a", "features": [3, 4], "other": 1}')]
+    deliver(landing, "_1.tfrecord", b"".join(examples) + b"cut")
+    with stop_at_commit("output", 0):
+        sample_ingest.run(spark, str(landing), parties, output)
+    deliver(landing, "2.tar", tar_file(members))
+    for _ in range(2):
+        samples = sample_ingest.run(spark, str(landing), parties, output)
+
+    good = [("_1.tfrecord", "0", *records[0]), ("2.tar", "d/0", "a", [3.0, 4.0])]
+    good += [("_1.tfrecord", "1", *records[1]), ("2.tar", "d/1", *records[1])]
+    assert_same_rows(samples.drop("sample_id"), good)
+    bad = [("_1.tfrecord", key) for key in "2345"] + [("2.tar", key) for key in ("d/2", "d/3", "d/4", "5")]
+    assert_same_rows(sample_ingest.read_quarantine(spark, output).drop("reason"), bad)
+    assert StoredTable(spark, output).versions() == [0, 1] and read_party(StoredTable(spark, output), "b").count() == 2
+    model = training.run(spark, output, str(tmp_path / "model"), rounds=1, start=[1.0, 0.0], noise=0.0).first()
+    assert (model.weights, model.total_samples) == (pytest.approx([0.5, -0.7]), 2)
+
+
+def test_the_samples_in_delivered_shards(spark, data_dir):
+    widths = {row["party_id"]: row["dim"] or 10 for row in read_rows(data_dir, "parties")}
+    files = load_table(spark, data_dir, "party_files").select("path", "content")
+    records = file_import.decode(files, "tfrecord").collect()
+    found = [(row.path, str(row.record_no), row.party_id, row.features) for row in records]
+    for row in file_import.decode(files, "tar").where("map_contains_key(members, 'json')").collect():
+        member = json.loads(row.members["json"])
+        found.append((row.path, row.sample_key, member.get("party_id"), member.get("features")))
+    good = [row for row in found if row[3] and len(row[3]) == widths.get(row[2]) and all(map(math.isfinite, row[3]))]
+    assert {row[0].rpartition(".")[2] for row in good} == {"tar", "tfrecord"}
+    assert_same_rows(queries.sample_shard_ingest_job(spark, data_dir), good)

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from partyframe.federated.history import round_blocks, run_models, trajectories
 from partyframe.federated.samples import usable_samples
 from partyframe.federated.statistics import feature_quantiles
-from partyframe.operators import skew
+from partyframe.operators import joins, skew
 from partyframe.operators.counters import answer_on_arrival, replay_calls
 from partyframe.operators.joins import join_history, join_lookup
 from partyframe.operators.skew import hot_keys, join_salted, separate
 from partyframe.plans import calls, files, scores, training, updates
+from partyframe.sources.deliveries import parse_deliveries
 from partyframe.sources.local import empty_frame
 from partyframe.sources.tables import SCHEMAS, load_table
+from partyframe.storage.tables import StoredTable
 from tests.support import assert_same_rows, plan_of, settings
 
 NO_BROADCAST_OR_COALESCING = {
@@ -32,7 +34,6 @@ NATIVE_QUERIES = [
     scores.sector_score_statistics,
     scores.approx_distinct_names,
     files.read_csv_scores,
-    files.read_json_scores,
     files.read_text_lines,
     calls.counter_final_values,
     updates.plain_gradient_mean,
@@ -115,6 +116,38 @@ def test_a_history_is_never_broadcast(spark):
     assert "Broadcast" not in plan_of(join_history(spark.range(9), spark.range(1), ["id"], "left_anti"))
 
 
+def rows_shuffled(frame):
+    """Run a frame, and add up the rows that its shuffles wrote."""
+
+    def below(node):
+        if "QueryStage" in node.nodeName():
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_a_batch_shuffles_as_few_rows_of_a_history_that_has_grown_tenfold(spark, tmp_path, monkeypatch):
+    batch, shuffled = spark.range(0, 1000, 100), []
+    for size in (1000, 10_000):
+        table = StoredTable(spark, str(tmp_path / str(size)))
+        for load in range(2):
+            table.upsert(spark.range(size).withColumn("load", F.lit(load)), ["id"])
+        shuffled.append(rows_shuffled(table.read(matching=batch)))
+    assert all(10 <= rows <= 20 for rows in shuffled)
+    assert "LessThanOrEqual(id,900)" in plan_of(table.read(matching=batch))
+    monkeypatch.setattr(joins, "MAX_RESTRICTING_KEYS", 5)
+    assert_same_rows(table.read(matching=batch), [(number, 1) for number in range(0, 1000, 100)])
+
+
+def test_files_of_all_formats_are_read_in_one_scan(spark, data_dir):
+    records = parse_deliveries(load_table(spark, data_dir, "party_files"), "name string")
+    for frame in (records, files.delivery_health_report(spark, data_dir)):
+        assert plan_of(frame).count("ReadSchema") == 1
+
+
 def test_one_counter_is_replayed_and_answered_by_many_tasks(spark):
     one_counter = spark.range(60_000).selectExpr(
         "id AS call_id",
