@@ -22,7 +22,7 @@ GRAM_LENGTHS = range(3, 6)
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 4096
 THRESHOLD = 0.7
-PENALTY = 30.0
+PENALTY = 5.0
 # An n-gram is a feature if one class has it at least twice as often, and a G-test puts that beyond chance (p < 0.001).
 _MIN_RATIO, _MIN_G_STATISTIC = math.log(2), 12.0
 _HASH_BITS = 22
@@ -134,15 +134,15 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
 
 
 def _feature_reader(grams: np.ndarray) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
-    """A function from a text to the places in ``grams`` of the n-grams it holds, and their counts, damped by length."""
+    """A function from a text to the places in ``grams`` of the n-grams it holds, and their damped counts."""
     slot_of = np.zeros(1 << _HASH_BITS, np.min_scalar_type(len(grams)))
     slot_of[grams] = np.arange(1, len(grams) + 1)
 
     def features_of(text: str) -> tuple[np.ndarray, np.ndarray]:
         hits = [slots[slots > 0] for slots in map(slot_of.take, _hashed_grams(text))]
         slots, counts = np.unique(np.concatenate(hits), return_counts=True)
-        # Chance hits grow with the root of the length. A text of 800 characters keeps its plain counts.
-        return slots.astype(np.int32) - 1, (counts * math.sqrt(1000 / (len(text) + 200))).astype(np.float32)
+        # Length weighs only lightly, so that a toxic passage is not lost in a long text.
+        return slots.astype(np.int32) - 1, (np.log1p(counts) * (1000 / (len(text) + 50)) ** 0.25).astype(np.float32)
 
     return features_of
 
