@@ -42,24 +42,24 @@ class LeakRule:
         min_score: Retrieve a piece of an item if a passage gets this share of the score that the piece itself gets.
         run_words: A word overlaps if it is in a run of this many words that the item and the document share.
         min_overlap: An item has leaked if this share of its question and this share of its answer overlap,
-        min_lone_overlap: or this share of either of them alone,
-        min_lone_words: with at least this many words.
-        min_words: Fewer overlapping words than this in all are put down to chance.
+        min_words: with at least this many words in all.
+        min_part_overlap: It has leaked in part if this share of either its question or its answer overlaps,
+        min_part_words: with at least this many words in all.
     """
 
-    min_score: float = 0.25
+    min_score: float = 0.15
     run_words: int = 4
     min_overlap: float = 0.5
-    min_lone_overlap: float = 0.7
-    min_lone_words: int = 13
     min_words: int = 8
+    min_part_overlap: float = 0.3
+    min_part_words: int = 13
 
     def holds(self, question: np.ndarray, answer: np.ndarray) -> bool:
         """Judge an item by which words of its question and answer overlap. A missing part is not asked for."""
-        parts = [part for part in (question, answer) if len(part)]
-        together = all(part.mean() >= self.min_overlap for part in parts)
-        alone = any(part.mean() >= self.min_lone_overlap and part.sum() >= self.min_lone_words for part in parts)
-        return (together or alone) and question.sum() + answer.sum() >= self.min_words
+        overlaps, words = [part.mean() for part in (question, answer) if len(part)], question.sum() + answer.sum()
+        if min(overlaps) >= self.min_overlap and words >= self.min_words:
+            return True
+        return max(overlaps) >= self.min_part_overlap and words >= self.min_part_words
 
 
 def find_leaks(

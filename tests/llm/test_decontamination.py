@@ -58,17 +58,18 @@ def test_leaks_are_found_in_any_disguise_and_look_alikes_are_left(spark):
         "question alone": " ".join(question),
         "long item": " ".join(long[:450]),
         "unspaced": f"前{chinese}后",
+        "middle lost": " ".join(whole[:8] + whole[-7:]),
         "shuffled": " ".join(random.sample(whole, len(whole))),
         "pairs of words": " ".join(f"{a} {b} x" for a, b in zip(whole, whole[1:])),
         "short answer alone": " ".join(answer),
-        "half a question, other answer": " ".join(question[:16]),
+        "opening words": " ".join(question[:11]),
     }
     texts = [f"{prose(random, 50 + 37 * n)} {text} {prose(random, 90)}" for n, text in enumerate(inserted.values())]
     at_the_far_end = f"{prose(random, 300_000)} {inserted['verbatim']}"
     docs = documents(spark, [*texts, at_the_far_end, *ODD_TEXTS, (None, texts[0]), (0, texts[0])])
 
     leaks = find_leaks(docs, benchmark).collect()
-    expected = [(0, 1), (0, 1), (None, 1), (1, 1), (2, 1), (3, 1), (4, 2), (5, 3), (len(texts), 1)]
+    expected = [(0, 1), (0, 1), (None, 1), (1, 1), (2, 1), (3, 1), (4, 2), (5, 3), (6, 1), (len(texts), 1)]
     assert_same_rows([row[:2] for row in leaks], expected)
     overlaps = {row.doc_id: (row.question_overlap, row.answer_overlap) for row in leaks}
     assert (overlaps[1], overlaps[3], overlaps[5]) == ((1, 1), (1, 0), (1, None))
