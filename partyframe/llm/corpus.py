@@ -20,7 +20,9 @@ SCHEMAS = {
 }
 
 BLOCK_BYTES = 1 << 20
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 << 20
+# A key, and what a row costs in a hash table.
+_BYTES_PER_DECISION = 128
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,12 +67,13 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("digest"))
 
 
-def broadcast_if_few(decisions: DataFrame, rows: int) -> DataFrame:
-    """Broadcast decisions of at most ``MAX_BROADCAST_ROWS`` narrow rows, so that texts need not move to meet them.
+def broadcast_if_small(decisions: DataFrame, rows: int, payload_bytes: int = 0) -> DataFrame:
+    """Broadcast decisions of at most ``MAX_BROADCAST_BYTES``, so that the texts need not move to meet them.
 
-    More rows are joined by a shuffle, in which adaptive execution splits hot keys.
+    Larger ones are joined by a shuffle, in which adaptive execution splits hot keys.
     """
-    return F.broadcast(decisions) if rows <= MAX_BROADCAST_ROWS else decisions.hint("merge")
+    is_small = rows * _BYTES_PER_DECISION + payload_bytes <= MAX_BROADCAST_BYTES
+    return F.broadcast(decisions) if is_small else decisions.hint("merge")
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partyframe.arrow import to_vectors
-from partyframe.llm.corpus import broadcast_if_few, document_key, over_texts, unused_name
+from partyframe.llm.corpus import broadcast_if_small, document_key, over_texts, unused_name
 from partyframe.llm.patience import common_blocks
 from partyframe.operators.joins import join_lookup
 from partyframe.storage.workspace import materialize
@@ -55,7 +55,8 @@ def dedup_lines(docs: DataFrame, rule: BlockRule = BlockRule(), count: str = "re
     """
     key, lines = unused_name(docs, "_key"), unused_name(docs, "_lines")
     cuts = materialize(copied_lines(docs, rule).toDF(key, lines), "cuts")
-    marked = docs.join(broadcast_if_few(cuts, cuts.count()), document_key() == F.col(key), "left")
+    rows, payload_bytes = cuts.agg(F.count("*"), F.sum(F.size(lines)) * 4).first()
+    marked = docs.join(broadcast_if_small(cuts, rows, payload_bytes or 0), document_key() == F.col(key), "left")
     text = F.when(F.col(lines).isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), F.col(lines)))
     removed = F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint")
     return marked.withColumns({"text": text, count: removed}).drop(key, lines)

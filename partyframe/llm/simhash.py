@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from partyframe.arrow import to_vectors
 from partyframe.llm.components import LINKS, connected_components, contract, smallest_reachable
-from partyframe.llm.corpus import broadcast_if_few, document_key, over_texts, unused_name
+from partyframe.llm.corpus import broadcast_if_small, document_key, over_texts, unused_name
 from partyframe.operators.joins import join_lookup
 from partyframe.storage.workspace import materialize
 
@@ -83,10 +83,10 @@ def remove_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     total, repeated = surplus.agg(F.count("*"), F.count_if("is_first")).first()
 
     matches = document_key() == F.col(key)
-    kept = docs.join(broadcast_if_few(surplus.select(key), total), matches, "left_anti")
+    kept = docs.join(broadcast_if_small(surplus.select(key), total), matches, "left_anti")
     if not repeated:
         return kept
-    repeats = docs.join(broadcast_if_few(surplus.where("is_first").select(key), repeated), matches)
+    repeats = docs.join(broadcast_if_small(surplus.where("is_first").select(key), repeated), matches)
     return kept.union(repeats.dropDuplicates([key]).drop(key))
 
 

@@ -71,7 +71,7 @@ def test_a_block_is_found_although_each_of_its_lines_was_first_elsewhere(spark):
 
 
 def test_very_long_documents_in_any_order_without_a_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
     long, own = lines(6, 5000), lines(7, 1)
     texts = [long, [*long[::-1], *own], [long[7]] * 3000, [*long, "end"]]
     assert deduplicated(spark, texts) == [long, own, [], ["end"]]

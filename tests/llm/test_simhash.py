@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from partyframe.llm import queries
+from partyframe.llm import corpus, queries
 from partyframe.llm.components import LINKS, connected_components
 from partyframe.llm.simhash import close_links, fingerprint, near_duplicate_groups, remove_near_duplicates
 from tests.llm.support import ODD_TEXTS, column_by_id, documents, prose
@@ -72,7 +72,9 @@ def test_components_of_a_long_path_and_a_large_star_over_many_tasks(spark):
     assert_same_rows(connected_components(frame, links_per_task=100), expected)
 
 
-def test_one_row_of_each_group_stays_whatever_its_ids(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_one_row_of_each_group_stays_whatever_its_ids(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", broadcast_bytes)
     first, second, third, fourth = (prose(Random(seed), 40) for seed in range(4))
     rows = [(5, first), (2, first.replace(" ", "\n")), (None, first), (3, second), (3, second), (3, third)]
     docs = documents(spark, [*rows, (None, fourth), (None, fourth), (9, None), (8, " "), (10, "")])
