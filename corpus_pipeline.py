@@ -5,6 +5,8 @@ last return the columns that they were given. Every stage takes nulls, empty tex
 with the results that its operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from partyframe.llm.line_dedup import dedup_lines
 from partyframe.llm.queries import encode_and_decode, toxicity_model
 from partyframe.llm.simhash import remove_near_duplicates
 from partyframe.llm.toxicity import remove_toxic
+from partyframe.session import get_session
 from partyframe.sources.tables import spread
-from partyframe.storage.workspace import materialize
+from partyframe.storage.tables import StoredTable
+from partyframe.storage.workspace import working_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +61,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
-    docs = load_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next.
+
+    With an ``output`` folder, the results stay there as one table per stage, and a stopped run goes on after its last
+    finished stage. A folder holds one run; give other documents a new one.
+    """
+    docs, output = load_corpus_table(spark, sf_dir, "documents"), output or working_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        table = StoredTable(spark, output, name)
+        docs = table.read() if table.versions() else table.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    options = parser.parse_args()
+    run(get_session("corpus pipeline"), options.data_dir, options.output).show()
