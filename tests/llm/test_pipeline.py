@@ -51,6 +51,20 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, data_dir, tmp_p
     assert {row.doc_id: row.decoded_sha256 for row in docs.collect()} == expected
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, data_dir, output, monkeypatch, stop_at_commit):
+    calls = []
+
+    def every_other(spark, docs, sf_dir):
+        calls.append(docs.count())
+        return docs.where("doc_id % 2 = 0").selectExpr("doc_id div 2 AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", every_other), ("second", every_other)])
+    with stop_at_commit("second", 0):
+        corpus_pipeline.run(spark, data_dir, output)
+    assert corpus_pipeline.run(spark, data_dir, output).count() == calls[0] / 4
+    assert calls[1:] == [calls[0] / 2] * 2
+
+
 @pytest.mark.parametrize(
     "query",
     [
