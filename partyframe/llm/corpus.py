@@ -39,14 +39,14 @@ def over_texts(
     """A column computed by ``work``, which turns a task's blocks of texts into blocks of results.
 
     A block holds about ``block_bytes`` or one longer text, which bounds the memory that ``work`` needs. A null text
-    arrives as an empty one.
+    arrives as an empty one, and bytes that are not UTF-8 as U+FFFD.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return work(slices_of(batches, pc.binary_length, block_bytes))
 
     run.__name__ = work.__name__
-    return F.arrow_udf(run, returns)(F.coalesce(text, F.lit("")))
+    return F.arrow_udf(run, returns)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
 def slices_of(batches: Iterator[pa.Array], size: Callable[[pa.Array], pa.Array], limit: int) -> Iterator[pa.Array]:

@@ -57,7 +57,8 @@ def test_copied_moved_and_repeated_blocks_leave_the_later_document(spark):
 
 
 def test_boilerplate_stays_but_no_passage_escapes_by_being_common(spark):
-    footer, rare = "all rights to this made-up page are reserved by nobody", "a made-up line that two pages have in common"
+    footer = "all rights to this made-up page are reserved by nobody"
+    rare = "a made-up line that two pages have in common"
     passage, own = lines(3, 30, length=2), lines(4, 200)
     texts = [[line, *passage] if number % 2 else [line, footer] for number, line in enumerate(own)]
     expected = [text[:1] if number % 2 and number > 1 else text for number, text in enumerate(texts)]

@@ -58,6 +58,11 @@ def test_counts_of_odd_and_very_long_texts(spark, by_merges, ids_by_merges):
     assert counts == [len(ids_by_merges(text)) for text in TEXTS]
 
 
+def test_bytes_that_are_not_text_count_as_the_replacement_character(spark, by_merges, ids_by_merges):
+    count = token_count(spark, F.lit(b"made up \xff").cast("string"), by_merges)
+    assert spark.range(1).select(count).first()[0] == len(ids_by_merges("made up \ufffd"))
+
+
 def test_odd_and_very_long_texts_are_encoded_and_come_back(spark, by_ranks, ids_by_ranks):
     encoded = documents(spark, TEXTS).withColumn("ids", encode(spark, "text", by_ranks))
     results = column_by_id(encoded, F.struct("ids", decode(spark, "ids", by_ranks)))
