@@ -5,13 +5,14 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyframe.operators.joins import concat
-from partyframe.sources.csv_files import parse_csv
+from partyframe.arrow import as_struct
+from partyframe.sources.csv_files import check_csv, csv_chunks, csv_records
 from partyframe.sources.files import has_suffix, list_folder, select_files
-from partyframe.sources.json_lines import json_lines, parse_json
+from partyframe.sources.json_lines import check_json, is_filled, json_lines
 from partyframe.sources.local import to_local
 from partyframe.sources.parquet_files import parse_parquet
 from partyframe.sources.tables import read_paths
+from partyframe.sources.text import in_chunks
 from partyframe.storage import filesystem
 from partyframe.storage.tables import StoredTable
 
@@ -52,15 +53,17 @@ def read_files(spark: SparkSession, sources: Sequence[str], file_format: str, sc
     files = _list(spark, sources, SUFFIXES[file_format])
     if files.isEmpty():
         raise FileNotFoundError(f"there are no {file_format} files in {', '.join(sources)}")
-    is_awkward = F.col("location").rlike(_AWKWARD_NAME)
+    ordinary, awkward = (files.where(F.col("location").rlike(_AWKWARD_NAME) == wanted) for wanted in (False, True))
     if file_format == "parquet":
-        plain = _read_by_spark(files.where(~is_awkward), "parquet", schema)
-        others = files.where(is_awkward)
-        return plain if others.isEmpty() else concat([plain, _strictly(parse_parquet(others, plain.schema))])
+        plain = _read_by_spark(ordinary, file_format, schema)
+        return plain if awkward.isEmpty() else plain.union(_strictly(parse_parquet(awkward, plain.schema)))
+
+    fields = as_struct(schema or _read_by_spark(ordinary, file_format).schema)
     if file_format == "jsonl":
-        schema = schema or _read_by_spark(files.where(~is_awkward), "json").schema
-        return _strictly(parse_json(json_lines(files), schema))
-    return _strictly(parse_csv(files, schema or _read_by_spark(files.where(~is_awkward), "csv", multiLine=True).schema))
+        lines = json_lines(files).where(is_filled(F.col("line")))
+        return _strictly(check_json(lines, F.col("line"), fields, "checked").select("path", "checked.*"))
+    records = in_chunks(files, csv_chunks).select("path", F.explode(csv_records(F.col("content"))).alias("record"))
+    return _strictly(check_csv(records, F.col("record"), fields, "checked").select("path", "checked.*"))
 
 
 def _list(spark: SparkSession, sources: Sequence[str], suffixes: Sequence[str]) -> DataFrame:
@@ -76,11 +79,14 @@ def _selectors(spark: SparkSession, sources: Sequence[str]) -> Iterator[str]:
         yield filesystem.qualify(spark, source) + ("/" if filesystem.is_folder(spark, source) else "")
 
 
-def _read_by_spark(files: DataFrame, file_format: str, schema: str | None = None, **options: bool) -> DataFrame:
-    locations = to_local(files.select("location"))["location"].to_pylist()
-    return read_paths(files.sparkSession, map(filesystem.escape_wildcards, locations), file_format, schema, **options)
+def _read_by_spark(files: DataFrame, file_format: str, schema: str | None = None) -> DataFrame:
+    paths = map(filesystem.escape_wildcards, to_local(files.select("location"))["location"].to_pylist())
+    source = "json" if file_format == "jsonl" else file_format
+    return read_paths(files.sparkSession, paths, source, schema, multiLine=file_format == "csv")
 
 
 def _strictly(records: DataFrame) -> DataFrame:
-    refusal = F.raise_error(F.concat_ws(": ", "path", "error"))
-    return records.where(F.when(F.isnull("error"), True).otherwise(refusal)).drop("path", "record", "error")
+    """The columns between a path and an error, which may share their names. Any error stops the job."""
+    named = records.toDF("_path", *records.columns[1:-1], "_error")
+    refusal = F.raise_error(F.concat_ws(": ", "_path", "_error"))
+    return named.where(F.when(F.isnull("_error"), True).otherwise(refusal)).drop("_path", "_error")

@@ -63,7 +63,8 @@ def parse_record_shards(files: DataFrame, schema: StructType | str = SAMPLE_SCHE
     schema = as_struct(schema)
     wanted = {field.name: _stored_form(field.dataType) for field in schema}
     columns = [f"`{name}` {f'array<{kind}>' if is_list else kind}" for name, (kind, is_list) in wanted.items()]
-    rows = decode_files(files, record_decoder(partial(read_examples, wanted)), ", ".join(["record_no bigint", *columns]))
+    decoder = record_decoder(partial(read_examples, wanted))
+    rows = decode_files(files, decoder, ", ".join(["record_no bigint", *columns]))
 
     converted = {}
     for field in schema:

@@ -216,7 +216,7 @@ def test_bulk_import_leaves_unwanted_parquet_unread_and_stops_at_a_bad_record(sp
     plan = plan_of(bulk_import.read_files(spark, [file], "parquet").where("score >= 80").select("name"))
     assert "GreaterThanOrEqual(score,80)" in plan and "struct<name:string,score:bigint>" in plan
     with pytest.raises(Exception, match="b.csv: not 2 fields"):
-        bulk_import.run(spark, [str(deliver(tmp_path, "b.csv", b"name,score\na,1\nb"))], "csv", output)
+        bulk_import.run(spark, [str(deliver(tmp_path, "b.csv", b"path,error\na,1\nb"))], "csv", output)
     assert not StoredTable(spark, output).versions()
 
 
