@@ -68,7 +68,7 @@ def encode_and_decode(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score and verdict, and whether it belongs to the third that training never saw."""
+    """Each document's toxicity score and class, and whether it belongs to the third that training never saw."""
     score = toxicity_model(spark, data_dir).score("text")
     scored = _documents(spark, data_dir).select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
