@@ -25,8 +25,10 @@ _ROUNDING = 1e-14
 # Second moments, and differences of gradients, show a direction only down to these shares of the strongest.
 _MOMENT_RESOLUTION, _CURVATURE_RESOLUTION = 1e-12, 1e-8
 # Distance between the weights at which gradients are compared, relative to the expected step.
-_PROBE = 1e-7
+_PROBE, _FINE_PROBE = 1e-3, 1e-7
+# Steps shrink quickly if one is at most this share of the one before.
 _QUICKLY = 1e-2
+# By how much the terms of a prediction may grow for the sake of shorter weights.
 _MAX_CANCELLING = 100
 # Relative changes of a sum, and of a weight, that are lost in rounding.
 _NEGLIGIBLE, _LAST_DIGIT = 1e-13, 4e-16
@@ -64,8 +66,9 @@ def minimize(
     the first one's promise if there is no loss. It also ends when the loss reaches ``target_loss``.
     """
     linear = linear or coordinator.is_condensed
-    axes = _standardized_axes(coordinator, width) if linear else np.eye(width)
-    weights, step, reach = np.zeros(width), np.zeros(len(axes)), np.sqrt(_PROBE)
+    axes, idle = _standardized_axes(coordinator, width)
+    axes, probe = (axes, _FINE_PROBE) if linear else (np.vstack([axes, idle]), _PROBE)
+    weights, step, reach = np.zeros(width), np.zeros(len(axes)), _PROBE
     losses, lengths = [], []
     for round_no in range(1, max_rounds + 1):
         trial = weights + step @ axes
@@ -84,13 +87,13 @@ def minimize(
             lengths.append(norm(step))
         else:
             step = step / 4
-        reach = max(_PROBE * norm(step), _NEGLIGIBLE * lengths[0])
+        reach = max(probe * norm(step), _NEGLIGIBLE * lengths[0])
 
         # A far outlier can keep the steps short for many rounds, but only near the minimum do they shrink quickly.
-        promise = norm(step) ** 2 / ((lengths[0] ** 2 if np.isnan(loss) else abs(losses[-1])) or 1.0)
-        is_settled = promise <= tolerance and lengths[-1] <= _QUICKLY * lengths[-2:][0]
-        is_stuck = np.allclose(weights + step @ axes, weights, rtol=_LAST_DIGIT, atol=0)
-        if converged := bool(is_settled or is_stuck or losses[-1] <= target_loss):
+        first, last = np.nan_to_num(np.abs([losses[0], losses[-1]]), nan=lengths[0] ** 2)
+        is_settled = step @ step <= tolerance * last and lengths[-1] <= _QUICKLY * lengths[-2:][0]
+        is_rounding = step @ step <= _LAST_DIGIT**2 * first or (abs(step @ axes) <= _LAST_DIGIT * abs(weights)).all()
+        if converged := bool(is_settled or is_rounding or losses[-1] <= target_loss):
             break
     else:
         log.warning("the loss was still falling after %d rounds", max_rounds)
@@ -152,8 +155,8 @@ def _ask_around(
     return replace(answer, gradients=answer.gradients[:, 1:])
 
 
-def _standardized_axes(coordinator: Coordinator, width: int) -> np.ndarray:
-    """Rows of weights whose predictions are uncorrelated and have mean square 1; fewer if features are redundant.
+def _standardized_axes(coordinator: Coordinator, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of weights whose predictions are uncorrelated and have mean square 1, and those that predict only 0.
 
     Second moments square the spread between strong and weak directions, so one look cannot tell a weak one from none.
     Weak axes are stretched and the parties asked again, until each is plain to see or is rounding error.
@@ -185,7 +188,7 @@ def _standardized_axes(coordinator: Coordinator, width: int) -> np.ndarray:
     basis, _ = np.linalg.qr(idle.T)
     shortest = axes - axes @ basis @ basis.T
     cancelling = norm(shortest * sizes / units, axis=1) / norm(axes * sizes / units, axis=1)
-    return shortest if (cancelling < _MAX_CANCELLING).all() else axes
+    return shortest if (cancelling < _MAX_CANCELLING).all() else axes, basis.T
 
 
 def _inverse_root(curvature: np.ndarray) -> np.ndarray:

@@ -1,12 +1,14 @@
 from collections import defaultdict
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pytest
 
-from partyframe.federated.coordinator import Coordinator
+from partyframe.federated.coordinator import Average, Coordinator
 from partyframe.federated.fitting import local_versus_shared, minimize
-from partyframe.federated.rules import LocalData, LocalUpdate
+from partyframe.federated.rules import LocalData, LocalRule, LocalUpdate, least_squares
 from partyframe.jobs import supervised
 from partyframe.plans import training as queries
 from partyframe.plans.training import LOW_LOG_LOSS, logistic_update
@@ -151,6 +153,46 @@ def test_weak_directions_beside_huge_features_are_fitted(spark, case):
     assert log_loss(features, labels, classifier.weights) <= log_loss(features, labels, 18 * truth) < 0.05
 
 
+@dataclass(frozen=True)
+class OneParty:
+    """Stands in for a coordinator, so that hundreds of fits need no Spark job."""
+
+    data: LocalData
+    rule: LocalRule
+
+    def ask(self, candidates, round_no=1):
+        gradients, sizes, losses = zip(*(self.rule(self.data, weights) for weights in candidates))
+        return Average(np.array(gradients), np.array(losses), sizes[0])
+
+
+def test_small_problems_whose_rows_columns_or_offsets_differ_by_orders_of_magnitude():
+    for seed in range(300):
+        random = np.random.default_rng(seed)
+        size = random.choice([1, 3, 6, 12, 30])
+        features = random.normal(size=(size, 5))
+        labels = features @ random.normal(size=5) + random.choice([0, 0.1, 1]) * random.normal(size=size)
+        by_column, by_row = 10.0 ** random.integers(-6, 7, 5), 10.0 ** random.integers(-2, 3, (size, 1))
+        features = [features + by_column, features * by_column, features * by_row][seed % 3]
+        data = LocalData(features, labels, size)
+        regression = minimize(OneParty(data, least_squares()), 5, linear=True)
+        least = mse(features, labels, best_weights(features, labels))
+        assert mse(features, labels, regression.weights) <= 1.01 * least + 1e-9, seed
+        classifier = minimize(OneParty(data, logistic_update), 5, linear=True, target_loss=LOW_LOG_LOSS)
+        assert log_loss(features, labels, classifier.weights) <= least_log_loss(features, labels) + 0.03, seed
+
+
+def least_log_loss(features, labels):
+    """By reweighted least squares on the rows themselves."""
+    signs, weights = np.where(labels > 0, 1, -1), np.zeros(features.shape[1])
+    for _ in range(40):
+        chance_of_miss = np.exp(-np.logaddexp(0, signs * (features @ weights)))
+        roots = np.sqrt(chance_of_miss * (1 - chance_of_miss)).clip(min=1e-100)
+        step = best_weights(features * roots[:, None], signs * chance_of_miss / roots)
+        trials = [weights + step * share for share in (0, 1 / 16, 1 / 4, 1)]
+        weights = min(trials, key=partial(log_loss, features, labels))
+    return log_loss(features, labels, weights)
+
+
 def test_a_rule_without_a_loss_trains_and_an_unfinished_fit_says_so(spark, tmp_path, output):
     def penalised(data, weights):
         return LocalUpdate(logistic_update(data, weights).gradient + weights / 10, data.num_samples)
