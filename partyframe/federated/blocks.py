@@ -77,7 +77,7 @@ def _finish_merge(blocks: DataFrame, keys: Sequence[str], merge: Callable[[Batch
     tasks = branches = parallelism(blocks.sparkSession)
     while True:
         branches = math.ceil(branches / FAN_IN)
-        branch = [F.pmod(F.xxhash64("cells"), F.lit(branches))] if branches > 1 else []
+        branch = [F.spark_partition_id() % branches] if branches > 1 else []
         gathered = blocks.repartition(tasks, *keys, "width", *branch).sortWithinPartitions(*keys, "width")
         blocks = gathered.mapInArrow(merge, blocks.schema)
         if not branch:
