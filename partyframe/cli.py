@@ -112,6 +112,7 @@ OPTION_HELP = {
     "plain_mean": "let every party count equally, whatever its size",
     "query": "module and function, such as scores.top_five_scores",
     "rate": "learning rate",
+    "robust": f"combine the gradients by their {' or '.join(training.ROBUST_REDUCERS)} and not by an average",
     "rounds": "rounds to run",
     "runs": "Parquet location of the training runs",
     "samples": "Parquet location of the parties' samples",

@@ -56,15 +56,6 @@ def serving_model(specs: DataFrame, width: int) -> Row | None:
     return serving_models(specs).where(F.col("width") == width).first()
 
 
-def predict_by_width(samples: DataFrame, serving: DataFrame) -> DataFrame:
-    """Add ``model_id`` and ``prediction`` from :func:`serving_models`; null unless a model fits the features."""
-    features = F.col("features")
-    sized = samples.withColumn("width", F.when(vectors.all_finite(features), F.array_size(features)))
-    return join_lookup(sized, serving, ["width"], "left").select(
-        *samples.columns, "model_id", vectors.dot(features, F.col("weights")).alias("prediction")
-    )
-
-
 def gradients_at_start(models: DataFrame, samples: DataFrame) -> DataFrame:
     """``gradient`` and ``num_samples`` for each of the :func:`starting_models` and each party of its width."""
 

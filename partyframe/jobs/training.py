@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from partyframe.errors import EmptyInputError
 from partyframe.federated.coordinator import Coordinator
 from partyframe.federated.descent import FIXED_ROUNDS, Schedule
-from partyframe.federated.reducers import ElementWise, RoundRule
+from partyframe.federated.reducers import MEDIAN, TRIMMED_MEAN, ElementWise, RoundRule
 from partyframe.federated.rules import NOISE_STD, LocalRule
 from partyframe.federated.samples import MODEL_WIDTH, SAMPLE_COLUMNS, rejected_samples, usable_samples
 from partyframe.functions import vectors
@@ -28,6 +28,8 @@ from partyframe.storage.tables import StoredTable, side_by_side
 
 log = logging.getLogger(__name__)
 
+ROBUST_REDUCERS = {"median": MEDIAN, "trimmed-mean": TRIMMED_MEAN}
+
 
 def run(
     spark: SparkSession,
@@ -40,13 +42,17 @@ def run(
     noise: float = NOISE_STD,
     seed: int = 0,
     plain_mean: bool = False,
+    robust: str | None = None,
 ) -> DataFrame:
     """Train one shared model in fixed, resumable rounds.
 
     It starts from ``start`` or, without one, from ``width`` zeros.
     """
+    if robust is not None and robust not in ROBUST_REDUCERS:
+        raise ValueError(f"unknown way to combine gradients {robust!r}; choose from {list(ROBUST_REDUCERS)}")
     starts = {"given": start} if len(start) else {"zero": [0.0] * width}
-    return train(spark, samples, output, starts, Schedule(rounds, rate), noise, seed, not plain_mean)
+    schedule, reducer = Schedule(rounds, rate), ROBUST_REDUCERS.get(robust)
+    return train(spark, samples, output, starts, schedule, noise, seed, not plain_mean, reducer=reducer)
 
 
 def train(

@@ -5,6 +5,8 @@ import pytest
 from partyframe import cli
 from partyframe.sources.tables import load_table, table_path
 from partyframe.storage.tables import StoredTable
+from tests.awkward_tables import write_table
+from tests.file_builders import example, framed
 
 INPUT_TABLES = {
     "scores": "party_scores",
@@ -35,9 +37,13 @@ def test_every_command_runs_and_prints_rows(spark, awkward_dir, tmp_path, output
     values |= {option: [str(tmp_path / option)] for option in ("output", "inbox", "landing", "table", "target")}
     values |= {"extension": ["csv"], "load_no": ["0"], "cutoff": ["2025-03-24"], "weights": ["1", "-2", "0.5"]}
     values |= {"query": ["scores.top_five_scores"], "data_dir": [awkward_dir]}
+    values |= {"sources": values["landing"], "file_format": ["csv"], "columns": ["name"], "robust": ["median"]}
     (tmp_path / "landing").mkdir()
     for name, text in {"1.csv": "party,name,score\na,x,1\n", "1.jsonl": '{"score": 1}', "1.txt": "line"}.items():
         (tmp_path / "landing" / name).write_text(text)
+    if command == "ingest-samples":
+        values["parties"] = [write_table(tmp_path, "parties", [("a", None, None, 1)])]
+        (tmp_path / "landing" / "1.tfrecord").write_bytes(framed(example(party_id=[b"a"], features=[1.0])))
     if command == "show":
         StoredTable(spark, str(tmp_path / "table")).replace(spark.range(1))
     if command in STREAMED_TABLES:

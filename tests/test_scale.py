@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from partyframe.federated.history import round_blocks, run_models, trajectories
+from partyframe.federated.rosters import counted_or_flawed
 from partyframe.federated.samples import usable_samples
 from partyframe.federated.statistics import feature_quantiles
 from partyframe.operators import joins, skew
@@ -148,6 +149,11 @@ def test_files_of_all_formats_are_read_in_one_scan(spark, data_dir):
         assert plan_of(frame).count("ReadSchema") == 1
 
 
+def test_updates_are_validated_and_their_retries_dropped_in_one_pass(spark, data_dir):
+    judged = counted_or_flawed(*(load_table(spark, data_dir, name) for name in ("gradient_updates", "training_runs")))
+    assert plan_of(judged).count("gradient:array") == plan_of(judged).count("row_number(), 1, Final") == 1
+
+
 def test_one_counter_is_replayed_and_answered_by_many_tasks(spark):
     one_counter = spark.range(60_000).selectExpr(
         "id AS call_id",
