@@ -20,6 +20,9 @@ SCHEMAS = {
 }
 
 BLOCK_BYTES = 1 << 20
+# A task holds several copies of a batch outside the executor's heap, hundreds of megabytes at Spark's default size.
+BATCH_BYTES = 5 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MAX_BROADCAST_BYTES = 64 << 20
 # A key, and what a row costs in a hash table.
 _BYTES_PER_DECISION = 128
@@ -39,8 +42,12 @@ def over_texts(
     """A column computed by ``work``, which turns a task's blocks of texts into blocks of results.
 
     A block holds about ``block_bytes`` or one longer text, which bounds the memory that ``work`` needs. A null text
-    arrives as an empty one, and bytes that are not UTF-8 as U+FFFD.
+    arrives as an empty one, and bytes that are not UTF-8 as U+FFFD. Unless the session limits the bytes of an Arrow
+    batch itself, this sets that limit; no result depends on it.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return work(slices_of(batches, pc.binary_length, block_bytes))
