@@ -39,21 +39,47 @@ def decode(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Co
 
     The result is binary, because a slice of a text's tokens may end inside a character.
     """
-    known = vocabulary.tokens | {number: text.encode() for text, number in vocabulary.special.items()}
-    table = spark.sparkContext.broadcast([known.get(number) for number in range(max(known) + 1)])
+    tables = spark.sparkContext.broadcast(tuple(vocabulary))
 
     @F.arrow_udf("binary")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(table.value, pa.binary())
-        for block in slices_of(batches, pc.list_value_length, _DECODED_AT_ONCE):
-            flat = block.flatten().fill_null(_NO_TOKEN).to_numpy()
-            pieces = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-            offsets = _offsets(pc.list_value_length(block).fill_null(0).to_numpy())
-            yield pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=block.is_null()), b"")
+        decoder = Decoder(Vocabulary(*tables.value))
+        return map(decoder.decode, slices_of(batches, pc.list_value_length, _DECODED_AT_ONCE))
 
     return decode_ids(ids)
 
 
+def round_trip(spark: SparkSession, text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of the ``ids`` of :func:`encode` and the bytes ``decoded`` from them.
+
+    Decoding the encoded column gives the same, but takes a second Python process for every task.
+    """
+    tables = spark.sparkContext.broadcast(tuple(vocabulary))
+
+    def encode_and_decode(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        local = Vocabulary(*tables.value)
+        encoder, decoder = Encoder(local), Decoder(local)
+        for ids in (encoder.encode(block.to_pylist()) for block in blocks):
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    return over_texts(encode_and_decode, text, "struct<ids: array<int>, decoded: binary>", REPLAY_BYTES)
+
+
+class Decoder:
+    """Decodes blocks of token ids within one task."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        known = vocabulary.tokens | {number: text.encode() for text, number in vocabulary.special.items()}
+        self._tokens = pa.array([known.get(number) for number in range(max(known) + 1)], pa.binary())
+
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """Join the bytes of each list's tokens."""
+        flat = ids.flatten().fill_null(_NO_TOKEN).to_numpy()
+        pieces = self._tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._tokens))))
+        offsets = _offsets(pc.list_value_length(ids).fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=ids.is_null()), b"")
+
+
 class Encoder:
     """Encodes blocks of texts within one task."""
 

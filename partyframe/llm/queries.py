@@ -58,12 +58,12 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The ``token_ids`` of each document, beside what :func:`token_round_trips` reports on them."""
     vocabulary = load_vocabulary(spark, ENCODING_VOCABULARY)
-    return docs.select("doc_id", byte_pairs.encode(spark, "text", vocabulary).alias("token_ids")).select(
+    return docs.select("doc_id", byte_pairs.round_trip(spark, "text", vocabulary).alias("tokens")).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode(spark, "token_ids", vocabulary), 256).alias("decoded_sha256"),
-        "token_ids",
+        F.size("tokens.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
+        F.col("tokens.ids").alias("token_ids"),
     )
 
 
