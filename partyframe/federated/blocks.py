@@ -31,6 +31,7 @@ Batches = Iterable[pa.RecordBatch]
 PACKED_BLOCK_BYTES = 256 << 10
 # The most tasks whose factors of one group meet in one task. A larger cluster merges them in several levels.
 FAN_IN = 64
+_MAX_LIGHT_WIDTH = 32
 _BLOCK_SCHEMA = "width int, num_samples bigint, cells binary"
 
 
@@ -49,7 +50,8 @@ def condense(
     """
     rows = _matrix_rows(samples.where(F.array_size("features").isin(list(widths))), keys, labelled)
     merge = partial(_merge_partition, keys, ["num_samples"], BUFFER_BYTES)
-    return _finish_merge(_map_packed(rows, keys, merge), keys, merge)
+    is_light = max(widths, default=0) <= _MAX_LIGHT_WIDTH
+    return _finish_merge(_map_packed(rows, keys, merge), keys, merge, is_light)
 
 
 def merge_blocks(
@@ -71,14 +73,17 @@ def _matrix_rows(samples: DataFrame, keys: Sequence[str], labelled: bool) -> Dat
     return samples.select(*keys, (F.concat(features, F.array("label")) if labelled else features).alias("row"))
 
 
-def _finish_merge(blocks: DataFrame, keys: Sequence[str], merge: Callable[[Batches], Batches]) -> DataFrame:
+def _finish_merge(
+    blocks: DataFrame, keys: Sequence[str], merge: Callable[[Batches], Batches], is_light: bool = False
+) -> DataFrame:
     """Merge the tasks' factors as a tree, so that a group which every task holds is not left to one of them."""
-    # Blocks are few bytes but much work, so their number of tasks is not left to adaptive execution.
-    tasks = branches = parallelism(blocks.sparkSession)
+    branches = parallelism(blocks.sparkSession)
+    # Unless merging is light work for its bytes, its number of tasks is not left to adaptive execution.
+    tasks = [] if is_light else [branches]
     while True:
         branches = math.ceil(branches / FAN_IN)
         branch = [F.spark_partition_id() % branches] if branches > 1 else []
-        gathered = blocks.repartition(tasks, *keys, "width", *branch).sortWithinPartitions(*keys, "width")
+        gathered = blocks.repartition(*tasks, *keys, "width", *branch).sortWithinPartitions(*keys, "width")
         blocks = gathered.mapInArrow(merge, blocks.schema)
         if not branch:
             return blocks

@@ -55,12 +55,10 @@ def array_totals(objects: DataFrame, chunks: DataFrame) -> DataFrame:
         F.array_size("vals").alias("length"),
         F.aggregate("vals", F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0))).alias("total"),
     ).dropDuplicates(["object_id", "chunk_no"])
-    per_array = per_chunk.groupBy("object_id").agg(F.sum("length").alias("length"), F.sum("total").alias("total"))
-    return (
-        objects.select("object_id")
-        .join(per_array, "object_id", "left")
-        .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("length", "total")})
-    )
+    listed = objects.select("object_id", F.lit(0).alias("length"), F.lit(0.0).alias("total"), F.lit(1).alias("listed"))
+    per_array = per_chunk.unionByName(listed, allowMissingColumns=True).groupBy("object_id")
+    summed = per_array.agg(*(F.sum(name).alias(name) for name in ("length", "total", "listed")))
+    return summed.where(F.col("listed") > 0).drop("listed")
 
 
 def array_results(tasks: DataFrame, totals: DataFrame) -> DataFrame:
