@@ -93,8 +93,10 @@ class Template:
         tree: The syntax tree after folding.
     """
 
-    def __init__(self, source: str, constants: Mapping[str, Any] = {}, filters: Mapping[str, Callable] = {}):
-        self._constants, self._functions = dict(constants), FUNCTIONS | dict(filters)
+    def __init__(
+        self, source: str, constants: Mapping[str, Any] | None = None, filters: Mapping[str, Callable] | None = None
+    ):
+        self._constants, self._functions = dict(constants or {}), FUNCTIONS | dict(filters or {})
         self.tree = self._fold_block(parse(source))
         loops = [place for place, statement in enumerate(self.tree) if isinstance(statement, ForEachMessage)]
         if len(loops) != 1:
