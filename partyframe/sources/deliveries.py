@@ -41,7 +41,10 @@ def decode_by_suffix(files: DataFrame, decoders: Mapping[str, Decoder], schema:
 
 
 def parse_deliveries(
-    files: DataFrame, schema: StructType | str, piece_bytes: int = PIECE_BYTES, others: Mapping[str, Decoder] = {}
+    files: DataFrame,
+    schema: StructType | str,
+    piece_bytes: int = PIECE_BYTES,
+    others: Mapping[str, Decoder] | None = None,
 ) -> DataFrame:
     """:func:`decode_by_suffix` for CSV, JSON lines, Parquet and ``others``, with the text of each ``record``."""
     schema = as_struct(schema)
@@ -54,7 +57,7 @@ def parse_deliveries(
 
     decoders = {".csv": chunk_decoder(csv_chunks), ".jsonl": chunk_decoder(line_chunks), ".parquet": decode_declared}
     pieces = unsplit_damaged(in_pieces(files, piece_bytes, ".jsonl", ".parquet"), schema)
-    rows = decode_by_suffix(pieces, decoders | dict(others), StructType([*schema]).add("content", "binary"))
+    rows = decode_by_suffix(pieces, decoders | dict(others or {}), StructType([*schema]).add("content", "binary"))
 
     content, record, is_csv = F.col("content"), F.col("record"), has_suffix(".csv")
     texts = F.when(is_csv, csv_records(content)).otherwise(lines_of(content, line_feed_only=True))
