@@ -4,10 +4,9 @@ Encoding replays the vocabulary's merges on a stretch of the corpus at once, as
 word. Each task does so for the distinct words of its own texts, so no word or token is ever shuffled.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.llm.corpus import over_texts, slices_of
-from partyframe.llm.vocabulary import Vocabulary, WordSplitter
+from partyframe.llm.vocabulary import Vocabulary
+from partyframe.llm.words import WordSplitter
 
 REPLAY_BYTES = 6 << 20
 _DECODED_AT_ONCE = 1 << 20
@@ -28,8 +28,7 @@ def encode(spark: SparkSession, text: Column | str, vocabulary: Vocabulary) -> C
     tables = spark.sparkContext.broadcast(tuple(vocabulary))
 
     def encode_texts(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Vocabulary(*tables.value))
-        return (encoder.encode(block.to_pylist()) for block in blocks)
+        return map(Encoder(Vocabulary(*tables.value)).encode, blocks)
 
     return over_texts(encode_texts, text, "array<int>", REPLAY_BYTES)
 
@@ -59,7 +58,7 @@ def round_trip(spark: SparkSession, text: Column | str, vocabulary: Vocabulary)
     def encode_and_decode(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         local = Vocabulary(*tables.value)
         encoder, decoder = Encoder(local), Decoder(local)
-        for ids in (encoder.encode(block.to_pylist()) for block in blocks):
+        for ids in map(encoder.encode, blocks):
             yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
 
     return over_texts(encode_and_decode, text, "struct<ids: array<int>, decoded: binary>", REPLAY_BYTES)
@@ -84,17 +83,16 @@ class Encoder:
     """Encodes blocks of texts within one task."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._words_of = WordSplitter(vocabulary)
+        self._words_of = WordSplitter(vocabulary.kinds, vocabulary.special)
         self._unmerged = vocabulary.unmerged_words()
         self._byte_ids = np.array(vocabulary.byte_ids(), np.int32)
         self._merges = _MergeTable(vocabulary.merges)
 
-    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """Encode each distinct word once, then put every text together from the tokens of its words."""
-        numbers = defaultdict(count().__next__)
-        uses = [np.fromiter(map(numbers.__getitem__, self._words_of(text)), np.int32) for text in texts]
-        tokens = self._encode_words([word.encode() for word in numbers]).take(np.concatenate(uses))
-        return pa.ListArray.from_arrays(tokens.offsets.take(_offsets([len(used) for used in uses])), tokens.values)
+        words = self._words_of(texts)
+        tokens = self._encode_words(words.distinct).take(words.uses)
+        return pa.ListArray.from_arrays(tokens.offsets.take(words.offsets), tokens.values)
 
     def _encode_words(self, words: list[bytes]) -> pa.ListArray:
         ready = np.array([self._unmerged.get(word, _NO_TOKEN) for word in words], np.int32)

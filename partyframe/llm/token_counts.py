@@ -4,11 +4,13 @@ from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 
-from partyframe.llm.corpus import over_texts
-from partyframe.llm.vocabulary import Vocabulary, WordSplitter
+from partyframe.llm.corpus import BATCH_BYTES, over_texts
+from partyframe.llm.vocabulary import Vocabulary
+from partyframe.llm.words import WordSplitter
 
 REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 64
@@ -19,12 +21,23 @@ def token_count(spark: SparkSession, text: Column | str, vocabulary: Vocabulary)
     tables = spark.sparkContext.broadcast(tuple(vocabulary))
 
     def count_tokens(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        local = Vocabulary(*tables.value)
-        words_of, length_of = WordSplitter(local), WordLengths(local).__getitem__
-        for block in blocks:
-            yield pa.array([sum(map(length_of, words_of(text))) for text in block.to_pylist()], pa.int64())
+        return map(TokenCounter(Vocabulary(*tables.value)).count, blocks)
 
-    return over_texts(count_tokens, text, "bigint")
+    return over_texts(count_tokens, text, "bigint", BATCH_BYTES)
+
+
+class TokenCounter:
+    """Counts the tokens of blocks of texts within one task."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._words_of = WordSplitter(vocabulary.kinds, vocabulary.special)
+        self._lengths = WordLengths(vocabulary)
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """Measure each distinct word once, then add up the words of every text."""
+        words = self._words_of(texts)
+        lengths = np.fromiter(map(self._lengths.__getitem__, words.distinct), np.int64)
+        return pa.array(np.diff(np.cumulative_sum(lengths[words.uses], include_initial=True)[words.offsets]))
 
 
 class WordLengths(dict):
@@ -36,10 +49,9 @@ class WordLengths(dict):
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(vocabulary.merges)}
         self._merges = vocabulary.merges
 
-    def __missing__(self, word: str) -> int:
-        data = word.encode()
-        length = 1 if data in self._unmerged else len(data) - self._count_merges(data)
-        if len(data) <= _LONGEST_REMEMBERED:
+    def __missing__(self, word: bytes) -> int:
+        length = 1 if word in self._unmerged else len(word) - self._count_merges(word)
+        if len(word) <= _LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
             self[word] = length

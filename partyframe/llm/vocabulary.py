@@ -4,24 +4,18 @@ import base64
 import json
 import math
 import os
-import sys
-from collections.abc import Iterable
 from itertools import pairwise
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import regex
+import numpy as np
 from pyspark.sql import SparkSession
 
+from partyframe.llm.words import character_kinds
 from partyframe.storage import filesystem
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-# How byte-level tokenizers cut a text into words: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that a JSON vocabulary writes as themselves. It writes the others as the characters from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-_LONG_TEXT = 1 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -32,14 +26,14 @@ class Vocabulary(NamedTuple):
         merges: The left, right and resulting id of each merge, from the lowest rank up.
         special: Strings that are one token wherever a text holds them, with their ids.
         whole_words: Whether a word that is a token is taken as it is, without merging.
-        newer_letters: Characters that ``SPLIT_PATTERN`` takes for letters or digits, but the tokenizer for signs.
+        kinds: Which code points are letters, digits and white space, for cutting texts into words.
     """
 
     tokens: dict[int, bytes]
     merges: list[tuple[int, int, int]]
     special: dict[str, int]
     whole_words: bool
-    newer_letters: str
+    kinds: np.ndarray
 
     def byte_ids(self) -> list[int]:
         """The id of each single byte."""
@@ -52,28 +46,6 @@ class Vocabulary(NamedTuple):
         return words | {text.encode(): number for text, number in self.special.items()}
 
 
-class WordSplitter:
-    """Cuts texts into the words of a vocabulary. A special string is a word of its own."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._word = regex.compile(SPLIT_PATTERN)
-        longest_first = sorted(vocabulary.special, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})") if longest_first else None
-        self._newer_letters = frozenset(vocabulary.newer_letters)
-        self._as_signs = str.maketrans(dict.fromkeys(vocabulary.newer_letters, "\N{REPLACEMENT CHARACTER}"))
-
-    def __call__(self, text: str) -> Iterable[str]:
-        parts = self._special.split(text) if self._special else [text]
-        if len(parts) == 1 and len(text) < _LONG_TEXT and (text.isascii() or self._newer_letters.isdisjoint(text)):
-            return self._word.findall(text, concurrent=False)
-        return self._one_by_one(parts)
-
-    def _one_by_one(self, parts: list[str]) -> Iterable[str]:
-        for place, part in enumerate(parts):
-            matches = self._word.finditer(part.translate(self._as_signs))
-            yield from [part] if place % 2 else (part[match.start() : match.end()] for match in matches)
-
-
 def load_vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> Vocabulary:
     """Read a vocabulary file from any folder that Spark can reach; by default the one named by ``TOKENIZER_DIR``."""
     folder = folder or os.environ[FOLDER_VARIABLE]
@@ -91,7 +63,7 @@ def parse_ranks(content: str) -> Vocabulary:
         raise ValueError("a byte-level vocabulary needs a token for every byte")
     halves = ((_last_pair(token, ranks), rank) for token, rank in sorted(ranks.items(), key=lambda entry: entry[1]))
     merges = [(ranks[pair[0]], ranks[pair[1]], rank) for pair, rank in halves if pair]
-    return Vocabulary({rank: token for token, rank in ranks.items()}, merges, {}, True, _newer_letters())
+    return Vocabulary({rank: token for token, rank in ranks.items()}, merges, {}, True, character_kinds())
 
 
 def parse_merges(content: str) -> Vocabulary:
@@ -117,16 +89,10 @@ def parse_merges(content: str) -> Vocabulary:
         merges=[(ids[left], ids[right], ids[left + right]) for left, right in pairs],
         special={token["content"]: token["id"] for token in added},
         whole_words=model.get("ignore_merges", False),
-        newer_letters=_newer_letters(),
+        kinds=character_kinds(),
     )
 
 
-def _newer_letters() -> str:
-    """The ``regex`` module knows a later Unicode version than the tokenizer libraries, which have that of Arrow."""
-    letters = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
-    return "".join(letters.filter(pc.invert(pc.utf8_is_printable(letters))).to_pylist())
-
-
 def _last_pair(token: bytes, ranks: dict[bytes, int]) -> list[bytes] | None:
     """The two halves that merging a token's own bytes ends with, if it gets that far.
 

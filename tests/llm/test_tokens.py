@@ -3,19 +3,22 @@
 import base64
 import hashlib
 import os
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from partyframe.llm import queries, token_counts
 from partyframe.llm.byte_pairs import Encoder, decode, encode
-from partyframe.llm.token_counts import WordLengths, token_count
-from partyframe.llm.vocabulary import SPLIT_PATTERN, WordSplitter, load_vocabulary, parse_ranks
+from partyframe.llm.token_counts import TokenCounter, WordLengths, token_count
+from partyframe.llm.vocabulary import load_vocabulary, parse_ranks
+from partyframe.llm.words import SPLIT_PATTERN, WordSplitter, character_kinds
 from tests.llm.support import ODD_TEXTS, column_by_id, documents, prose
 from tests.support import plan_of, read_rows
 
@@ -71,24 +74,42 @@ def test_odd_and_very_long_texts_are_encoded_and_come_back(spark, by_ranks, ids_
 
 def test_either_method_takes_either_kind_of_vocabulary(by_merges, by_ranks, ids_by_merges, ids_by_ranks):
     texts = ODD_TEXTS[1:]
-    assert Encoder(by_merges).encode(texts).to_pylist() == list(map(ids_by_merges, texts))
-    lengths, words_of = WordLengths(by_ranks), WordSplitter(by_ranks)
-    assert [sum(lengths[word] for word in words_of(text)) for text in texts] == [len(ids_by_ranks(t)) for t in texts]
+    assert Encoder(by_merges).encode(pa.array(texts)).to_pylist() == list(map(ids_by_merges, texts))
+    assert TokenCounter(by_ranks).count(pa.array(texts)).to_pylist() == [len(ids_by_ranks(text)) for text in texts]
+
+
+def split(texts, special=()):
+    words = WordSplitter(character_kinds(), special)(pa.array(texts))
+    return [[words.distinct[use].decode() for use in words.uses[start:end]] for start, end in pairwise(words.offsets)]
+
+
+def test_every_short_text_is_cut_into_the_matches_of_the_pattern():
+    characters = "'slre7. \n\xa0\u3000é"
+    texts = ["".join(text) for length in range(6) for text in product(characters, repeat=length)]
+    Random(0).shuffle(texts)
+    matches = map(regex.compile(SPLIT_PATTERN).findall, texts)
+    assert [text for text, found, expected in zip(texts, split(texts), matches) if found != expected] == []
+
+
+def test_no_word_reaches_from_one_text_into_the_next():
+    texts = ["a <e", "nd> it'", "s ", "b  <end>'s"]
+    expected = [["a", " <", "e"], ["nd", ">", " it", "'"], ["s", " "], ["b", "  ", "<end>", "'s"]]
+    assert split(texts, ["<end>"]) == expected
 
 
 def test_random_mixtures_of_signs_spaces_and_special_strings(by_merges, by_ranks, ids_by_merges, ids_by_ranks):
     random, pieces = Random(0), [*"'s's'tdl  \n\t\r.<|>_7é\xa0\x1f漢", "re", "ll", "<|endoftext|>"]
     texts = ["".join(random.choices(pieces, k=number % 25)) for number in range(20_000)]
     for vocabulary, expected in ((by_merges, ids_by_merges), (by_ranks, ids_by_ranks)):
-        assert Encoder(vocabulary).encode(texts).to_pylist() == list(map(expected, texts))
-        assert Encoder(vocabulary).encode(["", ""]).to_pylist() == [[], []]
+        assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
+        assert Encoder(vocabulary).encode(pa.array(["", ""])).to_pylist() == [[], []]
 
 
 def test_every_character_is_split_as_the_libraries_do(by_merges, by_ranks, ids_by_merges, ids_by_ranks):
     planes = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)]
     texts = ["".join(f"{chr(point)}'s" for point in planes[start : start + 64]) for start in range(0, len(planes), 64)]
     for vocabulary, expected in ((by_merges, ids_by_merges), (by_ranks, ids_by_ranks)):
-        encoded = Encoder(vocabulary).encode(texts).to_pylist()
+        encoded = Encoder(vocabulary).encode(pa.array(texts)).to_pylist()
         assert [hex(ord(text[0])) for text, ids in zip(texts, encoded) if ids != expected(text)] == []
 
 
@@ -100,14 +121,14 @@ def test_ranks_in_any_order_and_tokens_that_merging_never_reaches(seed):
     content = "\n".join(f"{base64.b64encode(token).decode()} {rank}" for rank, token in enumerate(tokens))
     vocabulary, texts = parse_ranks(content), ["".join(random.choices("ab", k=n % 40 + 1)) for n in range(400)]
     expected = list(map(ranked_encoder(content), texts))
-    assert Encoder(vocabulary).encode(texts).to_pylist() == expected
-    assert list(map(WordLengths(vocabulary).__getitem__, texts)) == list(map(len, expected))
+    assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == expected
+    assert TokenCounter(vocabulary).count(pa.array(texts)).to_pylist() == list(map(len, expected))
 
 
 def test_remembered_words_are_bounded(by_merges, monkeypatch):
     monkeypatch.setattr(token_counts, "REMEMBERED_WORDS", 10)
     lengths = WordLengths(by_merges)
-    assert [lengths[str(number)] for number in range(100)] == [1] * 100
+    assert [lengths[b"%d" % number] for number in range(100)] == [1] * 100
     assert len(lengths) <= 10
 
 
