@@ -23,8 +23,10 @@ MAX_EXAMPLES = 20_000
 MAX_FEATURES = 4096
 THRESHOLD = 0.7
 PENALTY = 5.0
-# An n-gram is a feature if one class has it at least twice as often, and a G-test puts that beyond chance (p < 0.001).
-_MIN_RATIO, _MIN_G_STATISTIC = math.log(2), 12.0
+# An n-gram is a feature if one class has it at least twice as often, and a G-test puts that well beyond chance.
+_MIN_RATIO, _MIN_G_STATISTIC = math.log(2), 20.0
+# Damped counts are added up as whole numbers of such parts, so the model does not depend on the order of the sums.
+_PARTS_PER_COUNT = 16
 _HASH_BITS = 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _EXAMPLES_PER_TASK = 2500
@@ -107,22 +109,26 @@ def _hashed_grams(text: str) -> Iterator[np.ndarray]:
                 yield (hashes[:_CHARS_AT_ONCE] >> np.uint64(64 - _HASH_BITS)).view(np.int64)
 
 
-def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    holders = np.zeros((2, 1 << _HASH_BITS), np.int32)
+def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each class's counts, to which a text that holds an n-gram n times adds 1 + log2(n).
+
+    An insult that a few texts repeat is then told from chance, yet no single long text decides a ratio.
+    """
+    counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
     for batch in batches:
         for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            # Indexing adds 1 once, however often the text repeats an n-gram.
-            holders[label][np.concatenate(list(_hashed_grams(text)))] += 1
-    seen = np.flatnonzero(holders.any(axis=0))
-    yield pa.record_batch({"gram": seen.astype(np.int32), "clean": holders[0, seen], "toxic": holders[1, seen]})
+            grams, repeats = np.unique_counts(np.concatenate(list(_hashed_grams(text)), dtype=np.int32))
+            counts[label, grams] += np.rint(_PARTS_PER_COUNT * (1 + np.log2(repeats))).astype(np.int32)
+    seen = np.flatnonzero(counts.any(axis=0))
+    yield pa.record_batch({"gram": seen.astype(np.int32), "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
 def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that best tell the classes apart, and their ratios. There are ``2**_HASH_BITS`` counts at most."""
-    partial = examples.select("text", "toxic").mapInArrow(_count_holders, "gram int, clean int, toxic int")
+    partial = examples.select("text", "toxic").mapInArrow(_count_grams, "gram int, clean int, toxic int")
     table = partial.groupBy("gram").agg(F.sum("clean"), F.sum("toxic")).toArrow().sort_by("gram")
     grams, *columns = (column.to_numpy() for column in table.columns)
-    counts = np.array(columns, np.float64)
+    counts = np.array(columns) / _PARTS_PER_COUNT
     totals = counts.sum(axis=1, keepdims=True) + 1
     shares = totals / totals.sum()
     clean, toxic = np.log((counts + shares) / totals)

@@ -52,6 +52,14 @@ def test_new_spellings_are_caught_and_odd_texts_are_kept(spark, model):
     assert_same_rows(remove_toxic(docs.selectExpr("*", "1 AS score"), model), [(*row, 1) for row in kept])
 
 
+def test_an_insult_that_only_three_examples_repeat_is_learned(spark, examples, labels):
+    random = Random(3)
+    rare = [(number, insulting(random, 200, ["whyxqch"])) for number in range(300, 304)]
+    given = spark.createDataFrame([*labels, (300, 1), (301, 1), (302, 1)], LABELS)
+    model = train(documents(spark, [*examples, *rare]), given)
+    assert column_by_id(documents(spark, rare[3:]), model.score("text"))[0] >= toxicity.THRESHOLD
+
+
 def test_repeats_and_odd_labels_change_nothing(spark, examples, labels, model):
     docs = documents(spark, [*examples, *enumerate(examples[:40]), (None, "x"), (900, "y"), (901, examples[0])], 5)
     odd = [(None, 1), (900, None), (900, 7), (901, 1), (902, 1), (0, 0)]
