@@ -9,6 +9,7 @@ equal vectors makes one task large.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partyframe.llm.corpus import spans_to_indexes
+from partyframe.operators.skew import hot_keys, separate
 from partyframe.storage.workspace import materialize
 
 PIVOTS = 2048
@@ -50,7 +52,7 @@ def build_index(
     do vectors that are null, zero, hold a null or non-finite number, or differ from the most common length. An id that
     is repeated counts once, with the smallest of its vectors.
     """
-    rows = materialize(_usable(embeddings), "vectors")
+    rows = _usable(embeddings)
     common = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     width, total = common or (1, 0)
     rows = rows.where(F.size("vector") == width)
@@ -67,10 +69,10 @@ def build_index(
         return _packed(
             segment=segment["segment"][0],
             ids=segment["vec_id"].to_numpy(),
-            vectors=vectors,
+            vectors=_narrowed(vectors),
             list_starts=np.searchsorted(nearest[order], np.arange(len(shared.value) + 1)),
-            members=(order // prefix).astype(np.int32),
-            positions=(order % prefix).astype(np.int16),
+            members=_narrowed(order // prefix),
+            positions=_narrowed(order % prefix),
         )
 
     segment_rows = max(1, min(segment_rows, _SEGMENT_NUMBERS // width))
@@ -99,14 +101,14 @@ def search(index: PermutationIndex, queries: DataFrame, k: int = 10) -> DataFram
         return _packed(
             block=block["block"][0],
             query_ids=block["vec_id"].to_numpy(),
-            query_vectors=vectors,
-            query_pivots=_nearest_pivots(vectors, shared.value, prefix),
+            query_vectors=_narrowed(vectors),
+            query_pivots=_narrowed(_nearest_pivots(vectors, shared.value, prefix)),
         )
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place in range(batch.num_rows):
-                yield _search_segment(batch.slice(place, 1).to_pylist()[0], width, prefix, k)
+                yield _search_segment(_unpacked(batch, place), prefix, k)
 
     described = asked.withColumn("block", _dealt(blocks)).groupBy("block").applyInArrow(describe, _QUERY_BLOCK)
     visits = described.withColumn("segment", _each_of(index.num_segments)).join(
@@ -123,7 +125,11 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     is_whole = F.size(F.array_compact("vector")) == F.size("vector")
     usable = rows.where(F.col("vec_id").isNotNull() & is_whole & (largest > 0) & (largest < math.inf))
-    return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    repeated = hot_keys(rows, ["vec_id"], 1)
+    if repeated is None:
+        return usable
+    single, several = separate(usable, repeated)
+    return single.unionByName(several.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
 def _dealt(count: int) -> Column:
@@ -138,9 +144,26 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Doubles, or integers from 0 up, in the smallest type that holds all of them exactly."""
+    with np.errstate(over="ignore"):
+        narrow = values.astype(np.float32 if values.dtype.kind == "f" else np.min_scalar_type(values.max(initial=0)))
+    return narrow if np.array_equal(narrow, values) else values
+
+
 def _packed(**values: np.ndarray | pa.Scalar) -> pa.Table:
-    """One row that holds each array as its bytes."""
-    return pa.table({name: [v.tobytes() if isinstance(v, np.ndarray) else v.as_py()] for name, v in values.items()})
+    """One row that holds each array as bytes, with its type and shape."""
+
+    def saved(array: np.ndarray) -> bytes:
+        np.save(file := BytesIO(), array)
+        return file.getvalue()
+
+    return pa.table({name: [saved(v) if isinstance(v, np.ndarray) else v.as_py()] for name, v in values.items()})
+
+
+def _unpacked(batch: pa.RecordBatch, place: int) -> dict[str, np.ndarray]:
+    row = batch.slice(place, 1).to_pylist()[0]
+    return {name: np.load(BytesIO(value)) for name, value in row.items() if isinstance(value, bytes)}
 
 
 def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
@@ -160,13 +183,10 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.
     return nearest
 
 
-def _search_segment(visit: dict, width: int, prefix: int, k: int) -> pa.RecordBatch:
-    ids, vectors = np.frombuffer(visit["ids"], np.int64), np.frombuffer(visit["vectors"]).reshape(-1, width)
-    starts = np.frombuffer(visit["list_starts"], np.int64)
-    members, positions = np.frombuffer(visit["members"], np.int32), np.frombuffer(visit["positions"], np.int16)
-    query_ids = np.frombuffer(visit["query_ids"], np.int64)
-    queries = np.frombuffer(visit["query_vectors"]).reshape(-1, width)
-    orders = np.frombuffer(visit["query_pivots"], np.int32).reshape(-1, prefix)
+def _search_segment(visit: dict[str, np.ndarray], prefix: int, k: int) -> pa.RecordBatch:
+    ids, vectors = visit["ids"], visit["vectors"].astype(np.float64)
+    starts, members, positions = visit["list_starts"], visit["members"], visit["positions"]
+    query_ids, queries, orders = visit["query_ids"], visit["query_vectors"], visit["query_pivots"].astype(np.int32)
 
     found = []
     for query_id, query, pivots in zip(query_ids, queries, orders):

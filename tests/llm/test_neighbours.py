@@ -8,7 +8,7 @@ import pytest
 
 from partyframe.llm import queries
 from partyframe.llm.neighbours import build_index, search
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, plan_of, read_rows
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -55,6 +55,19 @@ def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(search(build_index(rows, segment_rows=2), rows), expected)
 
 
+@pytest.mark.parametrize("scale", [1.0, 1 + 1e-12, 1e100, 1e-100])
+def test_scores_keep_double_precision_whether_or_not_the_vectors_fit_in_floats(spark, scale):
+    first, second = np.array([2.0**30, 1.0]) * scale, np.array([0.5, 3.0]) * scale
+    rows = spark.createDataFrame([(0, first.tolist()), (1, second.tolist())], SCHEMA)
+    distance = math.sqrt(np.square(first - second).sum())
+    assert sorted(search(build_index(rows), rows).collect()) == [(0, 1, 1, distance), (1, 1, 0, distance)]
+
+
+def test_indexing_exchanges_the_vectors_once(spark, data_dir):
+    index = build_index(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    assert plan_of(index.segments).partition("\n\n")[0].count(" Exchange") == 1
+
+
 def test_a_lone_row_has_no_neighbours(spark):
     rows = spark.createDataFrame([(0, [1.0])], SCHEMA)
     assert search(build_index(rows), rows).collect() == []
