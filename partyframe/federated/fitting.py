@@ -28,8 +28,8 @@ _MOMENT_RESOLUTION, _CURVATURE_RESOLUTION = 1e-12, 1e-8
 _PROBE, _FINE_PROBE = 1e-3, 1e-7
 # Steps shrink quickly if one is at most this share of the one before.
 _QUICKLY = 1e-2
-# By how much the terms of a prediction may grow for the sake of shorter weights.
-_MAX_CANCELLING = 100
+# By how much the terms of a prediction may grow, and the prediction itself change, for the sake of shorter weights.
+_MAX_CANCELLING, _MAX_DRIFT = 100, 1e-2
 # Relative changes of a sum, and of a weight, that are lost in rounding.
 _NEGLIGIBLE, _LAST_DIGIT = 1e-13, 4e-16
 
@@ -183,12 +183,15 @@ def _standardized_axes(coordinator: Coordinator, width: int) -> tuple[np.ndarray
         if (spreads[~is_idle] > np.sqrt(_MOMENT_RESOLUTION)).all():
             break
         moments = moments_along(axes)
-    # Taking out the directions that change no prediction picks, of equally good weights, the shortest. That is not done
-    # if it would make the predictions small differences of large terms.
     basis, _ = np.linalg.qr(idle.T)
+    if not (len(idle) and len(axes)):
+        return axes, basis.T
+    # Taking out the directions that change no prediction picks, of equally good weights, the shortest. That is not done
+    # if it would make the predictions small differences of large terms, or if its rounding shows in them.
     shortest = axes - axes @ basis @ basis.T
     cancelling = norm(shortest * sizes / units, axis=1) / norm(axes * sizes / units, axis=1)
-    return shortest if (cancelling < _MAX_CANCELLING).all() else axes, basis.T
+    is_safe = (cancelling < _MAX_CANCELLING).all() and moments_along(shortest - axes).trace() < _MAX_DRIFT**2
+    return shortest if is_safe else axes, basis.T
 
 
 def _inverse_root(curvature: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -181,6 +182,23 @@ def test_small_problems_whose_rows_columns_or_offsets_differ_by_orders_of_magnit
         assert log_loss(features, labels, classifier.weights) <= least_log_loss(features, labels) + 0.03, seed
 
 
+def test_fewer_rows_than_features_that_differ_by_twenty_orders_of_magnitude():
+    features = np.array(
+        [
+            [1e16, 100.1, -0.07294, 9.044e10, 0.739],
+            [1e12, 0.01008, -4.105e-6, 1.252e7, 1.568e-4],
+            [1e19, 1.009e5, -15.8, 1.062e14, -1176.0],
+        ]
+    )
+    labels = np.array([-0.9, -4.1, -1.7])
+    for columns in permutations(range(5)):
+        data = LocalData(features[:, columns], labels, 3)
+        regression = minimize(OneParty(data, least_squares()), 5, linear=True)
+        assert mse(data.features, labels, regression.weights) <= 1e-9, columns
+        classifier = minimize(OneParty(data, logistic_update), 5, linear=True, target_loss=LOW_LOG_LOSS)
+        assert log_loss(data.features, labels, classifier.weights) <= 0.03, columns
+
+
 def least_log_loss(features, labels):
     """By reweighted least squares on the rows themselves."""
     signs, weights = np.where(labels > 0, 1, -1), np.zeros(features.shape[1])
