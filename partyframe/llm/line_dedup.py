@@ -1,6 +1,6 @@
 """Deleting from each document the blocks of lines that an earlier document already holds.
 
-Documents that share the hash of a rare line are aligned by patience diff, and the later one loses the common blocks.
+Documents that share the hash of a line are aligned by patience diff, and the later one loses the common blocks.
 A document is paired only with the first holder of each such line, so a thousand copies make a thousand pairs and not
 half a million. Pairs are found and aligned on hashes; texts are only read again to be cut.
 """
@@ -25,7 +25,7 @@ from partyframe.storage.workspace import materialize
 SECTION_LINES = 512
 _DESCRIPTION = (
     "struct<hashes: array<bigint>, lengths: array<int>, numbers: array<int>, "
-    "anchors: array<struct<anchor: bigint, place: int, is_new: boolean, is_passage: boolean>>>"
+    "anchors: array<struct<anchor: bigint, place: int, is_new: boolean>>>"
 )
 
 
@@ -36,13 +36,10 @@ class BlockRule:
     Attributes:
         min_chars: A common block with fewer characters may be chance, and stays. A shorter line is therefore hashed
             together with the lines after it, up to this length.
-        max_holders: A line that more documents hold is boilerplate and does not show that two of them overlap.
-        passage_chars: A run of lines of this length shows overlap however many documents hold it, and so does a whole
-            document. No large group of copies escapes by making its own lines common.
+        passage_chars: A run of lines of this length, or a whole shorter document, is also hashed as one.
     """
 
     min_chars: int = 40
-    max_holders: int = 32
     passage_chars: int = 100
 
 
@@ -86,8 +83,7 @@ def _overlapping_pairs(described: DataFrame, rule: BlockRule) -> DataFrame:
     uses = described.select("key", F.inline("anchors"))
     first = F.min(F.struct("key", "place")).alias("first")
     shared = uses.where("is_new").groupBy("anchor").agg(first, F.count("*").alias("holders")).where("holders > 1")
-    shows_overlap = (F.col("holders") <= rule.max_holders) | F.col("is_passage")
-    links = join_lookup(uses, shared, ["anchor"]).where((F.col("key") != F.col("first.key")) & shows_overlap)
+    links = join_lookup(uses, shared, ["anchor"]).where(F.col("key") != F.col("first.key"))
     sections = [F.floor(F.col(place) / SECTION_LINES) for place in ("place", "first.place")]
     return links.groupBy("key", F.col("first.key").alias("earlier"), F.array(*sections).alias("sections")).agg(
         F.min("place").alias("later_from"),
@@ -99,7 +95,7 @@ def _overlapping_pairs(described: DataFrame, rule: BlockRule) -> DataFrame:
 
 def _describe(rule: BlockRule) -> Column:
     def describe_lines(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        anchor = pa.struct({"anchor": pa.int64(), "place": pa.int32(), "is_new": pa.bool_(), "is_passage": pa.bool_()})
+        anchor = pa.struct({"anchor": pa.int64(), "place": pa.int32(), "is_new": pa.bool_()})
         items = {"hashes": pa.int64(), "lengths": pa.int32(), "numbers": pa.int32(), "anchors": anchor}
         kind = pa.struct({name: pa.list_(item) for name, item in items.items()})
         return (pa.array([_describe_text(text, rule) for text in block.to_pylist()], kind) for block in blocks)
@@ -121,7 +117,7 @@ def _describe_text(text: str, rule: BlockRule) -> tuple[list, list, list, list]:
         for stop in {bisect_left(ends, start + chars, place + 1) for chars in (rule.min_chars, passage_chars)}:
             if stop < len(ends):
                 anchor = _as_long(xxhash.xxh3_64_digest(b"".join(digests[place:stop])))
-                anchors.append((anchor, place, anchor not in seen, ends[stop] - start >= passage_chars))
+                anchors.append((anchor, place, anchor not in seen))
                 seen.add(anchor)
     return list(map(_as_long, digests)), lengths, [0, *numbers[1:], len(stripped)], anchors
 

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -56,15 +57,23 @@ def test_copied_moved_and_repeated_blocks_leave_the_later_document(spark):
     assert dict(zip(texts, deduplicated(spark, given_texts))) == dict(zip(texts, expected))
 
 
-def test_boilerplate_stays_but_no_passage_escapes_by_being_common(spark):
+def test_neither_boilerplate_nor_a_passage_escapes_by_being_common(spark):
     footer = "all rights to this made-up page are reserved by nobody"
     rare = "a made-up line that two pages have in common"
     passage, own = lines(3, 30, length=2), lines(4, 200)
     texts = [[line, *passage] if number % 2 else [line, footer] for number, line in enumerate(own)]
-    expected = [text[:1] if number % 2 and number > 1 else text for number, text in enumerate(texts)]
+    expected = [text[:1] if number > 1 else text for number, text in enumerate(texts)]
     assert deduplicated(spark, [*texts, [rare, "x"], [rare, "y"]]) == [*expected, [rare, "x"], ["y"]]
 
 
+@pytest.mark.parametrize("holders", [32, 33, 3000])
+def test_only_the_first_holder_keeps_a_line_or_block_however_many_hold_it(spark, holders):
+    line, block = "x" * BlockRule.min_chars, ["a short made-up line", "another short made-up line"]
+    own = [[f"{part} {number}" for part in ("head", "body", "foot")] for number in range(holders)]
+    texts = [[head, line, body, *block, foot] for head, body, foot in own]
+    assert deduplicated(spark, texts) == [texts[0], *own[1:]]
+
+
 def test_a_block_is_found_although_each_of_its_lines_was_first_elsewhere(spark):
     block, own = ["a short made-up line", "another short made-up line"], lines(5, 4)
     texts = [[own[0], block[0]], [own[1], block[1]], [own[2], *block], [own[3], *block]]
@@ -92,5 +101,5 @@ def test_a_corpus_keeps_every_new_line_and_no_repeated_passage(spark, data_dir):
     for row in sorted(read_rows(data_dir, "documents"), key=lambda row: row["doc_id"]):
         before, after = ([line.strip() for line in text.split("\n")] for text in (row["text"], results[row["doc_id"]]))
         assert [line for line in after if line not in seen] == [line for line in before if line not in seen]
-        assert not [line for line in after if line in seen and len(line) >= BlockRule.passage_chars]
+        assert not [line for line in after if line in seen and len(line) >= BlockRule.min_chars]
         seen.update(before)
