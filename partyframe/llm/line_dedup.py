@@ -5,11 +5,12 @@ A document is paired only with the first holder of each such line, so a thousand
 half a million. Pairs are found and aligned on hashes; texts are only read again to be cut.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -35,20 +36,19 @@ class BlockRule:
 
     Attributes:
         min_chars: A common block with fewer characters may be chance, and stays. A shorter line is therefore hashed
-            together with the lines after it, up to this length.
-        passage_chars: A run of lines of this length, or a whole shorter document, is also hashed as one.
+            together with the lines after it, and again with those before it, up to this length.
     """
 
     min_chars: int = 40
-    passage_chars: int = 100
 
 
 def dedup_lines(docs: DataFrame, rule: BlockRule = BlockRule(), count: str = "removed_lines") -> DataFrame:
     """All rows and columns of ``docs``, with copied blocks cut from ``text`` and their lines counted in ``count``.
 
     Earlier means a smaller ``doc_id``. The first holder keeps a block, and repeats within one document stay. Blank
-    lines go with the line above them, so an exact copy becomes empty. Null and empty texts and rows without an id are
-    left as they are. Repeated rows are one document and get the same result; other rows with one id go by a hash.
+    lines go with the line above them, so an exact copy becomes empty unless it is too short to be a block. Null and
+    empty texts and rows without an id are left as they are. Repeated rows are one document and get the same result;
+    other rows with one id go by a hash.
     """
     key, lines = unused_name(docs, "_key"), unused_name(docs, "_lines")
     cuts = materialize(copied_lines(docs, rule).toDF(key, lines), "cuts")
@@ -65,9 +65,9 @@ def copied_lines(docs: DataFrame, rule: BlockRule = BlockRule()) -> DataFrame:
     described = materialize(described.select("key", "of.*").dropDuplicates(["key"]), "lines")
 
     def around(side: str, column: str, extra: int = 0) -> Column:
-        # A block goes on beyond its anchors only by lines too short to make a passage.
-        start = F.greatest(F.col(f"{side}_from") - rule.passage_chars, F.lit(0))
-        return F.slice(column, start + 1, F.col(f"{side}_to") + 2 * rule.passage_chars - start + extra)
+        # Anchors cover every line of a block, and none goes on for more than ``min_chars`` lines after its place.
+        start, stop = F.col(f"{side}_from"), F.col(f"{side}_to") + 1 + rule.min_chars
+        return F.slice(column, start + 1, stop - start + extra)
 
     earlier = described.select(F.col("key").alias("earlier"), "hashes")
     pairs = join_lookup(_overlapping_pairs(described, rule), earlier, ["earlier"])
@@ -109,28 +109,49 @@ def _describe_text(text: str, rule: BlockRule) -> tuple[list, list, list, list]:
     numbers = [number for number, line in enumerate(stripped) if line]
     digests = [xxhash.xxh3_128_digest(stripped[number].encode()) for number in numbers]
     lengths = [len(stripped[number]) + 1 for number in numbers]
-    ends = list(accumulate(lengths, initial=0))
-    passage_chars = max(rule.min_chars, min(rule.passage_chars, ends[-1]))
 
     anchors, seen = [], set()
-    for place, start in enumerate(ends[:-1]):
-        for stop in {bisect_left(ends, start + chars, place + 1) for chars in (rule.min_chars, passage_chars)}:
-            if stop < len(ends):
-                anchor = _as_long(xxhash.xxh3_64_digest(b"".join(digests[place:stop])))
-                anchors.append((anchor, place, anchor not in seen))
-                seen.add(anchor)
+    for start, stop in _shortest_runs(lengths, rule.min_chars):
+        anchor = _as_long(xxhash.xxh3_64_digest(b"".join(digests[start:stop])))
+        anchors.append((anchor, start, anchor not in seen))
+        seen.add(anchor)
     return list(map(_as_long, digests)), lengths, [0, *numbers[1:], len(stripped)], anchors
 
 
+def _shortest_runs(lengths: list[int], min_chars: int) -> list[tuple[int, int]]:
+    """The start and stop of the shortest run of ``min_chars`` that begins, and of the one that ends, with each line.
+
+    Every line of a block of that length lies in such a run within the block, whatever stands around it.
+    """
+    ends, runs = list(accumulate(lengths, initial=0)), set()
+    for place in range(len(lengths)):
+        runs.add((place, bisect_left(ends, ends[place] + min_chars, lo=place + 1)))
+        runs.add((bisect_right(ends, ends[place + 1] - min_chars, hi=place + 1) - 1, place + 1))
+    return sorted((start, stop) for start, stop in runs if start >= 0 and stop < len(ends))
+
+
 def _as_long(digest: bytes) -> int:
     return int.from_bytes(digest[:8], signed=True)
 
 
+def _copied_places(earlier: np.ndarray, later: np.ndarray, lengths: list[int], min_chars: int) -> set[int]:
+    """The places of ``later`` that lie in a block of ``min_chars`` which ``earlier`` holds too."""
+    old, new = earlier.tolist(), later.tolist()
+    long = (block for block in common_blocks(old, new) if sum(lengths[block.start : block.stop]) >= min_chars)
+    places, known = {place for block in long for place in block}, set(old)
+    # An alignment can break up a block by matching its short lines with their other occurrences.
+    if left := {place for place, line in enumerate(new) if line in known} - places:
+        held = earlier.tobytes()
+        for start, stop in _shortest_runs(lengths, min_chars):
+            if not left.isdisjoint(range(start, stop)) and later[start:stop].tobytes() in held:
+                places.update(range(start, stop))
+    return places
+
+
 def _aligned_lines(rule: BlockRule, *columns: Column) -> Column:
     def copied(earlier, later, lengths, numbers) -> list[int]:
-        blocks = common_blocks(earlier.tolist(), later.tolist())
-        long = (block for block in blocks if lengths[block.start : block.stop].sum() >= rule.min_chars)
-        return [line for block in long for line in range(numbers[block.start], numbers[block.stop])]
+        places = _copied_places(earlier, later, lengths.tolist(), rule.min_chars)
+        return [line for place in places for line in range(numbers[place], numbers[place + 1])]
 
     @F.arrow_udf("array<int>")
     def align_pairs(earlier: pa.Array, later: pa.Array, lengths: pa.Array, numbers: pa.Array) -> pa.Array:

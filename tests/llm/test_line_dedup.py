@@ -1,5 +1,6 @@
 """Patience diff, and which blocks leave which documents."""
 
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -80,6 +81,31 @@ def test_a_block_is_found_although_each_of_its_lines_was_first_elsewhere(spark):
     assert deduplicated(spark, texts) == [*texts[:3], [own[3]]]
 
 
+def test_a_short_last_line_goes_although_the_line_before_it_was_first_elsewhere(spark):
+    long, *own = lines(9, 3)
+    texts = [[long, "x"], [long, "end"], [long, "end"], [own[0], long, "end", own[1]]]
+    assert deduplicated(spark, texts) == [texts[0], ["end"], [], own]
+
+
+def test_a_block_goes_although_its_lines_also_stand_apart_in_the_first_holder(spark):
+    block, own = ["a short made-up line", "another short made-up line"], lines(10, 2)
+    first = [block[0], own[0], *block, own[1], block[1]]
+    assert deduplicated(spark, [first, block]) == [first, []]
+
+
+def test_exactly_the_lines_go_that_comparing_all_blocks_finds(spark):
+    random = Random(11)
+    pool = [str(number).ljust(random.choice([1, 5, 12, 19, 38, 39, 60, 120]), "x") for number in range(30)]
+    texts = [random.choices(pool, k=random.randint(1, 25)) for _ in range(300)]
+    seen, expected = set(), []
+    for text in texts:
+        runs = {range(*span): "\n".join([*text[slice(*span)], ""]) for span in combinations(range(len(text) + 1), 2)}
+        cut = {place for run, block in runs.items() if block in seen for place in run}
+        expected.append([line for place, line in enumerate(text) if place not in cut])
+        seen.update(block for block in runs.values() if len(block) >= BlockRule.min_chars)
+    assert deduplicated(spark, texts) == expected
+
+
 def test_very_long_documents_in_any_order_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
     long, own = lines(6, 5000), lines(7, 1)
