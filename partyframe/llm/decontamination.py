@@ -42,9 +42,10 @@ class LeakRule:
         min_score: Retrieve a piece of an item if a passage gets this share of the score that the piece itself gets.
         run_words: A word overlaps if it is in a run of this many words that the item and the document share.
         min_overlap: An item has leaked if this share of its question and this share of its answer overlap,
-        min_words: with at least this many words in all.
+        min_words: with at least this many words in all. A shorter item has leaked if it stands there whole, unless
+            it has fewer than ``run_words``.
         min_part_overlap: It has leaked in part if this share of either its question or its answer overlaps,
-        min_part_words: with at least this many words in all.
+        min_part_words: with at least this many words in all. So many in a row are a leak whatever their share.
     """
 
     min_score: float = 0.15
@@ -61,6 +62,11 @@ class LeakRule:
             return True
         return max(overlaps) >= self.min_part_overlap and words >= self.min_part_words
 
+    def is_quoted(self, item: np.ndarray, text: np.ndarray) -> bool:
+        """Whether the words of a text hold ``min_part_words`` of an item in a row, or all of a shorter item."""
+        length = min(self.min_part_words, len(item))
+        return length >= self.run_words and np.isin(_runs(item, length), _runs(text, length)).any()
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), index_terms: int = INDEX_TERMS
@@ -204,7 +210,7 @@ class _Scanner:
             wanted, question_words = self.hasher.of_item(*parts)
             nearby = words[offsets[text] : offsets[text + 1]][max(0, start - len(wanted)) : stop + len(wanted)]
             question, answer = np.split(self._overlapping(wanted, nearby), [question_words])
-            if self.rule.holds(question, answer):
+            if self.rule.holds(question, answer) or self.rule.is_quoted(wanted, nearby):
                 overlaps = (part.mean() if len(part) else None for part in (question, answer))
                 leaks[text].append((item_id, score, *overlaps))
         return leaks

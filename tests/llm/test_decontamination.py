@@ -87,6 +87,30 @@ def test_the_answer_within_a_text_follows_its_mark(spark):
     assert (leak.question_overlap, leak.answer_overlap) == (1, 0)
 
 
+def test_a_short_item_has_leaked_only_where_it_stands_whole(spark):
+    random, items = Random(2), [(1, "What is the capital of France? Paris"), (2, "Who wrote Emma? Austen")]
+    inserted = [
+        items[0][1],
+        "WHO wrote emma - Austen",
+        "What is the capital of France? Lyon",
+        "What is the capital gain? Ask in the capital of France, Paris",
+    ]
+    docs = documents(spark, [f"{prose(random, 60)} {text} {prose(random, 90)}" for text in inserted])
+    leaks = find_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert_same_rows(leaks.drop("score"), [(0, 1, 1.0, 1.0), (1, 2, 1.0, 1.0)])
+
+
+def test_a_long_quotation_is_a_leak_whatever_its_share_of_the_item(spark):
+    random = Random(3)
+    item = words(random, 500)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    scattered = [word for start in range(130, 180, 10) for word in item[start : start + 6]]
+    quoted = [item[100:190], item[140:153], item[140:152], scattered]
+    docs = documents(spark, [f"{prose(random, 70)} {' '.join(part)} {prose(random, 70)}" for part in quoted])
+    assert_same_rows(find_leaks(docs, benchmark).select("doc_id"), [(0,), (1,)])
+    assert_same_rows(remove_contaminated(docs, benchmark).select("doc_id"), [(2,), (3,)])
+
+
 def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, data_dir):
     items = [row["text"] for row in read_rows(data_dir, "benchmark")]
     counts = {row["doc_id"]: sum(item in row["text"] for item in items) for row in read_rows(data_dir, "documents")}
