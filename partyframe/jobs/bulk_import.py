@@ -20,6 +20,8 @@ from partyframe.storage.tables import StoredTable
 SUFFIXES = {"parquet": (".parquet",), "jsonl": (".jsonl", ".json"), "csv": (".csv",)}
 # Names that Spark's own readers pass over or fail on.
 _AWKWARD_NAME = r"/[_.][^/]*\z|:[^/]*\z|\._COPYING_\z"
+# Endings for which Spark's text reader would unpack a file, whatever it holds.
+_PACKED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def run(
@@ -47,6 +49,8 @@ def read_files(spark: SparkSession, sources: Sequence[str], file_format: str, sc
     """The records of the files. No file is ever held whole, and several tasks share a large one unless it is CSV.
 
     Parquet goes through Spark's reader, so that a later choice of columns and rows leaves the rest of a file unread.
+    Spark also cuts JSON lines. Its CSV reader would let broken quoting through, so CSV is streamed through Arrow, as
+    are the files whose names Spark passes over.
     """
     if file_format not in SUFFIXES:
         raise ValueError(f"unknown format {file_format!r}; choose from {list(SUFFIXES)}")
@@ -60,7 +64,7 @@ def read_files(spark: SparkSession, sources: Sequence[str], file_format: str, sc
 
     fields = as_struct(schema or _read_by_spark(ordinary, file_format).schema)
     if file_format == "jsonl":
-        lines = json_lines(files).where(is_filled(F.col("line")))
+        lines = _read_lines(files).where(is_filled(F.col("line")))
         return _strictly(check_json(lines, F.col("line"), fields, "checked").select("path", "checked.*"))
     records = in_chunks(files, csv_chunks).select("path", F.explode(csv_records(F.col("content"))).alias("record"))
     return _strictly(check_csv(records, F.col("record"), fields, "checked").select("path", "checked.*"))
@@ -79,10 +83,21 @@ def _selectors(spark: SparkSession, sources: Sequence[str]) -> Iterator[str]:
         yield filesystem.qualify(spark, source) + ("/" if filesystem.is_folder(spark, source) else "")
 
 
-def _read_by_spark(files: DataFrame, file_format: str, schema: str | None = None) -> DataFrame:
+def _read_by_spark(files: DataFrame, file_format: str, schema: str | None = None, **options: str) -> DataFrame:
     paths = map(filesystem.escape_wildcards, to_local(files.select("location"))["location"].to_pylist())
     source = "json" if file_format == "jsonl" else file_format
-    return read_paths(files.sparkSession, paths, source, schema, multiLine=file_format == "csv")
+    return read_paths(files.sparkSession, paths, source, schema, multiLine=file_format == "csv", **options)
+
+
+def _read_lines(files: DataFrame) -> DataFrame:
+    """``path`` and ``line`` as :func:`json_lines` cuts them. Spark drops a leading byte order mark itself."""
+    is_streamed = F.col("location").rlike(_AWKWARD_NAME) | F.col("location").rlike(_PACKED_NAME)
+    scanned = _read_by_spark(files.where(~is_streamed), "text", "value string", lineSep="\n")
+    # Spark gives the path as a URI, in which a plus stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = scanned.select(path.alias("path"), F.make_valid_utf8("value").alias("line"))
+    streamed = files.where(is_streamed)
+    return lines if streamed.isEmpty() else lines.union(json_lines(streamed).select(lines.columns))
 
 
 def _strictly(records: DataFrame) -> DataFrame:

@@ -220,6 +220,18 @@ def test_bulk_import_leaves_unwanted_parquet_unread_and_stops_at_a_bad_record(sp
     assert not StoredTable(spark, output).versions()
 
 
+def test_bulk_import_scans_json_lines_in_spark_with_the_same_rows_under_any_name(spark, tmp_path):
+    # The invalid bytes and the misplaced byte order mark are made up for the test.
+    content = b'\xef\xbb\xbf{"name":\r"a"}\r\n\n \n{"name": "b\xff"}\n{"name": "c\xe2\x80\xa8"}'
+    read = partial(bulk_import.read_files, spark, file_format="jsonl", schema="name string")
+    for name, is_scanned in (("a+b [1]%20.jsonl", True), ("_a.jsonl", False), ("a:b.jsonl", False), ("a.gz", False)):
+        rows = read([str(deliver(tmp_path, name, content))])
+        assert_same_rows(rows, [("a",), ("b\ufffd",), ("c\u2028",)])
+        assert ("Scan text" in plan_of(rows) and "MapInArrow" not in plan_of(rows)) == is_scanned
+    with pytest.raises(Exception, match=r"b\+ %20.jsonl: not one JSON object"):
+        read([str(deliver(tmp_path, "b+ %20.jsonl", content + b"\n" + content))]).collect()
+
+
 def test_shards_become_samples_that_training_takes(spark, tmp_path, output, stop_at_commit):
     # The bad samples and the cut are made up for the test.
     landing = tmp_path / "landing"
