@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyframe.llm.corpus import load_corpus_table, unused_name
+from partyframe.llm.corpus import limit_batches, load_corpus_table, unused_name
 from partyframe.llm.decontamination import remove_contaminated
 from partyframe.llm.line_dedup import dedup_lines
 from partyframe.llm.queries import encode_and_decode, toxicity_model
@@ -29,6 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the blocks that earlier documents hold, keep ``n_chars`` true, and drop the documents that lose all."""
+    limit_batches(spark)
     removed = unused_name(docs, "removed_lines")
     is_cut = F.col(removed) > 0
     kept = dedup_lines(docs, count=removed).where(~is_cut | (F.col("text") != ""))
@@ -39,16 +40,19 @@ def cut_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose SimHash fingerprints are linked."""
+    limit_batches(spark)
     return remove_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark."""
+    limit_batches(spark)
     return remove_contaminated(docs, load_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with their number and the digests of the ids and of the bytes they decode to."""
+    limit_batches(spark)
     return encode_and_decode(spark, docs)
 
 

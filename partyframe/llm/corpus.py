@@ -33,6 +33,20 @@ def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in small batches, unless the session sets their size itself. No result depends on it.
+
+    The ready-made queries and the pipeline's stages call this. The operators themselves change no setting.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def readable(text: Column | str) -> Column:
+    """A text as Python can take it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def over_texts(
     work: Callable[[Iterator[pa.Array]], Iterator[pa.Array]],
     text: Column | str,
@@ -41,19 +55,15 @@ def over_texts(
 ) -> Column:
     """A column computed by ``work``, which turns a task's blocks of texts into blocks of results.
 
-    A block holds about ``block_bytes`` or one longer text, which bounds the memory that ``work`` needs. A null text
-    arrives as an empty one, and bytes that are not UTF-8 as U+FFFD. Unless the session limits the bytes of an Arrow
-    batch itself, this sets that limit; no result depends on it.
+    A block holds about ``block_bytes`` or one longer text, which bounds the memory that ``work`` needs. The texts
+    arrive :func:`readable`.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return work(slices_of(batches, pc.binary_length, block_bytes))
 
     run.__name__ = work.__name__
-    return F.arrow_udf(run, returns)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+    return F.arrow_udf(run, returns)(readable(text))
 
 
 def slices_of(batches: Iterator[pa.Array], size: Callable[[pa.Array], pa.Array], limit: int) -> Iterator[pa.Array]:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyframe.llm import byte_pairs, neighbours, secret_scan, toxicity
-from partyframe.llm.corpus import load_corpus_table
+from partyframe.llm import byte_pairs, fill_in_middle, language_model, neighbours, secret_scan, toxicity
+from partyframe.llm.corpus import limit_batches, load_corpus_table
 from partyframe.llm.decontamination import find_leaks
 from partyframe.llm.line_dedup import dedup_lines
 from partyframe.llm.sharding import assign_shards
@@ -76,6 +76,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The classifier learned from a folder's labelled documents, with a third of them held out for judging it."""
+    limit_batches(spark)
     labels = load_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
     return toxicity.train(load_corpus_table(spark, data_dir, "documents"), labels)
 
@@ -120,7 +121,27 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(_documents(spark, data_dir))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is by word counts and by a language model, with a seventh held out from both."""
+    docs, is_held_out = _documents(spark, data_dir), (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    scored = language_model.score_documents(docs, language_model.train(docs.where(~is_held_out)))
+    return scored.select("doc_id", is_held_out.alias("held_out"), *scored.columns[1:])
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for filling in the middle, with digests of the example and of the text restored."""
+    example = fill_in_middle.rearrange("text", "doc_id").alias("example")
+    return _documents(spark, data_dir).select("doc_id", example).select(
+        "doc_id",
+        F.col("example.units").alias("n"),
+        *(f"example.{name}" for name in ("form", "prefix_chars", "middle_chars")),
+        F.sha2("example.text", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("example.text"), F.col("example.form")), 256).alias("restored_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_batches(spark)
     return spread(load_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

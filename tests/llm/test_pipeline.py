@@ -78,6 +78,8 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, data_dir, ou
         queries.secret_spans,
         queries.byte_balanced_shards,
         queries.deduplicated_lines,
+        queries.language_model_scores,
+        queries.infilling_examples,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
