@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from partyframe.arrow import to_numpy
 from partyframe.errors import EmptyInputError, TooLargeError
 from partyframe.federated.averaging import ROUND, gradient_elements, usable_updates
 from partyframe.operators.joins import concat, join_lookup
-from partyframe.operators.running import RANGE, running, with_ranges
+from partyframe.operators.ranks import TO_MEDIAN, trimmed_mean, trimmed_means
 from partyframe.operators.skew import hot_keys, separate
 from partyframe.storage.workspace import materialize
 
@@ -23,10 +24,11 @@ MAX_ROUND_VALUES = 1_000_000
 # What one task can hold: 512 MB of gradient elements, or their worth in ids and counts.
 MAX_TASK_VALUES = 64_000_000
 _VALUES_PER_HEADING = 4
+_ELEMENT_COLUMNS = [*ROUND, "pos", "gradient", "num_updates"]
 
 
 class RoundUpdates(NamedTuple):
-    """A round's usable updates in order of arrival: one entry, or row of ``gradients``, for each."""
+    """A round's updates in order of arrival or, in training, of party: one entry or row of ``gradients`` for each."""
 
     party_ids: np.ndarray
     gradients: np.ndarray
@@ -59,7 +61,38 @@ def reduce_rounds(
     Any other rule sees every round whole. Only what is beyond ``task_values`` even so is refused. Rounds whose
     gradients differ in length give no rows.
     """
-    usable = usable_updates(updates).select(*ROUND, "update_id", "party_id", "gradient", "num_samples")
+    return _reduce(usable_updates(updates), rule, max_values, task_values)
+
+
+def combine(updates: DataFrame, rule: RoundRule, candidates: int) -> np.ndarray:
+    """What ``rule`` makes of a coordinator's updates: one row for each candidate.
+
+    The rule gets every party's result, also one that has overflowed, since it is the rule that decides what to trim.
+    """
+    as_logged = {"run_id": F.col("candidate").cast("bigint"), "round_no": F.lit(1), "update_id": F.col("party_id")}
+    stored = materialize(updates.withColumns(as_logged), "updates")
+    elements = sorted(_reduce(stored, rule, MAX_ROUND_VALUES, MAX_TASK_VALUES).collect())
+    if len({element.run_id for element in elements}) < candidates:
+        raise EmptyInputError("the round has no gradients")
+    return np.array([element.gradient for element in elements]).reshape(candidates, -1)
+
+
+def trimming(trim: Fraction) -> ElementWise:
+    """The rule that drops this share of each position's values from both ends. It takes a round of any size."""
+
+    def by_rank(updates: DataFrame) -> DataFrame:
+        return trimmed_means(gradient_elements(updates), [*ROUND, "pos"], trim).toDF(*_ELEMENT_COLUMNS)
+
+    return ElementWise(lambda updates: trimmed_mean(updates.gradients, trim), by_rank)
+
+
+# Two rules that a few wild gradients cannot drag away.
+MEDIAN = trimming(TO_MEDIAN)
+TRIMMED_MEAN = trimming(Fraction(1, 10))
+
+
+def _reduce(updates: DataFrame, rule: RoundRule, max_values: int, task_values: int) -> DataFrame:
+    usable = updates.select(*ROUND, "update_id", "party_id", "gradient", "num_samples")
     length = F.array_size("gradient")
     large = hot_keys(usable, ROUND, max_values, size=length)
     if large is None:
@@ -82,45 +115,6 @@ def reduce_rounds(
     return concat(results)
 
 
-def combine(updates: DataFrame, rule: RoundRule, candidates: int) -> np.ndarray:
-    """What ``rule`` makes of a coordinator's updates: one row for each candidate."""
-    as_logged = {"run_id": F.col("candidate").cast("bigint"), "round_no": F.lit(1), "update_id": F.col("party_id")}
-    elements = sorted(reduce_rounds(materialize(updates.withColumns(as_logged), "updates"), rule).collect())
-    if len({element.run_id for element in elements}) < candidates:
-        raise EmptyInputError("the round has no usable gradients")
-    return np.array([element.gradient for element in elements]).reshape(candidates, -1)
-
-
-def distributed_median(updates: DataFrame) -> DataFrame:
-    """The median for any number of updates: rank each element's values across tasks, and take the middle."""
-    element, order = [*ROUND, "pos"], ["value", "update_id"]
-    values = with_ranges(gradient_elements(updates).select(*element, *order), [*element, *order])
-    ranked = running(values.withColumn("one", F.lit(1)), F.sum, "one", element, order, [F.col(RANGE)])
-    sizes = values.groupBy(*element).agg(F.count("*").alias("num_updates"))
-    below = F.coalesce("before", F.lit(0))
-    above = F.col("num_updates") - 1 - below
-    return (
-        join_lookup(ranked, sizes, element)
-        .where(F.abs(above - below) <= 1)
-        .groupBy(*element)
-        .agg(F.avg("value").alias("gradient"), F.first("num_updates").alias("num_updates"))
-    )
-
-
-def _median(updates: RoundUpdates) -> np.ndarray:
-    return np.median(updates.gradients, axis=0)
-
-
-def _trimmed_mean(updates: RoundUpdates) -> np.ndarray:
-    cut = len(updates.gradients) // 10
-    return np.sort(updates.gradients, axis=0)[cut : len(updates.gradients) - cut].mean(axis=0)
-
-
-# Two rules that a few wild gradients cannot drag away. The second drops the highest and the lowest tenth.
-MEDIAN = ElementWise(_median, as_frames=distributed_median)
-TRIMMED_MEAN = ElementWise(_trimmed_mean)
-
-
 def _apply_to_slices(planned: DataFrame, rule: RoundRule) -> DataFrame:
     def apply(key: tuple[pa.Scalar, ...], updates: pa.Table) -> pa.Table:
         updates = updates.sort_by("update_id")
