@@ -77,9 +77,11 @@ def _finish_merge(
     blocks: DataFrame, keys: Sequence[str], merge: Callable[[Batches], Batches], is_light: bool = False
 ) -> DataFrame:
     """Merge the tasks' factors as a tree, so that a group which every task holds is not left to one of them."""
-    branches = parallelism(blocks.sparkSession)
+    cores = parallelism(blocks.sparkSession)
     # Unless merging is light work for its bytes, its number of tasks is not left to adaptive execution.
-    tasks = [] if is_light else [branches]
+    tasks = [] if is_light else [cores]
+    # A large scan has about a task for each file, however few cores there are.
+    branches = max(cores, len(blocks._jdf.inputFiles()))
     while True:
         branches = math.ceil(branches / FAN_IN)
         branch = [F.spark_partition_id() % branches] if branches > 1 else []

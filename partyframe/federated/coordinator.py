@@ -2,21 +2,18 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Any, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from partyframe.arrow import from_records
 from partyframe.errors import EmptyInputError
-from partyframe.federated.blocks import condense, pack, to_matrix
+from partyframe.federated.blocks import condense, pack
 from partyframe.federated.descent import FIXED_ROUNDS, Round, Schedule, descend, final_weights
+from partyframe.federated.parties import Placement, Request, average, place
 from partyframe.federated.reducers import RoundRule, combine
-from partyframe.federated.rules import LocalData, LocalRule, LocalUpdate, least_squares
+from partyframe.federated.rules import LocalRule, MeanOverSamples, least_squares
 from partyframe.functions import vectors
 from partyframe.operators.joins import concat
 from partyframe.storage.workspace import materialize
@@ -27,16 +24,6 @@ Store = Callable[[DataFrame], DataFrame]
 # Condensing costs about ``width`` operations per number read. Beyond this, one pass per round is cheaper.
 MAX_CONDENSED_WIDTH = 256
 
-_UPDATE_SCHEMA = pa.schema(
-    {
-        "candidate": pa.int32(),
-        "party_id": pa.string(),
-        "gradient": pa.list_(pa.float64()),
-        "loss": pa.float64(),
-        "num_samples": pa.int64(),
-    }
-)
-
 
 @dataclass(frozen=True)
 class Average:
@@ -57,19 +44,23 @@ class Coordinator:
     Attributes:
         blocks: The stored blocks, each with the number of its ``stream`` of noise.
         rule: What each party computes on them.
+        placement: The blocks as the rule needs them.
         is_condensed: Whether each party has exactly one block.
         weighted: Whether a party counts by its number of samples, or all count equally.
         seed: Makes the rule's random numbers repeatable.
         reducer: A caller's own way to combine the parties' gradients in training, in place of their average.
+        record: In training, stores a round's updates, given with its number, and returns the stored rows.
     """
 
     blocks: DataFrame
     rule: LocalRule
+    placement: Placement
     labelled: bool
     is_condensed: bool
     weighted: bool = True
     seed: int = 0
     reducer: RoundRule | None = None
+    record: Callable[[DataFrame, int], DataFrame] | None = None
 
     @classmethod
     def for_rule(
@@ -77,7 +68,7 @@ class Coordinator:
     ) -> Self:
         """A coordinator for any rule. Each round is one pass over the packed samples."""
         blocks = store(pack(samples, labelled).withColumn("stream", F.monotonically_increasing_id()))
-        return cls(blocks, rule, labelled, is_condensed=False, **settings)
+        return cls(blocks, rule, place(blocks, rule), labelled, is_condensed=False, **settings)
 
     @classmethod
     def for_least_squares(
@@ -93,7 +84,7 @@ class Coordinator:
         if width > MAX_CONDENSED_WIDTH:
             return cls.for_rule(samples, least_squares(noise), labelled, store, **settings)
         blocks = store(condense(samples, [width], labelled=labelled).withColumn("stream", F.xxhash64("party_id")))
-        return cls(blocks, least_squares(noise), labelled, is_condensed=True, **settings)
+        return cls(blocks, least_squares(noise), Placement(whole=blocks), labelled, is_condensed=True, **settings)
 
     def updates(self, weights: Weights, round_no: int = 1) -> DataFrame:
         """Every party's ``gradient``, ``loss`` and ``num_samples`` at the weights.
@@ -101,31 +92,24 @@ class Coordinator:
         A matrix of weights holds one ``candidate`` per row. All candidates share one pass over the blocks.
         """
         candidates = np.atleast_2d(np.asarray(weights, dtype=float))
-        answer = partial(_answer_blocks, self.rule, self.labelled, candidates, [self.seed % 2**64, round_no])
-        per_block = self.blocks.mapInArrow(
-            lambda batches: from_records(answer(batches), _UPDATE_SCHEMA), from_arrow_schema(_UPDATE_SCHEMA)
-        )
-        if self.is_condensed:
-            return per_block
-        return _average(per_block, ["candidate", "party_id"], candidates.shape[1], weighted=True)
+        is_split = isinstance(self.rule, MeanOverSamples) and not self.is_condensed
+        placement = Placement(averaged=self.blocks) if is_split else self.placement
+        return Request(self.rule, candidates, self.labelled, [self.seed % 2**64, round_no]).answers(placement)
 
     def ask(self, weights: Weights, round_no: int = 1) -> Average:
         """Average the parties' :meth:`updates`."""
-        averages = _average(self.updates(weights, round_no), ["candidate"], np.shape(weights)[-1], self.weighted)
-        rows = sorted(averages.collect(), key=lambda row: row.candidate)
-        if not rows:
-            raise EmptyInputError("there are no usable samples to train on")
-        losses = np.array([row.loss for row in rows], dtype=float)
-        return Average(np.array([row.gradient for row in rows]), losses, rows[0].num_samples)
+        return self._average(self.updates(weights, round_no), np.shape(weights)[-1])
 
     def rounds(self, start: Weights, schedule: Schedule = FIXED_ROUNDS, rounds_done: int = 0) -> Iterator[Round]:
         """Train, yielding each round as it finishes. A matrix of starts trains several models in the same passes."""
 
         def gradient_at(weights: np.ndarray, round_no: int) -> np.ndarray:
+            updates = self.updates(weights, round_no)
+            if self.record:
+                updates = self.record(updates, round_no)
             if self.reducer is None:
-                return self.ask(weights, round_no).gradients.reshape(weights.shape)
-            candidates = len(np.atleast_2d(weights))
-            return combine(self.updates(weights, round_no), self.reducer, candidates).reshape(weights.shape)
+                return self._average(updates, weights.shape[-1]).gradients.reshape(weights.shape)
+            return combine(updates, self.reducer, len(np.atleast_2d(weights))).reshape(weights.shape)
 
         return descend(gradient_at, start, schedule, rounds_done)
 
@@ -160,28 +144,9 @@ class Coordinator:
         ]
         return concat(reports)
 
-
-def _answer_blocks(
-    rule: LocalRule, labelled: bool, candidates: np.ndarray, seeds: list[int], batches: Iterator[pa.RecordBatch]
-) -> Iterator[dict[str, Any]]:
-    for batch in batches:
-        for block, cells in zip(batch.drop_columns("cells").to_pylist(), batch["cells"]):
-            matrix = to_matrix(cells, block["width"])
-            features, labels = (matrix[:, :-1], matrix[:, -1]) if labelled else (matrix, None)
-            random = np.random.default_rng([*seeds, block["stream"] % 2**64])
-            data = LocalData(features, labels, block["num_samples"], random, block["party_id"])
-            for candidate, weights in enumerate(candidates):
-                update = LocalUpdate(*rule(data, weights))
-                if len(update.gradient) != len(weights):
-                    raise ValueError(f"the rule's gradient has {len(update.gradient)} elements, not {len(weights)}")
-                if update.num_samples > 0:
-                    yield {"candidate": candidate, "party_id": data.party_id, **update._asdict()}
-
-
-def _average(updates: DataFrame, keys: Sequence[str], width: int, weighted: bool) -> DataFrame:
-    share = F.col("num_samples") if weighted else F.lit(1)
-    return updates.groupBy(*keys).agg(
-        vectors.divide(vectors.weighted_sum(F.col("gradient"), share, width), F.sum(share)).alias("gradient"),
-        (F.sum(F.col("loss") * share) / F.sum(share)).alias("loss"),
-        F.sum("num_samples").alias("num_samples"),
-    )
+    def _average(self, updates: DataFrame, width: int) -> Average:
+        rows = sorted(average(updates, ["candidate"], width, self.weighted).collect(), key=lambda row: row.candidate)
+        if not rows:
+            raise EmptyInputError("there are no usable samples to train on")
+        losses = np.array([row.loss for row in rows], dtype=float)
+        return Average(np.array([row.gradient for row in rows]), losses, rows[0].num_samples)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from partyframe.arrow import to_vectors
 from partyframe.federated.blocks import condense, merge_blocks, to_matrix
 from partyframe.federated.coordinator import Average, Coordinator
-from partyframe.federated.rules import least_squares
+from partyframe.federated.rules import least_squares, seeing
 from partyframe.functions import vectors
 from partyframe.operators.joins import join_lookup
 from partyframe.storage.workspace import materialize
@@ -138,8 +138,8 @@ def local_versus_shared(samples: DataFrame, width: int, min_samples: int = MIN_P
 
 def _along(coordinator: Coordinator, axes: np.ndarray) -> Coordinator:
     """A coordinator whose parties take as features their predictions by each of the ``axes``."""
-    rule = coordinator.rule
-    return replace(coordinator, rule=lambda data, shares: rule(data._replace(features=data.features @ axes.T), shares))
+    rule = seeing(coordinator.rule, lambda data: data._replace(features=data.features @ axes.T))
+    return replace(coordinator, rule=rule)
 
 
 def _ask_around(
@@ -162,7 +162,7 @@ def _standardized_axes(coordinator: Coordinator, width: int) -> tuple[np.ndarray
     Weak axes are stretched and the parties asked again, until each is plain to see or is rounding error.
     """
     # Without labels, the least-squares gradients at the unit vectors are the features' second moments.
-    unlabelled = replace(coordinator, rule=lambda data, weights: least_squares()(data._replace(labels=None), weights))
+    unlabelled = replace(coordinator, rule=seeing(least_squares(), lambda data: data._replace(labels=None)))
 
     def moments_along(axes: np.ndarray) -> np.ndarray:
         return _along(unlabelled, axes).ask(np.eye(len(axes))).gradients

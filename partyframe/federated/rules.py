@@ -1,15 +1,23 @@
-"""Local rules: how a party turns its data and the current weights into an update for the coordinator."""
+"""Local rules: how a party turns its data and the current weights into an update for the coordinator.
+
+Any function of :class:`LocalData` and the weights is a rule, and is given its party's whole matrix. One task then has
+to hold that matrix. A rule that says what kind it is, a :class:`MeanOverSamples` or a :class:`MedianOverSamples`, gives
+the same results but lets many tasks share a large party.
+"""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 
+from partyframe.operators.ranks import TO_MEDIAN, trimmed_mean
+
 NOISE_STD = 0.1
 
 
 class LocalData(NamedTuple):
-    """One block of a party's samples.
+    """A party's samples, read-only, or one block of them if the rule allows that.
 
     ``num_samples`` is the number of rows, unless the block is condensed. ``random`` is fresh in every round.
     ``party_id`` lets a rule treat parties differently; it is ``None`` for a block that pools several.
@@ -23,24 +31,83 @@ class LocalData(NamedTuple):
 
 
 class LocalUpdate(NamedTuple):
-    """The mean gradient over some samples, their number and, if the rule has one, their mean loss."""
+    """A gradient, the number of samples behind it and, if the rule has one, their mean loss. A count of 0 abstains."""
 
     gradient: np.ndarray
     num_samples: int
     loss: float | None = None
 
 
-# A large party's blocks are handled by many tasks, and their updates are averaged by count. A rule must therefore be a
-# mean over samples, as the gradient of any per-sample loss is.
 LocalRule = Callable[[LocalData, np.ndarray], LocalUpdate]
 
 
+@dataclass(frozen=True)
+class MeanOverSamples:
+    """Declares, also as a decorator, that a rule is a mean over samples, as the gradient of any per-sample loss is.
+
+    It is run on blocks wherever they lie, and their updates are averaged by count. No sample is shuffled.
+    """
+
+    rule: LocalRule
+
+    def __call__(self, data: LocalData, weights: np.ndarray) -> LocalUpdate:
+        return self.rule(data, weights)
+
+
+@dataclass(frozen=True)
+class MedianOverSamples:
+    """The rule whose gradient is what ``finish`` makes of the exact medians of ``terms``, a row for each sample.
+
+    The medians of a party that is too large for one task are found by ranking its terms across tasks.
+    """
+
+    terms: Callable[[LocalData, np.ndarray], np.ndarray]
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray
+
+    def __call__(self, data: LocalData, weights: np.ndarray) -> LocalUpdate:
+        return LocalUpdate(self.finish(trimmed_mean(self.terms(data, weights), TO_MEDIAN)), data.num_samples)
+
+
+@dataclass(frozen=True)
+class ByParty:
+    """Lets each party follow its own rule, and those that have none the ``default``. The rules may differ in kind."""
+
+    rules: Mapping[str, LocalRule]
+    default: LocalRule
+
+    def __call__(self, data: LocalData, weights: np.ndarray) -> LocalUpdate:
+        return rule_of(self, data.party_id)(data, weights)
+
+
+def rule_of(rule: LocalRule, party_id: str | None) -> LocalRule:
+    """The rule that one party follows; for ``None``, that of the parties which are not named."""
+    return rule_of(rule.rules.get(party_id, rule.default), party_id) if isinstance(rule, ByParty) else rule
+
+
+def named_parties(rule: LocalRule) -> set[str]:
+    """The parties that have a rule of their own."""
+    return {*rule.rules, *named_parties(rule.default)} if isinstance(rule, ByParty) else set()
+
+
+def seeing(rule: LocalRule, change: Callable[[LocalData], LocalData]) -> LocalRule:
+    """A rule of the same kind that sees its data after a ``change`` to each sample."""
+    match rule:
+        case ByParty(rules, default):
+            return ByParty({party: seeing(own, change) for party, own in rules.items()}, seeing(default, change))
+        case MeanOverSamples(inner):
+            return MeanOverSamples(seeing(inner, change))
+        case MedianOverSamples(terms):
+            return replace(rule, terms=seeing(terms, change))
+    return lambda data, weights: rule(change(data), weights)
+
+
 def least_squares(noise: float = 0.0) -> LocalRule:
     """The built-in rule: the loss is half the squared residual, and the gradient is features times residual.
 
     The residual is the prediction, plus normal noise of that deviation, minus the label if there is one.
     """
 
+    @MeanOverSamples
     def rule(data: LocalData, weights: np.ndarray) -> LocalUpdate:
         residuals = data.features @ weights
         if noise:
@@ -51,8 +118,3 @@ def least_squares(noise: float = 0.0) -> LocalRule:
         return LocalUpdate(residuals @ data.features / size, size, residuals @ residuals / (2 * size))
 
     return rule
-
-
-def by_party(rules: Mapping[str, LocalRule], default: LocalRule) -> LocalRule:
-    """Let each party follow its own rule, and those that have none the ``default``."""
-    return lambda data, weights: rules.get(data.party_id, default)(data, weights)

@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
+from pkgutil import resolve_name
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from partyframe.errors import EmptyInputError
 from partyframe.federated.coordinator import Coordinator
 from partyframe.federated.descent import FIXED_ROUNDS, Schedule
-from partyframe.federated.reducers import MEDIAN, TRIMMED_MEAN, ElementWise, RoundRule
+from partyframe.federated.fingerprint import fingerprint
+from partyframe.federated.reducers import MEDIAN, TRIMMED_MEAN, RoundRule
 from partyframe.federated.rules import NOISE_STD, LocalRule
 from partyframe.federated.samples import MODEL_WIDTH, SAMPLE_COLUMNS, rejected_samples, usable_samples
 from partyframe.functions import vectors
 from partyframe.sources.local import from_arrow
-from partyframe.sources.tables import read_checked
+from partyframe.sources.tables import count_and_digest, read_checked
 from partyframe.storage import filesystem
 from partyframe.storage.tables import StoredTable, side_by_side
 
@@ -43,16 +45,18 @@ def run(
     seed: int = 0,
     plain_mean: bool = False,
     robust: str | None = None,
+    rule: str | None = None,
+    keep_updates: bool = False,
 ) -> DataFrame:
     """Train one shared model in fixed, resumable rounds.
 
-    It starts from ``start`` or, without one, from ``width`` zeros.
+    It starts from ``start`` or, without one, from ``width`` zeros. ``rule`` names a local rule of your own.
     """
     if robust is not None and robust not in ROBUST_REDUCERS:
         raise ValueError(f"unknown way to combine gradients {robust!r}; choose from {list(ROBUST_REDUCERS)}")
     starts = {"given": start} if len(start) else {"zero": [0.0] * width}
-    schedule, reducer = Schedule(rounds, rate), ROBUST_REDUCERS.get(robust)
-    return train(spark, samples, output, starts, schedule, noise, seed, not plain_mean, reducer=reducer)
+    schedule, rules = Schedule(rounds, rate), (resolve_name(rule) if rule else None, ROBUST_REDUCERS.get(robust))
+    return train(spark, samples, output, starts, schedule, noise, seed, not plain_mean, *rules, keep_updates)
 
 
 def train(
@@ -66,12 +70,14 @@ def train(
     weighted: bool = True,
     rule: LocalRule | None = None,
     reducer: RoundRule | None = None,
+    keep_updates: bool = False,
 ) -> DataFrame:
     """Train one model from each of the named, equally wide ``starts``, all in the same passes.
 
     A caller's own ``rule`` takes the place of noisy least squares, and a ``reducer`` that of the average. Stores the
     tables ``rejected`` (unusable samples with a reason), ``shapes``, ``progress`` (each round's weights) and ``model``,
-    which is returned. Other settings, rules of other names or changed sample files are refused on resuming.
+    which is returned; with ``keep_updates`` also ``updates``, every party's gradient in every round. Other settings,
+    changed sample files, and rules whose code or captured values have changed are refused on resuming.
     """
     weights = np.array(list(starts.values()), dtype=float)
     width = weights.shape[1]
@@ -80,7 +86,7 @@ def train(
     if usable.isEmpty():
         raise EmptyInputError(f"{samples} has no usable samples of width {width}")
 
-    num_rows, digest = _count_and_digest(rows)
+    num_rows, digest = count_and_digest(rows)
     settings = {
         "samples": [filesystem.qualify(spark, samples), num_rows, digest],
         "starts": dict(zip(starts, weights.tolist())),
@@ -88,9 +94,11 @@ def train(
         "noise": noise,
         "seed": seed,
         "weighted": weighted,
-        "rules": [_name_of(rule), _name_of(reducer)],
+        "rules": fingerprint([rule, reducer]),
+        "keep_updates": keep_updates,
     }
-    _claim_folder(spark, output, json.dumps(settings))
+    if not filesystem.claim(spark, filesystem.join(output, "settings.json"), json.dumps(settings)):
+        raise ValueError(f"{output} holds a training with other samples or settings; choose a new output folder")
 
     def store_once(name: str, table: DataFrame) -> DataFrame:
         return StoredTable(spark, output, name).replace(table, version=0)
@@ -100,7 +108,12 @@ def train(
         all_are_used = shapes.agg(F.sum("num_samples")).first()[0] == num_rows
         store_once("rejected", rejected_samples(rows.limit(0) if all_are_used else rows, width))
 
+    def record(updates: DataFrame, round_no: int) -> DataFrame:
+        labels = {"start_kind": F.get(F.lit(list(starts)), "candidate"), "round_no": F.lit(round_no)}
+        return StoredTable(spark, output, "updates").append(updates.withColumns(labels), round_no)
+
     options = {"store": partial(store_once, "blocks"), "weighted": weighted, "seed": seed, "reducer": reducer}
+    options["record"] = record if keep_updates else None
     if rule is None:
         coordinator = Coordinator.for_least_squares(usable, width, noise=noise, **options)
     else:
@@ -119,6 +132,11 @@ def read_progress(spark: SparkSession, output: str) -> DataFrame:
     return StoredTable(spark, output, "progress").read()
 
 
+def read_updates(spark: SparkSession, output: str) -> DataFrame:
+    """Each party's ``gradient``, ``loss`` and ``num_samples`` by ``start_kind`` and ``round_no``, if they were kept."""
+    return StoredTable(spark, output, "updates").read().drop("candidate")
+
+
 def report_rounds(
     spark: SparkSession,
     samples: str,
@@ -158,23 +176,3 @@ def _run_rounds(
                 writing.result()
             writing = start(progress.append, models.withColumn("round_no", F.lit(finished.round_no)), finished.round_no)
     return weights
-
-
-def _count_and_digest(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows, and a hash of the names, sizes and times of their files. No column is read."""
-    per_file = rows.groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").count()
-    return tuple(per_file.agg(F.sum("count"), F.bit_xor(F.xxhash64(*per_file.columns))).first())
-
-
-def _name_of(rule: LocalRule | RoundRule | None) -> str:
-    function = rule.rule if isinstance(rule, ElementWise) else rule
-    return getattr(function, "__qualname__", type(function).__qualname__)
-
-
-def _claim_folder(spark: SparkSession, output: str, settings: str) -> None:
-    """Record the settings, or make sure that they are those of the training being resumed."""
-    path = filesystem.join(output, "settings.json")
-    if not filesystem.exists(spark, path):
-        filesystem.create_text(spark, path, settings)
-    elif filesystem.read_text(spark, path) != settings:
-        raise ValueError(f"{output} holds a training with other samples or settings; choose a new output folder")

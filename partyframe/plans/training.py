@@ -11,7 +11,15 @@ from partyframe.federated.fitting import local_versus_shared
 from partyframe.federated.local import predict, sampled_gradient
 from partyframe.federated.models import gradients_at_start, starting_models
 from partyframe.federated.reducers import MEDIAN, TRIMMED_MEAN
-from partyframe.federated.rules import NOISE_STD, LocalData, LocalUpdate, by_party, least_squares
+from partyframe.federated.rules import (
+    NOISE_STD,
+    ByParty,
+    LocalData,
+    LocalUpdate,
+    MeanOverSamples,
+    MedianOverSamples,
+    least_squares,
+)
 from partyframe.federated.samples import MODEL_WIDTH, usable_samples
 from partyframe.functions import vectors
 from partyframe.jobs import convergence, feature_statistics, model_tables, supervised, training, training_session
@@ -24,6 +32,7 @@ EMBEDDING_WIDTH = 64
 HOLDOUT_FROM = "2025-03-24 00:00:00"
 # On classes that a plane separates, the log loss falls for ever as the weights grow. This is near enough to zero.
 LOW_LOG_LOSS = 1e-3
+MAX_GRADIENT_NORM = 2.5
 
 
 def party_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +125,7 @@ def federated_train_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return _weight_rows(model.select("weights", "num_parties"))
 
 
+@MeanOverSamples
 def clipped_update(data: LocalData, weights: np.ndarray) -> LocalUpdate:
     """An example of one party's own rule: no sample's prediction counts beyond -1 or 1."""
     predictions = (data.features @ weights).clip(-1, 1)
@@ -125,13 +135,36 @@ def clipped_update(data: LocalData, weights: np.ndarray) -> LocalUpdate:
 def federated_custom_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights stored after each of three rounds with a trimmed mean, in which clinics clip predictions."""
     clinics = to_local(load_table(spark, data_dir, "parties").where(F.col("sector") == "clinic").select("party_id"))
-    rule = by_party(dict.fromkeys(clinics["party_id"].to_pylist(), clipped_update), default=least_squares())
+    rule = ByParty(dict.fromkeys(clinics["party_id"].to_pylist(), clipped_update), default=least_squares())
     samples, output = _samples_path(data_dir), working_folder(spark, "custom-training")
     model = training.train(spark, samples, output, {"warm": WARM_WEIGHTS}, rule=rule, reducer=TRIMMED_MEAN)
     rounds = training.read_progress(spark, output).join(model.drop("weights"), "start_kind")
     return _weight_rows(rounds.select("round_no", "weights", "num_parties", "total_samples"))
 
 
+def sample_gradients(data: LocalData, weights: np.ndarray) -> np.ndarray:
+    """Each sample's features times its prediction."""
+    return data.features * (data.features * weights).sum(axis=1, keepdims=True)
+
+
+def clip_norm(gradient: np.ndarray) -> np.ndarray:
+    """A gradient scaled down, if need be, so that no one party can pull the model far."""
+    return gradient * (MAX_GRADIENT_NORM / max(MAX_GRADIENT_NORM, np.hypot.reduce(gradient)))
+
+
+# An example of a rule that needs all of a party's samples: neither a median nor clipping can be done block by block.
+clipped_median_update = MedianOverSamples(sample_gradients, clip_norm)
+
+
+def federated_whole_party_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each party's clipped median gradient in each of three rounds, beside the shared weights after that round."""
+    samples, output = _samples_path(data_dir), working_folder(spark, "whole-party-training")
+    training.train(spark, samples, output, {"warm": WARM_WEIGHTS}, rule=clipped_median_update, keep_updates=True)
+    rounds = training.read_updates(spark, output).join(training.read_progress(spark, output), "round_no")
+    elements = by_position(rounds.select("round_no", "party_id", "gradient", "num_samples", "weights"), "gradient")
+    return elements.withColumn("weight", F.get("weights", "pos")).drop("weights")
+
+
 def federated_train_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model after three rounds on the embeddings, with each label as a party."""
     samples = load_table(spark, data_dir, "embeddings").select(
@@ -162,6 +195,7 @@ def party_local_versus_shared(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_versus_shared(labelled, MODEL_WIDTH)
 
 
+@MeanOverSamples
 def logistic_update(data: LocalData, weights: np.ndarray) -> LocalUpdate:
     """An example of a caller's own rule: logistic regression on whether the label is above zero."""
     signs = (data.labels > 0) * 2.0 - 1.0

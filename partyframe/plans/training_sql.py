@@ -132,3 +132,36 @@ EMBEDDING_MODEL = f"""
 {_training(_one_model("list_transform(range(64), lambda i: 1::DOUBLE)", 3), _EMBEDDINGS)}
 SELECT pos, weight, num_parties, total_samples FROM trained
 """
+
+
+def _clipped_median_round(round_no: int) -> str:
+    """Common table expressions for one round's ``gradients`` and the ``model`` after it."""
+    return f"""
+    gradients_{round_no} AS MATERIALIZED (
+        SELECT party_id, pos, num_samples,
+               middle * 2.5 / greatest(2.5, sqrt(sum(middle * middle) OVER (PARTITION BY party_id))) AS gradient
+        FROM (
+            SELECT party_id, pos, median(x * prediction) AS middle, count(*) AS num_samples
+            FROM (
+                SELECT party_id, {dot("features", "weights")} AS prediction, {elements("features", "x")}
+                FROM samples, model_{round_no - 1}
+            )
+            GROUP BY party_id, pos
+        )
+    ),
+    model_{round_no} AS MATERIALIZED (
+        SELECT list(weights[pos + 1] - 0.1 * mean ORDER BY pos) AS weights
+        FROM (SELECT pos, {_WEIGHTED_MEAN} AS mean FROM gradients_{round_no} GROUP BY pos), model_{round_no - 1}
+    ),
+    round_{round_no} AS (
+        SELECT {round_no} AS round_no, party_id, pos, gradient, num_samples, weights[pos + 1] AS weight
+        FROM gradients_{round_no}, model_{round_no}
+    )
+    """
+
+
+CLIPPED_MEDIAN_ROUNDS = f"""
+WITH samples AS MATERIALIZED ({USABLE_SAMPLES}), model_0 AS (SELECT {WARM_WEIGHTS} AS weights),
+{", ".join(map(_clipped_median_round, (1, 2, 3)))}
+FROM round_1 UNION ALL FROM round_2 UNION ALL FROM round_3
+"""

@@ -104,6 +104,12 @@ def read_paths(
     return spark.read.load(paths if isinstance(paths, str) else list(paths), file_format, schema, **defaults | options)
 
 
+def count_and_digest(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows of a scan, and a hash of the names, sizes and times of their files. No column is read."""
+    per_file = rows.groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").count()
+    return tuple(per_file.agg(F.sum("count"), F.bit_xor(F.xxhash64(*per_file.columns))).first())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for heavy work on a scan that has too few partitions. A large scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

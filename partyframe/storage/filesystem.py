@@ -2,10 +2,13 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_WRITE_BYTES = 4 << 20
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -41,10 +44,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    """When a file was last changed, in milliseconds since 1970."""
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The location, bytes and time of change of every file below a folder, whatever its name, one folder at a time."""
+    system, top = _locate(spark, folder)
+    waiting = [top] if system.isDirectory(top) else []
+    while waiting:
+        for status in system.listStatus(waiting.pop()):
+            if status.isDirectory():
+                waiting.append(status.getPath())
+            else:
+                yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path with the characters escaped that a URI cannot hold."""
+    return _locate(spark, path)[1].toUri().toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -58,12 +72,25 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all. An existing file is never replaced."""
+    """:func:`create_file` for a small UTF-8 text."""
+    create_file(spark, path, text.encode())
+
+
+def claim(spark: SparkSession, path: str, text: str) -> bool:
+    """Record a text unless one has been recorded at ``path`` before, and say whether the recorded one is this."""
+    if not exists(spark, path):
+        create_text(spark, path, text)
+    return read_text(spark, path) == text
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all. An existing file is never replaced."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        for start in range(0, len(content), _WRITE_BYTES):
+            stream.write(bytearray(content[start : start + _WRITE_BYTES]))
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

@@ -80,6 +80,7 @@ STATEMENTS = {
     training.party_shapes: training_sql.PARTY_SHAPES,
     training.federated_feature_statistics: training_sql.FEATURE_STATISTICS,
     training.local_gradients: training_sql.GRADIENTS_AT_START,
+    training.federated_whole_party_job: training_sql.CLIPPED_MEDIAN_ROUNDS,
     training.federated_round_report: training_sql.ROUND_CONTRIBUTIONS,
     training.federated_convergence_job: training_sql.CONVERGED_MODELS,
     training.federated_train_specs: training_sql.TRAINED_SPECS,
