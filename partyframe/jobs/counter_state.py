@@ -2,7 +2,7 @@
 
 The table ``calls`` lists every call that has counted, so that a retry is recognised in any later load and a late call
 with a low ``seq`` is not mistaken for one. The table ``values`` has one row per called counter. It is committed last,
-and a load is finished once it is.
+and a load is finished once it is. Both are bucketed, so a load reads only the buckets of its own calls and counters.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,11 @@ from partyframe.functions.integers import exact_sum, narrow
 from partyframe.operators.counters import ARRIVAL, CALL, COUNTER, call_amount, counted_calls, resume_counters
 from partyframe.operators.joins import join_history
 from partyframe.sources.tables import read_checked
-from partyframe.storage.tables import StoredTable
+from partyframe.storage import filesystem
+from partyframe.storage.keyed_state import KeyedState
+from partyframe.storage.workspace import materialize
 
+_LEDGER_SCHEMA = "counter_id bigint, seq bigint, received_at timestamp_ntz, call_id bigint"
 _VALUE_SCHEMA = "counter_id bigint, exact_value decimal(38,0), last_seq bigint, updated_at timestamp_ntz"
 
 
@@ -31,7 +34,7 @@ def apply_load(calls: DataFrame, counters: DataFrame, output: str, load_no: int)
     new number changes nothing either.
     """
     spark = calls.sparkSession
-    ledger, values = StoredTable(spark, output, "calls"), StoredTable(spark, output, "values")
+    ledger, values = KeyedState(spark, filesystem.join(output, "calls"), _LEDGER_SCHEMA, CALL), _values(spark, output)
     finished = values.versions()
     if load_no in finished:
         return
@@ -39,27 +42,32 @@ def apply_load(calls: DataFrame, counters: DataFrame, output: str, load_no: int)
         raise ValueError(f"load {min(unfinished)} was interrupted; apply it again before load {load_no}")
 
     arrivals = counted_calls(calls).select(*CALL, *ARRIVAL, call_amount().alias("amount"))
-    earlier = ledger.read(load_no, arrivals.schema, matching=calls.select(*CALL))
-    fresh = ledger.append(_unseen(arrivals, earlier), load_no, order=CALL)
+    earlier = ledger.open(calls, load_no)
+    fresh = materialize(_unseen(arrivals, earlier.rows), "calls")
+    earlier.replace(earlier.rows.unionByName(fresh.drop("amount")))
     changes = fresh.groupBy("counter_id").agg(
         exact_sum(F.col("amount")).alias("added"), F.max("seq").alias("seq"), F.max("received_at").alias("received_at")
     )
-    before = values.read(or_empty=_VALUE_SCHEMA, matching=fresh.select("counter_id"))
-    changed = resume_counters(changes, before, counters).select(
+    before = values.open(changes, load_no)
+    changed = resume_counters(changes, before.rows, counters).select(
         "counter_id",
         (F.col("exact_value") + F.col("added")).alias("exact_value"),
         F.greatest("last_seq", "seq").alias("last_seq"),
         F.greatest("updated_at", "received_at").alias("updated_at"),
     )
-    values.upsert(changed, COUNTER, load_no)
+    before.replace(changed)
 
 
 def read_values(spark: SparkSession, output: str) -> DataFrame:
     """Each called counter's value, highest ``seq`` and latest counted call, as of the last finished load."""
-    values = StoredTable(spark, output, "values").read(or_empty=_VALUE_SCHEMA)
+    values = _values(spark, output).read()
     return values.select("counter_id", narrow(F.col("exact_value")).alias("counter_value"), "last_seq", "updated_at")
 
 
+def _values(spark: SparkSession, output: str) -> KeyedState:
+    return KeyedState(spark, filesystem.join(output, "values"), _VALUE_SCHEMA, COUNTER)
+
+
 def _unseen(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
     """The arrivals that the ledger lacks. One that should have beaten a call in it is an error, not a retry."""
     arrival, counted = F.struct(*ARRIVAL), F.col("counted")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partyframe.functions.integers import exact_sum, narrow, widen
+from partyframe.operators.joins import restrict
 from partyframe.operators.ordering import first_per_key
 from partyframe.operators.running import RANGE, position_blocks, running, with_ranges
 from partyframe.operators.skew import HOT_ROWS, hot_keys, separate
@@ -61,9 +62,11 @@ def final_values(calls: DataFrame, counters: DataFrame) -> DataFrame:
 def resume_counters(wanted: DataFrame, states: DataFrame, counters: DataFrame) -> DataFrame:
     """Add to each of the ``wanted`` counters, given once each, its row in ``states``.
 
-    A counter without one gets its initial value as ``exact_value``, and null in the other state columns.
+    A counter without one gets its initial value as ``exact_value``, and null in the other state columns. Only those are
+    looked up in ``counters``, which is not read at all if there are none.
     """
-    listed = wanted.join(counters.select("counter_id", "initial_value"), "counter_id", "left")
+    new = wanted.select("counter_id").join(states, "counter_id", "left_anti")
+    listed = wanted.join(restrict(counters.select("counter_id", "initial_value"), new), "counter_id", "left")
     start = F.coalesce("exact_value", widen(F.coalesce("initial_value", F.lit(0))))
     return listed.join(states, "counter_id", "left").withColumn("exact_value", start).drop("initial_value")
 

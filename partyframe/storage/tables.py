@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partyframe.errors import SchemaMismatchError, TableNotFoundError
+from partyframe.functions.names import quoted
 from partyframe.operators.joins import restrict
 from partyframe.operators.ordering import first_per_key
 from partyframe.sources.local import empty_frame
@@ -32,7 +33,7 @@ MAX_UPSERT_FOLDERS = 16
 # This many appended folders are merged into one, and as many of those in turn. A row is thus rewritten a few times at
 # most, and a table has few folders after any number of loads.
 MERGED_APPENDS = 16
-_COMMIT_COLUMN = "table_commit"
+COMMIT_COLUMN = "table_commit"
 
 
 @dataclass(frozen=True)
@@ -45,13 +46,8 @@ class _Commit:
     merges: dict[str, int] = field(default_factory=dict)
 
 
-class StoredTable:
-    """A table at a location, with numbered versions.
-
-    A write takes the next free ``version`` unless the caller gives one, such as a load or micro-batch number. Writing
-    a version that is already stored changes nothing, which makes a retried load safe. Adding no rows takes no
-    version unless the caller gives one. Each write returns the rows that it stored, read from their files.
-    """
+class Versioned:
+    """A folder whose versions are named by commit files."""
 
     def __init__(self, spark: SparkSession, location: str, *names: str) -> None:
         self.spark = spark
@@ -62,6 +58,23 @@ class StoredTable:
         names = filesystem.list_names(self.spark, filesystem.join(self.location, "_commits"))
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
+    def _commit_path(self, version: int) -> str:
+        return filesystem.join(self.location, "_commits", f"{version:010d}.json")
+
+
+class StoredTable(Versioned):
+    """A table at a location, with numbered versions.
+
+    A write takes the next free ``version`` unless the caller gives one, such as a load or micro-batch number. Writing
+    a version that is already stored changes nothing, which makes a retried load safe. Adding no rows takes no
+    version unless the caller gives one. Each write returns the rows that it stored, read from their files.
+    Added rows need the table's columns. If it ``may_widen`` they can have more, which are null in the earlier rows.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, *names: str, may_widen: bool = False) -> None:
+        super().__init__(spark, location, *names)
+        self._may_widen = may_widen
+
     def read(
         self, before: int | None = None, or_empty: StructType | str | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
@@ -80,8 +93,8 @@ class StoredTable:
         if matching is not None:
             rows = restrict(rows, matching)
         if commit.keys and len(commit.folders) > 1:
-            rows = first_per_key(rows, commit.keys, [F.desc(_COMMIT_COLUMN)])
-        return rows.select(*StructType.fromJson(commit.schema).names)
+            rows = first_per_key(rows, commit.keys, [F.desc(COMMIT_COLUMN)])
+        return rows.select(*quoted(StructType.fromJson(commit.schema).names))
 
     def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -116,14 +129,14 @@ class StoredTable:
         version = latest + 1 if version is None else version
         if version in versions:
             commit = self._load(version)
-            return self._scan(commit, commit.folders[-1:]).select(*rows.columns)
+            return self._scan(commit, commit.folders[-1:]).select(*quoted(rows.columns))
         if version < latest:
             raise ValueError(f"cannot write version {version} of {self.location} after version {latest}")
 
         own = _Commit(rows.schema.jsonValue(), [], [*keys])
         earlier = self._commit_to_extend(latest, rows.schema) if keep and versions else own
         folder = self._write_folder(rows, version, partition_by)
-        stored = self._scan(own, [folder]).select(*rows.columns)
+        stored = self._scan(own, [folder]).select(*quoted(rows.columns))
         if not (needs_rows and stored.isEmpty()):
             merges = self._compact(earlier, latest, partition_by, order)
             commit = _Commit(own.schema, [*merges, folder], own.keys, merges)
@@ -131,7 +144,7 @@ class StoredTable:
         return stored
 
     def _write_folder(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{_COMMIT_COLUMN}={version:010d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{COMMIT_COLUMN}={version:010d}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*partition_by).parquet(filesystem.join(self.location, folder))
         return folder
 
@@ -142,7 +155,7 @@ class StoredTable:
         if commit.keys and len(due) >= MAX_UPSERT_FOLDERS:
             rows = self.read()
         elif not commit.keys and len(due) == MERGED_APPENDS and merges[due[0]] == merges[due[-1]]:
-            rows = self._scan(commit, due).drop(_COMMIT_COLUMN)
+            rows = self._scan(commit, due).drop(COMMIT_COLUMN)
         else:
             return merges
         arranged = rows.orderBy(*partition_by, *order) if order else rows.hint("rebalance", *partition_by)
@@ -153,21 +166,19 @@ class StoredTable:
     def _commit_to_extend(self, version: int, schema: StructType) -> _Commit:
         commit = self._load(version)
         stored = StructType.fromJson(commit.schema)
-        if {column.simpleString() for column in stored} != {column.simpleString() for column in schema}:
+        old, new = ({column.simpleString() for column in each} for each in (stored, schema))
+        if not (old <= new if self._may_widen else old == new):
             raise SchemaMismatchError(f"{self.location} holds {stored.simpleString()}, not {schema.simpleString()}")
         return commit
 
     def _scan(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add(_COMMIT_COLUMN, "string")
+        schema = StructType.fromJson(commit.schema).add(COMMIT_COLUMN, "string")
         paths = [filesystem.escape_wildcards(filesystem.join(self.location, folder)) for folder in folders]
         return self.spark.read.schema(schema).option("basePath", self.location).parquet(*paths)
 
     def _load(self, version: int) -> _Commit:
         return _Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(version))))
 
-    def _commit_path(self, version: int) -> str:
-        return filesystem.join(self.location, "_commits", f"{version:010d}.json")
-
 
 @contextmanager
 def side_by_side(spark: SparkSession, threads: int) -> Iterator[Callable[..., Future]]:

@@ -1,7 +1,7 @@
 """Live counters that answer each call as it arrives.
 
-A keyed state operator would hand all calls of a hot counter to one task. The state is a table instead, and each batch
-goes through the same splittable running sums as a batch job.
+A keyed state operator would hand all calls of a hot counter to one task. The state lies in hash buckets instead, of
+which a batch reads only those of its own counters, and the calls go through the splittable running sums of a batch job.
 """
 
 from collections.abc import Callable
@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from partyframe.functions.integers import narrow
 from partyframe.operators.counters import COUNTER, answer_on_arrival, resume_counters
+from partyframe.storage import filesystem
+from partyframe.storage.keyed_state import KeyedState
 from partyframe.storage.tables import StoredTable
 from partyframe.streaming.sinks import for_each_batch
 
@@ -22,7 +24,7 @@ _ANSWER_SCHEMA = "call_id bigint, counter_id bigint, seq bigint, applied boolean
 def start_counters(
     calls: DataFrame, read_counters: Callable[[], DataFrame], output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append an answer for every call to the table ``answers``, and keep the table ``state`` current.
+    """Append an answer for every call to the table ``answers``, and keep the counters' ``state`` current.
 
     ``read_counters`` is called for every batch, so that counters created while the job runs get their initial values.
     """
@@ -35,18 +37,14 @@ def start_counters(
 
 def answer_batch(calls: DataFrame, counters: DataFrame, output: str, batch_id: int) -> None:
     """Handle one batch. It starts from the state before ``batch_id``, so handling it again changes nothing."""
-    spark = calls.sparkSession
-    state = StoredTable(spark, output, "state")
-    called = calls.select("counter_id").distinct()
-    before = resume_counters(called, state.read(batch_id, _STATE_SCHEMA, matching=called), counters)
+    spark, called = calls.sparkSession, calls.select("counter_id").distinct()
+    state = KeyedState(spark, filesystem.join(output, "state"), _STATE_SCHEMA, COUNTER).open(called, batch_id)
+    before = resume_counters(called, state.rows, counters)
 
     stored = StoredTable(spark, output, "answers").append(answer_on_arrival(calls, before), batch_id)
-    after = (
-        stored.where("applied")
-        .groupBy("counter_id")
-        .agg(F.max_by("exact_value", "seq").alias("exact_value"), F.max("seq").alias("last_seq"))
-    )
-    state.upsert(after, COUNTER, batch_id)
+    known = state.rows.union(stored.where("applied").select("counter_id", "exact_value", "seq")).groupBy("counter_id")
+    latest = F.max_by("exact_value", "last_seq").alias("exact_value"), F.max("last_seq").alias("last_seq")
+    state.replace(known.agg(*latest))
 
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """A live coordinator: closes each round when its last party reports, and keeps the runs' models current.
 
-Its state lies in tables that anyone can inspect: ``accepted`` (the updates that came while their round was open),
-``finished`` and ``models``. A batch reads only its own rounds and runs from them, as they were before it, so its cost
-does not grow with their history and handling it again changes nothing.
+Closed rounds are appended to the table ``finished``, which no batch reads again. What a batch does read is state in
+hash buckets, and only that of its own rounds and runs, as it was before the batch:
+
+* ``waiting`` holds the counted updates of the rounds that are still open. They are evicted when their round closes.
+* ``closed`` holds each run's low-water mark, up to which all rounds from 1 are finished and done with, and the finished
+  rounds beyond it. They are evicted when the mark passes them. A late update is known by either.
+* ``models`` holds the weights of the runs that have moved.
 """
 
 import logging
@@ -14,9 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from partyframe.federated.averaging import ROUND
 from partyframe.federated.history import latest_models, round_blocks, run_models, trajectories
+from partyframe.federated.models import with_defaults
 from partyframe.federated.rosters import complete_rounds, counted_updates, valid_updates
-from partyframe.operators.joins import join_history, restrict
-from partyframe.storage.tables import StoredTable
+from partyframe.operators.joins import join_history, join_lookup, restrict
+from partyframe.operators.ordering import first_per_key
+from partyframe.storage import filesystem
+from partyframe.storage.keyed_state import KeyedState
+from partyframe.storage.tables import StoredTable, side_by_side
 from partyframe.streaming.sinks import for_each_batch
 
 log = logging.getLogger(__name__)
@@ -26,7 +34,16 @@ _FINISHED_SCHEMA = (
     "run_id bigint, round_no int, gradient array<double>, num_parties bigint, total_samples bigint, "
     "closing_update_id bigint, fingerprint bigint"
 )
-_MODEL_SCHEMA = "run_id bigint, weights array<double>, rounds_applied int"
+# The schema and the keys of each kind of state.
+_STATES = {
+    "waiting": (
+        "update_id bigint, run_id bigint, round_no int, party_id string, gradient array<double>, num_samples bigint, "
+        "expected_parties int",
+        ROUND,
+    ),
+    "closed": ("run_id bigint, round_no int, gradient array<double>, is_mark boolean", ["run_id"]),
+    "models": ("run_id bigint, weights array<double>, rounds_applied int", ["run_id"]),
+}
 
 
 def start_rounds(
@@ -49,23 +66,27 @@ def start_models(
     """Like :func:`start_rounds`, and apply the finished rounds to ``models``. A round waits for those before it."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        runs = read_runs()
-        _apply_rounds(close_rounds(batch, runs, output, batch_id), runs, output, batch_id)
+        close_rounds(batch, read_runs(), output, batch_id, with_models=True)
 
     return for_each_batch(updates.select(*UPDATE_COLUMNS), handle, output, interval)
 
 
-def close_rounds(updates: DataFrame, runs: DataFrame, output: str, batch_id: int) -> DataFrame:
-    """Add one batch of updates to the open rounds; store and return the rounds that this completes."""
+def close_rounds(updates: DataFrame, runs: DataFrame, output: str, batch_id: int, with_models: bool = False) -> None:
+    """Add one batch of updates to the open rounds, and store those that it completes. A repeat changes nothing."""
     spark = updates.sparkSession
-    accepted, finished = StoredTable(spark, output, "accepted"), StoredTable(spark, output, "finished")
-    arrived = counted_updates(valid_updates(updates.select(*UPDATE_COLUMNS), runs))
-    done = finished.read(batch_id, _FINISHED_SCHEMA, matching=updates.select(*ROUND))
-    fresh = accepted.append(join_history(arrived, done, ROUND, "left_anti"), batch_id, order=ROUND)
-    earlier = accepted.read(batch_id, fresh.schema, matching=fresh.select(*ROUND))
-    closed = finished.append(complete_rounds(counted_updates(fresh.unionByName(earlier))), batch_id, order=ROUND)
+    waiting, known = (state(spark, output, name).open(updates, batch_id) for name in ("waiting", "closed"))
+    runs = restrict(runs, updates.select("run_id"))
+    arrived = _not_closed(valid_updates(updates.select(*UPDATE_COLUMNS), runs), known.rows)
+    counted = counted_updates(arrived.unionByName(waiting.rows))
+    closed = StoredTable(spark, output, "finished").append(complete_rounds(counted), batch_id, order=ROUND)
     log.info("batch %d finished %d rounds", batch_id, closed.count())
-    return closed
+
+    held = known.rows.union(closed.select(*ROUND, "gradient", F.lit(False)))
+    with side_by_side(spark, len(_STATES)) as start:
+        start(waiting.replace, counted.join(closed, ROUND, "left_anti"))
+        start(known.replace, _advance_marks(held, runs if with_models else None))
+        if with_models:
+            start(_apply_rounds, held.where(~F.col("is_mark")), closed, runs, output, batch_id)
 
 
 def read_finished(spark: SparkSession, output: str) -> DataFrame:
@@ -75,7 +96,12 @@ def read_finished(spark: SparkSession, output: str) -> DataFrame:
 
 def read_models(runs: DataFrame, output: str) -> DataFrame:
     """Every run's current model. A run to which no round has applied yet is at its start."""
-    return _resumed(runs, StoredTable(runs.sparkSession, output, "models").read(or_empty=_MODEL_SCHEMA))
+    return _resumed(runs, state(runs.sparkSession, output, "models").read())
+
+
+def state(spark: SparkSession, output: str, name: str) -> KeyedState:
+    """One kind of a coordinator's state."""
+    return KeyedState(spark, filesystem.join(output, name), *_STATES[name])
 
 
 def _resumed(runs: DataFrame, stored: DataFrame) -> DataFrame:
@@ -87,10 +113,36 @@ def _resumed(runs: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _apply_rounds(closed: DataFrame, runs: DataFrame, output: str, batch_id: int) -> None:
-    models, finished = (StoredTable(closed.sparkSession, output, name) for name in ("models", "finished"))
-    touched = closed.select("run_id")
-    runs = restrict(runs, touched)
-    before = _resumed(runs, models.read(batch_id, _MODEL_SCHEMA, matching=touched))
-    steps = trajectories(before, finished.read(matching=touched), round_blocks(runs))
-    models.upsert(latest_models(steps), ["run_id"], batch_id)
+def _marks(known: DataFrame) -> DataFrame:
+    mark = F.coalesce(F.max(F.when(F.col("is_mark"), F.col("round_no"))), F.lit(0))
+    return known.groupBy("run_id").agg(mark.alias("mark"))
+
+
+def _beyond_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    is_passed = F.col("round_no").between(1, F.coalesce("mark", F.lit(0)))
+    return join_lookup(rows, marks, ["run_id"], "left").where(~is_passed).drop("mark")
+
+
+def _not_closed(updates: DataFrame, known: DataFrame) -> DataFrame:
+    return join_lookup(_beyond_marks(updates, _marks(known)), known.select(*ROUND), ROUND, "left_anti")
+
+
+def _advance_marks(known: DataFrame, runs: DataFrame | None) -> DataFrame:
+    """Move each mark to the end of the unbroken rounds after it. Given the ``runs``, it passes only planned rounds."""
+    marks, held = _marks(known), known.where(~F.col("is_mark"))
+    numbers = held.where(F.col("round_no") > 0).select(*ROUND)
+    followed = numbers.withColumn("round_no", F.col("round_no") - 1)
+    ends = numbers.union(marks).join(followed, ROUND, "left_anti").groupBy("run_id").agg(F.min("round_no").alias("end"))
+    if runs is not None:
+        planned = ends.join(with_defaults(runs).select("run_id", "num_rounds"), "run_id", "left")
+        ends = planned.select("run_id", F.least("end", "num_rounds").alias("end"))
+    moved = marks.union(ends).groupBy("run_id").agg(F.max("mark").alias("mark"))
+    as_rows = moved.where(F.col("mark") > 0).select("run_id", "mark", F.lit(None), F.lit(True))
+    return _beyond_marks(held, moved).union(as_rows)
+
+
+def _apply_rounds(unapplied: DataFrame, closed: DataFrame, runs: DataFrame, output: str, batch_id: int) -> None:
+    models = state(closed.sparkSession, output, "models").open(closed, batch_id)
+    runs = runs.join(closed, "run_id", "left_semi")
+    stepped = latest_models(trajectories(_resumed(runs, models.rows), unapplied, round_blocks(runs)))
+    models.replace(first_per_key(models.rows.unionByName(stepped), ["run_id"], [F.desc("rounds_applied")]))
