@@ -16,8 +16,10 @@ from partyframe.jobs import (
     coordinator_rounds,
     counter_replay,
     counter_state,
+    csv_import,
     feature_statistics,
     file_import,
+    landing_collect,
     latest_scores,
     layouts,
     model_tables,
@@ -42,9 +44,11 @@ def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
 
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
+    "collect-files": landing_collect.run,
     "ingest-scores": score_ingest.run,
     "ingest-samples": sample_ingest.run,
     "import-table": bulk_import.run,
+    "import-csv": csv_import.run,
     "import-files": file_import.run,
     "import-lines": file_import.run_lines,
     "infer-schema": file_import.run_schema_inference,
@@ -97,7 +101,8 @@ OPTION_HELP = {
     "fraction": "share of the rows to sample",
     "inbox": "folder into which Parquet files are delivered",
     "interval": "keep running, with a batch this often, such as '1 minute'",
-    "landing": "folder into which the parties deliver files",
+    "keep_updates": "also store every party's gradient in every round",
+    "landing": "folder into which the parties deliver files, on any store; to read them, also a table of collect-files",
     "load_no": "number of this load; one that was applied before is skipped",
     "max_rounds": "most rounds to run",
     "minimum": "lowest scaled score that is kept",
@@ -108,12 +113,13 @@ OPTION_HELP = {
     "parties": "Parquet location of the registry of parties",
     "pass_mark": "lowest scaled score that passes",
     "percentiles": "which percentiles to estimate",
-    "piece_bytes": "several tasks share a larger JSON-lines or Parquet file",
+    "piece_bytes": "several tasks share a larger Parquet file",
     "plain_mean": "let every party count equally, whatever its size",
     "query": "module and function, such as scores.top_five_scores",
     "rate": "learning rate",
     "robust": f"combine the gradients by their {' or '.join(training.ROBUST_REDUCERS)} and not by an average",
     "rounds": "rounds to run",
+    "rule": "your own local rule, as module:name",
     "runs": "Parquet location of the training runs",
     "samples": "Parquet location of the parties' samples",
     "schema": "the records' columns, such as 'name string, score bigint'",

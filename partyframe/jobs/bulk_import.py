@@ -1,27 +1,25 @@
 """Import chosen columns and rows from plain files of any size into one stored table."""
 
+import json
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from partyframe.arrow import as_struct
-from partyframe.sources.csv_files import check_csv, csv_chunks, csv_records
-from partyframe.sources.files import has_suffix, list_folder, select_files
-from partyframe.sources.json_lines import check_json, is_filled, json_lines
-from partyframe.sources.local import to_local
-from partyframe.sources.parquet_files import parse_parquet
-from partyframe.sources.tables import read_paths
-from partyframe.sources.text import in_chunks
-from partyframe.storage import filesystem
-from partyframe.storage.tables import StoredTable
+from partyframe.functions.names import distinct_names
+from partyframe.jobs.csv_import import header_names
+from partyframe.operators.joins import concat
+from partyframe.sources.csv_files import HeadedFiles, as_texts, infer_types
+from partyframe.sources.files import FILES_PER_LOAD, in_loads, list_sources
+from partyframe.sources.json_lines import check_json, is_filled
+from partyframe.sources.scans import scan
+from partyframe.sources.text import scan_lines
+from partyframe.storage.imports import ImportTarget
 
 # The formats, and the endings by which their files are known inside a folder.
 SUFFIXES = {"parquet": (".parquet",), "jsonl": (".jsonl", ".json"), "csv": (".csv",)}
-# Names that Spark's own readers pass over or fail on.
-_AWKWARD_NAME = r"/[_.][^/]*\z|:[^/]*\z|\._COPYING_\z"
-# Endings for which Spark's text reader would unpack a file, whatever it holds.
-_PACKED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def run(
@@ -32,76 +30,61 @@ def run(
     columns: Sequence[str] = (),
     condition: str = "true",
     schema: str | None = None,
+    files_per_load: int = FILES_PER_LOAD,
 ) -> DataFrame:
     """Add the chosen columns and rows of Parquet, JSON-lines or CSV files to a table.
 
     Sources are files, patterns with a star, or folders, of which the files with the format's ending are read. Without
-    a schema it is inferred, for text at the cost of one more pass. A record that does not fit stops the import, and
-    nothing is stored. Returns the whole target table, in which ``format`` says what each row was read from.
+    a schema it is inferred, for text at the cost of one more pass. Any number of files is taken, in loads, and those
+    imported before with the same choice are skipped. A record that does not fit stops the import, and nothing of its
+    load is stored. Returns the whole target table, whose first column says what ``format`` each row was read from; it
+    is named ``format_2`` if the files have a column of that name.
     """
-    chosen = read_files(spark, sources, file_format, schema).where(condition).select(*columns or ["*"])
-    table = StoredTable(spark, target)
-    table.append(chosen.select(F.lit(file_format).alias("format"), "*"))
-    return table.read()
+    table = ImportTarget(spark, target, json.dumps([file_format, list(columns), condition]))
+    loads = in_loads(table.pending(_list(spark, sources, file_format)), files_per_load)
+    for files, records in zip(loads, _read(loads, file_format, schema) if loads else ()):
+        chosen = records.where(condition).select(*columns or ["*"])
+        (label,) = distinct_names(["format"], taken=chosen.columns)
+        table.commit(files, chosen.select(F.lit(file_format).alias(label), "*"))
+    return table.rows.read()
 
 
 def read_files(spark: SparkSession, sources: Sequence[str], file_format: str, schema: str | None = None) -> DataFrame:
-    """The records of the files. No file is ever held whole, and several tasks share a large one unless it is CSV.
+    """The records of the files, with columns matched by name. Spark scans them, whatever their names and stores.
 
-    Parquet goes through Spark's reader, so that a later choice of columns and rows leaves the rest of a file unread.
-    Spark also cuts JSON lines. Its CSV reader would let broken quoting through, so CSV is streamed through Arrow, as
-    are the files whose names Spark passes over.
+    Several tasks share a large file of any format, and a later choice of columns and rows leaves the rest of a Parquet
+    file unread. Text is scanned as lines and checked here, as Spark's parsers would let broken records through.
     """
-    if file_format not in SUFFIXES:
-        raise ValueError(f"unknown format {file_format!r}; choose from {list(SUFFIXES)}")
-    files = _list(spark, sources, SUFFIXES[file_format])
-    if files.isEmpty():
-        raise FileNotFoundError(f"there are no {file_format} files in {', '.join(sources)}")
-    ordinary, awkward = (files.where(F.col("location").rlike(_AWKWARD_NAME) == wanted) for wanted in (False, True))
-    if file_format == "parquet":
-        plain = _read_by_spark(ordinary, file_format, schema)
-        return plain if awkward.isEmpty() else plain.union(_strictly(parse_parquet(awkward, plain.schema)))
-
-    fields = as_struct(schema or _read_by_spark(ordinary, file_format).schema)
-    if file_format == "jsonl":
-        lines = _read_lines(files).where(is_filled(F.col("line")))
-        return _strictly(check_json(lines, F.col("line"), fields, "checked").select("path", "checked.*"))
-    records = in_chunks(files, csv_chunks).select("path", F.explode(csv_records(F.col("content"))).alias("record"))
-    return _strictly(check_csv(records, F.col("record"), fields, "checked").select("path", "checked.*"))
+    return next(_read([_list(spark, sources, file_format)], file_format, schema))
 
 
-def _list(spark: SparkSession, sources: Sequence[str], suffixes: Sequence[str]) -> DataFrame:
-    selectors = list(_selectors(spark, sources))
-    files = list_folder(spark, selectors[0].partition("*")[0].rpartition("/")[0] + "/", selectors)
-    named = [selector for selector in selectors if not selector.endswith("/")]
-    files = files.select(F.col("location").alias("path"), "location", "file_bytes")
-    return files.where(has_suffix(*suffixes)).union(select_files(files.where(~has_suffix(*suffixes)), named))
-
+def _list(spark: SparkSession, sources: Sequence[str], file_format: str) -> DataFrame:
+    if file_format not in SUFFIXES:
+        raise ValueError(f"unknown format {file_format!r}; choose from {list(SUFFIXES)}")
+    return list_sources(spark, sources, SUFFIXES[file_format])
 
-def _selectors(spark: SparkSession, sources: Sequence[str]) -> Iterator[str]:
-    for source in sources:
-        yield filesystem.qualify(spark, source) + ("/" if filesystem.is_folder(spark, source) else "")
 
+def _read(loads: Sequence[DataFrame], file_format: str, schema: str | None) -> Iterator[DataFrame]:
+    """The records of each load, all with one schema."""
+    if file_format == "csv":
+        headed = [HeadedFiles(files) for files in loads]
 
-def _read_by_spark(files: DataFrame, file_format: str, schema: str | None = None, **options: str) -> DataFrame:
-    paths = map(filesystem.escape_wildcards, to_local(files.select("location"))["location"].to_pylist())
-    source = "json" if file_format == "jsonl" else file_format
-    return read_paths(files.sparkSession, paths, source, schema, multiLine=file_format == "csv", **options)
+        def parse(fields: StructType) -> list[DataFrame]:
+            return [_strictly(files.parse(fields)) for files in headed]
 
+        return iter(parse(as_struct(schema or infer_types(concat(parse(as_texts(header_names(headed))))))))
 
-def _read_lines(files: DataFrame) -> DataFrame:
-    """``path`` and ``line`` as :func:`json_lines` cuts them. Spark drops a leading byte order mark itself."""
-    is_streamed = F.col("location").rlike(_AWKWARD_NAME) | F.col("location").rlike(_PACKED_NAME)
-    scanned = _read_by_spark(files.where(~is_streamed), "text", "value string", lineSep="\n")
-    # Spark gives the path as a URI, in which a plus stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = scanned.select(path.alias("path"), F.make_valid_utf8("value").alias("line"))
-    streamed = files.where(is_streamed)
-    return lines if streamed.isEmpty() else lines.union(json_lines(streamed).select(lines.columns))
+    source, options = ("json", {}) if file_format == "jsonl" else ("parquet", {"mergeSchema": "true"})
+    fields = as_struct(schema or concat([scan(files, source, **options) for files in loads]).schema)
+    if file_format == "parquet":
+        return (scan(files, source, fields) for files in loads)
+    lines = (scan_lines(files, line_feed_only=True).where(is_filled(F.col("line"))) for files in loads)
+    return (_strictly(check_json(each, F.col("line"), fields, "checked")) for each in lines)
 
 
-def _strictly(records: DataFrame) -> DataFrame:
-    """The columns between a path and an error, which may share their names. Any error stops the job."""
+def _strictly(parsed: DataFrame) -> DataFrame:
+    """The fields in the struct ``checked``, which may have any names. An error stops the job."""
+    records = parsed.select("location", "checked.*")
     named = records.toDF("_path", *records.columns[1:-1], "_error")
     refusal = F.raise_error(F.concat_ws(": ", "_path", "_error"))
     return named.where(F.when(F.isnull("_error"), True).otherwise(refusal)).drop("_path", "_error")

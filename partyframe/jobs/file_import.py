@@ -1,4 +1,7 @@
-"""Turn the files in a landing folder into tables: decoded by format, as lines, as a schema or as an inventory."""
+"""Turn the files in a landing folder into tables: decoded by format, as lines, as a schema or as an inventory.
+
+In place of the folder, each job takes a table into which its files have been collected.
+"""
 
 import codecs
 import logging
@@ -14,7 +17,7 @@ from partyframe.jobs.score_ingest import RECORD_SCHEMA
 from partyframe.sources.csv_files import parse_csv
 from partyframe.sources.decoding import READ_BYTES, damage, describe_files, intact, record_decoder
 from partyframe.sources.deliveries import RECORD_SUFFIXES, parse_deliveries
-from partyframe.sources.files import has_suffix, list_folder, with_suffix
+from partyframe.sources.files import has_suffix, open_files, with_suffix
 from partyframe.sources.images import UNSUPPORTED, parse_images, read_image
 from partyframe.sources.json_lines import infer_schema, json_lines, parse_json
 from partyframe.sources.parquet_files import parse_parquet
@@ -48,23 +51,23 @@ def run(
 
     Replaces the table at ``output``, in which damage shows as rows with an ``error``, and returns the intact rows.
     """
-    return store_decoded(decode(list_folder(spark, landing, selectors), extension, schema), output)
+    return store_decoded(decode(open_files(spark, landing, selectors), extension, schema), output)
 
 
 def run_lines(spark: SparkSession, landing: str, output: str, suffix: str = ".txt") -> DataFrame:
     """Store the text files below a landing folder as one row per line."""
-    return StoredTable(spark, output).replace(split_lines(with_suffix(list_folder(spark, landing), suffix)))
+    return StoredTable(spark, output).replace(split_lines(with_suffix(open_files(spark, landing), suffix)))
 
 
 def run_schema_inference(spark: SparkSession, landing: str, output: str, suffix: str = ".jsonl") -> DataFrame:
     """Store the fields and types of the JSON lines below a landing folder."""
-    lines = json_lines(with_suffix(list_folder(spark, landing), suffix))
+    lines = json_lines(with_suffix(open_files(spark, landing), suffix))
     return StoredTable(spark, output).replace(infer_schema(lines))
 
 
 def run_inventory(spark: SparkSession, landing: str, output: str, selectors: Sequence[str] = ()) -> DataFrame:
     """Store the time, size and digest of the files below a landing folder, or of those that selectors choose."""
-    return StoredTable(spark, output).replace(describe_files(list_folder(spark, landing, selectors)))
+    return StoredTable(spark, output).replace(describe_files(open_files(spark, landing, selectors)).drop("content"))
 
 
 def decode(files: DataFrame, extension: str, schema: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from partyframe.operators.joins import join_lookup, restrict
 from partyframe.sources import tar_shards
 from partyframe.sources.decoding import record_decoder
 from partyframe.sources.deliveries import decode_by_suffix, without_paths
-from partyframe.sources.files import list_folder, with_suffix
+from partyframe.sources.files import open_files, with_suffix
 from partyframe.sources.generated import DEFAULT_PARTY_WIDTH
 from partyframe.sources.json_lines import refuse_constant
 from partyframe.sources.record_shards import read_examples
@@ -36,7 +36,7 @@ def run(spark: SparkSession, landing: str, parties: str, target: str) -> DataFra
     A sample is good if its party is registered and its features are as many finite numbers as that party declared.
     Returns all good samples of the target table, which the training jobs take as their input.
     """
-    load_new(list_folder(spark, landing), read_checked(spark, parties, "parties", ["party_id", "dim"]), target)
+    load_new(open_files(spark, landing), read_checked(spark, parties, "parties", ["party_id", "dim"]), target)
     return read_samples(spark, target)
 
 

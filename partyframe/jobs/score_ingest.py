@@ -1,23 +1,21 @@
 """Load delivered CSV, JSON-lines and Parquet score files into one validated table.
 
 A load stores its good records, its quarantined ones and the list of its files in a single commit. A job that stops
-therefore leaves each file either wholly loaded or untouched, and the next run takes up the untouched ones.
+therefore leaves each file either wholly loaded or untouched, and the next run takes up the untouched ones. A Parquet file
+whose damage shows only after some records is marked as withdrawn, and reading the scores leaves those records out.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyframe.sources.decoding import PIECE_BYTES
+from partyframe.operators.joins import join_lookup
+from partyframe.operators.ordering import first_per_key
 from partyframe.sources.deliveries import RECORD_SUFFIXES, parse_deliveries, without_paths
-from partyframe.sources.files import list_folder, with_suffix
-from partyframe.storage.sorted_store import read_sorted, write_sorted
+from partyframe.sources.files import FILES_PER_LOAD, in_loads, is_listing, open_files, with_suffix
+from partyframe.sources.parquet_files import PIECE_BYTES, is_withdrawal
 from partyframe.storage.tables import StoredTable
-from partyframe.storage.workspace import working_folder
 
 RECORD_SCHEMA = "party string, name string, score bigint"
-FILES_PER_LOAD = 100_000
 _TARGET_SCHEMA = f"path string, {RECORD_SCHEMA}, record string, error string, outcome string"
 
 
@@ -29,8 +27,8 @@ def run(
     Files loaded before are not opened. The others are streamed, whatever their names and sizes. Returns all good
     records of the target table.
     """
-    waiting = _not_loaded(list_folder(spark, landing).drop("modified_at"), target)
-    for load in _in_loads(waiting, files_per_load):
+    waiting = _not_loaded(open_files(spark, landing).drop("modified_at"), target)
+    for load in in_loads(waiting, files_per_load) if is_listing(waiting) else [waiting]:
         _load(load, target, piece_bytes)
     return read_scores(spark, target)
 
@@ -42,25 +40,20 @@ def load_new(files: DataFrame, target: str) -> None:
 
 def read_scores(spark: SparkSession, target: str) -> DataFrame:
     """The good records, each with its file's ``path``."""
-    return _read(spark, target, "good").select("path", "party", "name", "score")
+    good, withdrawn = (_read(spark, target, outcome) for outcome in ("good", "withdrawn"))
+    return join_lookup(good, withdrawn.select("path"), ["path"], "left_anti").select("path", "party", "name", "score")
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """Bad records with their text, and unreadable files, each with its ``path`` and ``reason``."""
-    return _read(spark, target, "quarantined").select("path", F.col("error").alias("reason"), "record")
-
-
-def _in_loads(files: DataFrame, files_per_load: int) -> Iterator[DataFrame]:
-    queue = StoredTable(files.sparkSession, working_folder(files.sparkSession, "waiting"))
-    write_sorted(files, ["path"], queue)
-    placed = read_sorted(queue)
-    for first in range(1, queue.read().count() + 1, files_per_load):
-        yield placed.where(F.col("place").between(first, first + files_per_load - 1)).drop("place")
+    withdrawn = first_per_key(_read(spark, target, "withdrawn"), ["path"], ["error"])
+    return _read(spark, target, "quarantined").union(withdrawn).select("path", F.col("error").alias("reason"), "record")
 
 
 def _load(files: DataFrame, target: str, piece_bytes: int = PIECE_BYTES) -> None:
     is_bad = F.col("error").isNotNull()
-    outcome = F.when(F.col("is_file"), "loaded").when(is_bad, "quarantined").otherwise("good")
+    outcome = F.when(F.col("is_file"), "loaded").when(is_withdrawal(F.col("error")), "withdrawn")
+    outcome = outcome.when(is_bad, "quarantined").otherwise("good")
     rows = parse_deliveries(files, RECORD_SCHEMA, piece_bytes)
     judged = rows.withColumns({"record": F.when(is_bad, F.col("record")), "outcome": outcome}).drop("is_file")
     StoredTable(files.sparkSession, target).append(judged, partition_by=["outcome"])

@@ -4,71 +4,119 @@ Spark's CSV source cannot read files that are held in a column, and it is lenien
 it accepts padded and signed numbers, and rewrites line ends inside quotes. Three patterns do the job in the JVM.
 """
 
-import re
-from codecs import BOM_UTF8
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 from partyframe.arrow import as_struct
-from partyframe.sources.decoding import READ_BYTES, Source
-from partyframe.sources.text import as_text, in_chunks
+from partyframe.sources.csv_splits import QUOTED, RECORD, scan_records
+from partyframe.sources.files import is_listing
+from partyframe.sources.local import to_local
+from partyframe.sources.scans import with_file_columns
+from partyframe.sources.text import as_text
 
-# A quote that is not closed within this many bytes is a stray one.
-MAX_RECORD_BYTES = 256 << 20
-
-_QUOTED = r'"(?:[^"]++|"")*+"'
-# When cutting a file into records, a stray quote counts as an ordinary character, so that it spoils one record only.
-_ANY_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n)?"
-_FIELD_AND_COMMA = rf'({_QUOTED}|[^,"]*+),'
-_CLOSED_FIELD = rf'(?:(?={_QUOTED})|(?!")){_ANY_FIELD}'
-_WHOLE_RECORDS = re.compile(rf"(?:{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\r?\n)*+".encode())
+# The types that a column may be inferred to have, in the order in which they are tried.
+INFERRED_TYPES = ("bigint", "double", "boolean", "timestamp_ntz")
+_FIELD_AND_COMMA = rf'({QUOTED}|[^,"]*+),'
 
 
 def parse_csv(files: DataFrame, schema: StructType | str) -> DataFrame:
-    """One row per record after each file's header, with its raw text in ``record``.
+    """One row per record after each file's header, with its raw text in ``record``. Fields are taken by position.
 
     Empty lines are skipped and empty fields are null. A record with the wrong number of fields, broken quoting or a
     value that does not fit its type has an ``error`` and null fields. An integer is an optional minus, then digits.
-    One task streams a whole file, as quoted line breaks leave no safe place to start in the middle.
+    Several tasks share a large listed file.
     """
-    schema, chunks = as_struct(schema), in_chunks(files, csv_chunks)
-    carried = chunks.drop("content").columns
-    records = chunks.select(*carried, F.explode(csv_records(F.col("content"))).alias("record"))
+    schema = as_struct(schema)
+    if is_listing(files):
+        texts = with_file_columns(scan_records(files)[1].drop("header"), files)
+    else:
+        texts = files.withColumn("records", csv_records(F.col("content"))).drop("content")
+    carried = texts.drop("records").columns
+    records = texts.select(*carried, F.explode("records").alias("record"))
     checked = check_csv(records, F.col("record"), schema, "_checked").select(*carried, "record", "_checked.*")
     return checked.select(*carried, *schema.names, "record", "error")
 
 
+class HeadedFiles:
+    """Listed CSV files whose columns are known only by each file's own header."""
+
+    def __init__(self, files: DataFrame) -> None:
+        self._headers, self._records = scan_records(files)
+
+    def names(self) -> list[str]:
+        """Every name in any header, the leftmost first, and as often as some header repeats it."""
+        places = self._headers.select("header").distinct().select("header", F.posexplode(_split(F.col("header"))))
+        uses = places.groupBy("header", "col").agg(F.count("*").alias("times"), F.min("pos").alias("pos"))
+        found = to_local(uses.groupBy("col").agg(F.max("times").alias("times"), F.min("pos").alias("pos")))
+        in_order = found.sort_by([("pos", "ascending"), ("col", "ascending")]).to_pylist()
+        return [row["col"] for row in in_order for _ in range(row["times"])]
+
+    def parse(self, schema: StructType) -> DataFrame:
+        """``location``, ``record`` and the struct ``checked`` of :func:`check_csv`, with columns matched by exact name.
+
+        A declared column that a file lacks is null, and its other columns are ignored. A name that is declared twice
+        takes a header's first and second column of that name. A record needs as many fields as its own header.
+        """
+        names, declared = F.col("names"), schema.names
+        numbers = F.transform(names, lambda _, number: number)
+
+        def place(name: str, earlier: int) -> Column:
+            return F.get(F.filter(numbers, lambda number: F.get(names, number) == name), earlier)
+
+        places = F.array(*(place(name, declared[:own].count(name)) for own, name in enumerate(declared)))
+        headed = self._records.withColumn("names", _split(F.col("header")))
+        headed = headed.select("location", F.array_size(names).alias("width"), places.alias("places"), "records")
+        records = headed.withColumn("record", F.explode("records")).drop("records")
+        layout = F.col("width"), [F.get("places", own) for own in range(len(declared))]
+        return check_csv(records, F.col("record"), schema, "checked", *layout).select("location", "record", "checked")
+
+
+def as_texts(names: Sequence[str]) -> StructType:
+    """A schema that leaves each of these columns as text."""
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def infer_types(texts: DataFrame) -> StructType:
+    """Give each column of texts the first of the ``INFERRED_TYPES`` that all its values have, if there is one."""
+    kinds = [DataType.fromDDL(kind) for kind in INFERRED_TYPES]
+    plain = texts.toDF(*(f"_{place}" for place in range(len(texts.columns))))
+
+    def fits(text: Column) -> Column:
+        return F.array(*(F.count(_convert(text, kind)) == F.nullif(F.count(text), F.lit(0)) for kind in kinds))
+
+    found = plain.agg(*(fits(F.col(name)) for name in plain.columns)).first() if plain.columns else ()
+    chosen = (next((kind for kind, fit in zip(kinds, each) if fit), StringType()) for each in found)
+    return StructType(list(map(StructField, texts.columns, chosen)))
+
+
 def csv_records(content: Column) -> Column:
     """The text of each record after the header."""
-    without_header = F.regexp_replace(as_text(content), rf"\A(?:\r?\n)*+{_RECORD}", "")
-    return F.array_remove(F.regexp_extract_all(without_header, F.lit(_RECORD)), "")
-
-
-def csv_chunks(source: Source, size: int = READ_BYTES) -> Iterator[bytes]:
-    """Cut a file between records. A chunk after the header gets a header of its own, for the parser to skip."""
-    file, header = source.file, BOM_UTF8
-    held = file.read(max(size, len(BOM_UTF8))).removeprefix(BOM_UTF8)
-    while more := file.read(max(size, len(held))):
-        end = _WHOLE_RECORDS.match(held).end() if b'"' in held else held.rfind(b"\n") + 1
-        if not end and len(held) > MAX_RECORD_BYTES:
-            end = held.find(b"\n") + 1
-        if end:
-            yield header + held[:end]
-            header = header if re.fullmatch(rb"(?:\r?\n)*+", held[:end]) else b"header\n"
-        held = held[end:] + more
-    yield header + held
-
-
-def check_csv(rows: DataFrame, record: Column, schema: StructType, name: str) -> DataFrame:
-    """Add the struct ``name`` with the declared fields of each ``record``, or the ``error`` that it has."""
-    texts = [F.nullif(F.get("_texts", place), F.lit("")) for place in range(len(schema))]
+    without_header = F.regexp_replace(as_text(content), rf"\A(?:\r?\n)*+{RECORD}", "")
+    return F.array_remove(F.regexp_extract_all(without_header, F.lit(RECORD)), "")
+
+
+def check_csv(
+    rows: DataFrame,
+    record: Column,
+    schema: StructType,
+    name: str,
+    width: Column | None = None,
+    places: Sequence[Column] | None = None,
+) -> DataFrame:
+    """Add the struct ``name`` with the declared fields of each ``record``, or the ``error`` that it has.
+
+    A record has to have ``width`` fields, with the declared ones at ``places``. By default it has just those, in order.
+    """
+    width = F.lit(len(schema)) if width is None else width
+    texts = [F.nullif(F.get("_texts", place), F.lit("")) for place in places or range(len(schema))]
     values = {f"_value_{place}": _convert(texts[place], field.dataType) for place, field in enumerate(schema)}
-    error = F.when(F.col("_texts").isNull(), "broken quoting").when(
-        F.array_size("_texts") != len(schema), f"not {len(schema)} fields"
+    error = (
+        F.when(width.isNull(), "broken quoting in the header")
+        .when(F.col("_texts").isNull(), "broken quoting")
+        .when(F.array_size("_texts") != width, F.concat(F.lit("not "), width, F.lit(" fields")))
     )
     for field, text, value in zip(schema, texts, values):
         error = error.when(text.isNotNull() & F.isnull(value), f"{field.name} is not a {field.dataType.simpleString()}")

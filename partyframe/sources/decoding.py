@@ -1,4 +1,7 @@
-"""Decoding files in parallel. Each task streams one file, or one piece of a large file, at a time."""
+"""Decoding in parallel the formats that Spark has no reader for, one file or piece of a file at a time.
+
+A task streams a file if it can open its store. From any other store, Spark fetches the whole file for it.
+"""
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -12,9 +15,9 @@ from pyspark.sql.types import StructType
 
 from partyframe.arrow import as_struct, buffered, from_records, repeat_row
 from partyframe.session import parallelism
-from partyframe.sources.files import SOURCE_COLUMNS, Stores, has_suffix
+from partyframe.sources.files import SOURCE_COLUMNS, is_listing, is_streamed, with_content
+from partyframe.sources.stores import Stores
 
-PIECE_BYTES = 64 << 20
 READ_BYTES = 1 << 20
 
 
@@ -51,24 +54,11 @@ def decode_files(files: DataFrame, decoder: Decoder, schema: StructType | str) -
                     yield from (repeat_row(beside, index, rows) for rows in decoder(source, arrow_schema))
 
     # A listing is few bytes but much work, so its number of tasks is not left to adaptive execution.
-    files = files.repartition(parallelism(files.sparkSession)) if is_listing(files) else files
+    if is_listing(files):
+        files = files.repartition(parallelism(files.sparkSession)) if is_streamed(files) else with_content(files)
     return files.mapInArrow(lambda batches: buffered(decode(batches)), StructType([*carried, *decoded]))
 
 
-def is_listing(files: DataFrame) -> bool:
-    """Whether the files lie in a folder rather than in a column."""
-    return "location" in files.columns
-
-
-def in_pieces(files: DataFrame, piece_bytes: int, *suffixes: str) -> DataFrame:
-    """Give a listed file, if it has one of the ``suffixes``, a row for each piece that a task should read of it."""
-    if not is_listing(files):
-        return files
-    needed = F.when(has_suffix(*suffixes or [""]), F.ceil(F.col("file_bytes") / max(piece_bytes, 1)))
-    counted = files.withColumn("pieces", F.greatest(needed, F.lit(1)))
-    return counted.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-
-
 def record_decoder(decode: Callable[[pa.NativeFile], Iterable[Mapping[str, Any]]]) -> Decoder:
     """Make a decoder of a function that yields one mapping per row."""
     return lambda source, schema: from_records(decode(source.file), schema)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partyframe.arrow import as_struct, from_records
-from partyframe.operators.joins import join_history, restrict
-from partyframe.sources.csv_files import check_csv, csv_chunks, csv_records
-from partyframe.sources.decoding import PIECE_BYTES, Decoder, Source, decode_files, in_pieces, is_listing
-from partyframe.sources.files import SOURCE_COLUMNS, has_suffix
-from partyframe.sources.json_lines import check_json, is_filled
-from partyframe.sources.parquet_files import decode_parquet, unsplit_damaged
-from partyframe.sources.text import chunk_decoder, line_chunks, lines_of
+from partyframe.operators.joins import concat, join_history, restrict
+from partyframe.sources.csv_files import check_csv, csv_records, parse_csv
+from partyframe.sources.decoding import Decoder, Source, decode_files, record_decoder
+from partyframe.sources.files import SOURCE_COLUMNS, has_suffix, is_listing, with_suffix
+from partyframe.sources.json_lines import check_json, is_filled, json_lines, parse_json
+from partyframe.sources.parquet_files import PIECE_BYTES, decode_parquet, in_pieces
+from partyframe.sources.text import lines_of
 
 RECORD_SUFFIXES = (".csv", ".jsonl", ".parquet")
 
@@ -46,7 +46,11 @@ def parse_deliveries(
     piece_bytes: int = PIECE_BYTES,
     others: Mapping[str, Decoder] | None = None,
 ) -> DataFrame:
-    """:func:`decode_by_suffix` for CSV, JSON lines, Parquet and ``others``, with the text of each ``record``."""
+    """:func:`decode_by_suffix` for CSV, JSON lines, Parquet and ``others``, with the text of each ``record``.
+
+    It is left to the caller, who stores or counts the rows anyway, to take back the records of a Parquet file that has
+    an error for which ``is_withdrawal`` holds.
+    """
     schema = as_struct(schema)
     outcome = [*schema.names, "error"]
 
@@ -55,10 +59,18 @@ def parse_deliveries(
             columns = [batch[name] if name in outcome else pa.nulls(len(batch)) for name in arrow_schema.names]
             yield pa.record_batch(columns, schema=arrow_schema)
 
-    decoders = {".csv": chunk_decoder(csv_chunks), ".jsonl": chunk_decoder(line_chunks), ".parquet": decode_declared}
-    pieces = unsplit_damaged(in_pieces(files, piece_bytes, ".jsonl", ".parquet"), schema)
-    rows = decode_by_suffix(pieces, decoders | dict(others or {}), StructType([*schema]).add("content", "binary"))
+    decoders, is_text = {".parquet": decode_declared, **(others or {})}, has_suffix(".csv", ".jsonl")
+    if is_listing(files):
+        parts = [
+            decode_by_suffix(in_pieces(files.where(~is_text), piece_bytes), decoders, schema),
+            files.where(is_text).drop(*SOURCE_COLUMNS).withColumn("is_file", F.lit(True)),
+            parse_csv(with_suffix(files, ".csv"), schema),
+            parse_json(json_lines(with_suffix(files, ".jsonl")), schema),
+        ]
+        return concat(parts).fillna(False, ["is_file"])
 
+    decoders |= dict.fromkeys([".csv", ".jsonl"], record_decoder(lambda file: [{"content": file.read()}]))
+    rows = decode_by_suffix(files, decoders, StructType([*schema]).add("content", "binary"))
     content, record, is_csv = F.col("content"), F.col("record"), has_suffix(".csv")
     texts = F.when(is_csv, csv_records(content)).otherwise(lines_of(content, line_feed_only=True))
     carried = [*files.drop(*SOURCE_COLUMNS).columns, "is_file"]

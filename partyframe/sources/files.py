@@ -1,39 +1,58 @@
 """Delivered files, and ways to choose among them.
 
-A frame of files has a ``path`` and either the ``content`` or, from :func:`list_folder`, the ``location`` from which a
-task streams it. Every reader takes both, and parses them with the same code whatever a file's name or size.
+A frame of files has a ``path`` and either the ``content`` or, from :func:`list_folder`, its ``location`` on any store
+that the cluster is set up for. Every reader takes both, and gives the same rows whatever a file's name or size.
 
 A selector is either a folder, written with a final slash, which chooses everything below it, or a pattern that has to
 match the whole path and in which ``*`` stands for any characters but a slash.
 
-Folders are read through Arrow's file systems, because Spark's skip names that begin with ``_`` or ``.``, fail on a
-colon, and give no row for an empty file.
+Spark's own listing would not do for deliveries, as it leaves out empty files and names that begin with ``_`` or ``.``.
 """
 
 import re
 from collections.abc import Iterator, Sequence
-from functools import cache, partial, reduce
+from functools import partial, reduce
+from itertools import batched
 from operator import or_
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.arrow import from_records
+from partyframe.operators.joins import concat
 from partyframe.session import parallelism
+from partyframe.sources.scans import located, scan, with_file_columns
+from partyframe.sources.stores import URI, Stores, streamed_schemes
 from partyframe.storage import filesystem
-from partyframe.storage.workspace import materialize
+from partyframe.storage.sorted_store import read_sorted, write_sorted
+from partyframe.storage.tables import StoredTable
+from partyframe.storage.workspace import materialize, working_folder
 
 # The columns that say where a file's bytes are. A reader carries all other columns along.
 SOURCE_COLUMNS = ("content", "location", "file_bytes", "piece", "pieces")
+FILES_PER_LOAD = 100_000
 
-_URI = re.compile(r"(?P<store>[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?)(?P<path>/.*)", re.DOTALL)
+_FILE = "location string, file_bytes bigint, millis bigint"
 _ENTRY = "location string, is_folder boolean, file_bytes bigint, millis bigint"
 # The folders down to this depth are dealt out anew, so that the deliveries of different parties are listed in parallel.
 _DEALT_LEVELS = 2
 
 
+def is_listing(files: DataFrame) -> bool:
+    """Whether the files lie in a folder rather than in a column."""
+    return "location" in files.columns
+
+
+def open_files(spark: SparkSession, landing: str, selectors: Sequence[str] = ()) -> DataFrame:
+    """The files of a landing folder, or of a table into which they have been collected."""
+    table = StoredTable(spark, landing)
+    if not table.versions():
+        return list_folder(spark, landing, selectors)
+    files = table.read().select("path", "modified_at", "content")
+    return select_files(files, selectors) if selectors else files
+
+
 def with_suffix(files: DataFrame, *suffixes: str) -> DataFrame:
     """The files whose path ends in one of the ``suffixes``. Case matters, and an unfinished ``.csv.tmp`` is no CSV."""
     return files.where(has_suffix(*suffixes))
@@ -53,7 +72,7 @@ def list_folder(spark: SparkSession, root: str, selectors: Sequence[str] = ()) -
     """``path``, ``modified_at``, ``location`` and ``file_bytes`` of all files below ``root``, or of those selected.
 
     Paths are relative to ``root``. A selector may also be a full URI, for instance of another bucket; files outside
-    ``root`` keep their URI as path. Tasks list only the folders that a selector can reach, and no file is opened.
+    ``root`` keep their URI as path. Only the folders that a selector can reach are listed, and no file is opened.
     """
     root = _folder_uri(spark, root)
     if not filesystem.exists(spark, root):
@@ -62,23 +81,53 @@ def list_folder(spark: SparkSession, root: str, selectors: Sequence[str] = ()) -
     folders = {selector.partition("*")[0].rpartition("/")[0] + "/" for selector in absolute}
     outermost = [folder for folder in folders if not any(folder.startswith(other) for other in folders - {folder})]
 
-    entries = spark.createDataFrame(pa.table({"location": outermost, "is_folder": [True] * len(outermost)}))
-    for _ in range(_DEALT_LEVELS):
-        entries = entries.mapInArrow(partial(_open_folders, False), _ENTRY).repartition(parallelism(spark))
-    entries = entries.mapInArrow(partial(_open_folders, True), _ENTRY)
+    by_tasks = [folder for folder in outermost if folder.partition(":")[0] in streamed_schemes(spark)]
+    listings = [_list_by_hadoop(spark, folder) for folder in outermost if folder not in by_tasks]
+    entries = concat([*listings, _list_in_tasks(spark, by_tasks)] if by_tasks else listings)
 
     location = F.col("location")
     path = F.when(location.startswith(root), F.substr(location, F.lit(len(root) + 1))).otherwise(location)
     in_utc = F.timestamp_add("MILLISECOND", F.col("millis"), F.lit("1970-01-01").cast("timestamp_ntz"))
-    files = entries.where(~F.col("is_folder") & _is_selected(location, absolute))
+    files = entries.where(_is_selected(location, absolute))
     return materialize(files.select(path.alias("path"), in_utc.alias("modified_at"), location, "file_bytes"), "files")
 
 
-def read_folder(spark: SparkSession, root: str, selectors: Sequence[str] = ()) -> DataFrame:
-    """:func:`list_folder` as ``path``, ``modified_at`` and ``content``, which Spark limits to 2 GB a value.
+def list_sources(spark: SparkSession, sources: Sequence[str], suffixes: Sequence[str]) -> DataFrame:
+    """A listing of files, of patterns with a star, and of those files in folders that have one of the ``suffixes``.
 
-    A file that a filter on the other two excludes is not opened.
+    Each file is listed once, with its location as ``path``. It is an error if there is none.
     """
+    selectors = [filesystem.qualify(spark, each) + "/" * filesystem.is_folder(spark, each) for each in sources]
+    files = list_folder(spark, selectors[0].partition("*")[0].rpartition("/")[0] + "/", selectors)
+    is_named = _is_selected(F.col("path"), [selector for selector in selectors if not selector.endswith("/")])
+    files = files.withColumn("path", F.col("location")).where(has_suffix(*suffixes) | is_named)
+    if files.isEmpty():
+        raise FileNotFoundError(f"there are no {' or '.join(suffixes)} files in {', '.join(sources)}")
+    return files
+
+
+def in_loads(files: DataFrame, files_per_load: int = FILES_PER_LOAD) -> list[DataFrame]:
+    """Cut a listing, in the order of its paths, into stored parts of which the application can hold the names."""
+    files = materialize(files, "files")
+    if (count := files.count()) <= files_per_load:
+        return [files] if count else []
+    queue = StoredTable(files.sparkSession, working_folder(files.sparkSession, "waiting"))
+    write_sorted(files, ["path"], queue)
+    placed, firsts = read_sorted(queue), range(1, count + 1, files_per_load)
+    return [placed.where(F.col("place").between(first, first + files_per_load - 1)).drop("place") for first in firsts]
+
+
+def read_folder(spark: SparkSession, root: str, selectors: Sequence[str] = ()) -> DataFrame:
+    """:func:`list_folder` as ``path``, ``modified_at`` and ``content``."""
+    return with_content(list_folder(spark, root, selectors))
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """Replace each listed file's location by its ``content``, which Spark limits to 2 GB. Tasks fetch the bytes."""
+    if not is_streamed(files):
+        is_empty = F.col("file_bytes") == 0
+        filled = with_file_columns(located(scan(files.where(~is_empty), "binaryFile"), "content"), files)
+        return filled.unionByName(files.where(is_empty).drop(*SOURCE_COLUMNS).withColumn("content", F.lit(b"")))
 
     @F.arrow_udf("binary")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -87,37 +136,30 @@ def read_folder(spark: SparkSession, root: str, selectors: Sequence[str] = ()) -
             with stores.open(location) as file:
                 yield pa.array([file.read()])
 
-    files = list_folder(spark, root, selectors).repartition(parallelism(spark))
-    return files.select("path", "modified_at", read("location").alias("content"))
+    dealt = files.repartition(parallelism(files.sparkSession))
+    return dealt.select(*files.drop(*SOURCE_COLUMNS).columns, read("location").alias("content"))
 
 
-class Stores:
-    """Inside a task: reaches files by their location, with one connection to each store."""
+def is_streamed(files: DataFrame) -> bool:
+    """Whether Python tasks can open all the listed files themselves."""
+    scheme = F.substring_index("location", ":", 1)
+    return files.where(~scheme.isin(streamed_schemes(files.sparkSession))).isEmpty()
 
-    def __init__(self) -> None:
-        self._connect = cache(lambda store: fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", store) + "/"))
 
-    def open(self, location: str) -> pa.NativeFile:
-        """A file that can be read from any position."""
-        store, path = _URI.match(location).groups()
-        system, top = self._connect(store)
-        return system.open_input_file(top.rstrip("/") + path)
+def _list_by_hadoop(spark: SparkSession, folder: str) -> DataFrame:
+    """The application lists the store with the cluster's settings, and stores the names page by page."""
+    pages = working_folder(spark, "listing")
+    for page in batched(filesystem.walk(spark, folder), FILES_PER_LOAD):
+        columns = dict(zip(["location", "file_bytes", "millis"], zip(*page)))
+        spark.createDataFrame(pa.table(columns)).coalesce(1).write.parquet(pages, mode="append")
+    return spark.read.schema(_FILE).parquet(filesystem.escape_wildcards(pages))
 
-    def list(self, folder: str, recursive: bool) -> Iterator[dict]:
-        """What lies in a folder; nothing if it is not one."""
-        store, path = _URI.match(folder).groups()
-        system, top = self._connect(store)
-        top = top.rstrip("/")
-        if system.get_file_info(top + path).type != fs.FileType.Directory:
-            return
-        for entry in system.get_file_info(fs.FileSelector(top + path, recursive=recursive)):
-            if entry.type in (fs.FileType.File, fs.FileType.Directory):
-                yield {
-                    "location": store + entry.path.removeprefix(top),
-                    "is_folder": not entry.is_file,
-                    "file_bytes": entry.size,
-                    "millis": (entry.mtime_ns or 0) // 1_000_000,
-                }
+
+def _list_in_tasks(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    entries = spark.createDataFrame(pa.table({"location": folders, "is_folder": [True] * len(folders)}))
+    for _ in range(_DEALT_LEVELS):
+        entries = entries.mapInArrow(partial(_open_folders, False), _ENTRY).repartition(parallelism(spark))
+    return entries.mapInArrow(partial(_open_folders, True), _ENTRY).where(~F.col("is_folder")).drop("is_folder")
 
 
 def _open_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +176,7 @@ def _folder_uri(spark: SparkSession, folder: str) -> str:
 
 
 def _absolute(spark: SparkSession, root: str, selector: str) -> str:
-    if not _URI.match(selector):
+    if not URI.match(selector):
         return root + selector
     return _folder_uri(spark, selector) if selector.endswith("/") else filesystem.qualify(spark, selector)
 

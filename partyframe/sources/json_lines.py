@@ -2,8 +2,7 @@
 
 import json
 import re
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from itertools import pairwise
 from typing import NoReturn
 
@@ -12,19 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StringType, StructType
 
-from partyframe.arrow import as_struct, from_records, to_numpy
-from partyframe.sources.decoding import PIECE_BYTES
+from partyframe.arrow import as_struct, to_numpy
 from partyframe.sources.text import split_lines
 
-_KINDS = {
-    type(None): "null",
-    bool: "boolean",
-    int: "integer",
-    float: "float",
-    str: "string",
-    list: "array",
-    dict: "object",
-}
+# A value's kind by its first character. Any other value is a number.
+_KINDS = {"n": "null", "t": "boolean", "f": "boolean", '"': "string", "[": "array", "{": "object"}
+# An integer that may be beyond 64 bits, and the types by which Spark's parser would then blur it with a float.
+_LONG_INTEGER, _BLURRED_TYPE = r":\s*-?[0-9]{19}", r"DOUBLE|DECIMAL\([0-9]{2},0\)"
 # JSON's tokens: strings (s), other values (v), and any other character, which is structure or a mistake.
 _TOKEN = re.compile(
     r'(?P<s>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")'
@@ -33,9 +26,9 @@ _TOKEN = re.compile(
 _CONTAINER = re.compile(r"\{(?:s:[sv](?:,s:[sv])*+)?\}|\[(?:[sv](?:,[sv])*+)?\]")
 
 
-def json_lines(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def json_lines(files: DataFrame) -> DataFrame:
     """Cut files into lines at line feeds alone: a carriage return is white space to JSON."""
-    return split_lines(files, True, piece_bytes)
+    return split_lines(files, line_feed_only=True)
 
 
 def is_filled(line: Column) -> Column:
@@ -94,9 +87,9 @@ def infer_schema(lines: DataFrame) -> DataFrame:
 
     ``inferred_type`` is the kind that all its non-null values share, ``float`` for a mix of numbers, ``mixed`` for any
     other mix, and ``null`` without such values. ``num_present`` counts the objects that have the field, ``num_null``
-    those where it is null.
+    those where it is null. Lines are parsed in the JVM, but for those that Spark's parser refuses or would misjudge.
     """
-    tallies = lines.select("line").mapInArrow(_tally_fields, "field_name string, kind string, objects bigint")
+    tallies = _fields(lines).groupBy("field_name", "kind").agg(F.count("*").alias("objects"))
     is_null, kinds = F.col("kind") == "null", F.col("kinds")
     fields = tallies.groupBy("field_name").agg(
         F.sort_array(F.collect_set(F.when(~is_null, F.col("kind")))).alias("kinds"),
@@ -123,8 +116,40 @@ def _marked_object(parsed: str, line: Column) -> Column:
     return F.when(is_object, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
-def _cut_down(line: str, is_text: Mapping[str, bool]) -> tuple[str, dict[str, bytes]] | None:
-    """If a line is one object: an object of its declared fields, apart from the strings, which are given decoded."""
+def _fields(lines: DataFrame) -> DataFrame:
+    """The ``field_name`` and ``kind`` of every member of every line that is one object."""
+
+    @F.arrow_udf("array<struct<name: string, kind: string>>")
+    def describe(refused: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct({"name": pa.string(), "kind": pa.string()}))
+        return pa.array([text and _names_and_kinds(text) for text in to_numpy(refused)], kind)
+
+    line, found = F.col("line"), F.col("_object")
+    parsed = lines.select(line, _parse_marked(line).alias("_list")).withColumn("_object", _marked_object("_list", line))
+    is_blurred = line.rlike(_LONG_INTEGER) & F.schema_of_variant(found).rlike(_BLURRED_TYPE)
+    parsed = parsed.withColumn("_known", describe(F.when((found.isNull() & line.contains("}")) | is_blurred, line)))
+    # An object's members come with their keys. Those that Python described are elements of a list, and have none.
+    either = parsed.select(F.coalesce(F.to_variant_object("_known"), found).alias("_object"))
+    members = either.lateralJoin(lines.sparkSession.tvf.variant_explode(found.outer()))
+
+    kinds = F.create_map(*(F.lit(each) for pair in _KINDS.items() for each in pair))
+    number = F.when(F.schema_of_variant("value") == "BIGINT", "integer").otherwise("float")
+    kind = F.coalesce(F.try_element_at(kinds, F.left(F.to_json("value"), F.lit(1))), number)
+    name, described = (F.variant_get("value", f"$.{field}", "string") for field in ("name", "kind"))
+    return members.select(
+        F.coalesce("key", name).alias("field_name"), F.when(F.isnull("key"), described).otherwise(kind).alias("kind")
+    )
+
+
+def _names_and_kinds(line: str) -> list[tuple[bytes, str]]:
+    return [
+        (name.encode(errors="replace"), _KINDS.get(raw[0]) or ("integer" if raw.lstrip("-").isdigit() else "float"))
+        for name, raw in (_members(line) or {}).items()
+    ]
+
+
+def _members(line: str) -> dict[str, str] | None:
+    """If a line is one object: the text of each field's last value. No length or depth is too much for this parser."""
     shapes, marks = [[]], []
     for token in _TOKEN.finditer(line):
         kind = token.lastgroup or token[0]
@@ -142,7 +167,14 @@ def _cut_down(line: str, is_text: Mapping[str, bool]) -> tuple[str, dict[str, by
     if shapes != [["v"]] or not marks or line[marks[0]] != "{":
         return None
     parts = [line[start + 1 : stop].strip() for start, stop in pairwise(marks)]
-    members = {name: raw for name, raw in zip(map(json.loads, parts[:-1:2]), parts[1::2]) if name in is_text}
+    return dict(zip(map(json.loads, parts[:-1:2]), parts[1::2]))
+
+
+def _cut_down(line: str, is_text: Mapping[str, bool]) -> tuple[str, dict[str, bytes]] | None:
+    """If a line is one object: an object of its declared fields, apart from the strings, which are given decoded."""
+    if (members := _members(line)) is None:
+        return None
+    members = {name: raw for name, raw in members.items() if name in is_text}
     texts = {name: json.loads(raw) for name, raw in members.items() if is_text[name] and raw.startswith('"')}
     others = ",".join(f"{json.dumps(name)}:{raw}" for name, raw in members.items() if name not in texts)
     return f"{{{others}}}", {name: text.encode(errors="replace") for name, text in texts.items()}
@@ -159,26 +191,6 @@ def _fits(found: Column, declared: DataType) -> Column:
     return F.lit(True)
 
 
-def _tally_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count values by field and kind. Spark's parser refuses repeated fields and blurs long integers with floats."""
-    decoder = json.JSONDecoder(parse_int=lambda digits: 0, parse_constant=refuse_constant)
-    schema = pa.schema({"field_name": pa.string(), "kind": pa.string(), "objects": pa.int64()})
-    for batch in batches:
-        tally = Counter()
-        for line in to_numpy(batch["line"]):
-            try:
-                value = decoder.decode(line)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(value, dict):
-                tally.update(zip(value, map(type, value.values())))
-        counts = (
-            {"field_name": name.encode(errors="replace"), "kind": _KINDS[kind], "objects": count}
-            for (name, kind), count in tally.items()
-        )
-        yield from from_records(counts, schema)
-
-
 def refuse_constant(name: str) -> NoReturn:
     """Makes Python's parser refuse ``NaN`` and ``Infinity``."""
     raise ValueError(f"{name} is not JSON")

@@ -1,19 +1,29 @@
-"""Delivered Parquet files whose schemas drift, read as one table."""
+"""Delivered Parquet files whose schemas drift, read as one table.
 
-from collections.abc import Iterable, Iterator
+Every row group is decoded once at most, and its records are handed on at once. If a later part of the file turns out to
+be damaged, perhaps in another task, an error row says so, and the file's records are withdrawn by a join.
+"""
+
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from partyframe.arrow import BUFFER_BYTES, ROWS_PER_BATCH, from_records
-from partyframe.sources.decoding import PIECE_BYTES, READ_BYTES, Source, decode_files, in_pieces, is_listing
-from partyframe.sources.files import with_suffix
+from partyframe.arrow import ROWS_PER_BATCH, from_records
+from partyframe.operators.joins import join_lookup
+from partyframe.operators.ordering import first_per_key
+from partyframe.sources.decoding import READ_BYTES, Source, decode_files
+from partyframe.sources.files import has_suffix, is_listing, is_streamed
+from partyframe.storage.workspace import materialize
 
+PIECE_BYTES = 64 << 20
+_UNREADABLE, _WITHDRAWN = "unreadable Parquet", "unreadable Parquet row group"
 _DAMAGE = (pa.ArrowException, OSError, KeyError, UnicodeError)
 
 
@@ -22,55 +32,66 @@ def parse_parquet(
 ) -> DataFrame:
     """One row per record, with the declared columns taken by exact name and converted where that loses nothing.
 
-    A missing column is null, other columns are not read, and records that fail ``where`` never leave the decoder. A
-    file that cannot be read to its end gives one row with an ``error`` and none of its records. Several tasks share the
-    row groups of a listed file of more than ``piece_bytes``.
+    A missing column is null and other columns are not read. Nor are the row groups whose statistics rule ``where`` out,
+    and other records that fail it never leave the decoder. A file of which a part that is read is damaged gives one row
+    with an ``error`` and none of its records. Several tasks share the row groups of a listed file of more than
+    ``piece_bytes``. The files are decoded when this is called, into a working table.
     """
-    pieces = unsplit_damaged(in_pieces(files, piece_bytes, ".parquet"), schema)
-    return decode_files(pieces, partial(decode_parquet, where=where), schema)
+    identity = F.xxhash64("location") if is_listing(files) else F.monotonically_increasing_id()
+    pieces = in_pieces(files.withColumn("_file", identity), piece_bytes)
+    decoded = materialize(decode_files(pieces, partial(decode_parquet, where=where), schema), "parquet")
+    withdrawals = decoded.where(is_withdrawal(F.col("error")))
+    if withdrawals.isEmpty():
+        return decoded.drop("_file")
+    reports = materialize(first_per_key(withdrawals, ["_file"], ["error"]), "withdrawals")
+    return join_lookup(decoded, reports.select("_file"), ["_file"], "left_anti").union(reports).drop("_file")
 
 
-def unsplit_damaged(pieces: DataFrame, schema: StructType | str) -> DataFrame:
-    """Try the pieces of all split Parquet files, and leave a file whole if any of them is damaged.
+def is_withdrawal(error: Column) -> Column:
+    """Whether an error of :func:`decode_parquet` takes back the records that have been decoded from its file."""
+    return error.startswith(_WITHDRAWN)
 
-    Otherwise one task would hand on records of a file that another finds unreadable.
-    """
-    if not is_listing(pieces):
-        return pieces
 
-    def try_piece(source: Source, arrow_schema: pa.Schema) -> Iterable[pa.RecordBatch]:
-        return [batch for batch in _read_through(source, arrow_schema) or [] if batch["error"].null_count == 0]
+def in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Give a Parquet file that tasks can open a row for each share of its row groups that one of them should read."""
+    if not (is_listing(files) and is_streamed(files)):
+        return files
+    needed = F.when(has_suffix(".parquet"), F.ceil(F.col("file_bytes") / max(piece_bytes, 1)))
+    counted = files.withColumn("pieces", F.greatest(needed, F.lit(1)))
+    return counted.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
 
-    tried = decode_files(with_suffix(pieces, ".parquet").where(F.col("pieces") > 1), try_piece, schema)
-    marked = pieces.join(tried.select("path", F.lit(1).alias("_whole")).distinct(), "path", "left")
-    rejoined = marked.withColumn("pieces", F.coalesce("_whole", "pieces")).drop("_whole")
-    return rejoined.where(F.col("piece") < F.col("pieces"))
 
+def decode_parquet(source: Source, schema: pa.Schema, where: pc.Expression | None = None) -> Iterator[pa.RecordBatch]:
+    """The records of one piece of a file, up to an error. Damage to the footer is reported by the first piece alone."""
+    try:
+        file = pq.ParquetFile(source.file, buffer_size=READ_BYTES)
+        present = [name for name in schema.names if name != "error" and name in file.schema_arrow.names]
+        groups = _row_groups(source, file, schema, where)[source.piece :: source.pieces]
+    except _DAMAGE as problem:
+        yield from from_records([] if source.piece else [{"error": f"{_UNREADABLE}: {problem}"}], schema)
+        return
+    try:
+        for stored in file.iter_batches(ROWS_PER_BATCH, groups, present, use_threads=False) if groups else ():
+            stored.validate(full=True)
+            columns = {name: stored[name] if name in present else pa.nulls(len(stored)) for name in schema.names}
+            batch = pa.record_batch(columns).cast(schema)
+            yield from [batch] if where is None else pa.table(batch).filter(where).to_batches()
+    except _DAMAGE as problem:
+        yield from from_records([{"error": f"{_WITHDRAWN}: {problem}"}], schema)
 
-def decode_parquet(source: Source, schema: pa.Schema, where: pc.Expression | None = None) -> Iterable[pa.RecordBatch]:
-    """The decoder of :func:`parse_parquet`."""
-    held = _read_through(source, schema, where) if source.pieces == 1 else None
-    return _batches(source, schema, where) if held is None else held
 
+def _row_groups(source: Source, file: pq.ParquetFile, schema: pa.Schema, where: pc.Expression | None) -> list[int]:
+    """The row groups whose statistics allow ``where``. They say nothing if a column has to change its kind."""
+    stored = {field.name: field.type for field in file.schema_arrow}
+    if where is None or not all(_sorts_alike(stored.get(field.name, field.type), field.type) for field in schema):
+        return list(range(file.num_row_groups))
+    missing = pc.scalar(True)
+    for name in set(schema.names) - set(stored):
+        missing &= pc.field(name).is_null()
+    as_stored = pa.schema({field.name: stored.get(field.name, field.type) for field in schema})
+    fragment = ds.ParquetFileFormat().make_fragment(source.file, partition_expression=missing)
+    return [group.id for group in fragment.subset(where, as_stored).row_groups]
 
-def _read_through(source: Source, schema: pa.Schema, where: pc.Expression | None = None) -> list[pa.RecordBatch] | None:
-    """All records, or the error; ``None`` if they are sound but too many to hold, and have to be read again."""
-    held, size = [], 0
-    try:
-        for batch in _batches(source, schema, where):
-            size += batch.nbytes
-            held = [*held, batch] if size <= BUFFER_BYTES else None
-    except _DAMAGE as problem:
-        return list(from_records([{"error": f"unreadable Parquet: {problem}"}], schema))
-    return held
-
-
-def _batches(source: Source, schema: pa.Schema, where: pc.Expression | None) -> Iterator[pa.RecordBatch]:
-    file = pq.ParquetFile(source.file, buffer_size=READ_BYTES)
-    present = [name for name in schema.names if name != "error" and name in file.schema_arrow.names]
-    groups = range(source.piece, file.num_row_groups, source.pieces)
-    for stored in file.iter_batches(ROWS_PER_BATCH, groups, present, use_threads=False) if groups else ():
-        stored.validate(full=True)
-        columns = {name: stored[name] if name in present else pa.nulls(len(stored)) for name in schema.names}
-        batch = pa.record_batch(columns).cast(schema)
-        yield from [batch] if where is None else pa.table(batch).filter(where).to_batches()
+
+def _sorts_alike(stored: pa.DataType, declared: pa.DataType) -> bool:
+    return stored == declared or (pa.types.is_signed_integer(stored) and pa.types.is_signed_integer(declared))

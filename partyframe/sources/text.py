@@ -2,26 +2,17 @@
 
 A leading byte order mark is dropped and each invalid byte sequence becomes U+FFFD. Lines are never trimmed or cut, and
 a line end at the end of a file starts no new line.
-
-A text file in a folder is streamed in *chunks*: short stretches that each read like a whole file of the same format.
 """
 
-import re
-from codecs import BOM_UTF8
-from collections.abc import Callable, Iterator
-from functools import partial
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.arrow import from_records
-from partyframe.sources.decoding import PIECE_BYTES, READ_BYTES, Decoder, Source, decode_files, in_pieces, is_listing
+from partyframe.sources.files import is_listing
+from partyframe.sources.scans import located, scan, with_file_columns
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n)?"
 _LINE_UP_TO_LINE_FEED = r"(?!\z)([^\n]*+)\n?"
-_SEARCH_BYTES = 1 << 14
 
 
 def as_text(content: Column) -> Column:
@@ -34,38 +25,14 @@ def lines_of(content: Column, line_feed_only: bool = False) -> Column:
     return F.regexp_extract_all(as_text(content), F.lit(_LINE_UP_TO_LINE_FEED if line_feed_only else _LINE))
 
 
-def split_lines(files: DataFrame, line_feed_only: bool = False, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Replace each file by one row per ``line``. Several tasks share a listed file of more than ``piece_bytes``."""
-    chunks = in_chunks(in_pieces(files, piece_bytes), partial(line_chunks, line_feed_only=line_feed_only))
-    return chunks.withColumn("line", F.explode(lines_of(F.col("content"), line_feed_only))).drop("content")
-
-
-def in_chunks(files: DataFrame, cut: Callable[[Source], Iterator[bytes]]) -> DataFrame:
-    """Replace each listed file by rows whose ``content`` is one chunk. Files in a column stay as they are."""
-    return decode_files(files, chunk_decoder(cut), "content binary").drop("error") if is_listing(files) else files
-
-
-def chunk_decoder(cut: Callable[[Source], Iterator[bytes]]) -> Decoder:
-    """A decoder that hands on each chunk as ``content`` as soon as it is cut."""
-    return lambda source, schema: (next(from_records([{"content": chunk}], schema)) for chunk in cut(source))
-
-
-def line_chunks(source: Source, line_feed_only: bool = True, size: int = READ_BYTES) -> Iterator[bytes]:
-    """The lines that begin in a piece of a file."""
-    file, line_end = source.file, re.compile(rb"\n" if line_feed_only else rb"\n|\r(?=[^\n])")
-    edges = (file.size() * piece // source.pieces for piece in (source.piece, source.piece + 1))
-    start, stop = (_next_line(file, edge, line_end) for edge in edges)
-    while start < stop:
-        end = _next_line(file, min(start + size, stop), line_end)
-        # The mark in front is the one that gets dropped, so a line that begins with its own keeps it.
-        yield (BOM_UTF8 if start else b"") + file.read_at(end - start, start)
-        start = end
+def split_lines(files: DataFrame, line_feed_only: bool = False) -> DataFrame:
+    """Replace each file by one row per ``line``."""
+    if is_listing(files):
+        return with_file_columns(scan_lines(files, line_feed_only), files)
+    return files.withColumn("line", F.explode(lines_of(F.col("content"), line_feed_only))).drop("content")
 
 
-def _next_line(file: pa.NativeFile, position: int, line_end: re.Pattern) -> int:
-    """Where the first line begins that does not begin before ``position``."""
-    while 0 < position < file.size():
-        if found := line_end.search(file.read_at(_SEARCH_BYTES + 1, position - 1)):
-            return position - 1 + found.end()
-        position += _SEARCH_BYTES
-    return min(position, file.size())
+def scan_lines(files: DataFrame, line_feed_only: bool = False) -> DataFrame:
+    """The ``location`` and ``line`` of listed files by Spark's text reader, whose tasks share a large file."""
+    scanned = scan(files, "text", "value string", **{"lineSep": "\n"} if line_feed_only else {})
+    return located(scanned, F.make_valid_utf8("value").alias("line"))

@@ -9,6 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 
+def deliver(folder, path, content):
+    file = folder / path
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(content)
+    return file
+
+
 def parquet_file(**columns):
     sink = io.BytesIO()
     pq.write_table(pa.table(columns), sink)

@@ -83,6 +83,11 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def splits_of(spark, num_bytes):
+    """A block in which Spark cuts files into splits of this size."""
+    return settings(spark, {"spark.sql.files.maxPartitionBytes": str(num_bytes)})
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]

@@ -14,28 +14,20 @@ import pytest
 
 from partyframe.jobs import bulk_import, file_import, sample_ingest, score_ingest, training
 from partyframe.plans import files as queries
-from partyframe.sources.csv_files import csv_chunks, parse_csv
 from partyframe.sources.decoding import describe_files
 from partyframe.sources.files import list_folder, read_folder, select_files, with_suffix
 from partyframe.sources.json_lines import json_lines
 from partyframe.sources.tables import load_table, read_paths
-from partyframe.sources.text import in_chunks, line_chunks, split_lines
+from partyframe.sources.text import scan_lines, split_lines
 from partyframe.storage.party_store import read_party
 from partyframe.storage.tables import StoredTable
 from tests.awkward_tables import write_table
-from tests.file_builders import example, framed, parquet_file, tar_file
-from tests.support import assert_same_rows, plan_of, read_rows
+from tests.file_builders import deliver, example, framed, parquet_file, tar_file
+from tests.support import assert_same_rows, plan_of, read_rows, splits_of
 
 ODD_NAME = "scores/100% [sure]/a+b {1}%20\xe9.csv"
 
 
-def deliver(folder, path, content):
-    file = folder / path
-    file.parent.mkdir(parents=True, exist_ok=True)
-    file.write_bytes(content)
-    return file
-
-
 @pytest.fixture(scope="module")
 def table(spark, awkward_dir):
     return load_table(spark, awkward_dir, "party_files").where("path != 'logs'").drop("party_id")
@@ -79,36 +71,23 @@ def test_a_selector_may_be_a_uri_outside_the_folder(spark, landing, tmp_path):
 
 
 def test_split_files_give_the_same_lines_as_whole_ones(spark, awkward_dir, landing, table):
-    logs = split_lines(with_suffix(list_folder(spark, landing), ".txt"), piece_bytes=50)
-    assert_same_rows(logs.drop("modified_at"), queries.read_text_lines(spark, awkward_dir).collect())
-    whole = json_lines(with_suffix(table, ".jsonl"))
-    assert_same_rows(json_lines(with_suffix(list_folder(spark, landing), ".jsonl"), 50), whole.collect())
+    whole_logs, whole_json = queries.read_text_lines(spark, awkward_dir), json_lines(with_suffix(table, ".jsonl"))
+    expected, files = (whole_logs.collect(), whole_json.collect()), list_folder(spark, landing)
+    with splits_of(spark, 50):
+        assert_same_rows(split_lines(with_suffix(files, ".txt")).drop("modified_at"), expected[0])
+        assert_same_rows(json_lines(with_suffix(files, ".jsonl")), expected[1])
 
 
 @pytest.mark.parametrize("line_feed_only", [False, True])
-def test_random_text_gives_the_same_lines_in_pieces_and_chunks(spark, tmp_path, line_feed_only):
+def test_random_text_gives_the_same_lines_in_splits(spark, tmp_path, line_feed_only):
     random, parts = Random(0), [b"a", b"\r", b"\n", b"\r\n", "\ufeff".encode(), b"\xc3"]
     for number in range(60):
         deliver(tmp_path, f"{number}.txt", b"".join(random.choices(parts, k=number)))
     files, whole = list_folder(spark, str(tmp_path)), split_lines(read_folder(spark, str(tmp_path)), line_feed_only)
-    chunks = in_chunks(files, partial(line_chunks, line_feed_only=line_feed_only, size=3))
-    for lines in (split_lines(files, line_feed_only, piece_bytes=2), split_lines(chunks, line_feed_only)):
-        assert_same_rows(lines, whole.collect())
-
-
-def test_streamed_csv_equals_csv_read_whole(spark, tmp_path):
-    random = Random(0)
-    fields = ["", "a", " b ", "7", "-0", "#", "\\", '""', '"x,y"', '"q""\\"', '"l\r\n\nm"', '"12"', "\U0001f331"]
-    for number in range(120):
-        used = fields if number % 2 else [*fields, '"stray', 'in"side', "\r", "\ufeff"]
-        records = [",".join(random.choices(used, k=random.choice([0, 2, 3, 3, 3, 4]))) for _ in range(20)]
-        text = "".join(random.choice(["\n", "\r\n"]) + record for record in records)
-        start = random.choice(["", "\ufeff", "\n\r\n" * 9])
-        deliver(tmp_path, f"{number}.csv", (start + "party,name,score" + text).encode())
-    chunks = in_chunks(list_folder(spark, str(tmp_path)), partial(csv_chunks, size=8))
-    whole = parse_csv(read_folder(spark, str(tmp_path)), score_ingest.RECORD_SCHEMA)
-    assert chunks.count() > 600
-    assert_same_rows(parse_csv(chunks, score_ingest.RECORD_SCHEMA), whole.collect())
+    assert_same_rows(split_lines(files, line_feed_only), expected := whole.collect())
+    lines = scan_lines(files, line_feed_only).coalesce(4)
+    with splits_of(spark, 2):
+        assert_same_rows(lines, [(f"file:{tmp_path}/{row.path}", row.line) for row in expected])
 
 
 def in_row_groups(scores):
@@ -224,10 +203,10 @@ def test_bulk_import_scans_json_lines_in_spark_with_the_same_rows_under_any_name
     # The invalid bytes and the misplaced byte order mark are made up for the test.
     content = b'\xef\xbb\xbf{"name":\r"a"}\r\n\n \n{"name": "b\xff"}\n{"name": "c\xe2\x80\xa8"}'
     read = partial(bulk_import.read_files, spark, file_format="jsonl", schema="name string")
-    for name, is_scanned in (("a+b [1]%20.jsonl", True), ("_a.jsonl", False), ("a:b.jsonl", False), ("a.gz", False)):
+    for name in ("a+b [1]%20.jsonl", "_a.jsonl", "a:b.jsonl", "a.gz"):
         rows = read([str(deliver(tmp_path, name, content))])
         assert_same_rows(rows, [("a",), ("b\ufffd",), ("c\u2028",)])
-        assert ("Scan text" in plan_of(rows) and "MapInArrow" not in plan_of(rows)) == is_scanned
+        assert "Scan text" in plan_of(rows) and "MapInArrow" not in plan_of(rows)
     with pytest.raises(Exception, match=r"b\+ %20.jsonl: not one JSON object"):
         read([str(deliver(tmp_path, "b+ %20.jsonl", content + b"\n" + content))]).collect()
 
