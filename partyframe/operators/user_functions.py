@@ -10,20 +10,17 @@ from typing import Any, Literal
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from partyframe.arrow import as_struct, to_numpy, to_records
-from partyframe.errors import TooLargeError
+from partyframe.storage.shared_values import MAX_BROADCAST_BYTES, share
 
 BatchFormat = Literal["numpy", "pandas", "arrow"]
 Batch = dict[str, np.ndarray] | pd.DataFrame | pa.Table
 
-MAX_SHARED_BYTES = 256 << 20
-
 _NULLABLE_DTYPES = {
     pa.bool_(): pd.BooleanDtype(),
     pa.int8(): pd.Int8Dtype(),
@@ -84,20 +81,17 @@ def map_with_shared(
     schema: StructType | str,
     batch_format: BatchFormat = "numpy",
     setup: Callable[[Any], Any] | None = None,
-    max_bytes: int = MAX_SHARED_BYTES,
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Like :func:`map_batches`, but call ``function(shared, batch)`` with a read-only value sent once per executor.
+    """Like :func:`map_batches`, but call ``function(shared, batch)`` with a read-only value loaded once per worker.
 
     If ``setup`` is given, it runs once per partition, and the function gets ``setup(shared)`` instead. A value above
-    ``max_bytes`` is refused: keep it in a table and use ``join_lookup``.
+    ``max_bytes`` travels as a file and not as a broadcast. For one that is a large table, pass ``share_table`` of it.
     """
-    pickled = cloudpickle.dumps(shared)
-    if len(pickled) > max_bytes:
-        raise TooLargeError(f"the shared value takes {len(pickled)} bytes, above {max_bytes}; join it as a table")
-    handle = rows.sparkSession.sparkContext.broadcast(pickled)
+    load = share(rows.sparkSession, shared, max_bytes)
 
     def bind() -> Callable[[Batch], Batch]:
-        value = cloudpickle.loads(handle.value)
+        value = load()
         context = setup(value) if setup else value
         return lambda batch: function(context, batch)
 

@@ -22,8 +22,9 @@ from partyframe.operators.user_functions import filter_rows, map_batches, map_ro
 from partyframe.plans.scores import load_scores
 from partyframe.sources.generated import from_generator
 from partyframe.sources.tables import load_table
+from partyframe.storage.shared_values import share_table
 
-# With more weights than this in all, models are joined to the samples instead of being shared with every executor.
+# With more weights than this in all, the models are not fetched and broadcast but stay in files.
 MAX_SHARED_WEIGHTS = 1_000_000
 
 _SCORE_SCHEMA = "row_id bigint, party string, name string, score bigint"
@@ -108,26 +109,18 @@ def score_with_shared_models(
     function: Callable[[Mapping[int, tuple[int, np.ndarray]], pa.Table], pa.Table] = score_samples,
     max_weights: int = MAX_SHARED_WEIGHTS,
 ) -> DataFrame:
-    """Call ``function`` with the stored models by width and each batch of samples.
-
-    Models that are small enough are shared with every executor. Otherwise each batch comes with those of its widths.
-    """
-    samples, serving = samples.select("sample_id", "features"), serving_models(specs)
-    schema = "sample_id bigint, model_id bigint, prediction double"
+    """Call ``function`` with all the stored models by width, whatever their size, and each batch of samples."""
+    serving = serving_models(specs)
     if (serving.agg(F.sum("width")).first()[0] or 0) <= max_weights:
-        return map_with_shared(samples, function, _by_width(serving.toArrow()), schema, "arrow")
-
-    def with_joined_models(batch: pa.Table) -> pa.Table:
-        return function(_by_width(batch), batch.select(["sample_id", "features"]))
-
-    joined = join_lookup(samples.withColumn("width", F.array_size("features")), serving, ["width"], "left")
-    return map_batches(joined, with_joined_models, schema, "arrow")
+        models = {row["width"]: _id_and_weights(row) for row in serving.toArrow().sort_by("width").to_pylist()}
+    else:
+        models = share_table(serving, "width", _id_and_weights)
+    schema = "sample_id bigint, model_id bigint, prediction double"
+    return map_with_shared(samples.select("sample_id", "features"), function, models, schema, "arrow")
 
 
-def _by_width(rows: pa.Table) -> dict[int, tuple[int, np.ndarray]]:
-    models = rows.select(["width", "model_id", "weights"]).drop_null()
-    once_each = models.take(np.unique(models["width"].to_numpy(), return_index=True)[1])
-    return {model["width"]: (model["model_id"], np.array(model["weights"])) for model in once_each.to_pylist()}
+def _id_and_weights(model: Row) -> tuple[int, np.ndarray]:
+    return model["model_id"], np.array(model["weights"])
 
 
 def user_map_shared_models(spark: SparkSession, data_dir: str) -> DataFrame:

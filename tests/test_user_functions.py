@@ -1,6 +1,10 @@
+import hashlib
 import math
+import os
+import uuid
 from datetime import date, datetime
 from decimal import Decimal
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +18,10 @@ from partyframe.operators.folds import Fold, Shortcut, fold_by_key
 from partyframe.operators.user_functions import filter_rows, map_batches, map_rows, map_with_shared
 from partyframe.plans import updates_sql, user_functions_sql
 from partyframe.plans.user_functions import FLOORED_BALANCE, score_samples, score_with_shared_models
-from partyframe.sources.tables import load_table
-from tests.support import INT64_MAX, assert_matches_sql, assert_same_rows, settings
+from partyframe.sources.tables import SCHEMAS, load_table
+from partyframe.storage import shared_values
+from partyframe.storage.shared_values import share_table
+from tests.support import INT64_MAX, assert_matches_sql, assert_same_rows, plan_of, settings
 
 MIXED_SCHEMA = (
     "n bigint, x double, ok boolean, text string, raw binary, list array<bigint>, at timestamp_ntz, day date, "
@@ -69,18 +75,49 @@ def test_setup_runs_once_per_partition(spark):
         assert_same_rows(rows, [(10, 1), (11, 2), (12, 1), (13, 2)])
 
 
-def test_an_oversized_shared_value_is_refused(spark):
-    with pytest.raises(TooLargeError):
-        map_with_shared(spark.range(1), lambda shared, batch: batch, np.zeros(1000), "id bigint", max_bytes=1000)
+@pytest.mark.parametrize("max_bytes", [1000, 10**8])
+def test_a_shared_value_of_any_size_arrives_whole_and_is_loaded_once_per_worker(spark, max_bytes):
+    def describe(shared, batch):
+        load = shared.setdefault("load", uuid.uuid4().hex)
+        return {"total": [shared["numbers"].sum()], "worker": [os.getpid()], "load": [load]}
+
+    tasks, shared = spark.range(24, numPartitions=24), {"numbers": np.arange(10**6)}
+    schema = "total long, worker long, load string"
+    rows = map_with_shared(tasks, describe, shared, schema, max_bytes=max_bytes).collect()
+    assert [row.total for row in rows] == [sum(range(10**6))] * 24
+    assert len({row.load for row in rows}) == len({row.worker for row in rows})
+
+
+def test_a_shared_table_is_a_mapping_that_reads_only_the_row_group_of_a_key(spark, monkeypatch):
+    monkeypatch.setattr(shared_values, "ROW_GROUP_BYTES", 2000)
+    rows = spark.range(0, 3000, 3).selectExpr("sha2(string(id), 256) AS text", "id")
+    mapping = share_table(rows, "id", itemgetter("text"))
+    assert mapping[999] == hashlib.sha256(b"999").hexdigest() and -1 not in mapping
+    assert len(mapping._groups) > 10 and mapping._held.cache_info().misses == 1
+    assert list(mapping.items()) == sorted((row.id, row.text) for row in rows.collect())
+    assert len(mapping) == 1000 and 1000 not in mapping and "other" not in mapping
+
+
+def test_the_callers_function_sees_every_model_at_any_size_and_no_row_carries_weights(spark):
+    def describe(models, batch):
+        total = sum(weights.sum() for _, weights in models.values())
+        return pa.table({"sample_id": batch["sample_id"], "model_id": [len(models)], "prediction": [total]})
+
+    samples = spark.createDataFrame([(1, [1.0])], "sample_id bigint, features array<double>")
+    specs = spark.createDataFrame([(n, None, None, None, [0.5] * n) for n in range(1, 5)], SCHEMAS["model_specs"])
+    for limit in (0, 10**6):
+        scored = score_with_shared_models(samples, specs, describe, limit)
+        assert_same_rows(scored, [(1, 4, 5.0)])
+        assert "Join" not in plan_of(scored)
 
 
-def test_models_too_large_to_share_are_joined(spark, awkward_dir):
+def test_models_too_large_to_broadcast_are_read_from_files(spark, awkward_dir):
     samples, specs = (load_table(spark, awkward_dir, name) for name in ("party_samples", "model_specs"))
-    joined = score_with_shared_models(samples, specs, max_weights=0)
-    assert_matches_sql(joined, user_functions_sql.PREDICTIONS_BY_WIDTH, awkward_dir)
+    scored = score_with_shared_models(samples, specs, max_weights=0)
+    assert_matches_sql(scored, user_functions_sql.PREDICTIONS_BY_WIDTH, awkward_dir)
 
 
-def test_the_callers_function_runs_whether_models_are_shared_or_joined(spark, awkward_dir):
+def test_the_callers_function_runs_whether_models_are_broadcast_or_in_files(spark, awkward_dir):
     def with_squared_weights(models, batch):
         return score_samples({width: (model_id, weights**2) for width, (model_id, weights) in models.items()}, batch)
 
