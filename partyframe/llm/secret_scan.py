@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -43,9 +44,10 @@ class Secret(NamedTuple):
 def secrets(text: Column | str, max_decoded_bytes: int = MAX_DECODED_BYTES) -> Column:
     """The :class:`Secret` findings of each whole text, by start, kind and end. A null or empty text has none.
 
-    A secret in plain sight has no layers. One inside a compressed stream spans the whole stream. Text that unpacks to
-    more than ``max_decoded_bytes``, as a decompression bomb does, is never passed as clean: it gets a finding of the
-    kind ``unscanned``.
+    A secret in plain sight has no layers. One inside a compressed stream spans the whole stream. A stream that unpacks
+    to more than ``max_decoded_bytes``, or to twice that with all that is nested in it, is never passed as clean: it
+    gets a finding of the kind ``unscanned``, and the rest of the text is scanned as ever. Repeated rows get equal
+    findings, and an empty table gives no rows.
     """
 
     def find_secrets(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -79,36 +81,39 @@ def _findings(text: bytes, max_decoded_bytes: int) -> Iterator[tuple[str, Span,
 
     The worklist holds, for each layer on the current path, the decodings of it that are still to be tried. A layer with
     the bytes and origin of one that lay no deeper is a cycle, or another order of the same steps, and is not entered.
+
+    Work is charged to the stretch of the text that a layer comes from. A stretch that unpacks without measure is given
+    up and reported, and that costs no other stretch anything.
     """
-    work_left = 2 * max_decoded_bytes + _WORK_PER_BYTE * len(text)
-    worklist = [iter([Decoded("text", text, lambda start, end: (start, end))])]
+    worklist = [(None, iter([Decoded("text", text, lambda start, end: (start, end))]))]
     path: list[Decoded] = []
-    depth_seen = {}
+    depth_seen, work, given_up = {}, Counter(), set()
     while worklist:
-        layer = next(worklist[-1], None)
+        parent, decodings = worklist[-1]
+        layer = None if parent in given_up else next(decodings, None)
         if layer is None:
             worklist.pop()
             continue
         if len(layer.data) < _SHORTEST_SECRET:
             continue
         path[len(worklist) - 1 :] = [layer]
-        work_left -= len(layer.data) + _WORK_PER_BYTE * len(path)
-        if work_left < 0:
-            yield UNSCANNED, (0, len(text)), []
-            return
-        origin = _in_text(path, (0, len(layer.data)))
+        origin, layers = _in_text(path, (0, len(layer.data))), [step.encoding for step in path[1:]]
+        if work[origin] > 2 * max_decoded_bytes + _WORK_PER_BYTE * (origin[1] - origin[0]):
+            given_up.add(origin)
+            yield UNSCANNED, origin, layers
+            continue
+        work[origin] += len(layer.data) + _WORK_PER_BYTE * len(path)
         identity = origin, hashlib.sha256(layer.data).digest()
         if depth_seen.get(identity, math.inf) <= len(path):
             continue
         depth_seen[identity] = len(path)
-        layers = [step.encoding for step in path[1:]]
         if layer.is_cut:
             yield UNSCANNED, origin, layers
         for kind, detector in _DETECTORS.items():
             for match in detector.finditer(layer.data):
                 if len(match[1]) >= MIN_VALUE_LENGTH:
                     yield kind, _in_text(path, match.span()), layers
-        worklist.append(unwrap(layer.data, max_decoded_bytes))
+        worklist.append((origin if layers else None, unwrap(layer.data, max_decoded_bytes)))
 
 
 def _in_text(path: Sequence[Decoded], span: Span) -> Span:

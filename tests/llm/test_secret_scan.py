@@ -15,7 +15,7 @@ import pytest
 import zstandard
 
 from partyframe.llm import queries, secret_scan
-from partyframe.llm.decoders import Decoded
+from partyframe.llm.decoders import Decoded, unwrap
 from partyframe.llm.secret_scan import scan, secrets
 from tests.llm.support import ODD_TEXTS, column_by_id, documents
 from tests.support import read_rows
@@ -103,6 +103,27 @@ def test_a_bomb_is_reported_and_not_passed_as_clean(compress):
     assert {found.kind for found in scan(bomb, max_decoded_bytes=100_000)} == {"assign", "unscanned"}
 
 
+def test_no_number_of_large_streams_hides_a_secret_after_them():
+    blob, nested = (gzip.compress(data) for data in (b" " * 90_000, gzip.compress(b" " * 90_000) * 99))
+    parts = [base64.b64encode(part) for part in (*[blob] * 60, nested, SECRET)]
+    unscanned, secret = scan(b" ".join(parts), max_decoded_bytes=100_000)
+    before = len(b" ".join(parts[:60]))
+    assert (unscanned.kind, secret.kind) == ("unscanned", "assign")
+    assert before < unscanned.start < unscanned.end <= before + 1 + len(parts[60]) < secret.start
+
+
+def test_decoded_spans_equal_those_of_plain_recursion():
+    def by_recursion(data):
+        yield from plain_spans(data.decode("latin-1"))
+        for layer in unwrap(data, 10**6):
+            if layer.data != data:
+                yield from ((kind, *layer.locate(start, end)) for kind, start, end in by_recursion(layer.data))
+
+    for outer, inner in product(ENCODINGS, repeat=2):
+        text = b"%41 " + ENCODINGS[outer](ENCODINGS[inner](SECRET)) + b" , " + SECRET
+        assert {found[:3] for found in scan(text)} == set(by_recursion(text)), (outer, inner)
+
+
 def test_a_stream_that_is_cut_short_is_read_as_far_as_it_goes():
     assert [found.kind for found in scan(base64.b64encode(gzip.compress(SECRET + b" " * 99)[:-8]))] == ["assign"]
 
