@@ -9,6 +9,7 @@ import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +17,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partyframe.arrow import to_vectors
 from partyframe.llm.bm25 import InvertedIndex, term_weights
 from partyframe.llm.corpus import over_texts
 from partyframe.operators.joins import concat, join_lookup
+from partyframe.operators.ordering import first_per_key
 from partyframe.storage.workspace import materialize
 
-# Longer items are indexed in pieces of this many terms. A passage is twice as long and starts at every such step, so
-# any piece that a document holds lies wholly in one of its passages.
+# Longer items are indexed in overlapping pieces of this many terms. A passage is twice as long and starts at every such
+# step, so any piece that a document holds lies wholly in one of its passages.
 PIECE_TERMS = 64
 # The items of one broadcast index have about this many terms at most. A larger benchmark takes several scans.
 INDEX_TERMS = 1_000_000
 
 _LEAK = "struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>"
+_POSTING_COLUMNS = ["item", "piece", "length", "term", "frequency", "places"]
 _ANSWER_MARK = re.compile(r"\banswer\s*:|^A:|\?", re.IGNORECASE | re.MULTILINE)
 # Scripts written without spaces, where each character is taken as a word: Thai and Lao, kana, and ideographs.
 _UNSPACED_SCRIPTS = ((0x0E00, 0x0F00), (0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x32400))
@@ -39,13 +43,15 @@ class LeakRule:
     """When an item counts as leaked.
 
     Attributes:
-        min_score: Retrieve a piece of an item if a passage gets this share of the score that the piece itself gets.
+        min_score: Retrieve a piece of an item if a passage gets this share of the score that the piece itself gets,
+            or as much as the weakest quotation of ``min_part_words`` from it would get.
         run_words: A word overlaps if it is in a run of this many words that the item and the document share.
         min_overlap: An item has leaked if this share of its question and this share of its answer overlap,
         min_words: with at least this many words in all. A shorter item has leaked if it stands there whole, unless
             it has fewer than ``run_words``.
         min_part_overlap: It has leaked in part if this share of either its question or its answer overlaps,
         min_part_words: with at least this many words in all. So many in a row are a leak whatever their share.
+        max_holders: A run that more different items have, such as an instruction, counts for no leak in part.
     """
 
     min_score: float = 0.15
@@ -54,18 +60,35 @@ class LeakRule:
     min_words: int = 8
     min_part_overlap: float = 0.3
     min_part_words: int = 13
+    max_holders: int = 3
 
-    def holds(self, question: np.ndarray, answer: np.ndarray) -> bool:
-        """Judge an item by which words of its question and answer overlap. A missing part is not asked for."""
-        overlaps, words = [part.mean() for part in (question, answer) if len(part)], question.sum() + answer.sum()
-        if min(overlaps) >= self.min_overlap and words >= self.min_words:
-            return True
-        return max(overlaps) >= self.min_part_overlap and words >= self.min_part_words
+    def __post_init__(self) -> None:
+        if not 2 <= self.min_part_words <= PIECE_TERMS:
+            raise ValueError(f"min_part_words must be from 2 to {PIECE_TERMS}")
 
-    def is_quoted(self, item: np.ndarray, text: np.ndarray) -> bool:
-        """Whether the words of a text hold ``min_part_words`` of an item in a row, or all of a shorter item."""
-        length = min(self.min_part_words, len(item))
-        return length >= self.run_words and np.isin(_runs(item, length), _runs(text, length)).any()
+    def overlaps(self, item: np.ndarray, split: int, text: np.ndarray, common: np.ndarray) -> list[float | None] | None:
+        """If an item has leaked into a text: the overlaps of its question and of its answer, from ``split`` on.
+
+        Both are given as words, and ``common`` holds the runs that identify no item. A missing part is not asked for.
+        """
+
+        def covered(length: int, ignored: np.ndarray) -> tuple[int, list[float | None]]:
+            runs = _runs(item, length)
+            shared = np.flatnonzero(np.isin(runs, _runs(text, length)) & ~np.isin(runs, ignored))
+            is_covered = np.zeros(len(item), bool)
+            is_covered[shared[:, None] + np.arange(length)] = True
+            return is_covered.sum(), [part.mean() if len(part) else None for part in np.split(is_covered, [split])]
+
+        words, shares = covered(self.run_words, common[:0])
+        if words >= self.min_words and all(share is None or share >= self.min_overlap for share in shares):
+            return shares
+        if len(item) < self.min_part_words:
+            return shares if words and covered(len(item), common[:0])[0] else None
+        if words < self.min_part_words:
+            return None
+        own_words, own_shares = covered(self.run_words, common)
+        in_part = own_words >= self.min_part_words and max(share or 0 for share in own_shares) >= self.min_part_overlap
+        return shares if in_part or covered(self.min_part_words, common)[0] else None
 
 
 def find_leaks(
@@ -77,7 +100,7 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and either ``question`` and ``answer``, or ``text``. The answer within a text follows
     its last "Answer:", "A:" or question mark; without one, it is the last third of the words. Case, punctuation and
-    spacing are ignored. Null and empty texts match nothing, and a repeated item counts once.
+    spacing are ignored. Null and empty texts match nothing, as do empty tables, and a repeated item counts once.
     """
     scans = [docs.select("doc_id", F.inline(leaks)) for leaks in _leak_columns(benchmark, rule, index_terms)]
     return concat(scans or [docs.select("doc_id", F.inline(F.lit(None).cast(f"array<{_LEAK}>")))])
@@ -136,17 +159,32 @@ def _runs(words: np.ndarray, length: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = _WordHasher()
+def _postings(rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each piece's terms with a bit for each of their ``places``. A long enough quotation lies wholly in one piece."""
+    shared = rule.min_part_words - 2
     for batch in batches:
         rows = []
-        for item in batch.to_pylist():
-            terms = _runs(hasher.of_item(item["question"], item["answer"])[0], 2)
-            pieces = np.array_split(terms, math.ceil(len(terms) / PIECE_TERMS)) if len(terms) else []
-            for number, piece in enumerate(pieces):
-                rows.append(np.broadcast_arrays(item["item"], number, len(piece), *np.unique_counts(piece)))
+        for item, words in zip(batch["item"].to_pylist(), to_vectors(batch["words"])):
+            terms = _runs(words.view(np.uint64), 2)
+            count = max(1, math.ceil((len(terms) - shared) / (PIECE_TERMS - shared))) if len(terms) else 0
+            for number in range(count):
+                start, stop = (max(0, len(terms) - shared) * edge // count for edge in (number, number + 1))
+                piece = np.unique_all(terms[start : stop + shared])
+                places, length = np.zeros(len(piece.values), np.int64), len(piece.inverse_indices)
+                np.bitwise_or.at(places, piece.inverse_indices, 1 << np.arange(length))
+                rows.append(np.broadcast_arrays(item, number, length, piece.values, piece.counts, places))
         if rows:
-            yield pa.record_batch(list(np.hstack(rows)), names=["item", "piece", "length", "term", "frequency"])
+            yield pa.record_batch(list(np.hstack(rows)), names=_POSTING_COLUMNS)
+
+
+def _with_words(rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's ``words``, where they ``split`` into question and answer, and the ``runs`` to look for."""
+    hasher, hashes = _WordHasher(), pa.list_(pa.int64())
+    for batch in batches:
+        words, splits = zip(*map(hasher.of_item, batch["question"].to_pylist(), batch["answer"].to_pylist()))
+        runs = [np.append(_runs(each, rule.run_words), _runs(each, rule.min_part_words)) for each in words]
+        added = [pa.array([each.view(np.int64) for each in words], hashes), np.array(splits), pa.array(runs, hashes)]
+        yield pa.record_batch([batch["item_id"], *added], ["item_id", "words", "split", "runs"])
 
 
 def _leak_columns(benchmark: DataFrame, rule: LeakRule, index_terms: int) -> Iterator[Column]:
@@ -154,37 +192,54 @@ def _leak_columns(benchmark: DataFrame, rule: LeakRule, index_terms: int) -> Ite
     has_parts = {"question", "answer"} <= set(benchmark.columns)
     question = F.coalesce("question" if has_parts else "text", F.lit(""))
     answer = F.coalesce("answer", F.lit("")) if has_parts else F.lit(None).cast("string")
-    items = benchmark.select("item_id", question.alias("question"), answer.alias("answer")).distinct()
-    items = materialize(items.withColumn("item", F.xxhash64("item_id", "question", "answer")), "items")
-    postings = items.mapInArrow(_postings, "item bigint, piece bigint, length bigint, term bigint, frequency bigint")
-    postings = materialize(postings, "postings")
+    items = benchmark.select(F.col("item_id").cast("bigint"), question.alias("question"), answer.alias("answer"))
+    schema = "item_id bigint, words array<bigint>, split bigint, runs array<bigint>"
+    items = items.mapInArrow(partial(_with_words, rule), schema).withColumn("item", F.xxhash64("item_id", "words"))
+    items = materialize(first_per_key(items, ["item"], ["split"]), "items")
+    schema = ", ".join(f"{name} bigint" for name in _POSTING_COLUMNS)
+    postings = materialize(items.select("item", "words").mapInArrow(partial(_postings, rule), schema), "postings")
     pieces, terms = postings.agg(F.count_distinct("item", "piece"), F.sum("frequency")).first()
     counted = join_lookup(postings, postings.groupBy("term").agg(F.count("*").alias("holders")), ["term"])
 
+    runs = items.withColumn("wording", F.xxhash64("words")).select("item", "wording", F.explode("runs").alias("run"))
+    common = runs.groupBy("run").agg(F.count_distinct("wording").alias("n")).where(F.col("n") > rule.max_holders)
+    common = join_lookup(runs, common, ["run"], "left_semi").groupBy("item").agg(F.collect_set("run").alias("common"))
+    described = items.join(common, "item", "left").withColumn("common", F.coalesce("common", F.array()))
+
     shares = math.ceil((terms or 0) / index_terms)
     for share in range(shares):
         is_in_share = F.pmod("item", F.lit(shares)) == share
         table = counted.where(is_in_share).toArrow().sort_by([("item", "ascending"), ("term", "ascending")])
         if table.num_rows:
-            index, item_of_entry = _build_index(table, pieces, terms / pieces)
-            texts = {row.item: tuple(row[:3]) for row in items.where(is_in_share).collect()}
-            shared = benchmark.sparkSession.sparkContext.broadcast((tuple(index), item_of_entry, texts))
-            yield _leak_column(shared, rule)
-
-
-def _build_index(postings: pa.Table, pieces: int, mean_length: float) -> tuple[InvertedIndex, list[int]]:
-    """An index whose entries are pieces, each scoring 1 against itself, and the item that each piece belongs to."""
+            own = described.where(is_in_share).drop("runs").toArrow()
+            words, ignored = (to_vectors(own[name].combine_chunks()) for name in ("words", "common"))
+            keys, ids, splits = (own[name].to_pylist() for name in ("item", "item_id", "split"))
+            by_key = dict(zip(keys, zip(ids, words, splits, ignored)))
+            index, entries = _build_index(table, pieces, terms / pieces, rule)
+            yield _leak_column(benchmark.sparkSession.sparkContext.broadcast((tuple(index), entries, by_key)), rule)
+
+
+def _build_index(
+    postings: pa.Table, pieces: int, mean_length: float, rule: LeakRule
+) -> tuple[InvertedIndex, list[tuple[int, float]]]:
+    """An index of pieces, weighted so that a score of 1 retrieves one. For each, its item and what share that is."""
     column = {name: postings[name].to_numpy() for name in postings.column_names}
     listed, entries = np.unique(np.column_stack([column["item"], column["piece"]]), axis=0, return_inverse=True)
     weights = term_weights(column["frequency"], column["holders"], column["length"], pieces, mean_length)
-    index = InvertedIndex.build(column["term"], entries, weights / np.bincount(entries, weights)[entries])
-    return index, listed[:, 0].tolist()
+    weights /= np.bincount(entries, weights)[entries]
+
+    needed, quoted = np.full(len(listed), rule.min_score), rule.min_part_words - 1
+    for start in range(PIECE_TERMS - quoted + 1):
+        is_quoted = column["places"] >> np.clip(column["length"] - quoted, 0, start) & (1 << quoted) - 1 != 0
+        needed = np.minimum(needed, np.bincount(entries, weights * is_quoted) * (1 - 1e-9))
+    index = InvertedIndex.build(column["term"], entries, weights / needed[entries])
+    return index, list(zip(listed[:, 0].tolist(), needed.tolist()))
 
 
 def _leak_column(shared: Broadcast, rule: LeakRule) -> Column:
     def leaks(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        arrays, item_of_entry, items = shared.value
-        scanner = _Scanner(InvertedIndex(*arrays), item_of_entry, items, rule, _WordHasher())
+        arrays, entries, items = shared.value
+        scanner = _Scanner(InvertedIndex(*arrays), entries, items, rule, _WordHasher())
         overlaps = dict.fromkeys(["score", "question_overlap", "answer_overlap"], pa.float64())
         kind = pa.list_(pa.struct({"item_id": pa.int64(), **overlaps}))
         return (pa.array(scanner.scan(block.to_pylist()), kind) for block in blocks)
@@ -197,8 +252,8 @@ class _Scanner:
     """Retrieves and verifies within one task."""
 
     index: InvertedIndex
-    item_of_entry: list[int]
-    items: dict[int, tuple[int, str, str | None]]
+    entries: list[tuple[int, float]]
+    items: dict[int, tuple[int, np.ndarray, int, np.ndarray]]
     rule: LeakRule
     hasher: _WordHasher
 
@@ -206,12 +261,9 @@ class _Scanner:
         words, offsets = self.hasher(texts)
         leaks = [[] for _ in texts]
         for (text, item), (start, stop, score) in sorted(self._retrieve(words, offsets).items()):
-            item_id, *parts = self.items[item]
-            wanted, question_words = self.hasher.of_item(*parts)
+            item_id, wanted, split, common = self.items[item]
             nearby = words[offsets[text] : offsets[text + 1]][max(0, start - len(wanted)) : stop + len(wanted)]
-            question, answer = np.split(self._overlapping(wanted, nearby), [question_words])
-            if self.rule.holds(question, answer) or self.rule.is_quoted(wanted, nearby):
-                overlaps = (part.mean() if len(part) else None for part in (question, answer))
+            if overlaps := self.rule.overlaps(wanted.view(np.uint64), split, nearby, common):
                 leaks[text].append((item_id, score, *overlaps))
         return leaks
 
@@ -226,16 +278,10 @@ class _Scanner:
         passages = np.concatenate([steps, np.maximum(steps - 1, 0)]) + np.tile(texts, 2) * per_text
 
         retrieved = {}
-        for passage, entry, score in self.index.search(passages, np.tile(lists, 2), self.rule.min_score):
+        for passage, entry, score in self.index.search(passages, np.tile(lists, 2), 1.0):
+            item, needed = self.entries[entry]
             text, step = divmod(passage, per_text)
             start, stop = step * PIECE_TERMS, (step + 2) * PIECE_TERMS
-            first, last, best = retrieved.get((text, self.item_of_entry[entry]), (start, stop, score))
-            retrieved[text, self.item_of_entry[entry]] = min(first, start), max(last, stop), max(best, score)
+            first, last, best = retrieved.get((text, item), (start, stop, 0.0))
+            retrieved[text, item] = min(first, start), max(last, stop), max(best, score * needed)
         return retrieved
-
-    def _overlapping(self, wanted: np.ndarray, nearby: np.ndarray) -> np.ndarray:
-        length = self.rule.run_words
-        shared = np.flatnonzero(np.isin(_runs(wanted, length), _runs(nearby, length)))
-        is_covered = np.zeros(len(wanted), bool)
-        is_covered[shared[:, None] + np.arange(length)] = True
-        return is_covered

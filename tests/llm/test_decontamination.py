@@ -111,6 +111,20 @@ def test_a_long_quotation_is_a_leak_whatever_its_share_of_the_item(spark):
     assert_same_rows(remove_contaminated(docs, benchmark).select("doc_id"), [(2,), (3,)])
 
 
+def test_a_quotation_is_retrieved_at_every_offset_and_a_shared_instruction_is_clean(spark):
+    random = Random(4)
+    item, instruction = words(random, 129), prose(random, 17)
+    # Other items hold the pairs of words of one stretch, which makes its terms weigh almost nothing.
+    pairs = " ".join(f"{a} {b} x" for a, b in zip(item[20:45], item[21:]))
+    others = [f"{instruction} {prose(random, 9)}? {prose(random, 4)}" for _ in range(10)]
+    texts = [" ".join(item), *others, *(f"{pairs} {number}" for number in range(30))]
+    quotations = [" ".join(item[start : start + 13]) for start in range(117)]
+    inserted = enumerate([*quotations, others[3], instruction])
+    docs = documents(spark, [f"{prose(random, number)} {text} {prose(random, 40)}" for number, text in inserted])
+    leaks = find_leaks(docs, spark.createDataFrame(enumerate(texts), "item_id bigint, text string"))
+    assert_same_rows(leaks.select("doc_id", "item_id"), [*((number, 0) for number in range(117)), (117, 4)])
+
+
 def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, data_dir):
     items = [row["text"] for row in read_rows(data_dir, "benchmark")]
     counts = {row["doc_id"]: sum(item in row["text"] for item in items) for row in read_rows(data_dir, "documents")}
