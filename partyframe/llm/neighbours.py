@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partyframe.llm.corpus import spans_to_indexes
+from partyframe.operators.joins import concat
 from partyframe.operators.skew import hot_keys, separate
 from partyframe.storage.workspace import materialize
 
@@ -43,19 +44,27 @@ class PermutationIndex:
     segment_rows: int
 
 
+def nearest_of_each_length(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """:func:`search` for vectors of any lengths. Each length gets its own index, as no others have a distance."""
+    length = F.size("embedding")
+    lengths = [width for (width,) in queries.select(length).where(length > 0).distinct().collect()] or [1]
+    indexes = (build_index(embeddings.where(length == width)) for width in lengths)
+    return concat([search(index, queries.where(length == width), k) for index, width in zip(indexes, lengths)])
+
+
 def build_index(
     embeddings: DataFrame, num_pivots: int = PIVOTS, prefix: int = PREFIX, segment_rows: int = SEGMENT_ROWS
 ) -> PermutationIndex:
     """Index every usable row of ``vec_id`` and ``embedding``.
 
     The pivots are a repeatable sample of at most ``num_pivots`` distinct vectors. Rows without an id take no part, nor
-    do vectors that are null, zero, hold a null or non-finite number, or differ from the most common length. An id that
-    is repeated counts once, with the smallest of its vectors.
+    do vectors that are null, zero, or hold a null or non-finite number. The others must be of one length. An id that
+    is repeated counts once, with the smallest of its vectors. An empty table gives an index that finds nothing.
     """
     rows = _usable(embeddings)
-    common = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width, total = common or (1, 0)
-    rows = rows.where(F.size("vector") == width)
+    (width, total), *others = rows.groupBy(F.size("vector")).count().take(2) or [(1, 0)]
+    if others:
+        raise ValueError("the vectors differ in length; search them with nearest_of_each_length")
     sample = rows.orderBy(F.xxhash64("vec_id", F.lit("pivot")), "vec_id").limit(num_pivots).toArrow()
     pivots = np.unique(_matrix(sample, width), axis=0)
     prefix = min(prefix, len(pivots))

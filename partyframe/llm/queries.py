@@ -23,15 +23,20 @@ SHARDS = 8
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest other embeddings of every embedding whose id is divisible by 100."""
     embeddings = load_corpus_table(spark, data_dir, "embeddings")
-    return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 100 == 0))
+    return neighbours.nearest_of_each_length(embeddings, embeddings.where(F.col("vec_id") % 100 == 0))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, how many, and the best score and overlaps among them."""
+    """Whether each document holds benchmark items, how many, and the best score and overlaps among them.
+
+    ``leaked`` tells a document that holds only questions, or only answers, from one that holds parts of both.
+    """
     leaks = find_leaks(_documents(spark, data_dir), load_corpus_table(spark, data_dir, "benchmark"))
     best = [F.max(name).alias(name) for name in ("score", "question_overlap", "answer_overlap")]
     items = F.size(F.collect_set(F.struct("item_id"))).cast("bigint")
     found = leaks.groupBy("doc_id").agg(F.lit(True).alias("contaminated"), items.alias("n_items"), *best)
+    parts = (F.when(F.col(f"{part}_overlap") > 0, part) for part in ("question", "answer"))
+    found = found.withColumn("leaked", F.concat_ws(" and ", *parts))
     ids = load_corpus_table(spark, data_dir, "documents").select("doc_id")
     return join_lookup(ids, found, ["doc_id"], "left").fillna({"contaminated": False, "n_items": 0})
 

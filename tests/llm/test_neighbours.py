@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from partyframe.llm import queries
-from partyframe.llm.neighbours import build_index, search
+from partyframe.llm.neighbours import build_index, nearest_of_each_length, search
 from tests.support import assert_same_rows, plan_of, read_rows
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -48,7 +48,7 @@ def test_recall_over_many_segments_with_a_tight_cluster_and_a_crowd_of_copies(sp
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [1.0, 3.0]), (3, [1.0, -3.0]), (3, [9.0, 9.0])]
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, None]]
     rows = spark.createDataFrame([*usable, (None, [1.0, 1.0]), *enumerate(unusable, 10)], SCHEMA)
     rows = rows.selectExpr("*", "1 AS vector", "2 AS segment", "3 AS score")
     expected = [(1, 1, 3, 3.0), (1, 2, 4, 3.0), (3, 1, 1, 3.0), (3, 2, 4, 6.0), (4, 1, 1, 3.0), (4, 2, 3, 6.0)]
@@ -68,6 +68,14 @@ def test_indexing_exchanges_the_vectors_once(spark, data_dir):
     assert plan_of(index.segments).partition("\n\n")[0].count(" Exchange") == 1
 
 
+def test_vectors_of_every_length_find_their_own_kind(spark):
+    rows = spark.createDataFrame(enumerate([[1.0], [3.0], [7.0], [1.0, 1.0], [4.0, 5.0], None]), SCHEMA)
+    expected = [(0, 1, 1, 2.0), (1, 1, 0, 2.0), (2, 1, 1, 4.0), (3, 1, 4, 5.0), (4, 1, 3, 5.0)]
+    assert_same_rows(nearest_of_each_length(rows, rows, k=1), expected)
+    with pytest.raises(ValueError, match="differ in length"):
+        build_index(rows)
+
+
 def test_a_lone_row_has_no_neighbours(spark):
     rows = spark.createDataFrame([(0, [1.0])], SCHEMA)
     assert search(build_index(rows), rows).collect() == []
