@@ -20,7 +20,6 @@ from partyframe.storage.workspace import materialize
 
 GRAM_LENGTHS = range(3, 6)
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 4096
 THRESHOLD = 0.7
 PENALTY = 5.0
 # An n-gram is a feature if one class has it at least twice as often, and a G-test puts that well beyond chance.
@@ -53,30 +52,32 @@ class ToxicityModel:
         return over_texts(toxicity, text, "double")
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_features: int = MAX_FEATURES
-) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    At most ``max_examples`` texts are used, half of them at most from each class, chosen by a hash of their ids. The
-    fit holds at most ``max_features`` numbers for each. Both classes weigh the same, copies of a text count once, other
-    labels are ignored, and contradicting ones mean toxic. Without examples of both classes every score is 0.
+    At most ``max_examples`` texts are used, half of them at most from each class, chosen by a hash of their ids. One
+    task fits their sparse features, which are all n-grams that tell the classes apart. Both classes weigh the same,
+    copies of a text count once, other labels are ignored, and contradicting ones mean toxic. Without examples of both
+    classes, as from empty tables, every score is 0.
     """
     examples = materialize(_examples(docs, labels, max_examples), "examples")
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if toxic in (0, total):
         return ToxicityModel(np.empty(0, np.int32), np.empty(0), -math.inf)
     examples = examples.repartition(math.ceil(total / _EXAMPLES_PER_TASK))
-    grams, ratios = _log_count_ratios(examples, max_features)
+    grams, ratios = _log_count_ratios(examples)
 
     def describe(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         features_of = _feature_reader(grams)
         kind = pa.struct({"slots": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
         return (pa.array(map(features_of, block.to_pylist()), kind) for block in blocks)
 
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"weight": _fit(pa.Table.from_batches(batches).sort_by("digest"), ratios)})
+
     features = over_texts(describe, "text", "struct<slots: array<int>, values: array<float>>")
-    rows = examples.select("digest", "toxic", features.alias("found")).select("digest", "toxic", "found.*").toArrow()
-    weights = _fit(rows.sort_by("digest"), ratios)
+    rows = examples.select("digest", "toxic", features.alias("found")).select("digest", "toxic", "found.*")
+    weights = rows.repartition(1).mapInArrow(fit, "weight double").toArrow()["weight"].to_numpy()
     return ToxicityModel(grams, weights[:-1] * ratios, float(weights[-1]))
 
 
@@ -91,9 +92,11 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     shuffled = present.orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = concat([shuffled.where(F.col("toxic") == label).limit(limit // 2) for label in (0, 1)])
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    once_per_id = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    copies = once_per_id.groupBy(F.xxhash64("text").alias("digest"))
-    return copies.agg(F.max("toxic").alias("toxic"), F.min("text").alias("text"))
+    texts = materialize(texts.withColumn("digest", F.xxhash64("text")), "labelled")
+    # Copies are told apart by their digests alone, so that the texts of a large group do not meet in one task.
+    once_per_id = texts.groupBy("doc_id", "toxic").agg(F.min("digest").alias("digest"))
+    firsts = once_per_id.groupBy("digest").agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
+    return texts.drop("toxic").join(F.broadcast(firsts), ["doc_id", "digest"]).distinct()
 
 
 def _hashed_grams(text: str) -> Iterator[np.ndarray]:
@@ -123,8 +126,8 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"gram": seen.astype(np.int32), "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that best tell the classes apart, and their ratios. There are ``2**_HASH_BITS`` counts at most."""
+def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that tell the classes apart, and their ratios. There are ``2**_HASH_BITS`` counts at most."""
     partial = examples.select("text", "toxic").mapInArrow(_count_grams, "gram int, clean int, toxic int")
     table = partial.groupBy("gram").agg(F.sum("clean"), F.sum("toxic")).toArrow().sort_by("gram")
     grams, *columns = (column.to_numpy() for column in table.columns)
@@ -135,8 +138,7 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
     ratios = toxic - clean
     statistic = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
     telling = np.flatnonzero((np.abs(ratios) >= _MIN_RATIO) & (statistic >= _MIN_G_STATISTIC))
-    best = telling[np.argsort(-statistic[telling], kind="stable")[:max_features]]
-    return grams[best], ratios[best]
+    return grams[telling], ratios[telling]
 
 
 def _feature_reader(grams: np.ndarray) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:

@@ -1,6 +1,8 @@
 """The classifier's held-out accuracy and what it learns from. The insults are made up for the tests."""
 
+import math
 import zlib
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -67,6 +69,23 @@ def test_repeats_and_odd_labels_change_nothing(spark, examples, labels, model):
     assert np.array_equal(again.grams, model.grams) and np.array_equal(again.weights, model.weights)
 
 
+def test_the_model_is_the_minimum_of_its_loss_on_ratios_counted_by_hand(examples, labels, model):
+    held = [Counter(np.concatenate(list(toxicity._hashed_grams(text))).tolist()) for text in examples]
+    toxic, sums = np.array([label for _, label in labels]), [Counter(), Counter()]
+    for grams, label in zip(held, toxic):
+        sums[label].update({gram: round(16 * (1 + math.log2(times))) / 16 for gram, times in grams.items()})
+    totals = [counts.total() + 1 for counts in sums]
+    rates = [[(own[gram] + total / sum(totals)) / total for gram in model.grams] for own, total in zip(sums, totals)]
+    ratios = np.log(rates[1]) - np.log(rates[0])
+
+    scales = np.array([(1000 / (len(text) + 50)) ** 0.25 for text in examples])[:, None]
+    features = np.log1p([[grams[gram] for gram in model.grams] for grams in held]) * scales
+    chances = 1 / (1 + np.exp(-features @ model.weights - model.intercept))
+    errors = (chances - toxic) / np.where(toxic, 2 * toxic.mean(), 2 - 2 * toxic.mean())
+    slopes = [errors.sum(), *(errors @ features * ratios + toxicity.PENALTY * model.weights / ratios)]
+    assert np.abs(ratios).min() >= math.log(2) and np.abs(slopes).max() < 1e-3
+
+
 def test_a_small_bound_on_examples_still_gets_both_classes(spark, examples, labels):
     docs = documents(spark, examples)
     scores = column_by_id(docs, train(docs, spark.createDataFrame(labels, LABELS), max_examples=60).score("text"))
