@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.operators.joins import concat, join_lookup
-from partyframe.operators.running import RANGE, running, with_ranges
 from partyframe.storage import filesystem
-from partyframe.storage.workspace import materialize
+from partyframe.storage.sorted_store import read_sorted, write_sorted
+from partyframe.storage.tables import StoredTable
+from partyframe.storage.workspace import materialize, working_folder
 
 FAN_OUT = 16
 STRIDE = 2
@@ -119,30 +120,30 @@ def _level_path(folder: str, level: int) -> str:
 
 def _store_trees(leaves: DataFrame, folder: str, stride: int) -> tuple[list[int], DataFrame]:
     """Store the trees over ``leaves``. Returns the numbers of the stored levels, and each ``tree``'s top ``digest``."""
-    span, levels, tops = FAN_OUT**stride, [], []
-    ranged = with_ranges(leaves.withColumn("origin", F.spark_partition_id()), ["tree", "key", "digest", "origin"])
-    widths = ranged.groupBy("tree").agg(F.count("*").alias("width"))
-    widest = widths.agg(F.max("width")).first()[0] or 1
-
-    ones = ranged.withColumn("one", F.lit(1).cast("bigint"))
-    placed = running(ones, F.sum, "one", ["tree"], ["key", "digest"], [F.col(RANGE)])
-    nodes = placed.withColumn("place", F.coalesce("before", F.lit(0)))
-    subtrees = join_lookup(_aligned(nodes, span, ["digest", "entry"]), widths, ["tree"])
+    spark, span, levels, tops = leaves.sparkSession, FAN_OUT**stride, [], []
+    in_order = StoredTable(spark, working_folder(spark, "leaves"))
+    write_sorted(leaves, ["tree", "key", "digest"], in_order)
+    placed = read_sorted(in_order)
+    extents = materialize(placed.groupBy("tree").agg(F.min("place").alias("first"), F.count("*").alias("width")))
+    widest = extents.agg(F.max("width")).first()[0] or 1
+
+    nodes = join_lookup(placed, extents, ["tree"]).withColumn("place", F.col("place") - F.col("first"))
+    subtrees = _aligned(nodes, span, ["digest", "entry"])
     while True:
         levels.append(len(levels) * stride)
         path = _level_path(folder, levels[-1])
         subtrees.write.parquet(path)
-        stored = _regenerated(leaves.sparkSession.read.schema(subtrees.schema).parquet(path), stride)
+        stored = _regenerated(spark.read.schema(subtrees.schema).parquet(path), stride)
         crowns = stored.selectExpr("tree", "width", "subtree AS place", f"level_{stride}[0] AS digest")
         tops.append(crowns.where(F.col("width") <= span).select("tree", "digest"))
         if span ** len(levels) >= widest:
             return levels, concat(tops)
         nodes = crowns.where(F.col("width") > span).withColumn("width", F.expr(f"(width - 1) div {span} + 1"))
-        subtrees = _aligned(nodes, span, ["digest"], "width")
+        subtrees = _aligned(nodes, span, ["digest"])
 
 
-def _aligned(nodes: DataFrame, span: int, fields: Sequence[str], *constants: str) -> DataFrame:
-    subtrees = nodes.groupBy("tree", F.expr(f"place div {span}").alias("subtree"), *constants)
+def _aligned(nodes: DataFrame, span: int, fields: Sequence[str]) -> DataFrame:
+    subtrees = nodes.groupBy("tree", F.expr(f"place div {span}").alias("subtree"), "width")
     in_order = F.array_sort(F.collect_list(F.struct("place", *fields)), lambda a, b: (a.place - b.place).cast("int"))
     return subtrees.agg(in_order.alias("nodes"))
 
