@@ -6,6 +6,7 @@ with the results that its operator describes.
 """
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from partyframe.llm.queries import encode_and_decode, toxicity_model
 from partyframe.llm.simhash import remove_near_duplicates
 from partyframe.llm.toxicity import remove_toxic
 from partyframe.session import get_session
-from partyframe.sources.tables import spread
+from partyframe.sources.tables import count_and_digest, spread
+from partyframe.storage import filesystem
 from partyframe.storage.tables import StoredTable
 from partyframe.storage.workspace import working_folder
 
@@ -69,8 +71,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next.
 
     With an ``output`` folder, the results stay there as one table per stage, and a stopped run goes on after its last
-    finished stage. A folder holds one run; give other documents a new one.
+    finished stage. A folder holds one run: other stages or changed input files are refused.
     """
+    if output:
+        tables = (load_corpus_table(spark, sf_dir, name) for name in ("documents", "labels", "benchmark"))
+        inputs = json.dumps({"stages": [name for name, _ in STAGES], "tables": list(map(count_and_digest, tables))})
+        if not filesystem.claim(spark, filesystem.join(output, "inputs.json"), inputs):
+            raise ValueError(f"{output} holds a run with other inputs or stages; choose a new output folder")
     docs, output = load_corpus_table(spark, sf_dir, "documents"), output or working_folder(spark, "corpus")
     for name, stage in STAGES:
         table = StoredTable(spark, output, name)

@@ -24,7 +24,10 @@ _NO_TOKEN = -1
 
 
 def encode(spark: SparkSession, text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The token ids of each whole text, as an array of ints. A null or empty text has none."""
+    """The token ids of each whole text, as an array of ints. A null or empty text has none.
+
+    Repeated rows get equal ids, and an empty table gives no rows.
+    """
     tables = spark.sparkContext.broadcast(tuple(vocabulary))
 
     def encode_texts(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -48,7 +48,7 @@ def dedup_lines(docs: DataFrame, rule: BlockRule = BlockRule(), count: str = "re
     Earlier means a smaller ``doc_id``. The first holder keeps a block, and repeats within one document stay. Blank
     lines go with the line above them, so an exact copy becomes empty unless it is too short to be a block. Null and
     empty texts and rows without an id are left as they are. Repeated rows are one document and get the same result;
-    other rows with one id go by a hash.
+    other rows with one id go by a hash. A column that is named like ``count`` is replaced. No rows give no rows.
     """
     key, lines = unused_name(docs, "_key"), unused_name(docs, "_lines")
     cuts = materialize(copied_lines(docs, rule).toDF(key, lines), "cuts")

@@ -52,6 +52,7 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.002) -> Dat
     its two ends. Equal texts share a shard, unless their group has to be cut to meet the tolerance. Rows with the same
     id and text are never parted, and take consecutive slots. A null text has size 1 and a null id is an id like any
     other. The result does not depend on the input's order or partitioning. Columns with the three names are replaced.
+    An empty table stays empty.
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("there must be at least one shard, and the tolerance cannot be negative")

@@ -17,7 +17,10 @@ _LONGEST_REMEMBERED = 64
 
 
 def token_count(spark: SparkSession, text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The number of tokens in each whole text; 0 for a null or empty one. Nothing is shuffled."""
+    """The number of tokens in each whole text; 0 for a null or empty one.
+
+    Nothing is shuffled. Repeated rows get equal counts, and an empty table gives no rows.
+    """
     tables = spark.sparkContext.broadcast(tuple(vocabulary))
 
     def count_tokens(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:

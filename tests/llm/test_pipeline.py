@@ -35,6 +35,7 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, data_dir, tmp_p
         7: f"{prose(random, 99)} {read_rows(data_dir, 'benchmark')[0]['text']}",
         8: None,
         9: "",
+        10: prose(random, 200_000),
         None: prose(random, 50),
     }
     rows = [(number, text, None, "made up", text and len(text) or None) for number, text in texts.items()]
@@ -51,7 +52,7 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, data_dir, tmp_p
     assert {row.doc_id: row.decoded_sha256 for row in docs.collect()} == expected
 
 
-def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, data_dir, output, monkeypatch, stop_at_commit):
+def test_a_stopped_run_resumes_only_with_the_same_inputs(spark, data_dir, empty_dir, output, monkeypatch, stop_at_commit):
     calls = []
 
     def every_other(spark, docs, sf_dir):
@@ -63,6 +64,8 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, data_dir, ou
         corpus_pipeline.run(spark, data_dir, output)
     assert corpus_pipeline.run(spark, data_dir, output).count() == calls[0] / 4
     assert calls[1:] == [calls[0] / 2] * 2
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run(spark, empty_dir, output)
 
 
 @pytest.mark.parametrize(
