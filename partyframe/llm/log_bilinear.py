@@ -125,9 +125,9 @@ class Learner:
         is_touched[rows] = True
         touched = np.flatnonzero(is_touched)
         slots[touched] = np.arange(len(touched))
-        sums = np.zeros((len(touched), parameters.shape[1]), parameters.dtype)
-        # NumPy adds at repeated places quickly only in one dimension.
-        np.add.at(sums.ravel(), self._cells.take(slots[rows], axis=0).ravel(), gradients.ravel())
+        # NumPy adds at repeated places quickly only in one dimension, and not with a type that has been unpickled.
+        sums = np.zeros((len(touched), parameters.shape[1]), np.float32)
+        np.add.at(sums.ravel(), self._cells.take(slots[rows], axis=0).ravel(), gradients.ravel().view(np.float32))
         self._squares[touched] += np.einsum("ij,ij->i", sums, sums) / sums.shape[1]
         steps = np.einsum("ij,i->ij", sums, self._rate / np.sqrt(self._squares[touched]))
         parameters[touched] = parameters.take(touched, axis=0) + steps
