@@ -73,8 +73,9 @@ def build_manifest(docs: DataFrame, location: str, keep: Sequence[str] = (), str
 def read_manifest(spark: SparkSession, location: str) -> Manifest:
     """A stored manifest. Its summary is written last, so a build that was stopped cannot be read."""
     summary = json.loads(filesystem.read_text(spark, filesystem.join(location, _SUMMARY)))
+    literal = filesystem.escape_wildcards(location)
     tiers = {
-        tier: [spark.read.parquet(_level_path(filesystem.join(location, tier), level)) for level in summary[tier]]
+        tier: [spark.read.parquet(_level_path(filesystem.join(literal, tier), level)) for level in summary[tier]]
         for tier in ("documents", "sources")
     }
     return Manifest(**summary | tiers)
@@ -133,7 +134,7 @@ def _store_trees(leaves: DataFrame, folder: str, stride: int) -> tuple[list[int]
         levels.append(len(levels) * stride)
         path = _level_path(folder, levels[-1])
         subtrees.write.parquet(path)
-        stored = _regenerated(spark.read.schema(subtrees.schema).parquet(path), stride)
+        stored = _regenerated(spark.read.schema(subtrees.schema).parquet(filesystem.escape_wildcards(path)), stride)
         crowns = stored.selectExpr("tree", "width", "subtree AS place", f"level_{stride}[0] AS digest")
         tops.append(crowns.where(F.col("width") <= span).select("tree", "digest"))
         if span ** len(levels) >= widest:

@@ -149,7 +149,7 @@ def _feature_reader(grams: np.ndarray) -> Callable[[str], tuple[np.ndarray, np.n
     def features_of(text: str) -> tuple[np.ndarray, np.ndarray]:
         hits = [slots[slots > 0] for slots in map(slot_of.take, _hashed_grams(text))]
         slots, counts = np.unique(np.concatenate(hits), return_counts=True)
-        # Length weighs only lightly, so that a toxic passage is not lost in a long text.
+        # Length weighs only lightly, but a short toxic passage still fades in a text that is many times as long.
         return slots.astype(np.int32) - 1, (np.log1p(counts) * (1000 / (len(text) + 50)) ** 0.25).astype(np.float32)
 
     return features_of

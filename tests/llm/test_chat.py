@@ -117,3 +117,10 @@ def test_a_table_of_conversations_is_read_back(spark, data_dir):
     turns = load_corpus_table(spark, data_dir, "conversations")
     assert_same_rows(read_back(format_conversations(turns)).drop("formatted_chars"), expected_digests(turns.collect()))
     assert read_back(format_conversations(turns.limit(0))).collect() == []
+
+
+def test_a_conversation_of_control_strings_is_read_back(spark):
+    text = r"\### Assistant: </turn> ok"
+    rows = spark.createDataFrame([(-7, 0, "user", text), (-7, 1, "assistant", text)], SCHEMAS["conversations"])
+    turns, loss = (hashlib.sha256(each.encode()).hexdigest() for each in (f"user\n{text}\nassistant\n{text}\n", text))
+    assert_same_rows(read_back(format_conversations(rows)).drop("formatted_chars"), [(-7, 2, turns, len(text), loss)])

@@ -62,7 +62,8 @@ def test_proofs_equal_those_of_whole_trees_at_every_stride(spark, output, stride
 
     root, expected = whole_manifest(rows)
     assert manifest.root == root
-    found = prove(manifest).select("entry.doc_id", "leaf", "subroot", proof_digest("proof"), fold_proof("leaf", "proof"))
+    proofs = prove(manifest)
+    found = proofs.select("entry.doc_id", "leaf", "subroot", proof_digest("proof"), fold_proof("leaf", "proof"))
     siblings = [[node for left, right in proof for node in left + right] for *_, proof in expected]
     assert_same_rows(found, [(row[0], *each, hashed(rest), root) for (row, *each, _), rest in zip(expected, siblings)])
     stored = sorted(folder.name for folder in Path(output, "documents").iterdir())

@@ -35,7 +35,7 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, data_dir, tmp_p
         7: f"{prose(random, 99)} {read_rows(data_dir, 'benchmark')[0]['text']}",
         8: None,
         9: "",
-        10: prose(random, 200_000),
+        10: " ".join(map(str, range(200_000))),
         None: prose(random, 50),
     }
     rows = [(number, text, None, "made up", text and len(text) or None) for number, text in texts.items()]
@@ -52,7 +52,7 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, data_dir, tmp_p
     assert {row.doc_id: row.decoded_sha256 for row in docs.collect()} == expected
 
 
-def test_a_stopped_run_resumes_only_with_the_same_inputs(spark, data_dir, empty_dir, output, monkeypatch, stop_at_commit):
+def test_a_run_resumes_only_with_the_same_inputs(spark, data_dir, empty_dir, output, monkeypatch, stop_at_commit):
     calls = []
 
     def every_other(spark, docs, sf_dir):
