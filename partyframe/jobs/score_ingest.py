@@ -1,8 +1,9 @@
 """Load delivered CSV, JSON-lines and Parquet score files into one validated table.
 
 A load stores its good records, its quarantined ones and the list of its files in a single commit. A job that stops
-therefore leaves each file either wholly loaded or untouched, and the next run takes up the untouched ones. A Parquet file
-whose damage shows only after some records is marked as withdrawn, and reading the scores leaves those records out.
+therefore leaves each file either wholly loaded or untouched, and the next run takes up the untouched ones.
+
+A Parquet file whose damage shows only after some records is marked as withdrawn, and reading leaves those records out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from partyframe.sources.deliveries import RECORD_SUFFIXES, parse_deliveries, wit
 from partyframe.sources.files import FILES_PER_LOAD, in_loads, is_listing, open_files, with_suffix
 from partyframe.sources.parquet_files import PIECE_BYTES, is_withdrawal
 from partyframe.storage.tables import StoredTable
+from partyframe.storage.workspace import materialize
 
 RECORD_SCHEMA = "party string, name string, score bigint"
 _TARGET_SCHEMA = f"path string, {RECORD_SCHEMA}, record string, error string, outcome string"
@@ -41,7 +43,9 @@ def load_new(files: DataFrame, target: str) -> None:
 def read_scores(spark: SparkSession, target: str) -> DataFrame:
     """The good records, each with its file's ``path``."""
     good, withdrawn = (_read(spark, target, outcome) for outcome in ("good", "withdrawn"))
-    return join_lookup(good, withdrawn.select("path"), ["path"], "left_anti").select("path", "party", "name", "score")
+    if not withdrawn.isEmpty():
+        good = join_lookup(good, materialize(withdrawn.select("path"), "withdrawn"), ["path"], "left_anti")
+    return good.select("path", "party", "name", "score")
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:

@@ -62,6 +62,13 @@ def test_training_settings_come_from_options(spark, awkward_dir, output):
     assert StoredTable(spark, output, "model").read().first().weights == [0.5, -0.5, 0.0]
 
 
+def test_a_local_rule_is_named_by_an_option(spark, tmp_path, output):
+    samples = write_table(tmp_path, "party_samples", [(1, "a", [1.0]), (2, "a", [1.0]), (3, "a", [9.0])])
+    rule = "partyframe.plans.training:clipped_median_update"
+    cli.main(["train", "--samples", samples, "--output", output, "--start", "1", "--rounds", "1", "--rule", rule])
+    assert StoredTable(spark, output, "model").read().first().weights == [0.9]
+
+
 def test_a_refused_input_ends_with_a_message(spark, awkward_dir, output, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main(["train", "--samples", table_path(awkward_dir, "party_samples"), "--output", output, "--width", "99"])

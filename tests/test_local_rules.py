@@ -52,7 +52,7 @@ def test_a_plain_rule_sees_its_whole_party_in_any_row_order(spark):
         sorted(gradients_of(Coordinator.for_rule(rows, rule)).collect())
         for rows in (samples.orderBy(F.col("features")[0]), samples.repartition(7))
     )
-    expected = {"clip": clipped(terms(matrices["clip"]).mean(axis=0)), "median": np.median(terms(matrices["median"]), 0)}
+    expected = {"clip": clipped(terms(matrices["clip"]).mean(0)), "median": np.median(terms(matrices["median"]), 0)}
     assert_same_rows([one[0], one[2]], [(party, gradient.tolist(), 20_000) for party, gradient in expected.items()])
     assert one == other
 
@@ -62,11 +62,12 @@ def test_each_party_is_answered_in_the_way_that_its_own_rule_allows(spark, monke
     random, sizes = np.random.default_rng(1), {"mean": 900, "plain": 900, "even": 900, "odd": 901, "small": 4}
     matrices = {party: random.integers(-3, 9, (size, 5)).astype(float) for party, size in sizes.items()}
     own = {"mean": least_squares(), "plain": lambda data, weights: LocalUpdate(data.features.max(axis=0), 1)}
-    coordinator = Coordinator.for_rule(sample_table(spark, matrices).repartition(3), ByParty(own, clipped_median_update))
+    samples = sample_table(spark, matrices).repartition(3)
+    coordinator = Coordinator.for_rule(samples, ByParty(own, clipped_median_update))
 
     ways = [{row.party_id for row in blocks.select("party_id").collect()} for blocks in coordinator.placement]
     assert ways == [{"plain", "small"}, {"mean"}, {"even", "odd"}]
-    expected = [("mean", terms(matrices.pop("mean")).mean(axis=0), 900), ("plain", matrices.pop("plain").max(axis=0), 1)]
+    expected = [("mean", terms(matrices.pop("mean")).mean(0), 900), ("plain", matrices.pop("plain").max(0), 1)]
     expected += [(party, clipped(np.median(terms(matrix), axis=0)), len(matrix)) for party, matrix in matrices.items()]
     assert_same_rows(gradients_of(coordinator), [(party, each.tolist(), size) for party, each, size in expected])
 
