@@ -1,24 +1,28 @@
 """Approximate nearest neighbours by a permutation index.
 
 A vector is described by its nearest pivots in order, and close vectors see the pivots in nearly the same order (Amato
-and Savino, "Approximate Similarity Search in Metric Spaces Using Inverted Files", 2008). Rows are dealt by id into
-segments of bounded size, each with its own inverted file from pivot to rows, so neither a popular pivot nor a crowd of
-equal vectors makes one task large.
+and Savino, "Approximate Similarity Search in Metric Spaces Using Inverted Files", 2008). The rows whose order begins
+with the same pivot are its *cell*. Cells are lined up so that close ones adjoin, and the line is cut into *segments* of
+bounded size, each with its own inverted file from pivot to rows. A crowded cell spreads over several segments, so no
+task is large, and a query goes only to the segments whose cells can hold its neighbours.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from io import BytesIO
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from partyframe.llm.corpus import spans_to_indexes
+from partyframe.llm.corpus import broadcast_if_small, spans_to_indexes
 from partyframe.operators.joins import concat
 from partyframe.operators.skew import hot_keys, separate
+from partyframe.sources.local import from_arrow
 from partyframe.storage.workspace import materialize
 
 PIVOTS = 2048
@@ -28,16 +32,28 @@ SEGMENT_ROWS = 8192
 _SEGMENT_NUMBERS = 1 << 21
 _ROWS_AT_ONCE = 512
 _FIRST_RERANKED_PER_NEIGHBOUR = 8
+# Distances from products of matrices are off by less than this share of the vectors' lengths.
+_ROUNDING = 1e-6
 
+_LOCATED = "vec_id bigint, vector array<double>, cell int, radius double"
 _SEGMENT = "segment bigint, ids binary, vectors binary, list_starts binary, members binary, positions binary"
-_QUERY_BLOCK = "block bigint, query_ids binary, query_vectors binary, query_pivots binary"
+_VISIT = "segment bigint, visitors bigint, query_ids binary, query_vectors binary, query_pivots binary"
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
+
+class Cells(NamedTuple):
+    """The pivots in line. Each one's cell lies within its radius, and takes the places from its start to the next."""
+
+    pivots: np.ndarray
+    radii: np.ndarray
+    starts: np.ndarray
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Pivots, how many of them describe a vector, and a frame with one row for each of ``num_segments`` segments."""
+    """Cells, how many pivots describe a vector, and a frame with one row for each of ``num_segments`` segments."""
 
-    pivots: np.ndarray
+    cells: Cells
     prefix: int
     segments: DataFrame
     num_segments: int
@@ -66,10 +82,17 @@ def build_index(
     if others:
         raise ValueError("the vectors differ in length; search them with nearest_of_each_length")
     sample = rows.orderBy(F.xxhash64("vec_id", F.lit("pivot")), "vec_id").limit(num_pivots).toArrow()
-    pivots = np.unique(_matrix(sample, width), axis=0)
+    pivots = _lined_up(np.unique(_matrix(sample, width), axis=0))
     prefix = min(prefix, len(pivots))
     shared = embeddings.sparkSession.sparkContext.broadcast(pivots)
 
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _in_slices(batches):
+            vectors = _matrix(some, width)
+            cell = _distances(vectors, shared.value)[0].argmin(axis=1).astype(np.int32)
+            radius = np.linalg.norm(vectors - shared.value[cell], axis=1)
+            yield from some.append_column("cell", [cell]).append_column("radius", [radius]).to_batches()
+
     def post(segment: pa.Table) -> pa.Table:
         segment = segment.sort_by("vec_id")
         vectors = _matrix(segment, width)
@@ -86,8 +109,14 @@ def build_index(
 
     segment_rows = max(1, min(segment_rows, _SEGMENT_NUMBERS // width))
     count = max(1, math.ceil(total / segment_rows))
-    segments = rows.withColumn("segment", _dealt(count)).groupBy("segment").applyInArrow(post, _SEGMENT)
-    return PermutationIndex(pivots, prefix, segments, count, segment_rows)
+    segment_rows = max(1, math.ceil(total / count))
+    located = materialize(rows.mapInArrow(locate, _LOCATED), "vectors")
+    cells = _measure_cells(located, pivots)
+    line = pa.table({"cell": np.arange(len(pivots)), "start": cells.starts[:-1], "size": np.diff(cells.starts)})
+    placed = located.join(F.broadcast(from_arrow(embeddings.sparkSession, line)), "cell")
+    place = F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")
+    dealt = placed.select("vec_id", "vector", F.floor(place / segment_rows).alias("segment"))
+    return PermutationIndex(cells, prefix, dealt.groupBy("segment").applyInArrow(post, _SEGMENT), count, segment_rows)
 
 
 def search(index: PermutationIndex, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -96,38 +125,104 @@ def search(index: PermutationIndex, queries: DataFrame, k: int = 10) -> DataFram
     ``queries`` has the columns of the indexed rows and is cleaned in the same way. A query never finds the row with
     its own id. The score is the exact Euclidean distance, and ties go to the smaller id.
 
-    Each block of queries visits each segment. There, the inverted file ranks the rows by footrule distance, and they
-    are reranked by true distance in that order, twice as deep each time, until going deeper stops paying. There is no
-    fixed depth: where the pivots cannot tell rows apart, all of those rows are compared.
-    """
-    width, prefix = index.pivots.shape[1], index.prefix
-    asked = materialize(_usable(queries).where(F.size("vector") == width), "queries")
-    blocks = max(1, math.ceil(asked.count() / index.segment_rows))
-    shared = queries.sparkSession.sparkContext.broadcast(index.pivots)
-
-    def describe(block: pa.Table) -> pa.Table:
-        vectors = _matrix(block, width)
-        return _packed(
-            block=block["block"][0],
-            query_ids=block["vec_id"].to_numpy(),
-            query_vectors=_narrowed(vectors),
-            query_pivots=_narrowed(_nearest_pivots(vectors, shared.value, prefix)),
-        )
-
-    def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place in range(batch.num_rows):
-                yield _search_segment(_unpacked(batch, place), prefix, k)
+    A query first visits one segment of its own cell. Its ``k``-th distance there rules out the cells that lie farther
+    away, by the triangle inequality and so without loss, and it then visits the segments of the others. Vectors that
+    form no clusters leave few cells to rule out.
 
-    described = asked.withColumn("block", _dealt(blocks)).groupBy("block").applyInArrow(describe, _QUERY_BLOCK)
-    visits = described.withColumn("segment", _each_of(index.num_segments)).join(
-        index.segments.withColumn("block", _each_of(blocks)).hint("merge"), ["block", "segment"]
-    )
-    found = visits.mapInArrow(visit, "query_id bigint, vec_id bigint, score double")
+    Within a segment, the inverted file ranks the rows by footrule distance, and they are reranked by true distance in
+    that order, twice as deep each time, until going deeper stops paying. There is no fixed depth: where the pivots
+    cannot tell rows apart, all of those rows are compared.
+    """
+    pivots = index.cells.pivots
+    asked = _usable(queries).where((F.size("vector") == pivots.shape[1]) & F.lit(len(pivots) > 0))
+    asked, segments = materialize(asked, "queries"), materialize(index.segments, "segments")
+    near = materialize(_visit(index, segments, _route(index, asked), k), "neighbours")
+
+    reach = F.when(F.count("*") >= k, F.max("score")).alias("reach")
+    reaches = near.groupBy(F.col("query_id").alias("vec_id")).agg(reach)
+    reaching = asked.join(reaches.hint("merge"), "vec_id", "left").fillna(math.inf, ["reach"])
+    found = near.union(_visit(index, segments, _route(index, reaching), k))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _measure_cells(located: DataFrame, pivots: np.ndarray) -> Cells:
+    measured = located.groupBy("cell").agg(F.count("*"), F.max("radius")).toArrow()
+    cell, size, radius = (column.to_numpy() for column in measured.columns)
+    sizes, radii = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
+    sizes[cell], radii[cell] = size, radius
+    return Cells(pivots, radii, np.cumulative_sum(sizes, include_initial=True))
+
+
+def _route(index: PermutationIndex, asked: DataFrame) -> DataFrame:
+    """Small blocks of queries, each for one segment: their first, or all others within their ``reach`` if given."""
+    prefix, segment_rows = index.prefix, index.segment_rows
+    shared = asked.sparkSession.sparkContext.broadcast(tuple(index.cells))
+
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = Cells(*shared.value)
+        for some in _in_slices(batches):
+            ids, vectors = some["vec_id"].to_numpy(), _matrix(some, cells.pivots.shape[1])
+            reaches = some["reach"].to_numpy() if "reach" in some.column_names else None
+            narrow, orders = _narrowed(vectors), _narrowed(_nearest_pivots(vectors, cells.pivots, prefix))
+            for segment, own in _visitors(cells, segment_rows, ids, vectors, reaches):
+                yield from _packed(
+                    segment=pa.scalar(segment),
+                    visitors=pa.scalar(len(own)),
+                    query_ids=ids[own],
+                    query_vectors=narrow[own],
+                    query_pivots=orders[own],
+                ).to_batches()
+
+    return materialize(asked.mapInArrow(route, _VISIT), "visits")
+
+
+def _visitors(
+    cells: Cells, segment_rows: int, ids: np.ndarray, vectors: np.ndarray, reaches: np.ndarray | None
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each segment that some of these queries visit, with their places."""
+    distances, error = _distances(vectors, cells.pivots)
+    starts, sizes = cells.starts[:-1], np.diff(cells.starts)
+    filled = np.flatnonzero(sizes)
+    own = filled[distances[:, filled].argmin(axis=1)]
+    # Scrambled ids spread the queries of a crowded cell over its segments.
+    homes = (starts[own] + (ids * 0x5851F42D4C957F2D >> 16) % sizes[own]) // segment_rows
+    if reaches is None:
+        yield from ((segment, np.flatnonzero(homes == segment)) for segment in np.unique(homes).tolist())
+        return
+
+    # A cell's rows are within its radius, and no farther from their pivot than from the query's.
+    gaps = np.maximum(distances - cells.radii, (distances - distances.min(axis=1, keepdims=True)) / 2)
+    is_reached = ~(gaps - error > reaches[:, None]) & (sizes > 0)
+    wanted = np.flatnonzero(is_reached.any(axis=0))
+    firsts, lasts = starts[wanted] // segment_rows, (cells.starts[wanted + 1] - 1) // segment_rows
+    for segment in np.unique(spans_to_indexes(firsts, lasts - firsts + 1)).tolist():
+        held = wanted[np.searchsorted(lasts, segment) : np.searchsorted(firsts, segment, "right")]
+        if len(visitors := np.flatnonzero(is_reached[:, held].any(axis=1) & (homes != segment))):
+            yield segment, visitors
+
+
+def _visit(index: PermutationIndex, segments: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """The nearest ``k`` rows of each visit. A segment with many visitors is copied to several lanes that share them."""
+    prefix = index.prefix
+
+    def answer(segment: pa.Table, blocks: pa.Table) -> pa.Table:
+        held = _unpacked(segment, 0)
+        found = [_search_segment(held | _unpacked(blocks, place), prefix, k) for place in range(blocks.num_rows)]
+        return pa.Table.from_batches(found, _FOUND)
+
+    def with_lanes(rows: DataFrame) -> DataFrame:
+        lanes = visits.groupBy("segment").agg(F.ceil(F.sum("visitors") / index.segment_rows).alias("lanes"))
+        joined = rows.join(broadcast_if_small(lanes, index.num_segments), "segment")
+        # Both sides of the cogroup stem from the visits. Naming their columns anew lets Spark tell them apart.
+        return joined.toDF(*joined.columns)
+
+    copies = with_lanes(segments).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    blocks = with_lanes(visits).withColumn("lane", F.pmod(F.xxhash64("query_ids"), "lanes"))
+    met = copies.groupBy("segment", "lane").cogroup(blocks.groupBy("segment", "lane"))
+    return met.applyInArrow(answer, from_arrow_schema(_FOUND))
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector"))
     # Spark orders NaN above infinity, so the two extremes show any number that is not finite.
@@ -141,12 +236,9 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return single.unionByName(several.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
-def _dealt(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(count))
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")))
+def _in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for batch in batches:
+        yield from (pa.table(batch.slice(start, _ROWS_AT_ONCE)) for start in range(0, batch.num_rows, _ROWS_AT_ONCE))
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
@@ -170,11 +262,31 @@ def _packed(**values: np.ndarray | pa.Scalar) -> pa.Table:
     return pa.table({name: [saved(v) if isinstance(v, np.ndarray) else v.as_py()] for name, v in values.items()})
 
 
-def _unpacked(batch: pa.RecordBatch, place: int) -> dict[str, np.ndarray]:
-    row = batch.slice(place, 1).to_pylist()[0]
+def _unpacked(rows: pa.Table, place: int) -> dict[str, np.ndarray]:
+    row = rows.slice(place, 1).to_pylist()[0]
     return {name: np.load(BytesIO(value)) for name, value in row.items() if isinstance(value, bytes)}
 
 
+def _distances(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distance from each vector to each pivot, and a bound on the rounding error in each vector's."""
+    middle = pivots.mean(axis=0)
+    vectors, pivots = vectors - middle, pivots - middle
+    own, theirs = np.square(vectors).sum(axis=1, keepdims=True), np.square(pivots).sum(axis=1)
+    return np.sqrt(np.maximum(own + theirs - 2 * vectors @ pivots.T, 0)), _ROUNDING * np.sqrt(own + theirs.max())
+
+
+def _lined_up(pivots: np.ndarray) -> np.ndarray:
+    """The pivots in the order in which a minimum spanning tree reaches them, which keeps each cluster together."""
+    if not len(pivots):
+        return pivots
+    distances = _distances(pivots, pivots)[0]
+    order, others, gaps = [0], np.arange(1, len(pivots)), distances[0]
+    while len(others):
+        order.append(others[gaps[others].argmin()])
+        others, gaps = others[others != order[-1]], np.minimum(gaps, distances[order[-1]])
+    return pivots[order]
+
+
 def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
     """For each vector, the numbers of its ``prefix`` nearest pivots, nearest first."""
     nearest = np.empty((len(vectors), prefix), np.int32)
@@ -210,7 +322,7 @@ def _search_segment(visit: dict[str, np.ndarray], prefix: int, k: int) -> pa.Rec
 
     rows, scores = zip(*found)
     asking = np.repeat(query_ids, [len(nearest) for nearest in rows])
-    return pa.record_batch({"query_id": asking, "vec_id": ids[np.concatenate(rows)], "score": np.concatenate(scores)})
+    return pa.record_batch([asking, ids[np.concatenate(rows)], np.concatenate(scores)], _FOUND)
 
 
 def _rerank(query: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from partyframe.llm import queries
+from partyframe.llm import neighbours, queries
 from partyframe.llm.neighbours import build_index, nearest_of_each_length, search
 from tests.support import assert_same_rows, plan_of, read_rows
 
@@ -46,6 +46,40 @@ def test_recall_over_many_segments_with_a_tight_cluster_and_a_crowd_of_copies(sp
     assert recall(found, vectors) >= 0.95
 
 
+def test_a_query_visits_hardly_more_segments_of_a_clustered_table_that_has_grown_tenfold(spark, monkeypatch):
+    def recording_route(*arguments):
+        routes.append(route(*arguments))
+        return routes[-1]
+
+    route, routes, visited = neighbours._route, [], []
+    monkeypatch.setattr(neighbours, "_route", recording_route)
+    random = np.random.default_rng(1)
+    centres = random.normal(size=(100, 16)) * 10
+    for size in (5000, 50_000):
+        vectors = centres[random.integers(len(centres), size=size)] + random.normal(size=(size, 16))
+        rows = spark.createDataFrame(pa.table({"vec_id": range(size), "embedding": list(vectors)}))
+        routes.clear()
+        found = search(build_index(rows, segment_rows=500), rows.where("vec_id % 100 = 0")).collect()
+        assert len(found) == size / 10 and recall(found, vectors) >= 0.95
+        visited.append(sum(row.visitors for each in routes for row in each.collect()) / (size / 100))
+    assert visited[1] <= min(2.5 * visited[0], 3), visited
+
+
+def test_skipping_segments_and_sharing_them_among_lanes_loses_no_neighbour(spark):
+    # Points of a grid, so that there are many copies and ties.
+    vectors = np.random.default_rng(2).integers(1, 30, size=(600, 2)).astype(float)
+    rows = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)}))
+    distances = np.linalg.norm(vectors[:, None] - vectors, axis=2) + np.diag([np.inf] * len(vectors))
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, :10].tolist()
+    expected = [(query, rank, row) for query, found in enumerate(nearest) for rank, row in enumerate(found, 1)]
+    assert_same_rows(search(build_index(rows, num_pivots=40, segment_rows=9), rows).drop("score"), expected)
+
+
+def test_an_empty_index_finds_nothing(spark):
+    rows = spark.createDataFrame([(0, [1.0])], SCHEMA)
+    assert search(build_index(rows.limit(0)), rows).collect() == []
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [1.0, 3.0]), (3, [1.0, -3.0]), (3, [9.0, 9.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, None]]
