@@ -6,7 +6,7 @@ count from few examples. Characters rather than words carry over to inflected an
 
 import math
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,10 @@ GRAM_LENGTHS = range(3, 6)
 MAX_EXAMPLES = 20_000
 THRESHOLD = 0.7
 PENALTY = 5.0
+# A text is scored in windows of these many characters, each starting in the middle of the one before.
+WINDOW_CHARS = (1024, 4096, 16384)
+# The best of many windows is high by chance alone, so its margin is lowered by this times the log of their number.
+CHANCE_DISCOUNT = 0.25
 # An n-gram is a feature if one class has it at least twice as often, and a G-test puts that well beyond chance.
 _MIN_RATIO, _MIN_G_STATISTIC = math.log(2), 20.0
 # Damped counts are added up as whole numbers of such parts, so the model does not depend on the order of the sums.
@@ -41,16 +45,36 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """How likely each whole text is toxic, from 0 to 1. A null or empty text gets the intercept's score."""
+        """How likely each whole text is toxic, from 0 to 1. A null or empty text gets the intercept's score.
+
+        Windows cover the text and the worst one decides, so a toxic passage does not fade in a long clean text, and
+        the faint signs scattered over such a text do not add up.
+        """
 
         def toxicity(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            features_of = _feature_reader(self.grams)
-            for block in blocks:
-                margins = [self.weights[slots] @ values for slots, values in map(features_of, block.to_pylist())]
-                yield pa.array(_sigmoid(np.array(margins) + self.intercept))
+            hits_in = _hit_finder(self.grams)
+            return (pa.array(_sigmoid(self._margins(block.to_pylist(), hits_in))) for block in blocks)
 
         return over_texts(toxicity, text, "double")
 
+    def _margins(self, texts: Sequence[str], hits_in: Callable[[str], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """For each text, the largest discounted margin among its windows of all sizes."""
+        places, slots = zip(*map(hits_in, texts))
+        owners = np.repeat(np.arange(len(texts)), list(map(len, places)))
+        places, slots = np.concatenate(places), np.concatenate(slots)
+        lengths, best = np.array([len(text.lower()) for text in texts]), np.full(len(texts), -np.inf)
+        for size in WINDOW_CHARS:
+            counts = np.maximum(1, -(-lengths // (size // 2)) - 1)
+            firsts, steps = np.cumsum(counts) - counts, places // (size // 2)
+            windows = firsts[owners] + np.minimum(steps, counts[owners] - 1)
+            keys, is_in_two = windows << _HASH_BITS | slots, (steps > 0) & (steps < counts[owners])
+            keys, repeats = np.unique_counts(np.concatenate([keys, keys[is_in_two] - (1 << _HASH_BITS)]))
+            windows, held = np.divmod(keys, 1 << _HASH_BITS)
+            sums = np.bincount(windows, self.weights[held] * np.log1p(repeats), counts.sum())
+            margins = np.maximum.reduceat(sums, firsts) * _length_scale(np.minimum(lengths, size))
+            best = np.maximum(best, margins - CHANCE_DISCOUNT * np.log(np.maximum(lengths / size, 1)))
+        return best + self.intercept
+
 
 def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
@@ -141,20 +165,38 @@ def _log_count_ratios(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return grams[telling], ratios[telling]
 
 
-def _feature_reader(grams: np.ndarray) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
-    """A function from a text to the places in ``grams`` of the n-grams it holds, and their damped counts."""
+def _hit_finder(grams: np.ndarray) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
+    """A function from a text to the places at which one of ``grams`` starts, and the slot in ``grams`` of each."""
     slot_of = np.zeros(1 << _HASH_BITS, np.min_scalar_type(len(grams)))
     slot_of[grams] = np.arange(1, len(grams) + 1)
 
+    def hits_in(text: str) -> tuple[np.ndarray, np.ndarray]:
+        places, slots = [], []
+        for number, found in enumerate(map(slot_of.take, _hashed_grams(text))):
+            (hits,) = (found > 0).nonzero()
+            places.append(hits + number // len(GRAM_LENGTHS) * _CHARS_AT_ONCE)
+            slots.append(found[hits])
+        return np.concatenate(places), np.concatenate(slots).astype(np.int32) - 1
+
+    return hits_in
+
+
+def _feature_reader(grams: np.ndarray) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
+    """A function from a text to the slots in ``grams`` of the n-grams it holds, and their damped counts."""
+    hits_in = _hit_finder(grams)
+
     def features_of(text: str) -> tuple[np.ndarray, np.ndarray]:
-        hits = [slots[slots > 0] for slots in map(slot_of.take, _hashed_grams(text))]
-        slots, counts = np.unique(np.concatenate(hits), return_counts=True)
-        # Length weighs only lightly, but a short toxic passage still fades in a text that is many times as long.
-        return slots.astype(np.int32) - 1, (np.log1p(counts) * (1000 / (len(text) + 50)) ** 0.25).astype(np.float32)
+        slots, counts = np.unique(hits_in(text)[1], return_counts=True)
+        return slots, (np.log1p(counts) * _length_scale(len(text))).astype(np.float32)
 
     return features_of
 
 
+def _length_scale(chars: int | np.ndarray) -> float | np.ndarray:
+    """Length weighs only lightly, since a long text is not made clean by the words between its insults."""
+    return (1000 / (chars + 50)) ** 0.25
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 

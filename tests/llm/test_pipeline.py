@@ -37,6 +37,7 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, data_dir, tmp_p
         9: "",
         10: " ".join(map(str, range(200_000))),
         None: prose(random, 50),
+        11: prose(random, 200_000),
     }
     rows = [(number, text, None, "made up", text and len(text) or None) for number, text in texts.items()]
     docs = spark.createDataFrame([*rows, rows[0]], SCHEMAS["documents"]).selectExpr("*", "'mine' AS removed_lines")

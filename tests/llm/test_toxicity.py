@@ -54,6 +54,31 @@ def test_new_spellings_are_caught_and_odd_texts_are_kept(spark, model):
     assert_same_rows(remove_toxic(docs.selectExpr("*", "1 AS score"), model), [(*row, 1) for row in kept])
 
 
+def test_a_passage_that_is_caught_alone_is_caught_wherever_it_stands_in_a_long_clean_text(spark, model):
+    random = Random(4)
+    clean, passage = prose(random, 60_000), insulting(random, 100)
+    cuts = [0, 400, 900, 24_000, toxicity._CHARS_AT_ONCE - 200, len(clean)]
+    docs = documents(spark, [clean, passage, *(f"{clean[:cut]} {passage} {clean[cut:]}" for cut in cuts)])
+    assert [row.doc_id for row in remove_toxic(docs, model).collect()] == [0]
+
+
+def test_a_score_is_that_of_the_worst_window_counted_by_hand(spark, model):
+    def margins(text):
+        grams = [pair for hashes in toxicity._hashed_grams(text) for pair in enumerate(hashes.tolist())]
+        for size in toxicity.WINDOW_CHARS:
+            for start in range(0, max(1, len(text) - size // 2), size // 2):
+                held = Counter(gram for place, gram in grams if start <= place < start + size)
+                total = sum(weights.get(gram, 0) * math.log1p(times) for gram, times in held.items())
+                discount = toxicity.CHANCE_DISCOUNT * math.log(max(1, len(text) / size))
+                yield total * (1000 / (min(len(text), size) + 50)) ** 0.25 - discount + model.intercept
+
+    random, weights = Random(5), dict(zip(model.grams.tolist(), model.weights))
+    whole = f"{prose(random, 4000)} {insulting(random, 30)} {prose(random, 150)} xyghwart"
+    texts = ["", *(whole[-length:] for length in (1, 512, 1023, 1024, 1025, 1536, 1537, 5000, len(whole)))]
+    expected = [1 / (1 + math.exp(-max(margins(text)))) for text in texts]
+    assert column_by_id(documents(spark, texts), model.score("text")) == pytest.approx(expected, rel=1e-9)
+
+
 def test_an_insult_that_only_three_examples_repeat_is_learned(spark, examples, labels):
     random = Random(3)
     rare = [(number, insulting(random, 200, ["whyxqch"])) for number in range(300, 304)]
