@@ -8,7 +8,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -19,6 +19,7 @@ from partyframe.operators.running import RANGE, running, with_ranges
 from partyframe.operators.skew import hot_keys, separate
 
 PART_TURNS = 512
+PART_BYTES = 8 << 20
 _ORDER = ["lacks_turn", "turn", "role", "text"]
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
@@ -85,7 +86,9 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, ``is_whole``, the formatted ``text``, and ``loss_spans``: the ``start`` and ``end``
     in code points of each ``generation`` block. A conversation is one row, unless it has more than ``part_turns``
-    turns. Then many tasks render it in parts, numbered from 0, whose texts add up to the whole.
+    turns, where ``PART_BYTES`` of long turns count as that many. Then many tasks render it in parts, whose texts add up
+    to the whole. A part has at most ``part_turns`` turns, and under ``PART_BYTES`` before its last. Their numbers rise
+    from 0, and may skip some in a conversation of more than ``PART_BYTES``.
 
     Turns are ordered by ``turn``, null last, and then by role and text. A null role or text is empty, repeated rows are
     repeated turns, and the rows without a ``conv_id`` are one conversation.
@@ -137,7 +140,8 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     turns = turns.select(F.col("conv_id").cast("bigint"), F.col("turn").isNull().alias("lacks_turn"), "turn", *filled)
     messages = F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("messages")
 
-    hot = hot_keys(turns, ["conv_id"], part_turns)
+    size = (F.octet_length("role") + F.octet_length("text")).cast("bigint")
+    hot = hot_keys(turns, ["conv_id"], part_turns * PART_BYTES, F.greatest(size * part_turns, F.lit(PART_BYTES)))
     short, long = (turns, None) if hot is None else separate(turns, hot)
     zero = F.lit(0).cast("bigint")
     whole = short.groupBy("conv_id").agg(messages, F.count("*").alias("total"))
@@ -145,11 +149,17 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     if long is None:
         return whole
 
-    ranged = with_ranges(long, ["conv_id", *_ORDER]).withColumn("one", F.lit(1).cast("bigint"))
-    placed = running(ranged, F.sum, "one", ["conv_id"], _ORDER, [F.col(RANGE)]).fillna(0, ["before"])
-    parts = placed.groupBy("conv_id", F.floor(F.col("before") / part_turns).alias("part"))
+    def with_sum_before(rows: DataFrame, amount: Column, order: list[str], name: str) -> DataFrame:
+        summed = running(rows.withColumn("amount", amount), F.sum, "amount", ["conv_id"], order, [F.col(RANGE)])
+        return summed.fillna(0, ["before"]).withColumnRenamed("before", name)
+
+    ranged = with_ranges(long, ["conv_id", *_ORDER])
+    placed = with_sum_before(ranged, F.lit(1).cast("bigint"), _ORDER, "turns_before")
+    placed = with_sum_before(placed, size, ["turns_before"], "bytes_before")
+    part = F.floor(F.col("turns_before") / part_turns) + F.floor(F.col("bytes_before") / PART_BYTES)
+    parts = placed.groupBy("conv_id", part.alias("part"))
     totals = ranged.groupBy("conv_id").agg(F.count("*").alias("total"))
-    parts = join_lookup(parts.agg(messages, F.min("before").alias("first")), totals, ["conv_id"])
+    parts = join_lookup(parts.agg(messages, F.min("turns_before").alias("first")), totals, ["conv_id"])
     return whole.unionByName(parts.withColumn("is_whole", F.lit(False)))
 
 
