@@ -2,7 +2,8 @@
 
 The items are put in a BM25 index, with pairs of adjacent words as terms. Every passage of every document is a query,
 all items above a score are retrieved, and each is then verified by how much of its question and answer stands there.
-The index travels to the documents, which are only scanned.
+The index travels to the documents, which are only scanned. A benchmark too large for one index is searched in shares,
+and a Bloom filter first sets aside the documents that have no run of words in common with any item.
 """
 
 import math
@@ -10,6 +11,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partyframe.arrow import to_vectors
+from partyframe.llm import bloom
 from partyframe.llm.bm25 import InvertedIndex, term_weights
 from partyframe.llm.corpus import over_texts
 from partyframe.operators.joins import concat, join_lookup
@@ -27,14 +30,16 @@ from partyframe.storage.workspace import materialize
 # Longer items are indexed in overlapping pieces of this many terms. A passage is twice as long and starts at every such
 # step, so any piece that a document holds lies wholly in one of its passages.
 PIECE_TERMS = 64
-# The items of one broadcast index have about this many terms at most. A larger benchmark takes several scans.
+# The items of one broadcast index have about this many terms at most. A larger benchmark takes several shares.
 INDEX_TERMS = 1_000_000
+_CHARS_AT_ONCE = 1 << 21
 
 _LEAK = "struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>"
 _POSTING_COLUMNS = ["item", "piece", "length", "term", "frequency", "places"]
 _ANSWER_MARK = re.compile(r"\banswer\s*:|^A:|\?", re.IGNORECASE | re.MULTILINE)
 # Scripts written without spaces, where each character is taken as a word: Thai and Lao, kana, and ideographs.
 _UNSPACED_SCRIPTS = ((0x0E00, 0x0F00), (0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x32400))
+_WORD_END = re.compile(r"[\W_%s]" % "".join(f"{chr(start)}-{chr(stop - 1)}" for start, stop in _UNSPACED_SCRIPTS))
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -91,6 +96,13 @@ class LeakRule:
         return shares if in_part or covered(self.min_part_words, common)[0] else None
 
 
+class _Search(NamedTuple):
+    """A column of the leaks in ``text`` for each share of the items and, if there are several, whether any may leak."""
+
+    shares: Iterator[Column]
+    is_suspect: Column | None
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), index_terms: int = INDEX_TERMS
 ) -> DataFrame:
@@ -102,7 +114,10 @@ def find_leaks(
     its last "Answer:", "A:" or question mark; without one, it is the last third of the words. Case, punctuation and
     spacing are ignored. Null and empty texts match nothing, as do empty tables, and a repeated item counts once.
     """
-    scans = [docs.select("doc_id", F.inline(leaks)) for leaks in _leak_columns(benchmark, rule, index_terms)]
+    shares, is_suspect = _prepare_search(benchmark, rule, index_terms)
+    if is_suspect is not None:
+        docs = materialize(docs.select("doc_id", "text").where(is_suspect), "suspects")
+    scans = [docs.select("doc_id", F.inline(leaks)) for leaks in shares]
     return concat(scans or [docs.select("doc_id", F.inline(F.lit(None).cast(f"array<{_LEAK}>")))])
 
 
@@ -110,10 +125,14 @@ def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), index_terms: int = INDEX_TERMS
 ) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with all their columns. No document is shuffled."""
-    for scan, leaks in enumerate(_leak_columns(benchmark, rule, index_terms)):
+    shares, is_suspect = _prepare_search(benchmark, rule, index_terms)
+    if is_suspect is None:
+        return next((docs.where(F.size(leaks) == 0) for leaks in shares), docs)
+    suspects = docs.where(is_suspect)
+    for leaks in shares:
         # Storing the rows between scans keeps a task from holding more than one index.
-        docs = (materialize(docs, "documents") if scan else docs).where(F.size(leaks) == 0)
-    return docs
+        suspects = materialize(suspects, "suspects").where(F.size(leaks) == 0)
+    return docs.where(~is_suspect).union(suspects)
 
 
 class _WordHasher:
@@ -128,7 +147,19 @@ class _WordHasher:
     def __call__(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The words of all texts in one array, and the offsets of the texts in it."""
         lowered = [f" {text.lower()}" for text in texts]
-        points = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
+        joined, start, words, starts = "".join(lowered), 0, [], []
+        while start < len(joined):
+            end = _WORD_END.search(joined, start + _CHARS_AT_ONCE)
+            stop = end.start() if end else len(joined)
+            hashes, places = self._of_piece(joined[start:stop])
+            words.append(hashes)
+            starts.append(places + start)
+            start = stop
+        return np.concatenate(words), np.searchsorted(np.concatenate(starts), np.cumsum([0, *map(len, lowered)]))
+
+    def _of_piece(self, piece: str) -> tuple[np.ndarray, np.ndarray]:
+        """The words of a piece of text that cuts none, and where they start in it."""
+        points = np.frombuffer(f" {piece}".encode("utf-32-le"), np.uint32)
         if len(points) > len(self._powers):
             factors = (_MULTIPLIER, pow(_MULTIPLIER, -1, 1 << 64))
             self._powers, self._inverses = (np.cumprod(np.full(len(points), each, np.uint64)) for each in factors)
@@ -136,7 +167,7 @@ class _WordHasher:
         starts = np.flatnonzero((kinds[1:] > 0) & (kinds[1:] * kinds[:-1] != 1)) + 1
         # Characters are weighted by their place in the block. Dividing by the first one's weight undoes the shift.
         sums = np.add.reduceat(points * (kinds > 0) * self._powers[: len(points)], starts) * self._inverses[starts]
-        return _mixed(sums), np.searchsorted(starts, np.cumsum([0, *map(len, lowered)]))
+        return _mixed(sums), starts - 1
 
     def of_item(self, question: str, answer: str | None) -> tuple[np.ndarray, int]:
         """An item's words, and how many of them are its question. An answer of ``None`` is sought in the question."""
@@ -187,8 +218,8 @@ def _with_words(rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch([batch["item_id"], *added], ["item_id", "words", "split", "runs"])
 
 
-def _leak_columns(benchmark: DataFrame, rule: LeakRule, index_terms: int) -> Iterator[Column]:
-    """For each bounded share of the items, a column of the leaks in ``text``. All shares use the same statistics."""
+def _prepare_search(benchmark: DataFrame, rule: LeakRule, index_terms: int) -> _Search:
+    """Cut the items into bounded shares, which are indexed one at a time and all with the same statistics."""
     has_parts = {"question", "answer"} <= set(benchmark.columns)
     question = F.coalesce("question" if has_parts else "text", F.lit(""))
     answer = F.coalesce("answer", F.lit("")) if has_parts else F.lit(None).cast("string")
@@ -206,17 +237,34 @@ def _leak_columns(benchmark: DataFrame, rule: LeakRule, index_terms: int) -> Ite
     common = join_lookup(runs, common, ["run"], "left_semi").groupBy("item").agg(F.collect_set("run").alias("common"))
     described = items.join(common, "item", "left").withColumn("common", F.coalesce("common", F.array()))
 
-    shares = math.ceil((terms or 0) / index_terms)
-    for share in range(shares):
-        is_in_share = F.pmod("item", F.lit(shares)) == share
-        table = counted.where(is_in_share).toArrow().sort_by([("item", "ascending"), ("term", "ascending")])
-        if table.num_rows:
-            own = described.where(is_in_share).drop("runs").toArrow()
-            words, ignored = (to_vectors(own[name].combine_chunks()) for name in ("words", "common"))
-            keys, ids, splits = (own[name].to_pylist() for name in ("item", "item_id", "split"))
-            by_key = dict(zip(keys, zip(ids, words, splits, ignored)))
-            index, entries = _build_index(table, pieces, terms / pieces, rule)
-            yield _leak_column(benchmark.sparkSession.sparkContext.broadcast((tuple(index), entries, by_key)), rule)
+    def leak_columns() -> Iterator[Column]:
+        for share in range(shares):
+            is_in_share = F.pmod("item", F.lit(shares)) == share
+            table = counted.where(is_in_share).toArrow().sort_by([("item", "ascending"), ("term", "ascending")])
+            if table.num_rows:
+                own = described.where(is_in_share).drop("runs").toArrow()
+                words, ignored = (to_vectors(own[name].combine_chunks()) for name in ("words", "common"))
+                keys, ids, splits = (own[name].to_pylist() for name in ("item", "item_id", "split"))
+                by_key = dict(zip(keys, zip(ids, words, splits, ignored)))
+                index, entries = _build_index(table, pieces, terms / pieces, rule)
+                yield _leak_column(broadcast((tuple(index), entries, by_key)), rule)
+
+    shares, broadcast = math.ceil((terms or 0) / index_terms), benchmark.sparkSession.sparkContext.broadcast
+    is_suspect = _suspect_column(broadcast(bloom.build(runs.select("run"))), rule) if shares > 1 else None
+    return _Search(leak_columns(), is_suspect)
+
+
+def _suspect_column(shared: Broadcast, rule: LeakRule) -> Column:
+    """Whether ``text`` may have a run of words that is in the filter. No item leaks without one."""
+
+    def suspects(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hasher = _WordHasher()
+        for block in blocks:
+            words, offsets = hasher(block.to_pylist())
+            places = bloom.find(shared.value, _runs(words, rule.run_words))
+            yield pa.array(np.diff(np.searchsorted(places, offsets)) > 0)
+
+    return over_texts(suspects, "text", "boolean")
 
 
 def _build_index(

@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from partyframe.llm import queries
+from partyframe.llm import decontamination, queries
 from partyframe.llm.bm25 import InvertedIndex, term_weights
 from partyframe.llm.decontamination import find_leaks, remove_contaminated
 from tests.llm.support import ODD_TEXTS, documents, prose, words
@@ -136,3 +136,28 @@ def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, data_d
 def test_filtering_shuffles_nothing(spark, data_dir):
     docs, benchmark = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "benchmark"))
     assert "Exchange" not in plan_of(remove_contaminated(docs, benchmark))
+
+
+def test_a_benchmark_of_many_shares_scans_the_corpus_once_and_then_only_the_suspects(spark, monkeypatch):
+    def recording_materialize(rows, label):
+        stored[label] = materialize(rows, label)
+        return stored[label]
+
+    random, materialize, stored = Random(9), decontamination.materialize, {}
+    monkeypatch.setattr(decontamination, "materialize", recording_materialize)
+    items = [prose(random, 40) for _ in range(30)]
+    texts = [*(f"{prose(random, 99)} {item}" for item in items[:6]), *ODD_TEXTS, " ".join(items[7].split()[:5])]
+    docs = documents(spark, [*texts, *(prose(random, 200) for _ in range(300))])
+    benchmark = spark.createDataFrame(enumerate(items), "item_id bigint, text string")
+    leaks = find_leaks(docs, benchmark, index_terms=400)
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(number, number) for number in range(6)])
+    assert 7 <= stored["suspects"].count() <= 12 and set(leaks.inputFiles()) == set(stored["suspects"].inputFiles())
+    kept = remove_contaminated(docs, benchmark, index_terms=400)
+    assert_same_rows(kept, docs.where("doc_id >= 6").collect())
+
+
+def test_a_long_text_has_the_same_words_in_pieces(monkeypatch):
+    texts, hasher = [prose(Random(10), 300), "a_b c", *ODD_TEXTS[1:]], decontamination._WordHasher()
+    whole = hasher(texts)
+    monkeypatch.setattr(decontamination, "_CHARS_AT_ONCE", 3)
+    assert all(map(np.array_equal, hasher(texts), whole))
