@@ -19,6 +19,7 @@ from partyframe.federated.rules import (
     LocalUpdate,
     MeanOverSamples,
     MedianOverSamples,
+    SumsOverSamples,
     named_parties,
     rule_of,
 )
@@ -31,8 +32,10 @@ from partyframe.storage.workspace import checkpoint
 # A party with more numbers than this, 128 MB of them, is not given to one task unless its rule leaves no other way.
 MAX_PARTY_VALUES = 1 << 24
 
+_MERGEABLE = (MeanOverSamples, SumsOverSamples)
 # A block's other columns, and its matrix.
 _Block = tuple[dict[str, Any], np.ndarray]
+_ELEMENT_SCHEMA = "candidate int, party_id string, pos int, value double"
 _UPDATE_SCHEMA = pa.schema(
     {
         "candidate": pa.int32(),
@@ -51,11 +54,13 @@ class Placement(NamedTuple):
         whole: Each party's blocks follow each other in one partition, and its rule gets them as one matrix.
         averaged: The rule runs on each block, and the party's update is their mean.
         ranked: Each block gives its terms, and their medians are found across tasks.
+        summed: Each block gives its sums, and the rule finishes their totals.
     """
 
     whole: DataFrame | None = None
     averaged: DataFrame | None = None
     ranked: DataFrame | None = None
+    summed: DataFrame | None = None
 
 
 def place(blocks: DataFrame, rule: LocalRule) -> Placement:
@@ -63,18 +68,20 @@ def place(blocks: DataFrame, rule: LocalRule) -> Placement:
 
     Their rows are put in an order that depends on nothing but their values, so no rule can see the input's order.
     """
-    are_means = {isinstance(rule_of(rule, party), MeanOverSamples) for party in (None, *named_parties(rule))}
-    if all(are_means):
-        return Placement(averaged=blocks)
-    is_mean, size = _follows(rule, MeanOverSamples), F.col("num_samples") * F.col("width")
-    whole, ranked = blocks.where(~is_mean), None
+    rules, mergeable = [rule_of(rule, party) for party in (None, *named_parties(rule))], {}
+    for way, kind in (("averaged", MeanOverSamples), ("summed", SumsOverSamples)):
+        if any(isinstance(own, kind) for own in rules):
+            mergeable[way] = blocks.where(_follows(rule, kind))
+    if all(isinstance(own, _MERGEABLE) for own in rules):
+        return Placement(**mergeable)
+    whole, ranked, size = blocks.where(~_follows(rule, _MERGEABLE)), None, F.col("num_samples") * F.col("width")
     large = hot_keys(whole.where(_follows(rule, MedianOverSamples)), ["party_id"], MAX_PARTY_VALUES, size)
     if large is not None:
         whole, ranked = separate(whole, large)
     heads = whole.drop("cells").columns
     grouped = whole.withColumn("stream", F.xxhash64("party_id")).select(*heads, "cells").repartition("party_id")
     ordered = grouped.sortWithinPartitions("party_id").mapInArrow(_order_rows, grouped.schema)
-    return Placement(checkpoint(ordered), blocks.where(is_mean) if any(are_means) else None, ranked)
+    return Placement(checkpoint(ordered), ranked=ranked, **mergeable)
 
 
 def average(updates: DataFrame, keys: Sequence[str], width: int, weighted: bool) -> DataFrame:
@@ -105,10 +112,15 @@ class Request:
             per_block = placement.averaged.mapInArrow(lambda rows: self._updates(_blocks(rows)), schema)
             answers.append(average(per_block, keys, self.candidates.shape[1], weighted=True))
         if placement.ranked is not None:
-            terms = placement.ranked.mapInArrow(self._terms, "candidate int, party_id string, pos int, value double")
+            terms = placement.ranked.mapInArrow(self._terms, _ELEMENT_SCHEMA)
             medians = trimmed_means(terms, [*keys, "pos"], TO_MEDIAN).groupBy(*keys)
             medians = medians.agg(vectors.assemble(F.col("pos"), F.col("mean")).alias("medians"), F.max("size"))
-            answers.append(medians.mapInArrow(self._finish, schema))
+            answers.append(medians.mapInArrow(self._finish_medians, schema))
+        if placement.summed is not None:
+            sums = placement.summed.mapInArrow(self._sums, f"{_ELEMENT_SCHEMA}, size bigint")
+            totals = sums.groupBy(*keys, "pos").agg(F.sum("value").alias("total"), F.sum("size").alias("size"))
+            totals = totals.groupBy(*keys).agg(vectors.assemble(F.col("pos"), F.col("total")), F.max("size"))
+            answers.append(totals.toDF(*keys, "totals", "size").mapInArrow(self._finish_totals, schema))
         return concat(answers)
 
     def _data(self, head: dict[str, Any], matrix: np.ndarray) -> LocalData:
@@ -127,13 +139,26 @@ class Request:
     def _terms(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for data in (self._data(*block) for block in _blocks(batches)):
             for candidate, weights in enumerate(self.candidates):
-                terms = np.asarray(rule_of(self.rule, data.party_id).terms(data, weights.copy()), float)
-                keys = {"candidate": np.int32(candidate), "party_id": data.party_id}
-                columns = {name: pa.repeat(value, terms.size) for name, value in keys.items()}
-                positions = np.tile(np.arange(terms.shape[1], dtype=np.int32), len(terms))
-                yield pa.record_batch(columns | {"pos": positions, "value": terms.ravel()})
+                yield _elements(candidate, data.party_id, rule_of(self.rule, data.party_id).terms(data, weights.copy()))
 
-    def _finish(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+    def _sums(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        def of_blocks() -> Iterator[pa.RecordBatch]:
+            for data in (self._data(*block) for block in _blocks(batches)):
+                for candidate, weights in enumerate(self.candidates):
+                    sums = np.ravel(rule_of(self.rule, data.party_id).sums(data, weights.copy()))
+                    sizes = pa.repeat(data.num_samples, len(sums))
+                    yield _elements(candidate, data.party_id, sums[None]).append_column("size", sizes)
+
+        return buffered(of_blocks())
+
+    def _finish_totals(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        def finish(candidate: int, party: str, totals: list[float], size: int) -> tuple[int, str, LocalUpdate]:
+            gradient = rule_of(self.rule, party).finish(np.array(totals), size, self.candidates[candidate].copy())
+            return candidate, party, LocalUpdate(gradient, size)
+
+        return self._rows(finish(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
+
+    def _finish_medians(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         return self._rows(
             (candidate, party, LocalUpdate(rule_of(self.rule, party).finish(np.array(medians)), size))
             for batch in batches
@@ -151,13 +176,21 @@ class Request:
         return from_records(checked(), _UPDATE_SCHEMA)
 
 
-def _follows(rule: LocalRule, kind: type) -> Column:
+def _follows(rule: LocalRule, kind: type | tuple[type, ...]) -> Column:
     """Whether a block's party follows a rule of this kind."""
     by_default = isinstance(rule_of(rule, None), kind)
     others = sorted(party for party in named_parties(rule) if isinstance(rule_of(rule, party), kind) != by_default)
     return F.col("party_id").isin(others) != by_default if others else F.lit(by_default)
 
 
+def _elements(candidate: int, party_id: str, rows: np.ndarray) -> pa.RecordBatch:
+    """Each ``value`` of a party's matrix, with the ``pos`` of its column."""
+    rows = np.asarray(rows, float)
+    keys = {"candidate": pa.repeat(np.int32(candidate), rows.size), "party_id": pa.repeat(party_id, rows.size)}
+    positions = np.tile(np.arange(rows.shape[1], dtype=np.int32), len(rows))
+    return pa.record_batch(keys | {"pos": positions, "value": rows.ravel()})
+
+
 def _blocks(batches: Batches) -> Iterator[_Block]:
     for batch in batches:
         for head, cells in zip(batch.drop_columns("cells").to_pylist(), batch["cells"]):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from partyframe.arrow import to_numpy
 from partyframe.errors import EmptyInputError, TooLargeError
 from partyframe.federated.averaging import ROUND, gradient_elements, usable_updates
+from partyframe.functions import vectors
 from partyframe.operators.joins import concat, join_lookup
 from partyframe.operators.ranks import TO_MEDIAN, trimmed_mean, trimmed_means
 from partyframe.operators.skew import hot_keys, separate
@@ -52,14 +53,25 @@ class ElementWise:
         return self.rule(updates)
 
 
+@dataclass(frozen=True)
+class VectorWise:
+    """A round rule that needs whole gradients, with the same rule in DataFrame operations for large rounds."""
+
+    rule: RoundRule
+    as_frames: Callable[[DataFrame], DataFrame]
+
+    def __call__(self, updates: RoundUpdates) -> np.ndarray:
+        return self.rule(updates)
+
+
 def reduce_rounds(
     updates: DataFrame, rule: RoundRule, max_values: int = MAX_ROUND_VALUES, task_values: int = MAX_TASK_VALUES
 ) -> DataFrame:
     """Per round and ``pos``: the ``gradient`` that ``rule`` makes of the round's usable updates, and ``num_updates``.
 
     An :class:`ElementWise` rule sees a round of more than ``max_values`` elements in slices of positions, in parallel.
-    Any other rule sees every round whole. Only what is beyond ``task_values`` even so is refused. Rounds whose
-    gradients differ in length give no rows.
+    A :class:`VectorWise` rule takes such a round as frames. Any other rule sees every round whole, and is refused one
+    that is beyond ``task_values``. Rounds whose gradients differ in length give no rows.
     """
     return _reduce(usable_updates(updates), rule, max_values, task_values)
 
@@ -86,9 +98,41 @@ def trimming(trim: Fraction) -> ElementWise:
     return ElementWise(lambda updates: trimmed_mean(updates.gradients, trim), by_rank)
 
 
-# Two rules that a few wild gradients cannot drag away.
+def clipping(radius: float) -> VectorWise:
+    """The mean after every gradient has been pulled to within ``radius`` of the round's median, for any size of round.
+
+    This is a step of centred clipping (Karimireddy et al., 2021). Among gradients that agree it is their plain mean,
+    while one of n moves it at most ``radius / n`` from the median. One whose distance is not finite does not move it.
+    """
+    if not radius > 0:
+        raise ValueError("the radius must be positive")
+
+    def in_memory(updates: RoundUpdates) -> np.ndarray:
+        with np.errstate(over="ignore", invalid="ignore"):
+            centre = trimmed_mean(updates.gradients, TO_MEDIAN)
+            gaps = updates.gradients - centre
+            lengths = np.linalg.norm(gaps, axis=1)
+        pulls = np.isfinite(lengths)
+        return centre + radius / np.maximum(lengths[pulls], radius) @ gaps[pulls] / len(gaps)
+
+    def as_frames(updates: DataFrame) -> DataFrame:
+        medians = materialize(trimmed_means(gradient_elements(updates), [*ROUND, "pos"], TO_MEDIAN), "medians")
+        centres = medians.groupBy(*ROUND).agg(vectors.assemble(F.col("pos"), F.col("mean")).alias("centre"))
+        gap, length = vectors.add_scaled(F.col("gradient"), F.col("centre"), -1.0), F.col("length")
+        gaps = join_lookup(updates, centres, ROUND).select(*ROUND, gap.alias("gradient"))
+        elements = gradient_elements(gaps.withColumn("length", vectors.norm(F.col("gradient"))))
+        pull = F.when(vectors.is_finite(length), F.col("value") * (radius / F.greatest(length, F.lit(radius))))
+        pulls = elements.groupBy(*ROUND, "pos").agg(F.avg(pull.otherwise(0.0)).alias("pull"))
+        moved = medians.join(pulls, [*ROUND, "pos"]).select(*ROUND, "pos", F.col("mean") + F.col("pull"), "size")
+        return moved.toDF(*_ELEMENT_COLUMNS)
+
+    return VectorWise(in_memory, as_frames)
+
+
+# Rules that a few wild gradients cannot drag away.
 MEDIAN = trimming(TO_MEDIAN)
 TRIMMED_MEAN = trimming(Fraction(1, 10))
+CLIPPED_MEAN = clipping(1.0)
 
 
 def _reduce(updates: DataFrame, rule: RoundRule, max_values: int, task_values: int) -> DataFrame:
@@ -103,13 +147,13 @@ def _reduce(updates: DataFrame, rule: RoundRule, max_values: int, task_values: i
     span = F.greatest(F.floor(max_values / size), F.lit(1)).cast("int") if isinstance(rule, ElementWise) else width
     shapes = crowded.groupBy(*ROUND).agg(F.count("*"), F.max(length), F.min(length))
     even = shapes.toDF(*ROUND, "size", "width", "shortest").where(width == F.col("shortest"))
-    fits = size * (span + _VALUES_PER_HEADING) <= task_values
+    fits = F.lit(False) if isinstance(rule, VectorWise) else size * (span + _VALUES_PER_HEADING) <= task_values
     plans = materialize(even.select(*ROUND, span.alias("span"), fits.alias("fits")), "large-rounds")
     planned = join_lookup(crowded, plans, ROUND)
 
     results = [_apply_rule(ordinary, rule), _apply_to_slices(planned.where("fits"), rule)]
     if not plans.where(~F.col("fits")).isEmpty():
-        if not (isinstance(rule, ElementWise) and rule.as_frames):
+        if not (isinstance(rule, ElementWise | VectorWise) and rule.as_frames):
             raise TooLargeError(f"the rule would need more than {task_values} numbers of one round in memory")
         results.append(rule.as_frames(planned.where(~F.col("fits")).drop("span", "fits")))
     return concat(results)

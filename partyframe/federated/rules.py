@@ -1,8 +1,8 @@
 """Local rules: how a party turns its data and the current weights into an update for the coordinator.
 
 Any function of :class:`LocalData` and the weights is a rule, and is given its party's whole matrix. One task then has
-to hold that matrix. A rule that says what kind it is, a :class:`MeanOverSamples` or a :class:`MedianOverSamples`, gives
-the same results but lets many tasks share a large party.
+to hold that matrix. A rule that says what kind it is, a :class:`MeanOverSamples`, :class:`SumsOverSamples` or
+:class:`MedianOverSamples`, gives the same results but lets many tasks share a large party.
 """
 
 from collections.abc import Callable, Mapping
@@ -54,6 +54,22 @@ class MeanOverSamples:
         return self.rule(data, weights)
 
 
+@dataclass(frozen=True)
+class SumsOverSamples:
+    """The rule whose gradient is any function of sums over a party's samples, such as a mean that is then clipped.
+
+    ``sums`` gives an array of one shape for any block of samples, and those of two blocks must add up to that of both.
+    ``finish`` is given the party's flattened totals, its number of samples and the weights. No sample is shuffled.
+    """
+
+    sums: Callable[[LocalData, np.ndarray], np.ndarray]
+    finish: Callable[[np.ndarray, int, np.ndarray], np.ndarray]
+
+    def __call__(self, data: LocalData, weights: np.ndarray) -> LocalUpdate:
+        totals = np.ravel(self.sums(data, weights.copy()))
+        return LocalUpdate(self.finish(totals, data.num_samples, weights), data.num_samples)
+
+
 @dataclass(frozen=True)
 class MedianOverSamples:
     """The rule whose gradient is what ``finish`` makes of the exact medians of ``terms``, a row for each sample.
@@ -96,6 +112,8 @@ def seeing(rule: LocalRule, change: Callable[[LocalData], LocalData]) -> LocalRu
             return ByParty({party: seeing(own, change) for party, own in rules.items()}, seeing(default, change))
         case MeanOverSamples(inner):
             return MeanOverSamples(seeing(inner, change))
+        case SumsOverSamples(sums):
+            return replace(rule, sums=seeing(sums, change))
         case MedianOverSamples(terms):
             return replace(rule, terms=seeing(terms, change))
     return lambda data, weights: rule(change(data), weights)
@@ -118,3 +136,26 @@ def least_squares(noise: float = 0.0) -> LocalRule:
         return LocalUpdate(residuals @ data.features / size, size, residuals @ residuals / (2 * size))
 
     return rule
+
+
+def local_descent(steps: int, rate: float, then: Callable[[np.ndarray], np.ndarray] = np.asarray) -> SumsOverSamples:
+    """Federated averaging (McMahan et al., 2017): a party takes several least-squares steps of its own in each round.
+
+    It reports what ``then`` makes of the mean gradient along its way. A coordinator whose learning rate is ``steps``
+    times ``rate`` thus moves to the average of the parties' weights.
+    """
+    if steps < 1:
+        raise ValueError("a party takes at least one step")
+
+    def products(data: LocalData, weights: np.ndarray) -> np.ndarray:
+        labels = np.zeros(len(data.features)) if data.labels is None else data.labels
+        return np.vstack([data.features.T @ data.features, labels @ data.features])
+
+    def descend(totals: np.ndarray, num_samples: int, weights: np.ndarray) -> np.ndarray:
+        means, gradients = totals.reshape(-1, len(weights)) / num_samples, []
+        for _ in range(steps):
+            gradients.append(means[:-1] @ weights - means[-1])
+            weights = weights - rate * gradients[-1]
+        return then(np.mean(gradients, axis=0))
+
+    return SumsOverSamples(products, descend)

@@ -19,7 +19,7 @@ from partyframe.errors import EmptyInputError
 from partyframe.federated.coordinator import Coordinator
 from partyframe.federated.descent import FIXED_ROUNDS, Schedule
 from partyframe.federated.fingerprint import fingerprint
-from partyframe.federated.reducers import MEDIAN, TRIMMED_MEAN, RoundRule
+from partyframe.federated.reducers import CLIPPED_MEAN, MEDIAN, TRIMMED_MEAN, RoundRule
 from partyframe.federated.rules import NOISE_STD, LocalRule
 from partyframe.federated.samples import MODEL_WIDTH, SAMPLE_COLUMNS, rejected_samples, usable_samples
 from partyframe.functions import vectors
@@ -30,7 +30,7 @@ from partyframe.storage.tables import StoredTable, side_by_side
 
 log = logging.getLogger(__name__)
 
-ROBUST_REDUCERS = {"median": MEDIAN, "trimmed-mean": TRIMMED_MEAN}
+ROBUST_REDUCERS = {"median": MEDIAN, "trimmed-mean": TRIMMED_MEAN, "clipped-mean": CLIPPED_MEAN}
 
 
 def run(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from partyframe.errors import EmptyInputError
 from partyframe.federated import samples as sample_checks
 from partyframe.federated.coordinator import Coordinator
+from partyframe.federated.descent import Schedule
 from partyframe.federated.fitting import local_versus_shared
 from partyframe.federated.local import predict, sampled_gradient
 from partyframe.federated.models import gradients_at_start, starting_models
@@ -19,6 +20,7 @@ from partyframe.federated.rules import (
     MeanOverSamples,
     MedianOverSamples,
     least_squares,
+    local_descent,
 )
 from partyframe.federated.samples import MODEL_WIDTH, usable_samples
 from partyframe.functions import vectors
@@ -33,6 +35,7 @@ HOLDOUT_FROM = "2025-03-24 00:00:00"
 # On classes that a plane separates, the log loss falls for ever as the weights grow. This is near enough to zero.
 LOW_LOG_LOSS = 1e-3
 MAX_GRADIENT_NORM = 2.5
+LOCAL_STEPS, LOCAL_RATE = 4, 0.1
 
 
 def party_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +168,17 @@ def federated_whole_party_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return elements.withColumn("weight", F.get("weights", "pos")).drop("weights")
 
 
+def federated_train_local_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model after three rounds in which each party takes four steps alone and reports their clipped mean."""
+    samples, output = _samples_path(data_dir), working_folder(spark, "local-steps-training")
+    rule, schedule = local_descent(LOCAL_STEPS, LOCAL_RATE, clip_norm), Schedule(learning_rate=LOCAL_STEPS * LOCAL_RATE)
+    try:
+        model = training.train(spark, samples, output, {"warm": WARM_WEIGHTS}, schedule, rule=rule)
+    except EmptyInputError:
+        return empty_frame(spark, "pos int, weight double, num_parties bigint, total_samples bigint")
+    return _weight_rows(model.select("weights", "num_parties", "total_samples"))
+
+
 def federated_train_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model after three rounds on the embeddings, with each label as a party."""
     samples = load_table(spark, data_dir, "embeddings").select(

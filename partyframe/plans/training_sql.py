@@ -165,3 +165,46 @@ WITH samples AS MATERIALIZED ({USABLE_SAMPLES}), model_0 AS (SELECT {WARM_WEIGHT
 {", ".join(map(_clipped_median_round, (1, 2, 3)))}
 FROM round_1 UNION ALL FROM round_2 UNION ALL FROM round_3
 """
+
+
+def _local_steps_round(round_no: int) -> str:
+    """Common table expressions for the parties' four steps in one round, and the ``model`` after it."""
+    steps = (
+        f"""
+        step_{round_no}_{step} AS (
+            SELECT party_id, m.pos, any_value(m.num_samples) AS num_samples,
+                   sum(s.weight) FILTER (s.pos = m.pos) - 0.1 * sum(moment * s.weight) AS weight,
+                   sum(s.mean) FILTER (s.pos = m.pos) + sum(moment * s.weight) / 4 AS mean
+            FROM moments m JOIN step_{round_no}_{step - 1} s USING (party_id) WHERE s.pos = other
+            GROUP BY party_id, m.pos
+        )"""
+        for step in (1, 2, 3, 4)
+    )
+    return f"""
+    step_{round_no}_0 AS (
+        SELECT party_id, pos, weight, 0 AS mean FROM moments JOIN model_{round_no - 1} USING (pos) WHERE pos = other
+    ),
+    {", ".join(steps)},
+    model_{round_no} AS MATERIALIZED (
+        SELECT pos, any_value(shared.weight) - 0.4 * {_WEIGHTED_MEAN} AS weight,
+               count(*) AS num_parties, sum(num_samples)::BIGINT AS total_samples
+        FROM (
+            SELECT pos, num_samples,
+                   mean * 2.5 / greatest(2.5, sqrt(sum(mean * mean) OVER (PARTITION BY party_id))) AS gradient
+            FROM step_{round_no}_4
+        ) JOIN model_{round_no - 1} shared USING (pos)
+        GROUP BY pos
+    )
+    """
+
+
+LOCAL_STEPS_MODEL = f"""
+WITH moments AS MATERIALIZED (
+    SELECT party_id, pos, other, avg(x * features[other + 1]) AS moment, count(*) AS num_samples
+    FROM (SELECT party_id, features, {elements("features", "x")} FROM ({USABLE_SAMPLES})), range(5) AS places(other)
+    GROUP BY party_id, pos, other
+),
+model_0 AS (SELECT {elements(WARM_WEIGHTS, "weight")}),
+{", ".join(map(_local_steps_round, (1, 2, 3)))}
+FROM model_3
+"""

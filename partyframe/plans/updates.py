@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from partyframe.federated import averaging
 from partyframe.federated.averaging import ROUND
 from partyframe.federated.history import first_step, round_blocks, run_models, training_curves, trajectories
+from partyframe.federated.reducers import CLIPPED_MEAN, reduce_rounds
 from partyframe.federated.rosters import audit_rounds, complete_rounds, counted_updates, rejected_updates, valid_updates
 from partyframe.functions import vectors
 from partyframe.jobs import coordinator_rounds
@@ -58,6 +59,11 @@ def plain_gradient_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return averaging.plain_mean(load_table(spark, data_dir, "gradient_updates"))
 
 
+def clipped_gradient_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each round's gradients averaged after pulling them to within 1 of their median, so that no wild one decides."""
+    return reduce_rounds(load_table(spark, data_dir, "gradient_updates"), CLIPPED_MEAN)
+
+
 def aggregation_strategy_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the weighted and the plain average lie apart in each round."""
     return averaging.strategy_gap(load_table(spark, data_dir, "gradient_updates"))

@@ -42,6 +42,14 @@ SELECT run_id, round_no, pos, avg(x) AS gradient, count(*) AS num_updates
 FROM ({even_round_cells("true")}) GROUP BY run_id, round_no, pos
 """
 
+CLIPPED_MEANS = f"""
+WITH centred AS (SELECT *, median(x) OVER (PARTITION BY run_id, round_no, pos) AS centre FROM ({even_round_cells()})),
+measured AS (SELECT *, sqrt(sum((x - centre) * (x - centre)) OVER (PARTITION BY update_id)) AS distance FROM centred)
+SELECT run_id, round_no, pos, any_value(centre) + avg((x - centre) / greatest(distance, 1)) AS gradient,
+       count(*) AS num_updates
+FROM measured GROUP BY run_id, round_no, pos
+"""
+
 STRATEGY_GAPS = f"""
 WITH means AS (
     SELECT run_id, round_no, count(*) AS num_updates, sum(n * x) / sum(n) AS weighted, avg(x) AS plain

@@ -14,8 +14,16 @@ from partyframe.federated import parties
 from partyframe.federated.coordinator import Coordinator
 from partyframe.federated.descent import Schedule
 from partyframe.federated.fingerprint import fingerprint
-from partyframe.federated.reducers import MEDIAN, TRIMMED_MEAN, reduce_rounds, trimming
-from partyframe.federated.rules import ByParty, LocalUpdate, MeanOverSamples, least_squares
+from partyframe.federated.reducers import MEDIAN, TRIMMED_MEAN, clipping, reduce_rounds, trimming
+from partyframe.federated.rules import (
+    ByParty,
+    LocalUpdate,
+    MeanOverSamples,
+    SumsOverSamples,
+    least_squares,
+    local_descent,
+    seeing,
+)
 from partyframe.jobs import training
 from partyframe.operators.ranks import TO_MEDIAN, trimmed_means
 from partyframe.plans.training import clipped_median_update, clipped_update
@@ -23,6 +31,7 @@ from tests.awkward_tables import write_table
 from tests.support import assert_same_rows, plan_of, sample_table
 
 WARM = np.arange(1.0, 6.0)
+UPDATES = "run_id long, round_no int, update_id long, party_id string, gradient array<double>, num_samples long"
 
 
 def clipped(gradient):
@@ -62,12 +71,15 @@ def test_each_party_is_answered_in_the_way_that_its_own_rule_allows(spark, monke
     random, sizes = np.random.default_rng(1), {"mean": 900, "plain": 900, "even": 900, "odd": 901, "small": 4}
     matrices = {party: random.integers(-3, 9, (size, 5)).astype(float) for party, size in sizes.items()}
     own = {"mean": least_squares(), "plain": lambda data, weights: LocalUpdate(data.features.max(axis=0), 1)}
+    matrices["sums"], own["sums"] = matrices["odd"], local_descent(1, 0.1, lambda gradient: gradient / gradient.max())
     samples = sample_table(spark, matrices).repartition(3)
     coordinator = Coordinator.for_rule(samples, ByParty(own, clipped_median_update))
 
     ways = [{row.party_id for row in blocks.select("party_id").collect()} for blocks in coordinator.placement]
-    assert ways == [{"plain", "small"}, {"mean"}, {"even", "odd"}]
+    assert ways == [{"plain", "small"}, {"mean"}, {"even", "odd"}, {"sums"}]
     expected = [("mean", terms(matrices.pop("mean")).mean(0), 900), ("plain", matrices.pop("plain").max(0), 1)]
+    mean = terms(matrices.pop("sums")).mean(0)
+    expected += [("sums", mean / mean.max(), 901)]
     expected += [(party, clipped(np.median(terms(matrix), axis=0)), len(matrix)) for party, matrix in matrices.items()]
     assert_same_rows(gradients_of(coordinator), [(party, each.tolist(), size) for party, each, size in expected])
 
@@ -82,6 +94,53 @@ def test_a_declared_mean_is_split_over_tasks_and_whole_parties_are_gathered_only
     assert whole.first()[1:] == ([400] * 5, 400) and "Exchange" not in plan_of(whole)
 
 
+def test_declared_sums_are_taken_in_many_tasks_and_finished_once_for_each_candidate(spark):
+    def sums(data, weights):
+        return [1, data.features.sum() * weights[0]]
+
+    rule = SumsOverSamples(sums, lambda totals, size, weights: totals + weights)
+    rule = seeing(rule, lambda data: data._replace(features=-data.features))
+    samples = spark.range(0, 400, 1, 4).selectExpr("'a' AS party_id", "array(double(id), 0d) AS features")
+    coordinator = Coordinator.for_rule(samples, rule)
+    updates = coordinator.updates([[1.0, 0.0], [2.0, 5.0]]).select("candidate", "gradient", "num_samples")
+    assert coordinator.placement.whole is None
+    assert_same_rows(updates, [(0, [5.0, -79_800.0], 400), (1, [6.0, -159_595.0], 400)])
+
+
+def test_local_steps_end_at_the_average_of_the_parties_own_weights(spark):
+    random, shared = np.random.default_rng(3), WARM
+    matrices = {party: random.normal(shift, size=(size, 6)) for party, shift, size in [("a", 0, 3000), ("b", 0.5, 7)]}
+    for _ in range(2):
+        ends = []
+        for matrix in matrices.values():
+            weights, features, labels = shared, matrix[:, :5], matrix[:, 5]
+            for _ in range(3):
+                weights = weights - 0.1 * (features @ weights - labels) @ features / len(matrix)
+            ends.append(weights)
+        shared = np.average(ends, axis=0, weights=[3000, 7])
+    rows = [(party, row[:5], row[5]) for party, matrix in matrices.items() for row in matrix.tolist()]
+    samples = spark.createDataFrame(rows, "party_id string, features array<double>, label double")
+    declared = local_descent(3, 0.1)
+    for rule in (declared, partial(declared)):
+        assert Coordinator.for_rule(samples, rule, labelled=True).train(WARM, Schedule(2, 0.3)) == pytest.approx(shared)
+
+
+@pytest.mark.parametrize("max_values", [1, 1000])
+def test_clipping_bounds_the_pull_of_a_wild_gradient_in_a_round_of_any_size(spark, max_values):
+    agreeing, wild = [[1.0, 1.0], [1.0, 1.0], [1.6, 0.7]], [*[[1.0, 1.0]] * 3, [31.0, 41.0], [-1e200, 1.0]]
+    rounds = {1: agreeing, 2: wild, 3: [[7.0, 8.0]], 4: [[1.0], [1.0, 2.0]]}
+    rows = [(1, number, 0, "p", gradient, 1) for number, gradients in rounds.items() for gradient in gradients]
+    means = {1: [1.2, 0.9], 2: [1 + 1.2 / 5, 1 + 1.6 / 5], 3: [7.0, 8.0]}
+    expected = [(1, number, *element, len(rounds[number])) for number in means for element in enumerate(means[number])]
+    assert_same_rows(reduce_rounds(spark.createDataFrame(rows, UPDATES), clipping(2.0), max_values), expected)
+
+
+def test_training_with_clipping_survives_a_party_whose_gradient_overflows(spark):
+    samples = sample_table(spark, {"a": [[1.0]], "b": [[2.0]], "wild": [[1e200]]})
+    coordinator = Coordinator.for_rule(samples, least_squares(), reducer=clipping(1.5))
+    assert coordinator.train([1.0], Schedule(1, 0.1)) == pytest.approx(1 - 0.1 * (4 - 1.5 / 3))
+
+
 @pytest.mark.parametrize(("reducer", "kept"), [(TRIMMED_MEAN, slice(1, 9)), (MEDIAN, slice(4, 6))])
 def test_a_party_whose_gradient_overflows_is_trimmed_and_not_dropped(spark, reducer, kept):
     matrices = {f"party {n}": [[float(n)]] for n in range(1, 10)} | {"wild": [[1e200]]}
@@ -100,8 +159,7 @@ def test_ranks_across_tasks_trim_ties_and_values_that_are_not_finite(spark):
 def test_a_round_that_no_task_can_hold_is_trimmed_by_rank(spark):
     gradients = np.random.default_rng(2).normal(size=(95, 2)).round(1)
     rows = [(1, 1, number, "p", gradient, 1) for number, gradient in enumerate(gradients.tolist())]
-    schema = "run_id long, round_no int, update_id long, party_id string, gradient array<double>, num_samples long"
-    reduced = reduce_rounds(spark.createDataFrame(rows, schema), trimming(Fraction(1, 4)), 10, task_values=50)
+    reduced = reduce_rounds(spark.createDataFrame(rows, UPDATES), trimming(Fraction(1, 4)), 10, task_values=50)
     means = np.sort(gradients, axis=0)[23:72].mean(axis=0)
     assert_same_rows(reduced, [(1, 1, pos, mean, 95) for pos, mean in enumerate(means.tolist())])
 

@@ -71,6 +71,7 @@ STATEMENTS = {
     updates.party_round_shares: updates_sql.PARTY_SHARES,
     updates.weighted_gradient_mean: updates_sql.WEIGHTED_MEANS,
     updates.plain_gradient_mean: updates_sql.PLAIN_MEANS,
+    updates.clipped_gradient_mean: updates_sql.CLIPPED_MEANS,
     updates.aggregation_strategy_gap: updates_sql.STRATEGY_GAPS,
     updates.party_gradient_divergence: updates_sql.UPDATE_DIVERGENCES,
     updates.gradient_step: updates_sql.FIRST_STEPS,
@@ -87,6 +88,7 @@ STATEMENTS = {
     training.federated_train_rosters: training_sql.TRAINED_RUNS,
     training.federated_train_plain_mean: training_sql.PLAIN_MEAN_MODEL,
     training.federated_train_median: training_sql.MEDIAN_MODEL,
+    training.federated_train_local_steps: training_sql.LOCAL_STEPS_MODEL,
     training.federated_train_wide: training_sql.EMBEDDING_MODEL,
     streams.stream_score_preparation: scores_sql.PREPARED_SCORES,
     streams.stream_party_score_stats: streams_sql.DEDUPLICATED_PARTY_STATISTICS,
