@@ -2,7 +2,8 @@
 
 The table ``calls`` lists every call that has counted, so that a retry is recognised in any later load and a late call
 with a low ``seq`` is not mistaken for one. The table ``values`` has one row per called counter. It is committed last,
-and a load is finished once it is. Both are bucketed, so a load reads only the buckets of its own calls and counters.
+and a load is finished once it is. Both are bucketed, so a load reads only the buckets of its own keys. A call whose
+``seq`` is above all that its counter has seen cannot be a retry, and is added to ``calls`` without being looked up.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from partyframe.functions.integers import exact_sum, narrow
 from partyframe.operators.counters import ARRIVAL, CALL, COUNTER, call_amount, counted_calls, resume_counters
-from partyframe.operators.joins import join_history
+from partyframe.operators.joins import join_history, join_lookup
 from partyframe.sources.tables import read_checked
 from partyframe.storage import filesystem
 from partyframe.storage.keyed_state import KeyedState
@@ -42,9 +43,10 @@ def apply_load(calls: DataFrame, counters: DataFrame, output: str, load_no: int)
         raise ValueError(f"load {min(unfinished)} was interrupted; apply it again before load {load_no}")
 
     arrivals = counted_calls(calls).select(*CALL, *ARRIVAL, call_amount().alias("amount"))
-    earlier = ledger.open(calls, load_no)
-    fresh = materialize(_unseen(arrivals, earlier.rows), "calls")
-    earlier.replace(earlier.rows.unionByName(fresh.drop("amount")))
+    marks = values.open(calls, load_no).rows.select("counter_id", "last_seq")
+    doubtful = join_lookup(calls.select(*CALL), marks, COUNTER).where(F.col("seq") <= F.col("last_seq"))
+    fresh = materialize(_unseen(arrivals, ledger.open(doubtful, load_no).rows), "calls")
+    ledger.add(fresh, load_no)
     changes = fresh.groupBy("counter_id").agg(
         exact_sum(F.col("amount")).alias("added"), F.max("seq").alias("seq"), F.max("received_at").alias("received_at")
     )

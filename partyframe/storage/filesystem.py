@@ -41,7 +41,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
-    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+    if not system.exists(location):
+        return []
+    # The paths cross from the JVM as one text. A call for each would slow a stream down with every batch it commits.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listed.split("\0") if path]
 
 
 def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:

@@ -2,13 +2,14 @@
 
 A batch reads and rewrites only the buckets of its own keys. The number of buckets doubles as the state grows, so a
 bucket stays small, and a batch of scattered keys costs the same however many other keys there are. Rows that a batch
-removes are gone from the files that later batches read. As with a stored table, a version takes effect with its commit
-file, nothing is overwritten, and there is one writer at a time.
+removes are gone from the files that later batches read. A batch that only adds rows puts them beside those of their
+buckets. As with a stored table, a version takes effect with its commit file, nothing is overwritten, and there is one
+writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -26,11 +27,19 @@ BUCKET_ROWS = 1 << 15
 _BUCKET = "state_bucket"
 
 
+class _Part(NamedTuple):
+    """Some of a bucket's rows, as one version wrote them."""
+
+    bucket: int
+    folder: str
+    size: int
+
+
 class _Layout(NamedTuple):
-    """One version: the number of buckets, and the folder and row count of each that has rows."""
+    """One version: the number of buckets, and the parts of each from its oldest to its newest."""
 
     buckets: int
-    homes: dict[int, tuple[str, int]]
+    parts: list[_Part]
 
 
 class OpenKeys(NamedTuple):
@@ -52,46 +61,67 @@ class KeyedState(Versioned):
 
     def read(self) -> DataFrame:
         """All current rows."""
-        layout = self._layout(None)
-        return self._scan(layout, layout.homes)
+        return self._scan(self._layout(None).parts)
 
     def open(self, batch: DataFrame, version: int) -> OpenKeys:
         """The state of the keys in ``batch`` as it was before ``version``, so that a retried batch starts alike."""
-        layout, keys = self._layout(version), batch.select(*self._typed(self.keys))
-        arrivals = dict(keys.groupBy(self._bucket(layout.buckets)).count().collect())
-        rows = join_lookup(self._scan(layout, arrivals), keys.distinct(), self.keys, "left_semi")
-        return OpenKeys(rows, partial(self._commit, version, layout, keys.distinct(), arrivals))
-
-    def _commit(self, version: int, layout: _Layout, keys: DataFrame, arrivals: dict, rows: DataFrame) -> None:
-        if version in self.versions():
+        layout, keys = self._layout(version), batch.select(*self._typed(self.keys)).distinct()
+        arrivals = self._arrivals(batch, layout)
+        touched = [part for part in layout.parts if part.bucket in arrivals]
+        rows = join_lookup(self._scan(touched), keys, self.keys, "left_semi")
+        return OpenKeys(rows, partial(self._commit, version, layout, touched, sum(arrivals.values()), keys))
+
+    def add(self, rows: DataFrame, version: int) -> None:
+        """Commit ``rows`` beside those that their keys already have, unless ``version`` has been stored before.
+
+        They take along only those newest parts of their bucket that are not twice as large as what follows. A bucket
+        thus has few parts, and a row is rewritten a few times at most, however many batches reach its bucket.
+        """
+        layout, merged = self._layout(version), []
+        sizes = self._arrivals(rows, layout)
+        added = sum(sizes.values())
+        for part in reversed(layout.parts):
+            if part.size < 2 * sizes.get(part.bucket, 0):
+                sizes[part.bucket] += part.size
+                merged.append(part)
+        self._commit(version, layout, merged, added, None, rows)
+
+    def _arrivals(self, batch: DataFrame, layout: _Layout) -> dict[int, int]:
+        return dict(batch.select(*self._typed(self.keys)).groupBy(self._bucket(layout.buckets)).count().collect())
+
+    def _commit(
+        self, version: int, layout: _Layout, rewritten: list[_Part], added: int, keys: DataFrame | None, rows: DataFrame
+    ) -> None:
+        """Write ``rows`` together with what the ``rewritten`` parts hold for other keys than the given ones."""
+        versions = self.versions()
+        if version in versions:
             return
-        if version < max(self.versions(), default=0):
+        if version < max(versions, default=0):
             raise ValueError(f"cannot write version {version} of {self.location} after a later one")
-        (buckets, homes), rewritten = layout, arrivals
-        expected = sum(size for _, size in homes.values()) + sum(arrivals.values())
+        buckets, expected = layout.buckets, added + sum(part.size for part in layout.parts)
         while expected > buckets * BUCKET_ROWS:
-            buckets, rewritten = 2 * buckets, homes
+            buckets, rewritten = 2 * buckets, layout.parts
 
-        others = join_lookup(self._scan(layout, rewritten), keys, self.keys, "left_anti")
+        others = self._scan(rewritten)
+        if keys is not None:
+            others = join_lookup(others, keys, self.keys, "left_anti")
         bucketed = others.union(rows.select(*self._typed(self.schema.names))).withColumn(_BUCKET, self._bucket(buckets))
         folder = f"version-{version:010d}-{uuid.uuid4().hex[:8]}"
         bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(filesystem.join(self.location, folder))
 
         sizes = self.spark.read.schema(bucketed.schema).parquet(self._path(folder)).groupBy(_BUCKET).count()
-        listed = [(bucket, *home) for bucket, home in homes.items() if bucket not in rewritten]
-        listed += [(bucket, folder, size) for bucket, size in sizes.collect()]
-        commit = json.dumps({"buckets": buckets, "homes": listed})
-        filesystem.create_text(self.spark, self._commit_path(version), commit)
+        parts = sorted(set(layout.parts) - set(rewritten)) + [_Part(row[0], folder, row[1]) for row in sizes.collect()]
+        filesystem.create_text(self.spark, self._commit_path(version), json.dumps({"buckets": buckets, "homes": parts}))
 
     def _layout(self, before: int | None) -> _Layout:
         versions = [version for version in self.versions() if before is None or version < before]
         if not versions:
-            return _Layout(1, {})
+            return _Layout(1, [])
         commit = json.loads(filesystem.read_text(self.spark, self._commit_path(versions[-1])))
-        return _Layout(commit["buckets"], {bucket: (folder, size) for bucket, folder, size in commit["homes"]})
+        return _Layout(commit["buckets"], [_Part(*home) for home in commit["homes"]])
 
-    def _scan(self, layout: _Layout, buckets: Collection[int]) -> DataFrame:
-        paths = [self._path(layout.homes[each][0], f"{_BUCKET}={each}") for each in buckets if each in layout.homes]
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        paths = [self._path(part.folder, f"{_BUCKET}={part.bucket}") for part in parts]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
 
     def _path(self, *names: str) -> str:

@@ -5,6 +5,7 @@ from pathlib import Path
 from random import Random
 from urllib.parse import unquote, urlparse
 
+from partyframe.jobs import counter_state
 from partyframe.sources.tables import SCHEMAS
 from partyframe.storage import keyed_state
 from partyframe.storage.keyed_state import KeyedState
@@ -76,3 +77,44 @@ def test_a_coordinator_keeps_only_open_and_unapplied_rounds(spark, output):
     finished = rounds.read_finished(spark, output).select("run_id", "round_no")
     assert_same_rows(finished, [(1, 1), (1, 2), (1, 4), (2, 0), (2, 1)])
     assert_same_rows(rounds.read_models(runs, output).select("weights", "rounds_applied"), [([8.0], 2), ([-2.0], 1)])
+
+
+def test_added_rows_are_found_by_key_and_rewritten_only_a_few_times(spark, output, monkeypatch, stop_at_commit):
+    monkeypatch.setattr(keyed_state, "BUCKET_ROWS", 200)
+    state = KeyedState(spark, output, "id bigint", ["id"])
+    for version in range(12):
+        rows = spark.range(50 * version, 50 * version + 50)
+        if version == 3:
+            with stop_at_commit("output", version):
+                state.add(rows, version)
+        state.add(rows, version)
+        state.add(rows, version)
+    assert spark.read.option("recursiveFileLookup", True).parquet(output).count() <= 4 * 600
+
+    keys = spark.createDataFrame([(0,), (420,), (599,), (600,)], "id bigint")
+    assert_same_rows(state.open(keys, 9).rows, [(0,), (420,)])
+    state.open(keys, 12).replace(keys.where("id > 500"))
+    assert_same_rows(state.read(), zip(set(range(601)) - {0, 420}))
+
+
+def test_a_load_looks_up_only_the_calls_that_can_be_retries(spark, output, monkeypatch):
+    def apply(seqs, load_no):
+        received = f"timestamp_ntz '2025-03-0{load_no + 1}' AS received_at"
+        fixed = "7L AS counter_id", "'increment' AS method", "1L AS delta", received
+        files.clear()
+        calls = seqs.selectExpr(f"id + 10000 * {load_no} AS call_id", "id AS seq", *fixed)
+        counter_state.apply_load(calls, spark.createDataFrame([], SCHEMAS["counters"]), output, load_no)
+        return sum("/calls/" in file for file in files), counter_state.read_values(spark, output).first().counter_value
+
+    def recording_scan(*arguments):
+        rows = scan(*arguments)
+        files.update(rows.inputFiles())
+        return rows
+
+    scan, files = KeyedState._scan, set()
+    monkeypatch.setattr(KeyedState, "_scan", recording_scan)
+    monkeypatch.setattr(keyed_state, "BUCKET_ROWS", 100)
+    assert apply(spark.range(1000).where("id != 5"), 0) == (0, 999)
+    assert apply(spark.range(1000, 1100), 1) == (0, 1099)
+    files_read, value = apply(spark.createDataFrame([(5,), (6,), (1100,)], "id bigint"), 2)
+    assert 1 <= files_read <= 4 and value == 1101
