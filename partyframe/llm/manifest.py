@@ -85,19 +85,14 @@ def prove(manifest: Manifest, wanted: DataFrame | None = None) -> DataFrame:
     """For every leaf, or those whose ``doc_id`` is in ``wanted``: its ``entry``, ``leaf``, ``subroot`` and ``proof``.
 
     The entry holds ``doc_id`` and the kept columns. A proof lists, from the leaf up to the root, the ``left`` and
-    ``right`` siblings on each level. Of the lowest subtrees, only those that hold a wanted leaf are regenerated.
+    ``right`` siblings on each level. Of the documents' subtrees, only those above a wanted leaf are regenerated.
     """
     of_sources = _descend(manifest.sources, manifest.stride, None)
     above = of_sources.select(F.col("entry.source").alias("tree"), F.col("digest").alias("top"), "proof")
-    lowest, *higher = manifest.documents
+    levels = manifest.documents if wanted is None else _above(manifest.documents, manifest.stride, wanted)
+    proofs = _descend(levels, manifest.stride, above).withColumn("doc_id", F.col("entry.doc_id"))
     if wanted is not None:
-        ids = wanted.select("doc_id")
-        members = lowest.select("tree", "subtree", F.explode("nodes.entry.doc_id").alias("doc_id"))
-        needed = join_lookup(members, ids, ["doc_id"], "left_semi")
-        lowest = join_lookup(lowest, needed, ["tree", "subtree"], "left_semi")
-    proofs = _descend([lowest, *higher], manifest.stride, above).withColumn("doc_id", F.col("entry.doc_id"))
-    if wanted is not None:
-        proofs = join_lookup(proofs, ids, ["doc_id"], "left_semi")
+        proofs = join_lookup(proofs, wanted.select("doc_id"), ["doc_id"], "left_semi")
     return proofs.select("entry", F.col("digest").alias("leaf"), F.col("top").alias("subroot"), "proof")
 
 
@@ -111,6 +106,12 @@ def proof_digest(proof: Column | str) -> Column:
     return _hash(F.flatten(F.transform(proof, lambda level: F.concat(level["left"], level["right"]))))
 
 
+def crowns(subtrees: DataFrame, stride: int) -> DataFrame:
+    """For each row of a stored level, its ``tree`` and ``width``, and the ``place`` and ``digest`` of its top."""
+    top = f"level_{stride}[0] AS digest"
+    return _regenerated(subtrees, stride).selectExpr("tree", "width", "subtree AS place", top)
+
+
 def _hash(*parts: Column) -> Column:
     return F.sha2(F.concat_ws("", *parts), 256)
 
@@ -134,12 +135,11 @@ def _store_trees(leaves: DataFrame, folder: str, stride: int) -> tuple[list[int]
         levels.append(len(levels) * stride)
         path = _level_path(folder, levels[-1])
         subtrees.write.parquet(path)
-        stored = _regenerated(spark.read.schema(subtrees.schema).parquet(filesystem.escape_wildcards(path)), stride)
-        crowns = stored.selectExpr("tree", "width", "subtree AS place", f"level_{stride}[0] AS digest")
-        tops.append(crowns.where(F.col("width") <= span).select("tree", "digest"))
+        parents = crowns(spark.read.schema(subtrees.schema).parquet(filesystem.escape_wildcards(path)), stride)
+        tops.append(parents.where(F.col("width") <= span).select("tree", "digest"))
         if span ** len(levels) >= widest:
             return levels, concat(tops)
-        nodes = crowns.where(F.col("width") > span).withColumn("width", F.expr(f"(width - 1) div {span} + 1"))
+        nodes = parents.where(F.col("width") > span).withColumn("width", F.expr(f"(width - 1) div {span} + 1"))
         subtrees = _aligned(nodes, span, ["digest"])
 
 
@@ -177,6 +177,17 @@ def _siblings(height: int) -> Column:
     return F.struct(left.alias("left"), right.alias("right"))
 
 
+def _above(levels: Sequence[DataFrame], stride: int, wanted: DataFrame) -> list[DataFrame]:
+    """Of each stored level, the subtrees that lie on the way from a wanted leaf to its subroot."""
+    members = levels[0].select("tree", "subtree", F.explode("nodes.entry.doc_id").alias("doc_id"))
+    holders = join_lookup(members, wanted.select("doc_id"), ["doc_id"], "left_semi").drop("doc_id")
+    needed, chosen = materialize(holders.distinct(), "subtrees"), []
+    for subtrees in levels:
+        chosen.append(join_lookup(subtrees, needed, ["tree", "subtree"], "left_semi"))
+        needed = needed.withColumn("subtree", F.expr(f"subtree div {FAN_OUT**stride}")).distinct()
+    return chosen
+
+
 def _descend(levels: Sequence[DataFrame], stride: int, above: DataFrame | None) -> DataFrame:
     """The ``proof`` of every node of the lowest level, and its tree's ``top``. ``above`` holds both for the tops.
 
