@@ -12,19 +12,21 @@ network, each reads a bounded share of the texts, and their networks are average
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.arrow import buffered
 from partyframe.llm.corpus import over_texts, readable, slices_of
 from partyframe.llm.log_bilinear import Learner, Network
 from partyframe.operators.joins import join_lookup
+from partyframe.storage import filesystem
 from partyframe.storage.workspace import materialize
 
 # At most this many frequent words, of at most this length, are sent to every task. The others are looked up by a join.
@@ -34,6 +36,7 @@ END_WORD = ""
 _BLOCK_BYTES = 4 << 20
 _NETWORKS_PER_AVERAGE = 16
 _LEARNED = "learner bigint, tokens bigint, parameters binary"
+_COUNTS_FOLDER, _ARRAYS_FILE = "counts", "network.npz"
 
 
 @dataclass(frozen=True)
@@ -128,6 +131,51 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ).withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
+def score_tokens(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """One row for each token of each row of ``docs``, to see where in a text the model is surprised.
+
+    It has the ``doc_id``, the token's ``pos`` from 0, the ``word``, which is ``END_WORD`` for the end, and ``score``,
+    its log10 probability after the tokens before it. A text's scores add up to that of :func:`score_documents`, and
+    odd rows are treated as there. Only the words that are not common are shuffled.
+    """
+    shared, network = model.lexicon, model.network
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer, rows = _Scorer(Lexicon(*shared.value), network), (batch.to_struct_array() for batch in batches)
+        for block in slices_of(rows, lambda some: pc.binary_length(some.field("text")), _BLOCK_BYTES):
+            tokens = _tokens(block.field("text"))
+            words, owners = tokens.flatten(), tokens.value_parent_indices().to_numpy()
+            places = scorer.lexicon.places(words)
+            positions = np.arange(len(words)) - tokens.offsets.to_numpy()[owners]
+            scored = {"doc_id": block.field("doc_id").take(owners), "pos": positions, "word": words}
+            yield pa.record_batch(scored | {"score": scorer.by_model(places), "is_rare": scorer.is_rare(places)})
+
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, pos bigint, word string, score double, is_rare boolean"
+    tokens = materialize(docs.select("doc_id", readable("text").alias("text")).mapInArrow(score, schema), "tokens")
+    rare = join_lookup(tokens.where("is_rare"), model.counts.hint("merge"), ["word"], "left").fillna(0, ["count"])
+    corrected = rare.withColumn("score", F.col("score") + F.log10(F.col("count") + 1)).drop("count")
+    return tokens.where(~F.col("is_rare")).unionByName(corrected).drop("is_rare")
+
+
+def write_model(model: LanguageModel, location: str) -> None:
+    """Store a model in a new folder, so that later applications can score other corpora with it."""
+    words, counts, *totals = model.lexicon.value
+    spelled = np.frombuffer(" ".join(words.to_pylist()).encode(), np.uint8)
+    np.savez(file := BytesIO(), words=spelled, counts=counts, totals=totals, **vars(model.network))
+    model.counts.write.parquet(filesystem.join(location, _COUNTS_FOLDER))
+    filesystem.create_file(model.counts.sparkSession, filesystem.join(location, _ARRAYS_FILE), file.getvalue())
+
+
+def read_model(spark: SparkSession, location: str) -> LanguageModel:
+    """A stored model. Its network is written last, so one whose writing was stopped cannot be read."""
+    literal = filesystem.escape_wildcards(location)
+    file = spark.read.format("binaryFile").load(filesystem.join(literal, _ARRAYS_FILE)).first()
+    arrays = dict(np.load(BytesIO(file.content)))
+    words = pa.array(arrays.pop("words").tobytes().decode().split(" "))
+    shared = spark.sparkContext.broadcast((words, arrays.pop("counts"), *arrays.pop("totals").tolist()))
+    return LanguageModel(spark.read.parquet(filesystem.join(literal, _COUNTS_FOLDER)), shared, Network(**arrays))
+
+
 def count_tokens(docs: DataFrame) -> DataFrame:
     """The ``count`` of every ``word``, and of ``END_WORD``. Each task adds up its own before the shuffle."""
 
@@ -216,26 +264,42 @@ def _learned(learner: int, tokens: int, parameters: np.ndarray) -> pa.Table:
     return pa.table({"learner": [learner], "tokens": [tokens], "parameters": [parameters.astype(np.float32).tobytes()]})
 
 
+class _Scorer:
+    """Within a task, scores tokens by their places in the lexicon. A word that it lacks counts as unknown."""
+
+    def __init__(self, lexicon: Lexicon, network: Network) -> None:
+        self.lexicon, self._network, other = lexicon, network, len(network.priors) - 1
+        self.log_counts = np.log10(np.append(lexicon.counts, 0) + 1)
+        self._log_shares = self.log_counts - np.log10(lexicon.symbol_masses(other)[-1])
+        self._log_shares[:other] = 0
+
+    def by_model(self, places: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token of whole texts that are laid end to end."""
+        symbols = _symbols(places, len(self._network.priors))
+        of_symbols = self._network.log_probabilities(symbols, self._network.contexts(symbols))
+        return of_symbols / math.log(10) + self._log_shares[places]
+
+    def is_rare(self, places: np.ndarray) -> np.ndarray:
+        """Which tokens have to be looked up in the table of counts."""
+        return places == len(self.lexicon.words)
+
+
 def _score_by_common_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each text's measures as if the ``rest`` of its words, those that are not common, were all unknown."""
     shared, network = model.lexicon, model.network
 
     def score(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lexicon, other = Lexicon(*shared.value), len(network.priors) - 1
-        log_counts = np.log10(np.append(lexicon.counts, 0) + 1)
-        log_shares = log_counts - np.log10(lexicon.symbol_masses(other)[-1])
-        log_shares[:other] = 0
+        lexicon = Lexicon(*shared.value)
+        scorer, total = _Scorer(lexicon, network), lexicon.tokens + lexicon.distinct + 1
         for tokens in map(_tokens, blocks):
             words, offsets = tokens.flatten(), tokens.offsets.to_numpy()
             places, starts, sizes = lexicon.places(words), offsets[:-1], np.diff(offsets).astype(np.int64)
-            symbols, rest = _symbols(places, other + 1), np.flatnonzero(places == len(lexicon.words))
-            by_model = network.log_probabilities(symbols, network.contexts(symbols)) / math.log(10) + log_shares[places]
-            by_count, total = log_counts[places], lexicon.tokens + lexicon.distinct + 1
+            by_count, rest = scorer.log_counts[places], np.flatnonzero(scorer.is_rare(places))
             measures = {
                 "n_tokens": sizes,
                 "n_known": np.add.reduceat(by_count > 0, starts, dtype=np.int64),
                 "base_score": np.add.reduceat(by_count, starts) - sizes * math.log10(total),
-                "score": np.add.reduceat(by_model, starts),
+                "score": np.add.reduceat(scorer.by_model(places), starts),
                 "rest": pa.ListArray.from_arrays(np.searchsorted(rest, offsets), words.take(rest)),
             }
             yield pa.record_batch(measures).to_struct_array()

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from partyframe.llm import language_model, log_bilinear, queries
-from partyframe.llm.language_model import Recipe, score_documents, train
+from partyframe.llm.language_model import Recipe, read_model, score_documents, score_tokens, train, write_model
 from partyframe.llm.log_bilinear import Network, contrast_gradients
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, read_rows
@@ -132,6 +132,22 @@ def test_many_learners_pick_up_word_order_in_any_partitioning(spark, monkeypatch
     assert ordered.perplexity < 4 and shuffled.perplexity > 25
 
 
+def test_a_stored_model_scores_every_token_and_they_add_up_to_their_text(spark, tmp_path):
+    random, location = Random(3), str(tmp_path / "model[1]")
+    model = train(documents(spark, [*ODD_TEXTS * 9, *(prose(random, 30) for _ in range(50))]), SMALL, common_words=150)
+    write_model(model, location)
+    stored = read_model(spark, location)
+    rows = [*enumerate([*ODD_TEXTS, prose(random, 20_000)]), (None, "no id")]
+    docs = documents(spark, rows).selectExpr("*", "1 AS pos", "2 AS count", "3 AS word")
+    assert_same_rows(score_documents(docs, stored), whole := score_documents(docs, model).collect())
+
+    tokens = score_tokens(docs, stored)
+    spelled = [(key, pos, (word or b"").decode()) for key, text in rows for pos, word in enumerate(tokens_of(text))]
+    assert_same_rows(tokens.drop("score"), spelled)
+    assert_same_rows(tokens.groupBy("doc_id").sum("score"), [(row.doc_id, row.score) for row in whole])
+    assert tokens.where("score >= 0").isEmpty() and score_tokens(docs.limit(0), stored).isEmpty()
+
+
 def test_a_model_of_no_texts_knows_no_word(spark):
     scored = score_documents(documents(spark, ["a b"]), train(documents(spark, [])))
     assert_same_rows(scored, [(0, 3, 0, 0, 0.0, math.log10(1 / 8), 2.0)], 1e-6)
