@@ -79,6 +79,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "stream-pass-rates": streams.pass_rates,
     "stream-counters": streams.answer_calls,
     "stream-coordinate": streams.coordinate,
+    "list-awaited": streams.list_awaited,
     "stream-gradients": streams.local_gradients,
     "stream-predict": streams.predict,
     "query": run_query,
@@ -102,6 +103,7 @@ OPTION_HELP = {
     "inbox": "folder into which Parquet files are delivered",
     "interval": "keep running, with a batch this often, such as '1 minute'",
     "keep_updates": "also store every party's gradient in every round",
+    "labelled": "learn to predict the samples' labels",
     "landing": "folder into which the parties deliver files, on any store; to read them, also a table of collect-files",
     "load_no": "number of this load; one that was applied before is skipped",
     "max_rounds": "most rounds to run",

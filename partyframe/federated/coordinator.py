@@ -1,5 +1,6 @@
 """The coordinator of one shared model. Each round is one Spark job, from which only the averaged vector comes back."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
@@ -49,7 +50,6 @@ class Coordinator:
         weighted: Whether a party counts by its number of samples, or all count equally.
         seed: Makes the rule's random numbers repeatable.
         reducer: A caller's own way to combine the parties' gradients in training, in place of their average.
-        record: In training, stores a round's updates, given with its number, and returns the stored rows.
     """
 
     blocks: DataFrame
@@ -60,7 +60,6 @@ class Coordinator:
     weighted: bool = True
     seed: int = 0
     reducer: RoundRule | None = None
-    record: Callable[[DataFrame, int], DataFrame] | None = None
 
     @classmethod
     def for_rule(
@@ -100,18 +99,19 @@ class Coordinator:
         """Average the parties' :meth:`updates`."""
         return self._average(self.updates(weights, round_no), np.shape(weights)[-1])
 
-    def rounds(self, start: Weights, schedule: Schedule = FIXED_ROUNDS, rounds_done: int = 0) -> Iterator[Round]:
-        """Train, yielding each round as it finishes. A matrix of starts trains several models in the same passes."""
+    def combined(self, updates: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+        """The gradient that training steps by, from the :meth:`updates` at weights of this shape."""
+        if self.reducer is None:
+            return self._average(updates, shape[-1]).gradients.reshape(shape)
+        return combine(updates, self.reducer, math.prod(shape[:-1])).reshape(shape)
+
+    def rounds(self, start: Weights, schedule: Schedule = FIXED_ROUNDS) -> Iterator[Round]:
+        """Train, yielding each round as it finishes."""
 
         def gradient_at(weights: np.ndarray, round_no: int) -> np.ndarray:
-            updates = self.updates(weights, round_no)
-            if self.record:
-                updates = self.record(updates, round_no)
-            if self.reducer is None:
-                return self._average(updates, weights.shape[-1]).gradients.reshape(weights.shape)
-            return combine(updates, self.reducer, len(np.atleast_2d(weights))).reshape(weights.shape)
+            return self.combined(self.updates(weights, round_no), weights.shape)
 
-        return descend(gradient_at, start, schedule, rounds_done)
+        return descend(gradient_at, start, schedule)
 
     def train(self, start: Weights, schedule: Schedule = FIXED_ROUNDS) -> np.ndarray:
         """The weights after the last round. ``start`` is not changed, and zero rounds return a copy of it."""
@@ -127,22 +127,25 @@ class Coordinator:
         counts = self.party_sizes().agg(F.count("*").alias("num_parties"), F.sum("num_samples").alias("total_samples"))
         return counts.where(F.col("num_parties") > 0)
 
-    def contributions(self, start: Weights, rounds: Sequence[Round]) -> DataFrame:
-        """For finished rounds, each party's ``num_samples`` and ``gradient_norm``, and the ``weight_norm`` after."""
-        if not rounds:
+    def report(self, start: Weights, schedule: Schedule, store: Store = materialize) -> tuple[DataFrame, np.ndarray]:
+        """Train, and ``store`` each party's ``num_samples`` and ``gradient_norm`` and the ``weight_norm`` by round.
+
+        Returns the stored rows and the final weights. The rows are made from the updates that training has asked for.
+        """
+        if schedule.rounds < 1:
             raise ValueError("a report needs at least one round")
-        asked_at = [start, *(finished.weights for finished in rounds)]
-        reports = [
-            self.updates(weights, finished.round_no).select(
-                F.lit(finished.round_no).alias("round_no"),
-                "party_id",
-                "num_samples",
-                vectors.norm(F.col("gradient")).alias("gradient_norm"),
-                F.lit(finished.weight_norm).alias("weight_norm"),
-            )
-            for weights, finished in zip(asked_at, rounds)
-        ]
-        return concat(reports)
+        asked = []
+
+        def gradient_at(weights: np.ndarray, round_no: int) -> np.ndarray:
+            asked.append(self.updates(weights, round_no).persist())
+            return self.combined(asked[-1], weights.shape)
+
+        try:
+            rounds = list(descend(gradient_at, start, schedule))
+            return store(concat([*map(_contributions, asked, rounds)])), rounds[-1].weights
+        finally:
+            for updates in asked:
+                updates.unpersist()
 
     def _average(self, updates: DataFrame, width: int) -> Average:
         rows = sorted(average(updates, ["candidate"], width, self.weighted).collect(), key=lambda row: row.candidate)
@@ -150,3 +153,13 @@ class Coordinator:
             raise EmptyInputError("there are no usable samples to train on")
         losses = np.array([row.loss for row in rows], dtype=float)
         return Average(np.array([row.gradient for row in rows]), losses, rows[0].num_samples)
+
+
+def _contributions(updates: DataFrame, finished: Round) -> DataFrame:
+    return updates.select(
+        F.lit(finished.round_no).alias("round_no"),
+        "party_id",
+        "num_samples",
+        vectors.norm(F.col("gradient")).alias("gradient_norm"),
+        F.lit(finished.weight_norm).alias("weight_norm"),
+    )

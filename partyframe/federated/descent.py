@@ -1,6 +1,6 @@
 """Gradient descent with an optional stop test, wherever the gradients come from."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,32 +25,56 @@ UNTIL_CONVERGED = Schedule(rounds=10, learning_rate=0.6, threshold=1e-3)
 
 @dataclass(frozen=True)
 class Round:
-    """The weights kept after a round, and the length of that round's step."""
+    """The weights kept after a round, and the length of that round's step. Round 0 is the start, without a step."""
 
     round_no: int
     weights: np.ndarray
-    change: float
-    converged: bool
+    change: float | None = None
+    converged: bool = False
 
     @property
     def weight_norm(self) -> float:
         """Euclidean norm of the weights."""
         return float(np.linalg.norm(self.weights))
 
+    def step(self, gradient: np.ndarray, schedule: Schedule) -> "Round":
+        """The round that follows this one, given the gradient at its weights."""
+        move = schedule.learning_rate * gradient
+        change = float(np.linalg.norm(move))
+        converged = schedule.threshold is not None and self.round_no > 0 and change < schedule.threshold
+        return Round(self.round_no + 1, self.weights if converged else self.weights - move, change, converged)
+
+    def is_last(self, schedule: Schedule) -> bool:
+        """Whether the training ends with this round."""
+        return self.converged or self.round_no >= schedule.rounds
+
+
+# Given the weights of some named models and a round's number, a row of gradients for each model.
+Gradients = Callable[[Mapping[str, np.ndarray], int], np.ndarray]
+
 
 def descend(
-    gradient_at: Callable[[np.ndarray, int], np.ndarray], start: np.ndarray, schedule: Schedule, rounds_done: int = 0
+    gradient_at: Callable[[np.ndarray, int], np.ndarray], start: np.ndarray, schedule: Schedule
 ) -> Iterator[Round]:
-    """Yield each round after the first ``rounds_done``, calling ``gradient_at(weights, round_no)`` once for it."""
-    weights = np.array(start, dtype=float)
-    for round_no in range(rounds_done + 1, schedule.rounds + 1):
-        step = schedule.learning_rate * gradient_at(weights, round_no)
-        change = float(np.linalg.norm(step))
-        if schedule.threshold is not None and round_no > 1 and change < schedule.threshold:
-            yield Round(round_no, weights, change, converged=True)
-            return
-        weights = weights - step
-        yield Round(round_no, weights, change, converged=False)
+    """Yield each round, calling ``gradient_at(weights, round_no)`` once for it."""
+    latest = Round(0, np.array(start, dtype=float))
+    while not latest.is_last(schedule):
+        latest = latest.step(gradient_at(latest.weights, latest.round_no + 1), schedule)
+        yield latest
+
+
+def descend_together(
+    gradients_at: Gradients, latest: Mapping[str, Round], schedule: Schedule
+) -> Iterator[tuple[int, dict[str, Round]]]:
+    """Go on from the ``latest`` round of several models, and yield each round's number and the models that took part.
+
+    A round asks for all its gradients at once. Each model stops by its own step, and is then not asked about again.
+    """
+    while moving := {name: last for name, last in latest.items() if not last.is_last(schedule)}:
+        round_no = 1 + max(last.round_no for last in moving.values())
+        gradients = gradients_at({name: last.weights for name, last in moving.items()}, round_no)
+        latest = {name: last.step(gradient, schedule) for (name, last), gradient in zip(moving.items(), gradients)}
+        yield round_no, latest
 
 
 def final_weights(start: np.ndarray, rounds: Iterable[Round]) -> np.ndarray:

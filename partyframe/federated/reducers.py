@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partyframe.arrow import to_numpy
+from partyframe.arrow import buffered, group_rows, to_numpy, to_vectors
 from partyframe.errors import EmptyInputError, TooLargeError
 from partyframe.federated.averaging import ROUND, gradient_elements, usable_updates
 from partyframe.functions import vectors
@@ -26,6 +26,7 @@ MAX_ROUND_VALUES = 1_000_000
 MAX_TASK_VALUES = 64_000_000
 _VALUES_PER_HEADING = 4
 _ELEMENT_COLUMNS = [*ROUND, "pos", "gradient", "num_updates"]
+_RESULT_SCHEMA = "run_id bigint, round_no int, num_updates bigint, result array<double>"
 
 
 class RoundUpdates(NamedTuple):
@@ -129,10 +130,42 @@ def clipping(radius: float) -> VectorWise:
     return VectorWise(in_memory, as_frames)
 
 
+def summing(sums: RoundRule, finish: Callable[[np.ndarray], np.ndarray] = np.asarray) -> VectorWise:
+    """Your own rule for rounds of any size, as any function of sums over the updates. It needs no DataFrame code.
+
+    ``sums`` gives an array of one shape for any part of a round, and those of two parts must add up to that of both.
+    ``finish`` turns the flattened totals into the gradient. A large round is summed by the tasks that hold its updates.
+    """
+
+    def flat_sums(updates: RoundUpdates) -> np.ndarray:
+        return np.ravel(sums(updates)).astype(float)
+
+    def sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in buffered(batches):
+            rows, offsets = group_rows(batch, ROUND)
+            results = _of_each_round(flat_sums, rows["party_id"], rows["gradient"], rows["num_samples"], offsets)
+            heads, sizes = rows.select(ROUND).take(offsets[:-1]), pa.array(np.diff(offsets), pa.int64())
+            yield heads.append_column("num_updates", sizes).append_column("result", results)
+
+    def finish_totals(totals: pa.Array) -> pa.Array:
+        return pa.array([finish(each.copy()) for each in to_vectors(totals)], pa.list_(pa.float64()))
+
+    def as_frames(updates: DataFrame) -> DataFrame:
+        elements = _result_elements(updates.drop("update_id").mapInArrow(sum_parts, _RESULT_SCHEMA))
+        totals = elements.groupBy(*ROUND, "pos").agg(F.sum("gradient"), F.sum("num_updates")).toDF(*_ELEMENT_COLUMNS)
+        vector = vectors.assemble(F.col("pos"), F.col("gradient"))
+        rounds = totals.groupBy(*ROUND).agg(vector.alias("totals"), F.max("num_updates").alias("num_updates"))
+        return _result_elements(rounds.withColumn("result", F.arrow_udf(finish_totals, "array<double>")("totals")))
+
+    return VectorWise(lambda updates: finish(flat_sums(updates)), as_frames)
+
+
 # Rules that a few wild gradients cannot drag away.
 MEDIAN = trimming(TO_MEDIAN)
 TRIMMED_MEAN = trimming(Fraction(1, 10))
 CLIPPED_MEAN = clipping(1.0)
+# The sign that most updates have at each position, or 0 on a tie (Bernstein et al., "signSGD", 2018).
+MAJORITY_VOTE = summing(lambda updates: np.sign(np.nan_to_num(updates.gradients)).sum(axis=0), np.sign)
 
 
 def _reduce(updates: DataFrame, rule: RoundRule, max_values: int, task_values: int) -> DataFrame:
@@ -177,17 +210,29 @@ def _apply_to_slices(planned: DataFrame, rule: RoundRule) -> DataFrame:
     return sliced.groupBy(*ROUND, "first").applyInArrow(apply, schema)
 
 
+def _of_each_round(
+    rule: RoundRule, party_ids: pa.Array, gradients: pa.ListArray, sizes: pa.Array, offsets: np.ndarray
+) -> pa.ListArray:
+    """What ``rule`` makes of the updates from each offset to the next."""
+    party_ids, sizes = to_numpy(party_ids), sizes.to_numpy()
+    values, starts = gradients.values.to_numpy(), gradients.offsets.to_numpy()
+    results = [
+        rule(RoundUpdates(party_ids[a:b], values[starts[a] : starts[b]].reshape(b - a, -1), sizes[a:b]))
+        for a, b in pairwise(offsets)
+    ]
+    return pa.array(results, pa.list_(pa.float64()))
+
+
+def _result_elements(results: DataFrame) -> DataFrame:
+    return results.select(*ROUND, F.posexplode("result").alias("pos", "gradient"), "num_updates")
+
+
 def _apply_rule(usable: DataFrame, rule: RoundRule) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, party_ids, gradients, sizes = batch["updates"].values.flatten()
-            party_ids, sizes = to_numpy(party_ids), sizes.to_numpy()
-            values, starts = gradients.values.to_numpy(), gradients.offsets.to_numpy()
-            results = [
-                rule(RoundUpdates(party_ids[a:b], values[starts[a] : starts[b]].reshape(b - a, -1), sizes[a:b]))
-                for a, b in pairwise(batch["updates"].offsets.to_numpy())
-            ]
-            yield batch.drop_columns("updates").append_column("result", pa.array(results, pa.list_(pa.float64())))
+            _, *fields = batch["updates"].values.flatten()
+            results = _of_each_round(rule, *fields, batch["updates"].offsets.to_numpy())
+            yield batch.drop_columns("updates").append_column("result", results)
 
     update, length = F.struct("update_id", "party_id", "gradient", "num_samples"), F.array_size("gradient")
     rounds = (
@@ -197,5 +242,4 @@ def _apply_rule(usable: DataFrame, rule: RoundRule) -> DataFrame:
         .where("is_even")
         .select(*ROUND, F.size("updates").cast("bigint").alias("num_updates"), "updates")
     )
-    results = rounds.mapInArrow(apply, "run_id bigint, round_no int, num_updates bigint, result array<double>")
-    return results.select(*ROUND, F.posexplode("result").alias("pos", "gradient"), "num_updates")
+    return _result_elements(rounds.mapInArrow(apply, _RESULT_SCHEMA))

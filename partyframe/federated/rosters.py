@@ -96,6 +96,16 @@ def audit_rounds(counted: DataFrame, runs: DataFrame, unplanned: bool = False) -
     )
 
 
+def awaited_parties(counted: DataFrame, runs: DataFrame) -> DataFrame:
+    """A row for each ``party_id`` that a begun round lacks, with its ``reported_parties`` and ``opening_update_id``."""
+    begun = counted.groupBy(*ROUND).agg(
+        F.count("*").alias("reported_parties"), F.min("update_id").alias("opening_update_id")
+    )
+    seated = join_lookup(begun, runs.select("run_id", _parties().alias("parties")), ["run_id"])
+    seats = seated.withColumn("party_id", F.explode("parties")).drop("parties")
+    return seats.join(counted.select(*ROUND, "party_id"), [*ROUND, "party_id"], "left_anti")
+
+
 def _planned_rounds(runs: DataFrame) -> DataFrame:
     """A row for each round of each run. Those of a very long run are made in stretches, by many tasks."""
     first, last = F.col("first"), F.coalesce("num_rounds", F.lit(FIXED_ROUNDS.rounds))

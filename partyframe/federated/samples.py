@@ -15,7 +15,7 @@ def usable_samples(samples: DataFrame, width: int | None = MODEL_WIDTH, labelled
     return usable.where(vectors.is_finite(F.col("label"))) if labelled else usable
 
 
-def rejected_samples(samples: DataFrame, width: int = MODEL_WIDTH) -> DataFrame:
+def rejected_samples(samples: DataFrame, width: int = MODEL_WIDTH, labelled: bool = False) -> DataFrame:
     """The samples that are not usable, each with the first ``reason`` that applies."""
     features = F.col("features")
     reason = (
@@ -24,6 +24,8 @@ def rejected_samples(samples: DataFrame, width: int = MODEL_WIDTH) -> DataFrame:
         .when(F.array_size(features) != width, "wrong_width")
         .when(~vectors.all_finite(features), "not_finite")
     )
+    if labelled:
+        reason = reason.when(~vectors.is_finite(F.col("label")), "no_label")
     return samples.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 

@@ -57,6 +57,11 @@ def coordinate(spark: SparkSession, inbox: str, runs: str, output: str, interval
     return rounds.read_models(current_runs(), output)
 
 
+def list_awaited(spark: SparkSession, runs: str, output: str) -> DataFrame:
+    """List the parties that the live coordinator with this output folder is waiting for."""
+    return rounds.read_awaited(read_checked(spark, runs, "training_runs", ["run_id", "roster"]), output)
+
+
 def local_gradients(
     spark: SparkSession, inbox: str, output: str, weights: Sequence[float], interval: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Train shared models in fixed rounds that survive a stop.
+"""Train shared models in rounds that survive a stop.
 
 An output folder holds one training. Every stage is committed once, so running the job on it again skips what is done:
 it goes on after the last finished round, from the stored blocks rather than from the samples.
@@ -12,17 +12,18 @@ from pkgutil import resolve_name
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.errors import EmptyInputError
 from partyframe.federated.coordinator import Coordinator
-from partyframe.federated.descent import FIXED_ROUNDS, Schedule
+from partyframe.federated.descent import FIXED_ROUNDS, Gradients, Round, Schedule, descend_together
 from partyframe.federated.fingerprint import fingerprint
-from partyframe.federated.reducers import CLIPPED_MEAN, MEDIAN, TRIMMED_MEAN, RoundRule
+from partyframe.federated.reducers import CLIPPED_MEAN, MAJORITY_VOTE, MEDIAN, TRIMMED_MEAN, RoundRule
 from partyframe.federated.rules import NOISE_STD, LocalRule
 from partyframe.federated.samples import MODEL_WIDTH, SAMPLE_COLUMNS, rejected_samples, usable_samples
 from partyframe.functions import vectors
+from partyframe.operators.ordering import first_per_key
 from partyframe.sources.local import from_arrow
 from partyframe.sources.tables import count_and_digest, read_checked
 from partyframe.storage import filesystem
@@ -30,7 +31,7 @@ from partyframe.storage.tables import StoredTable, side_by_side
 
 log = logging.getLogger(__name__)
 
-ROBUST_REDUCERS = {"median": MEDIAN, "trimmed-mean": TRIMMED_MEAN, "clipped-mean": CLIPPED_MEAN}
+ROBUST_REDUCERS = {"median": MEDIAN, "trimmed-mean": TRIMMED_MEAN, "clipped-mean": CLIPPED_MEAN, "vote": MAJORITY_VOTE}
 
 
 def run(
@@ -47,16 +48,19 @@ def run(
     robust: str | None = None,
     rule: str | None = None,
     keep_updates: bool = False,
+    threshold: float | None = None,
+    labelled: bool = False,
 ) -> DataFrame:
-    """Train one shared model in fixed, resumable rounds.
+    """Train one shared model in resumable rounds: all of them, or until a step is shorter than the threshold.
 
     It starts from ``start`` or, without one, from ``width`` zeros. ``rule`` names a local rule of your own.
     """
     if robust is not None and robust not in ROBUST_REDUCERS:
         raise ValueError(f"unknown way to combine gradients {robust!r}; choose from {list(ROBUST_REDUCERS)}")
     starts = {"given": start} if len(start) else {"zero": [0.0] * width}
-    schedule, rules = Schedule(rounds, rate), (resolve_name(rule) if rule else None, ROBUST_REDUCERS.get(robust))
-    return train(spark, samples, output, starts, schedule, noise, seed, not plain_mean, *rules, keep_updates)
+    schedule = Schedule(rounds, rate, threshold)
+    rules = resolve_name(rule) if rule else None, ROBUST_REDUCERS.get(robust)
+    return train(spark, samples, output, starts, schedule, noise, seed, not plain_mean, *rules, keep_updates, labelled)
 
 
 def train(
@@ -71,6 +75,7 @@ def train(
     rule: LocalRule | None = None,
     reducer: RoundRule | None = None,
     keep_updates: bool = False,
+    labelled: bool = False,
 ) -> DataFrame:
     """Train one model from each of the named, equally wide ``starts``, all in the same passes.
 
@@ -78,11 +83,14 @@ def train(
     tables ``rejected`` (unusable samples with a reason), ``shapes``, ``progress`` (each round's weights) and ``model``,
     which is returned; with ``keep_updates`` also ``updates``, every party's gradient in every round. Other settings,
     changed sample files, and rules whose code or captured values have changed are refused on resuming.
+
+    If the schedule has a threshold, each model stops by its own step; ``rounds_run``, ``converged`` and ``last_change``
+    say how it ended. With ``labelled``, the rule also sees the labels, and samples without a finite one are rejected.
     """
     weights = np.array(list(starts.values()), dtype=float)
     width = weights.shape[1]
-    rows = read_checked(spark, samples, "party_samples", SAMPLE_COLUMNS)
-    usable = usable_samples(rows, width)
+    rows = read_checked(spark, samples, "party_samples", [*SAMPLE_COLUMNS, "label"] if labelled else SAMPLE_COLUMNS)
+    usable = usable_samples(rows, width, labelled)
     if usable.isEmpty():
         raise EmptyInputError(f"{samples} has no usable samples of width {width}")
 
@@ -91,6 +99,8 @@ def train(
         "samples": [filesystem.qualify(spark, samples), num_rows, digest],
         "starts": dict(zip(starts, weights.tolist())),
         "learning_rate": schedule.learning_rate,
+        "threshold": schedule.threshold,
+        "labelled": labelled,
         "noise": noise,
         "seed": seed,
         "weighted": weighted,
@@ -106,29 +116,30 @@ def train(
     def store_side_tables() -> None:
         shapes = store_once("shapes", coordinator.party_sizes().withColumn("dim", F.lit(width)))
         all_are_used = shapes.agg(F.sum("num_samples")).first()[0] == num_rows
-        store_once("rejected", rejected_samples(rows.limit(0) if all_are_used else rows, width))
+        store_once("rejected", rejected_samples(rows.limit(0) if all_are_used else rows, width, labelled))
 
-    def record(updates: DataFrame, round_no: int) -> DataFrame:
-        labels = {"start_kind": F.get(F.lit(list(starts)), "candidate"), "round_no": F.lit(round_no)}
-        return StoredTable(spark, output, "updates").append(updates.withColumns(labels), round_no)
+    def gradients_at(models: Mapping[str, np.ndarray], round_no: int) -> np.ndarray:
+        updates = coordinator.updates(list(models.values()), round_no)
+        if keep_updates:
+            tags = {"start_kind": F.get(F.lit(list(models)), "candidate"), "round_no": F.lit(round_no)}
+            updates = StoredTable(spark, output, "updates").append(updates.withColumns(tags), round_no)
+        return coordinator.combined(updates, (len(models), width))
 
     options = {"store": partial(store_once, "blocks"), "weighted": weighted, "seed": seed, "reducer": reducer}
-    options["record"] = record if keep_updates else None
     if rule is None:
-        coordinator = Coordinator.for_least_squares(usable, width, noise=noise, **options)
+        coordinator = Coordinator.for_least_squares(usable, width, labelled, noise, **options)
     else:
-        coordinator = Coordinator.for_rule(usable, rule, **options)
+        coordinator = Coordinator.for_rule(usable, rule, labelled, **options)
     with side_by_side(spark, 1) as start:
         start(store_side_tables)
-        weights = _run_rounds(coordinator, StoredTable(spark, output, "progress"), list(starts), weights, schedule)
+        ends = _run_rounds(gradients_at, StoredTable(spark, output, "progress"), dict(zip(starts, weights)), schedule)
 
-    by_name = F.map_from_arrays(F.lit(list(starts)), F.array(*map(vectors.literal, weights)))
-    model = coordinator.census().select(F.explode(by_name).alias("start_kind", "weights"), "*")
+    model = coordinator.census().select(F.inline(F.array(*map(_model_row, ends, ends.values()))), "*")
     return StoredTable(spark, output, "model").replace(model.withColumn("weight_norm", vectors.norm(F.col("weights"))))
 
 
 def read_progress(spark: SparkSession, output: str) -> DataFrame:
-    """The ``weights`` of each ``start_kind`` after each finished ``round_no`` of a training."""
+    """By ``start_kind`` and finished ``round_no``: the ``weights`` after it, their ``change`` and ``converged``."""
     return StoredTable(spark, output, "progress").read()
 
 
@@ -153,26 +164,37 @@ def report_rounds(
     """
     usable = usable_samples(read_checked(spark, samples, "party_samples", SAMPLE_COLUMNS), len(start))
     coordinator = Coordinator.for_least_squares(usable, len(start), noise=noise, seed=seed)
-    report = coordinator.contributions(start, list(coordinator.rounds(start, Schedule(rounds, rate))))
-    return StoredTable(spark, output, "contributions").replace(report)
+    return coordinator.report(start, Schedule(rounds, rate), StoredTable(spark, output, "contributions").replace)[0]
 
 
 def _run_rounds(
-    coordinator: Coordinator, progress: StoredTable, names: Sequence[str], weights: np.ndarray, schedule: Schedule
-) -> np.ndarray:
+    gradients_at: Gradients, progress: StoredTable, starts: Mapping[str, np.ndarray], schedule: Schedule
+) -> dict[str, Round]:
     """Go on after the last stored round. Each round is one version of ``progress``, written while the next one runs."""
-    rounds_done = max((done for done in progress.versions() if done <= schedule.rounds), default=0)
-    if rounds_done:
-        log.info("resuming after round %d", rounds_done)
-        saved = dict(progress.read().where(F.col("round_no") == rounds_done).select("start_kind", "weights").collect())
-        weights = np.array([saved[name] for name in names])
+    latest = {name: Round(0, weights) for name, weights in starts.items()}
+    if progress.versions():
+        stored = progress.read().where(F.col("round_no") <= schedule.rounds)
+        for row in first_per_key(stored, ["start_kind"], [F.desc("round_no")]).collect():
+            log.info("resuming %s after round %d", row.start_kind, row.round_no)
+            latest[row.start_kind] = Round(row.round_no, np.array(row.weights), row.change, row.converged)
     with side_by_side(progress.spark, 1) as start:
         writing = None
-        for finished in coordinator.rounds(weights, schedule, rounds_done):
-            weights = finished.weights
-            log.info("round %d: weight norms %s", finished.round_no, np.linalg.norm(weights, axis=1))
-            models = from_arrow(progress.spark, pa.table({"start_kind": names, "weights": list(weights)})).coalesce(1)
+        for round_no, finished in descend_together(gradients_at, latest, schedule):
+            latest |= finished
+            log.info("round %d: weight norms %s", round_no, {name: each.weight_norm for name, each in finished.items()})
+            records = pa.Table.from_pylist([{"start_kind": name, **vars(each)} for name, each in finished.items()])
+            models = from_arrow(progress.spark, records).coalesce(1).withColumn("round_no", F.lit(round_no))
             if writing:
                 writing.result()
-            writing = start(progress.append, models.withColumn("round_no", F.lit(finished.round_no)), finished.round_no)
-    return weights
+            writing = start(progress.append, models, round_no)
+    return latest
+
+
+def _model_row(name: str, last: Round) -> Column:
+    return F.struct(
+        F.lit(name).alias("start_kind"),
+        vectors.literal(last.weights).alias("weights"),
+        F.lit(last.round_no).alias("rounds_run"),
+        F.lit(last.converged).alias("converged"),
+        F.lit(last.change).cast("double").alias("last_change"),
+    )

@@ -37,16 +37,15 @@ def run(
         return replace(federation, seed=int(random.integers(2**63)), weighted=weighted)
 
     fixed = list(with_fresh_noise().rounds(zeros, FIXED_ROUNDS))
-    analyst = with_fresh_noise()
-    analysed = list(analyst.rounds(zeros, ANALYSIS))
-    plain = with_fresh_noise(weighted=False).ask(analysed[-1].weights)
+    contributions, analysed = with_fresh_noise().report(zeros, ANALYSIS)
+    plain = with_fresh_noise(weighted=False).ask(analysed)
     converging = list(with_fresh_noise().rounds(random.standard_normal(width), UNTIL_CONVERGED))
 
     finals = [{"stage": "fixed_rounds", **vars(fixed[-1])}, {"stage": "convergence", **vars(converging[-1])}]
     stages = {
         "party_shapes": federation.party_sizes().withColumn("dim", F.lit(width)),
         "fixed_rounds": _round_table(spark, fixed).drop("converged"),
-        "round_analysis": analyst.contributions(zeros, analysed),
+        "round_analysis": contributions,
         "plain_average": from_items(spark, [{"gradient_norm": float(np.linalg.norm(plain.gradients))}]),
         "convergence": _round_table(spark, converging),
     }

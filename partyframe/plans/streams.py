@@ -55,6 +55,13 @@ def stream_round_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_position(finished, "gradient")
 
 
+def stream_awaited_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parties that a live coordinator still waits for in each open round, taken from its own state."""
+    output, runs = working_folder(spark, "open-rounds"), partial(load_table, spark, data_dir, "training_runs")
+    replay_in_order(_updates(spark, data_dir), "update_id", lambda stream: rounds.start_rounds(stream, runs, output))
+    return rounds.read_awaited(runs(), output)
+
+
 def stream_model_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's model after a live coordinator has applied its finished rounds."""
     output, runs = working_folder(spark, "live-models"), partial(load_table, spark, data_dir, "training_runs")

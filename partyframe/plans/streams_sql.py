@@ -34,6 +34,17 @@ CLOSED_ROUNDS = f"""
 SELECT run_id, round_no, pos, gradient, num_parties, closing_update_id FROM means JOIN complete USING (run_id, round_no)
 """
 
+AWAITED_PARTIES = f"""
+{ROSTER_STEPS},
+begun AS (
+    SELECT run_id, round_no, count(*) AS reported_parties, min(update_id) AS opening_update_id
+    FROM counted GROUP BY run_id, round_no
+)
+SELECT run_id, round_no, party_id, reported_parties, opening_update_id
+FROM (SELECT *, unnest(roster) AS party_id FROM begun JOIN runs USING (run_id))
+ANTI JOIN counted USING (run_id, round_no, party_id)
+"""
+
 CURRENT_MODELS = f"""
 {ROSTER_STEPS}
 SELECT run_id, pos, coalesce(arg_max(weight, round_no), start) AS weight, coalesce(max(round_no), 0) AS rounds_applied

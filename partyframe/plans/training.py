@@ -36,6 +36,7 @@ HOLDOUT_FROM = "2025-03-24 00:00:00"
 LOW_LOG_LOSS = 1e-3
 MAX_GRADIENT_NORM = 2.5
 LOCAL_STEPS, LOCAL_RATE = 4, 0.1
+UNTIL_SETTLED = Schedule(rounds=10, learning_rate=0.6, threshold=0.05)
 
 
 def party_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +129,18 @@ def federated_train_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return _weight_rows(model.select("weights", "num_parties"))
 
 
+def federated_median_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where resumable training by the parties' median gradient stops from three starts, each in its own round."""
+    samples, output = _samples_path(data_dir), working_folder(spark, "median-convergence")
+    starts = {"zero": [0.0] * MODEL_WIDTH, "ones": [1.0] * MODEL_WIDTH, "warm": WARM_WEIGHTS}
+    try:
+        models = training.train(spark, samples, output, starts, UNTIL_SETTLED, noise=0.0, reducer=MEDIAN)
+    except EmptyInputError:
+        schema = "start_kind string, pos int, weight double, rounds_run int, converged boolean, last_change double"
+        return empty_frame(spark, schema)
+    return _weight_rows(models.select("start_kind", "weights", "rounds_run", "converged", "last_change"))
+
+
 @MeanOverSamples
 def clipped_update(data: LocalData, weights: np.ndarray) -> LocalUpdate:
     """An example of one party's own rule: no sample's prediction counts beyond -1 or 1."""

@@ -53,6 +53,24 @@ def _training(models: str, samples: str, combined: str = _WEIGHTED_MEAN, belongs
     """
 
 
+def _ends(key: str, threshold: float) -> str:
+    """What follows :func:`_training` to cut each model's ``history`` at its first short step, or at round 10."""
+    return f"""
+    tested AS (
+        SELECT model_id, round_no, weights, lag(weights) OVER (PARTITION BY model_id ORDER BY round_no) AS previous,
+               list_distance(weights, previous) AS change, round_no > 1 AND change < {threshold} AS converged
+        FROM history
+    ),
+    ends AS (
+        SELECT *, CASE WHEN converged THEN previous ELSE weights END AS kept
+        FROM tested WHERE converged OR round_no = 10
+        QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY round_no) = 1
+    )
+    SELECT model_id AS {key}, {elements("kept", "weight")}, round_no AS rounds_run, converged, change AS last_change
+    FROM ends
+    """
+
+
 def _one_model(weights: str, rounds: int) -> str:
     return f"SELECT 0 AS model_id, {weights} AS weights, {rounds} AS num_rounds, 0.1::DOUBLE AS rate"
 
@@ -68,6 +86,10 @@ SELECT label AS party_id, embedding::DOUBLE[] AS features FROM embeddings
 WHERE label IS NOT NULL AND {all_finite("embedding")}
 """
 _STARTS = f"SELECT model_id, {start_weights('5')} AS weights, 10 AS num_rounds, 0.6::DOUBLE AS rate FROM model_specs"
+_NAMED_STARTS = f"""
+SELECT model_id, weights::DOUBLE[] AS weights, 10 AS num_rounds, 0.6::DOUBLE AS rate
+FROM (VALUES ('zero', [0, 0, 0, 0, 0]), ('ones', [1, 1, 1, 1, 1]), ('warm', {WARM_WEIGHTS})) AS named(model_id, weights)
+"""
 
 PARTY_SHAPES = """
 WITH commonest AS (
@@ -98,19 +120,9 @@ FROM ({_party_gradients("asked")}) g JOIN history h ON g.model_id = h.round_no
 GROUP BY h.round_no, party_id, num_samples
 """
 
-CONVERGED_MODELS = f"""
-{_training(_STARTS, USABLE_SAMPLES)},
-tested AS (
-    SELECT model_id, round_no, weights, lag(weights) OVER (PARTITION BY model_id ORDER BY round_no) AS previous,
-           list_distance(weights, previous) AS change, round_no > 1 AND change < 0.001 AS converged
-    FROM history
-),
-ends AS (
-    SELECT *, CASE WHEN converged THEN previous ELSE weights END AS kept FROM tested WHERE converged OR round_no = 10
-    QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY round_no) = 1
-)
-SELECT model_id, {elements("kept", "weight")}, round_no AS rounds_run, converged, change AS last_change FROM ends
-"""
+CONVERGED_MODELS = f"{_training(_STARTS, USABLE_SAMPLES)}, {_ends('model_id', 0.001)}"
+
+CONVERGED_MEDIAN_MODELS = f"{_training(_NAMED_STARTS, USABLE_SAMPLES, 'median(gradient)')}, {_ends('start_kind', 0.05)}"
 
 TRAINED_SPECS = f"{_training(_SPECS, FINITE_SAMPLES)} SELECT model_id, pos, weight, total_samples FROM trained"
 

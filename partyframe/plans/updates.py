@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from partyframe.federated import averaging
 from partyframe.federated.averaging import ROUND
 from partyframe.federated.history import first_step, round_blocks, run_models, training_curves, trajectories
-from partyframe.federated.reducers import CLIPPED_MEAN, reduce_rounds
+from partyframe.federated.reducers import CLIPPED_MEAN, MAJORITY_VOTE, reduce_rounds
 from partyframe.federated.rosters import audit_rounds, complete_rounds, counted_updates, rejected_updates, valid_updates
 from partyframe.functions import vectors
 from partyframe.jobs import coordinator_rounds
@@ -64,6 +64,11 @@ def clipped_gradient_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce_rounds(load_table(spark, data_dir, "gradient_updates"), CLIPPED_MEAN)
 
 
+def gradient_majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The direction in which most of a round's updates point at each position, whatever their lengths."""
+    return reduce_rounds(load_table(spark, data_dir, "gradient_updates"), MAJORITY_VOTE)
+
+
 def aggregation_strategy_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the weighted and the plain average lie apart in each round."""
     return averaging.strategy_gap(load_table(spark, data_dir, "gradient_updates"))

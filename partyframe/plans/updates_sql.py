@@ -50,6 +50,11 @@ SELECT run_id, round_no, pos, any_value(centre) + avg((x - centre) / greatest(di
 FROM measured GROUP BY run_id, round_no, pos
 """
 
+MAJORITY_VOTES = f"""
+SELECT run_id, round_no, pos, sign(sum(sign(x)))::DOUBLE AS gradient, count(*) AS num_updates
+FROM ({even_round_cells()}) GROUP BY run_id, round_no, pos
+"""
+
 STRATEGY_GAPS = f"""
 WITH means AS (
     SELECT run_id, round_no, count(*) AS num_updates, sum(n * x) / sum(n) AS weighted, avg(x) AS plain

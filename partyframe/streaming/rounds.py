@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from partyframe.federated.averaging import ROUND
 from partyframe.federated.history import latest_models, round_blocks, run_models, trajectories
 from partyframe.federated.models import with_defaults
-from partyframe.federated.rosters import complete_rounds, counted_updates, valid_updates
+from partyframe.federated.rosters import awaited_parties, complete_rounds, counted_updates, valid_updates
 from partyframe.operators.joins import join_history, join_lookup, restrict
 from partyframe.operators.ordering import first_per_key
 from partyframe.storage import filesystem
@@ -94,6 +94,11 @@ def read_finished(spark: SparkSession, output: str) -> DataFrame:
     return StoredTable(spark, output, "finished").read(or_empty=_FINISHED_SCHEMA)
 
 
+def read_awaited(runs: DataFrame, output: str) -> DataFrame:
+    """The parties that hold up an open round right now. It reads no closed round, and can be asked at any time."""
+    return awaited_parties(state(runs.sparkSession, output, "waiting").read(), runs)
+
+
 def read_models(runs: DataFrame, output: str) -> DataFrame:
     """Every run's current model. A run to which no round has applied yet is at its start."""
     return _resumed(runs, state(runs.sparkSession, output, "models").read())

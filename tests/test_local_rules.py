@@ -14,7 +14,15 @@ from partyframe.federated import parties
 from partyframe.federated.coordinator import Coordinator
 from partyframe.federated.descent import Schedule
 from partyframe.federated.fingerprint import fingerprint
-from partyframe.federated.reducers import MEDIAN, TRIMMED_MEAN, clipping, reduce_rounds, trimming
+from partyframe.federated.reducers import (
+    MAJORITY_VOTE,
+    MEDIAN,
+    TRIMMED_MEAN,
+    clipping,
+    reduce_rounds,
+    summing,
+    trimming,
+)
 from partyframe.federated.rules import (
     ByParty,
     LocalUpdate,
@@ -27,6 +35,7 @@ from partyframe.federated.rules import (
 from partyframe.jobs import training
 from partyframe.operators.ranks import TO_MEDIAN, trimmed_means
 from partyframe.plans.training import clipped_median_update, clipped_update
+from partyframe.storage.tables import StoredTable
 from tests.awkward_tables import write_table
 from tests.support import assert_same_rows, plan_of, sample_table
 
@@ -164,6 +173,42 @@ def test_a_round_that_no_task_can_hold_is_trimmed_by_rank(spark):
     assert_same_rows(reduced, [(1, 1, pos, mean, 95) for pos, mean in enumerate(means.tolist())])
 
 
+@pytest.mark.parametrize("max_values", [10, 10**6])
+def test_an_own_rule_of_sums_gives_the_same_for_a_round_that_no_task_can_hold(spark, max_values):
+    def directions(updates):
+        shares = updates.num_samples * (updates.party_ids != "barred")
+        return np.append(shares / np.linalg.norm(updates.gradients, axis=1) @ updates.gradients, shares.sum())
+
+    gradients, expected = np.random.default_rng(4).normal(size=(400, 3)), []
+    rows = [(1, 1 + (n in (1, 3)), n, "p" if n else "barred", gradients[n].tolist(), 1 + n) for n in range(400)]
+    for round_no, size in ((1, 398), (2, 2)):
+        own = np.array([row[2] for row in rows[1:] if row[1] == round_no])
+        mean = np.average(gradients[own] / np.linalg.norm(gradients[own], axis=1)[:, None], 0, 1 + own)
+        expected += [(1, round_no, pos, value, size) for pos, value in enumerate(mean.tolist())]
+    updates, rule = spark.createDataFrame(rows, UPDATES), summing(directions, lambda totals: totals[:-1] / totals[-1])
+    assert_same_rows(reduce_rounds(updates, rule, max_values, task_values=max_values), expected)
+
+    parts = reduce_rounds(updates.repartition(4), summing(lambda updates: 1), max_values).where("round_no = 1")
+    assert parts.first().gradient == (4 if max_values == 10 else 1)
+
+
+def test_in_a_vote_a_party_whose_gradient_overflows_counts_once(spark):
+    samples = sample_table(spark, {"a": [[1.0, 1.0]], "b": [[2.0, 1.0]], "wild": [[1e200, -1e200]]})
+    coordinator = Coordinator.for_rule(samples, least_squares(), reducer=MAJORITY_VOTE)
+    assert coordinator.train([1.0, 0.0], Schedule(1, 0.1)) == pytest.approx([0.9, -0.1])
+
+
+def test_a_report_runs_each_partys_rule_once_a_round(spark):
+    def rule(data, weights):
+        calls.add(1)
+        return weights, 1
+
+    calls = spark.sparkContext.accumulator(0)
+    report, weights = Coordinator.for_rule(sample_table(spark, {"a": [[1.0]]}), rule).report([4.0], Schedule(2, 0.5))
+    assert_same_rows(report, [(1, "a", 1, 4.0, 2.0), (2, "a", 1, 2.0, 1.0)])
+    assert (weights.tolist(), calls.value) == ([1.0], 2)
+
+
 def scaled_by(factor):
     return lambda data, weights: (weights * factor, 1)
 
@@ -215,3 +260,32 @@ def test_whole_party_training_resumes_only_with_the_same_rules(spark, tmp_path,
         train("b")
     assert train("a").first().weights == pytest.approx([0.81])
     assert_same_rows(training.read_updates(spark, output).select("round_no", "gradient"), [(1, [1.0]), (2, [0.9])])
+
+
+def test_each_start_stops_by_its_own_step_and_stays_stopped_on_resuming(spark, tmp_path, output, stop_at_commit):
+    def train(rounds, threshold=0.3):
+        starts, schedule = {"near": [1.0], "far": [4.0], "remote": [64.0]}, Schedule(rounds, 0.5, threshold)
+        model = training.train(spark, samples, output, starts, schedule, rule=scaled_by(1), keep_updates=True)
+        return model.select("start_kind", "weights")
+
+    samples = write_table(tmp_path, "party_samples", [(1, "a", [1.0]), (2, "b", [1.0])])
+    with stop_at_commit("progress", 3):
+        train(5)
+    assert_same_rows(train(5), [("near", [0.5]), ("far", [0.5]), ("remote", [2.0])])
+    ends = StoredTable(spark, output, "model").read().select("start_kind", "rounds_run", "converged", "last_change")
+    assert_same_rows(ends, [("near", 2, True, 0.25), ("far", 4, True, 0.25), ("remote", 5, False, 2.0)])
+    asked = training.read_updates(spark, output).groupBy("start_kind").agg(F.max("round_no"), F.min("gradient"))
+    assert_same_rows(asked, [("near", 2, [0.5]), ("far", 4, [0.5]), ("remote", 5, [4.0])])
+    assert_same_rows(train(3), [("near", [0.5]), ("far", [0.5]), ("remote", [8.0])])
+    with pytest.raises(ValueError, match="other samples or settings"):
+        train(5, threshold=0.1)
+
+
+def test_resumable_rounds_learn_from_labels_and_set_aside_samples_without_one(spark, tmp_path, output):
+    rows = [(1, "a", [1.0], 3.0), (2, "b", [2.0], 6.0), (3, "b", [5.0], None)]
+    samples = str(tmp_path / "samples")
+    columns = "sample_id bigint, party_id string, features array<double>, label double"
+    spark.createDataFrame(rows, columns).write.parquet(samples)
+    model = training.run(spark, samples, output, 9, 0.4, width=1, noise=0.0, threshold=1e-9, labelled=True)
+    assert_same_rows(model.select("weights", "rounds_run", "converged", "total_samples"), [([3.0], 2, True, 2)])
+    assert [row.sample_id for row in StoredTable(spark, output, "rejected").read().collect()] == [3]

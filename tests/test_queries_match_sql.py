@@ -72,6 +72,7 @@ STATEMENTS = {
     updates.weighted_gradient_mean: updates_sql.WEIGHTED_MEANS,
     updates.plain_gradient_mean: updates_sql.PLAIN_MEANS,
     updates.clipped_gradient_mean: updates_sql.CLIPPED_MEANS,
+    updates.gradient_majority_vote: updates_sql.MAJORITY_VOTES,
     updates.aggregation_strategy_gap: updates_sql.STRATEGY_GAPS,
     updates.party_gradient_divergence: updates_sql.UPDATE_DIVERGENCES,
     updates.gradient_step: updates_sql.FIRST_STEPS,
@@ -88,6 +89,7 @@ STATEMENTS = {
     training.federated_train_rosters: training_sql.TRAINED_RUNS,
     training.federated_train_plain_mean: training_sql.PLAIN_MEAN_MODEL,
     training.federated_train_median: training_sql.MEDIAN_MODEL,
+    training.federated_median_convergence: training_sql.CONVERGED_MEDIAN_MODELS,
     training.federated_train_local_steps: training_sql.LOCAL_STEPS_MODEL,
     training.federated_train_wide: training_sql.EMBEDDING_MODEL,
     streams.stream_score_preparation: scores_sql.PREPARED_SCORES,
@@ -95,6 +97,7 @@ STATEMENTS = {
     streams.stream_daily_pass_rates: streams_sql.DAILY_PASS_RATES,
     streams.stream_counter_values: streams_sql.ANSWERS_ON_ARRIVAL,
     streams.stream_round_aggregate: streams_sql.CLOSED_ROUNDS,
+    streams.stream_awaited_parties: streams_sql.AWAITED_PARTIES,
     streams.stream_model_updates: streams_sql.CURRENT_MODELS,
     streams.stream_local_gradients: streams_sql.PARTY_GRADIENTS,
     streams.stream_sample_predictions: streams_sql.SAMPLE_PREDICTIONS,
