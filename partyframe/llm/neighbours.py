@@ -96,7 +96,7 @@ def build_index(
     def post(segment: pa.Table) -> pa.Table:
         segment = segment.sort_by("vec_id")
         vectors = _matrix(segment, width)
-        nearest = _nearest_pivots(vectors, shared.value, prefix).ravel()
+        nearest = _narrowed(_nearest_pivots(vectors, shared.value, prefix).ravel())
         order = np.argsort(nearest, kind="stable")
         return _packed(
             segment=segment["segment"][0],
@@ -207,8 +207,8 @@ def _visit(index: PermutationIndex, segments: DataFrame, visits: DataFrame, k: i
     prefix = index.prefix
 
     def answer(segment: pa.Table, blocks: pa.Table) -> pa.Table:
-        held = _unpacked(segment, 0)
-        found = [_search_segment(held | _unpacked(blocks, place), prefix, k) for place in range(blocks.num_rows)]
+        held = _Segment(prefix, **_unpacked(segment, 0))
+        found = [held.search(k, **_unpacked(blocks, place)) for place in range(blocks.num_rows)]
         return pa.Table.from_batches(found, _FOUND)
 
     def with_lanes(rows: DataFrame) -> DataFrame:
@@ -304,25 +304,46 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.
     return nearest
 
 
-def _search_segment(visit: dict[str, np.ndarray], prefix: int, k: int) -> pa.RecordBatch:
-    ids, vectors = visit["ids"], visit["vectors"].astype(np.float64)
-    starts, members, positions = visit["list_starts"], visit["members"], visit["positions"]
-    query_ids, queries, orders = visit["query_ids"], visit["query_vectors"], visit["query_pivots"].astype(np.int32)
+class _Segment:
+    """A segment as one task searches it.
 
-    found = []
-    for query_id, query, pivots in zip(query_ids, queries, orders):
-        lengths = starts[pivots + 1] - starts[pivots]
-        postings = spans_to_indexes(starts[pivots], lengths)
-        # A pivot outside a prefix stands at the position ``prefix``. Rows that share no pivot with the query are then
-        # prefix * (prefix + 1) away, and each shared pivot takes off twice what its later position leaves.
-        later = np.maximum(positions[postings], np.repeat(np.arange(prefix, dtype=np.int16), lengths))
-        footrule = prefix * (prefix + 1) - 2 * np.bincount(members[postings], prefix - later, len(ids))
-        candidates = np.sort(footrule.astype(np.int64) * len(ids) + np.arange(len(ids))) % len(ids)
-        found.append(_rerank(query, vectors, candidates[ids[candidates] != query_id], k))
+    A pivot outside a prefix stands at the position ``prefix``. Rows that share no pivot with a query are then
+    prefix * (prefix + 1) away, and each shared pivot takes off twice what its later position leaves of the prefix.
+    Each posting list is unpacked once into a line of those remainders, so a query adds up its lists as whole lines.
+    """
 
-    rows, scores = zip(*found)
-    asking = np.repeat(query_ids, [len(nearest) for nearest in rows])
-    return pa.record_batch([asking, ids[np.concatenate(rows)], np.concatenate(scores)], _FOUND)
+    def __init__(
+        self,
+        prefix: int,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        list_starts: np.ndarray,
+        members: np.ndarray,
+        positions: np.ndarray,
+    ) -> None:
+        self._ids, self._vectors, self._farthest = ids, vectors.astype(np.float64), prefix * (prefix + 1)
+        remainders = _narrowed(prefix - np.arange(prefix))
+        self._of_query = np.repeat(remainders[:, None], len(ids), axis=1)
+        self._lists = np.zeros((len(list_starts) - 1, len(ids)), remainders.dtype)
+        self._lists[np.repeat(np.arange(len(self._lists)), np.diff(list_starts)), members] = remainders[positions]
+
+    def footrule(self, pivots: np.ndarray) -> np.ndarray:
+        """Each row's footrule distance from a query with these nearest pivots."""
+        shared = self._lists.take(pivots, axis=0)
+        np.minimum(shared, self._of_query, out=shared)
+        return self._farthest - 2 * shared.sum(axis=0, dtype=np.min_scalar_type(self._farthest))
+
+    def search(
+        self, k: int, query_ids: np.ndarray, query_vectors: np.ndarray, query_pivots: np.ndarray
+    ) -> pa.RecordBatch:
+        """The nearest ``k`` rows found for each query of a block."""
+        found = []
+        for query_id, query, pivots in zip(query_ids, query_vectors.astype(np.float64), query_pivots):
+            candidates = np.argsort(self.footrule(pivots), kind="stable")
+            found.append(_rerank(query, self._vectors, candidates[self._ids[candidates] != query_id], k))
+        rows, scores = zip(*found)
+        asking = np.repeat(query_ids, [len(nearest) for nearest in rows])
+        return pa.record_batch([asking, self._ids[np.concatenate(rows)], np.concatenate(scores)], _FOUND)
 
 
 def _rerank(query: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -330,9 +351,10 @@ def _rerank(query: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, k: i
     best, scores = candidates[:0], np.empty(0)
     start, stop = 0, _FIRST_RERANKED_PER_NEIGHBOUR * k
     while start < len(candidates):
-        gaps = vectors[candidates[start:stop]] - query
+        gaps = vectors.take(candidates[start:stop], axis=0)
+        gaps -= query
         rows = np.concatenate([best, candidates[start:stop]])
-        distances = np.concatenate([scores, np.sqrt(np.square(gaps).sum(axis=1))])
+        distances = np.concatenate([scores, np.sqrt(np.square(gaps, out=gaps).sum(axis=1))])
         order = np.lexsort((rows, distances))[: 2 * k]
         if order.max() < len(best):
             break

@@ -75,6 +75,17 @@ def test_skipping_segments_and_sharing_them_among_lanes_loses_no_neighbour(spark
     assert_same_rows(search(build_index(rows, num_pivots=40, segment_rows=9), rows).drop("score"), expected)
 
 
+@pytest.mark.parametrize("prefix", [1, 15, 16, 256])
+def test_the_inverted_file_gives_each_rows_exact_footrule_distance(prefix):
+    query, *orders = np.random.default_rng(prefix).random((41, 300)).argsort(axis=1)
+    posted = np.ravel([order[:prefix] for order in orders])
+    by_pivot = np.argsort(posted, kind="stable")
+    starts = np.searchsorted(posted[by_pivot], np.arange(301))
+    segment = neighbours._Segment(prefix, np.arange(40), np.ones((40, 1)), starts, *np.divmod(by_pivot, prefix))
+    own, *places = np.minimum(np.argsort([query, *orders], axis=1), prefix)
+    assert segment.footrule(query[:prefix]).tolist() == np.abs(places - own).sum(axis=1).tolist()
+
+
 def test_an_empty_index_finds_nothing(spark):
     rows = spark.createDataFrame([(0, [1.0])], SCHEMA)
     assert search(build_index(rows.limit(0)), rows).collect() == []
