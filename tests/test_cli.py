@@ -5,6 +5,7 @@ import pytest
 from partyframe import cli
 from partyframe.sources.tables import load_table, table_path
 from partyframe.storage.tables import StoredTable
+from partyframe.streaming.rounds import close_rounds
 from tests.awkward_tables import write_table
 from tests.file_builders import example, framed
 
@@ -44,6 +45,9 @@ def test_every_command_runs_and_prints_rows(spark, awkward_dir, tmp_path, output
     if command == "ingest-samples":
         values["parties"] = [write_table(tmp_path, "parties", [("a", None, None, 1)])]
         (tmp_path / "landing" / "1.tfrecord").write_bytes(framed(example(party_id=[b"a"], features=[1.0])))
+    if command == "list-awaited":
+        updates, runs = (load_table(spark, awkward_dir, name) for name in ("gradient_updates", "training_runs"))
+        close_rounds(updates, runs, output, 0)
     if command == "show":
         StoredTable(spark, str(tmp_path / "table")).replace(spark.range(1))
     if command in STREAMED_TABLES:
