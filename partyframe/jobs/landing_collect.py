@@ -9,15 +9,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partyframe.session import default_settings
 from partyframe.sources.deliveries import without_paths
 from partyframe.sources.files import FILES_PER_LOAD, has_suffix, in_loads, list_folder, with_content
 from partyframe.storage import filesystem
 from partyframe.storage.tables import StoredTable
+from partyframe.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 UNFINISHED_SUFFIX = ".tmp"
 _SCHEMA = "path string, modified_at timestamp_ntz, content binary, load_no int"
+# Spark counts any file as 4 MB at least, so every 32 small files would take a task and a file of the table.
+_PACKING_SETTINGS = {"spark.sql.files.openCostInBytes": str(64 << 10)}
 
 
 def run(spark: SparkSession, landing: str, target: str, files_per_load: int = FILES_PER_LOAD) -> DataFrame:
@@ -31,7 +35,10 @@ def run(spark: SparkSession, landing: str, target: str, files_per_load: int = FI
     load_no = 1 + sum(name.isdigit() for name in filesystem.list_names(spark, runs))
     delivered, stored = list_folder(spark, landing).where(~has_suffix(UNFINISHED_SUFFIX)), table.read(or_empty=_SCHEMA)
     for files in in_loads(without_paths(delivered, stored.select("path")), files_per_load):
-        added = table.append(with_content(files).withColumn("load_no", F.lit(load_no)))
+        # Stored alone, a load's names are seen to be few, so they are broadcast and the contents are not shuffled.
+        fetched = with_content(materialize(files, "files")).withColumn("load_no", F.lit(load_no))
+        with default_settings(spark, _PACKING_SETTINGS):
+            added = table.append(fetched)
         log.info("run %d stored %d files", load_no, added.count())
     if not table.versions():
         table.append(stored)

@@ -19,22 +19,33 @@ _AWKWARD_NAME = r"/[_.][^/]*\z|:[^/]*\z|\._COPYING_\z|(?i:\.(bz2|deflate|gz|gzip
 _MOUNT = "viewfs://partyframe-"
 # The usual local file system looks for a checksum beside each file, and cannot name one that has a colon.
 _WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# For files below this size, asking on which machines each lies takes longer than reading it from any of them.
+_SMALL_FILE_BYTES = 4 << 20
 
 
 def scan(files: DataFrame, file_format: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
     """One scan of the files at each ``location``. As in any scan, the application holds their names."""
     spark, mount, paths = files.sparkSession, _MOUNT + uuid.uuid4().hex, []
-    listed = files.select("location", F.col("location").rlike(_AWKWARD_NAME)).toArrow()
-    for location, is_awkward in zip(*listed.to_pydict().values()):
+    listed = files.select("location", F.col("location").rlike(_AWKWARD_NAME), "file_bytes").toArrow()
+    locations, awkward, sizes = listed.to_pydict().values()
+    for location, is_awkward in zip(locations, awkward):
         if is_awkward:
             alias = location.encode().hex()
             link = f"fs.viewfs.mounttable.{mount.removeprefix('viewfs://')}.link./{alias}"
             options |= {link: filesystem.as_uri(spark, location), **_WITHOUT_CHECKSUMS}
         paths.append(filesystem.join(mount, alias) if is_awkward else filesystem.escape_wildcards(location))
-    # Spark would otherwise start a task for each file just to learn its size.
-    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
-    with default_settings(spark, tasks):
-        return spark.read.load(paths, file_format, schema, **options)
+    settings = {
+        # Spark would otherwise start a task for each file just to learn its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+        "spark.sql.sources.ignoreDataLocality": str(sum(sizes) < len(sizes) * _SMALL_FILE_BYTES).lower(),
+        # No other scan can use this one's entries in Spark's cache of listings.
+        "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
+    }
+    reader = spark.read.format(file_format).options(**options)
+    # The paths cross to the JVM as one text. A list would take a call for each.
+    names = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").split("\0".join(paths), "\0")
+    with default_settings(spark, settings):
+        return DataFrame((reader if schema is None else reader.schema(schema))._jreader.load(names), spark)
 
 
 def location_of(file_path: Column) -> Column:

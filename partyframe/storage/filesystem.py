@@ -3,11 +3,13 @@
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, get_java_class
 from pyspark.sql import SparkSession
 
 _WRITE_BYTES = 4 << 20
+_LISTING_THREADS, _FOLDERS_AT_ONCE, _ENTRIES_PER_CALL = 8, 64, 20_000
 
 
 def join(folder: str, *names: str) -> str:
@@ -50,15 +52,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
-    """The location, bytes and time of change of every file below a folder, whatever its name, one folder at a time."""
+    """The location, bytes and time of change of every file below a folder, whatever its name.
+
+    A few folders at a time are listed side by side, and their entries cross from the JVM in pages.
+    """
     system, top = _locate(spark, folder)
-    waiting = [top] if system.isDirectory(top) else []
-    while waiting:
-        for status in system.listStatus(waiting.pop()):
-            if status.isDirectory():
-                waiting.append(status.getPath())
-            else:
-                yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+    waiting = [top.toString()] if system.isDirectory(top) else []
+    new_path, new_buffer, wrap = (
+        getattr(spark._jvm, "org.apache.hadoop.fs.Path"),
+        getattr(spark._jvm, "scala.collection.mutable.ArrayBuffer"),
+        getattr(spark._jvm, "scala.Predef").genericWrapArray,
+    )
+    getters = [_status_getter(spark, name) for name in ("isDirectory", "getPath", "getLen", "getModificationTime")]
+    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+        while waiting:
+            statuses, opened = new_buffer(), [waiting.pop() for _ in waiting[-_FOLDERS_AT_ONCE:]]
+            for listed in pool.map(lambda location: wrap(system.listStatus(new_path(location))), opened):
+                statuses.addAll(listed)
+            for first in range(0, statuses.size(), _ENTRIES_PER_CALL):
+                page = statuses.slice(first, first + _ENTRIES_PER_CALL)
+                columns = [page.map(getter).mkString("\0").split("\0") for getter in getters]
+                for is_inner_folder, location, size, millis in zip(*columns, strict=True):
+                    if is_inner_folder == "true":
+                        waiting.append(location)
+                    else:
+                        yield location, int(size), int(millis)
 
 
 def as_uri(spark: SparkSession, path: str) -> str:
@@ -111,6 +129,15 @@ def create_transient_folder(spark: SparkSession, parent: str, label: str) -> str
     return folder
 
 
+def _status_getter(spark: SparkSession, name: str) -> JavaObject:
+    """A method of Hadoop's file status as a function that the JVM can map over many statuses in one call."""
+    status = get_java_class(getattr(spark._jvm, "org.apache.hadoop.fs.FileStatus"))
+    function = get_java_class(getattr(spark._jvm, "scala.Function1"))
+    lookup = getattr(spark._jvm, "java.lang.invoke.MethodHandles").publicLookup()
+    method = lookup.unreflect(status.getMethod(name, None))
+    return getattr(spark._jvm, "java.lang.invoke.MethodHandleProxies").asInterfaceInstance(function, method)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
