@@ -62,10 +62,17 @@ def buffered(batches: Iterable[pa.RecordBatch], limit: int = BUFFER_BYTES) -> It
             held.append(batch)
             size += batch.nbytes
         if size >= limit:
-            yield pa.concat_batches(held)
-            held, size = [], 0
+            yield drain(held)
+            size = 0
     if held:
-        yield pa.concat_batches(held)
+        yield drain(held)
+
+
+def drain(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Join batches and empty their list, so that they are not kept beside the copy while that is worked on."""
+    joined = pa.concat_batches(held)
+    held.clear()
+    return joined
 
 
 def group_rows(batch: pa.RecordBatch, keys: Sequence[str]) -> tuple[pa.RecordBatch, np.ndarray]:

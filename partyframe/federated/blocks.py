@@ -9,7 +9,8 @@ place of a party's matrix ``X`` they hold a matrix ``R`` of at most ``width`` ro
 follow. Even noise carries over: with independent normal noise ``e`` on every row, ``Xᵀe`` and ``Rᵀe`` have the same
 normal distribution.
 
-Both forms are built within the tasks that read the samples, so a party's size does not matter.
+Both forms are built within the tasks that read the samples, a few megabytes at a time, so neither a party's size nor
+that of a task's input matters.
 """
 
 import math
@@ -23,12 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from partyframe.arrow import BUFFER_BYTES, as_struct, buffered, group_rows
+from partyframe.arrow import BUFFER_BYTES, as_struct, buffered, drain, group_rows
 from partyframe.session import parallelism
 
 Batches = Iterable[pa.RecordBatch]
 
 PACKED_BLOCK_BYTES = 256 << 10
+# The samples that are grouped at once, which takes several copies of them. Packed blocks are kept as they are cut, and
+# get more so that they are not too small.
+_CONDENSING_BYTES, _PACKING_BYTES = 2 << 20, BUFFER_BYTES
 # The most tasks whose factors of one group meet in one task. A larger cluster merges them in several levels.
 FAN_IN = 64
 _MAX_LIGHT_WIDTH = 32
@@ -37,7 +41,7 @@ _BLOCK_SCHEMA = "width int, num_samples bigint, cells binary"
 
 def pack(samples: DataFrame, labelled: bool = False) -> DataFrame:
     """Packed blocks of each party's usable samples, as many as it takes. Nothing is shuffled."""
-    return _map_packed(_matrix_rows(samples, ["party_id"], labelled), ["party_id"], lambda blocks: blocks)
+    return _map_packed(_matrix_rows(samples, ["party_id"], labelled), ["party_id"], _PACKING_BYTES, iter)
 
 
 def condense(
@@ -51,7 +55,7 @@ def condense(
     rows = _matrix_rows(samples.where(F.array_size("features").isin(list(widths))), keys, labelled)
     merge = partial(_merge_partition, keys, ["num_samples"], BUFFER_BYTES)
     is_light = max(widths, default=0) <= _MAX_LIGHT_WIDTH
-    return _finish_merge(_map_packed(rows, keys, merge), keys, merge, is_light)
+    return _finish_merge(_map_packed(rows, keys, _CONDENSING_BYTES, merge), keys, merge, is_light)
 
 
 def merge_blocks(
@@ -91,9 +95,9 @@ def _finish_merge(
             return blocks
 
 
-def _map_packed(rows: DataFrame, keys: Sequence[str], then: Callable[[Batches], Batches]) -> DataFrame:
+def _map_packed(rows: DataFrame, keys: Sequence[str], limit: int, then: Callable[[Batches], Batches]) -> DataFrame:
     schema = StructType([*(rows.schema[key] for key in keys), *as_struct(_BLOCK_SCHEMA)])
-    return rows.mapInArrow(lambda batches: then(_pack_batch(batch, keys) for batch in buffered(batches)), schema)
+    return rows.mapInArrow(lambda batches: then(_pack_batch(each, keys) for each in buffered(batches, limit)), schema)
 
 
 def _pack_batch(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
@@ -109,15 +113,23 @@ def _pack_batch(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
 def _merge_partition(
     keys: Sequence[str], counts: Sequence[str], buffer_bytes: int, blocks: Batches
 ) -> Iterator[pa.RecordBatch]:
-    """Merge in bounded memory. If the input is sorted by group, each group comes out exactly once."""
-    held = []
-    for batch in buffered(blocks, buffer_bytes):
-        merged = _merge_batch(pa.concat_batches([*held, batch]), [*keys, "width"], counts)
-        held = [merged]
+    """Merge in bounded memory. If the input is sorted by group, each group comes out exactly once.
+
+    New blocks wait only until they are as large as the factors so far. Few groups thus take little memory, and many
+    are not factored again for every few rows. Factors beyond ``buffer_bytes`` are passed on.
+    """
+    group, factors, waiting, size = [*keys, "width"], [], [], 0
+    for batch in filter(len, blocks):
+        waiting.append(batch)
+        size += batch.nbytes
+        if size < max(min(_CONDENSING_BYTES, buffer_bytes), sum(each.nbytes for each in factors)):
+            continue
+        merged = _merge_batch(pa.concat_batches([*factors, drain(waiting)]), group, counts)
+        factors, size = [merged], 0
         if merged.nbytes > buffer_bytes:
             yield merged.slice(0, merged.num_rows - 1)
-            held = [merged.slice(merged.num_rows - 1)]
-    yield from held
+            factors = [merged.slice(merged.num_rows - 1)]
+    yield from [_merge_batch(pa.concat_batches(factors + waiting), group, counts)] if waiting else factors
 
 
 def _merge_batch(batch: pa.RecordBatch, group: Sequence[str], counts: Sequence[str]) -> pa.RecordBatch:
