@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partyframe.arrow import as_struct
-from partyframe.functions.names import distinct_names
+from partyframe.functions.names import distinct_names, quoted
 from partyframe.jobs.csv_import import header_names
 from partyframe.operators.joins import concat
 from partyframe.sources.csv_files import HeadedFiles, as_texts, infer_types
@@ -83,8 +83,10 @@ def _read(loads: Sequence[DataFrame], file_format: str, schema: str | None) -> I
 
 
 def _strictly(parsed: DataFrame) -> DataFrame:
-    """The fields in the struct ``checked``, which may have any names. An error stops the job."""
+    """The fields in the struct ``checked``, which may have any names. An error stops the job, whatever is chosen."""
     records = parsed.select("location", "checked.*")
     named = records.toDF("_path", *records.columns[1:-1], "_error")
     refusal = F.raise_error(F.concat_ws(": ", "_path", "_error"))
-    return named.where(F.when(F.isnull("_error"), True).otherwise(refusal)).drop("_path", "_error")
+    fields = F.struct(*quoted(named.columns[1:-1]))
+    # As a filter, the refusal could be put after the caller's condition, which drops a bad record for its null fields.
+    return named.select(F.inline(F.when(F.isnull("_error"), F.array(fields)).otherwise(refusal)))

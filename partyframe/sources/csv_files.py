@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 from partyframe.arrow import as_struct
+from partyframe.functions.evaluation import evaluated_once
 from partyframe.sources.csv_splits import QUOTED, RECORD, scan_records
 from partyframe.sources.files import is_listing
 from partyframe.sources.local import to_local
@@ -123,7 +124,7 @@ def check_csv(
 
     checked = rows.withColumn("_texts", _split(record)).withColumns(values).withColumn("_error", error)
     fields = (F.when(F.isnull("_error"), F.col(value)).alias(field) for field, value in zip(schema.names, values))
-    return checked.select(*rows.columns, F.struct(*fields, F.col("_error").alias("error")).alias(name))
+    return checked.select(*rows.columns, evaluated_once(F.struct(*fields, F.col("_error").alias("error"))).alias(name))
 
 
 def _split(record: Column) -> Column:

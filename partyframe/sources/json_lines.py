@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, IntegralType, NumericType, StringType, StructType
 
 from partyframe.arrow import as_struct, to_numpy
+from partyframe.functions.evaluation import evaluated_once
 from partyframe.sources.text import split_lines
 
 # A value's kind by its first character. Any other value is a number.
@@ -79,7 +80,7 @@ def check_json(rows: DataFrame, line: Column, schema: StructType, name: str) ->
 
     checked = parsed.withColumns(raws).withColumns(kinds).withColumns(values).withColumn("_error", error)
     fields = (F.when(F.isnull("_error"), F.col(value)).alias(field) for field, value in zip(schema.names, values))
-    return checked.select(*rows.columns, F.struct(*fields, F.col("_error").alias("error")).alias(name))
+    return checked.select(*rows.columns, evaluated_once(F.struct(*fields, F.col("_error").alias("error"))).alias(name))
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:

@@ -219,3 +219,26 @@ def test_readers_take_a_remote_folder_and_the_table_collected_from_it(spark, rem
         assert_same_rows(scores.select("path", "score"), zip(contents, (1, 2, 3)))
         sizes = file_import.run_inventory(spark, landing, str(tmp_path / f"sizes {number}"), ["x y/"])
         assert_same_rows(sizes.select("path", "num_bytes"), [("x y/2.jsonl", 12)])
+
+
+@pytest.mark.parametrize(
+    ("file_format", "content", "parser"),
+    [
+        ("jsonl", b'{"name": "a", "score": 90}\n{"score": 1}', "parseJson"),
+        ("csv", b'name,score\n"a",90\nb,1', "regexp_extract_all"),
+    ],
+)
+def test_a_condition_does_not_make_bulk_import_parse_records_again(spark, tmp_path, file_format, content, parser):
+    file = str(deliver(tmp_path, "scores", content))
+    records = bulk_import.read_files(spark, [file], file_format, "name string, score bigint")
+    chosen = records.where("score >= 80 AND name != ''")
+    uses = [rows._jdf.queryExecution().optimizedPlan().toString().count(parser) for rows in (records, chosen)]
+    assert 0 < uses[0] == uses[1] <= 4
+    assert_same_rows(chosen, [("a", 90)])
+
+
+@pytest.mark.parametrize(("file_format", "content"), [("jsonl", b'{"score": "high"}'), ("csv", b"score\nhigh")])
+def test_a_condition_does_not_hide_a_bad_record_from_bulk_import(spark, tmp_path, output, file_format, content):
+    file = str(deliver(tmp_path, "scores", content))
+    with pytest.raises(Exception, match="scores: score is not a bigint"):
+        bulk_import.run(spark, [file], file_format, output, ["score"], "score >= 80", "score bigint")
