@@ -37,6 +37,7 @@ def sample_reader(spark, monkeypatch, query, tables):
     "query",
     [
         queries.federated_regression_fit,
+        queries.federated_training_job,
     ],
 )
 def test_a_task_condenses_any_number_of_samples_in_a_few_megabytes(spark, monkeypatch, tables, query):
