@@ -32,7 +32,9 @@ Batches = Iterable[pa.RecordBatch]
 PACKED_BLOCK_BYTES = 256 << 10
 # The samples that are grouped at once, which takes several copies of them. Packed blocks are kept as they are cut, and
 # get more so that they are not too small.
-_CONDENSING_BYTES, _PACKING_BYTES = 2 << 20, BUFFER_BYTES
+_CONDENSING_BYTES, _PACKING_BYTES = 2 << 20, 8 << 20
+# Blocks are large rows, of which Spark would otherwise hand a task 64 MB at once.
+BLOCK_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
 # The most tasks whose factors of one group meet in one task. A larger cluster merges them in several levels.
 FAN_IN = 64
 _MAX_LIGHT_WIDTH = 32

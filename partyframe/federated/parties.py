@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from partyframe.arrow import buffered, from_records
-from partyframe.federated.blocks import PACKED_BLOCK_BYTES, Batches, to_matrix
+from partyframe.federated.blocks import BLOCK_SETTINGS, PACKED_BLOCK_BYTES, Batches, to_matrix
 from partyframe.federated.rules import (
     LocalData,
     LocalRule,
@@ -25,8 +25,9 @@ from partyframe.federated.rules import (
 )
 from partyframe.functions import vectors
 from partyframe.operators.joins import concat
-from partyframe.operators.ranks import TO_MEDIAN, trimmed_means
+from partyframe.operators.ranks import TO_MEDIAN, medians_in_place, trimmed_means
 from partyframe.operators.skew import hot_keys, separate
+from partyframe.session import default_settings
 from partyframe.storage.workspace import checkpoint
 
 # A party with more numbers than this, 128 MB of them, is not given to one task unless its rule leaves no other way.
@@ -35,6 +36,8 @@ MAX_PARTY_VALUES = 1 << 24
 _MERGEABLE = (MeanOverSamples, SumsOverSamples)
 # A block's other columns, and its matrix.
 _Block = tuple[dict[str, Any], np.ndarray]
+# A candidate, a party and its update.
+_Answer = tuple[int, str, LocalUpdate]
 _ELEMENT_SCHEMA = "candidate int, party_id string, pos int, value double"
 _UPDATE_SCHEMA = pa.schema(
     {
@@ -51,7 +54,8 @@ class Placement(NamedTuple):
     """Blocks by the way in which their party is answered. A way that no party takes is ``None``.
 
     Attributes:
-        whole: Each party's blocks follow each other in one partition, and its rule gets them as one matrix.
+        whole: Each party's blocks follow each other in one partition, and its rule gets them as one matrix. Of a
+            party that follows a median, only the terms are held.
         averaged: The rule runs on each block, and the party's update is their mean.
         ranked: Each block gives its terms, and their medians are found across tasks.
         summed: Each block gives its sums, and the rule finishes their totals.
@@ -81,7 +85,8 @@ def place(blocks: DataFrame, rule: LocalRule) -> Placement:
     heads = whole.drop("cells").columns
     grouped = whole.withColumn("stream", F.xxhash64("party_id")).select(*heads, "cells").repartition("party_id")
     ordered = grouped.sortWithinPartitions("party_id").mapInArrow(_order_rows, grouped.schema)
-    return Placement(checkpoint(ordered), ranked=ranked, **mergeable)
+    with default_settings(blocks.sparkSession, BLOCK_SETTINGS):
+        return Placement(checkpoint(ordered), ranked=ranked, **mergeable)
 
 
 def average(updates: DataFrame, keys: Sequence[str], width: int, weighted: bool) -> DataFrame:
@@ -107,9 +112,9 @@ class Request:
         """Each party's ``gradient``, ``loss`` and ``num_samples`` for each ``candidate``."""
         schema, keys, answers = from_arrow_schema(_UPDATE_SCHEMA), ["candidate", "party_id"], []
         if placement.whole is not None:
-            answers.append(placement.whole.mapInArrow(lambda rows: self._updates(_joined(_blocks(rows))), schema))
+            answers.append(placement.whole.mapInArrow(self._whole_updates, schema))
         if placement.averaged is not None:
-            per_block = placement.averaged.mapInArrow(lambda rows: self._updates(_blocks(rows)), schema)
+            per_block = placement.averaged.mapInArrow(lambda rows: self._rows(self._updates(_blocks(rows))), schema)
             answers.append(average(per_block, keys, self.candidates.shape[1], weighted=True))
         if placement.ranked is not None:
             terms = placement.ranked.mapInArrow(self._terms, _ELEMENT_SCHEMA)
@@ -129,8 +134,34 @@ class Request:
         random = np.random.default_rng([*self.seeds, head["stream"] % 2**64])
         return LocalData(features, labels, head["num_samples"], random, head["party_id"])
 
-    def _updates(self, blocks: Iterable[_Block]) -> Iterator[pa.RecordBatch]:
-        return self._rows(
+    def _whole_updates(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        def of_parties() -> Iterator[_Answer]:
+            for party, own in groupby(_blocks(batches), key=lambda block: block[0]["party_id"]):
+                rule = rule_of(self.rule, party)
+                if isinstance(rule, MedianOverSamples):
+                    yield from self._median_updates(rule, party, own)
+                else:
+                    yield from self._updates(_joined(own))
+
+        return self._rows(of_parties())
+
+    def _median_updates(self, rule: MedianOverSamples, party: str, blocks: Iterable[_Block]) -> Iterator[_Answer]:
+        """Gather a party's terms block by block. Its samples are kept only if more candidates need them."""
+        blocks = list(blocks) if len(self.candidates) > 1 else blocks
+        random = None
+        for candidate, weights in enumerate(self.candidates):
+            cells, size = bytearray(), 0
+            for data in (self._data(*block) for block in blocks):
+                # A party's blocks share one stream of noise, which must not start again in each.
+                random = random or data.random
+                terms = np.asarray(rule.terms(data._replace(random=random), weights.copy()), float)
+                cells += terms.tobytes()
+                size += data.num_samples
+            medians = medians_in_place(np.frombuffer(cells).reshape(-1, *terms.shape[1:]))
+            yield candidate, party, LocalUpdate(rule.finish(medians), size)
+
+    def _updates(self, blocks: Iterable[_Block]) -> Iterator[_Answer]:
+        return (
             (candidate, data.party_id, LocalUpdate(*self.rule(data, weights.copy())))
             for data in (self._data(*block) for block in blocks)
             for candidate, weights in enumerate(self.candidates)
@@ -152,7 +183,7 @@ class Request:
         return buffered(of_blocks())
 
     def _finish_totals(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        def finish(candidate: int, party: str, totals: list[float], size: int) -> tuple[int, str, LocalUpdate]:
+        def finish(candidate: int, party: str, totals: list[float], size: int) -> _Answer:
             gradient = rule_of(self.rule, party).finish(np.array(totals), size, self.candidates[candidate].copy())
             return candidate, party, LocalUpdate(gradient, size)
 
@@ -165,7 +196,7 @@ class Request:
             for candidate, party, medians, size in zip(*batch.to_pydict().values())
         )
 
-    def _rows(self, updates: Iterable[tuple[int, str, LocalUpdate]]) -> Iterator[pa.RecordBatch]:
+    def _rows(self, updates: Iterable[_Answer]) -> Iterator[pa.RecordBatch]:
         def checked() -> Iterator[dict[str, Any]]:
             for candidate, party, update in updates:
                 if len(update.gradient) != (width := self.candidates.shape[1]):
@@ -217,4 +248,4 @@ def _order_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
                 own = {"width": np.int32(head["width"]), "num_samples": len(rows), "cells": rows.tobytes()}
                 yield pa.RecordBatch.from_pylist([head | own])
 
-    return buffered(reordered())
+    return buffered(reordered(), PACKED_BLOCK_BYTES)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyframe.errors import EmptyInputError
+from partyframe.federated.blocks import BLOCK_SETTINGS
 from partyframe.federated.coordinator import Coordinator
 from partyframe.federated.descent import FIXED_ROUNDS, Gradients, Round, Schedule, descend_together
 from partyframe.federated.fingerprint import fingerprint
@@ -24,6 +25,7 @@ from partyframe.federated.rules import NOISE_STD, LocalRule
 from partyframe.federated.samples import MODEL_WIDTH, SAMPLE_COLUMNS, rejected_samples, usable_samples
 from partyframe.functions import vectors
 from partyframe.operators.ordering import first_per_key
+from partyframe.session import default_settings
 from partyframe.sources.local import from_arrow
 from partyframe.sources.tables import count_and_digest, read_checked
 from partyframe.storage import filesystem
@@ -130,7 +132,7 @@ def train(
         coordinator = Coordinator.for_least_squares(usable, width, labelled, noise, **options)
     else:
         coordinator = Coordinator.for_rule(usable, rule, labelled, **options)
-    with side_by_side(spark, 1) as start:
+    with default_settings(spark, BLOCK_SETTINGS), side_by_side(spark, 1) as start:
         start(store_side_tables)
         ends = _run_rounds(gradients_at, StoredTable(spark, output, "progress"), dict(zip(starts, weights)), schedule)
 

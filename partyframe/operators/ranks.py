@@ -20,6 +20,13 @@ def trimmed_mean(matrix: np.ndarray, trim: Fraction) -> np.ndarray:
     return np.sort(matrix, axis=0)[cut : len(matrix) - cut].mean(axis=0)
 
 
+def medians_in_place(matrix: np.ndarray) -> np.ndarray:
+    """Each column's median, as :func:`trimmed_mean` gives it. The columns are reordered instead of copied."""
+    low, high = (len(matrix) - 1) // 2, len(matrix) // 2
+    matrix.partition([low, high], axis=0)
+    return matrix[low : high + 1].mean(axis=0)
+
+
 def trimmed_means(values: DataFrame, keys: Sequence[str], trim: Fraction) -> DataFrame:
     """Per key, the exact :func:`trimmed_mean` of ``value`` as ``mean``, and the group's ``size``.
 
