@@ -41,6 +41,7 @@ def sample_reader(spark, monkeypatch, query, tables):
         queries.federated_train_specs,
         queries.federated_train_plain_mean,
         queries.federated_median_convergence,
+        queries.federated_holdout_predictions,
     ],
 )
 def test_a_task_condenses_any_number_of_samples_in_a_few_megabytes(spark, monkeypatch, tables, query):
