@@ -9,17 +9,20 @@ place of a party's matrix ``X`` they hold a matrix ``R`` of at most ``width`` ro
 follow. Even noise carries over: with independent normal noise ``e`` on every row, ``Xᵀe`` and ``Rᵀe`` have the same
 normal distribution.
 
-Both forms are built within the tasks that read the samples, a few megabytes at a time, so neither a party's size nor
-that of a task's input matters.
+Both forms are built within the tasks that read the samples, a few megabytes at a time, so neither the parties' sizes,
+nor their number, nor the size of a task's input matters.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,6 +36,8 @@ PACKED_BLOCK_BYTES = 256 << 10
 # The samples that are grouped at once, which takes several copies of them. Packed blocks are kept as they are cut, and
 # get more so that they are not too small.
 _CONDENSING_BYTES, _PACKING_BYTES = 2 << 20, 8 << 20
+# The most groups whose factors a task keeps. More are passed on and meet again after the shuffle, which can spill.
+_MAX_HELD_GROUPS = 1 << 14
 # Blocks are large rows, of which Spark would otherwise hand a task 64 MB at once.
 BLOCK_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
 # The most tasks whose factors of one group meet in one task. A larger cluster merges them in several levels.
@@ -99,7 +104,9 @@ def _finish_merge(
 
 def _map_packed(rows: DataFrame, keys: Sequence[str], limit: int, then: Callable[[Batches], Batches]) -> DataFrame:
     schema = StructType([*(rows.schema[key] for key in keys), *as_struct(_BLOCK_SCHEMA)])
-    return rows.mapInArrow(lambda batches: then(_pack_batch(each, keys) for each in buffered(batches, limit)), schema)
+    # Unlike a loop, ``map`` lets go of the samples as soon as they are packed.
+    pack_batch = partial(_pack_batch, keys=keys)
+    return rows.mapInArrow(lambda batches: then(map(pack_batch, buffered(batches, limit))), schema)
 
 
 def _pack_batch(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
@@ -118,7 +125,7 @@ def _merge_partition(
     """Merge in bounded memory. If the input is sorted by group, each group comes out exactly once.
 
     New blocks wait only until they are as large as the factors so far. Few groups thus take little memory, and many
-    are not factored again for every few rows. Factors beyond ``buffer_bytes`` are passed on.
+    are not factored again for every few rows. Factors beyond ``buffer_bytes``, or of too many groups, are passed on.
     """
     group, factors, waiting, size = [*keys, "width"], [], [], 0
     for batch in filter(len, blocks):
@@ -127,10 +134,11 @@ def _merge_partition(
         if size < max(min(_CONDENSING_BYTES, buffer_bytes), sum(each.nbytes for each in factors)):
             continue
         merged = _merge_batch(pa.concat_batches([*factors, drain(waiting)]), group, counts)
-        factors, size = [merged], 0
-        if merged.nbytes > buffer_bytes:
+        if merged.nbytes > buffer_bytes or merged.num_rows > _MAX_HELD_GROUPS:
             yield merged.slice(0, merged.num_rows - 1)
-            factors = [merged.slice(merged.num_rows - 1)]
+            # A slice would keep all that was passed on in memory.
+            merged = merged.take([merged.num_rows - 1])
+        factors, size = [merged], 0
     yield from [_merge_batch(pa.concat_batches(factors + waiting), group, counts)] if waiting else factors
 
 
@@ -138,15 +146,27 @@ def _merge_batch(batch: pa.RecordBatch, group: Sequence[str], counts: Sequence[s
     blocks, offsets = group_rows(batch, group)
     merged = {name: blocks[name].take(offsets[:-1]) for name in group}
     merged |= {name: np.add.reduceat(blocks[name].to_numpy(), offsets[:-1]) for name in counts}
-    cells = blocks["cells"].to_pylist()
-    merged["cells"] = [
-        _factor(np.frombuffer(b"".join(cells[start:stop])).reshape(-1, width)).tobytes()
-        for (start, stop), width in zip(pairwise(offsets), merged["width"].to_pylist())
-    ]
+    merged["cells"] = _factor_groups(blocks["cells"], offsets, merged["width"].to_pylist())
     return pa.RecordBatch.from_pydict(merged, batch.schema)
 
 
-def _factor(matrix: np.ndarray) -> np.ndarray:
-    """The triangular factor with a non-negative diagonal, which does not depend on the order of the rows."""
-    factor = np.linalg.qr(matrix, mode="r")
-    return factor * np.where(factor.diagonal() < 0, -1.0, 1.0)[:, None]
+def _factor_groups(cells: pa.BinaryArray, offsets: np.ndarray, widths: Sequence[int]) -> list[bytes]:
+    """The factor of the unsliced ``cells`` from each offset to the next. Small groups of one shape share a call."""
+    sizes = np.add.reduceat(pc.binary_length(cells).to_numpy(), offsets[:-1]) // np.dtype(float).itemsize
+    values, starts = np.frombuffer(cells.buffers()[-1], count=sizes.sum()), sizes.cumsum() - sizes
+    by_shape, factors = defaultdict(list), [b""] * len(sizes)
+    for group, shape in enumerate(zip(sizes.tolist(), widths)):
+        by_shape[shape].append(group)
+    for (size, width), alike in by_shape.items():
+        windows = sliding_window_view(values, size)
+        for groups in batched(alike, math.ceil(PACKED_BLOCK_BYTES / (size * values.itemsize))):
+            matrices = windows[starts.take(groups)].reshape(len(groups), -1, width)
+            for group, factor in zip(groups, _factor(matrices)):
+                factors[group] = factor.tobytes()
+    return factors
+
+
+def _factor(matrices: np.ndarray) -> np.ndarray:
+    """Each matrix's triangular factor with a non-negative diagonal, which does not depend on the order of the rows."""
+    factors = np.linalg.qr(matrices, mode="r")
+    return factors * np.where(np.linalg.diagonal(factors) < 0, -1.0, 1.0)[..., None]

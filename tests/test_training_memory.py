@@ -4,10 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from partyframe.federated.blocks import condense as condense_samples
 from partyframe.plans import training as queries
 from tests.awkward_tables import write_table
 
 BATCH_ROWS, NUM_BATCHES = 10_000, 150
+MANY_PARTIES = 100_000
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +61,45 @@ def test_a_task_condenses_any_number_of_samples_in_a_few_megabytes(spark, monkey
     factors = np.frombuffer(b"".join(blocks["cells"].to_pylist())).reshape(-1, matrix.shape[1])
     assert sum(blocks["num_samples"].to_pylist()) == BATCH_ROWS * NUM_BATCHES
     assert factors.T @ factors == pytest.approx(matrix.T @ matrix * (BATCH_ROWS * NUM_BATCHES / len(matrix)))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.federated_training_job,
+    ],
+)
+def test_a_task_condenses_any_number_of_parties_in_a_few_megabytes(spark, monkeypatch, tables, query):
+    condense, samples = sample_reader(spark, monkeypatch, query, tables)
+    matrix, rows_per_party = np.array(samples["row"].to_pylist()), 6
+    before, held = pa.total_allocated_bytes(), []
+
+    def batches():
+        for numbers in np.arange(MANY_PARTIES * rows_per_party).reshape(-1, BATCH_ROWS):
+            held.append(pa.total_allocated_bytes() - before)
+            parties = pa.array(numbers % MANY_PARTIES).cast(pa.string())
+            yield samples.take(numbers % len(samples)).set_column(0, "party_id", parties)
+
+    sizes, products = np.zeros(MANY_PARTIES, int), 0
+    for blocks in condense(batches()):
+        np.add.at(sizes, blocks["party_id"].cast(pa.int64()).to_numpy(), blocks["num_samples"].to_numpy())
+        factors = np.frombuffer(b"".join(blocks["cells"].to_pylist())).reshape(-1, matrix.shape[1])
+        products += factors.T @ factors
+    assert max(held) < 8 << 20
+    assert (sizes == rows_per_party).all()
+    assert products == pytest.approx(matrix.T @ matrix * (sizes.sum() / len(matrix)))
+
+
+def test_parties_beyond_what_a_task_keeps_each_get_one_block_with_their_own_factor(spark):
+    random = np.random.default_rng(0)
+    matrices = {str(number): random.normal(size=(1 + number % 7, 2 + number % 3)) for number in range(40_000)}
+    rows = pa.Table.from_pylist([{"party_id": key, "features": row} for key, own in matrices.items() for row in own])
+    samples = spark.createDataFrame(rows.take(random.permutation(len(rows)))).coalesce(1)
+
+    blocks = condense_samples(samples, [2, 3, 4]).toArrow().to_pylist()
+    assert sorted(block["party_id"] for block in blocks) == sorted(matrices)
+    for block in blocks:
+        own, factor = matrices[block["party_id"]], np.frombuffer(block["cells"]).reshape(-1, block["width"])
+        assert (block["num_samples"], len(factor)) == (len(own), min(own.shape))
+        assert factor.diagonal().min() >= 0
+        assert abs(factor.T @ factor - own.T @ own).max() < 1e-12
