@@ -25,6 +25,8 @@ MAX_ROUND_VALUES = 1_000_000
 # What one task can hold: 512 MB of gradient elements, or their worth in ids and counts.
 MAX_TASK_VALUES = 64_000_000
 _VALUES_PER_HEADING = 4
+# However narrow, a slice holds every update's id and count. More updates are taken as frames if the rule allows.
+_MAX_SLICE_UPDATES = MAX_ROUND_VALUES // (1 + _VALUES_PER_HEADING)
 _ELEMENT_COLUMNS = [*ROUND, "pos", "gradient", "num_updates"]
 _RESULT_SCHEMA = "run_id bigint, round_no int, num_updates bigint, result array<double>"
 
@@ -44,7 +46,7 @@ RoundRule = Callable[[RoundUpdates], np.ndarray]
 class ElementWise:
     """A round rule whose result at each position depends on no other position, so that it can be run on slices.
 
-    ``as_frames`` may state the same rule in DataFrame operations, for a round of which not one position fits a task.
+    ``as_frames`` may state the same rule in DataFrame operations, for a round with too many updates for one task.
     """
 
     rule: RoundRule
@@ -70,9 +72,10 @@ def reduce_rounds(
 ) -> DataFrame:
     """Per round and ``pos``: the ``gradient`` that ``rule`` makes of the round's usable updates, and ``num_updates``.
 
-    An :class:`ElementWise` rule sees a round of more than ``max_values`` elements in slices of positions, in parallel.
-    A :class:`VectorWise` rule takes such a round as frames. Any other rule sees every round whole, and is refused one
-    that is beyond ``task_values``. Rounds whose gradients differ in length give no rows.
+    An :class:`ElementWise` rule sees a round of more than ``max_values`` elements in slices of positions, in parallel,
+    or as frames if it has that form and the updates are very many. A :class:`VectorWise` rule always takes such a round
+    as frames. Any other rule sees every round whole, and is refused one that is beyond ``task_values``. Rounds whose
+    gradients differ in length give no rows.
     """
     return _reduce(usable_updates(updates), rule, max_values, task_values)
 
@@ -181,12 +184,14 @@ def _reduce(updates: DataFrame, rule: RoundRule, max_values: int, task_values: i
     shapes = crowded.groupBy(*ROUND).agg(F.count("*"), F.max(length), F.min(length))
     even = shapes.toDF(*ROUND, "size", "width", "shortest").where(width == F.col("shortest"))
     fits = F.lit(False) if isinstance(rule, VectorWise) else size * (span + _VALUES_PER_HEADING) <= task_values
+    if has_frames := isinstance(rule, ElementWise | VectorWise) and rule.as_frames is not None:
+        fits &= size <= _MAX_SLICE_UPDATES
     plans = materialize(even.select(*ROUND, span.alias("span"), fits.alias("fits")), "large-rounds")
     planned = join_lookup(crowded, plans, ROUND)
 
     results = [_apply_rule(ordinary, rule), _apply_to_slices(planned.where("fits"), rule)]
     if not plans.where(~F.col("fits")).isEmpty():
-        if not (isinstance(rule, ElementWise | VectorWise) and rule.as_frames):
+        if not has_frames:
             raise TooLargeError(f"the rule would need more than {task_values} numbers of one round in memory")
         results.append(rule.as_frames(planned.where(~F.col("fits")).drop("span", "fits")))
     return concat(results)

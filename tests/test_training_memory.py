@@ -1,10 +1,13 @@
 """What a training task holds at once. Its function runs in the test's own process, where Arrow's memory is watched."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from partyframe.federated.blocks import condense as condense_samples
+from partyframe.federated.reducers import MEDIAN, combine
 from partyframe.plans import training as queries
 from tests.awkward_tables import write_table
 
@@ -106,3 +109,22 @@ def test_parties_beyond_what_a_task_keeps_each_get_one_block_with_their_own_fact
         assert (block["num_samples"], len(factor)) == (len(own), min(own.shape))
         assert factor.diagonal().min() >= 0
         assert abs(factor.T @ factor - own.T @ own).max() < 1e-12
+
+
+def test_the_median_of_very_many_parties_is_exact_though_no_task_gets_them_all(spark):
+    def of_few_parties(updates):
+        if len(updates.party_ids) > MANY_PARTIES:
+            raise MemoryError(f"one task was given {len(updates.party_ids)} parties")
+        return MEDIAN(updates)
+
+    sizes = [2 * MANY_PARTIES + 2, 7]
+    gradients = np.random.default_rng(0).normal(size=(sum(sizes), 5))
+    gradients[:, 1], gradients[::3, 2] = gradients[:, 1].round(), np.inf
+    updates = {
+        "candidate": np.repeat([0, 1], sizes),
+        "party_id": np.arange(sum(sizes)).astype(str),
+        "gradient": gradients.tolist(),
+        "num_samples": np.ones(sum(sizes), int),
+    }
+    medians = combine(spark.createDataFrame(pa.table(updates)), replace(MEDIAN, rule=of_few_parties), len(sizes))
+    assert medians.tolist() == [np.median(own, axis=0).tolist() for own in np.split(gradients, sizes[:1])]
